@@ -7,8 +7,12 @@ from pyspark.sql import SparkSession
 _COPY_BUFFER_BYTES = 1 << 20
 
 
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)
+
+
 def _resolve(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = _java_class(spark, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -39,10 +43,19 @@ def touch(spark: SparkSession, location: str) -> None:
     system.create(path, False).close()
 
 
+def make_temporary(spark: SparkSession, folder: str) -> None:
+    """Create a folder that is removed when the application ends. One that already exists is refused."""
+    system, path = _resolve(spark, folder)
+    if system.exists(path):
+        raise FileExistsError(folder)
+    system.mkdirs(path)
+    system.deleteOnExit(path)
+
+
 def concatenate(spark: SparkSession, target: str, head: str, parts: Iterable[str], tail: str) -> None:
     """Write ``head``, the bytes of the files ``parts`` and ``tail`` to ``target``, through a buffer of fixed size."""
     system, path = _resolve(spark, target)
-    copy = spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes
+    copy = _java_class(spark, "org.apache.hadoop.io.IOUtils").copyBytes
     sink = system.create(path, True)
     try:
         sink.write(head.encode())

@@ -4,12 +4,16 @@ A sound line is a row of fields separated by spaces, with ``-`` for no value::
 
     owner bucket [04/Apr/2025:07:05:09 +0000] client_ip requester request_id operation object_key
     "GET /path HTTP/1.1" status_code error_code bytes_sent object_size total_ms turnaround_ms "referrer" "user_agent"
+
+Both parsers first cut a line into *sections* at its double quotes. Splitting at a single character is several times
+faster than matching the whole line with a pattern, which is kept for the short parts that need one.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from footfall.functions.text import piece
 from footfall.functions.times import from_instant
 
 # The store's names for its operations, the end of the request field, and the format of a log time.
@@ -17,16 +21,14 @@ DOWNLOAD = "REST.GET.OBJECT"
 UPLOAD = "REST.PUT.OBJECT"
 DELETION = "REST.DELETE.OBJECT"
 REQUEST_END = 'HTTP/1.1"'
-TIME_FORMAT = "d/MMM/yyyy:HH:mm:ss Z"
+TIME_FORMAT = "d/MMM/yyyy:HH:mm:ss xx"
+
+# The sections of a sound line.
+HEAD, REQUEST, OUTCOME, REFERRER, GAP, USER_AGENT, REST = range(7)
 
 _TIME = r"\d{1,2}/[A-Za-z]{3}/(?!0000)\d{4}:\d\d:\d\d:\d\d [+-]\d{4}"
-_PLAIN = '[^ "]++'
-_QUOTED = '"[^"]*+"'
-_AMOUNT = r"(?:\d{1,12}|-)"
-_SOUND_LINE = (
-    rf"\A{_PLAIN} {_PLAIN} \[({_TIME})\] (?:{_PLAIN} ){{5}}{_QUOTED} "
-    rf"\d{{3}} {_PLAIN} (?:{_AMOUNT} ){{4}}{_QUOTED} {_QUOTED}"
-)
+_OUTCOME = r"\A \d{3} [^ ]++ (?:(?:\d{1,12}+|-) ){4}\z"
+_HEAD_WORDS = 9
 
 
 def mentions(line: Column, operation: str) -> Column:
@@ -34,50 +36,65 @@ def mentions(line: Column, operation: str) -> Column:
     return line.contains(f" {operation} ")
 
 
-def _to_utc(time_text: Column) -> Column:
+def sections(line: Column, last: int = REST) -> Column:
+    """The line cut at its double quotes; the section ``last`` holds all that remains."""
+    return F.split(line, '"', last + 1)
+
+
+def words(section: Column) -> Column:
+    """A section cut at every space, so that empty words count."""
+    return F.split(section, " ")
+
+
+def _time_in(text: Column, pattern: str) -> Column:
+    # No match gives null this way, not an empty string whose failing conversion would cost an exception.
+    time_text = F.get(F.regexp_extract_all(text, F.lit(pattern), 1), 0)
     return from_instant(F.try_to_timestamp(time_text, F.lit(TIME_FORMAT)))
 
 
-def log_time(time_text: Column) -> Column:
-    """The UTC time of a text like ``4/Mar/2025:07:05:09 +0100``; null for any other text or an impossible time."""
-    return F.when(time_text.rlike(rf"\A{_TIME}\z"), _to_utc(time_text))
+def bracketed_time(head: Column) -> Column:
+    """The UTC time that the first ``[`` and the first ``]`` enclose; null unless that is exactly a real time."""
+    return _time_in(head, rf"\A[^\[\]]*+\[({_TIME})\]")
 
 
 def status_after_request(line: Column) -> Column:
     """The three-character number that stands one character behind the first end of a request, else null."""
-    end = F.instr(line, REQUEST_END)
-    number = F.substr(line, end + len(REQUEST_END) + 1, F.lit(3))
-    return F.when((end > 0) & number.rlike(r"\A[\d+-]\d\d\z"), number.try_cast("int"))
-
+    number = F.regexp_extract(line, rf"(?s){re.escape(REQUEST_END)}(?:.([\d+-]\d\d))?", 1)
+    return F.nullif(number, F.lit("")).cast("int")
 
-def sound_line_time(line: Column) -> Column:
-    """The UTC time of a sound line; null for every other line."""
-    return _to_utc(F.regexp_extract(line, _SOUND_LINE, 1))
 
+def sound_line_time(parts: Column, head: Column) -> Column:
+    """The UTC time of a sound line, and null for any other, from its sections and the words of its head."""
+    only_last_word_empty = (F.size(head) == _HEAD_WORDS + 1) & (F.array_position(head, "") == _HEAD_WORDS + 1)
+    sound = (
+        (F.size(parts) == REST + 1)
+        & (F.get(parts, GAP) == " ")
+        & only_last_word_empty
+        & F.get(parts, OUTCOME).rlike(_OUTCOME)
+    )
+    bracketed = F.concat_ws(" ", F.get(head, 2), F.get(head, 3))
+    return F.when(sound, _time_in(bracketed, rf"\A\[({_TIME})\]\z"))
 
-def sound_line_fields(line: Column) -> dict[str, Column]:
-    """The fields behind the time of a sound line. Each is cut out by itself, so unused ones cost nothing."""
 
-    def text(field: Column) -> Column:
-        return F.nullif(field, F.lit("-"))
+def sound_line_fields(parts: Column, head: Column, outcome: Column) -> dict[str, Column]:
+    """The fields behind the time of a sound line, from its sections and the words of its head and outcome."""
 
-    def amount(field: Column) -> Column:
-        return text(field).try_cast("bigint")
+    def text(pieces: Column, index: int) -> Column:
+        return F.nullif(F.get(pieces, index), F.lit("-"))
 
-    outcome = F.ltrim(piece(line, '"', 3))
     return {
-        "client_ip": text(piece(line, " ", 5)),
-        "requester": text(piece(line, " ", 6)),
-        "request_id": text(piece(line, " ", 7)),
-        "operation": text(piece(line, " ", 8)),
-        "object_key": text(piece(line, " ", 9)),
-        "request": text(piece(line, '"', 2)),
-        "status_code": piece(outcome, " ", 1).try_cast("int"),
-        "error_code": text(piece(outcome, " ", 2)),
-        "bytes_sent": amount(piece(outcome, " ", 3)),
-        "object_size": amount(piece(outcome, " ", 4)),
-        "total_ms": amount(piece(outcome, " ", 5)),
-        "turnaround_ms": amount(piece(outcome, " ", 6)),
-        "referrer": text(piece(line, '"', 4)),
-        "user_agent": text(piece(line, '"', 6)),
+        "client_ip": text(head, 4),
+        "requester": text(head, 5),
+        "request_id": text(head, 6),
+        "operation": text(head, 7),
+        "object_key": text(head, 8),
+        "request": text(parts, REQUEST),
+        "status_code": F.get(outcome, 1).try_cast("int"),
+        "error_code": text(outcome, 2),
+        "bytes_sent": text(outcome, 3).try_cast("bigint"),
+        "object_size": text(outcome, 4).try_cast("bigint"),
+        "total_ms": text(outcome, 5).try_cast("bigint"),
+        "turnaround_ms": text(outcome, 6).try_cast("bigint"),
+        "referrer": text(parts, REFERRER),
+        "user_agent": text(parts, USER_AGENT),
     }

@@ -13,11 +13,6 @@ def before(text: Column, *marks: str) -> Column:
     return text
 
 
-def piece(text: Column, separator: str, number: int) -> Column:
-    """The piece with this number, from 1, or the last one if there are fewer. It reads no further than it must."""
-    return F.substring_index(F.substring_index(text, separator, number), separator, -1)
-
-
 def without_prefix(text: Column, prefix: str | Column) -> Column:
     """``text`` minus one leading ``prefix``, if it starts with it."""
     prefix = F.lit(prefix)

@@ -172,7 +172,7 @@ def import_history(files: DataFrame, output: str) -> RequestHistory:
 def export_history(rows: DataFrame, output: str) -> str:
     """Write the distinct, complete requests among ``rows`` as files of JSON arrays, and return their folder."""
     location = f"{output}/{EXPORT}"
-    request_json.write_json_arrays(complete_rows(rows), location)
+    request_json.write_json_arrays(rows, location)
     return location
 
 

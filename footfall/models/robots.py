@@ -1,18 +1,16 @@
 """How much each client behaves like the robots that declare themselves, so that crawlers do not keep assets alive."""
 
-import math
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.statuses import failed, not_modified
-from footfall.functions.times import MINUTE, slot
+from footfall.functions.times import MINUTE, SECOND, slot
 from footfall.models.logistic import fit_probability
 from footfall.operators.records import once_per_line
 from footfall.workspace import materialize
 
 _TRAITS = ("unreferred", "revalidated", "failing")
-_FEATURES = (*_TRAITS, "volume", "variety", "pace", "daily_rhythm")
+_FEATURES = (*_TRAITS, "volume", "variety", "pace", "one_at_a_time")
 
 
 def robot_client_scores(downloads: DataFrame, folds: int = 4) -> DataFrame:
@@ -31,7 +29,11 @@ def robot_client_scores(downloads: DataFrame, folds: int = 4) -> DataFrame:
 
 
 def _behaviour(downloads: DataFrame) -> DataFrame:
-    """One row per client. Every feature merges from partial results, so a busy proxy is no burden."""
+    """One row per client. Every feature merges from partial results, so a busy proxy is no burden.
+
+    A browser names a referrer, revalidates its cache and fetches a page's assets within the same second. A crawler
+    takes one key after the other, rarely the same twice, and runs into more that are missing.
+    """
     marked = downloads.where(F.col("client_ip").isNotNull()).withColumns(
         {
             "declared": F.col("user_agent").rlike("(?i)bot").eqNullSafe(True),
@@ -41,7 +43,10 @@ def _behaviour(downloads: DataFrame) -> DataFrame:
         }
     )
     count = F.count("*")
-    hour_angle = F.hour("ts") * (math.tau / 24)
+
+    def distinct_share(value: Column) -> Column:
+        return F.approx_count_distinct(value, rsd=0.1) / count
+
     return (
         once_per_line(marked, "client_ip", "ts", "object_key", "declared", *_TRAITS)
         .groupBy("client_ip")
@@ -51,8 +56,8 @@ def _behaviour(downloads: DataFrame) -> DataFrame:
             F.min("ts").alias("first_seen"),
             *((F.count_if(trait) / count).alias(trait) for trait in _TRAITS),
             F.log(count).alias("volume"),
-            (F.approx_count_distinct("object_key", 0.1) / count).alias("variety"),
-            (F.approx_count_distinct(slot(F.col("ts"), MINUTE), 0.1) / count).alias("pace"),
-            F.hypot(F.avg(F.sin(hour_angle)), F.avg(F.cos(hour_angle))).alias("daily_rhythm"),
+            distinct_share(F.col("object_key")).alias("variety"),
+            distinct_share(slot(F.col("ts"), MINUTE)).alias("pace"),
+            distinct_share(slot(F.col("ts"), SECOND)).alias("one_at_a_time"),
         )
     )

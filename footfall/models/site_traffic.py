@@ -28,9 +28,12 @@ def site_traffic_forecast(uses: DataFrame, first_day: date, days: int = 14, min_
     lower the level. ``actual_uses`` is given for checking.
     """
     daily = materialize(daily_site_uses(uses))
+    per_site = Window.partitionBy("site")
     past = (
         daily.where(F.col("day") < F.lit(first_day))
-        .withColumn("ceiling", F.percentile("use_count", _RUSH_QUANTILE).over(Window.partitionBy("site")))
+        .withColumn("active_days", F.count("*").over(per_site))
+        .where(F.col("active_days") >= min_active_days)
+        .withColumn("ceiling", F.percentile("use_count", _RUSH_QUANTILE).over(per_site))
         .withColumn("weight", F.pow(0.5, F.datediff(F.lit(first_day), "day") / _HALF_LIFE_DAYS))
         .withColumn("weighted_uses", F.least("use_count", "ceiling") * F.col("weight"))
     )
@@ -48,12 +51,7 @@ def site_traffic_forecast(uses: DataFrame, first_day: date, days: int = 14, min_
     habit = (F.get("by_weekday", weekday) + _HABIT_EVIDENCE) / (expected + _HABIT_EVIDENCE)
     return (
         past.groupBy("site")
-        .agg(
-            F.count("*").alias("active_days"),
-            F.sum("weighted_uses").alias("volume"),
-            _sum_by_weekday("weighted_uses").alias("by_weekday"),
-        )
-        .where(F.col("active_days") >= min_active_days)
+        .agg(F.sum("weighted_uses").alias("volume"), _sum_by_weekday("weighted_uses").alias("by_weekday"))
         .withColumn("day", F.explode(F.sequence(F.lit(first_day), F.date_add(F.lit(first_day), days - 1))))
         .join(daily, ["site", "day"], "left")
         .select(

@@ -10,7 +10,7 @@ from footfall.functions.text import digest, set_fingerprint
 from footfall.functions.times import DAY, HOUR, SECOND, day_of, floor_div, seconds_between, slot
 from footfall.operators.parsing import REQUEST_COLUMNS
 from footfall.operators.requests import complete_rows, first_missing_column
-from footfall.primitives.frames import stack
+from footfall.primitives.frames import shared, stack
 from footfall.primitives.joins import lookup
 from footfall.primitives.running import Running, with_running
 from footfall.workspace import materialize
@@ -103,9 +103,9 @@ def history_gaps(history: DataFrame, longer_than: timedelta = HOUR) -> DataFrame
     No such gap fits inside a slot of that length, so only each slot's first and last time matter. The slots are
     ordered year by year, and a year's first slot looks back to the last time of the years before.
     """
-    slots = (
+    slots = shared(
         history.where(F.col("ts").isNotNull())
-        .groupBy(slot(F.col("ts"), longer_than))
+        .groupBy(slot(F.col("ts"), longer_than).alias("slot"))
         .agg(F.min("ts").alias("gap_end"), F.max("ts").alias("last_time"))
         .withColumn("year", F.year("gap_end"))
     )
@@ -132,12 +132,13 @@ def log_delivery_lag(accepted: DataFrame, late_after: timedelta = DAY) -> DataFr
         ["day"],
         "lag",
         floor_div(lag, HOUR // SECOND),
-        no_later=Running("sum", lines),
-        later=Running("sum", lines, ahead=True, strict=True),
+        no_later=Running(F.sum, lines),
+        no_sooner=Running(F.sum, lines, ahead=True),
     )
+    day_total = F.col("no_later") + F.col("no_sooner") - lines
 
     def percentile(percent: int) -> Column:
-        return F.min(F.when(F.col("no_later") * 100 >= (F.col("no_later") + F.col("later")) * percent, lag))
+        return F.min(F.when(F.col("no_later") * 100 >= day_total * percent, lag))
 
     return cumulative.groupBy("day").agg(
         F.sum(lines).alias("line_count"),
@@ -181,16 +182,17 @@ def log_file_scan(lines: DataFrame) -> DataFrame:
     A file is never assembled. Its fingerprint is that of the set of its lines with their places, which tasks can
     compute in pieces. Only files with holes in their line numbers are read again, to find their lines' places.
     """
+    lines = lines.withColumns({"bytes": F.octet_length("line"), "line": digest(F.col("line"))})
     files = materialize(_describe_files(lines))
     gapless = F.col("numbers") == F.array(F.lit(1), F.col("line_count"))
     with_holes = files.where(~gapless).select("file_path")
     if not with_holes.isEmpty():
         renumbered = with_running(
-            lines.join(with_holes, "file_path", "left_semi"),
+            lookup(lines, with_holes, "file_path"),
             ["file_path"],
             "line_number",
             floor_div(F.col("line_number"), _LINES_PER_BLOCK),
-            place=Running("sum", F.lit(1)),
+            place=Running(F.sum, F.lit(1)),
         ).withColumn("line_number", F.col("place"))
         files = files.where(gapless).unionByName(materialize(_describe_files(renumbered)))
 
@@ -210,8 +212,8 @@ def _describe_files(lines: DataFrame) -> DataFrame:
     return lines.groupBy("file_path").agg(
         F.max("file_modification_time").alias("modified_at"),
         F.count("*").alias("line_count"),
-        F.count_if(F.col("line") == "").alias("empty_lines"),
-        F.sum(F.octet_length("line") + 1).alias("byte_count"),
+        F.count_if(F.col("bytes") == 0).alias("empty_lines"),
+        F.sum(F.col("bytes") + 1).alias("byte_count"),
         F.array(F.min("line_number"), F.max("line_number")).alias("numbers"),
         set_fingerprint(F.col("line_number"), F.col("line")).alias("fingerprint"),
     )

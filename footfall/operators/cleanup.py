@@ -10,7 +10,7 @@ from footfall.functions.statuses import succeeded
 from footfall.functions.text import without_prefix
 from footfall.functions.times import day_of, midnight
 from footfall.operators.usage import with_use_count
-from footfall.primitives.frames import if_any
+from footfall.primitives.frames import if_any, shared
 from footfall.primitives.joins import lookup
 
 # A content hash or a three-part number between a dash and the extension of a script or style sheet.
@@ -38,9 +38,9 @@ def asset_last_use(uses: DataFrame, inventory: DataFrame, report_date: date, sta
 def normalized_usage(uses: DataFrame, inventory: DataFrame, environment: str) -> DataFrame:
     """Each listed asset's uses by exact name, and with query strings, escapes and environment folders resolved."""
     # Counting first means that each spelling is decoded once, not once per request.
-    spellings = uses.groupBy("asset", "name").agg(F.count("*").alias("uses"))
+    spellings = shared(uses.groupBy("asset", "name").agg(F.count("*").alias("uses")))
     plain = spellings.groupBy(F.col("name").alias("asset")).agg(F.sum("uses").alias("plain_count"))
-    key = F.coalesce(clean_name(F.col("asset"), environment), F.lit(""))
+    key = clean_name(F.col("asset"), environment)
     clean = spellings.groupBy(key.alias("key")).agg(F.sum("uses").alias("clean_count"))
     wrongly_unused = (F.col("plain_count") == 0) & (F.col("clean_count") > 0)
     return (
@@ -59,8 +59,9 @@ def deletion_candidates(
 
     If no request at all succeeded, the logs cannot be trusted and nothing is proposed.
     """
-    requested = requests.select("asset").distinct().select(clean_name(F.col("asset"), environment).alias("key"))
-    needed = requested.unionByName(script_tags.select(F.col("asset").alias("key"))).distinct()
+    spellings = shared(requests.select("asset").distinct())
+    requested = spellings.select(clean_name(F.col("asset"), environment).alias("key"))
+    needed = shared(requested.unionByName(script_tags.select(F.col("asset").alias("key")))).distinct()
     candidates = (
         inventory.where((F.col("last_modified") < midnight(uploaded_before)) & ~F.col("asset").endswith("/"))
         .withColumn("key", without_prefix(F.col("asset"), environment))
@@ -103,7 +104,7 @@ def asset_version_usage(uses: DataFrame, inventory: DataFrame) -> DataFrame:
         .where(F.col("versions") > 1)
         .select("family", "newest.*")
     )
-    members = lookup(versions.select("asset", "family"), families, "family")
+    members = shared(lookup(versions.select("asset", "family"), families, "family"))
     versioned_uses = uses.where(F.col("name").rlike(_VERSION)).select(F.col("name").alias("asset"), "ts")
     counts = (
         lookup(versioned_uses, members, "asset")
@@ -123,7 +124,7 @@ def asset_version_usage(uses: DataFrame, inventory: DataFrame) -> DataFrame:
 def duplicate_assets(uses: DataFrame, inventory: DataFrame) -> DataFrame:
     """The assets that share their content with others, the most used copy to keep, and the bytes that frees."""
     content = ["etag", "size_bytes"]
-    files = with_use_count(inventory.where(F.col("etag").isNotNull() & (F.col("size_bytes") > 0)), uses)
+    files = shared(with_use_count(inventory.where(F.col("etag").isNotNull() & (F.col("size_bytes") > 0)), uses))
     most_used = F.min(F.struct(-F.col("use_count"), "asset"))["asset"]
     copies = (
         files.groupBy(*content)

@@ -56,8 +56,8 @@ def failure_episodes(requests: DataFrame, min_failures: int = 3) -> DataFrame:
         ["asset"],
         "ts",
         slot(F.col("ts"), _TIMELINE_BLOCK),
-        worked_at=Running("max", good_time),
-        recovered_at=Running("min", good_time, ahead=True),
+        worked_at=Running(F.max, good_time),
+        recovered_at=Running(F.min, good_time, ahead=True),
     )
     return (
         timeline.where(~F.col("good"))
@@ -140,9 +140,9 @@ def failures_after_delete(records: DataFrame) -> DataFrame:
         ["object_key"],
         "ts",
         slot(ts, _TIMELINE_BLOCK),
-        deleted_at=Running("max", F.when(F.col("deleted"), ts)),
-        uploaded_at=Running("max", upload_time),
-        next_upload=Running("min", upload_time, ahead=True, strict=True),
+        deleted_at=Running(F.max, F.when(F.col("deleted"), ts)),
+        uploaded_at=Running(F.max, upload_time),
+        next_upload=Running(F.min, upload_time, ahead=True, strict=True),
     )
     blamed = (F.col("failures") > 0) & ~(F.col("uploaded_at") > F.col("deleted_at")).eqNullSafe(True)
     return (

@@ -66,7 +66,7 @@ def retry_outcomes(tries: DataFrame, patience: timedelta) -> DataFrame:
         .groupBy(*keys, ts)
         .agg(F.bool_or("server_error").alias("error"), F.bool_or(~F.col("server_error")).alias("success"))
     )
-    next_success = Running("min", F.when(F.col("success"), ts), ahead=True)
+    next_success = Running(F.min, F.when(F.col("success"), ts), ahead=True)
     recovered_at = F.when(F.col("next_success") - ts <= F.lit(patience), F.col("next_success"))
     return (
         with_running(moments, keys, "ts", slot(ts, patience), next_success=next_success)

@@ -11,7 +11,9 @@ from footfall.primitives.joins import lookup
 
 def build_inventory(listing: DataFrame, inventory_filter: str, *attributes: str) -> DataFrame:
     """One row per listed ``asset`` that contains the filter, unchanged, with any further columns of the listing."""
-    return listing.where(F.col("asset").contains(inventory_filter)).select("asset", *attributes).distinct()
+    # Joins copy a filter to their other side, so even one that passes everything would be tried on every request.
+    narrowed = listing.where(F.col("asset").contains(inventory_filter)) if inventory_filter else listing
+    return narrowed.select("asset", *attributes).distinct()
 
 
 def with_closest_listed(paths: DataFrame, inventory: DataFrame) -> DataFrame:

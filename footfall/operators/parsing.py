@@ -7,8 +7,8 @@ It therefore still finds the request in a line that lacks a field, and an asset
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.log_lines import DOWNLOAD, log_time, mentions, status_after_request
-from footfall.functions.text import before, piece
+from footfall.functions import log_lines
+from footfall.functions.log_lines import DOWNLOAD, mentions
 from footfall.primitives.frames import with_columns_once
 
 REQUEST_COLUMNS = ("request_type", "asset", "ts", "status_code")
@@ -20,35 +20,37 @@ def classify_lines(lines: DataFrame, asset_filter: str) -> DataFrame:
     ``reason`` is null for a download of an asset that contains ``asset_filter``. Otherwise it names the first check
     that the line fails, and the request columns mean nothing. No line raises an error.
     """
-    line, head, words = F.col("line"), F.col("_head"), F.col("_words")
-    opening, closing = F.instr(head, "["), F.instr(head, "]")
-    parsed = lines.withColumns(
-        {"_head": before(line, '"'), "_words": F.split(F.rtrim(piece(line, '"', 2)), " ")}
-    ).withColumns(
-        {
-            "request_type": F.get(words, 0),
-            "asset": F.substr(F.get(words, 1), F.lit(2)),
-            "ts": log_time(F.substr(head, opening + 1, closing - opening - 1)),
-            "status_code": status_after_request(line),
-        }
+    line, words = F.col("line"), F.col("_words")
+    head = F.get("_sections", log_lines.HEAD)
+    parsed = (
+        lines.withColumn("_sections", log_lines.sections(line, last=log_lines.OUTCOME))
+        .withColumn("_words", log_lines.words(F.rtrim(F.get("_sections", log_lines.REQUEST))))
+        .withColumns(
+            {
+                "request_type": F.get(words, 0),
+                "asset": F.substr(F.get(words, 1), F.lit(2)),
+                "ts": log_lines.bracketed_time(head),
+                "status_code": log_lines.status_after_request(line),
+            }
+        )
+    )
+    time_flaw = (
+        F.when(~head.contains("["), "timestamp_start_missing")
+        .when(~head.contains("]"), "timestamp_end_missing")
+        .when(F.instr(head, "]") < F.instr(head, "["), "timestamp_markers_reversed")
+        .otherwise("timestamp_unparseable")
     )
     reason = (
         F.when(~mentions(line, DOWNLOAD), "wrong_operation")
         .when(F.octet_length(head) + 1 >= F.octet_length(line), "no_request_section")
         .when(F.size(words) != 3, "bad_request_shape")
-        .when(
-            F.col("ts").isNull() | (opening == 0),
-            F.when(opening == 0, "timestamp_start_missing")
-            .when(closing == 0, "timestamp_end_missing")
-            .when(closing < opening, "timestamp_markers_reversed")
-            .otherwise("timestamp_unparseable"),
-        )
+        .when(F.col("ts").isNull(), time_flaw)
         .when(F.get(words, 1) == "", "empty_uri")
         .when(~F.col("asset").contains(asset_filter), "asset_not_in_path")
         .when(F.col("status_code").isNull(), "status_missing")
     )
     results = {name: F.col(name) for name in REQUEST_COLUMNS} | {"reason": reason}
-    return with_columns_once(parsed, results).drop("_head", "_words")
+    return with_columns_once(parsed, results).drop("_sections", "_words")
 
 
 def accepted_lines(lines: DataFrame, asset_filter: str) -> DataFrame:

@@ -1,18 +1,32 @@
 """From sound log lines to records with all their fields, for analyses that need clients, referrers or sizes."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.log_lines import DELETION, DOWNLOAD, UPLOAD, mentions, sound_line_fields, sound_line_time
+from footfall.functions import log_lines
+from footfall.functions.log_lines import DELETION, DOWNLOAD, UPLOAD, mentions
 from footfall.functions.text import digest
 from footfall.primitives.frames import with_columns_once
 
 
 def with_record_fields(lines: DataFrame) -> DataFrame:
     """Add ``ts``, the other fields and ``line_digest``. Where ``ts`` is null the line is not sound."""
-    line = F.col("line")
-    timed = with_columns_once(lines, {"ts": sound_line_time(line)})
-    return timed.withColumns({**sound_line_fields(line), "line_digest": digest(line)})
+    parts, head, outcome = F.col("_sections"), F.col("_head"), F.col("_outcome")
+    cut = lines.withColumn("_sections", log_lines.sections(F.col("line"))).withColumns(
+        {
+            "_head": log_lines.words(F.get(parts, log_lines.HEAD)),
+            "_outcome": log_lines.words(F.get(parts, log_lines.OUTCOME)),
+        }
+    )
+    pieces = {"_sections": parts, "_head": head, "_outcome": outcome}
+    return (
+        with_columns_once(cut, {**pieces, "ts": log_lines.sound_line_time(parts, head)})
+        .withColumns({**log_lines.sound_line_fields(parts, head, outcome), "line_digest": digest(F.col("line"))})
+        .drop(*pieces)
+    )
 
 
 def records(lines: DataFrame, *operations: str) -> DataFrame:
@@ -23,7 +37,7 @@ def records(lines: DataFrame, *operations: str) -> DataFrame:
     """
     if not operations:
         return with_record_fields(lines.select("line")).where(F.col("ts").isNotNull()).drop("line")
-    mentioned = F.greatest(F.lit(False), *(mentions(F.col("line"), operation) for operation in operations))
+    mentioned = reduce(or_, (mentions(F.col("line"), operation) for operation in operations))
     return records(lines.where(mentioned)).where(F.col("operation").isin(*operations))
 
 

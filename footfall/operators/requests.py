@@ -38,8 +38,7 @@ def failed_requests(requests: DataFrame) -> DataFrame:
 
 def with_name(requests: DataFrame, environment: str) -> DataFrame:
     """Add ``name``: the asset minus one leading ``environment``."""
-    # A column that cannot be null gets no null check from a join, so joined and unjoined branches share one scan.
-    return requests.withColumn("name", F.coalesce(without_prefix(F.col("asset"), environment), F.lit("")))
+    return requests.withColumn("name", without_prefix(F.col("asset"), environment))
 
 
 def uses(requests: DataFrame, environment: str) -> DataFrame:

@@ -11,6 +11,7 @@ from footfall.functions.statuses import failed, not_modified, succeeded
 from footfall.functions.times import MINUTE, slot
 from footfall.operators.records import once_per_line
 from footfall.primitives.cooccurrence import frequent_pairs, frequent_sets, item_supports
+from footfall.primitives.frames import shared
 from footfall.primitives.joins import lookup
 from footfall.primitives.sessions import with_session_start
 from footfall.workspace import materialize
@@ -64,7 +65,7 @@ def co_requested_assets(downloads: DataFrame, min_baskets: int = 3) -> DataFrame
     """The pairs of keys that share baskets, and their ``lift``: how much more often than by chance they do."""
     members = materialize(baskets(downloads))
     all_baskets = members.agg(F.count_distinct("basket")).scalar()
-    supports = item_supports(members, min_baskets)
+    supports = shared(item_supports(members, min_baskets))
     pairs = frequent_pairs(members, min_baskets)
     for side in ("first", "second"):
         pairs = lookup(pairs, supports.toDF(side, f"{side}_support"), side)

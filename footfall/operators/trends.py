@@ -13,6 +13,7 @@ from footfall.functions.paths import file_type, site
 from footfall.functions.statuses import status_class
 from footfall.functions.times import MICROSECOND, MINUTE, day_of, epoch_micros, floor_div, month_of
 from footfall.operators.usage import count_by_name, only_listed
+from footfall.primitives.frames import shared
 from footfall.primitives.ranking import with_positions
 
 
@@ -32,7 +33,7 @@ def top_assets_per_day(uses: DataFrame, inventory: DataFrame, top: int = 10) ->
     The day totals are joined on afterwards. A window that only ranks lets each task drop all but its own leaders
     before the shuffle; one that also sums would bring a whole day into one task.
     """
-    daily = _listed_daily_uses(uses, inventory)
+    daily = shared(_listed_daily_uses(uses, inventory))
     totals = daily.groupBy("day").agg(F.sum("use_count").alias("day_total"))
     rank = F.row_number().over(Window.partitionBy("day").orderBy(F.desc("use_count"), "asset"))
     return (
@@ -45,8 +46,8 @@ def top_assets_per_day(uses: DataFrame, inventory: DataFrame, top: int = 10) ->
 
 def monthly_usage_change(uses: DataFrame, inventory: DataFrame) -> DataFrame:
     """Each listed asset's uses in a month against the month before, where both months have any use at all."""
-    monthly = count_by_name(uses, "uses", month_of(F.col("ts")).alias("month"))
-    covered = monthly.where(F.col("uses") > 0).agg(F.collect_set("month")).scalar()
+    monthly = shared(count_by_name(uses, "uses", month_of(F.col("ts")).alias("month")))
+    covered = monthly.agg(F.collect_set("month")).scalar()
     month, now, before = F.col("month_start"), F.col("use_count"), F.col("previous_count")
     trend = (
         F.when(before == 0, "started")

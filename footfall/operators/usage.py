@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.times import day_of
-from footfall.primitives.frames import if_any
+from footfall.primitives.frames import if_any, shared
 from footfall.primitives.joins import lookup
 from footfall.primitives.ranking import with_positions
 
@@ -53,8 +53,8 @@ def daily_usage(uses: DataFrame, inventory: DataFrame) -> DataFrame:
     Most rows are zeros, and none of them is shuffled: each asset is joined once to its own short list of counts and
     is then unfolded along the report days, whose number the calendar bounds.
     """
-    counts = daily_counts(uses)
-    report_days = counts.where(F.col("request_count") > 0).agg(F.collect_set("day")).scalar()
+    counts = shared(daily_counts(uses))
+    report_days = counts.agg(F.collect_set("day")).scalar()
     per_asset = counts.groupBy("asset").agg(F.collect_list(F.struct("day", "request_count")).alias("used"))
     used = F.coalesce("used", F.array().cast(per_asset.schema["used"].dataType))
     zeros = F.transform(

@@ -4,7 +4,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.primitives.frames import empty_frame
+from footfall.primitives.frames import empty_frame, shared
 from footfall.primitives.joins import lookup
 from footfall.workspace import materialize
 
@@ -28,7 +28,7 @@ def frequent_pairs(members: DataFrame, min_baskets: int, tile_size: int = 128) -
         min_baskets: The fewest baskets that a pair must share.
         tile_size: Baskets with more items are oversized. It changes the work, never the result.
     """
-    frequent = lookup(members, item_supports(members, min_baskets), "item", "left_semi")
+    frequent = shared(lookup(members, item_supports(members, min_baskets), "item", "left_semi"))
     sizes = frequent.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
     sized = materialize(lookup(frequent, sizes, "basket"))
     oversized = sized.where(F.col("size") > tile_size)
@@ -36,7 +36,7 @@ def frequent_pairs(members: DataFrame, min_baskets: int, tile_size: int = 128) -
         return _count_in_tiles(sized, tile_size).where(F.col("support") >= min_baskets)
 
     largest_first = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
-    held_back = (
+    held_back = shared(
         oversized.withColumn("place", F.row_number().over(largest_first))
         .where(F.col("place") < min_baskets)
         .select("basket", "item")

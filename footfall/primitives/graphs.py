@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.primitives.frames import stack
+from footfall.primitives.frames import shared, stack
 from footfall.primitives.joins import lookup
 from footfall.workspace import materialize
 
@@ -83,7 +83,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         .distinct()
     )
     while not _only_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = materialize(_small_star(shared(_large_star(links))))
     return links
 
 

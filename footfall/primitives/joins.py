@@ -4,12 +4,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from footfall.primitives.frames import shared
+
 
 def lookup(rows: DataFrame, per_key: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, in which one key may dominate, to a table that was aggregated by that key.
 
-    Spark broadcasts ``per_key`` if its measured size allows. Beyond that size, adaptive execution splits the hot
-    partitions of ``rows``, but only if both sides come straight from a shuffle, and an aggregate that already lies
-    by the join key does not. Scattering the aggregate once more is what makes the split possible.
+    Spark broadcasts ``per_key`` if its size allows. Beyond that size, adaptive execution splits the hot partitions of
+    ``rows``, but only if both sides come straight from a shuffle, and an aggregate that already lies by the join key
+    does not. Hiding how it lies costs one more shuffle of the small side and makes the split possible.
     """
-    return rows.join(per_key.hint("rebalance"), on if isinstance(on, str) else list(on), how)
+    return rows.join(shared(per_key), on if isinstance(on, str) else list(on), how)

@@ -9,7 +9,7 @@ segment is taken out, until one side of each bucket is small.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.primitives.frames import stack
+from footfall.primitives.frames import shared, stack
 from footfall.primitives.joins import lookup
 from footfall.workspace import materialize
 
@@ -32,7 +32,7 @@ def near_matches(probes: DataFrame, targets: DataFrame, small_side: int = 32) ->
         buckets is repeated.
     """
     carried = probes.drop("group", "text").columns
-    entries = stack([_by_length(probes, is_probe=True), _by_length(targets, is_probe=False)])
+    entries = shared(stack([_by_length(probes, is_probe=True), _by_length(targets, is_probe=False)]))
     settled = []
     while True:
         entries = materialize(_with_crowding(entries, small_side))

@@ -1,42 +1,42 @@
 """Running sums, minima and maxima per key that never sort a whole key in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_AGGREGATES = {"sum": F.sum, "min": F.min, "max": F.max}
-_COMBINERS = {"sum": lambda a, b: F.zeroifnull(a) + F.zeroifnull(b), "min": F.least, "max": F.greatest}
+from footfall.primitives.frames import shared, stack
 
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate of ``value`` over a row and those before it.
+    """An aggregate of ``value`` over a row and those before it; null where there is nothing to aggregate.
 
     Attributes:
-        ahead: Take the rows after it instead of those before.
+        aggregate: One that can be applied again to its own results: ``F.sum``, ``F.min`` or ``F.max``.
+        ahead: Take the rows after the row instead of those before.
         strict: Leave the row itself out.
     """
 
-    kind: Literal["sum", "min", "max"]
+    aggregate: Callable[[str], Column]
     value: Column
     ahead: bool = False
     strict: bool = False
 
-    def window(self, partition: Sequence[str], order: str, strict: bool) -> WindowSpec:
-        """A frame that only grows. Looking ahead reverses the order, since a shrinking frame costs its square."""
-        direction = F.desc(order) if self.ahead else F.asc(order)
+    def over(self, name: str, partition: Sequence[str], order: str, strict: bool) -> Column:
+        """Aggregate a column in a frame that only grows; a shrinking one would cost its square. Nulls come first."""
+        direction = F.desc_nulls_first(order) if self.ahead else F.asc_nulls_first(order)
         last = -1 if strict else Window.currentRow
-        return Window.partitionBy(*partition).orderBy(direction).rowsBetween(Window.unboundedPreceding, last)
+        frame = Window.partitionBy(*partition).orderBy(direction).rowsBetween(Window.unboundedPreceding, last)
+        return self.aggregate(name).over(frame)
 
 
 def with_running(rows: DataFrame, keys: Sequence[str], order: str, block: Column, **columns: Running) -> DataFrame:
     """Add running aggregates per key, with the same values as a window over the whole key would give.
 
-    Each key is cut into blocks. One window runs within each block and another over a single summary row per block,
-    which carries into a block what the blocks before it hold.
+    Each key is cut into blocks. A first window runs over a single summary row per block, and finds what each block
+    inherits from those before it. That goes into the block as an extra first row, and a second window runs within it.
 
     Args:
         rows: At most one row per keys and ``order``, none of which may be null.
@@ -46,14 +46,15 @@ def with_running(rows: DataFrame, keys: Sequence[str], order: str, block: Column
         columns: The aggregates, by the names of the new columns.
     """
     in_block = [*keys, "_block"]
-    blocked = rows.withColumn("_block", block)
-    summaries, carried, results = [], [], []
-    for name, running in columns.items():
-        aggregate, combine = _AGGREGATES[running.kind], _COMBINERS[running.kind]
-        carry = f"_carry_{name}"
-        summaries.append(aggregate(running.value).alias(carry))
-        carried.append(aggregate(carry).over(running.window(keys, "_block", strict=True)).alias(carry))
-        within = aggregate(running.value).over(running.window(in_block, order, running.strict))
-        results.append(combine(within, F.col(carry)).alias(name))
-    carries = blocked.groupBy(*in_block).agg(*summaries).select(*in_block, *carried)
-    return blocked.join(carries, in_block, "left").select(*rows.columns, *results)
+    blocked = shared(rows).withColumns({"_block": block} | {name: run.value for name, run in columns.items()})
+    carries = (
+        blocked.groupBy(*in_block)
+        .agg(*(run.aggregate(name).alias(name) for name, run in columns.items()))
+        .withColumns({name: run.over(name, keys, "_block", strict=True) for name, run in columns.items()})
+    )
+    return (
+        stack([blocked, carries])
+        .withColumns({name: run.over(name, in_block, order, run.strict) for name, run in columns.items()})
+        .where(F.col(order).isNotNull())
+        .drop("_block")
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.times import slot
+from footfall.primitives.frames import shared
 from footfall.primitives.joins import lookup
 
 
@@ -15,7 +16,7 @@ def with_session_start(events: DataFrame, key: str, longest_pause: timedelta) ->
     Time is cut into slots as long as that pause, so no session can end inside a slot. The window that finds the
     breaks therefore sees one row per key and slot, however many events a key has. ``key`` and ``ts`` must be filled.
     """
-    slotted = events.withColumn("_slot", slot(F.col("ts"), longest_pause))
+    slotted = shared(events).withColumn("_slot", slot(F.col("ts"), longest_pause))
     in_order = Window.partitionBy(key).orderBy("_slot")
     pause = F.col("_first") - F.lag("_last").over(in_order)
     starts = (

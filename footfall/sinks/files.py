@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from footfall import filesystem
-from footfall.workspace import scratch_folder
+from footfall.workspace import temporary_folder
 
 
 def write_table(rows: DataFrame, location: str) -> DataFrame:
@@ -25,7 +25,7 @@ def write_document(lines: DataFrame, location: str, head: str, tail: str) -> Non
     demands, and that copies bytes without holding them.
     """
     spark = lines.sparkSession
-    parts = scratch_folder(spark, "document-parts")
+    parts = f"{temporary_folder(spark)}/parts"
     lines.write.text(parts, compression="none")
     in_order = sorted(filesystem.children(spark, parts), key=lambda name: (int(name.split("-")[1]), name))
     filesystem.concatenate(spark, location, head, (f"{parts}/{name}" for name in in_order), tail)

@@ -6,6 +6,7 @@ in Spark, compressed files are unpacked and names that start with ``_`` or ``.``
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from footfall import filesystem
 from footfall.functions.paths import percent_decoded
@@ -26,19 +27,28 @@ def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("read_order"),
     )
-    counter = Running("sum", F.lit(1))
+    counter = Running(F.sum, F.lit(1))
     numbered = with_running(lines, ["file_path"], "read_order", F.col("split"), line_number=counter)
     return numbered.select("file_path", "file_modification_time", "line_number", "line")
 
 
+def read_whole_files(spark: SparkSession, location: str) -> DataFrame:
+    """``file_path`` and ``content`` of one file or of all in a folder, for formats that cannot be split."""
+    files = spark.read.text(location, wholetext=True, recursiveFileLookup=True)
+    return files.select(*_line_columns(spark, location)).select("file_path", F.col("line").alias("content"))
+
+
 def stream_lines(spark: SparkSession, folder: str, max_files_per_batch: int | None = None) -> DataFrame:
     """Like :func:`read_lines`, as a stream that takes each new file once, oldest first."""
+    return file_stream(spark, max_files_per_batch).text(folder).select(*_line_columns(spark, folder))
+
+
+def file_stream(spark: SparkSession, max_files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader for the files of any format that appear at any depth of a folder."""
     reader = spark.readStream.option("recursiveFileLookup", True)
     # By default Spark silently ignores files that are a week older than the newest one it has seen.
     reader = reader.option("maxFileAge", "36500d")
-    if max_files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.text(folder).select(*_line_columns(spark, folder))
+    return reader if max_files_per_batch is None else reader.option("maxFilesPerTrigger", max_files_per_batch)
 
 
 def _scan(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Streams that follow failures."""
 
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from footfall.primitives.frames import stack
 from footfall.primitives.joins import lookup
 from footfall.sinks.tables import DailyTable, UpsertTable, days_of
 from footfall.streaming.base import StreamJob, refresh_days
-from footfall.workspace import materialize
+from footfall.workspace import cached
 
 
 @dataclass(frozen=True)
@@ -138,30 +138,28 @@ class ProbeBursts(StreamJob):
         if not days:
             return
         self._probes.add_missing(batch.distinct(), days)
+        arrived = _time_spans(batch, "ts", "ts")
+        with cached(self._bursts_near(arrived, days[0], batch_id)) as disturbed:
+            spans = _time_spans(stack([arrived, disturbed.toDF(*arrived.columns)]), "since", "until")
+            found = incidents.probe_bursts(self._probes_within(spans), self.quiet)
+            states = (
+                stack([found, disturbed])
+                .groupBy("client_ip", "burst_start")
+                .agg(*(F.max(name).alias(name) for name in ("burst_end", "probe_count", "path_count")))
+            )
+            self._bursts.upsert(states.withColumn("absorbed", F.col("probe_count").isNull()), batch_id)
 
+    def result(self) -> DataFrame:
+        return self._bursts.read().where(F.col("path_count") >= self.min_paths).drop("absorbed")
+
+    def _bursts_near(self, spans: DataFrame, first_day: date, batch_id: int) -> DataFrame:
         start, end, quiet = F.col("burst_start"), F.col("burst_end"), F.lit(self.quiet)
-        arrived = batch.groupBy("client_ip").agg(F.min("ts").alias("since"), F.max("ts").alias("until"))
-        recent = self._bursts.read(before_batch=batch_id, where=end > midnight(days[0]) - quiet)
-        disturbed = materialize(
-            lookup(recent.where(~F.col("absorbed")), arrived, "client_ip")
+        recent = self._bursts.read(before_batch=batch_id, where=end > midnight(first_day) - quiet)
+        return (
+            lookup(recent.where(~F.col("absorbed")), spans, "client_ip")
             .where((end + quiet > F.col("since")) & (start - quiet < F.col("until")))
             .select("client_ip", start, end)
         )
-        spans = materialize(
-            stack([arrived, disturbed.toDF(*arrived.columns)])
-            .groupBy("client_ip")
-            .agg(F.min("since").alias("since"), F.max("until").alias("until"))
-        )
-        found = incidents.probe_bursts(self._probes_within(spans), self.quiet)
-        states = (
-            stack([found, disturbed])
-            .groupBy("client_ip", start)
-            .agg(*(F.max(name).alias(name) for name in ("burst_end", "probe_count", "path_count")))
-        )
-        self._bursts.upsert(states.withColumn("absorbed", F.col("probe_count").isNull()), batch_id)
-
-    def result(self) -> DataFrame:
-        return self._bursts.read().where(F.col("path_count") >= self.min_paths).drop("absorbed")
 
     def _probes_within(self, spans: DataFrame) -> DataFrame:
         ends = days_of(spans, F.col("since"), F.col("until"))
@@ -179,3 +177,7 @@ class ProbeBursts(StreamJob):
             "path_count bigint, absorbed boolean"
         )
         return self.upsert_table("bursts", schema, ["client_ip", "burst_start"])
+
+
+def _time_spans(rows: DataFrame, start: str, end: str) -> DataFrame:
+    return rows.groupBy("client_ip").agg(F.min(start).alias("since"), F.max(end).alias("until"))

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from footfall.primitives.joins import lookup
 from footfall.sinks.files import write_table
 from footfall.sinks.tables import DailyTable, UpsertTable, days_of
 from footfall.streaming.base import StreamJob
-from footfall.workspace import materialize
+from footfall.workspace import cached
 
 logger = logging.getLogger(__name__)
 
@@ -56,19 +57,21 @@ class NotifiedIngest(StreamJob):
         files = batch.groupBy("file_path").agg(F.min("event_time").alias("announced_at"))
         request = F.when(F.col("reason").isNull(), F.struct(*REQUEST_COLUMNS)).alias("request")
         lines = classify_lines(self.store(files), self.settings.asset_filter)
-        contents = materialize(lines.select("file_path", request))
-        self._report_missing(files.join(contents.select("file_path").distinct(), "file_path", "left_anti"), batch_id)
-
-        accepted = contents.where(F.col("request").isNotNull()).select("file_path", "request.*")
-        stored = self._requests.read(days_of(accepted, F.col("ts"))).alias("stored")
-        known = [F.col(f"stored.{name}") == F.col(f"new.{name}") for name in REQUEST_COLUMNS]
-        no_later = F.col("stored.announced_at") <= F.col("new.announced_at")
-        announced = _earliest(lookup(accepted, files, "file_path")).alias("new")
-        self._requests.append(announced.join(stored, [*known, no_later], "left_anti"))
+        with cached(lines.select("file_path", request)) as contents:
+            present = contents.select("file_path").distinct()
+            self._report_missing(files.join(present, "file_path", "left_anti"), batch_id)
+            accepted = contents.where(F.col("request").isNotNull()).select("file_path", "request.*")
+            self._upsert(_earliest(lookup(accepted, files, "file_path")), days_of(accepted, F.col("ts")))
 
     def result(self) -> DataFrame:
         return _earliest(self._requests.read())
 
+    def _upsert(self, announced: DataFrame, days: list[date]) -> None:
+        stored = self._requests.read(days).alias("stored")
+        known = [F.col(f"stored.{name}") == F.col(f"new.{name}") for name in REQUEST_COLUMNS]
+        no_later = F.col("stored.announced_at") <= F.col("new.announced_at")
+        self._requests.append(announced.alias("new").join(stored, [*known, no_later], "left_anti"))
+
     def _report_missing(self, files: DataFrame, batch_id: int) -> None:
         if count := files.count():
             location = self.location(f"missing-files/batch_id={batch_id}")

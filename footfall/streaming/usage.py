@@ -13,7 +13,7 @@ from footfall.functions.times import DAY, SECOND, from_instant, to_instant
 from footfall.jobs.history import history_in
 from footfall.operators.incidents import asset_status
 from footfall.operators.parsing import REQUEST_COLUMNS, accepted_lines
-from footfall.operators.requests import complete_rows, uses, with_name
+from footfall.operators.requests import uses, with_name
 from footfall.operators.usage import known_asset_requests, only_listed
 from footfall.sinks.tables import DailyTable, SnapshotTable, UpsertTable
 from footfall.streaming.base import StreamJob
@@ -65,7 +65,8 @@ class IncrementalUsage(StreamJob):
 class RevivedAssets(StreamJob):
     """Warn of listed assets that ``history`` never used, and that are used now, before somebody deletes them.
 
-    Which assets are dormant is settled once, at the first start. Only their uses are remembered.
+    ``history`` is any table with ``asset`` and ``status_code``; its rows with a null are ignored. Which assets are
+    dormant is settled once, at the first start, and only their uses are remembered.
     """
 
     name = "revived-assets"
@@ -76,7 +77,7 @@ class RevivedAssets(StreamJob):
     def start(self, stream: DataFrame, interval: timedelta | None = None) -> StreamingQuery:
         """Before the first batch ever, store the dormant assets."""
         if not self._dormant.exists():
-            used = uses(complete_rows(self.history), self.settings.asset_filter).select(F.col("name").alias("asset"))
+            used = uses(self.history.dropna(), self.settings.asset_filter).select(F.col("name").alias("asset"))
             self._dormant.replace(self.inventory.select("asset").join(used.distinct(), "asset", "left_anti"))
         return super().start(stream, interval)
 

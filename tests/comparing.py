@@ -16,7 +16,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
             location = table_location(data_dir, name)
             files = f"{location}/*.parquet" if Path(location).is_dir() else location
             connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def rows_of(frame: DataFrame | pa.Table) -> list[tuple]:
