@@ -81,7 +81,7 @@ def _add(commands, name: str, action: Callable, *locations: str, described_by: o
     settings = command.add_argument_group("settings of the installation")
     for setting, default in asdict(DEFAULTS).items():
         count = "+" if isinstance(default, tuple) else None
-        settings.add_argument(_option(setting), nargs=count, default=default, metavar="TEXT", help="default: %(default)r")
+        settings.add_argument(_option(setting), nargs=count, default=default, help="default: %(default)r")
     return command
 
 
@@ -128,7 +128,8 @@ def _settings(arguments: Namespace) -> Settings:
 def _report(spark: SparkSession, arguments: Namespace) -> None:
     """Merge the logs into the history, and write the failed requests and the usage total."""
     locations = arguments.logs, arguments.inventory, arguments.output
-    counts = report.run_report(spark, *locations, arguments.asset_filter, arguments.inventory_filter, arguments.list_store)
+    filters = arguments.asset_filter, arguments.inventory_filter
+    counts = report.run_report(spark, *locations, *filters, list_store=arguments.list_store)
     if arguments.document and counts.stored_requests:
         report.ReportJob(spark, arguments.output).publish_document()
     print(json.dumps(asdict(counts)))

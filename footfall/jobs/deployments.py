@@ -47,8 +47,12 @@ def write_deployment_totals(lines: DataFrame, listing: DataFrame, deployments: D
     return empty_frame(spark, _SCHEMA)
 
 
+def _literal(row: Row) -> Column:
+    return F.struct(*(F.lit(value).alias(name) for name, value in row.asDict().items()))
+
+
 def _totals(counts: DataFrame, inventory: DataFrame, settings: Sequence[Row]) -> DataFrame:
-    everyone = F.array(*(F.struct(*(F.lit(value).alias(key) for key, value in row.asDict().items())) for row in settings))
+    everyone = F.array(*map(_literal, settings))
 
     def passing(filter_name: str) -> Column:
         return F.inline(F.filter(everyone, lambda deployment: F.col("asset").contains(deployment[filter_name])))

@@ -161,9 +161,10 @@ def import_history(files: DataFrame, output: str) -> RequestHistory:
     """
     valid = F.col("verdict") == json_history.VALID
     elements = materialize(json_history.history_elements(files).withColumn("element", F.when(~valid, F.col("element"))))
-    rejects = write_table(elements.where(~valid).select("file_path", "verdict", "element"), f"{output}/{IMPORT_REJECTS}")
+    location = f"{output}/{IMPORT_REJECTS}"
+    rejects = write_table(elements.where(~valid).select("file_path", "verdict", "element"), location)
     for verdict, count in rejects.groupBy("verdict").count().collect():
-        logger.warning("%s: %d, listed in %s/%s", verdict, count, output, IMPORT_REJECTS)
+        logger.warning("%s: %d, listed in %s", verdict, count, location)
     history = history_in(files.sparkSession, output)
     history.merge(elements.where(valid))
     return history

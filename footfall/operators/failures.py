@@ -11,7 +11,6 @@ from footfall.functions.times import MINUTE, slot
 from footfall.operators.inventory import with_closest_listed
 from footfall.operators.records import once_per_line
 from footfall.primitives.frames import stack
-from footfall.primitives.joins import lookup
 from footfall.primitives.near_matches import near_matches
 from footfall.primitives.running import Running, with_running
 

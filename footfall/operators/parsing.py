@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions import log_lines
 from footfall.functions.log_lines import DOWNLOAD, mentions
-from footfall.primitives.frames import with_columns_once
+from footfall.primitives.frames import computed_once
 
 REQUEST_COLUMNS = ("request_type", "asset", "ts", "status_code")
 
@@ -49,8 +49,7 @@ def classify_lines(lines: DataFrame, asset_filter: str) -> DataFrame:
         .when(~F.col("asset").contains(asset_filter), "asset_not_in_path")
         .when(F.col("status_code").isNull(), "status_missing")
     )
-    results = {name: F.col(name) for name in REQUEST_COLUMNS} | {"reason": reason}
-    return with_columns_once(parsed, results).drop("_sections", "_words")
+    return computed_once(parsed.withColumn("reason", reason).drop("_sections", "_words"), *REQUEST_COLUMNS, "reason")
 
 
 def accepted_lines(lines: DataFrame, asset_filter: str) -> DataFrame:

@@ -9,21 +9,21 @@ from pyspark.sql import functions as F
 from footfall.functions import log_lines
 from footfall.functions.log_lines import DELETION, DOWNLOAD, UPLOAD, mentions
 from footfall.functions.text import digest
-from footfall.primitives.frames import with_columns_once
+from footfall.primitives.frames import computed_once
 
 
 def with_record_fields(lines: DataFrame) -> DataFrame:
     """Add ``ts``, the other fields and ``line_digest``. Where ``ts`` is null the line is not sound."""
-    parts, head, outcome = F.col("_sections"), F.col("_head"), F.col("_outcome")
+    pieces = ("_sections", "_head", "_outcome")
+    parts, head, outcome = map(F.col, pieces)
     cut = lines.withColumn("_sections", log_lines.sections(F.col("line"))).withColumns(
         {
             "_head": log_lines.words(F.get(parts, log_lines.HEAD)),
             "_outcome": log_lines.words(F.get(parts, log_lines.OUTCOME)),
         }
     )
-    pieces = {"_sections": parts, "_head": head, "_outcome": outcome}
     return (
-        with_columns_once(cut, {**pieces, "ts": log_lines.sound_line_time(parts, head)})
+        computed_once(cut.withColumn("ts", log_lines.sound_line_time(parts, head)), *pieces, "ts")
         .withColumns({**log_lines.sound_line_fields(parts, head, outcome), "line_digest": digest(F.col("line"))})
         .drop(*pieces)
     )

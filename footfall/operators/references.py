@@ -16,7 +16,7 @@ from footfall.functions.paths import file_name
 from footfall.functions.statuses import failed, succeeded
 from footfall.functions.text import before
 from footfall.operators.failures import failures_by_path
-from footfall.primitives.frames import with_columns_once
+from footfall.primitives.frames import computed_once
 from footfall.primitives.joins import lookup
 
 FILE_COLUMNS = ("repository", "filepath")
@@ -47,7 +47,7 @@ def asset_references(files: DataFrame, search_strings: Sequence[str]) -> DataFra
         *FILE_COLUMNS, F.posexplode(F.split("content", "\n")).alias("index", "line")
     )
     return (
-        with_columns_once(lines, {"name": F.regexp_extract("line", markup.SCRIPT_NAME, 1)})
+        computed_once(lines.withColumn("name", F.regexp_extract("line", markup.SCRIPT_NAME, 1)), "name")
         .where(F.col("name") != "")
         .select(
             *FILE_COLUMNS,

@@ -32,6 +32,9 @@ _TEMPLATE_CODE = r"\{\{|\{%|\$\{|<%"
 _SET = r"""\{%-?\s*+set\s++(\w++)\s*+=\s*+(["'])(.*?)\2\s*+-?%\}"""
 _SETTING = r"""(?m)^[ \t]*+(?:export[ \t]++)?(\w++)[ \t]*+=[ \t]*+(["']?)(.*?)\2[ \t]*+$"""
 
+# Servers refuse longer addresses; only definitions that multiply themselves grow beyond this.
+_LONGEST_URL = 65_536
+
 
 def resolve_script_addresses(
     files: DataFrame, inventory: DataFrame, settings: Settings, deepest_nesting: int = 8
@@ -118,10 +121,12 @@ def _fill_in(tags: DataFrame, assignments: DataFrame, folder_settings: DataFrame
         return F.concat_ws("", text, F.coalesce(F.try_element_at("values", variable), unchanged))
 
     filled = F.array_join(F.zip_with(F.split(address, _PLACEHOLDER), variables, with_value), "")
+    again = (F.col("filled") != address) & F.col("filled").rlike(_PLACEHOLDER) & (F.length("filled") <= _LONGEST_URL)
     return (
         lookup(tags, values, FILE_COLUMNS, "left")
-        .withColumns({"again": (filled != address) & filled.rlike(_PLACEHOLDER), "resolved_url": filled})
-        .drop("values")
+        .withColumn("filled", filled)
+        .withColumns({"again": again, "resolved_url": F.col("filled")})
+        .drop("values", "filled")
     )
 
 

@@ -128,17 +128,18 @@ def peak_request_rate(requests: DataFrame, span: timedelta = MINUTE, spans_per_b
 
     # The difference of two growing frames takes linear time; Spark would sum a sliding frame anew for each row.
     in_block = Window.partitionBy("asset", "block").orderBy("micros")
-    up_to_end = F.sum("requests").over(in_block.rangeBetween(Window.unboundedPreceding, width - 1))
-    before_start = F.sum("requests").over(in_block) - F.col("requests")
+    up_to_end = F.count("*").over(in_block.rangeBetween(Window.unboundedPreceding, width - 1))
+    before_start = F.count("*").over(in_block.rangeBetween(Window.unboundedPreceding, -1))
 
     busiest = F.min(F.struct((-F.col("in_span")).alias("negated"), "ts"))
     return (
-        requests.groupBy("asset", "ts")
-        .agg(F.count("*").alias("requests"))
-        .withColumn("micros", epoch_micros(F.col("ts")))
+        requests.withColumn("micros", epoch_micros(F.col("ts")))
         .withColumn("block", F.explode(blocks))
         .withColumn("in_span", up_to_end - before_start)
         .where(F.col("block") == own_block)
+        # A minimum of structs needs a sort, so a hash aggregation first leaves it one row per asset and count.
+        .groupBy("asset", "in_span")
+        .agg(F.min("ts").alias("ts"), F.count("*").alias("requests"))
         .groupBy("asset")
         .agg(
             (-busiest["negated"]).alias("peak_requests"),

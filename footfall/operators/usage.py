@@ -56,17 +56,13 @@ def daily_usage(uses: DataFrame, inventory: DataFrame) -> DataFrame:
     counts = shared(daily_counts(uses))
     report_days = counts.agg(F.collect_set("day")).scalar()
     per_asset = counts.groupBy("asset").agg(F.collect_list(F.struct("day", "request_count")).alias("used"))
-    used = F.coalesce("used", F.array().cast(per_asset.schema["used"].dataType))
-    zeros = F.transform(
-        F.array_except("report_days", used["day"]),
-        lambda day: F.struct(day.alias("day"), F.lit(0).cast("bigint").alias("request_count")),
-    )
+    used_days_first = F.coalesce(F.array_union("used.day", "report_days"), F.col("report_days"))
     return (
         inventory.select("asset")
         .join(per_asset, "asset", "left")
         .withColumn("report_days", report_days)
-        .select("asset", F.inline(F.concat(used, zeros)))
-        .select("day", "asset", "request_count")
+        .select("asset", "used", F.posexplode(used_days_first).alias("place", "day"))
+        .select("day", "asset", F.zeroifnull(F.get("used", "place")["request_count"]).alias("request_count"))
     )
 
 

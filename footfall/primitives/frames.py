@@ -1,9 +1,9 @@
 """Small helpers for building DataFrames."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -17,24 +17,23 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
-def shared(rows: DataFrame) -> DataFrame:
-    """The same rows, for a plan that reads them in several branches and should shuffle them only once.
+def computed_once(rows: DataFrame, *columns: str) -> DataFrame:
+    """The same rows, with these costly columns last and safe from being computed again by a filter on them.
 
-    Spark reuses a shuffle only between identical subplans, and its optimizer makes branches differ by pushing each
-    one's filters and column pruning down to the scan. Neither passes through a generator. One that yields a single
-    row changes nothing else and stays within whole-stage code generation. Unlike a cache, it needs no clean-up.
+    Spark pushes a filter through a projection by pasting the projected expressions into it. It cannot do so through
+    a generator, and one that yields a single row changes nothing else and stays within whole-stage code generation.
     """
-    return rows.select(F.inline(F.array(F.struct(*rows.columns))))
+    others = [name for name in rows.columns if name not in columns]
+    return rows.select(*others, F.inline(F.array(F.struct(*columns))))
 
 
-def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Add costly columns in such a way that a later filter on them does not compute them a second time.
+def shared(rows: DataFrame) -> DataFrame:
+    """The same rows, for a plan that reads them in several branches and should shuffle them only once.
 
-    Spark pushes a filter through a projection by pasting the projected expressions into it, but not through the
-    generator that :func:`shared` also uses.
+    Spark reuses a shuffle only between identical subplans, and its optimizer makes branches differ by pushing each
+    one's filters and column pruning down to the scan. This stops both. Unlike a cache, it needs no clean-up.
     """
-    others = [name for name in rows.columns if name not in columns]
-    return rows.withColumns(dict(columns)).select(*others, F.inline(F.array(F.struct(*columns))))
+    return computed_once(rows, *rows.columns)
 
 
 def if_any(rows: DataFrame, evidence: DataFrame) -> DataFrame:

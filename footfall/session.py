@@ -13,7 +13,9 @@ RECOMMENDED = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where the next step then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording the Python call site of every column expression doubles the time to build a plan.
+    # Nearly every request is its own group, so the small first-level hash map of an aggregation only ever misses.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    # Recording the Python call site of every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streams and loops run the same plans again and again; they should find their compiled code waiting.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -21,6 +23,8 @@ RECOMMENDED = {
     "spark.ui.enabled": "false",
 }
 
+_LOCAL_JVM_OPTIONS = "-XX:InitialRAMPercentage=20 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
+
 
 def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings, on whichever master ``spark-submit`` names."""
@@ -32,7 +36,7 @@ def local_session(cores: int, overrides: Mapping[str, str] | None = None) -> Spa
     local = {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": "8g",
-        "spark.driver.extraJavaOptions": "-Xms2g -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": _LOCAL_JVM_OPTIONS,
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
         "spark.sql.files.openCostInBytes": "256k",

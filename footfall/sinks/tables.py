@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from footfall import filesystem
 from footfall.functions.times import day_of
-from footfall.primitives.frames import empty_frame
+from footfall.primitives.frames import empty_frame, shared
 
 logger = logging.getLogger(__name__)
 
@@ -124,7 +124,7 @@ class DailyTable:
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """A keyed table that a stream updates at a cost that depends only on the keys it changes.
+    """A keyed table that a stream updates by writing only the keys it changes.
 
     A batch appends the new state of those keys under its number, and reading takes each key's latest state. A batch
     that is replayed appends the same states again, which changes nothing. Every ``compact_every`` batches the
@@ -148,11 +148,13 @@ class UpsertTable:
             before_batch: Read the table as it was before this batch, which may be running for the second time.
             where: A condition that stays true for a key once it holds. It reaches the scan and skips old files.
         """
-        return self._latest(before_batch, where).drop("batch_id")
+        states = self._states(before_batch)
+        return self._latest(states if where is None else states.where(where)).drop("batch_id")
 
     def accumulate(self, additions: DataFrame, batch_id: int, **merges: Callable[[str], Column]) -> None:
         """Merge ``additions`` into the rows of their keys, with an aggregate such as ``F.sum`` for each column."""
-        earlier = self.read(before_batch=batch_id).join(additions, list(self.keys), "left_semi")
+        additions = shared(additions)
+        earlier = self._latest(self._states(batch_id).join(additions, list(self.keys), "left_semi")).drop("batch_id")
         merged = (merge(name).alias(name) for name, merge in merges.items())
         self.upsert(earlier.unionByName(additions).groupBy(*self.keys).agg(*merged), batch_id)
 
@@ -165,14 +167,13 @@ class UpsertTable:
             _appending(changes.write).parquet(folder)
         else:
             with generations.next() as folder:
-                self._latest(batch_id).unionByName(changes).write.parquet(folder)
+                self._latest(self._states(batch_id)).unionByName(changes).write.parquet(folder)
 
-    def _latest(self, before_batch: int | None, where: Column | None = None) -> DataFrame:
+    def _states(self, before_batch: int | None) -> DataFrame:
         states = SnapshotTable(self.spark, self.location, f"{self.schema}, batch_id bigint").read()
-        if before_batch is not None:
-            states = states.where(F.col("batch_id") < before_batch)
-        if where is not None:
-            states = states.where(where)
+        return states if before_batch is None else states.where(F.col("batch_id") < before_batch)
+
+    def _latest(self, states: DataFrame) -> DataFrame:
         values = [F.max_by(name, "batch_id").alias(name) for name in states.columns if name not in self.keys]
         return states.groupBy(*self.keys).agg(*values).select(*states.columns)
 

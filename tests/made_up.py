@@ -186,12 +186,12 @@ def _awkward_logs(chance: random.Random) -> list[tuple]:
 
     files = [[any_line() for _ in range(chance.choice([1, 40, 160]))] + [""] for _ in range(30)]
     files += [files[0], files[1], files[1], files[2][::-1], files[3] * 2]
-    return [
-        (f"logs/{number:02d}", delivered, place * step + 1, line)
-        for number, lines in enumerate(files)
-        for delivered, step in [(_moment(chance) + timedelta(days=chance.choice([0, 1, 70]), seconds=0.5), number % 3 + 1)]
-        for place, line in enumerate(lines)
-    ]
+    rows = []
+    for number, lines in enumerate(files):
+        delivered = _moment(chance) + timedelta(days=chance.choice([0, 1, 70]), seconds=0.5)
+        step = number % 3 + 1
+        rows += [(f"logs/{number:02d}", delivered, place * step + 1, line) for place, line in enumerate(lines)]
+    return rows
 
 
 def _awkward_history(chance: random.Random) -> list[tuple]:

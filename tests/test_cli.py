@@ -15,7 +15,8 @@ def footfall(spark, tmp_path, capsys):
     """Run a command line, in which ``~`` stands for a folder with logs and a listing, and return what it prints."""
     deletion = log_line("cidev/b.css", at(9), 204, operation="REST.DELETE.OBJECT")
     write_file(tmp_path / "logs/2025/one", log_line("cidev/a.js"), log_line("cidev/x.js", status=404), deletion)
-    write_parquet(tmp_path / "asset_listing.parquet", "asset_listing", [(key, 1, START, "") for key in ("a.js", "b.css")])
+    listed = [(key, 1, START, None) for key in ("a.js", "b.css")]
+    write_parquet(tmp_path / "asset_listing.parquet", "asset_listing", listed)
 
     def run(command):
         main([word.replace("~", str(tmp_path)) for word in command.split()])

@@ -39,7 +39,8 @@ def test_latency_percentiles(spark, folder):
            WHERE total_ms IS NOT NULL GROUP BY ALL""",
         folder,
     )
-    for row, (day, failed, values) in zip(rows_of(estimates.approx_latency_percentiles(spark, folder)), truth, strict=True):
+    found = rows_of(estimates.approx_latency_percentiles(spark, folder))
+    for row, (day, failed, values) in zip(found, truth, strict=True):
         assert row[:3] == (day, failed, len(values))
         for estimate, quantile in zip(row[3:], (0.5, 0.95, 0.99), strict=True):
             lowest = max(1, math.floor((quantile - 0.002) * len(values)))

@@ -26,7 +26,7 @@ def apply(spark, function, values, kind="string"):
         (paths.enclosing_folders, {"a//b": ["", "a/", "a//"], "/": ["", "/"], "x": [""]}),
         (paths.file_type, {"a.JS?x.css": "js", "a.js\n": "(none)", "a.toolongext": "(none)", "a.b/c": "(none)"}),
         (paths.bare_address, {"a#b?c": "a", "a?b#c": "a", "?": ""}),
-        (markup.trimmed, {"﻿ \ta  b \r": "a  b", "\u0085a": "\u0085a", " \t": ""}),
+        (markup.trimmed, {"\ufeff\u00a0\ta  b\u2028\r": "a  b", "\u0085a": "\u0085a", " \t": ""}),
         (markup.html_escaped, {"<a b='&lt;\"'>": "&lt;a b=&#039;&amp;lt;&quot;&#039;&gt;"}),
         (
             lambda value: markup.hosted_asset(value, ["HOST", "a.b"]),
@@ -45,7 +45,7 @@ def test_percent_decoding_is_all_or_nothing(spark):
         except UnicodeDecodeError:
             return path
 
-    pieces = ["a", "+", "%20", "%25", "%2b", "%", "%-0", "%C3", "%A9", "%ED%A0%80", "%ef%bf%bd", "�", "é", "%00"]
+    pieces = ["a", "+", "%20", "%25", "%2b", "%", "%-0", "%C3", "%A9", "%ED%A0%80", "%ef%bf%bd", "\ufffd", "é", "%00"]
     samples = ["".join(parts) for parts in itertools.product(pieces, repeat=3)]
     assert apply(spark, paths.percent_decoded, samples) == [decoded(sample) for sample in samples]
 

@@ -7,7 +7,6 @@ from datetime import date, timedelta
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from footfall.models import path_patterns, profiles, reuse, robots, site_traffic
 from footfall.operators.records import downloads
@@ -36,8 +35,9 @@ def site_uses(folder) -> pd.DataFrame:
 def test_reuse_forecast_beats_recent_uses_and_a_constant(spark, folder):
     result = learning.asset_reuse_forecast(spark, folder).toArrow().to_pandas()
     assert result.probability.between(0, 1).all()
-    assert area_under_curve(result.probability, result.used_later) > area_under_curve(result.recent_uses, result.used_later)
-    assert ((result.probability - result.used_later) ** 2).mean() < 0.7 * result.used_later.var(ddof=0)
+    labels = result.used_later
+    assert area_under_curve(result.probability, labels) > area_under_curve(result.recent_uses, labels)
+    assert ((result.probability - labels) ** 2).mean() < 0.7 * labels.var(ddof=0)
 
 
 def test_reuse_forecast_does_not_see_past_its_cutoff(spark, sample_dir):
@@ -110,9 +110,11 @@ def test_clusters_separate_sites_that_peak_in_the_same_quarter(spark):
 
 
 def test_robot_scores_are_about_as_good_as_the_share_without_referrer_or_better(spark, folder):
-    result = learning.robot_client_scores(spark, folder).toArrow().to_pandas().sort_values("client_ip", ignore_index=True)
-    select = """SELECT client_ip, count(*) AS download_count, count(*) FILTER (user_agent ILIKE '%bot%') > 0 AS declared_robot,
-                avg((referrer IS NULL)::INT) AS share FROM downloads WHERE client_ip IS NOT NULL GROUP BY ALL ORDER BY 1"""
+    result = learning.robot_client_scores(spark, folder).toArrow().sort_by("client_ip").to_pandas()
+    select = """SELECT client_ip, count(*) AS download_count,
+                       count(*) FILTER (user_agent ILIKE '%bot%') > 0 AS declared_robot,
+                       avg((referrer IS NULL)::INT) AS share
+                FROM downloads WHERE client_ip IS NOT NULL GROUP BY ALL ORDER BY 1"""
     truth = run_sql(f"{WITH_INPUTS} {select}", folder).to_pandas()
     assert result.drop(columns="robot_score").equals(truth.drop(columns="share"))
     assert result.robot_score.between(0, 1).all()
@@ -160,7 +162,8 @@ def test_planted_path_patterns_are_found(spark):
 
 def test_the_pattern_report_is_short_and_whole(spark, folder):
     report = learning.failure_path_patterns(spark, folder).collect()
-    ((failures, paths),) = rows_of(run_sql(f"{WITH_INPUTS} SELECT count(*), count(DISTINCT path) FROM stored_failures", folder))
+    totals = f"{WITH_INPUTS} SELECT count(*), count(DISTINCT path) FROM stored_failures"
+    ((failures, paths),) = rows_of(run_sql(totals, folder))
     assert len(report) < 60
     assert (sum(row.failure_count for row in report), sum(row.path_count for row in report)) == (failures, paths)
     assert sum(row.path_count for row in report if row.pattern == "**") < 0.1 * paths

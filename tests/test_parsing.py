@@ -25,7 +25,7 @@ def test_accepted_lines(spark):
         log_line(ts="[29/Feb/2024:23:59:59 -0830]"): ("GET", ASSET, datetime(2024, 3, 1, 8, 29, 59), 200),
         log_line("x/cidev/a%20b.js?v=1"): ("GET", "x/cidev/a%20b.js?v=1", START, 200),
         log_line(request=f" 🙂{ASSET} HTTP/1.1"): ("", ASSET, START, 200),
-        log_line(request=f"GET /{ASSET} any  ", agent="HTTP/1.1").replace('" - TLS', '"x304'): ("GET", ASSET, START, 304),
+        log_line(request=f"GET /{ASSET} any  ", agent='HTTP/1.1"x304'): ("GET", ASSET, START, 304),
         log_line(status="-12"): ("GET", ASSET, START, -12),
         log_line(status="4045"): ("GET", ASSET, START, 404),
     }
@@ -109,8 +109,9 @@ def plain_record(line):
     if not match or not plain_time(match[3]):
         return None
     fields = [None if field == "-" else field for field in match.groups()[3:]]
-    numbers = (6, 8, 9, 10, 11)
-    return plain_time(match[3]), *(int(field) if field and place in numbers else field for place, field in enumerate(fields))
+    for place in (6, 8, 9, 10, 11):
+        fields[place] = fields[place] and int(fields[place])
+    return plain_time(match[3]), *fields
 
 
 def test_records_match_a_plain_parser_on_damaged_lines(spark):

@@ -56,8 +56,15 @@ def test_running_aggregates_do_not_depend_on_the_blocks(spark, block_size):
         lowest_after=Running(F.min, F.col("value"), ahead=True, strict=True),
     )
     assert rows_of(result) == [
-        (key, n, value, plain(sum, key, range(-50, n + 1)), plain(max, key, range(-50, n)), plain(min, key, range(n + 1, 50)))
-        for key, n, value in rows
+        (
+            key,
+            place,
+            value,
+            plain(sum, key, range(-50, place + 1)),
+            plain(max, key, range(-50, place)),
+            plain(min, key, range(place + 1, 50)),
+        )
+        for key, place, value in rows
     ]
 
 

@@ -31,7 +31,7 @@ def test_values_come_from_templates_then_the_nearest_settings(spark):
         "web:sites/a/t/page.html": tag("//<%= BASE %>/x.js"),
         "web:sites/a/frame.html": '{% set SITE = "framed" %}{% include "sites/a/child.html" %}',
         "web:sites/a/child.html": '{% extends "sites/a/frame.html" %}' + tag("//${BASE}/x.js"),
-        "web:sites/a/own.html": '{% extends "sites/a/frame.html" %}{% set SITE = \'own\' %}' + tag("{{ SITE }}{{SITE}}"),
+        "web:sites/a/own.html": '{% extends "sites/a/frame.html" %}{% set SITE = \'own\' %}' + tag("{{ SITE }}${SITE}"),
         "web:empty.html": None,
         "other:page.html": tag("//{{ BASE }}/x.js"),
     }

@@ -60,10 +60,10 @@ def test_a_source_tree_is_read_without_its_git_folders(spark, tmp_path):
 
 def test_only_named_files_within_the_store_are_fetched(spark, tmp_path):
     for key in ("store/a/wanted", "store/a/other", "outside"):
-        write_file(tmp_path / key, "1", "2 ", line_end="\r\n")
+        write_file(tmp_path / key, "1", "2\u2028", line_end="\r\n")
     names = frame(spark, "file_path string", [("a/wanted",), ("a/lost",), ("a",), ("../outside",)])
     lines = object_store.fetch_lines(names, str(tmp_path / "store"))
-    assert rows_of(lines) == [("a/wanted", "1"), ("a/wanted", "2 ")]
+    assert rows_of(lines) == [("a/wanted", "1"), ("a/wanted", "2\u2028")]
 
 
 def element(**members):
@@ -71,7 +71,7 @@ def element(**members):
     return "{" + ", ".join(f'"{name}": {text}' for name, text in (texts | members).items() if text) + "}"
 
 
-def judge(spark, contents):
+def elements_of(spark, contents):
     files = frame(spark, "file_path string, content string", [(str(content), content) for content in contents])
     return history_elements(files).collect()
 
@@ -81,8 +81,8 @@ def test_only_a_file_that_is_exactly_one_array_is_readable(spark):
     contents = [None, "", " ", "null", good, f"[{good}", f"[{good},]", f"[{good}] x", f"[{good}][]", f"[{good}],[]"]
     contents += [f"[{good}]]", f'[{good}],["end"]]', f"[{good}, NaN]", f"[{good}, 'a']", f"[{good}, 01]"]
     contents += [f'[{good}, "\\q"]', f'[{good}, "a\nb"]', f'[{good}, "a]', f"[{good} /**/]", json.dumps(f"[{good}]")]
-    assert [row.verdict for row in judge(spark, contents)] == ["unreadable_file"] * len(contents)
-    assert judge(spark, ["[]", " [\n]\n"]) == []
+    assert [row.verdict for row in elements_of(spark, contents)] == ["unreadable_file"] * len(contents)
+    assert elements_of(spark, ["[]", " [\n]\n"]) == []
 
 
 def test_invalid_elements_are_dropped_singly(spark):
@@ -92,7 +92,7 @@ def test_invalid_elements_are_dropped_singly(spark):
     invalid += [element(statusCode=text) for text in ("200.0", "2e2", '"-1"', '" 200"', '""', "2147483648", "true")]
     times = ("2025-02-29T01:30:00Z", "2025-03-30T24:00:00Z", "2025-03-30T01:30:60Z", "2025-03-30T01:30:00.1234567Z")
     invalid += [element(timestamp=f'"{text}"') for text in (*times, "2025-03-30T01:30:00", "2025-03-30T01:30:00Z\\n")]
-    rows = judge(spark, [f"[{', '.join([*invalid, element()])}]"])
+    rows = elements_of(spark, [f"[{', '.join([*invalid, element()])}]"])
     assert [row.verdict for row in rows] == ["invalid_element"] * len(invalid) + ["valid"]
     assert [json.loads(row.element or "null") for row in rows[:-1]] == [json.loads(text) for text in invalid]
 
@@ -105,10 +105,10 @@ def test_valid_elements_keep_their_text(spark):
         element(asset="7")[:-1] + ', "\\u0061sset": "last"}': ("GET", "last", START, 200),
         element(timestamp='"2024-02-29T00:00:00.00012Z"'): ("GET", "a", datetime(2024, 2, 29, 0, 0, 0, 120), 200),
     }
-    rows = judge(spark, [f"[{', '.join(expected)}]"])
+    rows = elements_of(spark, [f"[{', '.join(expected)}]"])
     assert [(row.request_type, row.asset, row.ts, row.status_code) for row in rows] == list(expected.values())
 
 
 def test_a_very_long_text_full_of_escapes_is_read_whole(spark):
     text = '"\\a' * 200_000
-    assert judge(spark, [f"[{element(asset=json.dumps(text))}]"])[0].asset == text
+    assert elements_of(spark, [f"[{element(asset=json.dumps(text))}]"])[0].asset == text
