@@ -21,9 +21,10 @@ from footfall.operators.audits import history_verdicts
 from footfall.operators.parsing import REQUEST_COLUMNS
 from footfall.operators.requests import REQUEST_SCHEMA, complete_rows, distinct_requests, first_missing_column
 from footfall.primitives.frames import empty_frame
+from footfall.primitives.hours import Hours
 from footfall.sinks import request_json
 from footfall.sinks.files import write_sorted_out, write_table
-from footfall.sinks.tables import GENERATION_PREFIX, DailyTable, Generations, days_of
+from footfall.sinks.tables import GENERATION_PREFIX, DailyTable, Generations
 from footfall.sources import json_history
 from footfall.workspace import materialize
 
@@ -76,15 +77,16 @@ class RequestHistory:
     def merge(self, requests: DataFrame) -> list[date]:
         """Add the requests that are not stored yet, and return the days of all given ones.
 
-        Only those days are read, and only new rows are written. A request whose day, asset and status are already in
+        Only their hours are read, and only new rows are written. A request whose day, asset and status are already in
         the archive is taken to be counted there, so that reading old logs again does not inflate the totals.
         ``requests`` is read twice; they may be repeated.
         """
-        days = days_of(complete_rows(requests), F.col("ts"))
+        hours = Hours.of(complete_rows(requests))
+        days = hours.days()
         if folder := self._generations.current():
             dated = distinct_requests(requests).withColumn("day", day_of(F.col("ts")))
             uncounted = dated.join(self.archive().where(F.col("day").isin(days)), _ARCHIVE_KEY, "left_anti")
-            self._requests(folder).add_missing(uncounted.select(*REQUEST_COLUMNS), days)
+            self._requests(folder).add_missing(uncounted.select(*REQUEST_COLUMNS), hours)
         else:
             self._write_generation(distinct_requests(self._loose_rows(), requests))
         return days

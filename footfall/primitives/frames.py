@@ -38,4 +38,4 @@ def shared(rows: DataFrame) -> DataFrame:
 
 def if_any(rows: DataFrame, evidence: DataFrame) -> DataFrame:
     """``rows`` if ``evidence`` has a row, else nothing. The search for that row ends with the first one found."""
-    return rows.where(evidence.select(F.lit(1)).exists())
+    return rows.limit(0) if evidence.isEmpty() else rows

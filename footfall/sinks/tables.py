@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from footfall import filesystem
 from footfall.functions.times import day_of
 from footfall.primitives.frames import empty_frame, shared
+from footfall.primitives.hours import Hours, hour_number
 
 logger = logging.getLogger(__name__)
 
@@ -81,45 +82,52 @@ class SnapshotTable:
 
 @dataclass(frozen=True)
 class DailyTable:
-    """A table with a folder per UTC day of ``time_column``, so that an update costs only the days it touches."""
+    """A table with a folder per UTC day of ``time_column``, so that an update costs only the days it touches.
+
+    The files also hold each row's ``hour`` as a number, since Spark skips row groups by numbers but not by times
+    without a zone. A small update therefore reads little more than its own hours.
+    """
 
     spark: SparkSession
     location: str
     schema: str
     time_column: str = "ts"
 
-    def days(self) -> list[date]:
-        """The days that have a folder."""
-        names = filesystem.children(self.spark, self.location)
-        return [date.fromisoformat(name.removeprefix("date=")) for name in names]
-
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The rows of these days, or of all. The folders of other days are not even listed."""
-        stored = self.days()
-        wanted = stored if days is None else sorted(set(stored) & set(days))
-        if not wanted:
-            return empty_frame(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*(f"{self.location}/date={day}" for day in wanted))
+        return self._scan(days).drop("hour")
+
+    def read_hours(self, hours: Hours) -> DataFrame:
+        """The rows of these hours."""
+        return self._scan(hours.days()).where(hours.contain("hour")).drop("hour")
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` as they are."""
         _appending(self._writer(rows)).parquet(self.location)
 
-    def add_missing(self, rows: DataFrame, days: Collection[date]) -> None:
-        """Add those of the distinct, null-free ``rows``, all from ``days``, that the table lacks.
+    def add_missing(self, rows: DataFrame, hours: Hours) -> None:
+        """Add those of the distinct, null-free ``rows``, all from ``hours``, that the table lacks.
 
         Doing so again, or after a stop that let only some of them in, ends in the same table.
         """
-        self.append(rows.join(self.read(days), rows.columns, "left_anti"))
+        self.append(rows.join(self.read_hours(hours), rows.columns, "left_anti"))
 
     def replace_days(self, rows: DataFrame) -> None:
         """Replace the days that occur in ``rows``. Meant for derived tables, whose days a restart computes again."""
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.location)
 
+    def _scan(self, days: Collection[date] | None) -> DataFrame:
+        schema, folders = f"{self.schema}, hour bigint", filesystem.children(self.spark, self.location)
+        if days is not None:
+            folders = sorted({f"date={day}" for day in days}.intersection(folders))
+        if not folders:
+            return empty_frame(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*(f"{self.location}/{folder}" for folder in folders))
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        dated = rows.withColumns({"hour": hour_number(self.time_column), "date": day_of(F.col(self.time_column))})
         # Rebalancing gathers a small day into one file and spreads a large one over many tasks.
-        dated = rows.withColumn("date", day_of(F.col(self.time_column))).hint("rebalance", "date")
-        return dated.write.partitionBy("date")
+        return dated.hint("rebalance", "date").write.partitionBy("date")
 
 
 @dataclass(frozen=True)
@@ -146,7 +154,7 @@ class UpsertTable:
 
         Args:
             before_batch: Read the table as it was before this batch, which may be running for the second time.
-            where: A condition that stays true for a key once it holds. It reaches the scan and skips old files.
+            where: A condition that stays true for a key once it holds. It is applied before the shuffle.
         """
         states = self._states(before_batch)
         return self._latest(states if where is None else states.where(where)).drop("batch_id")
@@ -178,12 +186,6 @@ class UpsertTable:
         return states.groupBy(*self.keys).agg(*values).select(*states.columns)
 
 
-def days_of(rows: DataFrame, *times: Column) -> list[date]:
-    """The UTC days on which any of the times fall; the calendar bounds their number, not the rows."""
-    days = rows.select(F.explode(F.array(*map(day_of, times)))).distinct()
-    return sorted(day for (day,) in days.collect())
-
-
 def _appending(writer: DataFrameWriter) -> DataFrameWriter:
     # Hadoop commits all task output that it finds under the attempt number, also what a killed job left there.
     return writer.mode("append").option("mapreduce.job.application.attempt.id", random.SystemRandom().getrandbits(30))

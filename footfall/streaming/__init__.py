@@ -2,5 +2,5 @@
 
 Log lines come days late and files come twice, and most of these jobs accept that without limit. Streaming state would
 then have to hold every request forever. Instead they remember requests in tables with a folder per day, so that a
-batch reads only the days it touches. Every batch can be replayed after a stop without being counted twice.
+batch reads only the times it touches. Every batch can be replayed after a stop without being counted twice.
 """

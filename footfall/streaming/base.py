@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from footfall.functions.times import DAY, SECOND, day_of
+from footfall.functions.times import SECOND
 from footfall.operators.parsing import REQUEST_COLUMNS
 from footfall.operators.requests import REQUEST_SCHEMA
+from footfall.primitives.hours import Hours, hour_number
 from footfall.settings import DEFAULTS, Settings
-from footfall.sinks.tables import DailyTable, UpsertTable, days_of
+from footfall.sinks.tables import DailyTable, UpsertTable
 from footfall.workspace import cached
 
 
@@ -74,30 +75,25 @@ class StreamJob(ABC):
     def first_arrivals(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The requests of a batch that no earlier batch had. They are stored with its number, so a replay agrees."""
         seen = self.daily_table("seen-requests", f"{REQUEST_SCHEMA}, batch_id bigint")
-        days = days_of(batch, F.col("ts"))
-        unseen = batch.select(*REQUEST_COLUMNS).distinct().join(seen.read(days), list(REQUEST_COLUMNS), "left_anti")
+        hours = Hours.of(batch)
+        requests = batch.select(*REQUEST_COLUMNS).distinct()
+        unseen = requests.join(seen.read_hours(hours), requests.columns, "left_anti")
         seen.append(unseen.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-        return seen.read(days).where(F.col("batch_id") == batch_id).drop("batch_id")
+        return seen.read_hours(hours).where(F.col("batch_id") == batch_id).drop("batch_id")
 
 
-def refresh_days(
-    batch: DataFrame,
-    facts: DailyTable,
-    derived: DailyTable,
-    derive: Callable[[DataFrame], DataFrame],
-    reach: timedelta,
-) -> None:
-    """Add a batch to ``facts``, and compute anew the days of ``derived`` that it can change.
+def add_and_derive(
+    batch: DataFrame, facts: DailyTable, derive: Callable[[DataFrame], DataFrame], time_column: str, reach: timedelta
+) -> DataFrame:
+    """Add a batch to ``facts``, and compute anew the derived rows of the hours that it can have changed.
 
     Args:
-        derive: Computes derived rows from facts. More facts may change a row, but must never remove it.
-        reach: How far after its own time a derived row depends on facts; less than a day.
+        derive: Computes derived rows from facts.
+        time_column: The time of a derived row.
+        reach: How far after that time a derived row depends on facts.
     """
-    ts, reached_from = F.col("ts"), F.col("ts") - F.lit(reach)
-    days = days_of(batch, ts, reached_from)
-    if not days:
-        return
-    facts.add_missing(batch.distinct(), days)
-    context = facts.read([*days, *(day + DAY for day in days)])
-    rows = derive(context.where(day_of(ts).isin(days) | day_of(reached_from).isin(days)))
-    derived.replace_days(rows.where(day_of(F.col(derived.time_column)).isin(days)))
+    arrived = Hours.of(batch)
+    facts.add_missing(batch.distinct(), arrived)
+    affected = arrived.widened(earlier=reach)
+    rows = derive(facts.read_hours(affected.widened(later=reach)))
+    return rows.withColumn("hour", hour_number(time_column)).where(affected.contain("hour")).drop("hour")

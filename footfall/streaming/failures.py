@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,9 +15,10 @@ from footfall.operators.parsing import REQUEST_COLUMNS, accepted_lines
 from footfall.operators.records import downloads
 from footfall.operators.requests import REQUEST_SCHEMA, failed_requests
 from footfall.primitives.frames import stack
+from footfall.primitives.hours import Hours
 from footfall.primitives.joins import lookup
-from footfall.sinks.tables import DailyTable, UpsertTable, days_of
-from footfall.streaming.base import StreamJob, refresh_days
+from footfall.sinks.tables import DailyTable, UpsertTable
+from footfall.streaming.base import StreamJob, add_and_derive
 from footfall.workspace import cached
 
 
@@ -68,12 +70,13 @@ class FailureAlerts(StreamJob):
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         requests = self.daily_table("requests", REQUEST_SCHEMA)
-        refresh_days(batch, requests, self._alerts, self._judge_windows, reach=self.window)
+        windows = add_and_derive(batch, requests, self._failing_windows, "window_start", reach=self.window)
+        self._alerts.upsert(windows, batch_id)
 
     def result(self) -> DataFrame:
         return self._alerts.read().where("raised").drop("raised")
 
-    def _judge_windows(self, requests: DataFrame) -> DataFrame:
+    def _failing_windows(self, requests: DataFrame) -> DataFrame:
         failures = F.col("failure_count")
         return (
             incidents.site_windows(requests, self.settings.asset_filter, self.window, self.step)
@@ -82,9 +85,9 @@ class FailureAlerts(StreamJob):
         )
 
     @property
-    def _alerts(self) -> DailyTable:
+    def _alerts(self) -> UpsertTable:
         schema = "site string, window_start timestamp_ntz, request_count bigint, failure_count bigint, raised boolean"
-        return self.daily_table("alerts", schema, time_column="window_start")
+        return self.upsert_table("alerts", schema, ["site", "window_start"])
 
 
 @dataclass(frozen=True)
@@ -102,19 +105,18 @@ class RetryOutcomes(StreamJob):
         return incidents.attempts(downloads(stream))
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        def outcomes(attempts: DataFrame) -> DataFrame:
-            return incidents.retry_outcomes(attempts, self.patience)
-
         schema = "client_ip string, object_key string, ts timestamp_ntz, server_error boolean"
-        refresh_days(batch, self.daily_table("attempts", schema), self._outcomes, outcomes, reach=self.patience)
+        match = partial(incidents.retry_outcomes, patience=self.patience)
+        outcomes = add_and_derive(batch, self.daily_table("attempts", schema), match, "failed_at", reach=self.patience)
+        self._outcomes.upsert(outcomes, batch_id)
 
     def result(self) -> DataFrame:
         return self._outcomes.read()
 
     @property
-    def _outcomes(self) -> DailyTable:
+    def _outcomes(self) -> UpsertTable:
         schema = "client_ip string, object_key string, failed_at timestamp_ntz, recovered_at timestamp_ntz"
-        return self.daily_table("outcomes", schema, time_column="failed_at")
+        return self.upsert_table("outcomes", schema, ["client_ip", "object_key", "failed_at"])
 
 
 @dataclass(frozen=True)
@@ -134,12 +136,12 @@ class ProbeBursts(StreamJob):
         return incidents.probes(downloads(stream))
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        days = days_of(batch, F.col("ts"))
-        if not days:
+        hours = Hours.of(batch)
+        if not hours.numbers:
             return
-        self._probes.add_missing(batch.distinct(), days)
+        self._probes.add_missing(batch.distinct(), hours)
         arrived = _time_spans(batch, "ts", "ts")
-        with cached(self._bursts_near(arrived, days[0], batch_id)) as disturbed:
+        with cached(self._bursts_near(arrived, hours.days()[0], batch_id)) as disturbed:
             spans = _time_spans(stack([arrived, disturbed.toDF(*arrived.columns)]), "since", "until")
             found = incidents.probe_bursts(self._probes_within(spans), self.quiet)
             states = (
@@ -162,8 +164,7 @@ class ProbeBursts(StreamJob):
         )
 
     def _probes_within(self, spans: DataFrame) -> DataFrame:
-        ends = days_of(spans, F.col("since"), F.col("until"))
-        probes = self._probes.read([day for day in self._probes.days() if ends[0] <= day <= ends[-1]])
+        probes = self._probes.read_hours(Hours.of(spans, "since", "until"))
         return lookup(probes, spans, "client_ip").where(F.col("ts").between(F.col("since"), F.col("until")))
 
     @property

@@ -3,7 +3,6 @@
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,9 +11,10 @@ from footfall.functions.times import day_of
 from footfall.operators.audits import creation_notices
 from footfall.operators.parsing import REQUEST_COLUMNS, classify_lines
 from footfall.operators.requests import REQUEST_SCHEMA
+from footfall.primitives.hours import Hours
 from footfall.primitives.joins import lookup
 from footfall.sinks.files import write_table
-from footfall.sinks.tables import DailyTable, UpsertTable, days_of
+from footfall.sinks.tables import DailyTable, UpsertTable
 from footfall.streaming.base import StreamJob
 from footfall.workspace import cached
 
@@ -61,13 +61,13 @@ class NotifiedIngest(StreamJob):
             present = contents.select("file_path").distinct()
             self._report_missing(files.join(present, "file_path", "left_anti"), batch_id)
             accepted = contents.where(F.col("request").isNotNull()).select("file_path", "request.*")
-            self._upsert(_earliest(lookup(accepted, files, "file_path")), days_of(accepted, F.col("ts")))
+            self._upsert(_earliest(lookup(accepted, files, "file_path")), Hours.of(accepted))
 
     def result(self) -> DataFrame:
         return _earliest(self._requests.read())
 
-    def _upsert(self, announced: DataFrame, days: list[date]) -> None:
-        stored = self._requests.read(days).alias("stored")
+    def _upsert(self, announced: DataFrame, hours: Hours) -> None:
+        stored = self._requests.read_hours(hours).alias("stored")
         known = [F.col(f"stored.{name}") == F.col(f"new.{name}") for name in REQUEST_COLUMNS]
         no_later = F.col("stored.announced_at") <= F.col("new.announced_at")
         self._requests.append(announced.alias("new").join(stored, [*known, no_later], "left_anti"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from footfall import filesystem, workspace
 from footfall.operators.requests import REQUEST_SCHEMA
 from footfall.operators.usage import highest_first
+from footfall.primitives.hours import Hours
 from footfall.sinks import request_json, usage_json
 from footfall.sinks.tables import DailyTable, SnapshotTable, UpsertTable
 from tests.comparing import rows_of
@@ -40,10 +41,22 @@ def test_task_output_of_a_killed_append_is_not_committed_by_the_next(spark, tmp_
     leftover = tmp_path / "_temporary/0/task_202501010000_0001_m_000000/date=2025-03-30/part-00000-old.parquet"
     write_parquet(leftover, "request_history", [row])
     table = DailyTable(spark, str(tmp_path), REQUEST_SCHEMA)
-    table.add_missing(requests_frame(spark, [row]), [START.date()])
+    rows = requests_frame(spark, [row])
+    table.add_missing(rows, Hours.of(rows))
     assert rows_of(table.read()) == [row]
 
 
+def test_reading_some_hours_skips_the_files_of_others(spark, tmp_path):
+    table = DailyTable(spark, str(tmp_path), REQUEST_SCHEMA)
+    for hours in (0, 5):
+        batch = requests_frame(spark, [("GET", "a", at(second, hours=hours), 200) for second in range(9)])
+        table.append(batch)
+    result = table.read_hours(Hours.of(batch))
+    assert len(result.collect()) == 9
+    scan = result._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 9
+
+
 def test_upserts_survive_replays_and_compactions(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), COUNTS, ["key"], compact_every=2)
     table.upsert(frame(spark, COUNTS, [(None, 5)]), batch_id=-1)
