@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from footfall.functions.statuses import failed, not_modified
 from footfall.functions.times import MINUTE, SECOND, slot
 from footfall.models.logistic import fit_probability
-from footfall.operators.records import once_per_line
+from footfall.operators.records import declares_robot, once_per_line
 from footfall.workspace import materialize
 
 _TRAITS = ("unreferred", "revalidated", "failing")
@@ -36,7 +36,7 @@ def _behaviour(downloads: DataFrame) -> DataFrame:
     """
     marked = downloads.where(F.col("client_ip").isNotNull()).withColumns(
         {
-            "declared": F.col("user_agent").rlike("(?i)bot").eqNullSafe(True),
+            "declared": declares_robot(),
             "unreferred": F.col("referrer").isNull(),
             "revalidated": not_modified(),
             "failing": failed(),

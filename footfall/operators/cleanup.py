@@ -1,15 +1,17 @@
 """Evidence for cleaning up the store: what is stale, replaced, duplicated or needed by nobody."""
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.paths import clean_name, enclosing_folders, folder
+from footfall.functions.paths import clean_name, enclosing_folders, folder, percent_decoded, site
 from footfall.functions.statuses import succeeded
 from footfall.functions.text import without_prefix
 from footfall.functions.times import day_of, midnight
-from footfall.operators.usage import with_use_count
+from footfall.operators.records import declares_robot, once_per_line
+from footfall.operators.usage import daily_counts, only_listed, with_use_count
 from footfall.primitives.frames import if_any, shared
 from footfall.primitives.joins import lookup
 
@@ -135,3 +137,73 @@ def duplicate_assets(uses: DataFrame, inventory: DataFrame) -> DataFrame:
     return lookup(files, copies, content).select(
         "asset", "copy_count", "use_count", "keep_asset", freed.alias("freed_bytes")
     )
+
+
+def other_environment_usage(requests: DataFrame, unused: DataFrame) -> DataFrame:
+    """The ``unused`` assets that were served under some other first folder, and so may be needed after all."""
+    environment = F.concat(site(F.col("asset")), F.lit("/"))
+    return (
+        requests.where(succeeded() & F.col("asset").contains("/"))
+        .groupBy(without_prefix(F.col("asset"), environment).alias("asset"), environment.alias("environment"))
+        .agg(F.count("*").alias("use_count"), F.max("ts").alias("last_use"))
+        .join(unused, "asset", "left_semi")
+    )
+
+
+def robot_only_assets(downloads: DataFrame, inventory: DataFrame, environment: str) -> DataFrame:
+    """The listed assets that look used only because robots got them.
+
+    A client is a robot if any of its downloads declares it; a download without a client speaks only for itself.
+    """
+    served = succeeded() & F.col("object_key").startswith(environment)
+    marked = downloads.withColumns({"key": F.when(served, F.col("object_key")), "declared": declares_robot()})
+    visits = shared(
+        once_per_line(marked.where(served | F.col("declared")), "key", "client_ip", "declared", "ts")
+        .groupBy("key", "client_ip", "declared")
+        .agg(F.count("*").alias("downloads"), F.max("ts").alias("ts"))
+    )
+    robots = visits.where("declared").select("client_ip", F.lit(True).alias("robot")).distinct()
+    return (
+        lookup(visits.where(F.col("key").isNotNull()), robots, "client_ip", "left")
+        .groupBy(percent_decoded(without_prefix(F.col("key"), environment)).alias("asset"))
+        .agg(
+            F.sum("downloads").alias("download_count"),
+            F.max("ts").alias("last_download"),
+            F.bool_and(F.coalesce("robot", "declared")).alias("only_robots"),
+        )
+        .where("only_robots")
+        .join(inventory.select("asset"), "asset", "left_semi")
+        .drop("only_robots")
+    )
+
+
+def idle_rule_backtest(uses: DataFrame, inventory: DataFrame, idle_days: Sequence[int]) -> DataFrame:
+    """Replay the rule "delete an asset once it has been idle for this many whole days" on the assets that were used.
+
+    For each rule that would have fired: the ``deleted_assets``, the ``missed_assets`` among them that were used again
+    afterwards, their ``missed_share``, and the ``broken_uses`` that would have failed.
+    """
+    daily = shared(daily_counts(uses))
+    by_day = Window.partitionBy("asset").orderBy("day")
+    idle_before = F.datediff("day", F.lag("day").over(by_day)) - 1
+    idle_at_end = F.datediff(daily.agg(F.max("day")).scalar(), "last_day")
+    missed = F.col("broken_uses") > 0
+    return (
+        only_listed(daily, inventory)
+        .withColumn("idle_before", idle_before)
+        .withColumn("longest_idle", F.max("idle_before").over(by_day))
+        .withColumn("idle_days", F.explode(F.lit(sorted(set(idle_days)))))
+        .groupBy("asset", "idle_days")
+        .agg(
+            F.max("day").alias("last_day"),
+            F.sum(F.when(F.col("longest_idle") >= F.col("idle_days"), F.col("request_count"))).alias("broken_uses"),
+        )
+        .where(missed | (idle_at_end >= F.col("idle_days")))
+        .groupBy("idle_days")
+        .agg(
+            F.count("*").alias("deleted_assets"),
+            F.count_if(missed).alias("missed_assets"),
+            (F.count_if(missed) / F.count("*")).alias("missed_share"),
+            F.zeroifnull(F.sum("broken_uses")).alias("broken_uses"),
+        )
+    )

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from footfall.functions.markup import TEMPLATE_LINK
 from footfall.functions.paths import bare_address
 from footfall.functions.statuses import succeeded
-from footfall.functions.text import set_fingerprint, without_prefix
+from footfall.functions.text import without_prefix
 from footfall.operators.references import FILE_COLUMNS
-from footfall.primitives.frames import stack
 from footfall.primitives.graphs import connected_components, shortest_depths
 from footfall.primitives.joins import lookup
+from footfall.primitives.reach import count_origins
 from footfall.workspace import materialize
 
 
@@ -51,32 +51,14 @@ def loads(downloads: DataFrame, asset_host: str) -> DataFrame:
 
 
 def asset_dependent_pages(downloads: DataFrame, asset_host: str) -> DataFrame:
-    """Per key, the pages that load it themselves, and all that depend on it through chains of assets.
-
-    Pages that load the same style sheets and loader scripts depend on the same things behind them. Each such family
-    of pages goes through the graph once, with its size as weight, instead of every page being paired with every key.
-    """
+    """Per key, the pages that load it themselves, and all that depend on it through chains of assets."""
     all_loads = materialize(loads(downloads, asset_host))
-    by_assets = all_loads.where(F.col("source").isNotNull())
-    by_pages = all_loads.where(F.col("page").isNotNull()).select("page", F.col("target").alias("node"))
-
-    entries = lookup(by_pages, by_assets.select(F.col("source").alias("node")).distinct(), "node", "left_semi")
-    pages = materialize(entries.groupBy("page").agg(set_fingerprint(F.col("node")).alias("family")))
-    families = pages.groupBy("family").agg(F.count("*").alias("family_size"), F.min("page").alias("page"))
-    seeds = lookup(entries, families, "page").select("node", "family", "family_size")
-    reached = shortest_depths(seeds, by_assets)
-
-    direct = lookup(by_pages, pages, "page", "left").select("node", "family", "page", F.lit(0).alias("depth"))
-    return (
-        stack([direct, reached])
-        .groupBy("node", "family")
-        .agg(F.count("page").alias("direct"), F.max("family_size").alias("whole_family"), F.min("depth").alias("depth"))
-        .groupBy(F.col("node").alias("object_key"))
-        .agg(
-            F.sum("direct").alias("direct_pages"),
-            F.sum(F.coalesce("whole_family", "direct")).alias("total_pages"),
-            (F.min("depth") + 1).alias("min_depth"),
-        )
+    by_pages = all_loads.select(F.col("page").alias("origin"), F.col("target").alias("node")).dropna()
+    return count_origins(by_pages, all_loads.select("source", "target").dropna()).select(
+        F.col("node").alias("object_key"),
+        F.col("direct").alias("direct_pages"),
+        F.col("total").alias("total_pages"),
+        (F.col("depth") + 1).alias("min_depth"),
     )
 
 

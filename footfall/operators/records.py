@@ -3,7 +3,7 @@
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions import log_lines
@@ -51,6 +51,11 @@ def changes(lines: DataFrame) -> DataFrame:
     return records(lines, UPLOAD, DELETION).where(F.col("status_code").between(200, 299))
 
 
+def declares_robot() -> Column:
+    """Whether a record's user agent contains ``bot``, in any case."""
+    return F.col("user_agent").rlike("(?i)bot").eqNullSafe(True)
+
+
 def once_per_line(rows: DataFrame, *columns: str) -> DataFrame:
     """These columns of the records, once per distinct line. A digest travels through the shuffle, not the line."""
     return rows.select(*columns, "line_digest").distinct().drop("line_digest")

@@ -5,6 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators import cleanup
+from footfall.operators.parsing import accepted_lines
+from footfall.operators.requests import distinct_requests
+from footfall.operators.usage import unused_assets
 from footfall.plans.inputs import WITH_INPUTS, Inputs
 from footfall.settings import DEFAULTS, Settings
 from footfall.sinks.files import write_table
@@ -121,3 +124,56 @@ SELECT asset, count(*) OVER (PARTITION BY etag, size_bytes) AS copy_count, use_c
        if(asset = keep_asset, 0, size_bytes) AS freed_bytes
 FROM counted WHERE etag IS NOT NULL AND size_bytes > 0 QUALIFY copy_count > 1
 """
+
+
+def other_environment_usage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The assets that the report calls unused although the logs show uses of them in another environment."""
+    data = Inputs(spark, data_dir, settings)
+    everywhere = distinct_requests(accepted_lines(data.table("access_logs"), asset_filter=""))
+    return cleanup.other_environment_usage(everywhere, unused_assets(data.all_uses(), data.inventory()))
+
+
+OTHER_ENVIRONMENT_USAGE_SQL = f"""{WITH_INPUTS}
+SELECT i.asset, regexp_extract(s.asset, '^[^/]*/') AS environment, count(*) AS use_count, max(ts) AS last_use
+FROM inventory i JOIN served_anywhere s ON contains(s.asset, '/') AND i.asset = regexp_replace(s.asset, '^[^/]*/', '')
+WHERE i.asset NOT IN (SELECT name FROM all_uses) AND EXISTS (FROM all_uses) GROUP BY ALL
+"""
+
+
+def robot_only_assets(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The listed assets that, in the logs, only self-declared robots got."""
+    data = Inputs(spark, data_dir, settings)
+    return cleanup.robot_only_assets(data.downloads(), data.inventory(), settings.asset_filter)
+
+
+ROBOT_ONLY_ASSETS_SQL = f"""{WITH_INPUTS},
+declared AS (SELECT *, coalesce(user_agent ILIKE '%bot%', false) AS says_so FROM downloads),
+marked AS (
+  SELECT *, if(client_ip IS NULL, says_so, bool_or(says_so) OVER (PARTITION BY client_ip)) AS robot FROM declared)
+SELECT asset, count(*) AS download_count, max(ts) AS last_download FROM marked
+WHERE status_code < 400 AND asset IN (SELECT asset FROM inventory) GROUP BY asset HAVING bool_and(robot)
+"""
+
+
+def idle_rule_backtest(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, step_days: int = 14, rules: int = 8
+) -> DataFrame:
+    """What deleting assets after 14, 28, ... idle days would have broken, to choose when an asset counts as stale."""
+    data = Inputs(spark, data_dir, settings)
+    idle_days = [step_days * number for number in range(1, rules + 1)]
+    return cleanup.idle_rule_backtest(data.all_uses(), data.inventory(), idle_days)
+
+
+IDLE_RULE_BACKTEST_SQL = f"""{WITH_INPUTS},
+daily AS (
+  SELECT name, ts::DATE AS day, count(*) AS uses FROM all_uses
+  WHERE name IN (SELECT asset FROM inventory) GROUP BY ALL),
+deletions AS (
+  SELECT name, idle_days, min(day) AS last_safe_day
+  FROM (SELECT *, unnest(range(14, 113, 14))::INT AS idle_days
+        FROM (SELECT *, lead(day) OVER (PARTITION BY name ORDER BY day) AS next_day FROM daily))
+  WHERE day + idle_days < coalesce(next_day, (SELECT max(ts)::DATE + 1 FROM all_uses)) GROUP BY ALL)
+SELECT idle_days, count(DISTINCT x.name) AS deleted_assets, count(DISTINCT d.name) AS missed_assets,
+       missed_assets / deleted_assets AS missed_share, coalesce(sum(uses), 0)::BIGINT AS broken_uses
+FROM deletions x LEFT JOIN daily d ON d.name = x.name AND d.day > x.last_safe_day GROUP BY idle_days
+"""

@@ -87,7 +87,8 @@ WITH line_parts AS (
   FROM access_logs),
 classified AS (
   SELECT file_path, file_modification_time, line_number, line, words[1] AS request_type, words[2][2:] AS asset,
-         {_UTC_OF_TIME_TEXT} AS ts, try_cast(status_text AS INT) AS status_code,
+         {_UTC_OF_TIME_TEXT} AS ts,
+         if(regexp_full_match(status_text, '[\d+-]\d\d'), try_cast(status_text AS INT), NULL) AS status_code,
          CASE WHEN NOT contains(line, ' REST.GET.OBJECT ') THEN 'wrong_operation'
               WHEN strpos(line, '"') IN (0, length(line)) THEN 'no_request_section'
               WHEN len(words) <> 3 THEN 'bad_request_shape'
@@ -97,10 +98,13 @@ classified AS (
               WHEN ts IS NULL THEN 'timestamp_unparseable'
               WHEN words[2] = '' THEN 'empty_uri'
               WHEN NOT contains(asset, 'cidev/') THEN 'asset_not_in_path'
-              WHEN NOT regexp_full_match(status_text, '[\d+-]\d\d') THEN 'status_missing' END AS reason
+              WHEN status_code IS NULL THEN 'status_missing' END AS reason
   FROM line_parts),
 accepted AS (SELECT * EXCLUDE (reason) FROM classified WHERE reason IS NULL),
 logged_requests AS (SELECT DISTINCT request_type, asset, ts, status_code FROM accepted),
+served_anywhere AS (
+  SELECT DISTINCT request_type, asset, ts, status_code FROM classified
+  WHERE (reason IS NULL OR reason = 'asset_not_in_path') AND status_code < 400),
 stored_requests AS (SELECT DISTINCT * FROM request_history WHERE COLUMNS(*) IS NOT NULL),
 all_requests AS (FROM logged_requests UNION FROM stored_requests),
 stored_uses AS (SELECT *, regexp_replace(asset, '^cidev/', '') AS name FROM stored_requests WHERE status_code < 400),
@@ -125,10 +129,12 @@ records AS (
     try_cast(object_size AS BIGINT) AS object_size, try_cast(total_ms AS BIGINT) AS total_ms,
     try_cast(turnaround_ms AS BIGINT) AS turnaround_ms)
   FROM (SELECT nullif(COLUMNS(*), '-') FROM record_texts) WHERE ts IS NOT NULL),
-downloads AS (FROM records WHERE operation = 'REST.GET.OBJECT'),
+named_records AS (
+  SELECT *, {_DECODED_PATH} AS asset
+  FROM (SELECT *, if(starts_with(object_key, 'cidev/'), object_key[7:], NULL) AS path FROM records)),
+downloads AS (FROM named_records WHERE operation = 'REST.GET.OBJECT'),
 changes AS (
-  SELECT *, operation = 'REST.DELETE.OBJECT' AS deleted, {_DECODED_PATH} AS asset
-  FROM (SELECT *, if(starts_with(object_key, 'cidev/'), object_key[7:], NULL) AS path FROM records)
+  SELECT *, operation = 'REST.DELETE.OBJECT' AS deleted FROM named_records
   WHERE operation IN ('REST.PUT.OBJECT', 'REST.DELETE.OBJECT') AND status_code BETWEEN 200 AND 299),
 files AS (SELECT DISTINCT repository, filepath, content FROM source_files WHERE repo_owner = 'home-org'),
 matching_files AS (FROM files WHERE regexp_matches(content, 'CDN_URL|cdnUrlJs|CDN_URL_JS|CDN_HOST')),

@@ -160,13 +160,9 @@ def deployment_reports(spark: SparkSession, data_dir: str, output: str | None =
 
 
 DEPLOYMENT_REPORTS_SQL = f"""{WITH_INPUTS},
-served AS (
-  SELECT DISTINCT request_type, asset, ts, status_code FROM classified JOIN line_parts USING (file_path, line_number)
-  WHERE coalesce(reason, 'asset_not_in_path') = 'asset_not_in_path'
-    AND regexp_full_match(status_text, '[0-9+-][0-9][0-9]') AND status_code < 400),
 uses AS (
   SELECT deployment, if(starts_with(asset, asset_filter), asset[length(asset_filter) + 1:], asset) AS name
-  FROM served JOIN deployments ON contains(asset, asset_filter))
+  FROM served_anywhere JOIN deployments ON contains(asset, asset_filter))
 SELECT d.deployment, i.asset, count(u.name) AS request_count
 FROM deployments d JOIN inventory i ON contains(i.asset, d.inventory_filter)
 LEFT JOIN uses u ON u.deployment = d.deployment AND u.name = i.asset

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.functions.times import floor_div
-from footfall.primitives import cooccurrence, graphs, near_matches
+from footfall.primitives import cooccurrence, graphs, near_matches, reach
 from footfall.primitives.ranking import with_positions
 from footfall.primitives.running import Running, with_running
 from footfall.primitives.sessions import with_session_start
@@ -118,6 +118,33 @@ def test_a_long_chain_takes_few_passes(spark, monkeypatch):
     assert len(written) < 30
 
 
+@pytest.mark.parametrize("hub_edges", [1, 3, 1000])
+def test_origins_are_counted_exactly_whichever_nodes_are_hubs(spark, hub_edges):
+    chance = random.Random(9)
+    edges = sorted({(chance.randrange(30), chance.randrange(70)) for _ in range(55)} | {(3, 3), (80, 1), (80, 81)})
+    starts = {origin: chance.sample([*range(0, 70, 3), 99], chance.choice([1, 1, 2, 3])) for origin in range(120)}
+    depths = [plain_depths(nodes, edges) for nodes in starts.values()]
+    arrivals = {node: [own[node] for own in depths if node in own] for node in set().union(*depths)}
+    pairs = frame(spark, "origin int, node int", [(origin, node) for origin in starts for node in starts[origin]])
+    assert rows_of(reach.count_origins(pairs, frame(spark, EDGES, edges), hub_edges)) == sorted(
+        (node, found.count(0), len(found), min(found)) for node, found in arrivals.items()
+    )
+
+
+def test_a_hub_does_not_pair_all_origins_with_all_nodes(spark, monkeypatch):
+    searches = record_results(monkeypatch, reach, "shortest_depths")
+    size = 2000
+    edges = [edge for node in range(1, size + 1) for edge in [(0, node), (node, -node)]]
+    starts = [(origin, node) for origin in range(1, size + 1) for node in (0, origin)]
+    counts = reach.count_origins(frame(spark, "origin int, node int", starts), frame(spark, EDGES, edges))
+    assert rows_of(counts.groupBy("direct", "total", "depth").count()) == [
+        (0, size, 1, size),
+        (1, size, 0, size),
+        (size, size, 0, 1),
+    ]
+    assert sum(found.count() for found in searches) < 6 * size
+
+
 def test_components_of_chains_hubs_and_random_edges(spark):
     chance = random.Random(4)
     chain = chance.sample(range(100), 100)

@@ -44,6 +44,8 @@ def nothing_fits_a_broadcast(configure):
         "log_delivery_lag",
         "client_sessions",
         "peak_request_rate",
+        "robot_only_assets",
+        "idle_rule_backtest",
     ],
 )
 def test_branching_plans_scan_the_large_tables_once_and_need_no_broadcast(spark, tables_root, name):
