@@ -15,6 +15,8 @@ def spark(tmp_path_factory):
         overrides={
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.session.timeZone": "Europe/London",
+            # Many tiny jobs finish sooner without the optimizing compiler.
+            "spark.driver.defaultJavaOptions": "-XX:TieredStopAtLevel=1",
             "spark.executorEnv.PYTHONPATH": str(Path(__file__).parents[1]),
         },
     )

@@ -3,7 +3,9 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
+from footfall.operators import sketches
 from footfall.plans import estimates
 from footfall.plans.inputs import WITH_INPUTS
 from tests.comparing import rows_of, run_sql
@@ -73,3 +75,20 @@ def test_unused_assets_are_never_used_ones(spark, folder):
     found = rows_of(estimates.approx_unused_assets(spark, folder))
     assert set(found) <= truth
     assert 0 < len(set(found)) == len(found) >= len(truth) - max(0.02 * len(truth), 3)
+
+
+def test_frequent_failures_stand_out_from_a_tail_that_overflows_the_sketch(spark):
+    place = F.col("id") % 10_000
+    asset = F.when(place < 50, "").when(place < 89, "just below").when(place < 3000, "é").otherwise(F.hex("id"))
+    rows = spark.range(400_000, numPartitions=7).select(asset.alias("asset"), F.lit(404).alias("status_code"))
+    assert dict(rows_of(sketches.frequent_failures(rows))) == pytest.approx({"": 2000, "é": 116_440}, abs=400)
+
+
+def test_the_name_filter_and_the_daily_sketches_hold_up_for_many_names(spark):
+    uses = spark.range(200_000).select(F.hex("id").alias("name"), F.expr("timestamp_ntz '2025-01-01'").alias("ts"))
+    inventory = spark.range(300_000).select(F.hex("id").alias("asset"))
+    unused = sketches.surely_unused_assets(sketches.used_name_filter(uses), inventory)
+    numbers = [int(asset, 16) for (asset,) in rows_of(unused)]
+    assert min(numbers) >= 200_000 and len(numbers) > 99_800
+    ((_, *counts),) = rows_of(sketches.active_assets(sketches.daily_name_sketches(uses)))
+    assert all(close(count, 200_000) for count in counts)
