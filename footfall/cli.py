@@ -50,10 +50,12 @@ def _parser() -> ArgumentParser:
 
     command = _add(commands, "report", _report, "logs", "inventory", "output")
     command.add_argument("--list-store", action="store_true", help="--inventory is the asset store itself; list it")
+    command.add_argument("--allow-missing", action="store_true", help="take missing logs or inventory as empty")
     command.add_argument("--document", action="store_true", help="also write the total as one JSON document")
 
     command = _add(commands, "scan-sources", _scan_sources, "sources", "output")
     command.add_argument("--checkouts", action="store_true", help="--sources is a folder of OWNER/REPOSITORY checkouts")
+    command.add_argument("--all-matches", action="store_true", help="report every script of a line, not just the first")
     command.add_argument("--markdown", action="store_true", help="also write the references as a Markdown table")
 
     _add(commands, "ingest", _ingest, "logs", "output")
@@ -125,11 +127,15 @@ def _settings(arguments: Namespace) -> Settings:
     return Settings(**values | {"search_strings": tuple(arguments.search_strings)})
 
 
+def _call[Result](function: Callable[..., Result], spark: SparkSession, arguments: Namespace) -> Result:
+    """Call a function with the options that are named like its parameters."""
+    given = vars(arguments) | {"spark": spark, "settings": _settings(arguments)}
+    return function(**{name: given[name] for name in inspect.signature(function).parameters})
+
+
 def _report(spark: SparkSession, arguments: Namespace) -> None:
     """Merge the logs into the history, and write the failed requests and the usage total."""
-    locations = arguments.logs, arguments.inventory, arguments.output
-    filters = arguments.asset_filter, arguments.inventory_filter
-    counts = report.run_report(spark, *locations, *filters, list_store=arguments.list_store)
+    counts = _call(report.run_report, spark, arguments)
     if arguments.document and counts.stored_requests:
         report.ReportJob(spark, arguments.output).publish_document()
     print(json.dumps(asdict(counts)))
@@ -138,8 +144,14 @@ def _report(spark: SparkSession, arguments: Namespace) -> None:
 def _scan_sources(spark: SparkSession, arguments: Namespace) -> None:
     """Find the source lines that reference scripts."""
     read = partial(object_store.read_source_tree, spark) if arguments.checkouts else spark.read.parquet
-    owner, search_strings = arguments.repository_owner, arguments.search_strings
-    source_scan.scan_sources(read(arguments.sources), arguments.output, owner, search_strings, arguments.markdown)
+    source_scan.scan_sources(
+        read(arguments.sources),
+        arguments.output,
+        arguments.repository_owner,
+        arguments.search_strings,
+        all_matches=arguments.all_matches,
+        markdown=arguments.markdown,
+    )
 
 
 def _ingest(spark: SparkSession, arguments: Namespace) -> None:
@@ -208,12 +220,12 @@ def _await(job: StreamJob, stream: DataFrame, arguments: Namespace) -> None:
 
 
 def _inventory(spark: SparkSession, arguments: Namespace) -> DataFrame:
-    return build_inventory(spark.read.parquet(arguments.inventory), arguments.inventory_filter)
+    listed = spark.read.parquet(arguments.inventory)
+    return build_inventory(listed, arguments.inventory_filter, arguments.inventory_prefix)
 
 
 def _query(query: Callable[..., DataFrame], spark: SparkSession, arguments: Namespace) -> None:
-    given = vars(arguments) | {"spark": spark, "settings": _settings(arguments)}
-    result = query(**{name: given[name] for name in inspect.signature(query).parameters if name in given})
+    result = _call(query, spark, arguments)
     if arguments.write_to:
         result.write.parquet(arguments.write_to)
     else:

@@ -34,7 +34,7 @@ def write_deployment_totals(lines: DataFrame, listing: DataFrame, deployments: D
     counts = materialize(served.groupBy("asset").agg(F.count("*").alias("request_count")))
     for settings in batched(deployments.toLocalIterator(), _DEPLOYMENTS_PER_PASS):
         (
-            _totals(counts, build_inventory(listing, ""), settings)
+            _totals(counts, build_inventory(listing), settings)
             .withColumn("report", F.concat(F.lit("usage-"), F.url_encode("deployment")))
             .orderBy("report", F.desc("request_count"), "asset")
             .write.mode("overwrite")

@@ -21,7 +21,7 @@ def stored_listing(spark: SparkSession, output: str) -> SnapshotTable:
 
 def store_listing(listing: DataFrame, output: str) -> None:
     """Start, or start afresh, from a full listing of the store."""
-    assets = build_inventory(listing, "", "size_bytes", "last_modified")
+    assets = build_inventory(listing, attributes=["size_bytes", "last_modified"])
     stored_listing(listing.sparkSession, output).replace(assets.withColumn("outcome", F.lit("inserted")))
 
 

@@ -19,17 +19,23 @@ _HEADINGS = ("Repository", "File Path", "Line Number", "Line", "Asset Name")
 
 
 def scan_sources(
-    source_files: DataFrame, output: str, owner: str, search_strings: Sequence[str], markdown: bool = False
+    source_files: DataFrame,
+    output: str,
+    owner: str,
+    search_strings: Sequence[str],
+    *,
+    all_matches: bool = False,
+    markdown: bool = False,
 ) -> DataFrame:
     """Find the script references in the owner's files that contain any search string, store them and return them.
 
-    Nothing is written if there are none. With ``markdown``, they are also written as a table to read,
-    ``asset-references.md``.
+    A line gives its first script, or with ``all_matches`` each of them. Nothing is written if there are none. With
+    ``markdown``, the references are also written as a table to read, ``asset-references.md``.
 
     Raises:
         ValueError: If there are no search strings.
     """
-    references = materialize(asset_references(owned_files(source_files, owner), search_strings))
+    references = materialize(asset_references(owned_files(source_files, owner), search_strings, all_matches))
     if references.isEmpty():
         logger.warning("No file of %s references a script, so nothing is written", owner)
         return references

@@ -1,5 +1,7 @@
 """The inventory of known assets, and how the logs change it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,11 +11,20 @@ from footfall.functions.text import ascii_lower, without_prefix
 from footfall.primitives.joins import lookup
 
 
-def build_inventory(listing: DataFrame, inventory_filter: str, *attributes: str) -> DataFrame:
-    """One row per listed ``asset`` that contains the filter, unchanged, with any further columns of the listing."""
+def build_inventory(
+    listing: DataFrame, containing: str = "", prefix: str = "", attributes: Sequence[str] = ()
+) -> DataFrame:
+    """One row per listed ``asset`` that contains a text, with any ``attributes`` of the listing.
+
+    Keys stay exactly as they are, unless a ``prefix`` is given: then only those under it count, and they lose it.
+    """
     # Joins copy a filter to their other side, so even one that passes everything would be tried on every request.
-    narrowed = listing.where(F.col("asset").contains(inventory_filter)) if inventory_filter else listing
-    return narrowed.select("asset", *attributes).distinct()
+    if containing:
+        listing = listing.where(F.col("asset").contains(containing))
+    if prefix:
+        under_prefix = listing.where(F.col("asset").startswith(prefix))
+        listing = under_prefix.withColumn("asset", without_prefix(F.col("asset"), prefix))
+    return listing.select("asset", *attributes).distinct()
 
 
 def with_closest_listed(paths: DataFrame, inventory: DataFrame) -> DataFrame:

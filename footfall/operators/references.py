@@ -16,7 +16,6 @@ from footfall.functions.paths import file_name
 from footfall.functions.statuses import failed, succeeded
 from footfall.functions.text import before
 from footfall.operators.failures import failures_by_path
-from footfall.primitives.frames import computed_once
 from footfall.primitives.joins import lookup
 
 FILE_COLUMNS = ("repository", "filepath")
@@ -41,14 +40,17 @@ def source_file_match(files: DataFrame, search_strings: Sequence[str]) -> DataFr
     return matched.select(*FILE_COLUMNS, F.array_compact(F.array(*hits)).alias("matched_strings")).distinct()
 
 
-def asset_references(files: DataFrame, search_strings: Sequence[str]) -> DataFrame:
-    """The lines of the matching files that hold a script tag, HTML-escaped, with the first script's file ``name``."""
+def asset_references(files: DataFrame, search_strings: Sequence[str], all_matches: bool = False) -> DataFrame:
+    """The lines of the matching files that hold a script tag, HTML-escaped, with the script's file ``name``.
+
+    Only a line's first script counts, unless ``all_matches`` asks for a row per name.
+    """
     lines = files_mentioning(files, search_strings).select(
         *FILE_COLUMNS, F.posexplode(F.split("content", "\n")).alias("index", "line")
     )
+    names = F.regexp_extract_all("line", F.lit(markup.SCRIPT_NAME))
     return (
-        computed_once(lines.withColumn("name", F.regexp_extract("line", markup.SCRIPT_NAME, 1)), "name")
-        .where(F.col("name") != "")
+        lines.withColumn("name", F.explode(names if all_matches else F.slice(names, 1, 1)))
         .select(
             *FILE_COLUMNS,
             (F.col("index") + 1).alias("linenumber"),

@@ -48,7 +48,8 @@ class Inputs:
 
     def inventory(self, *attributes: str) -> DataFrame:
         """The listed assets, with any further columns of the listing."""
-        return build_inventory(self.table("asset_listing"), self.settings.inventory_filter, *attributes)
+        listing = self.table("asset_listing")
+        return build_inventory(listing, self.settings.inventory_filter, self.settings.inventory_prefix, attributes)
 
     def source_files(self) -> DataFrame:
         """The organisation's source files."""

@@ -11,6 +11,8 @@ class Settings:
         asset_filter: Text that a requested asset must contain. It is also removed from the start of a requested
             asset before that is looked up in the inventory, so a folder needs its final slash.
         inventory_filter: Text that a listed asset must contain.
+        inventory_prefix: For a store with a folder per environment: only the keys under this prefix are listed
+            assets, and they are named without it.
         repository_owner: The organisation whose source files are scanned.
         search_strings: The placeholders by which source files name the asset host.
         asset_host: The address in front of an object key when one asset loads another.
@@ -18,6 +20,7 @@ class Settings:
 
     asset_filter: str = "cidev/"
     inventory_filter: str = ""
+    inventory_prefix: str = ""
     repository_owner: str = "home-org"
     search_strings: tuple[str, ...] = ("CDN_URL", "cdnUrlJs", "CDN_URL_JS", "CDN_HOST")
     asset_host: str = "https://static.example.test/"

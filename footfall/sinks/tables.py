@@ -117,12 +117,15 @@ class DailyTable:
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.location)
 
     def _scan(self, days: Collection[date] | None) -> DataFrame:
-        schema, folders = f"{self.schema}, hour bigint", filesystem.children(self.spark, self.location)
-        if days is not None:
-            folders = sorted({f"date={day}" for day in days}.intersection(folders))
+        if days is None:
+            folders = [self.location] if filesystem.exists(self.spark, self.location) else []
+        else:
+            names = {f"date={day}" for day in days}.intersection(filesystem.children(self.spark, self.location))
+            folders = [f"{self.location}/{name}" for name in sorted(names)]
+        schema = f"{self.schema}, hour bigint"
         if not folders:
             return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*(f"{self.location}/{folder}" for folder in folders))
+        return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         dated = rows.withColumns({"hour": hour_number(self.time_column), "date": day_of(F.col(self.time_column))})

@@ -33,7 +33,7 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     ]
     assert actual.column_names == expected.column_names
     found, wanted = (Counter(tuple(map(_comparable, row)) for row in rows_of(table)) for table in (actual, expected))
-    assert (list(found - wanted)[:5], list(wanted - found)[:5]) == ([], []), "(unexpected rows, missing rows)"
+    assert (list(found - wanted)[:5], list(wanted - found)[:5]) == ([], []), f"(surplus, missing) on {data_dir}"
 
 
 def _comparable(value):

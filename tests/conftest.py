@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -15,8 +16,6 @@ def spark(tmp_path_factory):
         overrides={
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.session.timeZone": "Europe/London",
-            # Many tiny jobs finish sooner without the optimizing compiler.
-            "spark.driver.defaultJavaOptions": "-XX:TieredStopAtLevel=1",
             "spark.executorEnv.PYTHONPATH": str(Path(__file__).parents[1]),
         },
     )
@@ -50,9 +49,15 @@ def empty_dir(tmp_path_factory):
     return made_up.write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
+@pytest.fixture
+def on_every_folder(sample_dir, awkward_dir, empty_dir):
+    """Run a check on the sample, the awkward and the empty tables, side by side, since each leaves most cores idle."""
+
+    def run(check):
+        with ThreadPoolExecutor() as pool:
+            list(pool.map(check, [sample_dir, awkward_dir, empty_dir]))
+
+    return run
 
 
 @pytest.fixture

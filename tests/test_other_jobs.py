@@ -104,6 +104,11 @@ def test_the_source_scan_writes_a_table_and_markdown(sources, tmp_path):
     ]
 
 
+def test_the_source_scan_can_report_every_script_of_a_line(sources, tmp_path):
+    references = scan_sources(sources, str(tmp_path), "us", ["HOST"], all_matches=True)
+    assert rows_of(references.select("linenumber", "name")) == [(2, "First.JS"), (2, "second.js")]
+
+
 def test_the_source_scan_needs_search_strings_and_writes_no_empty_table(sources, tmp_path):
     with pytest.raises(ValueError, match="search string"):
         scan_sources(sources, str(tmp_path), "us", [])

@@ -17,8 +17,8 @@ WITHOUT_SQL = {name: query for name, query in all_queries().items() if name not
 
 
 @pytest.mark.parametrize("query", WITH_SQL.values(), ids=WITH_SQL)
-def test_query_matches_its_sql(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), _sql_of(query), data_dir)
+def test_query_matches_its_sql(spark, on_every_folder, query):
+    on_every_folder(lambda folder: assert_matches_sql(query(spark, folder), _sql_of(query), folder))
 
 
 @pytest.mark.parametrize("query", WITHOUT_SQL.values(), ids=WITHOUT_SQL)
