@@ -3,6 +3,7 @@
 import inspect
 import json
 import logging
+import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, fields
@@ -11,12 +12,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall import filesystem
 from footfall.jobs import history, ingest, listing, report, source_scan
 from footfall.operators.failures import FAILURE_REPORT_SCHEMA
 from footfall.operators.inventory import build_inventory
 from footfall.plans.catalog import all_queries
 from footfall.primitives.frames import empty_frame
-from footfall.session import build_session
+from footfall.session import build_session, local_session
 from footfall.settings import DEFAULTS, Settings
 from footfall.sources import object_store, text_files
 from footfall.sources.tables import SCHEMAS, table_location
@@ -38,10 +40,32 @@ _LOCATIONS = {
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that ``argv`` names."""
-    arguments = _parser().parse_args(argv)
+    parser = _parser()
+    arguments = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("footfall").setLevel(logging.INFO)
-    arguments.action(SparkSession.getActiveSession() or build_session(), arguments)
+    spark = _session()
+    try:
+        _require_inputs(spark, arguments)
+        arguments.action(spark, arguments)
+    except FileNotFoundError as error:
+        parser.exit(1, f"footfall: error: {error}\n")
+
+
+def _session() -> SparkSession:
+    """Under ``spark-submit``, a session on the master that it names; otherwise one on this machine."""
+    if active := SparkSession.getActiveSession():
+        return active
+    return build_session() if "PYSPARK_GATEWAY_PORT" in os.environ else local_session(os.cpu_count())
+
+
+def _require_inputs(spark: SparkSession, arguments: Namespace) -> None:
+    given = vars(arguments)
+    if given.get("allow_missing"):
+        return
+    for name in ("logs", "inventory", "sources", "files", "notices"):
+        if name in given and not filesystem.exists(spark, given[name]):
+            raise FileNotFoundError(f"There is nothing at --{name} {given[name]}")
 
 
 def _parser() -> ArgumentParser:
@@ -172,12 +196,19 @@ def _import_history(spark: SparkSession, arguments: Namespace) -> None:
 
 def _export_history(spark: SparkSession, arguments: Namespace) -> None:
     """Write the stored history as files of JSON arrays."""
-    history.export_history(history.history_in(spark, arguments.output).read(), arguments.output)
+    history.export_history(_existing_history(spark, arguments).read(), arguments.output)
 
 
 def _retire_history(spark: SparkSession, arguments: Namespace) -> None:
     """Fold old requests into daily counts, without changing any total."""
-    history.history_in(spark, arguments.output).retire(arguments.before)
+    _existing_history(spark, arguments).retire(arguments.before)
+
+
+def _existing_history(spark: SparkSession, arguments: Namespace) -> history.RequestHistory:
+    stored = history.history_in(spark, arguments.output)
+    if not filesystem.exists(spark, stored.location):
+        raise FileNotFoundError(f"There is no history at {stored.location}")
+    return stored
 
 
 def _update_listing(spark: SparkSession, arguments: Namespace) -> None:

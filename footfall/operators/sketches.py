@@ -17,6 +17,9 @@ from footfall.operators.records import once_per_line
 # 2**14 registers give a standard error of 0.8% in at most 16 KiB; small sets take far less and are nearly exact.
 _HLL_LOG_REGISTERS = 14
 
+# The tasks' sketches are merged in this many groups first, so that no single task receives them all.
+_MERGE_GROUPS = 512
+
 # Two names per 64-bit word with six bits each wrongly match about one name in 2,000.
 _NAMES_PER_WORD = 2
 _BITS_PER_NAME = 6
@@ -60,10 +63,16 @@ def frequent_failures(rows: DataFrame, share: float = 0.005, tolerance: float =
     """
     most_assets = math.ceil(1 / (share - tolerance))
     counters = max(most_assets, math.ceil(8 / tolerance))
-    leaders = F.call_function("approx_top_k", F.col("asset"), F.lit(most_assets), F.lit(counters))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("asset"), F.lit(counters))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(counters))
+    leaders = F.call_function("approx_top_k_estimate", merged, F.lit(most_assets))
     return (
         rows.where(failed() & F.col("asset").isNotNull())
-        .agg(leaders.alias("leaders"), F.count("*").alias("failures"))
+        .groupBy(F.spark_partition_id() % _MERGE_GROUPS)
+        .agg(sketch.alias("sketch"), F.count("*").alias("failures"))
+        # A constant key, because an aggregation without keys also runs on empty input, on which the merge fails.
+        .groupBy(F.lit(True))
+        .agg(leaders.alias("leaders"), F.sum("failures").alias("failures"))
         .select("failures", F.inline("leaders").alias("asset", "failure_estimate"))
         .where(F.col("failure_estimate") >= F.col("failures") * (share - tolerance / 2))
         .drop("failures")

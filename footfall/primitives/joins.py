@@ -4,14 +4,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from footfall.primitives.frames import shared
+from footfall.primitives.frames import computed_once, shared
 
 
 def lookup(rows: DataFrame, per_key: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, in which one key may dominate, to a table that was aggregated by that key.
 
     Spark broadcasts ``per_key`` if its size allows. Beyond that size, adaptive execution splits the hot partitions of
-    ``rows``, but only if both sides come straight from a shuffle, and an aggregate that already lies by the join key
-    does not. Hiding how it lies costs one more shuffle of the small side and makes the split possible.
+    ``rows``, but only if both sides come straight from a shuffle and no later step counts on the result lying by the
+    key. Hiding how the aggregate and the result lie meets both conditions, for one more shuffle of the small side.
     """
-    return rows.join(shared(per_key), on if isinstance(on, str) else list(on), how)
+    keys = [on] if isinstance(on, str) else list(on)
+    joined = rows.join(shared(per_key), keys, how)
+    return computed_once(joined, *keys).select(*joined.columns)

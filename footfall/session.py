@@ -11,8 +11,8 @@ RECOMMENDED = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Split a hot join key even where the next step then has to shuffle again.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Skew is measured in compressed bytes, and the rows of one hot key compress about three times better than others.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # Nearly every request is its own group, so the small first-level hash map of an aggregation only ever misses.
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     # Recording the Python call site of every column expression slows the building of plans.

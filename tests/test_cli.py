@@ -71,6 +71,14 @@ def test_streams(footfall, tmp_path, stream, shown):
     assert shown in footfall(f"stream {stream} --logs ~/logs --output ~/out")
 
 
+@pytest.mark.parametrize("command", ["ingest --logs ~/typo --output ~/out", "export-history --output ~/out"])
+def test_a_missing_input_is_named_and_nothing_is_written(footfall, tmp_path, capsys, command):
+    with pytest.raises(SystemExit, match="1"):
+        footfall(command)
+    assert "footfall: error: There is no" in capsys.readouterr().err
+    assert not (tmp_path / "out").exists()
+
+
 def test_help_names_every_query(capsys):
     with pytest.raises(SystemExit):
         main(["query", "--help"])

@@ -77,7 +77,8 @@ def test_unused_assets_are_never_used_ones(spark, folder):
     assert 0 < len(set(found)) == len(found) >= len(truth) - max(0.02 * len(truth), 3)
 
 
-def test_frequent_failures_stand_out_from_a_tail_that_overflows_the_sketch(spark):
+def test_frequent_failures_stand_out_from_a_tail_that_overflows_the_sketch(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "20"})
     place = F.col("id") % 10_000
     asset = F.when(place < 50, "").when(place < 89, "just below").when(place < 3000, "é").otherwise(F.hex("id"))
     rows = spark.range(400_000, numPartitions=7).select(asset.alias("asset"), F.lit(404).alias("status_code"))

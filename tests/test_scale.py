@@ -74,7 +74,6 @@ def test_a_key_with_a_third_of_the_rows_is_split_in_joins(spark, configure, oper
     configure(
         {
             "spark.sql.shuffle.partitions": "32",
-            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
         }
