@@ -9,6 +9,9 @@ from footfall.primitives.frames import shared, stack
 from footfall.primitives.joins import lookup
 from footfall.workspace import materialize
 
+# Around a cycle, shortcuts could double forever; these lengths keep every depth within 32 bits.
+_SHORTCUT_LENGTHS = [2**power for power in range(1, 25)]
+
 
 def shortest_depths(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     """Spread labels along directed edges and find the fewest edges by which each label reaches each node.
@@ -50,8 +53,7 @@ def _ever_longer_steps(edges: DataFrame) -> Iterator[DataFrame]:
 
     inner = lookup(edges, edges.select(F.col("target").alias("source")).distinct(), "source", "left_semi")
     shortcuts = inner.groupBy("target").agg(F.min("source").alias("source"))
-    length, longest_path = 2, edges.count()
-    while length <= longest_path:
+    for length in _SHORTCUT_LENGTHS:
         shortcuts = materialize(
             lookup(
                 shortcuts.withColumnRenamed("source", "midpoint"),
@@ -63,7 +65,6 @@ def _ever_longer_steps(edges: DataFrame) -> Iterator[DataFrame]:
             break
         steps = steps.unionByName(shortcuts.withColumn("length", F.lit(length)))
         yield steps
-        length *= 2
     while True:
         yield steps
 
