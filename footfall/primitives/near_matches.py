@@ -40,7 +40,7 @@ def near_matches(probes: DataFrame, targets: DataFrame, small_side: int = 32) ->
         crowded = entries.where("crowded")
         if crowded.isEmpty():
             return _compare(stack(settled), carried)
-        entries = _by_segment(crowded)
+        entries = shared(_by_segment(_without_common_ends(crowded)))
 
 
 def _by_length(texts: DataFrame, is_probe: bool) -> DataFrame:
@@ -64,6 +64,28 @@ def _with_crowding(entries: DataFrame, small_side: int) -> DataFrame:
     return lookup(entries, buckets, "bucket")
 
 
+def _without_common_ends(entries: DataFrame) -> DataFrame:
+    """Cut off the start and the end on which all targets of a bucket agree, since segments there separate nothing.
+
+    Probes lose as many characters, whatever they are: that never moves two texts further apart.
+    """
+    rest, length, head = F.col("rest"), F.col("target_length"), F.col("head")
+    ends = (
+        entries.where(~F.col("is_probe"))
+        .groupBy("bucket")
+        .agg(_common_start(rest).alias("head"), _common_start(F.reverse(rest)).alias("tail"))
+    )
+    cut = F.least(head + F.col("tail"), length)
+    shortened = {"rest": F.substr(rest, head + 1, F.length(rest) - cut), "target_length": length - cut}
+    return lookup(entries, ends, "bucket").withColumns(shortened).drop("head", "tail")
+
+
+def _common_start(text: Column) -> Column:
+    """An aggregate: how many leading characters all texts share, which the least and the greatest of them tell."""
+    agreement = F.zip_with(F.split(F.min(text), ""), F.split(F.max(text), ""), lambda a, b: a.eqNullSafe(b))
+    return F.greatest(F.array_position(agreement, False) - 1, F.lit(0)).cast("int")
+
+
 def _by_segment(entries: DataFrame) -> DataFrame:
     """Move each entry into one finer bucket for each place at which a target's untouched segment may stand."""
     rest, length = F.col("rest"), F.col("target_length")

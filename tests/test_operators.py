@@ -86,6 +86,21 @@ def test_a_pause_of_exactly_half_an_hour_continues_a_session(spark):
     assert rows_of(sessions) == [(START, at(1800)), (at(3601), at(3601))]
 
 
+def test_only_old_files_that_nothing_names_are_proposed_for_deletion(spark):
+    kept = ["failed", "with query", "cidev/tagged.js", "folder/"]
+    listed = [(asset, None, at(days=-1), None) for asset in ["dead", "Failed", *kept]]
+    listed += [("from midnight", 1, at(minutes=-90), None), ("undated", 1, None, None)]
+    inventory = frame(spark, SCHEMAS["asset_listing"], listed)
+    failures_only = [("cidev/failed", START, 500), ("cidev/with%20query?v=1", START, 404)]
+
+    def candidates(*rows):
+        tags = assets_frame(spark, "tagged.js", None)
+        return rows_of(cleanup.deletion_candidates(gets(spark, *rows), tags, inventory, "cidev/", START.date()))
+
+    assert candidates(*failures_only) == []
+    assert candidates(*failures_only, ("x", START, 200)) == [("Failed", None, at(days=-1)), ("dead", None, at(days=-1))]
+
+
 def test_an_unused_asset_shows_up_with_the_environments_that_use_it(spark):
     served = gets(spark, ("live/a", START, 200), ("live/a", at(1), 304), ("staging/a", START, 404), ("a", START, 200))
     assert rows_of(cleanup.other_environment_usage(served, assets_frame(spark, "a"))) == [("a", "live/", 2, at(1))]

@@ -181,6 +181,22 @@ def test_near_matches_are_exact_however_buckets_are_cut(spark, small_side):
     assert rows_of(found.distinct()) == [pair for pair in pairs if pair[-1] <= 2]
 
 
+def test_near_matches_find_typos_anywhere_in_a_long_shared_folder(spark):
+    chance = random.Random(10)
+
+    def mistyped(text):
+        for _ in range(chance.randrange(1, 4)):
+            place = chance.randrange(len(text) + 1)
+            text = text[:place] + chance.choice(["", "1", "🙂"]) + text[place + chance.randrange(2) :]
+        return text
+
+    targets = sorted({f"/é🙂/archive/{chance.randrange(10**width):0{width}d}.js" for width in (1, 2, 4) * 40})
+    probes = sorted({mistyped(text) for text in targets * 2})
+    tables = (frame(spark, TEXTS, [("g", text) for text in texts]) for texts in (probes, targets))
+    pairs = (("g", probe, target, edits(probe, target)) for probe in probes for target in targets)
+    assert rows_of(near_matches.near_matches(*tables, 2).distinct()) == [pair for pair in pairs if pair[-1] <= 2]
+
+
 def test_near_matches_do_not_compare_all_paths_of_one_folder(spark, monkeypatch):
     levels = record_results(monkeypatch, near_matches, "materialize")
     chance = random.Random(6)
