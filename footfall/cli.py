@@ -37,6 +37,18 @@ _LOCATIONS = {
     "notices": "folder into which the log store's notices arrive as Parquet files",
 }
 
+_SETTINGS = {
+    "asset-filter": "text that a requested asset must contain, and the prefix removed from it",
+    "inventory-filter": "text that a listed key must contain",
+    "inventory-prefix": "count only the keys under this prefix, and name them without it",
+    "repository-owner": "the organisation whose source files are scanned",
+    "search-strings": "the placeholders by which source files name the asset host",
+    "asset-host": "what stands before a key when one asset loads another",
+}
+
+_LOGS = ("logs", "asset-filter")
+_INVENTORY = ("inventory", "inventory-filter", "inventory-prefix")
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that ``argv`` names."""
@@ -72,17 +84,18 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="footfall", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    command = _add(commands, "report", _report, "logs", "inventory", "output")
+    command = _add(commands, "report", _report, *_LOGS, *_INVENTORY, "output")
     command.add_argument("--list-store", action="store_true", help="--inventory is the asset store itself; list it")
+    command.add_argument("--many-files", action="store_true", help="list and fetch the logs in tasks")
     command.add_argument("--allow-missing", action="store_true", help="take missing logs or inventory as empty")
     command.add_argument("--document", action="store_true", help="also write the total as one JSON document")
 
-    command = _add(commands, "scan-sources", _scan_sources, "sources", "output")
+    command = _add(commands, "scan-sources", _scan_sources, "sources", "output", "repository-owner", "search-strings")
     command.add_argument("--checkouts", action="store_true", help="--sources is a folder of OWNER/REPOSITORY checkouts")
     command.add_argument("--all-matches", action="store_true", help="report every script of a line, not just the first")
     command.add_argument("--markdown", action="store_true", help="also write the references as a Markdown table")
 
-    _add(commands, "ingest", _ingest, "logs", "output")
+    _add(commands, "ingest", _ingest, *_LOGS, "output")
     _add(commands, "load-logs", _load_logs, "logs", "data-dir")
     _add(commands, "import-history", _import_history, "files", "output")
     _add(commands, "export-history", _export_history, "output")
@@ -90,7 +103,7 @@ def _parser() -> ArgumentParser:
     command = _add(commands, "retire-history", _retire_history, "output")
     command.add_argument("--before", required=True, type=date.fromisoformat, help="first UTC day to keep in full")
 
-    command = _add(commands, "update-listing", _update_listing, "logs", "output")
+    command = _add(commands, "update-listing", _update_listing, *_LOGS, "output")
     command.add_argument("--start-from", help="Parquet listing to store first; needed on the first run")
 
     _add_streams(commands.add_parser("stream", help="Keep a table current as logs arrive."))
@@ -98,52 +111,55 @@ def _parser() -> ArgumentParser:
     return parser
 
 
-def _add(commands, name: str, action: Callable, *locations: str, described_by: object = None) -> ArgumentParser:
+def _add(commands, name: str, action: Callable, *options: str, described_by: object = None) -> ArgumentParser:
+    """Add a command that requires the locations, and offers the settings, that ``options`` names."""
     summary = inspect.getdoc(described_by or action).splitlines()[0].replace("``", "")
     command = commands.add_parser(name, help=summary.replace("%", "%%"), description=summary)
-    command.set_defaults(action=action)
-    for location in locations:
-        command.add_argument(f"--{location}", required=True, help=_LOCATIONS[location])
-    settings = command.add_argument_group("settings of the installation")
-    for setting, default in asdict(DEFAULTS).items():
-        count = "+" if isinstance(default, tuple) else None
-        settings.add_argument(_option(setting), nargs=count, default=default, help="default: %(default)r")
+    command.set_defaults(action=action, **asdict(DEFAULTS))
+    for option in options:
+        if option in _LOCATIONS:
+            command.add_argument(f"--{option}", required=True, help=_LOCATIONS[option])
+        else:
+            count = "+" if option == "search-strings" else None
+            command.add_argument(f"--{option}", nargs=count, help=f"{_SETTINGS[option]} (default: %(default)r)")
     return command
 
 
 def _add_streams(parser: ArgumentParser) -> None:
     commands = parser.add_subparsers(required=True, metavar="STREAM")
 
-    def add(job: type[StreamJob], action: Callable, *locations: str) -> ArgumentParser:
-        command = _add(commands, job.name, action, "logs", "output", *locations, described_by=job)
+    def add(job: type[StreamJob], action: Callable, *options: str) -> ArgumentParser:
+        command = _add(commands, job.name, action, *options, "output", described_by=job)
         command.add_argument("--interval", type=int, help="keep running, and look for new files every so many seconds")
         command.add_argument("--max-files-per-batch", type=int, help="work a backlog off in batches of this size")
         return command
 
-    add(IncrementalUsage, _stream_usage, "inventory")
-    add(RevivedAssets, _stream_revived_assets, "inventory")
-    add(NotifiedIngest, _stream_notices, "notices")
-    add(FailureReport, _stream_failure_report).add_argument("--earlier-report", help="Parquet report to start from")
-    for job in (FailureAlerts, RetryOutcomes, ProbeBursts, AssetStatus, HourlyTraffic, RejectSummary):
-        add(job, partial(_stream_logs, job))
+    add(IncrementalUsage, _stream_usage, *_LOGS, *_INVENTORY)
+    add(RevivedAssets, _stream_revived_assets, *_LOGS, *_INVENTORY)
+    add(NotifiedIngest, _stream_notices, *_LOGS, "notices")
+    failure_report = add(FailureReport, _stream_failure_report, *_LOGS)
+    failure_report.add_argument("--earlier-report", help="Parquet failure report to start from")
+    for job in (FailureAlerts, AssetStatus, HourlyTraffic, RejectSummary):
+        add(job, partial(_stream_logs, job), *_LOGS)
+    for job in (RetryOutcomes, ProbeBursts):
+        add(job, partial(_stream_logs, job), "logs")
 
 
 def _add_queries(parser: ArgumentParser) -> None:
+    """Offer each query with the options that its parameters stand for."""
     commands = parser.add_subparsers(required=True, metavar="QUERY")
     for name, query in all_queries().items():
-        command = _add(commands, name, partial(_query, query), "data-dir", described_by=query)
+        parameters = inspect.signature(query).parameters
+        settings = _SETTINGS if "settings" in parameters else ()
+        command = _add(commands, name, partial(_query, query), "data-dir", *settings, described_by=query)
         command.add_argument("--write-to", help="new folder for the result as Parquet; without it, show the first rows")
-        for parameter in inspect.signature(query).parameters.values():
-            default = parameter.default
-            if parameter.name == "output":
-                command.add_argument("--output", help=_LOCATIONS["output"])
-            elif isinstance(default, date | float | int | str):
+        if "output" in parameters:
+            command.add_argument("--output", help=_LOCATIONS["output"])
+        for parameter in parameters.values():
+            option, default = f"--{parameter.name.replace('_', '-')}", parameter.default
+            if isinstance(default, date | float | int | str):
                 parse = date.fromisoformat if isinstance(default, date) else type(default)
-                command.add_argument(_option(parameter.name), type=parse, default=default, help="default: %(default)s")
-
-
-def _option(name: str) -> str:
-    return f"--{name.replace('_', '-')}"
+                command.add_argument(option, type=parse, default=default, help="default: %(default)s")
 
 
 def _settings(arguments: Namespace) -> Settings:

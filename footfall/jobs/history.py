@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from footfall import filesystem
 from footfall.functions.times import day_of
 from footfall.operators.audits import history_verdicts
-from footfall.operators.parsing import REQUEST_COLUMNS
 from footfall.operators.requests import REQUEST_SCHEMA, complete_rows, distinct_requests, first_missing_column
 from footfall.primitives.frames import empty_frame
 from footfall.primitives.hours import Hours
@@ -84,9 +83,9 @@ class RequestHistory:
         hours = Hours.of(complete_rows(requests))
         days = hours.days()
         if folder := self._generations.current():
-            dated = distinct_requests(requests).withColumn("day", day_of(F.col("ts")))
+            dated = complete_rows(requests).withColumn("day", day_of(F.col("ts")))
             uncounted = dated.join(self.archive().where(F.col("day").isin(days)), _ARCHIVE_KEY, "left_anti")
-            self._requests(folder).add_missing(uncounted.select(*REQUEST_COLUMNS), hours)
+            self._requests(folder).add_missing(distinct_requests(uncounted), hours)
         else:
             self._write_generation(distinct_requests(self._loose_rows(), requests))
         return days

@@ -86,6 +86,11 @@ def fetch_lines(files: DataFrame, root: str) -> DataFrame:
     return _spread(keys).mapInArrow(read_files, "file_path string, line string")
 
 
+def fetch_all_lines(spark: SparkSession, root: str) -> DataFrame:
+    """``file_path`` and ``line`` of every file under ``root``, even if one machine could not hold their names."""
+    return fetch_lines(list_objects(spark, root).withColumnRenamed("key", "file_path"), root)
+
+
 def _portable(root: str) -> str:
     """``root`` as Arrow understands it on any machine."""
     return re.sub("^s3[an]:", "s3:", root) if re.match(r"\w+:/", root) else abspath(root)
