@@ -10,6 +10,7 @@ A placeholder is written ``{{ NAME }}``, ``${NAME}`` or ``<%= NAME %>``. Its val
 Values may hold placeholders in turn.
 """
 
+import itertools
 from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame
@@ -36,26 +37,26 @@ _SETTING = r"""(?m)^[ \t]*+(?:export[ \t]++)?(\w++)[ \t]*+=[ \t]*+(["']?)(.*?)\2
 _LONGEST_URL = 65_536
 
 
-def resolve_script_addresses(
-    files: DataFrame, inventory: DataFrame, settings: Settings, deepest_nesting: int = 8
-) -> DataFrame:
+def resolve_script_addresses(files: DataFrame, inventory: DataFrame, settings: Settings) -> DataFrame:
     """Every script tag with its ``resolved_url``, the ``asset`` that this names on the asset host, and an ``outcome``.
 
     For addresses on the asset host the outcome is ``listed``, ``wrong_case``, ``wrong_folder`` or ``unknown``, with
     the matching ``listed_asset``. Others are ``elsewhere``, or ``unresolved`` if template code remains: an undefined
-    variable, an expression, or definitions that go in a circle or deeper than ``deepest_nesting``.
+    variable, an expression, or definitions that go in a circle.
     """
     assignments = _template_assignments(files)
     folder_settings = materialize(_folder_settings(files))
-    open_tags = materialize(script_addresses(files).withColumn("resolved_url", _uniform(F.col("url"))))
-    finished = []
-    for _ in range(deepest_nesting):
+    start = {"resolved_url": _uniform(F.col("url")), "met": F.array().cast("array<string>")}
+    open_tags, finished = materialize(script_addresses(files).withColumns(start)), []
+    for passes in itertools.count(1):
         tags = materialize(_fill_in(open_tags, assignments, folder_settings, settings))
-        finished.append(tags.where(~F.col("again")).drop("again"))
-        open_tags = tags.where("again").drop("again")
+        # Only a circle lets an address take more passes than it has met variables.
+        still_open = F.col("again") & (F.size("met") >= passes)
+        finished.append(tags.where(~still_open).drop("again", "met"))
+        open_tags = tags.where(still_open).drop("again")
         if open_tags.isEmpty():
             break
-    return _with_outcome(stack([*finished, open_tags]), inventory, settings)
+    return _with_outcome(stack(finished), inventory, settings)
 
 
 def _uniform(text: Column) -> Column:
@@ -125,7 +126,7 @@ def _fill_in(tags: DataFrame, assignments: DataFrame, folder_settings: DataFrame
     return (
         lookup(tags, values, FILE_COLUMNS, "left")
         .withColumn("filled", filled)
-        .withColumns({"again": again, "resolved_url": F.col("filled")})
+        .withColumns({"again": again, "met": F.array_union("met", variables), "resolved_url": F.col("filled")})
         .drop("values", "filled")
     )
 

@@ -24,6 +24,9 @@ class Hours:
         hours = rows.select(first if end is None else F.explode(F.sequence(first, hour_number(end))))
         return cls(frozenset(number for (number,) in hours.distinct().collect()))
 
+    def __or__(self, other: Self) -> Self:
+        return type(self)(self.numbers | other.numbers)
+
     def widened(self, earlier: timedelta = timedelta(), later: timedelta = timedelta()) -> Self:
         """These hours and all that lie up to so much before or after one of them."""
         shifts = range(-math.ceil(earlier / HOUR), math.ceil(later / HOUR) + 1)

@@ -143,7 +143,9 @@ class ProbeBursts(StreamJob):
         arrived = _time_spans(batch, "ts", "ts")
         with cached(self._bursts_near(arrived, hours.days()[0], batch_id)) as disturbed:
             spans = _time_spans(stack([arrived, disturbed.toDF(*arrived.columns)]), "since", "until")
-            found = incidents.probe_bursts(self._probes_within(spans), self.quiet)
+            nearby = self._probes.read_hours(hours | Hours.of(disturbed, "burst_start", "burst_end"))
+            within = lookup(nearby, spans, "client_ip").where(F.col("ts").between(F.col("since"), F.col("until")))
+            found = incidents.probe_bursts(within, self.quiet)
             states = (
                 stack([found, disturbed])
                 .groupBy("client_ip", "burst_start")
@@ -163,10 +165,6 @@ class ProbeBursts(StreamJob):
             .select("client_ip", start, end)
         )
 
-    def _probes_within(self, spans: DataFrame) -> DataFrame:
-        probes = self._probes.read_hours(Hours.of(spans, "since", "until"))
-        return lookup(probes, spans, "client_ip").where(F.col("ts").between(F.col("since"), F.col("until")))
-
     @property
     def _probes(self) -> DailyTable:
         return self.daily_table("probes", "client_ip string, object_key string, ts timestamp_ntz, line_digest binary")

@@ -44,6 +44,12 @@ def test_values_come_from_templates_then_the_nearest_settings(spark):
     ]
 
 
+def test_definitions_nest_to_any_depth(spark):
+    chain = "".join(f"V{number}={number}${{V{number + 1}}}\n" for number in range(9))
+    files = {"web:.env": f"{chain}V9=.js", "web:a.html": tag("${V0}")}
+    assert resolve(spark, files, "resolved_url") == [("012345678.js",)]
+
+
 def test_every_outcome(spark):
     expected = {
         "//{{ cdn_url }}/cidev/shop/a%20b.js?v={{ build }}": ("shop/a b.js", "listed", "shop/a b.js"),
