@@ -1,6 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any file system that Hadoop supports."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -37,19 +38,37 @@ def absolute_path(spark: SparkSession, location: str) -> str:
     return system.makeQualified(path).toUri().getPath().rstrip("/")
 
 
-def touch(spark: SparkSession, location: str) -> None:
-    """Create an empty file and the folders above it; fail if it exists."""
+def qualified(spark: SparkSession, location: str) -> str:
+    """``location`` with the scheme and host under which Spark would look for it."""
     system, path = _resolve(spark, location)
-    system.create(path, False).close()
+    return system.makeQualified(path).toString()
 
 
-def make_temporary(spark: SparkSession, folder: str) -> None:
-    """Create a folder that is removed when the application ends. One that already exists is refused."""
+def create(spark: SparkSession, location: str, content: bytes = b"") -> None:
+    """Create a small file and the folders above it; fail if it exists."""
+    system, path = _resolve(spark, location)
+    with closing(system.create(path, False)) as sink:
+        sink.write(content)
+
+
+def read(spark: SparkSession, location: str) -> bytes:
+    """The content of a small file."""
+    system, path = _resolve(spark, location)
+    with closing(system.open(path)) as source:
+        return bytes(source.readAllBytes())
+
+
+def make_temporary(spark: SparkSession, folder: str) -> Callable[[], object]:
+    """Create a folder that is removed when the application ends, and return a function that removes it sooner.
+
+    A folder that already exists is refused, so nothing can be removed that was not made here.
+    """
     system, path = _resolve(spark, folder)
     if system.exists(path):
         raise FileExistsError(folder)
     system.mkdirs(path)
     system.deleteOnExit(path)
+    return lambda: system.delete(path, True)
 
 
 def concatenate(spark: SparkSession, target: str, head: str, parts: Iterable[str], tail: str) -> None:

@@ -46,7 +46,7 @@ class Generations:
         """A new folder to fill, which becomes the current copy once the block ends without an error."""
         folder = self._folder(max(self._numbers(), default=0) + 1)
         yield folder
-        filesystem.touch(self.spark, f"{folder}/{_FINISHED}")
+        filesystem.create(self.spark, f"{folder}/{_FINISHED}")
         logger.info("%s is now current; the generations before it may be expired", folder)
 
     def _numbers(self) -> list[int]:

@@ -35,7 +35,7 @@ class IncrementalUsage(StreamJob):
         marker = self.location("_HISTORY_COUNTED")
         if not filesystem.exists(self.spark, marker):
             self.recount()
-            filesystem.touch(self.spark, marker)
+            filesystem.create(self.spark, marker)
         return super().start(stream, interval)
 
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import cache
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,8 @@ from footfall import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all machines can reach, as named by ``spark.checkpoint.dir``.
@@ -23,8 +26,12 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every machine of the cluster can reach.")
-    context.setCheckpointDir(Path(tempfile.mkdtemp(prefix="footfall-")).as_uri())
-    return context.getCheckpointDir()
+    return _single_machine_folder()
+
+
+@cache
+def _single_machine_folder() -> str:
+    return Path(tempfile.mkdtemp(prefix="footfall-")).as_uri()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -45,7 +52,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     They are written as a table rather than as a checkpoint. Later steps can then skip columns and files, and Spark
     decides on broadcasts by their true size instead of an estimate.
     """
-    location = f"{temporary_folder(rows.sparkSession)}/rows"
+    return _store(rows, temporary_folder(rows.sparkSession))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """Give a function like :func:`materialize`, whose tables are removed as soon as the block ends."""
+    folder = scratch_folder(spark, "temporary")
+    remove = filesystem.make_temporary(spark, folder)
+    try:
+        yield lambda rows: _store(rows, folder)
+    finally:
+        remove()
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    location = f"{folder}/{uuid.uuid4().hex}"
     rows.write.parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
