@@ -5,8 +5,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from footfall.llm.encoded_layers import MAY_HAVE_LAYERS, unwrap
 from footfall.llm.frames import with_computed
@@ -23,11 +22,15 @@ _RULES = [(kind, re.compile(pattern, re.ASCII), least) for kind, (pattern, least
 _ORDER = {kind: place for place, kind in enumerate([*_KINDS, UNSCANNED])}
 _WORTH_A_LOOK = "|".join([*(pattern for pattern, _ in _KINDS.values()), MAY_HAVE_LAYERS])
 _FINDING = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "layers": pa.list_(pa.string())})
-_RESULT = "secrets array<struct<kind string, start long, end long, layers array<string>>>"
+_RESULT = "secrets array<struct<kind string, start long, end long, layers array<string>>>, redacted string"
 
 
-def scan_secrets(documents: DataFrame, spare_bytes: int = 16 << 20, growth: int = 64) -> DataFrame:
-    """Add or replace ``secrets``: the ``kind``, ``start``, ``end`` and ``layers`` of each secret in ``text``.
+def scan_secrets(
+    documents: DataFrame, placeholder: str = "[SECRET]", spare_bytes: int = 16 << 20, growth: int = 64
+) -> DataFrame:
+    """Add or replace ``secrets``, the ``kind``, ``start``, ``end`` and ``layers`` of each in ``text``, and ``redacted``.
+
+    ``redacted`` is the text with one ``placeholder`` for each stretch that secrets cover, or null if there are none.
 
     The kinds are ``assign`` (a password, token or key that is given a value), ``access`` (a cloud access key) and
     ``hex``. Spans count code points, with the end exclusive, and come by start, then in that order of kinds. They lie
@@ -41,11 +44,13 @@ def scan_secrets(documents: DataFrame, spare_bytes: int = 16 << 20, growth: int
     """
 
     def scan(texts: pa.Array) -> pa.StructArray:
-        found = [[]] * len(texts)
+        found, redacted = [[]] * len(texts), [None] * len(texts)
         for row in pc.indices_nonzero(pc.match_substring_regex(texts, _WORTH_A_LOOK)).to_pylist():
             text = texts[row].as_py()
-            found[row] = find_secrets(text, spare_bytes + growth * len(text))
-        return pa.StructArray.from_arrays([pa.array(found, pa.list_(_FINDING))], ["secrets"])
+            if secrets := find_secrets(text, spare_bytes + growth * len(text)):
+                found[row], redacted[row] = secrets, _redacted(text, secrets, placeholder)
+        fields = [pa.array(found, pa.list_(_FINDING)), pa.array(redacted, pa.string())]
+        return pa.StructArray.from_arrays(fields, ["secrets", "redacted"])
 
     return with_computed(documents, scan, _RESULT)
 
@@ -67,22 +72,10 @@ def _matches(text: str) -> Iterator[tuple[str, int, int]]:
                 yield kind, *match.span()
 
 
-def redacted(text: Column, secrets: Column, placeholder: str = "[SECRET]") -> Column:
-    """``text`` with one ``placeholder`` for each stretch that the spans of :func:`scan_secrets` cover."""
-    # Four bytes to a character make a cut at any place cost the same, however long the text.
-    wide = F.encode(F.make_valid_utf8(text), "UTF-32")
-
-    def between(so_far: Column, end: Column) -> Column:
-        return F.decode(F.substring(so_far["wide"], 4 * so_far["done"] + 1, 4 * (end - so_far["done"])), "UTF-32")
-
-    def skip(so_far: Column, secret: Column) -> Column:
-        overlaps = secret["start"] < so_far["done"]
-        longer = F.array_append(so_far["kept"], between(so_far, secret["start"]))
-        kept = F.when(overlaps, so_far["kept"]).otherwise(longer)
-        return so_far.withField("kept", kept).withField("done", F.greatest(so_far["done"], secret["end"]))
-
-    def finish(so_far: Column) -> Column:
-        return F.array_join(F.array_append(so_far["kept"], between(so_far, F.length(text))), placeholder)
-
-    nothing = F.struct(wide, F.array(), F.lit(0)).cast("struct<wide binary, kept array<string>, done long>")
-    return F.when(F.size(secrets) > 0, F.aggregate(secrets, nothing, skip, finish)).otherwise(text)
+def _redacted(text: str, secrets: list[tuple], placeholder: str) -> str:
+    kept, done = [], 0
+    for _, start, end, _ in secrets:
+        if start >= done:
+            kept.append(text[done:start])
+        done = max(done, end)
+    return placeholder.join([*kept, text[done:]])
