@@ -12,7 +12,7 @@ from footfall.llm.decontamination import flag_leaks
 from footfall.llm.language import UNDETERMINED, identify_language, train_language_model
 from footfall.llm.near_duplicates import drop_near_duplicates
 from footfall.llm.queries import checked_piece_ids, read_corpus_table
-from footfall.llm.secret_scan import redacted, scan_secrets
+from footfall.llm.secret_scan import scan_secrets
 from footfall.workspace import materialize
 
 MIN_LANGUAGE_SCORE = 0.65
@@ -44,11 +44,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each secret by a placeholder and correct ``n_chars``; rows without secrets stay exactly as they are."""
-    scanned = scan_secrets(_wrapped(docs)).withColumn("text", redacted(F.col("text"), F.col("secrets")))
-    cleaned = F.col("row").withField("text", F.col("text"))
+    cleaned = F.col("row").withField("text", F.col("redacted"))
     if "n_chars" in docs.columns:
-        cleaned = cleaned.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return scanned.select(F.inline(F.array(F.when(F.size("secrets") > 0, cleaned).otherwise(F.col("row")))))
+        cleaned = cleaned.withField("n_chars", F.length("redacted").cast(docs.schema["n_chars"].dataType))
+    row = F.when(F.isnull("redacted"), F.col("row")).otherwise(cleaned)
+    return scan_secrets(_wrapped(docs)).select(row.alias("row")).select("row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
