@@ -6,14 +6,15 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.paths import clean_name, enclosing_folders, folder, percent_decoded, site
+from footfall.functions.paths import clean_name, enclosing_folders, folder, percent_decoded
 from footfall.functions.statuses import succeeded
-from footfall.functions.text import without_prefix
+from footfall.functions.text import before, without_prefix
 from footfall.functions.times import day_of, midnight
 from footfall.operators.records import declares_robot, once_per_line
-from footfall.operators.usage import daily_counts, only_listed, with_use_count
-from footfall.primitives.frames import if_any, shared
+from footfall.operators.usage import daily_counts, with_use_count
+from footfall.primitives.frames import if_any, shared, stack
 from footfall.primitives.joins import lookup
+from footfall.workspace import materialize
 
 # A content hash or a three-part number between a dash and the extension of a script or style sheet.
 _VERSION = r"-(?:[0-9a-f]{8}|\d+\.\d+\.\d+)(?=(?:\.js|\.min\.js|\.css)\z)"
@@ -139,71 +140,90 @@ def duplicate_assets(uses: DataFrame, inventory: DataFrame) -> DataFrame:
     )
 
 
-def other_environment_usage(requests: DataFrame, unused: DataFrame) -> DataFrame:
-    """The ``unused`` assets that were served under some other first folder, and so may be needed after all."""
-    environment = F.concat(site(F.col("asset")), F.lit("/"))
+def other_environment_usage(requests: DataFrame, unused: DataFrame, environments: Sequence[str]) -> DataFrame:
+    """The ``unused`` assets that were served under one of these other folders, and so may be needed after all.
+
+    A request counts whatever its query string and escapes. Of nested folders, the longest that fits is its own.
+    """
+    fitting = (F.when(F.col("asset").startswith(name), name) for name in sorted(environments, key=len, reverse=True))
+    environment = F.coalesce(*fitting, F.lit(None).cast("string")).alias("environment")
+    key = percent_decoded(before(without_prefix(F.col("asset"), F.col("environment")), "?"))
     return (
-        requests.where(succeeded() & F.col("asset").contains("/"))
-        .groupBy(without_prefix(F.col("asset"), environment).alias("asset"), environment.alias("environment"))
+        requests.where(succeeded())
+        .select("asset", "ts", environment)
+        .dropna(subset="environment")
+        .groupBy(key.alias("asset"), "environment")
         .agg(F.count("*").alias("use_count"), F.max("ts").alias("last_use"))
         .join(unused, "asset", "left_semi")
     )
 
 
-def robot_only_assets(downloads: DataFrame, inventory: DataFrame, environment: str) -> DataFrame:
+def robot_only_assets(downloads: DataFrame, requests: DataFrame, inventory: DataFrame, environment: str) -> DataFrame:
     """The listed assets that look used only because robots got them.
 
     A client is a robot if any of its downloads declares it; a download without a client speaks only for itself.
+    ``requests`` are all that the report counts. Stored ones name no client, so a use among them is a robot's only if
+    a download of that asset, at that time and with that status explains it. Any other use, under any spelling, clears
+    the asset.
     """
     served = succeeded() & F.col("object_key").startswith(environment)
-    marked = downloads.withColumns({"key": F.when(served, F.col("object_key")), "declared": declares_robot()})
-    visits = shared(
-        once_per_line(marked.where(served | F.col("declared")), "key", "client_ip", "declared", "ts")
-        .groupBy("key", "client_ip", "declared")
-        .agg(F.count("*").alias("downloads"), F.max("ts").alias("ts"))
-    )
+    asset = F.when(served, percent_decoded(without_prefix(F.col("object_key"), environment)))
+    marked = downloads.withColumns({"asset": asset, "declared": declares_robot()}).where(served | F.col("declared"))
+    moment = ["asset", "ts", "status_code"]
+    visits = materialize(once_per_line(marked, *moment, "client_ip", "declared"))
     robots = visits.where("declared").select("client_ip", F.lit(True).alias("robot")).distinct()
+
+    spellings = F.array(clean_name(F.col("asset"), environment), without_prefix(F.col("asset"), environment))
+    used = requests.where(succeeded()).withColumn("asset", F.explode(F.array_distinct(spellings)))
+    unexplained = used.join(visits, moment, "left_anti").select("asset").distinct()
     return (
-        lookup(visits.where(F.col("key").isNotNull()), robots, "client_ip", "left")
-        .groupBy(percent_decoded(without_prefix(F.col("key"), environment)).alias("asset"))
+        lookup(visits.dropna(subset="asset"), robots, "client_ip", "left")
+        .groupBy("asset")
         .agg(
-            F.sum("downloads").alias("download_count"),
+            F.count("*").alias("download_count"),
             F.max("ts").alias("last_download"),
             F.bool_and(F.coalesce("robot", "declared")).alias("only_robots"),
         )
         .where("only_robots")
         .join(inventory.select("asset"), "asset", "left_semi")
+        .join(unexplained, "asset", "left_anti")
         .drop("only_robots")
     )
 
 
 def idle_rule_backtest(uses: DataFrame, inventory: DataFrame, idle_days: Sequence[int]) -> DataFrame:
-    """Replay the rule "delete an asset once it has been idle for this many whole days" on the assets that were used.
+    """Replay the rule "delete an asset once it has been idle for this many whole days" on all listed assets.
 
-    For each rule that would have fired: the ``deleted_assets``, the ``missed_assets`` among them that were used again
-    afterwards, their ``missed_share``, and the ``broken_uses`` that would have failed.
+    Before its first use, an asset is idle from the day after its upload (``last_modified``) or after the first day
+    with any use, whichever is later. Each rule gets a row: the ``deleted_assets``, the ``missed_assets`` among them
+    that were used afterwards, their ``missed_share`` (null if none was deleted), and the ``broken_uses`` that would
+    have failed. Without any use there is nothing to replay, and no rule deletes anything.
     """
-    daily = shared(daily_counts(uses))
+    daily, rules = materialize(daily_counts(uses)), F.explode(F.lit(sorted(set(idle_days)))).alias("idle_days")
+    first_day, last_day = (daily.agg(end("day")).scalar() for end in (F.min, F.max))
+    watched = inventory.select("asset", F.greatest(day_of(F.col("last_modified")), first_day).alias("since"))
     by_day = Window.partitionBy("asset").orderBy("day")
-    idle_before = F.datediff("day", F.lag("day").over(by_day)) - 1
-    idle_at_end = F.datediff(daily.agg(F.max("day")).scalar(), "last_day")
+    idle_before = F.datediff("day", F.coalesce(F.lag("day").over(by_day), "since")) - 1
     missed = F.col("broken_uses") > 0
-    return (
-        only_listed(daily, inventory)
+    outcomes = (
+        watched.join(daily, "asset", "left")
         .withColumn("idle_before", idle_before)
         .withColumn("longest_idle", F.max("idle_before").over(by_day))
-        .withColumn("idle_days", F.explode(F.lit(sorted(set(idle_days)))))
+        .select("*", rules)
         .groupBy("asset", "idle_days")
         .agg(
-            F.max("day").alias("last_day"),
+            F.max(F.coalesce("day", "since")).alias("quiet_after"),
             F.sum(F.when(F.col("longest_idle") >= F.col("idle_days"), F.col("request_count"))).alias("broken_uses"),
         )
-        .where(missed | (idle_at_end >= F.col("idle_days")))
+        .where(missed | (F.datediff(last_day, "quiet_after") >= F.col("idle_days")))
+    )
+    return (
+        stack([outcomes, uses.sparkSession.range(1).select(rules)])
         .groupBy("idle_days")
         .agg(
-            F.count("*").alias("deleted_assets"),
+            F.count("asset").alias("deleted_assets"),
             F.count_if(missed).alias("missed_assets"),
-            (F.count_if(missed) / F.count("*")).alias("missed_share"),
+            F.try_divide(F.count_if(missed), F.count("asset")).alias("missed_share"),
             F.zeroifnull(F.sum("broken_uses")).alias("broken_uses"),
         )
     )

@@ -8,7 +8,7 @@ from footfall.operators import cleanup
 from footfall.operators.parsing import accepted_lines
 from footfall.operators.requests import distinct_requests
 from footfall.operators.usage import unused_assets
-from footfall.plans.inputs import WITH_INPUTS, Inputs
+from footfall.plans.inputs import DECODED_PATH_SQL, WITH_INPUTS, Inputs
 from footfall.settings import DEFAULTS, Settings
 from footfall.sinks.files import write_table
 from footfall.workspace import scratch_folder
@@ -127,31 +127,45 @@ FROM counted WHERE etag IS NOT NULL AND size_bytes > 0 QUALIFY copy_count > 1
 
 
 def other_environment_usage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The assets that the report calls unused although the logs show uses of them in another environment."""
+    """The assets that the report calls unused although the logs show uses of them in another deployment's folder."""
     data = Inputs(spark, data_dir, settings)
+    filters = {text for (text,) in data.table("deployments").select("asset_filter").distinct().collect()}
+    environments = [text for text in filters - {settings.asset_filter} if text.endswith("/")]
     everywhere = distinct_requests(accepted_lines(data.table("access_logs"), asset_filter=""))
-    return cleanup.other_environment_usage(everywhere, unused_assets(data.all_uses(), data.inventory()))
-
-
-OTHER_ENVIRONMENT_USAGE_SQL = f"""{WITH_INPUTS}
-SELECT i.asset, regexp_extract(s.asset, '^[^/]*/') AS environment, count(*) AS use_count, max(ts) AS last_use
-FROM inventory i JOIN served_anywhere s ON contains(s.asset, '/') AND i.asset = regexp_replace(s.asset, '^[^/]*/', '')
-WHERE i.asset NOT IN (SELECT name FROM all_uses) AND EXISTS (FROM all_uses) GROUP BY ALL
+    return cleanup.other_environment_usage(everywhere, unused_assets(data.all_uses(), data.inventory()), environments)
+
+
+OTHER_ENVIRONMENT_USAGE_SQL = f"""{WITH_INPUTS},
+elsewhere AS (
+  SELECT ts, (SELECT max(asset_filter) FROM deployments
+              WHERE starts_with(asset, asset_filter) AND ends_with(asset_filter, '/') AND asset_filter <> 'cidev/')
+           AS environment, asset
+  FROM served_anywhere)
+SELECT * FROM (
+  SELECT {DECODED_PATH_SQL} AS asset, environment, count(*) AS use_count, max(ts) AS last_use
+  FROM (SELECT ts, environment, split_part(asset[length(environment) + 1:], '?', 1) AS path FROM elsewhere)
+  WHERE environment IS NOT NULL GROUP BY 1, 2)
+WHERE asset IN (SELECT asset FROM inventory EXCEPT SELECT name FROM all_uses) AND EXISTS (FROM all_uses)
 """
 
 
 def robot_only_assets(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The listed assets that, in the logs, only self-declared robots got."""
+    """The listed assets whose every use, logged or stored, is a download by a self-declared robot."""
     data = Inputs(spark, data_dir, settings)
-    return cleanup.robot_only_assets(data.downloads(), data.inventory(), settings.asset_filter)
+    return cleanup.robot_only_assets(data.downloads(), data.all_requests(), data.inventory(), settings.asset_filter)
 
 
 ROBOT_ONLY_ASSETS_SQL = f"""{WITH_INPUTS},
 declared AS (SELECT *, coalesce(user_agent ILIKE '%bot%', false) AS says_so FROM downloads),
 marked AS (
-  SELECT *, if(client_ip IS NULL, says_so, bool_or(says_so) OVER (PARTITION BY client_ip)) AS robot FROM declared)
+  SELECT *, if(client_ip IS NULL, says_so, bool_or(says_so) OVER (PARTITION BY client_ip)) AS robot FROM declared),
+unexplained AS (
+  (SELECT name, ts, status_code FROM all_uses
+   UNION SELECT clean_name, ts, status_code FROM cleaned_requests WHERE status_code < 400)
+  EXCEPT SELECT asset, ts, status_code FROM downloads)
 SELECT asset, count(*) AS download_count, max(ts) AS last_download FROM marked
-WHERE status_code < 400 AND asset IN (SELECT asset FROM inventory) GROUP BY asset HAVING bool_and(robot)
+WHERE status_code < 400 AND asset IN (SELECT asset FROM inventory EXCEPT SELECT name FROM unexplained)
+GROUP BY asset HAVING bool_and(robot)
 """
 
 
@@ -161,19 +175,24 @@ def idle_rule_backtest(
     """What deleting assets after 14, 28, ... idle days would have broken, to choose when an asset counts as stale."""
     data = Inputs(spark, data_dir, settings)
     idle_days = [step_days * number for number in range(1, rules + 1)]
-    return cleanup.idle_rule_backtest(data.all_uses(), data.inventory(), idle_days)
+    return cleanup.idle_rule_backtest(data.all_uses(), data.inventory("last_modified"), idle_days)
 
 
 IDLE_RULE_BACKTEST_SQL = f"""{WITH_INPUTS},
+rules AS (SELECT unnest(range(14, 113, 14))::INT AS idle_days),
 daily AS (
   SELECT name, ts::DATE AS day, count(*) AS uses FROM all_uses
   WHERE name IN (SELECT asset FROM inventory) GROUP BY ALL),
+watched AS (SELECT asset, greatest(last_modified, (SELECT min(ts) FROM all_uses))::DATE AS since FROM inventory),
+resets AS (
+  SELECT name, day FROM daily
+  UNION ALL FROM watched WHERE NOT EXISTS (FROM daily WHERE name = asset AND day <= since)),
 deletions AS (
   SELECT name, idle_days, min(day) AS last_safe_day
-  FROM (SELECT *, unnest(range(14, 113, 14))::INT AS idle_days
-        FROM (SELECT *, lead(day) OVER (PARTITION BY name ORDER BY day) AS next_day FROM daily))
+  FROM rules, (SELECT *, lead(day) OVER (PARTITION BY name ORDER BY day) AS next_day FROM resets)
   WHERE day + idle_days < coalesce(next_day, (SELECT max(ts)::DATE + 1 FROM all_uses)) GROUP BY ALL)
 SELECT idle_days, count(DISTINCT x.name) AS deleted_assets, count(DISTINCT d.name) AS missed_assets,
-       missed_assets / deleted_assets AS missed_share, coalesce(sum(uses), 0)::BIGINT AS broken_uses
-FROM deletions x LEFT JOIN daily d ON d.name = x.name AND d.day > x.last_safe_day GROUP BY idle_days
+       missed_assets / nullif(deleted_assets, 0) AS missed_share, coalesce(sum(uses), 0)::BIGINT AS broken_uses
+FROM rules LEFT JOIN deletions x USING (idle_days) LEFT JOIN daily d ON d.name = x.name AND d.day > x.last_safe_day
+GROUP BY idle_days
 """

@@ -72,7 +72,7 @@ THEN try_strptime(time_text[:-7], '%d/%b/%Y:%H:%M:%S') - to_minutes(
     if(time_text[-5] = '-', -1, 1) * (try_cast(time_text[-4:-3] AS INT) * 60 + try_cast(time_text[-2:] AS INT))) END
 """
 
-_DECODED_PATH = """
+DECODED_PATH_SQL = """
 if(regexp_full_match(path, '([^%]|%[0-9A-Fa-f]{2})*'), coalesce(try(url_decode(path)), path), path)
 """
 
@@ -114,7 +114,7 @@ stored_failures AS (
   SELECT *, regexp_replace(split_part(asset, '?', 1), '^cidev/', '') AS path
   FROM stored_requests WHERE status_code >= 400),
 cleaned_requests AS (
-  SELECT *, {_DECODED_PATH} AS clean_name
+  SELECT *, {DECODED_PATH_SQL} AS clean_name
   FROM (SELECT *, regexp_replace(split_part(asset, '?', 1), '^cidev/', '') AS path FROM all_requests)),
 inventory AS (SELECT DISTINCT * FROM asset_listing),
 record_texts AS (
@@ -131,7 +131,7 @@ records AS (
     try_cast(turnaround_ms AS BIGINT) AS turnaround_ms)
   FROM (SELECT nullif(COLUMNS(*), '-') FROM record_texts) WHERE ts IS NOT NULL),
 named_records AS (
-  SELECT *, {_DECODED_PATH} AS asset
+  SELECT *, {DECODED_PATH_SQL} AS asset
   FROM (SELECT *, if(starts_with(object_key, 'cidev/'), object_key[7:], NULL) AS path FROM records)),
 downloads AS (FROM named_records WHERE operation = 'REST.GET.OBJECT'),
 changes AS (

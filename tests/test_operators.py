@@ -102,8 +102,10 @@ def test_only_old_files_that_nothing_names_are_proposed_for_deletion(spark):
 
 
 def test_an_unused_asset_shows_up_with_the_environments_that_use_it(spark):
-    served = gets(spark, ("live/a", START, 200), ("live/a", at(1), 304), ("staging/a", START, 404), ("a", START, 200))
-    assert rows_of(cleanup.other_environment_usage(served, assets_frame(spark, "a"))) == [("a", "live/", 2, at(1))]
+    served = [("live/a", START, 200), ("live/a?v=1", at(1), 304), ("staging/a", START, 404), ("a", START, 200)]
+    served += [("staging/b%20c", START, 200), ("mirror/a", START, 200), ("live/used", START, 200)]
+    result = cleanup.other_environment_usage(gets(spark, *served), assets_frame(spark, "a", "b c"), ["live/", "staging/"])
+    assert rows_of(result) == [("a", "live/", 2, at(1)), ("b c", "staging/", 1, START)]
 
 
 def test_one_declaration_makes_a_client_a_robot_but_not_all_unknown_clients(spark):
@@ -114,13 +116,38 @@ def test_one_declaration_makes_a_client_a_robot_but_not_all_unknown_clients(spar
         log_line("cidev/both", client="crawler"),
         log_line("cidev/both", client="-"),
     ]
-    inventory = assets_frame(spark, "only robots", "both", "never")
-    result = cleanup.robot_only_assets(records.downloads(lines_frame(spark, lines * 2)), inventory, "cidev/")
-    assert rows_of(result) == [("only robots", 2, at(1))]
+    downloads, inventory = records.downloads(lines_frame(spark, lines * 2)), assets_frame(spark, "only robots", "both")
+    assert rows_of(cleanup.robot_only_assets(downloads, gets(spark), inventory, "cidev/")) == [("only robots", 2, at(1))]
 
 
-def test_an_idle_rule_breaks_every_use_after_its_first_long_pause(spark):
-    days = {"returns": [0, 4, 5, 9], "stops": [0, 1], "steady": range(10)}
+def test_a_stored_use_that_no_robot_explains_clears_an_asset(spark):
+    names = ["explained", "used before", "with query", "failed before"]
+    lines = [log_line(f"cidev/{name.replace(' ', '%20')}", agent="SomeBot") for name in names]
+    stored = [("cidev/explained", START, 200), ("cidev/used%20before", at(days=-90), 200)]
+    stored += [("cidev/with%20query?v=1", at(-1), 304), ("cidev/failed%20before", at(-1), 404)]
+    downloads = records.downloads(lines_frame(spark, lines))
+    result = cleanup.robot_only_assets(downloads, gets(spark, *stored), assets_frame(spark, *names), "cidev/")
+    assert rows_of(result) == [("explained", 1, START), ("failed before", 1, START)]
+
+
+def backtest(spark, days, uploads, rules):
     uses = uses_of(spark, *((asset, at(days=day), 200) for asset in days for day in days[asset]))
-    result = cleanup.idle_rule_backtest(uses, assets_frame(spark, *days, "never"), [3, 4, 8, 9])
-    assert rows_of(result) == [(3, 2, 1, 0.5, 3), (4, 1, 0, 0.0, 0), (8, 1, 0, 0.0, 0)]
+    listed = [(asset, at(days=uploads[asset]) if asset in uploads else None) for asset in days]
+    return rows_of(cleanup.idle_rule_backtest(uses, frame(spark, "asset string, last_modified timestamp_ntz", listed), rules))
+
+
+def test_an_idle_rule_breaks_every_use_after_its_first_long_pause(spark):
+    days = {"returns": [0, 4, 5, 9], "stops": [0, 1], "steady": range(10), "never": []}
+    assert backtest(spark, days, {}, [3, 4, 8, 9, 10]) == [
+        (3, 3, 1, 1 / 3, 3),
+        (4, 2, 0, 0.0, 0),
+        (8, 2, 0, 0.0, 0),
+        (9, 1, 0, 0.0, 0),
+        (10, 0, 0, None, 0),
+    ]
+
+
+def test_an_asset_is_idle_from_its_upload_but_not_before_the_first_observed_day(spark):
+    days = {"steady": range(71), "late": [70, 70.5], "ancient": [20, 70], "fresh": []}
+    uploads = {"late": 10, "ancient": -900, "fresh": 69}
+    assert backtest(spark, days, uploads, [59, 60]) == [(59, 1, 1, 1.0, 2), (60, 0, 0, None, 0)]
