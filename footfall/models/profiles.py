@@ -13,12 +13,12 @@ _HOURS = 24
 _NOISE = 1e-12
 
 
-def usage_profile_clusters(uses: DataFrame, clusters: int = 4, min_uses: int = 50, max_passes: int = 100) -> DataFrame:
+def usage_profile_clusters(uses: DataFrame, clusters: int = 4, min_uses: int = 50) -> DataFrame:
     """Give each site with ``min_uses`` a ``cluster_id``, and its profile's ``squared_distance`` to the cluster's mean.
 
     A profile is a site's 24 shares of uses per UTC hour. This is k-means, started from grouping the sites by their
     busiest part of the day. So the result is repeatable, and never worse than that obvious grouping. Each pass is one
-    aggregation, from which only the cluster means are collected.
+    aggregation, from which only the cluster means are collected, and the passes go on until those are stable.
     """
     hourly = [F.count_if(F.hour("ts") == hour) / F.count("*") for hour in range(_HOURS)]
     sites = materialize(
@@ -28,7 +28,7 @@ def usage_profile_clusters(uses: DataFrame, clusters: int = 4, min_uses: int = 5
     )
     cluster = _busiest_part(clusters)
     means = _means(sites, cluster)
-    for _ in range(max_passes if means else 0):
+    while means:
         centres = _with_spare_centres(sites, means, clusters)
         cluster = _nearest(centres)["cluster_id"]
         means = _means(sites, cluster)

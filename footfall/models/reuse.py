@@ -9,24 +9,25 @@ from footfall.models.logistic import fit_probability
 from footfall.operators.usage import daily_counts
 from footfall.workspace import materialize
 
-# How many periods before a vantage point the features look, and from how many earlier vantage points the model learns.
-_PERIODS_SEEN = 4
-_TRAINING_PERIODS = 2
 
-
-def asset_reuse_forecast(uses: DataFrame, inventory: DataFrame, cutoff: date, period_days: int = 28) -> DataFrame:
+def asset_reuse_forecast(
+    uses: DataFrame, inventory: DataFrame, cutoff: date, period_days: int = 28, training_periods: int = 2
+) -> DataFrame:
     """The ``probability`` that each listed asset is used in the period that starts at ``cutoff``.
 
-    The model learns the same question at earlier vantage points, whose answers were known by the cut-off, from how
-    often, how regularly and how recently an asset had been used. ``recent_uses`` counts the period before the cut-off.
+    The model learns the same question at the start of each of the ``training_periods`` periods before the cut-off,
+    from how often, how regularly and how recently an asset had been used in all its past until then. ``recent_uses``
+    counts the period before the cut-off.
     ``used_later`` is the true answer as far as the uses reach, for checking; it never reaches the model.
     """
-    views = materialize(_vantage_points(uses, inventory, cutoff, period_days))
+    views = materialize(vantage_points(uses, inventory, cutoff, period_days, training_periods))
+    # An asset that was never used counts as idle for as long as any other.
+    longest_idle = views.agg(F.max("idle_days")).first()[0] or period_days
     features = {
         "volume": F.log1p("recent_uses"),
         "recent_regularity": F.log1p("recent_days"),
         "regularity": F.log1p("active_days"),
-        "idleness": F.log1p(F.coalesce("idle_days", F.lit(_PERIODS_SEEN * period_days))),
+        "idleness": F.log1p(F.coalesce("idle_days", F.lit(longest_idle))),
         "ever_used": F.col("idle_days").isNotNull().cast("double"),
     }
     examples = views.withColumns(features)
@@ -36,14 +37,14 @@ def asset_reuse_forecast(uses: DataFrame, inventory: DataFrame, cutoff: date, pe
     )
 
 
-def _vantage_points(uses: DataFrame, inventory: DataFrame, cutoff: date, period_days: int) -> DataFrame:
+def vantage_points(uses: DataFrame, inventory: DataFrame, cutoff: date, period_days: int, periods: int) -> DataFrame:
     """Each listed asset's past and its next period, as seen from the cut-off and from whole periods before it."""
 
     def periods_back() -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(_TRAINING_PERIODS)))
+        return F.explode(F.sequence(F.lit(0), F.lit(periods)))
 
     age = F.datediff(F.lit(cutoff), "day") - F.col("periods_back") * period_days
-    recent, seen = age.between(1, period_days), age.between(1, _PERIODS_SEEN * period_days)
+    recent, seen = age.between(1, period_days), age >= 1
     activity = (
         daily_counts(uses)
         .withColumn("periods_back", periods_back())

@@ -12,6 +12,9 @@ from footfall.workspace import materialize
 # Around a cycle, shortcuts could double forever; these lengths keep every depth within 32 bits.
 _SHORTCUT_LENGTHS = [2**power for power in range(1, 25)]
 
+# A pass stores only what it improves. After this many, they are merged, so that the plans stay small.
+_MOST_SEPARATE_PASSES = 32
+
 
 def shortest_depths(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     """Spread labels along directed edges and find the fewest edges by which each label reaches each node.
@@ -24,21 +27,27 @@ def shortest_depths(seeds: DataFrame, edges: DataFrame) -> DataFrame:
         The columns of ``seeds`` and ``depth``, one row for each node and label that reaches it.
     """
     labels = [name for name in seeds.columns if name != "node"]
-    reached = materialize(seeds.distinct().withColumns({"depth": F.lit(0), "improved": F.lit(True)}))
-    steps = _ever_longer_steps(edges)
-    while not reached.where("improved").isEmpty():
-        offers = (
-            reached.where("improved")
-            .join(next(steps), F.col("node") == F.col("source"))
-            .select(F.col("target").alias("node"), *labels, (F.col("depth") + F.col("length")).alias("depth"))
+    improved = materialize(seeds.distinct().withColumn("depth", F.lit(0)))
+    found, steps = [improved], _ever_longer_steps(edges)
+
+    def best() -> DataFrame:
+        return stack(found).groupBy(*seeds.columns).agg(F.min("depth").alias("depth"))
+
+    while not improved.isEmpty():
+        offers = improved.join(next(steps), F.col("node") == F.col("source")).select(
+            F.col("target").alias("node"), *labels, (F.col("depth") + F.col("length")).alias("offer")
         )
-        known = reached.select("node", *labels, "depth", F.col("depth").alias("known_depth"))
-        reached = materialize(
-            stack([known, offers])
-            .groupBy("node", *labels)
-            .agg(F.min("depth").alias("depth"), (~F.min("depth").eqNullSafe(F.min("known_depth"))).alias("improved"))
+        improved = materialize(
+            stack([*found, offers])
+            .groupBy(*seeds.columns)
+            .agg(F.min("offer").alias("depth"), F.min("depth").alias("known"))
+            .where(F.isnull("known") | (F.col("depth") < F.col("known")))
+            .drop("known")
         )
-    return reached.drop("improved")
+        found.append(improved)
+        if len(found) > _MOST_SEPARATE_PASSES:
+            found = [materialize(best())]
+    return best()
 
 
 def _ever_longer_steps(edges: DataFrame) -> Iterator[DataFrame]:

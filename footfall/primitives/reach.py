@@ -14,9 +14,6 @@ from footfall.primitives.graphs import shortest_depths
 from footfall.primitives.joins import lookup
 from footfall.workspace import materialize
 
-# Origins are tallied per combination of hubs, so this bounds that tally at 1,024 rows. Lesser hubs are plain nodes.
-_MOST_HUBS = 10
-
 
 def count_origins(starts: DataFrame, edges: DataFrame, hub_edges: int = 1000) -> DataFrame:
     """Per reached ``node``: the origins that start there (``direct``), all that reach it (``total``) and its ``depth``.
@@ -27,12 +24,13 @@ def count_origins(starts: DataFrame, edges: DataFrame, hub_edges: int = 1000) ->
         hub_edges: A node with more outgoing edges is a hub. It changes the work, never the result.
     """
     inner_nodes = edges.groupBy(F.col("source").alias("node")).agg(F.count("*").alias("edges"))
-    busiest = inner_nodes.where(F.col("edges") > hub_edges).orderBy(F.desc("edges"), "node").take(_MOST_HUBS)
-    hubs = [row["node"] for row in busiest]
-
-    arrivals = _family_arrivals(starts, inner_nodes, edges.where(~F.col("source").isin(hubs)))
-    if hubs:
-        arrivals = _with_arrivals_through_hubs(materialize(arrivals), edges, hubs)
+    hubs = materialize(inner_nodes.where(F.col("edges") > hub_edges).select("node"))
+    if hubs.isEmpty():
+        arrivals = _family_arrivals(starts, inner_nodes, edges)
+    else:
+        up_to_hubs = lookup(edges, hubs.toDF("source"), "source", "left_anti")
+        arrivals = materialize(_family_arrivals(starts, inner_nodes, up_to_hubs))
+        arrivals = _with_arrivals_through_hubs(arrivals, edges, hubs)
     return arrivals.groupBy("node").agg(
         F.zeroifnull(F.sum("direct")).alias("direct"), F.sum("origins").alias("total"), F.min("depth").alias("depth")
     )
@@ -59,27 +57,28 @@ def _family_arrivals(starts: DataFrame, inner_nodes: DataFrame, edges: DataFrame
     )
 
 
-def _with_arrivals_through_hubs(arrivals: DataFrame, edges: DataFrame, hubs: list) -> DataFrame:
+def _with_arrivals_through_hubs(arrivals: DataFrame, edges: DataFrame, hubs: DataFrame) -> DataFrame:
     """Add a row per node behind a hub with all origins that come through any, and count those in no other row.
 
-    Sets of hubs are bit masks: ``reaches`` for those that a family gets to, ``behind`` for those that get to a node.
+    A family ``reaches`` a set of hubs, and a node lies ``behind`` a set. Only the distinct sets are matched.
     """
-    bit = F.call_function("shiftleft", F.lit(1), F.array_position(F.lit(hubs), F.col("node")).cast("int"))
-    at_hubs = arrivals.where(F.col("node").isin(hubs)).withColumn("hub", bit)
-    families = at_hubs.groupBy("family", "origins").agg(F.bit_or("hub").alias("reaches"))
-    tally = families.groupBy("reaches").agg(F.sum("origins").alias("origins"))
-    nodes = (
-        shortest_depths(at_hubs.groupBy("node", "hub").agg(F.min("depth").alias("hub_depth")), edges)
-        .groupBy("node")
-        .agg(F.bit_or("hub").alias("behind"), F.min(F.col("hub_depth") + F.col("depth")).alias("depth"))
+    at_hubs = materialize(lookup(arrivals, hubs, "node", "left_semi").withColumn("hub", F.col("node")))
+    from_hubs = materialize(shortest_depths(at_hubs.groupBy("node", "hub").agg(F.min("depth").alias("start")), edges))
+    hub_set = set_fingerprint(F.col("hub"))
+    families = materialize(at_hubs.groupBy("family", "origins").agg(hub_set.alias("reaches")))
+    nodes = materialize(
+        from_hubs.groupBy("node").agg(hub_set.alias("behind"), F.min(F.col("start") + F.col("depth")).alias("depth"))
     )
 
-    passing = F.filter("tally", lambda row: row["reaches"].bitwiseAND(F.col("behind")) != 0)
-    through_hubs = nodes.withColumn("tally", tally.agg(F.collect_list(F.struct("*"))).scalar()).select(
-        "node",
-        "depth",
-        F.aggregate(passing, F.lit(0).cast("bigint"), lambda total, row: total + row["origins"]).alias("origins"),
+    reached_sets = families.groupBy("reaches").agg(F.sum("origins").alias("origins"), F.min("family").alias("family"))
+    leading_sets = nodes.groupBy("behind").agg(F.min("node").alias("node"))
+    overlaps = materialize(
+        lookup(at_hubs.select("family", "hub"), reached_sets, "family")
+        .join(lookup(from_hubs.select("node", "hub"), leading_sets, "node"), "hub")
+        .select("reaches", "behind", "origins")
+        .distinct()
     )
+    through_hubs = lookup(nodes, overlaps.groupBy("behind").agg(F.sum("origins").alias("origins")), "behind")
     marked = lookup(lookup(arrivals, families.drop("origins"), "family", "left"), nodes.drop("depth"), "node", "left")
-    counted = F.col("reaches").bitwiseAND(F.col("behind")) != 0
-    return stack([marked.withColumn("origins", F.when(counted, 0).otherwise(F.col("origins"))), through_hubs])
+    counted = lookup(marked, overlaps.withColumnRenamed("origins", "counted"), ["reaches", "behind"], "left")
+    return stack([counted.withColumn("origins", F.nvl2("counted", F.lit(0), "origins")), through_hubs])

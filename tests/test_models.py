@@ -57,6 +57,17 @@ def test_reuse_periods_end_exactly_and_one_sided_examples_give_a_base_rate(spark
     assert rows_of(result) == [("a", 2, False, 5 / 6), ("b", 1, True, 5 / 6)]
 
 
+def test_reuse_features_see_the_whole_past(spark):
+    uses = frame(spark, USES, [("old", at(days=-400))])
+    views = reuse.vantage_points(uses, assets_frame(spark, "old", "never"), START.date(), period_days=28, periods=1)
+    assert rows_of(views.select("asset", "periods_back", "active_days", "idle_days")) == [
+        ("never", 0, 0, None),
+        ("never", 1, 0, None),
+        ("old", 0, 1, 400),
+        ("old", 1, 1, 372),
+    ]
+
+
 def test_site_forecast_beats_repeating_the_last_week(spark, folder):
     result = learning.site_traffic_forecast(spark, folder).toArrow().to_pandas()
     uses = site_uses(folder)
@@ -101,6 +112,13 @@ def test_clusters_are_stable_and_no_worse_than_the_busiest_quarter(spark, folder
     assert result.squared_distance.sum() <= distances(quarters).sum() + 1e-9
 
 
+def test_clustering_goes_on_for_as_long_as_the_means_move(spark, monkeypatch):
+    drift = iter([*range(110, 0, -1), 1])
+    monkeypatch.setattr(profiles, "_means", lambda *_: {0: np.full(24, float(next(drift)))})
+    profiles.usage_profile_clusters(frame(spark, USES, [("a", START)]), clusters=1, min_uses=1)
+    assert not list(drift)
+
+
 def test_clusters_separate_sites_that_peak_in_the_same_quarter(spark):
     hours = {"a": 0, "b": 0, "c": 3, "d": 3}
     uses = [(site, at(second, hours=hour)) for site, hour in hours.items() for second in range(50)]

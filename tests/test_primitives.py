@@ -241,3 +241,19 @@ def test_frequent_sets_match_counting_all_subsets(spark):
     expected = sorted((list(items), count) for by_size in counts for items, count in by_size if count >= 6)
     assert max(len(items) for items, _ in expected) > 3
     assert rows_of(cooccurrence.frequent_sets(frame(spark, MEMBERS, members), 6)) == expected
+
+
+def test_any_number_of_hubs_keeps_the_searches_small(spark, monkeypatch):
+    searches = record_results(monkeypatch, reach, "shortest_depths")
+    hubs, size = range(1, 15), 100
+    edges = [(hub, 1000 * hub + leaf) for hub in hubs for leaf in range(size)]
+    edges += [(-origin, -origin - size) for origin in range(1, size + 1)]
+    starts = [(origin, node) for origin in range(1, size + 1) for node in (-origin, *hubs)]
+    counts = reach.count_origins(frame(spark, "origin int, node int", starts), frame(spark, EDGES, edges), hub_edges=50)
+    assert rows_of(counts.groupBy("direct", "total", "depth").count()) == [
+        (0, 1, 1, size),
+        (0, size, 1, len(hubs) * size),
+        (1, 1, 0, size),
+        (size, size, 0, len(hubs)),
+    ]
+    assert sum(found.count() for found in searches) < 2 * (len(edges) + len(starts))
