@@ -53,6 +53,16 @@ def bare_address(url: Column) -> Column:
     return before(url, "?", "#")
 
 
+def without_dot_segments(path: Column) -> Column:
+    """``path`` with its ``.`` and ``..`` segments worked out, as a browser does before it asks for it."""
+
+    def follow(kept: Column, segment: Column) -> Column:
+        up = F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(0)))
+        return F.when(segment == ".", kept).when(segment == "..", up).otherwise(F.array_append(kept, segment))
+
+    return F.array_join(F.aggregate(F.split(path, "/"), F.array().cast("array<string>"), follow), "/")
+
+
 def percent_decoded(path: Column) -> Column:
     """``path`` with its percent escapes decoded once as UTF-8; a plus sign stays one.
 

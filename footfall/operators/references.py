@@ -26,6 +26,11 @@ def owned_files(source_files: DataFrame, owner: str) -> DataFrame:
     return source_files.where(F.col("repo_owner") == owner).select(*FILE_COLUMNS, "content")
 
 
+def updated_files(files: DataFrame, later_fetch: DataFrame) -> DataFrame:
+    """The files of both fetches; where both have a path, its later version."""
+    return files.join(later_fetch, list(FILE_COLUMNS), "left_anti").unionByName(later_fetch)
+
+
 def files_mentioning(files: DataFrame, search_strings: Sequence[str]) -> DataFrame:
     """The files that contain any of the strings."""
     if isinstance(search_strings, str) or not search_strings:

@@ -1,67 +1,52 @@
 """Script addresses that templates put together from variables, resolved to the assets they load.
 
-A placeholder is written ``{{ NAME }}``, ``${NAME}`` or ``<%= NAME %>``. Its value is the first of:
+A placeholder's value is the first of:
 
-1. the last ``{% set NAME = "value" %}`` in the file itself, or else in the nearest file that it includes or extends;
-2. the last ``NAME=value`` in the ``.env`` file of the nearest folder above it (a ``config`` folder speaks for its
+1. what the page has assigned when it comes to the tag (see :mod:`footfall.operators.template_scopes`);
+2. the last ``NAME=value`` in the ``.env`` file of the nearest folder above the page (a ``config`` folder speaks for its
    parent, so each site of a shared repository has its own settings);
 3. the asset host, if the name is one of its search strings in any case; deployments usually supply these.
 
 Values may hold placeholders in turn.
 """
 
-import itertools
 from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.paths import bare_address, enclosing_folders, folder, percent_decoded
+from footfall.functions import placeholders
+from footfall.functions.paths import bare_address, enclosing_folders, folder, percent_decoded, without_dot_segments
 from footfall.functions.text import ascii_lower, without_prefix
-from footfall.operators.dependencies import template_links
 from footfall.operators.inventory import with_closest_listed
-from footfall.operators.references import FILE_COLUMNS, script_addresses
-from footfall.primitives.frames import stack
-from footfall.primitives.graphs import shortest_depths
+from footfall.operators.references import FILE_COLUMNS
+from footfall.operators.template_scopes import rendered_tags
+from footfall.primitives.frames import computed_once
 from footfall.primitives.joins import lookup
 from footfall.settings import Settings
 from footfall.workspace import materialize
 
-_ANY_PLACEHOLDER = r"\{\{\s*+(\w++)\s*+\}\}|\$\{\s*+(\w++)\s*+\}|<%=?\s*+\$?(\w++)\s*+%>"
-_PLACEHOLDER = r"\$\{(\w++)\}"
 _TEMPLATE_CODE = r"\{\{|\{%|\$\{|<%"
-_SET = r"""\{%-?\s*+set\s++(\w++)\s*+=\s*+(["'])(.*?)\2\s*+-?%\}"""
 _SETTING = r"""(?m)^[ \t]*+(?:export[ \t]++)?(\w++)[ \t]*+=[ \t]*+(["']?)(.*?)\2[ \t]*+$"""
 
-# Servers refuse longer addresses; only definitions that multiply themselves grow beyond this.
-_LONGEST_URL = 65_536
-
 
 def resolve_script_addresses(files: DataFrame, inventory: DataFrame, settings: Settings) -> DataFrame:
     """Every script tag with its ``resolved_url``, the ``asset`` that this names on the asset host, and an ``outcome``.
 
-    For addresses on the asset host the outcome is ``listed``, ``wrong_case``, ``wrong_folder`` or ``unknown``, with
-    the matching ``listed_asset``. Others are ``elsewhere``, or ``unresolved`` if template code remains: an undefined
-    variable, an expression, or definitions that go in a circle.
+    A tag has a row for each ``page`` that renders it and each address that it gets there. For addresses on the asset
+    host the outcome is ``listed``, ``wrong_case``, ``wrong_folder`` or ``unknown``, with the matching
+    ``listed_asset``. Others are ``elsewhere``, or ``unresolved`` if template code remains: an undefined variable, an
+    expression, or definitions that go in a circle.
     """
-    assignments = _template_assignments(files)
-    folder_settings = materialize(_folder_settings(files))
-    start = {"resolved_url": _uniform(F.col("url")), "met": F.array().cast("array<string>")}
-    open_tags, finished = materialize(script_addresses(files).withColumns(start)), []
-    for passes in itertools.count(1):
-        tags = materialize(_fill_in(open_tags, assignments, folder_settings, settings))
-        # Only a circle lets an address take more passes than it has met variables.
-        still_open = F.col("again") & (F.size("met") >= passes)
-        finished.append(tags.where(~still_open).drop("again", "met"))
-        open_tags = tags.where(still_open).drop("again")
-        if open_tags.isEmpty():
-            break
-    return _with_outcome(stack(finished), inventory, settings)
-
-
-def _uniform(text: Column) -> Column:
-    """``text`` with all placeholders in the form ``${NAME}``."""
-    return F.regexp_replace(text, _ANY_PLACEHOLDER, r"\${$1$2$3}")
+    tags = rendered_tags(files)
+    configured = _page_settings(tags.select("repository", "page").distinct(), files)
+    values = placeholders.preferring(F.col("assigned"), F.coalesce("configured", placeholders.no_values()))
+    valued = lookup(tags, configured, ["repository", "page"], "left").withColumn("values", values)
+    address = _fully_filled(placeholders.uniform(F.col("url")), F.col("values"))
+    filled = computed_once(computed_once(valued, "values").withColumn("address", address), "address")
+    resolved = _with_host(F.col("address"), settings).alias("resolved_url")
+    distinct = filled.select(*FILE_COLUMNS, "occurrence", "linenumber", "url", "page", resolved).distinct()
+    return _with_outcome(materialize(distinct), inventory, settings)
 
 
 def _host(settings: Settings) -> str:
@@ -69,73 +54,54 @@ def _host(settings: Settings) -> str:
     return f"{address.netloc}{address.path}".rstrip("/")
 
 
-def _definitions(files: DataFrame, pattern: str, scope: Column) -> DataFrame:
-    """The last ``value`` that ``pattern`` finds for each ``variable`` and ``scope``."""
-    found = F.posexplode(F.regexp_extract_all("content", F.lit(pattern), 0)).alias("place", "text")
-    value = _uniform(F.regexp_extract("text", pattern, 3))
-    return (
-        files.select(*FILE_COLUMNS, found)
-        .groupBy(scope.alias("scope"), F.regexp_extract("text", pattern, 1).alias("variable"))
+def _page_settings(pages: DataFrame, files: DataFrame) -> DataFrame:
+    """The map of the settings that hold for each page, as ``configured``."""
+    found = F.posexplode(F.regexp_extract_all("content", F.lit(_SETTING), 0)).alias("place", "text")
+    home = F.regexp_replace(folder(F.col("filepath")), r"(?<![^/])config/\z", "")
+    value = placeholders.uniform(F.regexp_extract("text", _SETTING, 3))
+    of_folder = (
+        files.where(F.col("filepath").endswith(".env"))
+        .select(*FILE_COLUMNS, found)
+        .groupBy("repository", home.alias("folder"), F.regexp_extract("text", _SETTING, 1).alias("variable"))
         .agg(F.max_by(value, F.struct("filepath", "place")).alias("value"))
     )
-
-
-def _template_assignments(files: DataFrame) -> DataFrame:
-    """The ``value`` that each file (``scope``) has for a ``variable`` by its own or its templates' assignments."""
-    own = _definitions(files, _SET, F.struct(*FILE_COLUMNS)).withColumnRenamed("scope", "node")
+    above = pages.select("*", F.posexplode(enclosing_folders(F.col("page"))).alias("depth", "folder"))
     return (
-        shortest_depths(own, template_links(files))
-        .groupBy(F.col("node").alias("scope"), "variable")
-        .agg(F.min(F.struct("depth", "value"))["value"].alias("value"))
+        lookup(above, of_folder, ["repository", "folder"])
+        .groupBy("repository", "page", "variable")
+        .agg(F.max_by("value", "depth").alias("value"))
+        .groupBy("repository", "page")
+        .agg(F.map_from_entries(F.collect_list(F.struct("variable", "value"))).alias("configured"))
     )
 
 
-def _folder_settings(files: DataFrame) -> DataFrame:
-    """The ``value`` of each ``variable`` in the settings of a repository's folder (``scope``)."""
-    home = F.regexp_replace(folder(F.col("filepath")), r"(?<![^/])config/\z", "")
-    scope = F.struct("repository", home.alias("filepath"))
-    return _definitions(files.where(F.col("filepath").endswith(".env")), _SETTING, scope)
-
-
-def _fill_in(tags: DataFrame, assignments: DataFrame, folder_settings: DataFrame, settings: Settings) -> DataFrame:
-    """Replace the placeholders that have a value, and flag as ``again`` the addresses that this left with others."""
-    address = F.col("resolved_url")
-    variables = F.regexp_extract_all(address, F.lit(_PLACEHOLDER))
-    wanted = tags.select(*FILE_COLUMNS, F.explode(variables).alias("variable")).distinct()
-
-    assigned = lookup(wanted.withColumn("scope", F.struct(*FILE_COLUMNS)), assignments, ["scope", "variable"])
-    in_folders = wanted.select("*", F.posexplode(enclosing_folders(F.col("filepath"))).alias("depth", "folder"))
-    scope = F.struct("repository", F.col("folder").alias("filepath"))
-    configured = lookup(in_folders.withColumn("scope", scope), folder_settings, ["scope", "variable"])
-    hosted = wanted.where(ascii_lower(F.col("variable")).isin([text.lower() for text in settings.search_strings]))
-    offers = [hosted.withColumn("value", F.lit(_host(settings))), configured, assigned]
-    values = (
-        stack(offer.withColumn("priority", F.lit(priority)) for priority, offer in enumerate(offers))
-        .groupBy(*FILE_COLUMNS, "variable")
-        .agg(F.max_by("value", F.struct("priority", "depth")).alias("value"))
-        .groupBy(*FILE_COLUMNS)
-        .agg(F.map_from_entries(F.collect_list(F.struct("variable", "value"))).alias("values"))
-    )
+def _fully_filled(address: Column, values: Column) -> Column:
+    """Fill in values until nothing changes. Only a circle takes more passes than it has met variables, and ends so."""
 
-    def with_value(text: Column, variable: Column) -> Column:
-        unchanged = F.concat(F.lit("${"), variable, F.lit("}"))
-        return F.concat_ws("", text, F.coalesce(F.try_element_at("values", variable), unchanged))
+    def one_pass(state: Column, passes: Column) -> Column:
+        known = F.filter(placeholders.variables(state["text"]), lambda name: F.map_contains_key(values, name))
+        met = F.array_union(state["met"], known)
+        done = state["done"] | (F.size(known) == 0) | (F.size(met) < passes)
+        text = placeholders.filled(state["text"], values)
+        further = F.struct(text.alias("text"), met.alias("met"), F.lit(False).alias("done"))
+        return F.when(done, state.withField("done", F.lit(True))).otherwise(further)
 
-    filled = F.array_join(F.zip_with(F.split(address, _PLACEHOLDER), variables, with_value), "")
-    again = (F.col("filled") != address) & F.col("filled").rlike(_PLACEHOLDER) & (F.length("filled") <= _LONGEST_URL)
-    return (
-        lookup(tags, values, FILE_COLUMNS, "left")
-        .withColumn("filled", filled)
-        .withColumns({"again": again, "met": F.array_union("met", variables), "resolved_url": F.col("filled")})
-        .drop("values", "filled")
-    )
+    start = F.struct(address, F.array(), F.lit(False)).cast("struct<text string, met array<string>, done boolean>")
+    return F.aggregate(F.sequence(F.lit(1), F.size(values) + 1), start, one_pass, lambda state: state["text"])
+
+
+def _with_host(address: Column, settings: Settings) -> Column:
+    names = [text.lower() for text in settings.search_strings]
+    hosts = F.filter(F.array_distinct(placeholders.variables(address)), lambda name: ascii_lower(name).isin(names))
+    return placeholders.filled(address, F.map_from_arrays(hosts, F.array_repeat(F.lit(_host(settings)), F.size(hosts))))
 
 
 def _with_outcome(tags: DataFrame, inventory: DataFrame, settings: Settings) -> DataFrame:
     location = F.regexp_replace(bare_address(F.col("resolved_url")), r"(?i)\A(?:(?:https?:)?//)++", "")
     unresolved, root = location.rlike(_TEMPLATE_CODE), f"{_host(settings)}/"
-    key = percent_decoded(without_prefix(without_prefix(location, root), settings.asset_filter))
-    located = tags.withColumn("path", F.when(~unresolved & location.startswith(root), key))
+    key = without_dot_segments(without_prefix(location, root))
+    on_host = computed_once(tags.withColumn("path", F.when(~unresolved & location.startswith(root), key)), "path")
+    located = on_host.withColumn("path", percent_decoded(without_prefix(F.col("path"), settings.asset_filter)))
     matches = with_closest_listed(located.select("path").dropna().distinct(), inventory)
     return lookup(located, matches, "path", "left").select(
         *tags.columns,

@@ -83,3 +83,10 @@ def dynamic_reference_resolution(spark: SparkSession, data_dir: str, settings: S
     """Every script address with its variables filled in from templates and settings, matched to the inventory."""
     data = Inputs(spark, data_dir, settings)
     return resolve_script_addresses(data.source_files(), data.inventory(), settings)
+
+
+def template_reference_resolution(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Every page's script addresses, resolved and matched, once the later fetch of templates is laid over the first."""
+    data = Inputs(spark, data_dir, settings)
+    later = references.owned_files(data.table("template_files"), settings.repository_owner)
+    return resolve_script_addresses(references.updated_files(data.source_files(), later), data.inventory(), settings)

@@ -10,6 +10,7 @@ SCHEMAS = {
     "failure_reports": "asset string, failure_code int, failure_count int",
     "usage_reports": "report_id string, asset_counts array<struct<asset string, request_count int>>",
     "source_files": "repo_owner string, repository string, filepath string, content string",
+    "template_files": "repo_owner string, repository string, filepath string, content string",
     "log_notifications": "file_path string, event_name string, event_time timestamp_ntz",
     "deployments": "deployment string, asset_filter string, inventory_filter string",
 }

@@ -17,6 +17,14 @@ from footfall.operators.requests import REQUEST_SCHEMA
 # Half past one does not exist on this day in London, where the test session lives.
 START = datetime(2025, 3, 30, 1, 30)
 
+# In UTC, the first of these lies in the year 0 and the last in the year 10000.
+EXTREME_TIMES = [
+    "[01/Jan/0001:00:30:00 +0100]",
+    "[01/Jan/0001:00:00:00 +0000]",
+    "[31/Dec/9999:23:30:00 +0100]",
+    "[31/Dec/9999:23:30:00 -0100]",
+]
+
 _TEXT, _TIME, _INT, _LONG = pa.string(), pa.timestamp("us"), pa.int32(), pa.int64()
 _COLUMNS = {
     "access_logs": {"file_path": _TEXT, "file_modification_time": _TIME, "line_number": _LONG, "line": _TEXT},
@@ -26,6 +34,7 @@ _COLUMNS = {
     "failure_reports": {"asset": _TEXT, "failure_code": _INT, "failure_count": _INT},
     "usage_reports": {"report_id": _TEXT, "asset_counts": pa.list_(pa.struct({"asset": _TEXT, "request_count": _INT}))},
     "source_files": {"repo_owner": _TEXT, "repository": _TEXT, "filepath": _TEXT, "content": _TEXT},
+    "template_files": {"repo_owner": _TEXT, "repository": _TEXT, "filepath": _TEXT, "content": _TEXT},
     "log_notifications": {"file_path": _TEXT, "event_name": _TEXT, "event_time": _TIME},
     "deployments": {"deployment": _TEXT, "asset_filter": _TEXT, "inventory_filter": _TEXT},
 }

@@ -4,7 +4,7 @@ from footfall import Settings
 from footfall.operators.resolution import resolve_script_addresses
 from footfall.plans import references
 from tests.comparing import rows_of
-from tests.made_up import assets_frame, frame
+from tests.made_up import assets_frame, frame, write_tables
 
 SETTINGS = Settings(search_strings=("CDN_URL",), asset_host="https://cdn.test/")
 
@@ -44,10 +44,48 @@ def test_values_come_from_templates_then_the_nearest_settings(spark):
     ]
 
 
-def test_definitions_nest_to_any_depth(spark):
-    chain = "".join(f"V{number}={number}${{V{number + 1}}}\n" for number in range(9))
-    files = {"web:.env": f"{chain}V9=.js", "web:a.html": tag("${V0}")}
-    assert resolve(spark, files, "resolved_url") == [("012345678.js",)]
+def test_definitions_nest_to_any_depth_and_length(spark):
+    chain = "".join(f"V{number}={number}${{V{number + 1}}}\n" for number in range(40))
+    files = {"web:.env": f"LONG={'x' * 70_000}${{V0}}\n{chain}V40=.js", "web:a.html": tag("${LONG}")}
+    assert resolve(spark, files, "resolved_url") == [(f"{'x' * 70_000}{''.join(map(str, range(40)))}.js",)]
+
+
+def assign(name, value):
+    return f'{{% set {name} = "{value}" %}}'
+
+
+def include(path):
+    return f'{{% include "{path}" %}}'
+
+
+def test_a_tag_sees_the_last_assignment_before_it(spark):
+    steps = [tag("{{ n }}"), assign("n", "a"), assign("first", "${n}"), tag("{{ n }}"), assign("n", "{{ n }}b")]
+    files = {"web:page": "".join([*steps, tag("{{ n }}"), tag("{{ first }}")])}
+    assert resolve(spark, files, "occurrence", "resolved_url") == [(1, "${n}"), (2, "a"), (3, "ab"), (4, "a")]
+
+
+def test_a_file_that_is_pulled_in_resolves_for_each_page_and_each_time(spark):
+    files = {
+        "web:.env": "DIR=root",
+        "web:sub/.env": "DIR=sub",
+        "web:partial": tag("${DIR}/${n}") + include("partial") + include("lost"),
+        "web:layout": include("partial"),
+        "web:twice": assign("n", "a") + include("partial") + assign("n", "b") + include("partial") + include("partial"),
+        "web:sub/child": '{% extends "layout" %}' + assign("n", "c"),
+        "web:defaults": assign("n", "d"),
+        "web:borrower": include("partial") + include("defaults") + include("partial"),
+        "web:ring1": assign("n", "e") + include("ring2"),
+        "web:ring2": tag("${n}") + include("ring1"),
+    }
+    assert resolve(spark, files, "page", "filepath", "resolved_url") == [
+        ("borrower", "partial", "root/${n}"),
+        ("borrower", "partial", "root/d"),
+        ("ring1", "ring2", "e"),
+        ("ring2", "ring2", "${n}"),
+        ("sub/child", "partial", "sub/c"),
+        ("twice", "partial", "root/a"),
+        ("twice", "partial", "root/b"),
+    ]
 
 
 def test_every_outcome(spark):
@@ -56,6 +94,7 @@ def test_every_outcome(spark):
         "{{ FULL }}/shop/app.js": ("shop/app.js", "listed", "shop/app.js"),
         "https://cdn.test/Shop/App.js": ("Shop/App.js", "wrong_case", "shop/app.js"),
         "<% $CDN_URL %>/old/app.js": ("old/app.js", "wrong_folder", "shop/app.js"),
+        "//cdn.test/old/../shop/./app.js": ("shop/app.js", "listed", "shop/app.js"),
         "${CDN_URL}/none.js": ("none.js", "unknown", None),
         "https://libs.test/shop/app.js": (None, "elsewhere", None),
         "shop/app.js": (None, "elsewhere", None),
@@ -73,3 +112,14 @@ def test_it_agrees_with_the_plain_scan_and_finds_more(spark, sample_dir):
         return set(rows_of(query(spark, sample_dir).select("repository", "filepath", "occurrence", "asset").dropna()))
 
     assert assets(references.dynamic_reference_resolution) > assets(references.script_tag_scan)
+
+
+def test_a_later_fetch_replaces_and_adds_files(spark, tmp_path):
+    def owned(**files):
+        return [("home-org", "web", path.replace("env", ".env"), content) for path, content in files.items()]
+
+    first = owned(env="N=old", layout=tag("${N}/${M}"))
+    later = owned(env="N=new", page='{% extends "layout" %}' + assign("M", "m"))
+    folder = write_tables(tmp_path, source_files=first, template_files=later)
+    found = references.template_reference_resolution(spark, folder)
+    assert rows_of(found.select("page", "filepath", "resolved_url")) == [("page", "layout", "new/m")]
