@@ -6,14 +6,13 @@ from itertools import batched
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from footfall import filesystem
 from footfall.functions.statuses import succeeded
 from footfall.functions.text import without_prefix
 from footfall.operators.inventory import build_inventory
 from footfall.operators.parsing import accepted_lines
 from footfall.operators.requests import distinct_requests
 from footfall.primitives.frames import empty_frame
-from footfall.workspace import materialize
+from footfall.workspace import cached, materialize
 
 DEPLOYMENT_TOTALS = "deployment-totals"
 
@@ -24,27 +23,25 @@ _DEPLOYMENTS_PER_PASS = 100
 
 
 def write_deployment_totals(lines: DataFrame, listing: DataFrame, deployments: DataFrame, output: str) -> DataFrame:
-    """Write each deployment's total to ``deployment-totals/report=usage-<deployment>`` and return all written totals.
+    """Write each deployment's total to ``deployment-totals/report=usage-<deployment>`` and return this run's totals.
 
     The logs are parsed and counted once, without a filter. Each deployment's filters are then applied to the counts
-    per asset, which are far fewer than the lines. Nothing is written for a deployment without uses or assets.
+    per asset, which are far fewer than the lines. Nothing is written for a deployment without uses or assets,
+    and what an earlier run wrote for it is not returned.
     """
     spark, location = lines.sparkSession, f"{output}/{DEPLOYMENT_TOTALS}"
     served = distinct_requests(accepted_lines(lines, "")).where(succeeded())
     counts = materialize(served.groupBy("asset").agg(F.count("*").alias("request_count")))
+    written = []
     for settings in batched(deployments.toLocalIterator(), _DEPLOYMENTS_PER_PASS):
-        (
-            _totals(counts, build_inventory(listing), settings)
-            .withColumn("report", F.concat(F.lit("usage-"), F.url_encode("deployment")))
-            .orderBy("report", F.desc("request_count"), "asset")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("report")
-            .json(location)
-        )
-    if filesystem.exists(spark, location):
-        return spark.read.json(location, _SCHEMA, recursiveFileLookup=True)
-    return empty_frame(spark, _SCHEMA)
+        totals = _totals(counts, build_inventory(listing), settings)
+        with cached(totals.withColumn("report", F.concat(F.lit("usage-"), F.url_encode("deployment")))) as reports:
+            writer = reports.orderBy("report", F.desc("request_count"), "asset").write.partitionBy("report")
+            writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").json(location)
+            written += [name for (name,) in reports.select("report").distinct().collect()]
+    if not written:
+        return empty_frame(spark, _SCHEMA)
+    return spark.read.json(location, f"{_SCHEMA}, report string").where(F.col("report").isin(written)).drop("report")
 
 
 def _literal(row: Row) -> Column:

@@ -57,6 +57,14 @@ def test_each_deployment_with_a_report_has_its_own_folder(spark, tmp_path):
     assert len(list(tmp_path.glob("deployment-totals/report=*"))) == 2
 
 
+def test_a_second_run_returns_no_total_of_a_deployment_that_has_none_now(spark, tmp_path):
+    settings = frame(spark, SCHEMAS["deployments"], [("dev", "cidev/", ""), ("live", "live/", "")])
+    for keys, expected in ((["cidev/a", "live/a"], ["dev", "live"]), (["live/a"], ["live"]), ([], [])):
+        lines = lines_frame(spark, map(log_line, keys))
+        totals = write_deployment_totals(lines, assets_frame(spark, "a"), settings, str(tmp_path))
+        assert rows_of(totals) == [(deployment, "a", 1) for deployment in expected]
+
+
 def test_the_stored_listing_follows_uploads_and_deletions(spark, tmp_path):
     def change(operation, key, second, size=9, status=200):
         return log_line(key, at(second), status, operation=f"REST.{operation}.OBJECT", amounts=f"- {size} 1 1")
