@@ -22,6 +22,7 @@ from footfall.session import build_session, local_session
 from footfall.settings import DEFAULTS, Settings
 from footfall.sources import object_store, text_files
 from footfall.sources.tables import SCHEMAS, table_location
+from footfall.streaming.arrivals import LogFolder, file_stream
 from footfall.streaming.base import StreamJob
 from footfall.streaming.failures import FailureAlerts, FailureReport, ProbeBursts, RetryOutcomes
 from footfall.streaming.ingest import NotifiedIngest, RejectSummary
@@ -86,7 +87,6 @@ def _parser() -> ArgumentParser:
 
     command = _add(commands, "report", _report, *_LOGS, *_INVENTORY, "output")
     command.add_argument("--list-store", action="store_true", help="--inventory is the asset store itself; list it")
-    command.add_argument("--many-files", action="store_true", help="list and fetch the logs in tasks")
     command.add_argument("--allow-missing", action="store_true", help="take missing logs or inventory as empty")
     command.add_argument("--document", action="store_true", help="also write the total as one JSON document")
 
@@ -250,15 +250,15 @@ def _stream_failure_report(spark: SparkSession, arguments: Namespace) -> None:
 
 
 def _stream_notices(spark: SparkSession, arguments: Namespace) -> None:
-    store = partial(object_store.fetch_lines, root=arguments.logs)
-    reader = text_files.file_stream(spark, arguments.max_files_per_batch).schema(SCHEMAS["log_notifications"])
+    store = partial(text_files.fetch_lines, root=arguments.logs)
+    reader = file_stream(spark, arguments.max_files_per_batch).schema(SCHEMAS["log_notifications"])
     job = NotifiedIngest(spark, arguments.output, store, settings=_settings(arguments))
     _await(job, reader.parquet(arguments.notices), arguments)
 
 
 def _stream_logs(job_type: type[StreamJob], spark: SparkSession, arguments: Namespace, *inputs: DataFrame) -> None:
     job = job_type(spark, arguments.output, *inputs, settings=_settings(arguments))
-    _await(job, text_files.stream_lines(spark, arguments.logs, arguments.max_files_per_batch), arguments)
+    _await(job, LogFolder(spark, arguments.logs, arguments.max_files_per_batch), arguments)
 
 
 def _await(job: StreamJob, stream: DataFrame, arguments: Namespace) -> None:

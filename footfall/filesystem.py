@@ -1,10 +1,13 @@
 """The few file operations that Spark's readers and writers lack, on any file system that Hadoop supports."""
 
+import uuid
 from collections.abc import Callable, Iterable
 from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+UNFINISHED = ".unfinished"
+
 _COPY_BUFFER_BYTES = 1 << 20
 
 
@@ -23,19 +26,13 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
-def children(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names directly in ``folder``, without those that Spark treats as hidden; none if it is missing."""
+def children(spark: SparkSession, folder: str, hidden: bool = False) -> list[str]:
+    """The sorted names directly in ``folder``, or none if it is missing; with ``hidden``, also those that Spark skips."""
     system, path = _resolve(spark, folder)
     if not system.exists(path):
         return []
     names = (status.getPath().getName() for status in system.listStatus(path))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
-
-
-def absolute_path(spark: SparkSession, location: str) -> str:
-    """The path of ``location`` from the root of its file system, without scheme, host or final slash."""
-    system, path = _resolve(spark, location)
-    return system.makeQualified(path).toUri().getPath().rstrip("/")
+    return sorted(name for name in names if hidden or not name.startswith(("_", ".")))
 
 
 def qualified(spark: SparkSession, location: str) -> str:
@@ -72,19 +69,24 @@ def make_temporary(spark: SparkSession, folder: str) -> Callable[[], object]:
 
 
 def concatenate(spark: SparkSession, target: str, head: str, parts: Iterable[str], tail: str) -> None:
-    """Write ``head``, the bytes of the files ``parts`` and ``tail`` to ``target``, through a buffer of fixed size."""
+    """Write ``head``, the bytes of the files ``parts`` and ``tail`` to ``target``, through a buffer of fixed size.
+
+    They are written beside it and then renamed, so a stop leaves an earlier ``target`` whole.
+    """
     system, path = _resolve(spark, target)
+    draft = path.suffix(f".{uuid.uuid4().hex}{UNFINISHED}")
     copy = _java_class(spark, "org.apache.hadoop.io.IOUtils").copyBytes
-    sink = system.create(path, True)
-    try:
+    with closing(system.create(draft, False)) as sink:
         sink.write(head.encode())
         for part in parts:
             part_system, part_path = _resolve(spark, part)
-            source = part_system.open(part_path)
-            try:
+            with closing(part_system.open(part_path)) as source:
                 copy(source, sink, _COPY_BUFFER_BYTES)
-            finally:
-                source.close()
         sink.write(tail.encode())
-    finally:
-        sink.close()
+    if not system.rename(draft, path):
+        # Some file systems replace a file only when they are told to.
+        option = _java_class(spark, "org.apache.hadoop.fs.Options$Rename")
+        overwrite = spark.sparkContext._gateway.new_array(option, 1)
+        overwrite[0] = option.OVERWRITE
+        contexts = _java_class(spark, "org.apache.hadoop.fs.FileContext")
+        contexts.getFileContext(system.getUri(), spark._jsc.hadoopConfiguration()).rename(draft, path, overwrite)

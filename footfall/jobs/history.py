@@ -4,27 +4,34 @@ Logs expire, so the history is the one data set that cannot be computed again. N
 files. A merge appends the requests that are new, and anything else writes the next generation::
 
     <location>/generation-000001/requests/date=2025-03-04/   distinct, complete requests
+                                 counts/                     their daily counts, so that reports need not scan them
                                  archive/                    daily counts of retired requests
+                                 late/date=2024-12-30/       requests that came after their day was retired
                                  incomplete/                 rows with a null, found on adoption
+               retired/date=2024-12-30/                      a fingerprint of each retired request
 """
 
 import logging
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall import filesystem
+from footfall.functions.paths import file_name
 from footfall.functions.times import day_of
 from footfall.operators.audits import history_verdicts
+from footfall.operators.parsing import REQUEST_COLUMNS
 from footfall.operators.requests import REQUEST_SCHEMA, complete_rows, distinct_requests, first_missing_column
 from footfall.primitives.frames import empty_frame
 from footfall.primitives.hours import Hours
 from footfall.sinks import request_json
 from footfall.sinks.files import write_sorted_out, write_table
-from footfall.sinks.tables import GENERATION_PREFIX, DailyTable, Generations
+from footfall.sinks.tables import GENERATION_PREFIX, DailyTable, FileSums, Generations, SnapshotTable
 from footfall.sources import json_history
+from footfall.sources.object_store import fetch_texts, list_objects
 from footfall.workspace import materialize
 
 logger = logging.getLogger(__name__)
@@ -34,9 +41,12 @@ HISTORY = "raw-asset-access-data"
 EXPORT = "request-history-export"
 IMPORT_REJECTS = "history-import-rejects"
 CHECKED_HISTORY = "checked-history"
+ADOPTED_HISTORIES = "adopted-histories"
 
 _ARCHIVE_SCHEMA = "day date, asset string, status_code int, request_count bigint"
 _ARCHIVE_KEY = ["day", "asset", "status_code"]
+_RETIRED = "retired"
+_FIRST_KEPT_DAY = "_FIRST_KEPT_DAY"
 
 
 @dataclass(frozen=True)
@@ -50,58 +60,75 @@ class RequestHistory:
     spark: SparkSession
     location: str
 
-    def read(self, days: list[date] | None = None) -> DataFrame:
-        """The distinct requests of these days, or of all."""
-        if folder := self._generations.current():
-            return self._requests(folder).read(days)
-        requests = distinct_requests(self._loose_rows())
-        return requests if days is None else requests.where(day_of(F.col("ts")).isin(days))
+    def read(self) -> DataFrame:
+        """The distinct requests that are not retired."""
+        folder = self._generations.current()
+        return self._requests(folder).read() if folder else distinct_requests(self._loose_rows())
 
     def archive(self) -> DataFrame:
-        """``request_count`` per ``day``, ``asset`` and ``status_code`` of the requests that were retired."""
+        """``request_count`` per ``day``, ``asset`` and ``status_code`` of the retired days, late requests included."""
         folder = self._generations.current()
-        if folder and filesystem.exists(self.spark, f"{folder}/archive"):
-            return self.spark.read.schema(_ARCHIVE_SCHEMA).parquet(f"{folder}/archive")
-        return empty_frame(self.spark, _ARCHIVE_SCHEMA)
+        if self._first_kept_day(folder) is None:
+            return empty_frame(self.spark, _ARCHIVE_SCHEMA)
+        folded = self.spark.read.schema(_ARCHIVE_SCHEMA).parquet(f"{folder}/archive")
+        return _summed(folded.unionByName(_as_counts(self._late(folder).read())))
+
+    def kept_counts(self, days: Collection[int] | None = None) -> DataFrame:
+        """The requests that are not retired, in the columns of the archive; rows with the same key add up.
 
-    def counts(self, days: list[date] | None = None) -> DataFrame:
-        """Everything ever merged on these days, or on all, in the columns of the archive; a request counts 1."""
-        archive = self.archive() if days is None else self.archive().where(F.col("day").isin(days))
-        return archive.unionByName(_as_counts(self.read(days)))
+        These counts are stored, and only files that are new since the last call are read for them. With ``days``,
+        new files are looked for on those days alone.
+        """
+        if not (folder := self._generations.current()):
+            return _as_counts(self.read())
+        stored = FileSums(self.spark, f"{folder}/counts", _ARCHIVE_SCHEMA, "request_count")
+        stored.add(self._requests(folder).read(days), _as_counts)
+        return stored.read()
+
+    def counts(self) -> DataFrame:
+        """Everything ever merged, in the columns of the archive; rows with the same key add up."""
+        return self.archive().unionByName(self.kept_counts())
 
     def size(self) -> int:
         """The number of requests ever merged."""
         return self.counts().agg(F.zeroifnull(F.sum("request_count"))).first()[0]
 
-    def merge(self, requests: DataFrame) -> list[date]:
-        """Add the requests that are not stored yet, and return the days of all given ones.
+    def merge(self, requests: DataFrame) -> list[int]:
+        """Add the requests that were never merged before, and return the days of all given ones, numbered from 1970.
 
-        Only their hours are read, and only new rows are written. A request whose day, asset and status are already in
-        the archive is taken to be counted there, so that reading old logs again does not inflate the totals.
-        ``requests`` is read twice; they may be repeated.
+        Only their hours are read, and only new rows are written. On a retired day, the fingerprints tell a late request,
+        which adds 1 to the archive, from one that is read again. ``requests`` may be repeated, and is read more than
+        once.
         """
         hours = Hours.of(complete_rows(requests))
-        days = hours.days()
-        if folder := self._generations.current():
-            dated = complete_rows(requests).withColumn("day", day_of(F.col("ts")))
-            uncounted = dated.join(self.archive().where(F.col("day").isin(days)), _ARCHIVE_KEY, "left_anti")
-            self._requests(folder).add_missing(distinct_requests(uncounted), hours)
-        else:
+        if not (folder := self._generations.current()):
             self._write_generation(distinct_requests(self._loose_rows(), requests))
-        return days
+            return hours.days()
+        requests, recent = distinct_requests(requests), hours
+        if first_kept := self._first_kept_day(folder):
+            retired, recent = hours.split_at((first_kept - date(1970, 1, 1)).days)
+            if retired.numbers:
+                old = _with_fingerprint(requests.where(_before(first_kept)))
+                late = old.join(self._fingerprints.read_hours(retired), ["ts", "fingerprint"], "left_anti")
+                self._late(folder).add_missing(late.select(*REQUEST_COLUMNS), retired)
+                requests = requests.where(~_before(first_kept))
+        self._requests(folder).add_missing(requests, recent)
+        return hours.days()
 
     def retire(self, before: date) -> None:
         """Fold the requests of the days before ``before`` into the archive, which changes no total.
 
-        The archive and the remaining requests go into one generation and take effect together. After a stop between
-        the two writes the old generation still counts.
+        Their fingerprints are stored first, which is harmless while the requests are still there. The archive and the
+        remaining requests then go into one generation and take effect together, so after a stop the old one counts.
         """
-        requests, is_old = self.read(), day_of(F.col("ts")) < F.lit(before)
-        if requests.where(is_old).isEmpty():
+        requests, folder = self.read(), self._generations.current()
+        leaving = requests.where(_before(before))
+        if leaving.isEmpty():
             return
-        counts = self.archive().unionByName(_as_counts(requests.where(is_old)))
-        archive = counts.groupBy(*_ARCHIVE_KEY).agg(F.sum("request_count").alias("request_count"))
-        self._write_generation(requests.where(~is_old), archive)
+        folded = leaving.unionByName(self._late(folder).read()) if folder else leaving
+        self._fingerprints.add_missing(_with_fingerprint(folded).select("ts", "fingerprint"), Hours.of(folded))
+        archive = _summed(self.archive().unionByName(_as_counts(leaving)))
+        self._write_generation(requests.where(~_before(before)), archive, before)
 
     @property
     def _generations(self) -> Generations:
@@ -110,16 +137,30 @@ class RequestHistory:
     def _requests(self, generation: str) -> DailyTable:
         return DailyTable(self.spark, f"{generation}/requests", REQUEST_SCHEMA)
 
+    def _late(self, generation: str) -> DailyTable:
+        return DailyTable(self.spark, f"{generation}/late", REQUEST_SCHEMA)
+
+    @property
+    def _fingerprints(self) -> DailyTable:
+        return DailyTable(self.spark, f"{self.location}/{_RETIRED}", "ts timestamp_ntz, fingerprint bigint")
+
+    def _first_kept_day(self, generation: str | None) -> date | None:
+        if generation and filesystem.exists(self.spark, f"{generation}/archive"):
+            return date.fromisoformat(filesystem.read(self.spark, f"{generation}/{_FIRST_KEPT_DAY}").decode())
+        return None
+
     def _loose_files(self) -> list[str]:
         names = filesystem.children(self.spark, self.location)
-        return [f"{self.location}/{name}" for name in names if not name.startswith(GENERATION_PREFIX)]
+        return [f"{self.location}/{name}" for name in names if not name.startswith((GENERATION_PREFIX, _RETIRED))]
 
     def _loose_rows(self) -> DataFrame:
         if files := self._loose_files():
             return self.spark.read.schema(REQUEST_SCHEMA).parquet(*files, recursiveFileLookup=True)
         return empty_frame(self.spark, REQUEST_SCHEMA)
 
-    def _write_generation(self, requests: DataFrame, archive: DataFrame | None = None) -> None:
+    def _write_generation(
+        self, requests: DataFrame, archive: DataFrame | None = None, first_kept_day: date | None = None
+    ) -> None:
         adopting = self._generations.current() is None and self._loose_files()
         with self._generations.next() as folder:
             if adopting:
@@ -127,6 +168,7 @@ class RequestHistory:
                 flagged.where(F.col("verdict").isNotNull()).write.parquet(f"{folder}/incomplete")
             if archive is not None:
                 archive.sortWithinPartitions("day").write.parquet(f"{folder}/archive")
+                filesystem.create(self.spark, f"{folder}/{_FIRST_KEPT_DAY}", first_kept_day.isoformat().encode())
             self._requests(folder).append(requests)
 
 
@@ -135,6 +177,19 @@ def _as_counts(requests: DataFrame) -> DataFrame:
     return requests.select(day_of(F.col("ts")).alias("day"), "asset", "status_code", one)
 
 
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*_ARCHIVE_KEY).agg(F.sum("request_count").alias("request_count"))
+
+
+def _before(day: date) -> Column:
+    return day_of(F.col("ts")) < F.lit(day)
+
+
+def _with_fingerprint(requests: DataFrame) -> DataFrame:
+    """Add 64 bits that tell a request from the others of the very same moment."""
+    return requests.withColumn("fingerprint", F.xxhash64("request_type", "asset", "status_code"))
+
+
 def history_in(spark: SparkSession, output: str) -> RequestHistory:
     """The history that the jobs with this output location share."""
     return RequestHistory(spark, f"{output}/{HISTORY}")
@@ -156,7 +211,7 @@ def retention_summary(history: RequestHistory) -> DataFrame:
 
 
 def import_history(files: DataFrame, output: str) -> RequestHistory:
-    """Merge JSON histories (``file_path``, ``content``) into the stored one.
+    """Merge the valid requests of JSON histories (``file_path``, ``content``) into the stored one, and return that.
 
     Unreadable files and invalid elements are written to ``history-import-rejects`` and stop nothing.
     """
@@ -167,10 +222,28 @@ def import_history(files: DataFrame, output: str) -> RequestHistory:
     for verdict, count in rejects.groupBy("verdict").count().collect():
         logger.warning("%s: %d, listed in %s", verdict, count, location)
     history = history_in(files.sparkSession, output)
-    history.merge(elements.where(valid))
+    if not elements.where(valid).isEmpty():
+        history.merge(elements.where(valid))
     return history
 
 
+def adopt_json_histories(spark: SparkSession, output: str, own_folders: Collection[str] = ()) -> None:
+    """Import each ``raw-asset-access-data.json`` at any depth of ``output`` that is new or has changed.
+
+    The files stay as they are, and are recorded as adopted only once their requests are stored. ``own_folders`` are
+    not searched.
+    """
+    own_folders = {*own_folders, HISTORY, EXPORT, IMPORT_REJECTS, CHECKED_HISTORY, ADOPTED_HISTORIES}
+    if own_folders.issuperset(filesystem.children(spark, output, hidden=True)):
+        return
+    found = list_objects(spark, output, own_folders).where(file_name(F.col("key")) == f"{HISTORY}.json")
+    adopted = SnapshotTable(spark, f"{output}/{ADOPTED_HISTORIES}", found.schema.toDDL())
+    new = found.subtract(adopted.read()) if filesystem.exists(spark, f"{output}/{HISTORY}") else found
+    if not new.isEmpty():
+        import_history(fetch_texts(new, output).withColumnRenamed("key", "file_path"), output)
+        adopted.replace(found)
+
+
 def export_history(rows: DataFrame, output: str) -> str:
     """Write the distinct, complete requests among ``rows`` as files of JSON arrays, and return their folder."""
     location = f"{output}/{EXPORT}"

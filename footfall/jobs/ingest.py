@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from footfall.operators import parsing
 from footfall.operators.parsing import REQUEST_COLUMNS
 from footfall.operators.records import with_record_fields
-from footfall.sinks.files import write_sorted_out, write_table
-from footfall.sources.text_files import read_lines
+from footfall.sinks.files import report_unreadable_files, write_sorted_out, write_table
+from footfall.sources.text_files import scan_lines
 from footfall.workspace import materialize
 
 logger = logging.getLogger(__name__)
@@ -28,20 +28,23 @@ def ingest_logs(spark: SparkSession, logs: str, output: str, asset_filter: str)
     """Store the distinct requests in a folder of log files as a table, and return it.
 
     Damaged lines go to ``invalid-lines`` with their file and reason. Lines of other traffic are only counted.
+    Files that cannot be read are listed in ``unreadable-files``.
     """
     reason = F.col("reason")
-    accepted, damaged = reason.isNull(), ~reason.isin(*_OTHER_TRAFFIC)
+    accepted, damaged, unreadable = reason.isNull(), ~reason.isin(*_OTHER_TRAFFIC), F.isnotnull("error")
     findings = materialize(
-        parsing.classify_lines(read_lines(spark, logs), asset_filter)
+        parsing.classify_lines(scan_lines(spark, logs).fillna("", "line"), asset_filter)
         .groupBy(
             reason,
+            "error",
             *(F.when(accepted, F.col(name)).alias(name) for name in REQUEST_COLUMNS),
-            *(F.when(damaged, F.col(name)).alias(name) for name in ("file_path", "line")),
+            *(F.when(damaged | unreadable, F.col(name)).alias(name) for name in ("file_path", "line")),
         )
         .agg(F.count("*").alias("line_count"))
     )
-    write_table(findings.where(damaged).drop(*REQUEST_COLUMNS), f"{output}/{INVALID_LINES}")
-    _log_reasons(findings.where(~accepted).groupBy(reason).sum("line_count"))
+    report_unreadable_files(findings, output)
+    write_table(findings.where(damaged).drop("error", *REQUEST_COLUMNS), f"{output}/{INVALID_LINES}")
+    _log_reasons(findings.where(~accepted & ~unreadable).groupBy(reason).sum("line_count"))
     return write_table(findings.where(accepted).select(*REQUEST_COLUMNS), f"{output}/{REQUESTS}")
 
 

@@ -2,7 +2,7 @@
 
 import math
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import timedelta
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -32,9 +32,14 @@ class Hours:
         shifts = range(-math.ceil(earlier / HOUR), math.ceil(later / HOUR) + 1)
         return type(self)(frozenset(number + shift for number in self.numbers for shift in shifts))
 
-    def days(self) -> list[date]:
-        """The days on which the hours lie."""
-        return sorted({date(1970, 1, 1) + timedelta(days=number // 24) for number in self.numbers})
+    def days(self) -> list[int]:
+        """The days on which the hours lie, numbered from 1970. A log line can name a day that no Python date holds."""
+        return sorted({number // 24 for number in self.numbers})
+
+    def split_at(self, day: int) -> tuple[Self, Self]:
+        """The hours before that day, and the others."""
+        earlier = frozenset(number for number in self.numbers if number // 24 < day)
+        return type(self)(earlier), type(self)(self.numbers - earlier)
 
     def contain(self, column: str) -> Column:
         """Whether a column of hour numbers holds one of these."""

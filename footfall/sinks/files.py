@@ -1,10 +1,18 @@
 """Outputs that a job can always compute again, and therefore simply writes in place of its earlier ones."""
 
-from pyspark.sql import DataFrame
+import logging
+import random
+
+from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
 from footfall import filesystem
 from footfall.workspace import temporary_folder
 
+logger = logging.getLogger(__name__)
+
+UNREADABLE_FILES = "unreadable-files"
+
 
 def write_table(rows: DataFrame, location: str) -> DataFrame:
     """Write ``rows`` as Parquet and return the written table."""
@@ -29,3 +37,23 @@ def write_document(lines: DataFrame, location: str, head: str, tail: str) -> Non
     lines.write.text(parts, compression="none")
     in_order = sorted(filesystem.children(spark, parts), key=lambda name: (int(name.split("-")[1]), name))
     filesystem.concatenate(spark, location, head, (f"{parts}/{name}" for name in in_order), tail)
+
+
+def report_unreadable_files(rows: DataFrame, output: str) -> int:
+    """List the ``file_path`` of each row with an ``error`` in ``unreadable-files``, and return how many there are.
+
+    Without any, nothing is written, except to empty an earlier list.
+    """
+    unreadable = rows.dropna(subset="error").groupBy("file_path").agg(F.min("error").alias("error"))
+    location = f"{output}/{UNREADABLE_FILES}"
+    if rows.dropna(subset="error").isEmpty() and not filesystem.exists(rows.sparkSession, location):
+        return 0
+    if count := write_table(unreadable, location).count():
+        logger.warning("%d files cannot be read, listed in %s", count, location)
+    return count
+
+
+def appending(writer: DataFrameWriter) -> DataFrameWriter:
+    """``writer``, set to add its own files to a folder and no others."""
+    # Hadoop commits all task output that it finds under the attempt number, also what a killed job left there.
+    return writer.mode("append").option("mapreduce.job.application.attempt.id", random.SystemRandom().getrandbits(30))

@@ -4,13 +4,14 @@ None of them edits a file or deletes rows that could not be computed again: rows
 written beside the old one. Each expects one writer at a time.
 """
 
+import json
 import logging
-import random
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import date
+from urllib.parse import unquote
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,12 +19,15 @@ from footfall import filesystem
 from footfall.functions.times import day_of
 from footfall.primitives.frames import empty_frame, shared
 from footfall.primitives.hours import Hours, hour_number
+from footfall.sinks.files import appending
 
 logger = logging.getLogger(__name__)
 
 GENERATION_PREFIX = "generation-"
 
 _FINISHED = "_FINISHED"
+_CONTENTS = "_CONTENTS"
+_KEY_BUCKETS = 4096
 
 
 @dataclass(frozen=True)
@@ -47,7 +51,7 @@ class Generations:
         folder = self._folder(max(self._numbers(), default=0) + 1)
         yield folder
         filesystem.create(self.spark, f"{folder}/{_FINISHED}")
-        logger.info("%s is now current; the generations before it may be expired", folder)
+        logger.info("%s is now current", folder)
 
     def _numbers(self) -> list[int]:
         names = filesystem.children(self.spark, self.location)
@@ -93,8 +97,8 @@ class DailyTable:
     schema: str
     time_column: str = "ts"
 
-    def read(self, days: Collection[date] | None = None) -> DataFrame:
-        """The rows of these days, or of all. The folders of other days are not even listed."""
+    def read(self, days: Collection[int] | None = None) -> DataFrame:
+        """The rows of these days, numbered from 1970, or of all. The folders of other days are not even listed."""
         return self._scan(days).drop("hour")
 
     def read_hours(self, hours: Hours) -> DataFrame:
@@ -103,7 +107,7 @@ class DailyTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` as they are."""
-        _appending(self._writer(rows)).parquet(self.location)
+        appending(self._writer(rows)).parquet(self.location)
 
     def add_missing(self, rows: DataFrame, hours: Hours) -> None:
         """Add those of the distinct, null-free ``rows``, all from ``hours``, that the table lacks.
@@ -112,16 +116,12 @@ class DailyTable:
         """
         self.append(rows.join(self.read_hours(hours), rows.columns, "left_anti"))
 
-    def replace_days(self, rows: DataFrame) -> None:
-        """Replace the days that occur in ``rows``. Meant for derived tables, whose days a restart computes again."""
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.location)
-
-    def _scan(self, days: Collection[date] | None) -> DataFrame:
+    def _scan(self, days: Collection[int] | None) -> DataFrame:
         if days is None:
             folders = [self.location] if filesystem.exists(self.spark, self.location) else []
         else:
-            names = {f"date={day}" for day in days}.intersection(filesystem.children(self.spark, self.location))
-            folders = [f"{self.location}/{name}" for name in sorted(names)]
+            wanted = (f"{self.location}/date={_iso_day(day)}" for day in sorted(days))
+            folders = [folder for folder in wanted if filesystem.exists(self.spark, folder)]
         schema = f"{self.schema}, hour bigint"
         if not folders:
             return empty_frame(self.spark, schema)
@@ -130,7 +130,13 @@ class DailyTable:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         dated = rows.withColumns({"hour": hour_number(self.time_column), "date": day_of(F.col(self.time_column))})
         # Rebalancing gathers a small day into one file and spreads a large one over many tasks.
-        return dated.hint("rebalance", "date").write.partitionBy("date")
+        return dated.hint("rebalance", "date").sortWithinPartitions("date", "hour").write.partitionBy("date")
+
+
+def _iso_day(number: int) -> str:
+    """A day as Spark writes it, also before the year 1 and after 9999."""
+    year, month, day = map(int, str(np.datetime64(number, "D")).rsplit("-", 2))
+    return f"{year:{'04d' if 0 <= year <= 9999 else '+05d'}}-{month:02d}-{day:02d}"
 
 
 @dataclass(frozen=True)
@@ -139,7 +145,8 @@ class UpsertTable:
 
     A batch appends the new state of those keys under its number, and reading takes each key's latest state. A batch
     that is replayed appends the same states again, which changes nothing. Every ``compact_every`` batches the
-    overtaken states are left behind in an old generation.
+    overtaken states are left behind in an old generation. Files are sorted by a hash bucket of the key, so that a
+    small batch reads only the pages that can hold its keys.
     """
 
     spark: SparkSession
@@ -165,7 +172,9 @@ class UpsertTable:
     def accumulate(self, additions: DataFrame, batch_id: int, **merges: Callable[[str], Column]) -> None:
         """Merge ``additions`` into the rows of their keys, with an aggregate such as ``F.sum`` for each column."""
         additions = shared(additions)
-        earlier = self._latest(self._states(batch_id).join(additions, list(self.keys), "left_semi")).drop("batch_id")
+        buckets = ", ".join(str(bucket) for (bucket,) in additions.select(self._bucket()).distinct().collect())
+        nearby = self._states(batch_id, F.expr(f"bucket in ({buckets or 'null'})"))
+        earlier = self._latest(nearby.join(additions, list(self.keys), "left_semi")).drop("batch_id")
         merged = (merge(name).alias(name) for name, merge in merges.items())
         self.upsert(earlier.unionByName(additions).groupBy(*self.keys).agg(*merged), batch_id)
 
@@ -175,20 +184,69 @@ class UpsertTable:
         changes = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         folder = generations.current()
         if folder and (batch_id + 1) % self.compact_every:
-            _appending(changes.write).parquet(folder)
+            appending(self._writer(changes)).parquet(folder)
         else:
             with generations.next() as folder:
-                self._latest(self._states(batch_id)).unionByName(changes).write.parquet(folder)
+                self._writer(self._latest(self._states(batch_id)).unionByName(changes)).parquet(folder)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(*self.keys), F.lit(_KEY_BUCKETS))
 
-    def _states(self, before_batch: int | None) -> DataFrame:
-        states = SnapshotTable(self.spark, self.location, f"{self.schema}, batch_id bigint").read()
-        return states if before_batch is None else states.where(F.col("batch_id") < before_batch)
+    def _writer(self, states: DataFrame) -> DataFrameWriter:
+        return states.withColumn("bucket", self._bucket()).sortWithinPartitions("bucket").write
+
+    def _states(self, before_batch: int | None, in_buckets: Column | None = None) -> DataFrame:
+        states = SnapshotTable(self.spark, self.location, f"{self.schema}, batch_id bigint, bucket int").read()
+        if in_buckets is not None:
+            states = states.where(in_buckets | F.isnull("bucket"))
+        return (states if before_batch is None else states.where(F.col("batch_id") < before_batch)).drop("bucket")
 
     def _latest(self, states: DataFrame) -> DataFrame:
         values = [F.max_by(name, "batch_id").alias(name) for name in states.columns if name not in self.keys]
         return states.groupBy(*self.keys).agg(*values).select(*states.columns)
 
 
-def _appending(writer: DataFrameWriter) -> DataFrameWriter:
-    # Hadoop commits all task output that it finds under the attempt number, also what a killed job left there.
-    return writer.mode("append").option("mapreduce.job.application.attempt.id", random.SystemRandom().getrandbits(30))
+@dataclass(frozen=True)
+class FileSums:
+    """Sums over the files of a table that only grows, for which each of those files is read once.
+
+    An update writes the sums of the new files as a generation, with a list of the generations that add up to the
+    whole and of the files that they cover. Once there are ``compact_every``, it adds them up into its own.
+    """
+
+    spark: SparkSession
+    location: str
+    schema: str
+    summed: str
+    compact_every: int = 64
+
+    def read(self) -> DataFrame:
+        """The sums so far; a key may have several rows, which add up."""
+        return self._read(self._contents()["parts"])
+
+    def add(self, rows: DataFrame, amounts: Callable[[DataFrame], DataFrame]) -> None:
+        """Add the ``amounts`` of those Parquet files of ``rows`` that are not covered yet."""
+        contents = self._contents()
+        files = {"/".join(uri.split("/")[-2:]): unquote(uri) for uri in rows.inputFiles()}
+        if not (new := sorted(files.keys() - set(contents["files"]))):
+            return
+        if len(new) < len(files):
+            rows = self.spark.read.schema(rows.schema).parquet(*(files[name] for name in new))
+        added, parts = amounts(rows), contents["parts"]
+        if len(parts) >= self.compact_every:
+            added, parts = added.unionByName(self._read(parts)), []
+        with Generations(self.spark, self.location).next() as folder:
+            keys = added.drop(self.summed).columns
+            added.groupBy(*keys).agg(F.sum(self.summed).alias(self.summed)).write.parquet(folder)
+            contents = {"parts": [*parts, folder.rpartition("/")[2]], "files": contents["files"] + new}
+            filesystem.create(self.spark, f"{folder}/{_CONTENTS}", json.dumps(contents).encode())
+
+    def _contents(self) -> dict[str, list[str]]:
+        if folder := Generations(self.spark, self.location).current():
+            return json.loads(filesystem.read(self.spark, f"{folder}/{_CONTENTS}"))
+        return {"parts": [], "files": []}
+
+    def _read(self, parts: list[str]) -> DataFrame:
+        if not parts:
+            return empty_frame(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*(f"{self.location}/{part}" for part in parts))

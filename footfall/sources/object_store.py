@@ -1,48 +1,56 @@
 """Listing and fetching objects from within tasks.
 
-Spark's file sources list on one machine and skip empty files and names like ``_layout.html`` or ``.well-known``, all
-of which are ordinary assets and source files. These readers go through Arrow's file systems instead (local, S3, GCS,
-Azure, HDFS), which find their credentials in the executors' environment.
+Spark's file sources list on one machine, and skip empty files and names like ``_layout.html`` or ``.well-known``, all
+of which are ordinary logs, assets and source files. These readers do neither.
 """
 
-import io
-import re
+import os
 from collections.abc import Collection, Iterator
 from itertools import batched
-from os.path import abspath
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall import filesystem, tasks
 from footfall.primitives.frames import stack
-from footfall.workspace import materialize
+from footfall.tasks import Batches, map_batches
+from footfall.workspace import Store, materialize
 
-_ROWS_PER_BATCH = 10_000
-_ENTRY_COLUMNS = "key string, is_folder boolean, size_bytes bigint, last_modified timestamp_ntz"
+# A task lists this many folders beyond those it was given, and looks up this many files of a folder. It hands the rest
+# back, to be spread over all tasks.
+_FURTHER_FOLDERS = 256
+_FILES_PER_FOLDER = 10_000
+
+_FILE, _FOLDER, _NAME = "file", "folder", "name"
+_ENTRY_COLUMNS = "key string, kind string, size_bytes bigint, last_modified timestamp_ntz"
 _ENTRY_SCHEMA = pa.schema(
-    [("key", pa.string()), ("is_folder", pa.bool_()), ("size_bytes", pa.int64()), ("last_modified", pa.timestamp("us"))]
+    {"key": pa.string(), "kind": pa.string(), "size_bytes": pa.int64(), "last_modified": pa.timestamp("us")}
 )
+_ROWS_PER_BATCH = 10_000
 
 
-def list_objects(spark: SparkSession, root: str, skip_folders: Collection[str] = ()) -> DataFrame:
-    """``key``, ``size_bytes`` and ``last_modified`` of all objects under ``root``, a level of folders at a time."""
-    root = _portable(root)
+def list_objects(
+    spark: SparkSession, root: str, skip_folders: Collection[str] = (), store: Store = materialize
+) -> DataFrame:
+    """``key``, ``size_bytes`` and ``last_modified`` of all objects under ``root``, whatever their names.
 
-    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = _open(root)
-        for folder in _keys(batches):
-            found = system.get_file_info(fs.FileSelector(f"{base}/{folder}".rstrip("/")))
-            for entries in batched(found, _ROWS_PER_BATCH):
-                yield pa.RecordBatch.from_pylist([_describe(entry, base) for entry in entries], _ENTRY_SCHEMA)
+    A ``root`` that is a file has the empty key. The listing is kept by ``store``.
 
-    wanted = F.col("is_folder") & ~F.substring_index("key", "/", -1).isin(list(skip_folders))
-    folders, levels = spark.range(1).select(F.lit("").alias("key")), []
-    while not folders.isEmpty():
-        levels.append(materialize(_spread(folders).mapInArrow(list_folders, _ENTRY_COLUMNS)))
-        folders = levels[-1].where(wanted)
-    return stack(levels).where(~F.col("is_folder")).drop("is_folder")
+    Raises:
+        FileNotFoundError: If there is nothing at ``root``.
+    """
+    if not filesystem.exists(spark, root):
+        raise FileNotFoundError(f"There is nothing at {root}")
+    root, rounds = filesystem.qualified(spark, root), []
+    waiting = spark.range(1, numPartitions=1).select(F.lit("").alias("key"), F.lit(_NAME).alias("kind"))
+    while True:
+        rounds.append(store(map_batches(waiting, _explore, _ENTRY_COLUMNS, root, frozenset(skip_folders))))
+        waiting = rounds[-1].where(F.col("kind") != _FILE)
+        if waiting.isEmpty():
+            return stack(rounds).where(F.col("kind") == _FILE).drop("kind")
+        waiting = _spread(waiting)
 
 
 def read_listing(spark: SparkSession, root: str) -> DataFrame:
@@ -50,71 +58,101 @@ def read_listing(spark: SparkSession, root: str) -> DataFrame:
     return list_objects(spark, root).withColumnRenamed("key", "asset")
 
 
-def read_source_tree(spark: SparkSession, root: str) -> DataFrame:
-    """Checkouts laid out as ``<root>/<owner>/<repository>/...``, in the columns of the ``source_files`` table."""
-    root = _portable(root)
+def fetch_texts(objects: DataFrame, root: str) -> DataFrame:
+    """``key`` and the whole ``content`` of each of these objects; null for one that cannot be read."""
+    root = filesystem.qualified(objects.sparkSession, root)
+    return map_batches(_spread(objects.select("key")), _read_texts, "key string, content string", root)
 
-    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = _open(root)
-        for key in _keys(batches):
-            with system.open_input_stream(f"{base}/{key}", compression=None) as source:
-                yield pa.record_batch({"key": [key], "content": [source.read().decode(errors="replace")]})
 
+def read_source_tree(spark: SparkSession, root: str) -> DataFrame:
+    """Checkouts laid out as ``<root>/<owner>/<repository>/...``, in the columns of the ``source_files`` table."""
     parts = F.split("key", "/", 3)
-    keys = list_objects(spark, root, skip_folders=[".git"]).where(F.size(parts) == 3)
-    files = _spread(keys).mapInArrow(read_files, "key string, content string")
+    files = fetch_texts(list_objects(spark, root, skip_folders=[".git"]).where(F.size(parts) == 3), root)
     return files.select(
         parts[0].alias("repo_owner"), parts[1].alias("repository"), parts[2].alias("filepath"), "content"
     )
 
 
-def fetch_lines(files: DataFrame, root: str) -> DataFrame:
-    """``file_path`` and ``line`` of just the files named in ``files.file_path``; a missing file gives no rows."""
-    root = _portable(root)
-
-    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = _open(root)
-        for key in _keys(batches):
-            if ".." in key.split("/") or not system.get_file_info(f"{base}/{key}").is_file:
-                continue
-            with io.TextIOWrapper(system.open_input_stream(f"{base}/{key}"), "utf-8", errors="replace") as source:
-                for lines in batched(source, _ROWS_PER_BATCH):
-                    texts = [line.removesuffix("\n") for line in lines]
-                    yield pa.record_batch({"file_path": [key] * len(texts), "line": texts})
-
-    keys = files.select(F.col("file_path").alias("key"))
-    return _spread(keys).mapInArrow(read_files, "file_path string, line string")
-
-
-def fetch_all_lines(spark: SparkSession, root: str) -> DataFrame:
-    """``file_path`` and ``line`` of every file under ``root``, even if one machine could not hold their names."""
-    return fetch_lines(list_objects(spark, root).withColumnRenamed("key", "file_path"), root)
-
-
-def _portable(root: str) -> str:
-    """``root`` as Arrow understands it on any machine."""
-    return re.sub("^s3[an]:", "s3:", root) if re.match(r"\w+:/", root) else abspath(root)
+def joined(folder: str, key: str) -> str:
+    """The path of ``key`` within ``folder``; either may be empty."""
+    return f"{folder}/{key}" if folder and key else folder or key
 
 
-def _open(root: str) -> tuple[fs.FileSystem, str]:
-    system, base = fs.FileSystem.from_uri(root)
-    return system, base.rstrip("/")
+def compression_of(first_bytes: bytes) -> str | None:
+    """Arrow's name for the compression that a file starts like. A file's name says nothing reliable."""
+    signatures = {b"\x1f\x8b": "gzip", b"\x28\xb5\x2f\xfd": "zstd", b"\x04\x22\x4d\x18": "lz4"}
+    if first_bytes.startswith(b"BZh") and first_bytes[4:].startswith((b"1AY&SY", b"\x17rE8P\x90")):
+        return "bz2"
+    return next((name for signature, name in signatures.items() if first_bytes.startswith(signature)), None)
 
 
 def _spread(keys: DataFrame) -> DataFrame:
     """Keys are tiny but each stands for slow calls to the store, so they go to every core whatever their size."""
-    return keys.select("key").repartition(keys.sparkSession.sparkContext.defaultParallelism, "key")
+    return keys.repartition(keys.sparkSession.sparkContext.defaultParallelism, "key")
 
 
-def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[str]:
-    for batch in batches:
-        yield from batch["key"].to_pylist()
+def _explore(batches: Batches, root: str, skip_folders: frozenset[str]) -> Batches:
+    system, base = tasks.locate(root)
+    further = _FURTHER_FOLDERS
 
-
-def _describe(entry: fs.FileInfo, base: str) -> dict:
+    def entries(key: str, kind: str) -> Iterator[dict]:
+        nonlocal further
+        if kind == _NAME and (entry := _describe(key, system.get_file_info(joined(base, key))))["kind"] == _FILE:
+            yield entry
+            return
+        for entry in _children(system, base, key):
+            if entry["kind"] == _FOLDER and entry["key"].rpartition("/")[2] in skip_folders:
+                continue
+            if entry["kind"] == _FOLDER and further:
+                further -= 1
+                yield from entries(entry["key"], _FOLDER)
+            else:
+                yield entry
+
+    found = (entry for batch in batches for row in batch.to_pylist() for entry in entries(row["key"], row["kind"]))
+    for some in batched(found, _ROWS_PER_BATCH):
+        yield pa.RecordBatch.from_pylist(list(some), _ENTRY_SCHEMA)
+
+
+def _children(system: fs.FileSystem, base: str, folder: str) -> Iterator[dict]:
+    """Object stores list sizes and times along with the names. Mounted disks need a call per file for them."""
+    if not isinstance(system, fs.LocalFileSystem):
+        for found in system.get_file_info(fs.FileSelector(joined(base, folder))):
+            yield _describe(joined(folder, found.base_name), found)
+        return
+    with os.scandir(joined(base, folder)) as names:
+        for count, found in enumerate(name for name in names if not _is_checksum(name)):
+            key = joined(folder, found.name)
+            if found.is_dir() or count >= _FILES_PER_FOLDER:
+                yield {"key": key, "kind": _FOLDER if found.is_dir() else _NAME}
+            else:
+                yield _describe(key, system.get_file_info(found.path))
+
+
+def _is_checksum(found: os.DirEntry) -> bool:
+    """Whether this is the companion that Hadoop puts beside each file it writes to a disk, and not a file itself."""
+    if not (found.name.startswith(".") and found.name.endswith(".crc") and found.is_file()):
+        return False
+    with open(found.path, "rb") as content:
+        return content.read(4) == b"crc\x00"
+
+
+def _describe(key: str, found: fs.FileInfo) -> dict:
     return {
-        "key": entry.path.removeprefix(f"{base}/"),
-        "is_folder": entry.type == fs.FileType.Directory,
-        "size_bytes": entry.size,
-        "last_modified": None if entry.mtime_ns is None else entry.mtime_ns // 1000,
+        "key": key,
+        "kind": _FOLDER if found.type == fs.FileType.Directory else _FILE,
+        "size_bytes": found.size,
+        "last_modified": None if found.mtime_ns is None else found.mtime_ns // 1000,
     }
+
+
+def _read_texts(batches: Batches, root: str) -> Batches:
+    system, base = tasks.locate(root)
+    for key in (key for batch in batches for key in batch["key"].to_pylist()):
+        try:
+            with system.open_input_file(joined(base, key)) as source:
+                data = source.read()
+            content = pa.input_stream(pa.py_buffer(data), compression_of(data[:16])).read().decode(errors="replace")
+        except OSError:
+            content = None
+        yield pa.record_batch({"key": [key], "content": pa.array([content], pa.string())})

@@ -1,64 +1,189 @@
 """Folders of text files, such as access logs, as rows of lines.
 
-Every file at any depth is read as UTF-8, whatever its extension, and LF, CRLF and CR all end a line. As everywhere
-in Spark, compressed files are unpacked and names that start with ``_`` or ``.`` count as hidden.
+Every file at any depth is read as UTF-8, whatever its own or its folder's name, and LF, CRLF and CR all end a line.
+A file is unpacked if its first bytes say that it is compressed. Tasks list and read the files and Arrow splits the
+lines, so no machine has to know all names, and many small files cost little more than a few large ones.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import io
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from footfall import filesystem
-from footfall.functions.paths import percent_decoded
-from footfall.functions.text import without_prefix
-from footfall.functions.times import from_instant
+from footfall import filesystem, tasks
 from footfall.primitives.running import Running, with_running
+from footfall.sources.object_store import compression_of, fetch_texts, joined, list_objects
+from footfall.tasks import Batches, map_batches
 
+SPLIT_BYTES = 32 << 20
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_path`` (within the folder), ``file_modification_time`` and ``line``. A missing folder is an error."""
-    return _scan(spark, folder).select(*_line_columns(spark, folder))
-
-
-def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Like :func:`read_lines`, plus ``line_number``. That costs a shuffle, but large files are still split."""
-    lines = _scan(spark, folder).select(
-        *_line_columns(spark, folder),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("read_order"),
-    )
-    counter = Running(F.sum, F.lit(1))
-    numbered = with_running(lines, ["file_path"], "read_order", F.col("split"), line_number=counter)
-    return numbered.select("file_path", "file_modification_time", "line_number", "line")
-
+_SCAN_COLUMNS = (
+    "file_path string, file_modification_time timestamp_ntz, split bigint, error string, place bigint, line string"
+)
+_BLOCK_BYTES = 1 << 20
+_BYTES_PER_TASK = 256 << 20
+_OPEN_COST_BYTES = 64 << 10
 
-def read_whole_files(spark: SparkSession, location: str) -> DataFrame:
-    """``file_path`` and ``content`` of one file or of all in a folder, for formats that cannot be split."""
-    files = spark.read.text(location, wholetext=True, recursiveFileLookup=True)
-    return files.select(*_line_columns(spark, location)).select("file_path", F.col("line").alias("content"))
 
+def scan_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_path`` (within the folder), ``file_modification_time``, ``error`` and ``line``.
 
-def stream_lines(spark: SparkSession, folder: str, max_files_per_batch: int | None = None) -> DataFrame:
-    """Like :func:`read_lines`, as a stream that takes each new file once, oldest first."""
-    return file_stream(spark, max_files_per_batch).text(folder).select(*_line_columns(spark, folder))
+    A file that cannot be read to its end gives no line, but one row with its ``error``. A missing folder raises
+    ``FileNotFoundError``.
+    """
+    return _scan(spark, folder, SPLIT_BYTES).drop("split", "place")
 
 
-def file_stream(spark: SparkSession, max_files_per_batch: int | None = None) -> DataStreamReader:
-    """A reader for the files of any format that appear at any depth of a folder."""
-    reader = spark.readStream.option("recursiveFileLookup", True)
-    # By default Spark silently ignores files that are a week older than the newest one it has seen.
-    reader = reader.option("maxFileAge", "36500d")
-    return reader if max_files_per_batch is None else reader.option("maxFilesPerTrigger", max_files_per_batch)
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Like :func:`scan_lines` without ``error``, for work that must not go on past an unreadable file."""
+    return _or_fail(scan_lines(spark, folder))
 
 
-def _scan(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.text(folder, recursiveFileLookup=True)
+def read_numbered_lines(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """Like :func:`read_lines`, plus ``line_number``. That costs a shuffle, but large files are still split."""
+    lines, counter = _or_fail(_scan(spark, folder, split_bytes)), Running(F.sum, F.lit(1))
+    numbered = with_running(lines, ["file_path"], "place", F.col("split"), line_number=counter)
+    return numbered.select("file_path", "file_modification_time", "line_number", "line")
 
 
-def _line_columns(spark: SparkSession, folder: str) -> list[Column]:
-    path = percent_decoded(F.regexp_replace("_metadata.file_path", "^[^:/]+:(?://[^/]*)?", ""))
-    return [
-        without_prefix(path, f"{filesystem.absolute_path(spark, folder)}/").alias("file_path"),
-        from_instant(F.col("_metadata.file_modification_time")).alias("file_modification_time"),
-        F.col("value").alias("line"),
-    ]
+def read_whole_files(spark: SparkSession, location: str) -> DataFrame:
+    """``file_path`` and ``content`` of one file or of all in a folder, for formats that cannot be split.
+
+    Empty files, such as Spark's own markers, are left out.
+    """
+    files = list_objects(spark, location).where(~F.col("size_bytes").eqNullSafe(0))
+    return fetch_texts(files, location).withColumnRenamed("key", "file_path")
+
+
+def fetch_lines(files: DataFrame, root: str) -> DataFrame:
+    """``file_path`` and ``line`` of just the files in ``files.file_path``; a missing or unreadable one has no rows."""
+    within = files.where(~F.array_contains(F.split("file_path", "/"), ".."))
+    unknown = {"size_bytes": F.lit(None).cast("bigint"), "last_modified": F.lit(None).cast("timestamp_ntz")}
+    objects = within.select(F.col("file_path").alias("key")).withColumns(unknown)
+    return lines_of(objects, root).select("file_path", "line")
+
+
+def lines_of(objects: DataFrame, root: str) -> DataFrame:
+    """The lines of a table or stream of listed objects, as far as they can be read."""
+    scanned = _read(objects, root, objects.sparkSession.sparkContext.defaultParallelism, SPLIT_BYTES)
+    return scanned.where(F.isnull("error")).select("file_path", "file_modification_time", "line")
+
+
+def with_errors(objects: DataFrame, root: str) -> DataFrame:
+    """Add to listed objects the ``error`` that reading each would meet, or null."""
+    spark = objects.sparkSession
+    spread, schema = objects.repartition(spark.sparkContext.defaultParallelism, "key"), objects.schema.toDDL()
+    return map_batches(spread, _try_files, f"{schema}, error string", filesystem.qualified(spark, root))
+
+
+def _scan(spark: SparkSession, folder: str, split_bytes: int) -> DataFrame:
+    objects = list_objects(spark, folder)
+    cost = objects.agg(F.sum(F.zeroifnull("size_bytes") + _OPEN_COST_BYTES)).first()[0] or 0
+    partitions = max(cost // _BYTES_PER_TASK, min(cost // _BLOCK_BYTES + 1, spark.sparkContext.defaultParallelism))
+    return _read(objects, folder, partitions, split_bytes)
+
+
+def _read(objects: DataFrame, root: str, partitions: int, split_bytes: int) -> DataFrame:
+    """Cut the files into splits and deal those out. The last split of a file has no end, in case the file has grown."""
+    last = F.greatest(F.col("size_bytes") - 1, F.lit(0))
+    splits = objects.select("*", F.explode(F.sequence(F.lit(0), last, F.lit(split_bytes))).alias("start"))
+    end = F.col("start") + split_bytes
+    splits = splits.select("key", "last_modified", "start", F.when(end <= last, end).alias("end"))
+    root = filesystem.qualified(objects.sparkSession, root)
+    return map_batches(splits.repartition(partitions), _read_splits, _SCAN_COLUMNS, root)
+
+
+def _or_fail(scanned: DataFrame) -> DataFrame:
+    complaint = F.format_string("Cannot read %s: %s", "file_path", "error")
+    return scanned.where(F.isnull(F.assert_true(F.isnull("error"), complaint))).drop("error")
+
+
+def _try_files(batches: Batches, root: str) -> Batches:
+    system, base = tasks.locate(root)
+
+    def error_of(key: str) -> str | None:
+        try:
+            _open(system, joined(base, key), 0).close()
+        except OSError as error:
+            return str(error)
+
+    for batch in batches:
+        yield batch.append_column("error", pa.array(map(error_of, batch["key"].to_pylist()), pa.string()))
+
+
+def _read_splits(batches: Batches, root: str) -> Batches:
+    system, base = tasks.locate(root)
+
+    def blocks(splits: pa.RecordBatch) -> Iterator[tuple[int, str | None, int, str]]:
+        for row, (key, start, end) in enumerate(zip(*(splits[name].to_pylist() for name in ("key", "start", "end")))):
+            try:
+                source = _open(system, joined(base, key), start)
+            except OSError as error:
+                yield row, str(error), 0, ""
+                continue
+            with source:
+                place = 0
+                for text in _whole_lines(source, start, end):
+                    yield row, None, place, text
+                    place += len(text) + 1
+
+    for splits in batches:
+        for some in _gathered(blocks(splits)):
+            rows, errors, places, texts = zip(*some)
+            lines = pc.split_pattern(pa.array(texts), "\n")
+            block = lines.value_parent_indices().to_numpy()
+            error = pa.array(errors, pa.string()).take(block)
+            origin = splits.select(["key", "last_modified", "start"]).take(np.array(rows)[block])
+            place = (places - lines.offsets.to_numpy()[:-1])[block] + np.arange(len(block))
+            line = pc.if_else(error.is_null(), lines.flatten(), None)
+            names = ["file_path", "file_modification_time", "split", "error", "place", "line"]
+            yield pa.record_batch([*origin.columns, error, place, line], names)
+
+
+def _gathered(blocks: Iterable[tuple]) -> Iterator[list[tuple]]:
+    """The blocks of many small files together, so that they share the cost of a batch."""
+    held, size = [], 0
+    for block in blocks:
+        held.append(block)
+        size += len(block[-1])
+        if size >= _BLOCK_BYTES:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
+def _open(system: fs.FileSystem, path: str, start: int) -> io.BufferedIOBase:
+    """The content of a file, for the split at ``start``; a compressed file belongs to its first split alone.
+
+    Such a file is first read through, so that one which is cut short gives no line rather than some.
+    """
+    source = system.open_input_file(path)
+    if (compression := compression_of(source.read_at(16, 0))) is None:
+        source.seek(0)
+        return io.BufferedReader(source)
+    source.close()
+    if start:
+        return io.BytesIO()
+    with system.open_input_stream(path, compression) as trial:
+        while trial.read(_BLOCK_BYTES):
+            pass
+    return io.BufferedReader(system.open_input_stream(path, compression))
+
+
+def _whole_lines(source: io.BufferedIOBase, start: int, end: int | None) -> Iterator[str]:
+    """Blocks of the lines that begin within a split, parted by line feeds and without a final one."""
+    if start:
+        source.seek(start - 1)
+        source.readline()
+    left = end - source.tell() if end is not None and source.seekable() else float("inf")
+    while left > 0 and (block := source.read(min(left, _BLOCK_BYTES))):
+        if not block.endswith(b"\n"):
+            block += source.readline()
+        left -= len(block)
+        yield block.replace(b"\r\n", b"\n").replace(b"\r", b"\n").removesuffix(b"\n").decode(errors="replace")

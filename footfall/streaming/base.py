@@ -1,5 +1,8 @@
 """What the streaming jobs have in common."""
 
+import logging
+import threading
+import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import KW_ONLY, dataclass
@@ -16,8 +19,11 @@ from footfall.operators.requests import REQUEST_SCHEMA
 from footfall.primitives.hours import Hours, hour_number
 from footfall.settings import DEFAULTS, Settings
 from footfall.sinks.tables import DailyTable, UpsertTable
+from footfall.streaming.arrivals import LogFolder
 from footfall.workspace import cached
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class StreamJob(ABC):
@@ -43,9 +49,32 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The answer for everything that has been processed so far."""
 
-    def start(self, stream: DataFrame, interval: timedelta | None = None) -> StreamingQuery:
-        """Process what has arrived and stop or, with an ``interval``, keep looking for more."""
+    def set_up(self) -> None:
+        """Store what the job starts from, unless that is there already. This comes before every start."""
 
+    def start(self, source: DataFrame | LogFolder, interval: timedelta | None = None) -> StreamingQuery:
+        """Process what has arrived and stop or, with an ``interval``, keep looking for more."""
+        self.set_up()
+        if not isinstance(source, LogFolder):
+            return self._start(source, interval)
+        state = f"{self.output}/{self.name}"
+        source.look(state)
+        query = self._start(source.lines(state), interval)
+
+        def keep_looking() -> None:
+            time.sleep(interval / SECOND)
+            while query.isActive:
+                try:
+                    source.look(state)
+                except Exception:
+                    logger.exception("Could not look for new files in %s; trying again", source.folder)
+                time.sleep(interval / SECOND)
+
+        if interval is not None:
+            threading.Thread(target=keep_looking, name=f"{self.name}-arrivals", daemon=True).start()
+        return query
+
+    def _start(self, stream: DataFrame, interval: timedelta | None) -> StreamingQuery:
         def process(batch: DataFrame, batch_id: int) -> None:
             with cached(batch):
                 self.update(batch, batch_id)

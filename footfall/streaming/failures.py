@@ -1,14 +1,13 @@
 """Streams that follow failures."""
 
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from footfall.functions.times import HOUR, MINUTE, midnight
+from footfall.functions.times import HOUR, MINUTE, slot_start
 from footfall.operators import incidents
 from footfall.operators.failures import FAILURE_REPORT_SCHEMA, failure_counts, merge_failure_reports
 from footfall.operators.parsing import REQUEST_COLUMNS, accepted_lines
@@ -30,11 +29,10 @@ class FailureReport(StreamJob):
 
     earlier_report: DataFrame
 
-    def start(self, stream: DataFrame, interval: timedelta | None = None) -> StreamingQuery:
+    def set_up(self) -> None:
         """Before the first batch ever, store the earlier report."""
         if not self._report.exists():
             self._report.upsert(merge_failure_reports(self.earlier_report), batch_id=-1)
-        return super().start(stream, interval)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return failed_requests(accepted_lines(stream, self.settings.asset_filter)).select(*REQUEST_COLUMNS)
@@ -141,7 +139,7 @@ class ProbeBursts(StreamJob):
             return
         self._probes.add_missing(batch.distinct(), hours)
         arrived = _time_spans(batch, "ts", "ts")
-        with cached(self._bursts_near(arrived, hours.days()[0], batch_id)) as disturbed:
+        with cached(self._bursts_near(arrived, min(hours.numbers), batch_id)) as disturbed:
             spans = _time_spans(stack([arrived, disturbed.toDF(*arrived.columns)]), "since", "until")
             nearby = self._probes.read_hours(hours | Hours.of(disturbed, "burst_start", "burst_end"))
             within = lookup(nearby, spans, "client_ip").where(F.col("ts").between(F.col("since"), F.col("until")))
@@ -156,9 +154,10 @@ class ProbeBursts(StreamJob):
     def result(self) -> DataFrame:
         return self._bursts.read().where(F.col("path_count") >= self.min_paths).drop("absorbed")
 
-    def _bursts_near(self, spans: DataFrame, first_day: date, batch_id: int) -> DataFrame:
+    def _bursts_near(self, spans: DataFrame, first_hour: int, batch_id: int) -> DataFrame:
         start, end, quiet = F.col("burst_start"), F.col("burst_end"), F.lit(self.quiet)
-        recent = self._bursts.read(before_batch=batch_id, where=end > midnight(first_day) - quiet)
+        earliest = slot_start(F.lit(first_hour).cast("bigint"), HOUR)
+        recent = self._bursts.read(before_batch=batch_id, where=end > earliest - quiet)
         return (
             lookup(recent.where(~F.col("absorbed")), spans, "client_ip")
             .where((end + quiet > F.col("since")) & (start - quiet < F.col("until")))

@@ -3,10 +3,13 @@
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from footfall.functions.paths import folder
 from footfall.functions.times import day_of
 from footfall.operators.audits import creation_notices
 from footfall.operators.parsing import REQUEST_COLUMNS, classify_lines
@@ -22,17 +25,23 @@ logger = logging.getLogger(__name__)
 
 ACCEPTED = "accepted"
 
+# A batch with more folders than this is a backlog, and scans the one range that spans them all.
+_MOST_RANGES = 64
+
 LogStore = Callable[[DataFrame], DataFrame]
 """Gives ``file_path`` and ``line`` for a table of distinct ``file_path`` values."""
 
 
 def table_store(lines: DataFrame) -> LogStore:
-    """A log store that is a table of lines. Keys start with their date, so their range skips most of the table."""
+    """A log store that is a table of lines, of which only the key ranges of the announced folders are scanned."""
 
     def fetch(files: DataFrame) -> DataFrame:
-        first, last = files.agg(F.min("file_path"), F.max("file_path")).first()
-        in_range = lines.where(F.col("file_path").between(first, last)).select("file_path", "line")
-        return lookup(in_range, files.select("file_path"), "file_path", "left_semi")
+        span = F.min("file_path"), F.max("file_path")
+        ranges = files.groupBy(folder(F.col("file_path")).alias("folder")).agg(*span).drop("folder")
+        if len(ranges := ranges.take(_MOST_RANGES + 1)) > _MOST_RANGES:
+            ranges = files.agg(*span).collect()
+        in_range = reduce(or_, (F.col("file_path").between(*ends) for ends in ranges), F.lit(False))
+        return lookup(lines.where(in_range).select("file_path", "line"), files.select("file_path"), "file_path", "semi")
 
     return fetch
 
@@ -76,7 +85,7 @@ class NotifiedIngest(StreamJob):
         if count := files.count():
             location = self.location(f"missing-files/batch_id={batch_id}")
             write_table(files, location)
-            logger.warning("%d announced files are missing or empty, listed in %s", count, location)
+            logger.warning("%d announced files are missing, unreadable or empty, listed in %s", count, location)
 
     @property
     def _requests(self) -> DailyTable:

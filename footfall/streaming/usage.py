@@ -1,21 +1,19 @@
 """Streams that follow the use of assets."""
 
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from footfall import filesystem
 from footfall.functions.statuses import failed, succeeded
 from footfall.functions.times import DAY, SECOND, from_instant, to_instant
-from footfall.jobs.history import history_in
+from footfall.jobs.history import RequestHistory, history_in
 from footfall.operators.incidents import asset_status
 from footfall.operators.parsing import REQUEST_COLUMNS, accepted_lines
 from footfall.operators.requests import uses, with_name
 from footfall.operators.usage import known_asset_requests, only_listed
-from footfall.sinks.tables import DailyTable, SnapshotTable, UpsertTable
+from footfall.sinks.tables import SnapshotTable, UpsertTable
 from footfall.streaming.base import StreamJob
 
 
@@ -23,42 +21,35 @@ from footfall.streaming.base import StreamJob
 class IncrementalUsage(StreamJob):
     """Merge new log lines into the history under ``output`` and keep the listed assets' daily counts exact.
 
-    The counts of the days that a batch touches are computed again from the history, however old those days are.
+    The history stores daily counts beside its requests. A batch adds to them just the requests that it was the first
+    to bring, however old their days are.
     """
 
     name = "incremental-usage"
 
     inventory: DataFrame
 
-    def start(self, stream: DataFrame, interval: timedelta | None = None) -> StreamingQuery:
-        """Before the first batch ever, count the history that is already there."""
-        marker = self.location("_HISTORY_COUNTED")
-        if not filesystem.exists(self.spark, marker):
-            self.recount()
-            filesystem.create(self.spark, marker)
-        return super().start(stream, interval)
+    def set_up(self) -> None:
+        """Count the history that is already there."""
+        self._history.kept_counts()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return accepted_lines(stream, self.settings.asset_filter).select(*REQUEST_COLUMNS)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        self.recount(history_in(self.spark, self.output).merge(batch))
+        self._history.kept_counts(days=self._history.merge(batch))
 
-    def recount(self, days: list[date] | None = None) -> None:
-        """Count these days, or all, from the history."""
+    def result(self) -> DataFrame:
         counts = (
-            uses(history_in(self.spark, self.output).counts(days), self.settings.asset_filter)
+            uses(self._history.counts(), self.settings.asset_filter)
             .groupBy("day", F.col("name").alias("asset"))
             .agg(F.sum("request_count").alias("request_count"))
         )
-        self._usage.replace_days(only_listed(counts, self.inventory))
-
-    def result(self) -> DataFrame:
-        return self._usage.read()
+        return only_listed(counts, self.inventory).select("day", "asset", "request_count")
 
     @property
-    def _usage(self) -> DailyTable:
-        return self.daily_table("daily-usage", "day date, asset string, request_count bigint", time_column="day")
+    def _history(self) -> RequestHistory:
+        return history_in(self.spark, self.output)
 
 
 @dataclass(frozen=True)
@@ -74,12 +65,11 @@ class RevivedAssets(StreamJob):
     inventory: DataFrame
     history: DataFrame
 
-    def start(self, stream: DataFrame, interval: timedelta | None = None) -> StreamingQuery:
+    def set_up(self) -> None:
         """Before the first batch ever, store the dormant assets."""
         if not self._dormant.exists():
             used = uses(self.history.dropna(), self.settings.asset_filter).select(F.col("name").alias("asset"))
             self._dormant.replace(self.inventory.select("asset").join(used.distinct(), "asset", "left_anti"))
-        return super().start(stream, interval)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return accepted_lines(stream, self.settings.asset_filter).where(succeeded()).select(*REQUEST_COLUMNS)

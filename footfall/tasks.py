@@ -19,12 +19,11 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall import filesystem
+from footfall.filesystem import UNFINISHED
 from footfall.workspace import temporary_folder
 
 Batches = Iterator[pa.RecordBatch]
 
-UNFINISHED = ".unfinished"
-
 _WRITE_BUFFER_BYTES = 1 << 20
 _shipping = threading.Lock()
 _supplied_applications: set[str] = set()
@@ -76,4 +75,7 @@ def whole_file(location: str) -> Iterator[pa.NativeFile]:
     system.create_dir(path.rpartition("/")[0])
     with system.open_output_stream(attempt, compression=None, buffer_size=_WRITE_BUFFER_BYTES) as sink:
         yield sink
+    if system.type_name == "hdfs" and system.get_file_info(path).is_file:
+        # HDFS does not rename onto an existing file, so the earlier attempt's result is set aside.
+        system.move(path, f"{path}.{uuid.uuid4().hex}{UNFINISHED}")
     system.move(attempt, path)

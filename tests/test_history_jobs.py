@@ -3,7 +3,6 @@ from datetime import date
 import pytest
 
 from footfall.jobs import history
-from footfall.sinks.tables import DailyTable
 from footfall.sources.text_files import read_whole_files
 from tests.comparing import rows_of
 from tests.made_up import START, at, frame, requests_frame
@@ -36,7 +35,7 @@ def test_portions_and_their_order_do_not_matter(spark, stored, portions):
 def test_a_merge_changes_no_stored_file(spark, stored, tmp_path):
     stored.merge(requests_frame(spark, OLD + NEW[:1]))
     before = files_in(tmp_path)
-    assert stored.merge(requests_frame(spark, NEW)) == [START.date()]
+    assert stored.merge(requests_frame(spark, NEW)) == [(START.date() - date(1970, 1, 1)).days]
     after = files_in(tmp_path)
     assert before.items() <= after.items()
     assert {path.parent.name for path in after.keys() - before.keys()} == {"date=2025-03-30"}
@@ -57,10 +56,12 @@ def test_retiring_survives_a_stop_between_its_writes_and_can_be_repeated(spark,
 
     stored.merge(requests_frame(spark, OLD + NEW))
     stored.retire(before=date(2025, 3, 29))
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(DailyTable, "append", stop)
-        stored.retire(before=START.date())
-    assert stored.size() == 6
+    for step in ("footfall.sinks.tables.DailyTable.append", "footfall.filesystem.create"):
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(step, stop)
+            stored.retire(before=START.date())
+        stored.merge(requests_frame(spark, OLD))
+        assert stored.size() == 6
 
     for _ in range(2):
         stored.retire(before=START.date())
@@ -69,12 +70,17 @@ def test_retiring_survives_a_stop_between_its_writes_and_can_be_repeated(spark,
     assert rows_of(history.retention_summary(stored)) == [("a", 200, 1, 2, 2), ("a", 404, 1, 1, 0), ("b", 200, 0, 0, 1)]
 
 
-def test_a_late_request_for_an_archived_day_counts_if_it_cannot_be_a_repeat(spark, stored):
-    stored.merge(requests_frame(spark, OLD))
+def test_a_late_request_for_an_archived_day_counts_once_and_a_repeat_never(spark, stored):
+    stored.merge(requests_frame(spark, OLD + NEW))
     stored.retire(before=START.date())
-    late = ("GET", "never seen", at(days=-2), 200)
-    stored.merge(requests_frame(spark, [*OLD, late]))
-    assert rows_of(stored.read()) == [late]
+    late = [("GET", "a", at(hours=2, days=-2), 200), ("HEAD", *OLD[0][1:]), ("GET", "other", at(days=-9), 200)]
+    archive = [(date(2025, 3, 21), "other", 200, 1), (date(2025, 3, 28), "a", 200, 4), (date(2025, 3, 29), "a", 404, 1)]
+    for _ in range(2):
+        stored.merge(requests_frame(spark, OLD + late))
+        assert (rows_of(stored.archive()), rows_of(stored.read())) == (archive, NEW)
+    stored.retire(before=date(2026, 1, 1))
+    stored.merge(requests_frame(spark, OLD + late + NEW))
+    assert stored.size() == 9
 
 
 def test_an_export_can_be_imported_again(spark, tmp_path):

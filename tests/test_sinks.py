@@ -1,6 +1,6 @@
 import json
-from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,7 +9,7 @@ from footfall.operators.requests import REQUEST_SCHEMA
 from footfall.operators.usage import highest_first
 from footfall.primitives.hours import Hours
 from footfall.sinks import request_json, usage_json
-from footfall.sinks.tables import DailyTable, SnapshotTable, UpsertTable
+from footfall.sinks.tables import DailyTable, FileSums, SnapshotTable, UpsertTable
 from tests.comparing import rows_of
 from tests.made_up import START, at, frame, requests_frame, write_parquet
 
@@ -27,13 +27,31 @@ def test_a_failed_replacement_leaves_the_last_snapshot(spark, tmp_path):
     assert rows_of(table.read()) == [("a", 2)]
 
 
-def test_a_daily_table_reads_and_replaces_only_the_days_asked_for(spark, tmp_path):
+def test_a_daily_table_reads_only_the_days_asked_for(spark, tmp_path):
     table = DailyTable(spark, str(tmp_path), REQUEST_SCHEMA)
     rows = [("GET", "a", at(days=days), 200) for days in range(3)]
     table.append(requests_frame(spark, rows))
-    assert all("date=2025-03-31" in name for name in table.read([date(2025, 3, 31), date(1999, 1, 1)]).inputFiles())
-    table.replace_days(requests_frame(spark, [("GET", "b", START, 200)]))
-    assert rows_of(table.read()) == [*rows[1:], ("GET", "b", START, 200)]
+    last_of_march = table.read([20178, 0])
+    assert all("date=2025-03-31" in name for name in last_of_march.inputFiles())
+    assert rows_of(last_of_march) == rows[1:2]
+
+
+def test_the_files_of_a_day_are_sorted_by_hour(spark, tmp_path):
+    rows = [("GET", "a", at(hours=hour * 7 % 20), 200) for hour in range(20)]
+    DailyTable(spark, str(tmp_path), REQUEST_SCHEMA).append(requests_frame(spark, rows))
+    (file,) = tmp_path.rglob("*.parquet")
+    hours = pq.read_table(file)["hour"].to_pylist()
+    assert hours == sorted(hours)
+
+
+def test_sums_read_each_file_once_and_survive_compaction(spark, tmp_path):
+    sums, seen = FileSums(spark, f"{tmp_path}/sums", COUNTS, "n", compact_every=2), []
+    for number in range(1, 5):
+        frame(spark, COUNTS, [("all", number)]).coalesce(1).write.mode("append").parquet(f"{tmp_path}/the rows")
+        for _ in range(2):
+            sums.add(spark.read.parquet(f"{tmp_path}/the rows"), lambda rows: seen.extend(rows_of(rows)) or rows)
+    assert seen == [("all", number) for number in range(1, 5)]
+    assert rows_of(sums.read()) == [("all", 4), ("all", 6)]
 
 
 def test_task_output_of_a_killed_append_is_not_committed_by_the_next(spark, tmp_path):
@@ -91,6 +109,26 @@ def test_the_usage_document_is_one_ordered_json_file(spark, tmp_path, configure)
         assert members == sorted(("total", *member, place) for place, member in enumerate(expected, 1))
 
 
+def test_an_export_without_requests_is_an_empty_array(spark, tmp_path):
+    request_json.write_json_arrays(requests_frame(spark, [("GET", None, START, 200)]), str(tmp_path))
+    assert [json.loads(path.read_text()) for path in tmp_path.glob("part-*")] == [[]]
+
+
+def test_a_stop_leaves_the_earlier_document_whole(spark, tmp_path):
+    path = tmp_path / "total.json"
+    path.write_text('{"id": "earlier", "assetAccessCount": {\n  "a":1\n}}\n')
+    with pytest.raises(Exception, match="lost-part"):
+        filesystem.concatenate(spark, str(path), "{", [f"{tmp_path}/lost-part"], "}")
+    assert rows_of(usage_json.read_usage_document(spark, str(path))) == [("earlier", "a", 1, 1)]
+
+
+def test_scratch_tables_go_when_their_block_ends(spark):
+    with workspace.scratch_tables(spark) as store:
+        (file,) = store(spark.range(3).coalesce(1)).inputFiles()
+        assert filesystem.exists(spark, file)
+    assert not filesystem.exists(spark, file)
+
+
 def test_intermediate_results_lie_in_the_shared_folder(spark):
     files = workspace.materialize(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in name for name in files)

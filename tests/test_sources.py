@@ -1,12 +1,13 @@
 """The readers, on files that are made up and partly damaged on purpose."""
 
+import bz2
 import gzip
 import json
 import os
 from datetime import UTC, datetime
 
+import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import AnalysisException
 
 from footfall.sources import object_store, text_files
 from footfall.sources.json_history import history_elements
@@ -28,17 +29,50 @@ def test_lines_come_from_any_depth_extension_and_line_end(spark, tmp_path):
     ]
 
 
+def test_neither_a_name_hides_a_file_nor_does_it_say_how_it_is_packed(spark, tmp_path):
+    plain = ["x", "_y", ".z", "_late/w", ".old/v", "y.gz", ".not-a-checksum.crc"]
+    for name in plain:
+        write_file(tmp_path / name, name)
+    (tmp_path / "gzip.log").write_bytes(gzip.compress(b"gzip") + gzip.compress(b".log"))
+    (tmp_path / "bzip2").write_bytes(bz2.compress(b"bzip2\n"))
+    (tmp_path / "empty").touch()
+    (tmp_path / ".x.crc").write_bytes(b"crc\x00checksum")
+    lines = text_files.read_lines(spark, str(tmp_path)).select("file_path", "line")
+    assert rows_of(lines) == sorted((name, name) for name in [*plain, "gzip.log", "bzip2"])
+
+
+def test_an_unreadable_file_gives_its_error_and_not_even_its_first_lines(spark, tmp_path):
+    packed = gzip.compress("".join(f"{number}\n" for number in range(900_000)).encode(), 1)
+    (tmp_path / "cut").write_bytes(packed[: len(packed) // 2])
+    write_file(tmp_path / "whole", "line")
+    found = text_files.scan_lines(spark, str(tmp_path)).selectExpr("file_path", "error is not null", "line")
+    assert rows_of(found) == [("cut", True, None), ("whole", False, "line")]
+    with pytest.raises(Exception, match="Cannot read cut"):
+        text_files.read_lines(spark, str(tmp_path)).where("line = 'line'").collect()
+
+
+def test_a_flat_folder_and_a_wide_tree_are_listed_by_several_tasks(spark, tmp_path):
+    keys = [*(f"flat/{number}" for number in range(10_400)), *(f"wide/{number}/log" for number in range(300))]
+    for key in keys:
+        write_file(tmp_path / key, "x")
+    listing = object_store.list_objects(spark, str(tmp_path))
+    assert rows_of(listing.drop("last_modified")) == sorted((key, 2) for key in keys)
+    by_task = [pq.read_table(part)["key"].to_pylist() for part in listing.inputFiles()]
+    for top in ("flat", "wide"):
+        assert sum(any(key.startswith(top) for key in listed) for listed in by_task) > 2
+
+
 def test_a_missing_log_folder_is_an_error(spark, tmp_path):
-    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+    with pytest.raises(FileNotFoundError, match="typo"):
         text_files.read_lines(spark, str(tmp_path / "typo"))
 
 
-def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, configure):
-    configure({"spark.sql.files.maxPartitionBytes": "1000"})
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
+def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, line_end):
     delivered = START.replace(tzinfo=UTC).timestamp()
-    os.utime(write_file(tmp_path / "log", *map(str, range(1, 3001))), (delivered, delivered))
+    os.utime(write_file(tmp_path / "log", *map(str, range(1, 3001)), line_end=line_end), (delivered, delivered))
     expected = [("log", START, number, str(number)) for number in range(1, 3001)]
-    assert rows_of(text_files.read_numbered_lines(spark, str(tmp_path))) == expected
+    assert rows_of(text_files.read_numbered_lines(spark, str(tmp_path), split_bytes=997)) == expected
 
 
 def test_a_listing_has_every_object(spark, tmp_path):
@@ -62,7 +96,7 @@ def test_only_named_files_within_the_store_are_fetched(spark, tmp_path):
     for key in ("store/a/wanted", "store/a/other", "outside"):
         write_file(tmp_path / key, "1", "2\u2028", line_end="\r\n")
     names = frame(spark, "file_path string", [("a/wanted",), ("a/lost",), ("a",), ("../outside",)])
-    lines = object_store.fetch_lines(names, str(tmp_path / "store"))
+    lines = text_files.fetch_lines(names, str(tmp_path / "store"))
     assert rows_of(lines) == [("a/wanted", "1"), ("a/wanted", "2\u2028")]
 
 
