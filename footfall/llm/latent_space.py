@@ -5,6 +5,7 @@ slice of its rows from the texts, multiplies and forgets it. What is collected h
 vocabulary, whatever the size of the corpus.
 """
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -22,6 +23,7 @@ STRIDE = 16
 PASSAGE_WORDS = 2 * STRIDE
 
 _OVERSAMPLING = 16
+_FAN_IN = 8
 _ROWS_AT_ONCE = 256
 
 
@@ -142,7 +144,7 @@ def _nystrom_vectors(basis: np.ndarray, image: np.ndarray) -> np.ndarray:
 def _sum_over(
     corpus: DataFrame, vocabulary: np.ndarray, measure: Callable[[Passages], np.ndarray], shape: tuple[int, ...]
 ) -> np.ndarray:
-    """Add up an array over all slices of the corpus: first within each task, then in a tree."""
+    """Add up an array over all slices of the corpus: first within each task, then in a tree of fixed fan-in."""
 
     def task_sum(batches: Batches) -> Batches:
         total = np.zeros(shape)
@@ -152,5 +154,6 @@ def _sum_over(
             yield pa.record_batch({"total": [total.tobytes()]})
 
     totals = map_batches(corpus.select("text"), task_sum, "total binary").rdd
-    total = totals.treeAggregate(0.0, lambda so_far, row: so_far + np.frombuffer(row.total).reshape(shape), np.add)
+    depth = max(2, math.ceil(math.log(totals.getNumPartitions() + 1, _FAN_IN)))
+    total = totals.map(lambda row: np.frombuffer(row.total).reshape(shape)).treeAggregate(0.0, np.add, np.add, depth)
     return np.zeros(shape) + total
