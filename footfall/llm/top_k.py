@@ -21,8 +21,8 @@ from footfall.workspace import materialize
 
 Metric = Literal["inner_product", "euclidean"]
 
-# Below these squared norms, no score or distance of two vectors overflows.
-_MAX_SQUARED_NORM = {"long": 2.0**60, "double": 1e300}
+_MAX_SQUARED_NORM = 1e300
+_MAX_LONG = (1 << 63) - 1
 _REFINEMENT = 4
 _ROUNDING_MARGIN = 1e-9
 _CANDIDATES_AT_ONCE = 256
@@ -46,9 +46,9 @@ def top_k(
     negated squared distance, as an exact long if both tables hold integers. Ties go to the smaller id. Every block of
     queries meets every block of candidates in a task of its own, so neither table is broadcast.
 
-    A row takes no part if its id, its vector or a component is null, or if its norm is not finite or so large that
-    a score could overflow (2^30 for integers). Shorter vectors are padded with zeros. Of rows that share an id, that
-    with the least vector counts. A query has fewer than ``k`` rows if there are fewer candidates.
+    A row takes no part if its id, its vector or a component is null, or if its squared norm is not finite. A score
+    beyond the range of a long becomes ±(2^63 - 1). Shorter vectors are padded with zeros. Of rows that share an id,
+    that with the least vector counts. A query has fewer than ``k`` rows if there are fewer candidates.
     """
     if k < 1 or metric not in ("inner_product", "euclidean"):
         raise ValueError("k must be positive, and the metric inner_product or euclidean.")
@@ -82,7 +82,7 @@ def _usable(vectors: DataFrame, number: str) -> DataFrame:
     squared_norm = F.aggregate(F.col("embedding").cast("array<double>"), F.lit(0.0), lambda total, x: total + x * x)
     return (
         vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast(f"array<{number}>"))
-        .where(F.col("vec_id").isNotNull() & (squared_norm < _MAX_SQUARED_NORM[number]))
+        .where(F.col("vec_id").isNotNull() & (squared_norm < _MAX_SQUARED_NORM))
         .groupBy("vec_id")
         .agg(F.min("embedding").alias("embedding"))
     )
@@ -118,7 +118,8 @@ class _Block:
         components = embeddings.flatten().to_numpy()
         vectors = np.zeros((len(table), width), components.dtype)
         vectors[np.arange(width) < np.diff(list_bounds(embeddings))[:, None]] = components
-        return cls(table["vec_id"].to_numpy(), vectors, (vectors * vectors).sum(axis=1), segment_summaries(vectors))
+        norms = np.square(vectors, dtype=np.float64).sum(axis=1)
+        return cls(table["vec_id"].to_numpy(), vectors, norms, segment_summaries(vectors))
 
     def __getitem__(self, some: slice) -> "_Block":
         return _Block(self.ids[some], self.vectors[some], self.norms[some], [level[some] for level in self.summaries])
@@ -138,9 +139,7 @@ def _search_block(asked: pa.Table, offered: pa.Table, k: int, metric: Metric, ex
         some = candidates[start : start + step]
         start, step = start + step, min(2 * step, _CANDIDATES_AT_ONCE)
         rows, columns = _survivors(queries, some, to_beat, metric)
-        exact = _paired_products(queries.vectors, some.vectors, rows, columns)
-        if metric == "euclidean":
-            exact = 2 * exact - queries.norms[rows] - some.norms[columns]
+        exact = _scores(queries, some, rows, columns, metric)
         better = exact > to_beat[rows]
         if exclude_same_id:
             better &= queries.ids[rows] != some.ids[columns]
@@ -156,7 +155,7 @@ def _search_block(asked: pa.Table, offered: pa.Table, k: int, metric: Metric, ex
 
 def _survivors(queries: _Block, candidates: _Block, to_beat: np.ndarray, metric: Metric) -> tuple[np.ndarray, ...]:
     """The pairs of query and candidate whose bound leaves them a chance at every resolution."""
-    norms = queries.norms[:, None].astype(np.float64) + candidates.norms
+    norms = queries.norms[:, None] + candidates.norms
     needed = (to_beat[:, None] + norms) / 2 if metric == "euclidean" else to_beat[:, None]
     needed = needed - _ROUNDING_MARGIN * norms
     alive = np.ones(needed.shape, bool)
@@ -169,6 +168,18 @@ def _survivors(queries: _Block, candidates: _Block, to_beat: np.ndarray, metric:
     return np.nonzero(alive)
 
 
+def _scores(queries: _Block, candidates: _Block, rows: np.ndarray, columns: np.ndarray, metric: Metric) -> np.ndarray:
+    """The exact scores of these pairs. Integers so large that a score could overflow are multiplied unbounded."""
+    left, right = queries.vectors, candidates.vectors
+    may_overflow = left.dtype.kind == "i" and queries.norms.max(initial=0) + candidates.norms.max() > _MAX_LONG / 4
+    if may_overflow:
+        left, right = left.astype(object), right.astype(object)
+    scores = _paired_products(left, right, rows, columns)
+    if metric == "euclidean":
+        scores = 2 * scores - (left * left).sum(axis=1)[rows] - (right * right).sum(axis=1)[columns]
+    return scores.clip(-_MAX_LONG, _MAX_LONG).astype(np.int64) if may_overflow else scores
+
+
 def _paired_products(left: np.ndarray, right: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
     products, step = np.empty(len(rows), left.dtype), _COMPONENTS_AT_ONCE // left.shape[1] + 1
     for start in range(0, len(rows), step):

@@ -28,7 +28,9 @@ def test_the_sample_equals_brute_force(spark, sample_dir, sample_rows):
     assert sorted(map(tuple, found.collect())) == list(brute_force(asked, vectors, 5))
 
 
-@pytest.mark.parametrize(("metric", "kind"), [("inner_product", "long"), ("euclidean", "long"), ("euclidean", "double")])
+@pytest.mark.parametrize(
+    ("metric", "kind"), [("inner_product", "long"), ("euclidean", "long"), ("euclidean", "double")]
+)
 def test_ties_and_a_hot_vector_across_blocks(spark, metric, kind):
     matrix = np.random.default_rng(0).integers(-2, 3, (900, 9)).astype(kind)
     matrix[::3] = matrix[0]
@@ -68,6 +70,13 @@ def test_scores_beyond_the_precision_of_doubles_stay_exact(spark):
     assert top_k.top_k(table(spark, [(0, [big, 1])]), candidates, 1).collect() == [(0, 1, 29, big * big + 29)]
 
 
+def test_huge_vectors_take_part_and_only_a_score_that_overflows_saturates(spark):
+    huge, most = 1 << 61, (1 << 63) - 1
+    candidates = table(spark, [(1, [huge, -huge, 7]), (2, [huge, huge]), (3, [-huge]), (4, [1, 1])])
+    found = top_k.top_k(table(spark, [(0, [huge, huge, 1])]), candidates, 9).orderBy("rank")
+    assert [row[2:] for row in found.collect()] == [(2, most), (4, 2 * huge), (1, 7), (3, -most)]
+
+
 def test_empty_tables(spark):
     none, one = table(spark, []), table(spark, [(1, [1])])
     assert top_k.top_k(none, one, 3).collect() == top_k.top_k(one, none, 3).collect() == []
