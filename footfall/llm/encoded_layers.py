@@ -7,25 +7,25 @@ import lzma
 import re
 import unicodedata
 import zlib
+from array import array
 from bisect import bisect_right
 from collections import deque
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from hashlib import blake2b
-from typing import NamedTuple
 from urllib.parse import unquote_plus
 
 import zstandard
 
 # Characters that show nothing, and compatibility forms of ASCII: odd spaces, full-width and mathematical letters.
-_INVISIBLE = "\x00\xad\u200b-\u200f\u2060\ufeff"
+_INVISIBLE = "\\x00\xad\u200b-\u200f\u2060\ufeff"
 _LOOKALIKE = "\xa0\u2000-\u200a\u3000\uff01-\uff5e\U0001d400-\U0001d7ff"
 
 _URL_ESCAPE = re.compile(r"%[c-f][0-9a-f](?:%[89ab][0-9a-f]){1,3}|%[0-7][0-9a-f]|\+(?:(?=%3[ad])|(?<=%3[ad].))", re.I)
 _UNICODE_ESCAPE = re.compile(
     r"\\(?:u([0-9a-fA-F]{4})|U([0-9a-fA-F]{8})|x([0-9a-fA-F]{2})|u\{([0-9a-fA-F]{1,6})\}|[\\/\"'nrt])"
     r"|&(?:#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z]{2,8});"
-    f"|[{_INVISIBLE}{_LOOKALIKE}]"
+    f"|[{_INVISIBLE}]+|[{_LOOKALIKE}]"
 )
 # Sixteen characters are twelve bytes, the shortest secret. Lines of 64 or 76 characters continue on the next line.
 _BASE64_RUN = re.compile(r"(?:(?:[A-Za-z0-9+/]{76}|[A-Za-z0-9+/]{64})\r?\n)*[A-Za-z0-9+/_-]*={0,2}")
@@ -33,9 +33,7 @@ _BASE64_START = re.compile(r"[A-Za-z0-9+/_-]{16}")
 _HEX_RUN = re.compile(r"[0-9a-fA-F]{24,}")
 
 # A quick test, in RE2 syntax, that every text with a layer passes.
-MAY_HAVE_LAYERS = (
-    rf"%[0-9a-fA-F]{{2}}|\\|&#?\w+;|[A-Za-z0-9+/_-]{{16}}|[\x00{_INVISIBLE.removeprefix(chr(0))}{_LOOKALIKE}]"
-)
+MAY_HAVE_LAYERS = rf"%[0-9a-fA-F]{{2}}|\\|&#?\w+;|[A-Za-z0-9+/_-]{{16}}|[{_INVISIBLE}{_LOOKALIKE}]"
 
 # By name: how a compressed stream starts, and how to get at most so many bytes out of it.
 _COMPRESSIONS: dict[str, tuple[tuple[bytes, ...], Callable[[bytes, int], bytes]]] = {
@@ -48,13 +46,31 @@ _COMPRESSIONS: dict[str, tuple[tuple[bytes, ...], Callable[[bytes, int], bytes]]
 _NOT_COMPRESSED = (zlib.error, OSError, lzma.LZMAError, zstandard.ZstdError)
 
 
-class _Rewrite(NamedTuple):
-    """The characters ``start:end`` of a layer stand for ``outer_start:outer_end`` of the layer around it."""
+class _Rewrites:
+    """The stretches of a layer that differ from the layer around it, in order, and what each stands for there."""
+
+    def __init__(self, *only: int):
+        self.starts, self.ends, self.outer_starts, self.outer_ends = (array("q", only[at : at + 1]) for at in range(4))
+
+    def add(self, length: int, outer_start: int, outer_end: int) -> None:
+        start = outer_start - (self.outer_ends[-1] - self.ends[-1] if self.ends else 0)
+        self.starts.append(start)
+        self.ends.append(start + length)
+        self.outer_starts.append(outer_start)
+        self.outer_ends.append(outer_end)
+
+    def touch(self, start: int, end: int) -> bool:
+        return (begun := bisect_right(self.starts, end - 1)) > 0 and self.ends[begun - 1] > start
 
-    start: int
-    end: int
-    outer_start: int
-    outer_end: int
+    def outer_span(self, start: int, end: int) -> tuple[int, int]:
+        return self._of_character(start)[0], self._of_character(end - 1)[1]
+
+    def _of_character(self, place: int) -> tuple[int, int]:
+        if (last := bisect_right(self.starts, place) - 1) >= 0:
+            if place < self.ends[last]:
+                return self.outer_starts[last], self.outer_ends[last]
+            place += self.outer_ends[last] - self.ends[last]
+        return place, place + 1
 
 
 @dataclass(frozen=True)
@@ -64,78 +80,62 @@ class Layer:
     text: str
     encoding: str | None = None
     outer: "Layer | None" = None
-    rewrites: tuple[_Rewrite, ...] = ()
-
-    def encodings(self) -> list[str]:
-        """The encodings that lie over this layer, outermost first."""
-        return [layer.encoding for layer in self._decoded_layers()][::-1]
+    rewrites: _Rewrites | None = None
 
-    def origin(self, start: int, end: int) -> tuple[int, int]:
-        """The span of the original text that the characters ``start:end`` of this layer come from."""
-        for layer in self._decoded_layers():
-            start, end = layer._outer_span(start)[0], layer._outer_span(end - 1)[1]
-        return start, end
-
-    def _decoded_layers(self) -> Iterator["Layer"]:
-        layer = self
+    def origin(self, start: int, end: int) -> tuple[int, int, list[str]]:
+        """Where ``start:end`` of this layer lies in the original text, and under which encodings, outermost first."""
+        layer, encodings = self, []
         while layer.outer:
-            yield layer
-            layer = layer.outer
-
-    def _outer_span(self, place: int) -> tuple[int, int]:
-        if not (passed := bisect_right(self.rewrites, place, key=lambda rewrite: rewrite.start)):
-            return place, place + 1
-        last = self.rewrites[passed - 1]
-        if place < last.end:
-            return last.outer_start, last.outer_end
-        return last.outer_end + place - last.end, last.outer_end + place - last.end + 1
+            if layer.rewrites.touch(start, end):
+                encodings.append(layer.encoding)
+            (start, end), layer = layer.rewrites.outer_span(start, end), layer.outer
+        return start, end, encodings[::-1]
 
 
 def unwrap(text: str, budget: int) -> Iterator[tuple[Layer, bool]]:
     """Every layer of ``text``, from the text itself inwards, until no decoding gives anything new.
 
     A layer that was already met at the same place is skipped, which ends cycles. Once the decoded layers add up to
-    ``budget`` characters, as under a decompression bomb, further ones are not opened; they come with False.
+    ``budget`` bytes, as under a decompression bomb, further ones are not opened; they come with False.
     """
     waiting, seen = deque([Layer(text)]), set()
     while waiting:
         layer = waiting.popleft()
         yield layer, True
         for inner in _decodings(layer, budget):
-            identity = inner.origin(0, len(inner.text)), blake2b(_to_bytes(inner.text), digest_size=16).digest()
-            if not inner.text or identity in seen:
+            content = _to_bytes(inner.text)
+            identity = inner.origin(0, len(inner.text))[:2], blake2b(content, digest_size=16).digest()
+            if not content or identity in seen:
                 continue
             seen.add(identity)
-            if (size := len(_to_bytes(inner.text))) > budget:
+            if len(content) > budget:
                 yield inner, False
             else:
-                budget -= size
+                budget -= len(content)
                 waiting.append(inner)
 
 
 def _decodings(layer: Layer, budget: int) -> Iterator[Layer]:
-    yield from _unescaped(layer, "url", _URL_ESCAPE, lambda found: unquote_plus(found[0]))
-    yield from _unescaped(layer, "unicode", _UNICODE_ESCAPE, _unicode_value)
+    # One kind of escape at a time makes a chain of layers; trying both on each would make a grid.
+    unescaped = _unescaped(layer, "url", _URL_ESCAPE, lambda found: unquote_plus(found[0]))
+    if unescaped := unescaped or _unescaped(layer, "unicode", _UNICODE_ESCAPE, _unicode_value):
+        yield unescaped
     for encoding, start, end, content in _payloads(layer, budget):
         text = content.decode(errors="surrogateescape")
-        yield Layer(text, encoding, layer, (_Rewrite(0, len(text), start, end),))
+        yield Layer(text, encoding, layer, _Rewrites(0, len(text), start, end))
 
 
-def _unescaped(layer: Layer, encoding: str, escape: re.Pattern, value_of: Callable[[re.Match], str]) -> Iterator[Layer]:
-    """The whole layer with its escapes resolved, since a secret may be escaped only in part."""
-    rewrites, shrunk = [], 0
+def _unescaped(layer: Layer, encoding: str, escape: re.Pattern, value_of: Callable[[re.Match], str]) -> Layer | None:
+    """The whole layer with its escapes resolved, since a secret may be escaped only in part; None if it has none."""
+    rewrites = _Rewrites()
 
     def resolve(found: re.Match) -> str:
-        nonlocal shrunk
         if (value := value_of(found)) != found[0]:
-            start = found.start() - shrunk
-            rewrites.append(_Rewrite(start, start + len(value), *found.span()))
-            shrunk += len(found[0]) - len(value)
+            rewrites.add(len(value), *found.span())
         return value
 
     text = escape.sub(resolve, layer.text)
-    if rewrites:
-        yield Layer(text, encoding, layer, tuple(rewrites))
+    return Layer(text, encoding, layer, rewrites) if rewrites.starts else None
 
 
 def _unicode_value(found: re.Match) -> str:
@@ -147,7 +147,7 @@ def _unicode_value(found: re.Match) -> str:
         return {"n": "\n", "r": "\r", "t": "\t"}.get(escape[1], escape[1])
     if escape[0] == "&":
         return html.unescape(escape)
-    return "" if unicodedata.category(escape) in ("Cc", "Cf") else unicodedata.normalize("NFKC", escape)
+    return "" if unicodedata.category(escape[0]) in ("Cc", "Cf") else unicodedata.normalize("NFKC", escape)
 
 
 def _payloads(layer: Layer, budget: int) -> Iterator[tuple[str, int, int, bytes]]:

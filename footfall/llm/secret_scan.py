@@ -28,7 +28,7 @@ _RESULT = "secrets array<struct<kind string, start long, end long, layers array<
 def scan_secrets(
     documents: DataFrame, placeholder: str = "[SECRET]", spare_bytes: int = 16 << 20, growth: int = 64
 ) -> DataFrame:
-    """Add or replace ``secrets``, the ``kind``, ``start``, ``end`` and ``layers`` of each in ``text``, and ``redacted``.
+    """Add or replace ``secrets`` (``kind``, ``start``, ``end`` and ``layers`` of each in ``text``) and ``redacted``.
 
     ``redacted`` is the text with one ``placeholder`` for each stretch that secrets cover, or null if there are none.
 
@@ -60,9 +60,10 @@ def find_secrets(text: str, budget: int) -> list[tuple[str, int, int, list[str]]
     found = {}
     for layer, opened in unwrap(text, budget):
         for kind, start, end in _matches(layer.text) if opened else [(UNSCANNED, 0, len(layer.text))]:
-            found.setdefault((kind, *layer.origin(start, end)), layer)
+            start, end, encodings = layer.origin(start, end)
+            found.setdefault((kind, start, end), encodings or ([layer.encoding] if layer.outer else []))
     ordered = sorted(found, key=lambda span: (span[1], _ORDER[span[0]], span[2]))
-    return [(*span, found[span].encodings()) for span in ordered]
+    return [(*span, found[span]) for span in ordered]
 
 
 def _matches(text: str) -> Iterator[tuple[str, int, int]]:

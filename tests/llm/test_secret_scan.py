@@ -3,6 +3,7 @@ import bz2
 import gzip
 import hashlib
 import lzma
+import random
 import re
 import zlib
 from collections import Counter
@@ -68,7 +69,7 @@ def test_layers_may_be_nested_to_any_depth():
 
 def test_a_stream_that_unpacks_to_itself_ends(monkeypatch):
     monkeypatch.setitem(encoded_layers._COMPRESSIONS, "loop", ((b"loop",), lambda data, most: data))
-    layers = [layer.encodings() for layer, _ in encoded_layers.unwrap(in_base64("loop and loop"), 1 << 30)]
+    layers = [layer.origin(0, 1)[2] for layer, _ in encoded_layers.unwrap(in_base64("loop and loop"), 1 << 30)]
     assert ["base64"] in layers and max(map(len, layers)) <= 2 and ["base64", "loop"] not in layers
 
 
@@ -80,6 +81,11 @@ def test_a_bomb_is_reported_and_hides_nothing_beside_it():
     ]
 
 
+def test_large_binary_payloads_stay_within_the_budget():
+    for payload in (random.Random(0).randbytes(500_000), bytes(3_000_000)):
+        assert find_secrets(in_base64(payload), 64 * len(payload)) == []
+
+
 def assert_plain_secrets_match(found, texts):
     assert len(found) == len(texts)
     for row in found:
