@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.alignment import common_subsequence_weight
-from footfall.llm.arrays import bounds, portions, ranges, run_bounds, text_slices
+from footfall.llm.arrays import portions, ranges, run_bounds, text_slices
 from footfall.llm.frames import keyed_texts, whole_text, with_findings
 from footfall.llm.latent_space import PASSAGE_WORDS, Passages, fit_latent_space
 from footfall.llm.words import Words

@@ -55,6 +55,14 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+WARC_ROUND_TRIP_SQL = """
+SELECT page_id, payload_bytes, payload_digest, if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
+FROM (SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha256(coalesce(html, '')) AS payload_digest,
+             if(payload_bytes >= 100, nullif(min(page_id) OVER (PARTITION BY html), page_id), NULL) AS refers_to
+      FROM pages)
+"""
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, by a model that has not seen the quarter of them that is ``held_out``."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
@@ -71,11 +79,14 @@ def token_store_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: st
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every fiftieth vector, the five others with the highest inner product, on components in 256ths."""
+    """For every fiftieth vector, the five others with the highest inner product, on components in whole 256ths.
+
+    A vector takes no part if a component is null, not finite, or in 256ths too large for a long.
+    """
 
     def in_256ths(component: Column) -> Column:
         scaled = 256 * component.cast("double")
-        return F.when(F.abs(scaled) < 2.0**62, F.floor(scaled))
+        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled))
 
     embeddings = read_corpus_table(spark, data_dir, "embeddings")
     vectors = embeddings.select("vec_id", F.transform("embedding", in_256ths).alias("embedding"))
@@ -83,6 +94,19 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
 
 
+NEAREST_EMBEDDINGS_SQL = """
+WITH vectors AS (
+  SELECT vec_id, [floor(256 * x::DOUBLE)::BIGINT FOR x IN embedding] AS components FROM embeddings
+  WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)),
+scores AS (
+  SELECT q.vec_id AS query_id, c.vec_id,
+         coalesce(list_sum([pair[1] * pair[2] FOR pair IN list_zip(q.components, c.components)]), 0)::BIGINT AS score
+  FROM vectors q JOIN vectors c ON q.vec_id <> c.vec_id WHERE q.vec_id % 50 = 0)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
+FROM scores QUALIFY rank <= 5
+"""
+
+
 def piece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The SentencePiece ids of every document, and whether they decode to its text again."""
     return checked_piece_ids(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir)
@@ -111,6 +135,22 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
+REPEATED_PASSAGES_SQL = r"""
+WITH split AS (
+  SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents),
+places AS (SELECT doc_id, generate_subscripts(words, 1) AS place, unnest(words) AS word FROM split),
+windows AS (
+  SELECT *, if(count(*) OVER ahead = 35, string_agg(word, ' ') OVER ahead, NULL) AS passage FROM places
+  WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING)),
+judged AS (
+  SELECT doc_id, place, word, bool_or(repeated) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) AS removed
+  FROM (SELECT doc_id, place, word, count(passage) OVER (PARTITION BY passage) > 1 AS repeated FROM windows))
+SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+FROM (SELECT doc_id FROM documents) LEFT JOIN judged USING (doc_id) GROUP BY doc_id
+"""
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, whether it holds benchmark items, which ones, and the largest share of one that it holds."""
     documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")

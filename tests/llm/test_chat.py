@@ -15,7 +15,8 @@ def learned(row):
 
 
 def test_each_party_is_the_assistant_once(spark):
-    rows = [(1, 2, "bo", "Hi 😀"), (1, 0, "system", "Be kind"), (1, 1, "al", "Hello"), (1, 3, "cy", "Yo"), (1, 4, "bo", "Bye")]
+    rows = [(1, 2, "bo", "Hi 😀"), (1, 0, "system", "Be kind"), (1, 1, "al", "Hello")]
+    rows += [(1, 3, "cy", "Yo"), (1, 4, "bo", "Bye")]
     found = {row.perspective: row for row in rotate_perspectives(turns(spark, rows)).collect()}
     assert {name: learned(row) for name, row in found.items()} == {"al": ["Hello"], "bo": ["Hi 😀", "Bye"], "cy": ["Yo"]}
     assert found["bo"].text == (

@@ -84,7 +84,8 @@ def test_recall_of_reworded_items_against_checking_every_passage(spark, sample_t
 def test_the_answer_decides_a_loose_paraphrase(spark):
     question, answer = prose.text(26, "question"), prose.text(4, "answer")
     loose = prose.reworded(question, range(0, 26, 4), 1)
-    rows = [(1, f"{answer} because {loose}"), (2, loose), (3, answer), (4, " ".join(question.split()[::-1])), (5, question)]
+    backwards = " ".join(question.split()[::-1])
+    rows = [(1, f"{answer} because {loose}"), (2, loose), (3, answer), (4, backwards), (5, question)]
     found = flag_leaks(prose.documents(spark, rows), benchmark(spark, [(9, question, answer)]))
     assert leak_pairs(found) == {(1, 9), (5, 9)}
 

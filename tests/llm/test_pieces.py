@@ -44,7 +44,8 @@ def test_the_sample_gets_the_ids_of_the_library(spark, sample_dir, sample_texts,
 
 def test_awkward_texts_get_the_ids_of_the_library(spark, bpe):
     draw, library = random.Random(0), SentencePieceProcessor(model_proto=bpe)
-    parts = [*"aaeeinst    --==\n\r\t\x00é語😀\U0010ffff01", "<s>", SPACE, *map(library.id_to_piece, range(300, 32000, 997))]
+    parts = [*"aaeeinst    --==\n\r\t\x00é語😀\U0010ffff01", "<s>", SPACE]
+    parts += map(library.id_to_piece, range(300, 32000, 997))
     texts = ["".join(draw.choices(parts, k=draw.randint(1, 60))) for _ in range(1000)]
     texts += [sign * count + "x" for sign in " -=a" for count in (*range(1, 40), 126, 127, 128, 129)]
     texts += ["er" * 300_000, "many words " * 200_000]
@@ -83,7 +84,8 @@ def test_odd_rows(spark):
 def test_decoding_odd_ids(spark, bpe):
     library = SentencePieceProcessor(model_proto=bpe)
     sound = [[], [1, *library.encode(" two  spaces\n😀"), 2], [0], [library.piece_to_id("<0xFF>")], [1]]
-    rows = spark.createDataFrame([(ids, "old") for ids in [*sound, None, [None, -1, 32000]]], "ids array<int>, decoded string")
+    unsound = [None, [None, -1, 32000]]
+    rows = spark.createDataFrame([(ids, "old") for ids in sound + unsound], "ids array<int>, decoded string")
     found = [row.decoded for row in decode_pieces(rows, PieceModel(bpe)).collect()]
     assert found == [library.decode(ids) for ids in [*sound, [], [0, 0, 0]]]
 

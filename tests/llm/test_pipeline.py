@@ -39,7 +39,8 @@ def test_every_decision_reaches_the_ids(spark, corpus_dir, tokenizer_dir):
 
 
 @pytest.mark.parametrize(
-    ("name", "dropped"), [("language_id", [5, 6]), ("near_dedup", [1, 2]), ("decontamination", [3]), ("secret_scan", [])]
+    ("name", "dropped"),
+    [("language_id", [5, 6]), ("near_dedup", [1, 2]), ("decontamination", [3]), ("secret_scan", [])],
 )
 def test_a_stage_changes_only_what_it_decides_on(spark, corpus_dir, name, dropped):
     documents = spark.read.parquet(f"{corpus_dir}/documents.parquet")
