@@ -13,7 +13,7 @@ from footfall.llm.language import UNDETERMINED, identify_language, train_languag
 from footfall.llm.near_duplicates import drop_near_duplicates
 from footfall.llm.queries import checked_piece_ids, read_corpus_table
 from footfall.llm.secret_scan import scan_secrets
-from footfall.workspace import materialize
+from footfall.workspace import materialize, scratch_tables
 
 MIN_LANGUAGE_SCORE = 0.65
 
@@ -73,6 +73,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table; each result is written to the shared folder and read again."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    *cleaning, last = (stage for _, stage in STAGES)
+    with scratch_tables(spark) as store:
+        for stage in cleaning:
+            docs = store(stage(spark, docs, sf_dir))
+        return materialize(last(spark, docs, sf_dir))
