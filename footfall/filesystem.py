@@ -27,7 +27,7 @@ def exists(spark: SparkSession, location: str) -> bool:
 
 
 def children(spark: SparkSession, folder: str, hidden: bool = False) -> list[str]:
-    """The sorted names directly in ``folder``, or none if it is missing; with ``hidden``, also those that Spark skips."""
+    """The sorted names directly in ``folder``, if it exists; with ``hidden``, also those that Spark skips."""
     system, path = _resolve(spark, folder)
     if not system.exists(path):
         return []

@@ -96,9 +96,9 @@ class RequestHistory:
     def merge(self, requests: DataFrame) -> list[int]:
         """Add the requests that were never merged before, and return the days of all given ones, numbered from 1970.
 
-        Only their hours are read, and only new rows are written. On a retired day, the fingerprints tell a late request,
-        which adds 1 to the archive, from one that is read again. ``requests`` may be repeated, and is read more than
-        once.
+        Only their hours are read, and only new rows are written. On a retired day, the fingerprints tell a late
+        request, which adds 1 to the archive, from one that is read again. ``requests`` may be repeated, and is read
+        more than once.
         """
         hours = Hours.of(complete_rows(requests))
         if not (folder := self._generations.current()):

@@ -116,8 +116,8 @@ def _rendered(visits: DataFrame) -> DataFrame:
 
     def run(scopes: Column, statement: Column) -> Column:
         values = F.element_at(scopes, -1)
-        included = borrowing(values, statement, ~statement["extends"])
-        return F.array_append(scopes, F.when(statement["path"].isNull(), _assign(values, statement)).otherwise(included))
+        included = F.when(statement["path"].isNotNull(), borrowing(values, statement, ~statement["extends"]))
+        return F.array_append(scopes, included.otherwise(_assign(values, statement)))
 
     def at_tag(tag: Column, passed: Column) -> Column:
         own = F.get("scopes", passed)
@@ -126,7 +126,8 @@ def _rendered(visits: DataFrame) -> DataFrame:
 
     def call(statement: Column, place: Column) -> Column:
         given = F.get("scopes", F.when(statement["extends"], F.size("statements")).otherwise(place))
-        return F.when(statement["path"].isNotNull(), F.struct(statement["path"].alias("filepath"), given.alias("given")))
+        path = statement["path"]
+        return F.when(path.isNotNull(), F.struct(path.alias("filepath"), given.alias("given")))
 
     first = F.array("given").cast("array<map<string, string>>")
     return computed_once(visits.withColumn("scopes", F.aggregate("statements", first, run)), "scopes").select(

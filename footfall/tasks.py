@@ -54,7 +54,8 @@ def map_batches(rows: DataFrame, function: Callable[..., Batches], schema: str,
 
 def locate(location: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system and path of a location as :func:`footfall.filesystem.qualified` gives it."""
-    system, path = fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", location), safe="/:@"))
+    uri = f"file:{location}" if location.startswith("/") else re.sub("^s3[an]:", "s3:", location)
+    system, path = fs.FileSystem.from_uri(quote(uri, safe="/:@"))
     return system, path.rstrip("/")
 
 

@@ -104,7 +104,8 @@ def test_only_old_files_that_nothing_names_are_proposed_for_deletion(spark):
 def test_an_unused_asset_shows_up_with_the_environments_that_use_it(spark):
     served = [("live/a", START, 200), ("live/a?v=1", at(1), 304), ("staging/a", START, 404), ("a", START, 200)]
     served += [("staging/b%20c", START, 200), ("mirror/a", START, 200), ("live/used", START, 200)]
-    result = cleanup.other_environment_usage(gets(spark, *served), assets_frame(spark, "a", "b c"), ["live/", "staging/"])
+    unused = assets_frame(spark, "a", "b c")
+    result = cleanup.other_environment_usage(gets(spark, *served), unused, ["live/", "staging/"])
     assert rows_of(result) == [("a", "live/", 2, at(1)), ("b c", "staging/", 1, START)]
 
 
@@ -117,7 +118,8 @@ def test_one_declaration_makes_a_client_a_robot_but_not_all_unknown_clients(spar
         log_line("cidev/both", client="-"),
     ]
     downloads, inventory = records.downloads(lines_frame(spark, lines * 2)), assets_frame(spark, "only robots", "both")
-    assert rows_of(cleanup.robot_only_assets(downloads, gets(spark), inventory, "cidev/")) == [("only robots", 2, at(1))]
+    result = cleanup.robot_only_assets(downloads, gets(spark), inventory, "cidev/")
+    assert rows_of(result) == [("only robots", 2, at(1))]
 
 
 def test_a_stored_use_that_no_robot_explains_clears_an_asset(spark):
@@ -133,7 +135,8 @@ def test_a_stored_use_that_no_robot_explains_clears_an_asset(spark):
 def backtest(spark, days, uploads, rules):
     uses = uses_of(spark, *((asset, at(days=day), 200) for asset in days for day in days[asset]))
     listed = [(asset, at(days=uploads[asset]) if asset in uploads else None) for asset in days]
-    return rows_of(cleanup.idle_rule_backtest(uses, frame(spark, "asset string, last_modified timestamp_ntz", listed), rules))
+    inventory = frame(spark, "asset string, last_modified timestamp_ntz", listed)
+    return rows_of(cleanup.idle_rule_backtest(uses, inventory, rules))
 
 
 def test_an_idle_rule_breaks_every_use_after_its_first_long_pause(spark):

@@ -230,7 +230,7 @@ def test_traffic_breakdown(answer):
 
 def test_usage_spikes(answer):
     daily = {"even": [1] * 7 + [2] * 5 + [7, 8], "flat": [1] * 12 + [7, 8], "young": [1] * 12 + [50]}
-    history = [row for site in daily for day, uses in enumerate(daily[site]) for row in got(f"{site}/a", uses, days=day)]
+    history = [row for site in daily for day, n in enumerate(daily[site]) for row in got(f"{site}/a", n, days=day)]
     last = date(2025, 4, 12)
     assert answer(request_history=history) == [("even", last, 8, 1.5, 0.5), ("flat", last, 8, 1.0, 0.0)]
 
