@@ -6,6 +6,8 @@ import pytest
 
 @pytest.fixture(scope="session")
 def tokenizer_dir():
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.fail("Set TOKENIZER_DIR to the folder that holds the tokenizer files.", pytrace=False)
     return os.environ["TOKENIZER_DIR"]
 
 
