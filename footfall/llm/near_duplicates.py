@@ -17,6 +17,7 @@ from footfall.llm.alignment import are_similar
 from footfall.llm.arrays import binaries, raw_bytes, text_slices
 from footfall.llm.frames import broadcast_if_small, whole_text
 from footfall.llm.order_minhash import OrderMinHash
+from footfall.llm.private_shingles import count_private_shingles
 from footfall.llm.words import Words
 from footfall.primitives.frames import empty_frame
 from footfall.primitives.graphs import connected_components
@@ -38,8 +39,8 @@ def near_duplicate_classes(
     Two texts are near duplicates if ``1 - edit distance / longer length``, in words and regardless of case and
     punctuation, reaches ``similarity``. Every link is verified on the whole texts. A pair is a candidate if it shares
     a sketch that at most ``crowd`` different texts have. Commoner sketches may come from boilerplate, so a pair that
-    shares only those needs as many as texts with ``similarity`` of their shingles in common almost surely have. No
-    candidate is left out, however large its bucket.
+    shares only those is a candidate if it can also have ``similarity`` of its shingles in common. No candidate is left
+    out, however large its bucket.
 
     A null text is empty, and a text without words equals only its exact copies. Rows without an id take no part.
     Rows with the same id are one document, which is linked through each of its texts. Other columns are ignored.
@@ -83,14 +84,16 @@ def _duplicates(documents: DataFrame, similarity: float, sketcher: OrderMinHash,
         involved = broadcast_if_small(store(members.select("node").distinct()), _ID_ROW_BYTES)
         words = store(map_batches(rows.join(involved, "node", "left_semi"), _hash_words, "node long, words binary"))
 
-        classes, earlier_pairs = empty_frame(documents.sparkSession, "node long, root long"), float("inf")
-        while True:
-            members = store(_in_mixed_buckets(members, classes))
-            count, pairs = members.agg(F.count("*"), F.sum(F.col("outsiders").cast("double"))).first()
-            if not count or pairs <= _PAIRS_PER_MEMBER * count or pairs > earlier_pairs / 2:
-                break
-            links = _verified(_pairs_with_leaders(members), words, similarity)
-            classes, earlier_pairs = _components(classes.union(links), store), pairs
+        classes = empty_frame(documents.sparkSession, "node long, root long")
+        members = store(_in_mixed_buckets(members, classes))
+        if _excess_pairs(members):
+            members, classes = _follow_leaders(members, classes, words, similarity, store)
+        if not members.where("crowded").isEmpty():
+            crowded = _without_loners(members.where("crowded"), words, similarity, sketcher.shingle_words, crowd, store)
+            crowded, earlier_pairs = store(_in_mixed_buckets(crowded, classes)), float("inf")
+            while 0 < (pairs := _excess_pairs(crowded)) <= earlier_pairs / 2:
+                (crowded, classes), earlier_pairs = _follow_leaders(crowded, classes, words, similarity, store), pairs
+            members = members.where("NOT crowded").unionByName(crowded)
 
         links = _verified(_remaining_pairs(members, texts, similarity, agreements), words, similarity)
         copies = sketched.join(texts.select("fingerprint", F.col("node").alias("root")), "fingerprint")
@@ -132,21 +135,40 @@ def _bucket_members(texts: DataFrame, crowd: int, agreements: int) -> DataFrame:
         lookup(entries, sizes, "bucket")
         .select("bucket", "node", (F.col("count") > crowd).alias("crowded"), place.alias("place"))
         .where(~F.col("crowded") | (F.col("place") >= agreements))
-        .drop("place")
+        .select("bucket", "node", "crowded", F.lit(None).cast("struct<all long, shared long>").alias("shingles"))
     )
 
 
+def _excess_pairs(members: DataFrame) -> float:
+    """About how many pairs of different classes the buckets hold, or 0 if those are only a few per member."""
+    count, pairs = members.agg(F.count("*"), F.zeroifnull(F.sum(F.col("outsiders").cast("double")))).first()
+    return pairs if pairs > _PAIRS_PER_MEMBER * count else 0
+
+
+def _follow_leaders(
+    members: DataFrame, classes: DataFrame, words: DataFrame, similarity: float, store: Store
+) -> tuple[DataFrame, DataFrame]:
+    """Align each outsider with the one leader that it meets in most buckets; give the members left and the classes."""
+    meetings = members.where("root != main_root").groupBy("node", "leader").count()
+    pairs = meetings.groupBy("node").agg(F.min_by("leader", F.struct(-F.col("count"), "leader")).alias("other"))
+    classes = _components(classes.union(_verified(pairs, words, similarity)), store)
+    return store(_in_mixed_buckets(members, classes)), classes
+
+
 def _in_mixed_buckets(members: DataFrame, classes: DataFrame) -> DataFrame:
-    """The members of buckets that still hold several classes, with the largest class and how many are outside it."""
+    """The members of buckets that still hold several classes, with the largest class and how many are outside it.
+
+    The leader is that member of the largest class which is known to share most with other classes, or else the first.
+    """
     labelled = (
-        members.select("bucket", "node", "crowded")
+        members.select("bucket", "node", "crowded", "shingles")
         .join(classes, "node", "left")
         .withColumn("root", F.coalesce("root", "node"))
     )
     largest = F.min(F.struct((-F.col("size")).alias("order"), "root", "first"))
     buckets = (
         labelled.groupBy("bucket", "root")
-        .agg(F.count("*").alias("size"), F.min("node").alias("first"))
+        .agg(F.count("*").alias("size"), F.min(F.struct(-F.col("shingles.shared"), "node"))["node"].alias("first"))
         .groupBy("bucket")
         .agg(
             F.sum("size").alias("size"),
@@ -158,10 +180,23 @@ def _in_mixed_buckets(members: DataFrame, classes: DataFrame) -> DataFrame:
     return lookup(labelled, buckets.where("outsiders > 0"), "bucket")
 
 
-def _pairs_with_leaders(members: DataFrame) -> DataFrame:
-    """One pair per outsider: with the leader that it meets in most buckets."""
-    meetings = members.where("root != main_root").groupBy("node", "leader").count()
-    return meetings.groupBy("node").agg(F.min_by("leader", F.struct(-F.col("count"), "leader")).alias("other"))
+def _without_loners(
+    members: DataFrame, words: DataFrame, similarity: float, width: int, crowd: int, store: Store
+) -> DataFrame:
+    """Note how many ``shingles`` each member may share with other classes, and drop it if they are too few.
+
+    Pages that are mostly one template are such loners. Their sketches agree often, yet they need not be aligned.
+    """
+    texts = words.join(store(members.select("node", "root").distinct()), "node")
+    count = F.greatest(F.floor(F.length("words") / 4) - width + 1, F.lit(1))
+    measured = store(
+        texts.groupBy("node")
+        .agg(F.min(count).alias("all"), F.sum(count).alias("most"))
+        .join(count_private_shingles(texts, width, crowd), "node", "left")
+        .select("node", F.struct("all", (F.col("most") - F.zeroifnull("private")).alias("shared")).alias("shingles"))
+    )
+    hopeful = measured.where(F.col("shingles.shared") >= F.floor(F.col("shingles.all") * similarity))
+    return members.drop("shingles").join(hopeful, "node")
 
 
 def _remaining_pairs(members: DataFrame, texts: DataFrame, similarity: float, agreements: int) -> DataFrame:
@@ -173,10 +208,14 @@ def _remaining_pairs(members: DataFrame, texts: DataFrame, similarity: float, ag
     def each(count: str) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col(count) / _TILE_SIDE) - 1))
 
+    def may_reach(part: str, whole: str) -> Column:
+        return F.least(f"a.{part}", f"b.{part}") >= F.floor(F.greatest(f"a.{whole}", f"b.{whole}") * similarity)
+
+    agree = F.size(F.array_intersect("a.sketch", "b.sketch")) >= agreements
     described = members.join(texts, "node")
     outside = F.col("root") != F.col("main_root")
     sketch = F.when(F.col("crowded"), F.col("sketch")).alias("sketch")
-    member = F.struct("node", "root", "n_words", outside.alias("outside"), sketch)
+    member = F.struct("node", "root", "n_words", "shingles", outside.alias("outside"), sketch)
     outsiders = described.where(outside).select(
         "bucket", own("outsiders").alias("row"), each("size").alias("column"), member.alias("a")
     )
@@ -186,8 +225,8 @@ def _remaining_pairs(members: DataFrame, texts: DataFrame, similarity: float, ag
     return (
         outsiders.join(everyone, ["bucket", "row", "column"])
         .where("NOT b.outside OR a.root < b.root")
-        .where(F.least("a.n_words", "b.n_words") >= F.floor(F.greatest("a.n_words", "b.n_words") * similarity))
-        .where(F.isnull("a.sketch") | (F.size(F.array_intersect("a.sketch", "b.sketch")) >= agreements))
+        .where(may_reach("n_words", "n_words"))
+        .where(F.isnull("a.sketch") | (may_reach("shingles.shared", "shingles.all") & agree))
         .select(F.greatest("a.node", "b.node").alias("node"), F.least("a.node", "b.node").alias("other"))
         .distinct()
     )
@@ -199,15 +238,16 @@ def _verified(pairs: DataFrame, words: DataFrame, similarity: float) -> DataFram
 
 
 def _keep_similar(batches: Batches, similarity: float) -> Batches:
-    def sequences(packed: pa.Array) -> list[np.ndarray]:
-        data, edges = raw_bytes(packed)
-        return [data[start:stop].view(np.uint32) for start, stop in pairwise(edges.tolist())]
-
     for batch in batches:
-        pairs = list(zip(sequences(batch["words"]), sequences(batch["other_words"])))
+        pairs = list(zip(_sequences(batch["words"]), _sequences(batch["other_words"])))
         yield batch.select(["node", "other"]).filter(are_similar(pairs, similarity))
 
 
+def _sequences(packed: pa.Array) -> list[np.ndarray]:
+    data, edges = raw_bytes(packed)
+    return [data[start:stop].view(np.uint32) for start, stop in pairwise(edges.tolist())]
+
+
 def _components(links: DataFrame, store: Store) -> DataFrame:
     """Connected components; each task first turns its share of the links into stars, which saves most passes."""
     links = store(links.where("node != root"))

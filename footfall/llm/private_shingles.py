@@ -1,0 +1,57 @@
+"""How much of each text no other class of texts has, which bounds what it can have in common with any of them."""
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from footfall.llm.arrays import lists, mix, ranges, raw_bytes, run_bounds, text_portions
+from footfall.llm.words import window_hashes
+from footfall.tasks import Batches, map_batches
+
+_PARCEL_COLUMNS = "part long, shingle array<long>, node array<long>, root array<long>, common array<boolean>"
+_WORD_BYTES_PER_PART = 4 << 20
+
+
+def count_private_shingles(texts: DataFrame, width: int, crowd: int) -> DataFrame:
+    """``node`` and its number of ``private`` shingles: those that occur in its class alone, ``crowd`` times at most.
+
+    ``texts`` has ``node``, its class ``root`` and its ``words`` as packed 32-bit hashes. Texts without such a shingle
+    have no row. A task sends a shingle that it already knows not to be private only once, so none becomes a hot key.
+    """
+    parts = (texts.agg(F.sum(F.length("words"))).first()[0] or 0) // _WORD_BYTES_PER_PART + 1
+
+    def count(parcels: pa.Table) -> pa.Table:
+        shingle, node, root, common = (np.asarray(column.combine_chunks().flatten()) for column in parcels.columns[1:])
+        kept, common = _condense(shingle, root, common, crowd)
+        return pa.table(list(np.unique(node[kept[~common]], return_counts=True)), ["node", "private"])
+
+    parcels = map_batches(texts, _pack, _PARCEL_COLUMNS, width, crowd, parts)
+    counts = parcels.groupBy("part").applyInArrow(count, "node long, private long")
+    return counts.groupBy("node").agg(F.sum("private").alias("private"))
+
+
+def _pack(batches: Batches, width: int, crowd: int, parts: int) -> Batches:
+    for texts in (batch[some] for batch in batches for some in text_portions(batch["words"], _WORD_BYTES_PER_PART)):
+        data, edges = raw_bytes(texts["words"])
+        counts = np.maximum(np.diff(edges) // 4 - width + 1, 0)
+        shingle = window_hashes(mix(data.view(np.uint32)), width)[ranges(edges[:-1] // 4, counts)].view(np.int64)
+        node, root = (np.repeat(texts[name].to_numpy(), counts) for name in ("node", "root"))
+        kept, common = _condense(shingle, root, np.zeros(len(shingle), bool), crowd)
+        part = shingle[kept] % parts
+        order = np.argsort(part, kind="stable")
+        edges = run_bounds(part[order])
+        columns = [lists(pa.array(values[order]), edges) for values in (shingle[kept], node[kept], root[kept], common)]
+        yield pa.record_batch([part[order][edges[:-1]], *columns], ["part", "shingle", "node", "root", "common"])
+
+
+def _condense(shingle: np.ndarray, root: np.ndarray, common: np.ndarray, crowd: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places of all occurrences that may be private and of one for each other shingle, and which are the latter."""
+    order = np.argsort(shingle)
+    edges = run_bounds(shingle[order])
+    firsts, counts = edges[:-1], np.diff(edges)
+    foreign = common[order] | (root[order] != np.repeat(root[order[firsts]], counts))
+    common = np.repeat(np.logical_or.reduceat(foreign, firsts) | (counts > crowd), counts)
+    kept = ~common
+    kept[firsts] = True
+    return order[kept], common[kept]

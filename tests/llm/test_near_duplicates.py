@@ -13,6 +13,7 @@ from footfall.llm.alignment import are_similar
 from footfall.llm.arrays import mix
 from footfall.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from footfall.llm.order_minhash import OrderMinHash
+from footfall.llm.private_shingles import count_private_shingles
 from tests.llm import prose
 
 
@@ -108,8 +109,9 @@ def test_large_groups_and_boilerplate_cost_few_alignments(spark, monkeypatch):
     base = f"{prose.text(120, 0.5)} {footer}"
     rows = [(n, f"{prose.text(80, n)} {footer}") for n in range(1000)]
     rows += [(n, prose.reworded(base, draw.sample(range(180), 2), n)) for n in range(1000, 2000)]
+    rows += [(-n, f"{prose.text(150, 'template')} {prose.text(50, n + 0.25)}") for n in range(1, 500)]
     found = dict(near_duplicate_classes(prose.documents(spark, rows)).collect())
-    assert found == {n: min(n, 1000) for n in range(2000)}
+    assert found == {n: min(n, 1000) for n in range(-499, 2000)}
     assert sum(aligned) < 2 * len(rows)
 
 
@@ -122,6 +124,14 @@ def test_tiles_find_the_links_that_no_leader_has(spark, monkeypatch):
     assert dict(found) == {n: n % 30 for n in range(60)}
 
 
+def test_private_shingles_are_those_of_one_class_and_few_texts(spark):
+    texts = [(1, 1, [1, 2, 3, 4]), (2, 1, [1, 2, 9]), (3, 3, [3, 4, 5]), (4, 4, [7, 7, 7, 7, 7]), (5, 5, [8])]
+    rows = [(node, root, np.array(words, np.uint32).tobytes()) for node, root, words in texts]
+    table = spark.createDataFrame(rows, "node long, root long, words binary")
+    for partitions in (1, 5):
+        assert dict(count_private_shingles(table.repartition(partitions), 2, 3).collect()) == {1: 2, 2: 2, 3: 1}
+
+
 def test_dropping_keeps_one_whole_row_of_each_class(spark):
     rows = [(2, "a b c"), (2, "a b c"), (3, "A B C"), (4, None), (None, "a b c")]
     kept = drop_near_duplicates(prose.documents(spark, rows, "node", "row", "count"))
