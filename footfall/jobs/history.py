@@ -73,17 +73,18 @@ class RequestHistory:
         folded = self.spark.read.schema(_ARCHIVE_SCHEMA).parquet(f"{folder}/archive")
         return _summed(folded.unionByName(_as_counts(self._late(folder).read())))
 
-    def kept_counts(self, days: Collection[int] | None = None) -> DataFrame:
-        """The requests that are not retired, in the columns of the archive; rows with the same key add up.
+    def kept_counts(self) -> DataFrame:
+        """The requests that are not retired, in the columns of the archive; rows with the same key add up."""
+        folder = self._generations.current()
+        return self._daily_counts(folder).read(self.read()) if folder else _as_counts(self.read())
+
+    def store_counts(self, days: Collection[int] | None = None) -> DataFrame:
+        """Store the counts of the new files of these days, or of all, so that nobody need read those files for them.
 
-        These counts are stored, and only files that are new since the last call are read for them. With ``days``,
-        new files are looked for on those days alone.
+        Without ``days``, what is returned equals :meth:`kept_counts`.
         """
-        if not (folder := self._generations.current()):
-            return _as_counts(self.read())
-        stored = FileSums(self.spark, f"{folder}/counts", _ARCHIVE_SCHEMA, "request_count")
-        stored.add(self._requests(folder).read(days), _as_counts)
-        return stored.read()
+        folder = self._generations.current()
+        return self._daily_counts(folder).update(self._requests(folder).read(days)) if folder else self.kept_counts()
 
     def counts(self) -> DataFrame:
         """Everything ever merged, in the columns of the archive; rows with the same key add up."""
@@ -137,6 +138,9 @@ class RequestHistory:
     def _requests(self, generation: str) -> DailyTable:
         return DailyTable(self.spark, f"{generation}/requests", REQUEST_SCHEMA)
 
+    def _daily_counts(self, generation: str) -> FileSums:
+        return FileSums(self.spark, f"{generation}/counts", _ARCHIVE_SCHEMA, "request_count", _as_counts)
+
     def _late(self, generation: str) -> DailyTable:
         return DailyTable(self.spark, f"{generation}/late", REQUEST_SCHEMA)
 

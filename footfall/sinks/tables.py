@@ -211,35 +211,44 @@ class FileSums:
     """Sums over the files of a table that only grows, for which each of those files is read once.
 
     An update writes the sums of the new files as a generation, with a list of the generations that add up to the
-    whole and of the files that they cover. Once there are ``compact_every``, it adds them up into its own.
+    whole and of the files that they cover. Once there are ``compact_every``, it adds them up into its own. A key
+    may therefore have several rows, which add up.
     """
 
     spark: SparkSession
     location: str
     schema: str
     summed: str
+    amounts: Callable[[DataFrame], DataFrame]
     compact_every: int = 64
 
-    def read(self) -> DataFrame:
-        """The sums so far; a key may have several rows, which add up."""
-        return self._read(self._contents()["parts"])
+    def read(self, rows: DataFrame) -> DataFrame:
+        """The stored sums, plus the ``amounts`` of the Parquet files of ``rows`` that those do not cover."""
+        contents = self._contents()
+        return self._read(contents["parts"]).unionByName(self._uncovered(rows, contents["files"])[1])
 
-    def add(self, rows: DataFrame, amounts: Callable[[DataFrame], DataFrame]) -> None:
-        """Add the ``amounts`` of those Parquet files of ``rows`` that are not covered yet."""
+    def update(self, rows: DataFrame) -> DataFrame:
+        """Store what :meth:`read` would have to compute, and return the stored sums."""
         contents = self._contents()
-        files = {"/".join(uri.split("/")[-2:]): unquote(uri) for uri in rows.inputFiles()}
-        if not (new := sorted(files.keys() - set(contents["files"]))):
-            return
-        if len(new) < len(files):
-            rows = self.spark.read.schema(rows.schema).parquet(*(files[name] for name in new))
-        added, parts = amounts(rows), contents["parts"]
+        parts, (new, added) = contents["parts"], self._uncovered(rows, contents["files"])
+        if not new:
+            return self._read(parts)
         if len(parts) >= self.compact_every:
             added, parts = added.unionByName(self._read(parts)), []
         with Generations(self.spark, self.location).next() as folder:
-            keys = added.drop(self.summed).columns
+            keys, parts = added.drop(self.summed).columns, [*parts, folder.rpartition("/")[2]]
             added.groupBy(*keys).agg(F.sum(self.summed).alias(self.summed)).write.parquet(folder)
-            contents = {"parts": [*parts, folder.rpartition("/")[2]], "files": contents["files"] + new}
+            contents = {"parts": parts, "files": contents["files"] + new}
             filesystem.create(self.spark, f"{folder}/{_CONTENTS}", json.dumps(contents).encode())
+        return self._read(parts)
+
+    def _uncovered(self, rows: DataFrame, covered: list[str]) -> tuple[list[str], DataFrame]:
+        files = {"/".join(uri.split("/")[-2:]): unquote(uri) for uri in rows.inputFiles()}
+        if not (new := sorted(files.keys() - set(covered))):
+            return new, empty_frame(self.spark, self.schema)
+        if len(new) < len(files):
+            rows = self.spark.read.schema(rows.schema).parquet(*(files[name] for name in new))
+        return new, self.amounts(rows)
 
     def _contents(self) -> dict[str, list[str]]:
         if folder := Generations(self.spark, self.location).current():

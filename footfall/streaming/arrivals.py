@@ -1,5 +1,7 @@
 """How streams learn of new files."""
 
+import threading
+from collections import defaultdict
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +17,9 @@ from footfall.workspace import scratch_tables
 _ARRIVED_FILES = "arrived-files"
 _ARRIVAL_SCHEMA = "key string, size_bytes bigint, last_modified timestamp_ntz"
 
+# A stream that was just stopped may still be looking when it is started again.
+_looking: defaultdict[str, threading.Lock] = defaultdict(threading.Lock)
+
 
 @dataclass(frozen=True)
 class LogFolder:
@@ -31,7 +36,7 @@ class LogFolder:
     def look(self, state: str) -> None:
         """Record the files that have arrived since the last look, for the stream that keeps its tables in ``state``."""
         arrived = f"{state}/{_ARRIVED_FILES}"
-        with scratch_tables(self.spark) as store:
+        with _looking[state], scratch_tables(self.spark) as store:
             new = list_objects(self.spark, self.folder, store=store)
             if known := filesystem.exists(self.spark, arrived):
                 new = new.join(self.spark.read.schema(_ARRIVAL_SCHEMA).parquet(arrived), "key", "left_anti")

@@ -31,13 +31,13 @@ class IncrementalUsage(StreamJob):
 
     def set_up(self) -> None:
         """Count the history that is already there."""
-        self._history.kept_counts()
+        self._history.store_counts()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return accepted_lines(stream, self.settings.asset_filter).select(*REQUEST_COLUMNS)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        self._history.kept_counts(days=self._history.merge(batch))
+        self._history.store_counts(days=self._history.merge(batch))
 
     def result(self) -> DataFrame:
         counts = (

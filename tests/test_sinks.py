@@ -45,13 +45,14 @@ def test_the_files_of_a_day_are_sorted_by_hour(spark, tmp_path):
 
 
 def test_sums_read_each_file_once_and_survive_compaction(spark, tmp_path):
-    sums, seen = FileSums(spark, f"{tmp_path}/sums", COUNTS, "n", compact_every=2), []
-    for number in range(1, 5):
-        frame(spark, COUNTS, [("all", number)]).coalesce(1).write.mode("append").parquet(f"{tmp_path}/the rows")
-        for _ in range(2):
-            sums.add(spark.read.parquet(f"{tmp_path}/the rows"), lambda rows: seen.extend(rows_of(rows)) or rows)
-    assert seen == [("all", number) for number in range(1, 5)]
-    assert rows_of(sums.read()) == [("all", 4), ("all", 6)]
+    seen, table = [], f"{tmp_path}/the rows"
+    sums = FileSums(spark, f"{tmp_path}/sums", COUNTS, "n", lambda rows: seen.extend(rows_of(rows)) or rows, 2)
+    for number in range(1, 6):
+        frame(spark, COUNTS, [("all", number)]).coalesce(1).write.mode("append").parquet(table)
+        for _ in range(2 if number < 5 else 0):
+            sums.update(spark.read.parquet(table))
+    assert rows_of(sums.read(spark.read.parquet(table))) == [("all", 4), ("all", 5), ("all", 6)]
+    assert seen == [("all", number) for number in range(1, 6)]
 
 
 def test_task_output_of_a_killed_append_is_not_committed_by_the_next(spark, tmp_path):
