@@ -3,7 +3,6 @@
 import inspect
 import json
 import logging
-import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, fields
@@ -18,7 +17,7 @@ from footfall.operators.failures import FAILURE_REPORT_SCHEMA
 from footfall.operators.inventory import build_inventory
 from footfall.plans.catalog import all_queries
 from footfall.primitives.frames import empty_frame
-from footfall.session import build_session, local_session
+from footfall.session import command_line_session
 from footfall.settings import DEFAULTS, Settings
 from footfall.sources import object_store, text_files
 from footfall.sources.tables import SCHEMAS, table_location
@@ -57,7 +56,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("footfall").setLevel(logging.INFO)
-    spark = _session()
+    spark = command_line_session()
     try:
         _require_inputs(spark, arguments)
         arguments.action(spark, arguments)
@@ -65,13 +64,6 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.exit(1, f"footfall: error: {error}\n")
 
 
-def _session() -> SparkSession:
-    """Under ``spark-submit``, a session on the master that it names; otherwise one on this machine."""
-    if active := SparkSession.getActiveSession():
-        return active
-    return build_session() if "PYSPARK_GATEWAY_PORT" in os.environ else local_session(os.cpu_count())
-
-
 def _require_inputs(spark: SparkSession, arguments: Namespace) -> None:
     given = vars(arguments)
     if given.get("allow_missing"):

@@ -3,6 +3,7 @@
 The library runs in any session and changes none of its settings; these are merely the ones it is tuned for.
 """
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -44,3 +45,10 @@ def local_session(cores: int, overrides: Mapping[str, str] | None = None) -> Spa
         "spark.ui.showConsoleProgress": "false",
     }
     return build_session({**local, **(overrides or {})})
+
+
+def command_line_session() -> SparkSession:
+    """Under ``spark-submit``, a session on the master that it names; otherwise one on this machine."""
+    if active := SparkSession.getActiveSession():
+        return active
+    return build_session() if "PYSPARK_GATEWAY_PORT" in os.environ else local_session(os.cpu_count())
