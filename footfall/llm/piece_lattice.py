@@ -55,29 +55,41 @@ def _edges(words: DataFrame, model: PieceModel) -> DataFrame:
 
 
 def _viterbi(edges: Column, model: PieceModel) -> Column:
-    """Fold edges that come by their end into the cheapest path to each place; return the ids of the last.
+    """The ids along the cheapest path through edges that come by their end; in a tie, the longer last piece wins.
 
-    Of equally cheap paths, that with the longer last piece wins.
+    The fold holds the ``best`` step into each place so far, and the best ``offer`` yet for the next place.
     """
 
-    def path(cost: Column, start: Column, ids: Column) -> Column:
-        return F.struct(cost.alias("cost"), start.alias("start"), ids.alias("ids"))
-
     def added(cost: Column, edge: Column) -> Column:
         if not model.is_bpe:
             return cost + edge["cost"]
-        merges = F.transform(edge["cost"], lambda key: key + edge["start"].cast("long") * PLACE_UNIT)
-        return F.when(F.size(edge["cost"]) == 0, cost).otherwise(F.sort_array(F.concat(cost, merges)))
-
-    def relax(best: Column, edge: Column) -> Column:
-        before = F.get(best, edge["start"])
-        offer = path(added(before["cost"], edge), edge["start"], F.concat(before["ids"], F.array(edge["id"])))
-        return F.concat(F.slice(best, 1, edge["stop"]), F.array(F.least(F.get(best, edge["stop"]), offer)))
-
-    nothing = F.array(F.lit(_END_OF_TIME)) if model.is_bpe else F.lit(0.0)
-    kind = f"array<struct<cost {'array<long>' if model.is_bpe else 'double'}, start int, ids array<int>>>"
-    origin = F.array(path(nothing, F.lit(0), F.array())).cast(kind)
-    return F.aggregate(edges, origin, relax, lambda best: F.element_at(best, -1)["ids"])
+        shift = edge["start"].cast("long") * PLACE_UNIT
+        merges = F.aggregate(edge["cost"], cost, lambda so_far, key: F.array_append(so_far, key + shift))
+        return F.when(F.size(edge["cost"]) == 0, cost).otherwise(F.sort_array(merges))
+
+    def relax(state: Column, edge: Column) -> Column:
+        best = state["best"]
+        step = F.struct(added(F.get(best, edge["start"])["cost"], edge).alias("cost"), edge["start"], edge["id"])
+        offer = F.least(state["offer"], step)
+        # The edge of a single character is the last into its place.
+        settled = F.struct(F.array_append(best, offer).alias("best"), F.lit(None).cast(step_type).alias("offer"))
+        pending = F.struct(best.alias("best"), offer.alias("offer"))
+        return F.when(edge["stop"] - edge["start"] == 1, settled).otherwise(pending)
+
+    step_type = f"struct<cost {'array<long>' if model.is_bpe else 'double'}, start int, id int>"
+    origin = F.struct(F.array(F.lit(_END_OF_TIME)) if model.is_bpe else F.lit(0.0), F.lit(0), F.lit(0))
+    initial = F.struct(F.array(origin), F.lit(None)).cast(f"struct<best array<{step_type}>, offer {step_type}>")
+    return F.aggregate(edges, initial, relax, lambda state: _backtrack(state["best"]))
+
+
+def _backtrack(best: Column) -> Column:
+    def step_back(trail: Column, _: Column) -> Column:
+        step = F.get(best, trail["place"])
+        longer = F.struct(step["start"].alias("place"), F.array_prepend(trail["ids"], step["id"]).alias("ids"))
+        return F.when(trail["place"] == 0, trail).otherwise(longer)
+
+    at_end = F.struct(F.size(best) - 1, F.array()).cast("struct<place int, ids array<int>>")
+    return F.aggregate(best, at_end, step_back, lambda trail: trail["ids"])
 
 
 def _spell_unknown(ids: Column, model: PieceModel) -> Column:
