@@ -9,6 +9,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
@@ -21,14 +22,14 @@ from footfall.llm.frames import whole_text
 from footfall.llm.piece_lattice import segment
 from footfall.llm.piece_model import SPACE, PieceModel
 from footfall.tasks import Batches, map_batches
-from footfall.workspace import materialize, temporary_folder
+from footfall.workspace import temporary_folder
 
 # The fold is quadratic in the length of a word, so the model's library encodes longer ones, to the same ids.
 LONGEST_LATTICE_WORD = 128
 
 _BLOCKS_PER_REGION = 1024
 _WORDS_PER_TASK = 100_000
-_WORDS_PER_BATCH = 50_000
+_WORDS_PER_ROW = 256
 
 
 def encode_pieces(
@@ -49,10 +50,14 @@ def encode_pieces(
     added = StructType.fromDDL("ids array<int>" + ", decoded string" * with_decoded)
     keep = [name for name in keep if name not in added.names]
     rows = documents.select(F.struct(*keep).alias("kept"), whole_text())
-    uses = materialize(map_batches(rows, _set_aside, "word string, block long, slot int", shared, folder, block_bytes))
+    listed = map_batches(rows, _set_aside, "block long, first int, words array<string>", shared, folder, block_bytes)
+    listed.write.parquet(f"{folder}/words", compression="zstd")
+    listed = spark.read.schema(listed.schema).parquet(f"{folder}/words")
+    uses = listed.select("block", "first", F.posexplode("words").alias("place", "word"))
+    uses = uses.select("word", "block", (F.col("first") + F.col("place")).alias("slot"))
 
     # A common word is in every block. It is encoded once per region of blocks, which bounds its list of places.
-    count, blocks = uses.agg(F.count("*"), F.count_if(F.col("slot") == 0)).first()
+    count, blocks = listed.agg(F.zeroifnull(F.sum(F.size("words"))), F.count_if(F.col("first") == 0)).first()
     keys = ["word", "region"]
     words = (
         uses.where(F.length("word") <= LONGEST_LATTICE_WORD)
@@ -99,28 +104,38 @@ def _set_aside(batches: Batches, model: Broadcast, folder: str, block_bytes: int
         held.append((pa.concat_arrays([batch["kept"]]), words.flatten().dictionary_encode(), list_bounds(words)))
         size += batch.nbytes
         if size >= block_bytes:
-            yield from _write_block(held, folder)
+            yield _write_block(held, folder)
             held, size = [], 0
     if held:
-        yield from _write_block(held, folder)
+        yield _write_block(held, folder)
 
 
-def _write_block(slices: list[tuple[pa.Array, pa.DictionaryArray, np.ndarray]], folder: str) -> Batches:
-    """Store the slices under a number that no other attempt uses, and give their distinct words."""
-    # Even a block of empty texts needs one word, by which it is found again.
-    listed = [pa.array([SPACE]), *(words.dictionary for _, words, _ in slices)]
-    distinct, block, first = pa.concat_arrays(listed).dictionary_encode(), secrets.randbits(63), 1
+def _write_block(slices: list[tuple[pa.Array, pa.DictionaryArray, np.ndarray]], folder: str) -> pa.RecordBatch:
+    """Store the slices under a number that no other attempt uses, and list their distinct words by slot."""
+    block, (words, slots_by_slice) = secrets.randbits(63), _number_words([words for _, words, _ in slices])
     schema = pa.schema({"kept": slices[0][0].type, "slots": pa.list_(pa.int32())})
     layout = {"use_dictionary": False, "column_encoding": {"slots.list.element": "BYTE_STREAM_SPLIT"}}
     with tasks.whole_file(f"{folder}/{block}.parquet") as sink:
         with pq.ParquetWriter(sink, schema, compression="zstd", **layout) as writer:
-            for kept, words, edges in slices:
-                slots = distinct.indices[first:].take(words.indices)
-                writer.write_batch(pa.record_batch([kept, lists(slots, edges)], schema))
-                first += len(words.dictionary)
-    count = len(distinct.dictionary)
-    uses = {"word": distinct.dictionary, "block": np.full(count, block), "slot": np.arange(count, dtype=np.int32)}
-    yield from pa.table(uses).to_batches(_WORDS_PER_BATCH)
+            for (kept, own, edges), slots in zip(slices, slots_by_slice):
+                writer.write_batch(pa.record_batch([kept, lists(slots[own.indices], edges)], schema))
+    firsts = np.arange(0, len(words), _WORDS_PER_ROW, dtype=np.int32)
+    rows = lists(words, np.append(firsts, len(words)))
+    return pa.record_batch({"block": np.full(len(firsts), block), "first": firsts, "words": rows})
+
+
+def _number_words(slices: list[pa.DictionaryArray]) -> tuple[pa.Array, list[np.ndarray]]:
+    """The distinct words of all slices, and for each slice the slots of its own.
+
+    Frequent words come first, and similarly frequent ones alphabetically, so that both slots and words compress well.
+    """
+    # Even a block of empty texts needs one word, by which it is found again.
+    distinct = pa.concat_arrays([*(words.dictionary for words in slices), pa.array([SPACE])]).dictionary_encode()
+    uses = np.bincount(distinct.indices, np.concatenate([*(np.bincount(words.indices) for words in slices), [1]]))
+    ranked = pa.table({"rarity": -np.log2(uses).astype(int), "word": distinct.dictionary})
+    order = pc.sort_indices(ranked, [("rarity", "ascending"), ("word", "ascending")])
+    slots = np.argsort(order.to_numpy()).astype(np.int32)[distinct.indices]
+    return distinct.dictionary.take(order), np.split(slots, np.cumsum([len(words.dictionary) for words in slices]))
 
 
 def _assemble(encoded: pa.Table, model: PieceModel, folder: str, with_decoded: bool) -> Batches:
