@@ -244,7 +244,7 @@ def adopt_json_histories(spark: SparkSession, output: str, own_folders: Collecti
     adopted = SnapshotTable(spark, f"{output}/{ADOPTED_HISTORIES}", found.schema.toDDL())
     new = found.subtract(adopted.read()) if filesystem.exists(spark, f"{output}/{HISTORY}") else found
     if not new.isEmpty():
-        import_history(fetch_texts(new, output).withColumnRenamed("key", "file_path"), output)
+        import_history(fetch_texts(new, output, lenient=True).withColumnRenamed("key", "file_path"), output)
         adopted.replace(found)
 
 

@@ -58,10 +58,13 @@ def read_listing(spark: SparkSession, root: str) -> DataFrame:
     return list_objects(spark, root).withColumnRenamed("key", "asset")
 
 
-def fetch_texts(objects: DataFrame, root: str) -> DataFrame:
-    """``key`` and the whole ``content`` of each of these objects; null for one that cannot be read."""
+def fetch_texts(objects: DataFrame, root: str, lenient: bool = False) -> DataFrame:
+    """``key`` and the whole ``content`` of each of these objects.
+
+    With ``lenient``, compressed ones are unpacked, and one that cannot be read is null instead of an error.
+    """
     root = filesystem.qualified(objects.sparkSession, root)
-    return map_batches(_spread(objects.select("key")), _read_texts, "key string, content string", root)
+    return map_batches(_spread(objects.select("key")), _read_texts, "key string, content string", root, lenient)
 
 
 def read_source_tree(spark: SparkSession, root: str) -> DataFrame:
@@ -146,13 +149,17 @@ def _describe(key: str, found: fs.FileInfo) -> dict:
     }
 
 
-def _read_texts(batches: Batches, root: str) -> Batches:
+def _read_texts(batches: Batches, root: str, lenient: bool) -> Batches:
     system, base = tasks.locate(root)
     for key in (key for batch in batches for key in batch["key"].to_pylist()):
         try:
             with system.open_input_file(joined(base, key)) as source:
                 data = source.read()
-            content = pa.input_stream(pa.py_buffer(data), compression_of(data[:16])).read().decode(errors="replace")
+            if lenient:
+                data = pa.input_stream(pa.py_buffer(data), compression_of(data[:16])).read()
+            content = data.decode(errors="replace")
         except OSError:
+            if not lenient:
+                raise
             content = None
         yield pa.record_batch({"key": [key], "content": pa.array([content], pa.string())})

@@ -6,6 +6,7 @@ lines, so no machine has to know all names, and many small files cost little mor
 """
 
 import io
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -25,6 +26,7 @@ SPLIT_BYTES = 32 << 20
 _SCAN_COLUMNS = (
     "file_path string, file_modification_time timestamp_ntz, split bigint, error string, place bigint, line string"
 )
+_LINE_END = re.compile(rb"[\r\n]")
 _BLOCK_BYTES = 1 << 20
 _BYTES_PER_TASK = 256 << 20
 _OPEN_COST_BYTES = 64 << 10
@@ -54,10 +56,10 @@ def read_numbered_lines(spark: SparkSession, folder: str, split_bytes: int = SPL
 def read_whole_files(spark: SparkSession, location: str) -> DataFrame:
     """``file_path`` and ``content`` of one file or of all in a folder, for formats that cannot be split.
 
-    Empty files, such as Spark's own markers, are left out.
+    Empty files, such as Spark's own markers, are left out. One that cannot be read has null content.
     """
     files = list_objects(spark, location).where(~F.col("size_bytes").eqNullSafe(0))
-    return fetch_texts(files, location).withColumnRenamed("key", "file_path")
+    return fetch_texts(files, location, lenient=True).withColumnRenamed("key", "file_path")
 
 
 def fetch_lines(files: DataFrame, root: str) -> DataFrame:
@@ -158,7 +160,7 @@ def _gathered(blocks: Iterable[tuple]) -> Iterator[list[tuple]]:
         yield held
 
 
-def _open(system: fs.FileSystem, path: str, start: int) -> io.BufferedIOBase:
+def _open(system: fs.FileSystem, path: str, start: int) -> io.BufferedReader:
     """The content of a file, for the split at ``start``; a compressed file belongs to its first split alone.
 
     Such a file is first read through, so that one which is cut short gives no line rather than some.
@@ -169,21 +171,29 @@ def _open(system: fs.FileSystem, path: str, start: int) -> io.BufferedIOBase:
         return io.BufferedReader(source)
     source.close()
     if start:
-        return io.BytesIO()
+        return io.BufferedReader(io.BytesIO())
     with system.open_input_stream(path, compression) as trial:
         while trial.read(_BLOCK_BYTES):
             pass
     return io.BufferedReader(system.open_input_stream(path, compression))
 
 
-def _whole_lines(source: io.BufferedIOBase, start: int, end: int | None) -> Iterator[str]:
+def _whole_lines(source: io.BufferedReader, start: int, end: int | None) -> Iterator[str]:
     """Blocks of the lines that begin within a split, parted by line feeds and without a final one."""
     if start:
         source.seek(start - 1)
-        source.readline()
+        _rest_of_line(source)
     left = end - source.tell() if end is not None and source.seekable() else float("inf")
-    while left > 0 and (block := source.read(min(left, _BLOCK_BYTES))):
-        if not block.endswith(b"\n"):
-            block += source.readline()
+    while left > 0 and (block := source.read(min(left, _BLOCK_BYTES) - 1) + _rest_of_line(source)):
         left -= len(block)
         yield block.replace(b"\r\n", b"\n").replace(b"\r", b"\n").removesuffix(b"\n").decode(errors="replace")
+
+
+def _rest_of_line(source: io.BufferedReader) -> bytes:
+    parts, end = [], None
+    while not end and (ahead := source.peek()):
+        end = _LINE_END.search(ahead)
+        parts.append(source.read(end.end() if end else len(ahead)))
+    if end and end[0] == b"\r" and source.peek().startswith(b"\n"):
+        parts.append(source.read(1))
+    return b"".join(parts)

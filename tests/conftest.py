@@ -2,11 +2,15 @@ import os
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+import hypothesis
 import pytest
 
 from footfall.session import local_session
 from tests import made_up
 
+hypothesis.settings.register_profile("repeatable", deadline=None, derandomize=True, suppress_health_check=["too_slow"])
+hypothesis.settings.load_profile("repeatable")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

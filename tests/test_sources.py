@@ -2,12 +2,15 @@
 
 import bz2
 import gzip
+import io
 import json
 import os
 from datetime import UTC, datetime
 
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from footfall.sources import object_store, text_files
 from footfall.sources.json_history import history_elements
@@ -75,6 +78,17 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, line_en
     assert rows_of(text_files.read_numbered_lines(spark, str(tmp_path), split_bytes=997)) == expected
 
 
+@given(st.text("aé\r\n", max_size=40), st.integers(1, 9))
+def test_each_line_belongs_to_exactly_one_split(content, size):
+    data = content.encode()
+    blocks = [
+        block
+        for start in range(0, len(data), size)
+        for block in text_files._whole_lines(io.BufferedReader(io.BytesIO(data), 2), start, start + size)
+    ]
+    assert [line for block in blocks for line in block.split("\n")] == content.splitlines()
+
+
 def test_a_listing_has_every_object(spark, tmp_path):
     keys = [".well-known/a", "_next/static/b.js", "empty", "é/a b%20.js", *(f"many/{number}" for number in range(1200))]
     for key in keys:
