@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from footfall import filesystem, tasks
-from footfall.llm.arrays import list_bounds, lists, text_slices
+from footfall.llm.arrays import binaries, bounds, list_bounds, lists, raw_bytes, text_slices
 from footfall.llm.frames import whole_text
 from footfall.llm.piece_lattice import segment
 from footfall.llm.piece_model import SPACE, PieceModel
@@ -30,6 +30,7 @@ LONGEST_LATTICE_WORD = 128
 _BLOCKS_PER_REGION = 1024
 _WORDS_PER_TASK = 100_000
 _WORDS_PER_ROW = 256
+_RARE = 255
 
 
 def encode_pieces(
@@ -77,7 +78,8 @@ def encode_pieces(
 
     overlong = uses.where(F.length("word") > LONGEST_LATTICE_WORD).select("block", "slot", by_library("word"))
     schema = StructType([*rows.schema["kept"].dataType.toNullable(), *added])
-    return by_lattice.union(overlong).groupBy("block").applyInArrow(assemble, schema)
+    narrow = F.col("ids").cast("array<short>" if model.size <= 1 << 15 else "array<int>")
+    return by_lattice.union(overlong).withColumn("ids", narrow).groupBy("block").applyInArrow(assemble, schema)
 
 
 def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
@@ -113,12 +115,12 @@ def _set_aside(batches: Batches, model: Broadcast, folder: str, block_bytes: int
 def _write_block(slices: list[tuple[pa.Array, pa.DictionaryArray, np.ndarray]], folder: str) -> pa.RecordBatch:
     """Store the slices under a number that no other attempt uses, and list their distinct words by slot."""
     block, (words, slots_by_slice) = secrets.randbits(63), _number_words([words for _, words, _ in slices])
-    schema = pa.schema({"kept": slices[0][0].type, "slots": pa.list_(pa.int32())})
-    layout = {"use_dictionary": False, "column_encoding": {"slots.list.element": "BYTE_STREAM_SPLIT"}}
+    schema = pa.schema({"kept": slices[0][0].type, "common": pa.binary(), "rare": pa.list_(pa.int32())})
+    layout = {"use_dictionary": False, "column_encoding": {"rare.list.element": "BYTE_STREAM_SPLIT"}}
     with tasks.whole_file(f"{folder}/{block}.parquet") as sink:
-        with pq.ParquetWriter(sink, schema, compression="zstd", **layout) as writer:
+        with pq.ParquetWriter(sink, schema, compression="zstd", write_statistics=False, **layout) as writer:
             for (kept, own, edges), slots in zip(slices, slots_by_slice):
-                writer.write_batch(pa.record_batch([kept, lists(slots[own.indices], edges)], schema))
+                writer.write_batch(pa.record_batch([kept, *_pack_slots(slots[own.indices], edges)], schema))
     firsts = np.arange(0, len(words), _WORDS_PER_ROW, dtype=np.int32)
     rows = lists(words, np.append(firsts, len(words)))
     return pa.record_batch({"block": np.full(len(firsts), block), "first": firsts, "words": rows})
@@ -138,12 +140,26 @@ def _number_words(slices: list[pa.DictionaryArray]) -> tuple[pa.Array, list[np.n
     return distinct.dictionary.take(order), np.split(slots, np.cumsum([len(words.dictionary) for words in slices]))
 
 
+def _pack_slots(slots: np.ndarray, edges: np.ndarray) -> tuple[pa.Array, pa.ListArray]:
+    """A byte for each word of each text, and the full slots of just the words that are too rare to have a byte."""
+    is_rare = slots >= _RARE
+    return binaries(np.minimum(slots, _RARE).astype(np.uint8), edges), lists(slots[is_rare], bounds(is_rare)[edges])
+
+
+def _unpack_slots(common: pa.Array, rare: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    small, edges = raw_bytes(common)
+    slots = small.astype(np.int32)
+    slots[small == _RARE] = rare.flatten()
+    return slots, edges
+
+
 def _assemble(encoded: pa.Table, model: PieceModel, folder: str, with_decoded: bool) -> Batches:
-    of_slot = encoded.sort_by("slot")["ids"].combine_chunks()
+    of_slot = encoded.sort_by("slot")["ids"].combine_chunks().cast(pa.list_(pa.int32()))
     with tasks.open_file(f"{folder}/{encoded['block'][0]}.parquet") as source:
         block = pq.ParquetFile(source)
         for group in range(block.num_row_groups):
-            kept, slots = (column.combine_chunks() for column in block.read_row_group(group, use_threads=False))
-            ids = model.join(of_slot.take(slots.flatten()), list_bounds(slots))
+            kept, *packed = (column.combine_chunks() for column in block.read_row_group(group, use_threads=False))
+            slots, edges = _unpack_slots(*packed)
+            ids = model.join(of_slot.take(slots), edges)
             batch = pa.RecordBatch.from_struct_array(kept).append_column("ids", ids)
             yield batch.append_column("decoded", model.decode(ids)) if with_decoded else batch

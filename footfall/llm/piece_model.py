@@ -35,6 +35,7 @@ class PieceModel:
         if method not in (TrainerSpec.UNIGRAM, TrainerSpec.BPE) or {_Piece.USER_DEFINED, _Piece.UNUSED} & set(kinds):
             raise ValueError("Only unigram and BPE models without user-defined or unused pieces are supported.")
         self.is_bpe = method == TrainerSpec.BPE
+        self.size = len(kinds)
         self.unknown_id = kinds.index(_Piece.UNKNOWN)
         self.first_byte_id = kinds.index(_Piece.BYTE) if _Piece.BYTE in kinds else None
         self._scores = {piece.piece: piece.score for piece in self._proto.pieces if piece.type == _Piece.NORMAL}
