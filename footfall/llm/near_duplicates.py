@@ -233,7 +233,8 @@ def _remaining_pairs(members: DataFrame, texts: DataFrame, similarity: float, ag
 
 
 def _verified(pairs: DataFrame, words: DataFrame, similarity: float) -> DataFrame:
-    with_words = pairs.join(words.toDF("other", "other_words"), "other").join(words, "node")
+    # A leader may be in a third of all pairs. Joined last, its rows are heavy by then, so Spark sees and splits them.
+    with_words = pairs.join(words, "node").join(words.toDF("other", "other_words"), "other")
     return map_batches(with_words, _keep_similar, "node long, other long", similarity)
 
 
