@@ -82,7 +82,8 @@ def _duplicates(documents: DataFrame, similarity: float, sketcher: OrderMinHash,
         )
         members = store(_bucket_members(texts, crowd, agreements))
         involved = broadcast_if_small(store(members.select("node").distinct()), _ID_ROW_BYTES)
-        words = store(map_batches(rows.join(involved, "node", "left_semi"), _hash_words, "node long, words binary"))
+        hashed = map_batches(rows.join(involved, "node", "left_semi"), _hash_words, "node long, words binary")
+        words = store(hashed.distinct())
 
         classes = empty_frame(documents.sparkSession, "node long, root long")
         members = store(_in_mixed_buckets(members, classes))
