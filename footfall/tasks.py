@@ -4,8 +4,10 @@ Tasks reach files through Arrow's file systems (local, S3, GCS, Azure, HDFS), wh
 executors' environment.
 """
 
+import ctypes
 import io
 import re
+import sys
 import threading
 import uuid
 import zipfile
@@ -49,7 +51,20 @@ def ship_library(spark: SparkSession) -> None:
 def map_batches(rows: DataFrame, function: Callable[..., Batches], schema: str, *arguments) -> DataFrame:
     """Call ``function(batches, *arguments)`` on the Arrow batches of each partition."""
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: function(batches, *arguments), schema)
+
+    def run(batches: Batches) -> Batches:
+        _release_memory()
+        yield from function(batches, *arguments)
+        _release_memory()
+
+    return rows.mapInArrow(run, schema)
+
+
+def _release_memory() -> None:
+    """Workers outlive their tasks, and the allocators of Arrow and C would each hold on to the most they ever used."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def locate(location: str) -> tuple[fs.FileSystem, str]:
