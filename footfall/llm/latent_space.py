@@ -5,16 +5,16 @@ slice of its rows from the texts, multiplies and forgets it. What is collected h
 vocabulary, whatever the size of the corpus.
 """
 
-import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from footfall.llm.arrays import bounds, ranges, run_bounds, text_slices
+from footfall.llm.arrays import bounds, lists, ranges, run_bounds, text_slices
 from footfall.llm.words import Words
 from footfall.tasks import Batches, map_batches
 
@@ -23,7 +23,9 @@ STRIDE = 16
 PASSAGE_WORDS = 2 * STRIDE
 
 _OVERSAMPLING = 16
-_FAN_IN = 8
+_PIECE_COLUMNS = "start long, group long, cells array<double>"
+_CELLS_PER_PIECE = 1 << 14
+_TASKS_PER_GROUP = 1024
 _ROWS_AT_ONCE = 256
 
 
@@ -144,16 +146,25 @@ def _nystrom_vectors(basis: np.ndarray, image: np.ndarray) -> np.ndarray:
 def _sum_over(
     corpus: DataFrame, vocabulary: np.ndarray, measure: Callable[[Passages], np.ndarray], shape: tuple[int, ...]
 ) -> np.ndarray:
-    """Add up an array over all slices of the corpus: first within each task, then in a tree of fixed fan-in."""
+    """Add up an array over all slices of the corpus: within each task, then piece by piece over groups of tasks."""
 
     def task_sum(batches: Batches) -> Batches:
         total = np.zeros(shape)
         for batch in text_slices(batches):
             total += measure(Passages(batch["text"], vocabulary))
-        if total.any():
-            yield pa.record_batch({"total": [total.tobytes()]})
-
-    totals = map_batches(corpus.select("text"), task_sum, "total binary").rdd
-    depth = max(2, math.ceil(math.log(totals.getNumPartitions() + 1, _FAN_IN)))
-    total = totals.map(lambda row: np.frombuffer(row.total).reshape(shape)).treeAggregate(0.0, np.add, np.add, depth)
-    return np.zeros(shape) + total
+        starts = np.arange(0, total.size, _CELLS_PER_PIECE)
+        group = np.full(len(starts), TaskContext.get().partitionId() // _TASKS_PER_GROUP)
+        cells = lists(total.ravel(), np.append(starts, total.size))
+        yield pa.record_batch({"start": starts, "group": group, "cells": cells})
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = 0
+        for batch in batches:
+            total += batch["cells"].flatten().to_numpy().reshape(len(batch), -1).sum(axis=0)
+        yield batch[:1].set_column(2, "cells", pa.array([total]))
+
+    pieces = map_batches(corpus.select("text"), task_sum, _PIECE_COLUMNS)
+    for keys in (["start", "group"], ["start"]):
+        pieces = pieces.groupBy(*keys).applyInArrow(add, _PIECE_COLUMNS)
+    cells = pieces.toArrow().sort_by("start")["cells"].combine_chunks().flatten().to_numpy()
+    return cells.reshape(shape) if len(cells) else np.zeros(shape)
