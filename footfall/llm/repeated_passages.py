@@ -52,12 +52,13 @@ def remove_repeated_passages(documents: DataFrame, window_words: int = 35, bucke
 def _routing(texts: DataFrame, width: int, bucket_bytes: int) -> super_kmers.Routing:
     """Weigh the bins of minimisers over the whole corpus, to make buckets of even size from them."""
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    bins = min(_BINS_PER_BUCKET * (size // bucket_bytes + 1), _MAX_BINS)
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bins = min(_BINS_PER_BUCKET * (size // bucket_bytes + tasks), _MAX_BINS)
     weighed = map_batches(texts.select("text"), super_kmers.weigh_bins, super_kmers.LOAD_COLUMNS, width, bins)
     used, *sums = (column.to_numpy() for column in weighed.groupBy("bin").sum("bytes", "loose_bytes").toArrow())
     loads = np.zeros((2, bins), np.int64)
     loads[:, used] = sums
-    return super_kmers.Routing.balanced(*loads, bucket_bytes)
+    return super_kmers.Routing.balanced(*loads, bucket_bytes, tasks)
 
 
 def _cut_out(texts: pa.Array, packed_spans: pa.ListArray) -> pa.StructArray:

@@ -29,7 +29,8 @@ LOAD_COLUMNS = "bin long, bytes long, loose_bytes long"
 
 _PHRASE_WORDS = 4
 _OVERFULL = 2
-_PACKED_AT_ONCE = 32 << 20
+_BUCKETS_PER_TASK = 8
+_PACKED_AT_ONCE = 24 << 20
 _STRING_OVERHEAD_BYTES = 64
 _COMPARED_AT_ONCE = 1 << 14
 
@@ -42,14 +43,16 @@ class Routing:
     spreads: np.ndarray
 
     @classmethod
-    def balanced(cls, loads: np.ndarray, loose_loads: np.ndarray, bucket_bytes: int) -> "Routing":
+    def balanced(cls, loads: np.ndarray, loose_loads: np.ndarray, bucket_bytes: int, tasks: int = 1) -> "Routing":
         """Let small bins share a bucket, and spread an overfull one over several by the hash of the whole window.
 
-        That breaks up its super-k-mers, so it needs room for its ``loose_loads``: the bytes of all its windows.
+        That breaks up its super-k-mers, so it needs room for its ``loose_loads``: the bytes of all its windows. The
+        buckets of a small corpus are made smaller, so that each of the ``tasks`` gets several.
         """
         overfull = loads > _OVERFULL * bucket_bytes
         spreads = np.where(overfull, loose_loads // bucket_bytes + 1, 1)
-        shared = bounds(np.where(overfull, 0, loads)) // bucket_bytes
+        size = min(bucket_bytes, loads.sum() // (_BUCKETS_PER_TASK * tasks) + 1)
+        shared = bounds(np.where(overfull, 0, loads)) // size
         own = shared[-1] + 1 + bounds(np.where(overfull, spreads, 0))
         return cls(np.where(overfull, own[:-1], shared[:-1]), spreads)
 
@@ -150,12 +153,21 @@ def _pack(held: list[pa.RecordBatch]) -> Batches:
     strings = [compressor.compress(data[start:stop]) for start, stop in pairwise(offsets[edges].tolist())]
     yield _parcels(buckets[edges[:-1]], strings, travelling, edges)
 
-    settled = kmers.filter(copies[numbers] > 1)
+    settled = _merge_neighbours(kmers.filter(copies[numbers] > 1))
     if len(settled):
         bucket = ~(mix(settled["doc_id"].to_numpy()[:1] ^ len(data)) >> 1).astype(np.int64)
         yield _parcels(bucket, [None], settled, np.array([0, len(settled)]))
 
 
+def _merge_neighbours(kmers: pa.Table) -> pa.Table:
+    """One origin for each run of super-k-mers that follow each other in their document."""
+    doc_id, text_key, first, counts = (kmers[name].to_numpy() for name in _ORIGIN)
+    passed = bounds(counts)
+    edges = run_bounds(doc_id, text_key, first - passed[:-1])
+    merged = kmers.take(edges[:-1]).drop_columns("windows")
+    return merged.append_column("windows", pa.array(np.diff(passed[edges]), pa.int32()))
+
+
 def _parcels(buckets: np.ndarray, strings: list, kmers: pa.Table, edges: np.ndarray) -> pa.RecordBatch:
     origins = [lists(kmers[name].combine_chunks(), edges) for name in _ORIGIN]
     return pa.record_batch([buckets, pa.array(strings, pa.binary()), *origins], ["bucket", "strings", *_ORIGIN])
