@@ -37,8 +37,10 @@ def remove_repeated_passages(documents: DataFrame, window_words: int = 35, bucke
     def count_bucket(parcels: pa.Table) -> pa.Table:
         return super_kmers.repeated_spans(parcels, window_words)
 
+    # Which repeats a task settles itself depends on the order of its rows, so a repeated task must get the same order.
+    in_order = texts.sortWithinPartitions("doc_id", "text_key")
     covered = materialize(
-        map_batches(texts, super_kmers.pack_parcels, super_kmers.PARCEL_COLUMNS, window_words, routing)
+        map_batches(in_order, super_kmers.pack_parcels, super_kmers.PARCEL_COLUMNS, window_words, routing)
         .groupBy("bucket")
         .applyInArrow(count_bucket, super_kmers.SPAN_COLUMNS)
         .repartition("doc_id", "text_key")
