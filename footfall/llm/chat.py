@@ -54,6 +54,7 @@ def rotate_perspectives(
     speaker ``system`` keeps that role and is no participant. Nor is a null speaker, who appears as ``anonymous``. So a
     conversation with only these two gives no row. A null text is empty. Turns without a conversation are left out, and
     repeated rows count once. Turns without a number come last, and ties go by speaker, then by the MD5 of the text.
+    No text is truncated, however long, and an empty table gives no rows.
     """
     turns = conversations.where(F.col("conv_id").isNotNull()).select(
         "conv_id",

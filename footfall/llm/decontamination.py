@@ -60,6 +60,7 @@ def flag_leaks(
 
     Null texts are empty, on either side, and without items all documents are clean. Ids may be null or repeated. The
     leaks of a row come by item id, each id once with its best evidence. Other columns of the benchmark are ignored.
+    Texts of any length are searched whole, and no documents give no rows.
     """
     spark, texts = documents.sparkSession, keyed_texts(documents)
     found = [empty_frame(spark, _LEAK_COLUMNS)]

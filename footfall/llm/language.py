@@ -149,7 +149,8 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     Every row is scored on its own, repeated or not, and no other column is read; columns with the two new names are
     replaced. A text that is null or has no letter is ``und`` with score 0, as is every text if the model has learned
-    nothing. Of equally likely languages the first in alphabetical order wins.
+    nothing. Of equally likely languages the first in alphabetical order wins. However long a text is, all of it
+    counts. An empty table gives no rows.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
     return with_computed(documents, lambda texts: shared.value.predict(texts), "lang_pred string, score double")

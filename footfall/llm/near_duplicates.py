@@ -44,6 +44,7 @@ def near_duplicate_classes(
 
     A null text is empty, and a text without words equals only its exact copies. Rows without an id take no part.
     Rows with the same id are one document, which is linked through each of its texts. Other columns are ignored.
+    Texts of any length are compared whole, and an empty table gives no rows.
     """
     duplicates = _duplicates(documents, similarity, sketcher, crowd).toDF("doc_id", "root")
     ids = documents.select(F.col("doc_id").cast("long")).dropna().distinct()

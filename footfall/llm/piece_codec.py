@@ -44,7 +44,8 @@ def encode_pieces(
 
     ``with_decoded`` adds ``decoded``, what :func:`decode_pieces` makes of the ids, without another pass over them.
     Every row gives one row, repeated or not, and its other columns are not looked at. A null or empty text has no ids.
-    Characters without a piece fall back to bytes, or to the unknown id in a model without byte pieces.
+    Characters without a piece fall back to bytes, or to the unknown id in a model without byte pieces. Nothing is
+    truncated, however long, and an empty table gives no rows.
     """
     spark = documents.sparkSession
     shared, folder = spark.sparkContext.broadcast(model), filesystem.qualified(spark, temporary_folder(spark))

@@ -26,6 +26,7 @@ def remove_repeated_passages(documents: DataFrame, window_words: int = 35, bucke
     and all are judged on the input. The result has the columns of ``documents`` and, in place of any with these names,
     ``n_words``, ``n_removed``, the ``removed`` spans (in words, end exclusive) and ``kept_text``, the other words
     joined by spaces. A null text has no words. Ids may be null or repeated; a repeated row is a repeat like any other.
+    Texts of any length are searched whole, and an empty table gives no rows.
 
     ``bucket_bytes`` is about how much text a task counts at once; it never changes the result.
     """

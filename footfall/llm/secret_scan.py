@@ -40,7 +40,8 @@ def scan_secrets(
     A document's layers may add up to ``spare_bytes`` plus ``growth`` times its length. What lies beyond, as in a
     decompression bomb, is not passed over in silence but reported with the kind ``unscanned``.
 
-    Every row is scanned on its own, repeated or not, and no other column is read. A null text has no secrets.
+    Every row is scanned on its own, repeated or not, and no other column is read. A null or empty text has no secrets,
+    a long one is scanned whole, and an empty table gives no rows.
     """
 
     def scan(texts: pa.Array) -> pa.StructArray:

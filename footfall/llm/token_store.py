@@ -111,7 +111,7 @@ def write_token_store(
 
     There is a shard per range of ids, as many as the session shuffles into. A null text is empty, so it is stored as
     the end id alone. A key names one document: rows without one are left out, and of rows that share one, that with
-    the least text is stored. An empty table gives an empty store. Other columns are ignored.
+    the least text is stored. No text is truncated, and an empty table gives an empty store. Other columns are ignored.
     """
     spark = documents.sparkSession
     if filesystem.exists(spark, location):

@@ -48,7 +48,8 @@ def top_k(
 
     A row takes no part if its id, its vector or a component is null, or if its squared norm is not finite. A score
     beyond the range of a long becomes ±(2^63 - 1). Shorter vectors are padded with zeros. Of rows that share an id,
-    that with the least vector counts. A query has fewer than ``k`` rows if there are fewer candidates.
+    that with the least vector counts. A query has fewer than ``k`` rows if there are fewer candidates, and an
+    empty table on either side gives none.
     """
     if k < 1 or metric not in ("inner_product", "euclidean"):
         raise ValueError("k must be positive, and the metric inner_product or euclidean.")

@@ -57,6 +57,7 @@ def write_warc(
 
     A null ``html`` is an empty payload, a null ``url`` is written as ``about:blank``, and a null id is left out and
     never referred to. Repeated rows give repeated records, an empty table an empty folder. Other columns are ignored.
+    Pages of any length are written whole; the reader quarantines a record of over 1 GiB.
     """
     spark = pages.sparkSession
     if filesystem.exists(spark, location):
