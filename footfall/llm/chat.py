@@ -66,7 +66,6 @@ def rotate_perspectives(
     )
     dialogues = (
         _with_parts(turns, max_turns)
-        .repartition("conv_id", "part")
         .groupBy("conv_id", "part")
         .agg(F.sort_array(F.collect_set(F.struct(*turns.columns[1:]))).alias("turns"))
     )
