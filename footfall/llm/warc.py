@@ -37,6 +37,7 @@ ENTRY_SCHEMA = pa.schema(
         "payload": pa.binary(),
         "gap_bytes": pa.int64(),
         "problem": pa.string(),
+        "unpacked_offset": pa.int64(),
     }
 )
 
@@ -125,8 +126,9 @@ def read_warc(spark: SparkSession, location: str) -> DataFrame:
 
     A record has its ``record_type``, its header as ``fields`` and its ``payload``, and a ``page_id`` if
     :func:`write_warc` wrote it. A gap is of type ``quarantined`` and has ``gap_bytes`` and the ``problem`` found at
-    its ``offset``. Files may be plain or compressed. Each is streamed by one task, because from the middle of a file
-    a record cannot be told from a payload that quotes one.
+    its ``offset``; one within a gzip member also has its ``unpacked_offset`` there. Files may be plain, or compressed
+    by record or as a whole. Each is streamed by one task, because from the middle of a file a record cannot be told
+    from a payload that quotes one.
     """
     files = list_objects(spark, location).where(~F.col("key").endswith(tasks.UNFINISHED))
     count, size = files.agg(F.count("*"), F.sum("size_bytes")).first()
@@ -145,7 +147,13 @@ def _read_archives(batches: Batches, folder: str) -> Batches:
 
 def _describe(entry: Record | Gap) -> dict:
     if isinstance(entry, Gap):
-        return {"offset": entry.offset, "record_type": QUARANTINED, "gap_bytes": entry.length, "problem": entry.problem}
+        return {
+            "offset": entry.offset,
+            "record_type": QUARANTINED,
+            "gap_bytes": entry.length,
+            "problem": entry.problem,
+            "unpacked_offset": entry.unpacked_offset,
+        }
     return {
         "offset": entry.offset,
         "record_type": entry.fields["warc-type"],

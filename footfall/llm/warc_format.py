@@ -6,6 +6,7 @@ import io
 import re
 import zlib
 from collections.abc import Iterator, Mapping
+from itertools import islice
 from typing import BinaryIO, NamedTuple
 
 MAX_RECORD_BYTES = 1 << 30
@@ -38,11 +39,16 @@ class Record(NamedTuple):
 
 
 class Gap(NamedTuple):
-    """Bytes in which no sound record starts, and the check that failed at the first of them."""
+    """Bytes in which no sound record starts, and the check that failed at the first of them.
+
+    A gap between the records of one gzip member has that member's offset. It starts at ``unpacked_offset`` of the
+    member's content, and its length counts unpacked bytes.
+    """
 
     offset: int
     length: int
     problem: str
+    unpacked_offset: int | None = None
 
 
 class _Damage(Exception):
@@ -59,16 +65,17 @@ def gzip_member(fields: Mapping[str, str], block: bytes, level: int) -> bytes:
 def salvage(source: io.BufferedReader) -> Iterator[Record | Gap]:
     """The sound records of a plain or compressed archive and the gaps between them, one record in memory at a time.
 
-    After a failed check, reading resumes at the next gzip member or version line that passes all checks.
+    After a failed check, reading resumes at the next gzip member or version line that passes all checks. That version
+    line may lie within a member, as in an archive that was compressed as a whole, if the member's checksum holds.
     """
     size, offset, gap = source.seek(0, io.SEEK_END), 0, None
     while offset < size:
         try:
-            for record in _records_at(source, offset):
+            for entry in _entries_at(source, offset):
                 if gap:
                     yield gap
                 gap = None
-                yield record
+                yield entry
             offset = source.tell()
         except _Damage as damage:
             gap = gap or Gap(offset, 0, str(damage))
@@ -86,20 +93,92 @@ def _next_possible_start(source: BinaryIO, offset: int, size: int) -> int:
     return size
 
 
-def _records_at(source: BinaryIO, offset: int) -> Iterator[Record]:
-    """The plain record at ``offset``, or those of the gzip member there; ``source`` is left just behind them."""
+def _entries_at(source: BinaryIO, offset: int) -> Iterator[Record | Gap]:
+    """The plain record at ``offset``, or what the gzip member there holds; ``source`` is left just behind it."""
     source.seek(offset)
     compressed = source.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
     source.seek(offset)
     if not compressed:
         yield _read_record(source, offset)
         return
-    member, more = io.BufferedReader(_InflatedMember(source), _CHUNK_BYTES), True
-    while more:
-        record = _read_record(member, offset)
-        # Looking ahead reaches the member's checksum before its last record is handed out.
-        more = bool(member.peek(1))
+    member, more, given = io.BufferedReader(_InflatedMember(source), _CHUNK_BYTES), True, 0
+    try:
+        while more:
+            record = _read_record(member, offset)
+            # Looking ahead reaches the member's checksum before its last record is handed out.
+            more = bool(member.peek(1))
+            yield record
+            given += 1
+    except _Damage:
+        if not (size := _unpacked_size(source, offset)):
+            raise
+        end = source.tell()
+        yield from islice(_salvage_member(source, offset, size), given, None)
+        source.seek(end)
+
+
+def _unpacked_size(source: BinaryIO, offset: int) -> int | None:
+    """The length of a gzip member's content, or None if the member is broken; ``source`` is left just behind it."""
+    source.seek(offset)
+    member = _InflatedMember(source)
+    try:
+        return sum(map(len, iter(lambda: member.read(_CHUNK_BYTES), b"")))
+    except _Damage:
+        return None
+
+
+def _salvage_member(source: BinaryIO, offset: int, size: int) -> Iterator[Record | Gap]:
+    """The records and gaps within an intact gzip member. One without any record is damaged as a whole."""
+    source.seek(offset)
+    content = _Rewindable(io.BufferedReader(_InflatedMember(source), _CHUNK_BYTES))
+    member, place, gap = io.BufferedReader(content, _CHUNK_BYTES), 0, None
+    while place < size:
+        content.forget(before=place)
+        member.seek(place)
+        try:
+            record = _read_record(member, offset)
+        except _Damage as damage:
+            gap = gap or Gap(offset, 0, str(damage), place)
+            place = _next_possible_start(member, place + 1, min(place + _CHUNK_BYTES, size))
+            gap = gap._replace(length=place - gap.unpacked_offset)
+            continue
+        if gap:
+            yield gap
+        place, gap = member.tell(), None
         yield record
+    if gap and gap.length == size:
+        raise _Damage(gap.problem)
+    if gap:
+        yield gap
+
+
+class _Rewindable(io.RawIOBase):
+    """A stream that can go back to any place which it has not been told to forget."""
+
+    def __init__(self, stream: BinaryIO):
+        self._stream, self._held, self._first, self._place = stream, bytearray(), 0, 0
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, place: int, whence: int = io.SEEK_SET) -> int:
+        self._place = place + {io.SEEK_SET: 0, io.SEEK_CUR: self._place}[whence]
+        return self._place
+
+    def readinto(self, buffer) -> int:
+        start = self._place - self._first
+        self._held += self._stream.read(max(start + len(buffer) - len(self._held), 0))
+        content = self._held[start : start + len(buffer)]
+        buffer[: len(content)] = content
+        self._place += len(content)
+        return len(content)
+
+    def forget(self, before: int) -> None:
+        del self._held[: before - self._first]
+        self._first = before
 
 
 class _InflatedMember(io.RawIOBase):

@@ -66,6 +66,32 @@ def test_every_byte_is_in_a_record_or_a_gap():
     assert sum(entry.length for entry in found if isinstance(entry, Gap)) == sum(len(pieces[n]) for n in hit)
 
 
+@pytest.mark.parametrize(
+    ("damaged", "problem"),
+    [
+        (plain(2, b"12345").replace(b"12345", b"54321"), "bad_digest"),
+        (plain(2, b"12345").replace(b"Length: 5", b"Length: 99999"), "truncated"),
+        (b"junk " * 20_000, "no_version_line"),
+    ],
+    ids=lambda value: value if isinstance(value, str) else "",
+)
+def test_reading_resumes_within_an_archive_that_was_compressed_as_a_whole(damaged, problem):
+    def gap(unpacked_offset):
+        return Gap(len(member(0)), len(damaged), problem, unpacked_offset)
+
+    def around(*pieces):
+        return outline(member(0), gzip.compress(b"".join(pieces)), member(4))
+
+    assert around(plain(1), damaged, plain(3)) == [0, 1, gap(len(plain(1))), 3, 4]
+    assert around(damaged, plain(1), plain(3)) == [0, gap(0), 1, 3, 4]
+    assert around(plain(1), plain(3), damaged) == [0, 1, 3, gap(len(plain(1) + plain(3))), 4]
+
+
+def test_nothing_is_salvaged_behind_damage_in_a_member_whose_checksum_fails():
+    broken = gzip.compress(plain(1) + b"junk" + plain(2) + plain(3) * 100)[:-8] + bytes(8)
+    assert outline(broken, member(4)) == [1, Gap(0, len(broken), "no_version_line"), 4]
+
+
 def test_other_writers_habits_are_understood():
     digest = base64.b32encode(hashlib.sha1(b"hi").digest())
     header = b"WARC/1.0\r\nwarc-type: resource\r\nWARC-Record-ID: <a>\r\nWARC-Date: d\r\nNote: two\r\n\tlines\r\n"
