@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall import filesystem
 from footfall.jobs import history, ingest, listing, report, source_scan
+from footfall.jobs.log_archive import REMOVABLE_FILES, LogArchive
 from footfall.operators.failures import FAILURE_REPORT_SCHEMA
 from footfall.operators.inventory import build_inventory
 from footfall.plans.catalog import all_queries
 from footfall.primitives.frames import empty_frame
 from footfall.session import command_line_session
 from footfall.settings import DEFAULTS, Settings
+from footfall.sinks.files import write_table
 from footfall.sources import object_store, text_files
 from footfall.sources.tables import SCHEMAS, table_location
 from footfall.streaming.arrivals import LogFolder, file_stream
@@ -33,6 +35,7 @@ _LOCATIONS = {
     "output": "folder in which the job keeps its state and writes its results",
     "data-dir": "folder with the Parquet tables",
     "sources": "Parquet table of source files",
+    "archive": "folder of the log archive, outside the log folder",
     "files": "a JSON history, or a folder of them",
     "notices": "folder into which the log store's notices arrive as Parquet files",
 }
@@ -81,6 +84,7 @@ def _parser() -> ArgumentParser:
     command.add_argument("--list-store", action="store_true", help="--inventory is the asset store itself; list it")
     command.add_argument("--allow-missing", action="store_true", help="take missing logs or inventory as empty")
     command.add_argument("--document", action="store_true", help="also write the total as one JSON document")
+    command.add_argument("--archive", help="also read this log archive, in place of the files that it holds")
 
     command = _add(commands, "scan-sources", _scan_sources, "sources", "output", "repository-owner", "search-strings")
     command.add_argument("--checkouts", action="store_true", help="--sources is a folder of OWNER/REPOSITORY checkouts")
@@ -95,6 +99,9 @@ def _parser() -> ArgumentParser:
     command = _add(commands, "retire-history", _retire_history, "output")
     command.add_argument("--before", required=True, type=date.fromisoformat, help="first UTC day to keep in full")
 
+    command = _add(commands, "archive-logs", _archive_logs, "logs", "archive", "output")
+    command.add_argument("--before", required=True, type=date.fromisoformat, help="first UTC day not to archive")
+
     command = _add(commands, "update-listing", _update_listing, *_LOGS, "output")
     command.add_argument("--start-from", help="Parquet listing to store first; needed on the first run")
 
@@ -197,6 +204,14 @@ def _load_logs(spark: SparkSession, arguments: Namespace) -> None:
     lines.write.parquet(table_location(arguments.data_dir, "access_logs"))
 
 
+def _archive_logs(spark: SparkSession, arguments: Namespace) -> None:
+    """Copy old log files into a few large ones, and list those that may now be removed."""
+    archive = LogArchive(spark, arguments.archive)
+    added = archive.add(arguments.logs, arguments.before)
+    removable = write_table(archive.removable(arguments.logs), f"{arguments.output}/{REMOVABLE_FILES}")
+    print(json.dumps({"archived_files": added, "removable_files": removable.count()}))
+
+
 def _import_history(spark: SparkSession, arguments: Namespace) -> None:
     """Merge histories that were saved as JSON arrays into the stored history."""
     history.import_history(text_files.read_whole_files(spark, arguments.files), arguments.output)

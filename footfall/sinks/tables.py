@@ -42,8 +42,12 @@ class Generations:
 
     def current(self) -> str | None:
         """The folder of the copy that counts, if there is one."""
+        return next(self.finished(), None)
+
+    def finished(self) -> Iterator[str]:
+        """The folders of all finished copies, newest first."""
         folders = map(self._folder, reversed(self._numbers()))
-        return next((folder for folder in folders if filesystem.exists(self.spark, f"{folder}/{_FINISHED}")), None)
+        return (folder for folder in folders if filesystem.exists(self.spark, f"{folder}/{_FINISHED}"))
 
     @contextmanager
     def next(self) -> Iterator[str]:

@@ -5,6 +5,7 @@ A file is unpacked if its first bytes say that it is compressed. Tasks list and
 lines, so no machine has to know all names, and many small files cost little more than a few large ones.
 """
 
+import hashlib
 import io
 import re
 from collections.abc import Iterable, Iterator
@@ -38,7 +39,12 @@ def scan_lines(spark: SparkSession, folder: str) -> DataFrame:
     A file that cannot be read to its end gives no line, but one row with its ``error``. A missing folder raises
     ``FileNotFoundError``.
     """
-    return _scan(spark, folder, SPLIT_BYTES).drop("split", "place")
+    return scan_objects(list_objects(spark, folder), folder)
+
+
+def scan_objects(objects: DataFrame, root: str) -> DataFrame:
+    """Like :func:`scan_lines`, for just these listed objects under ``root``."""
+    return _read(objects, root, task_count(objects), SPLIT_BYTES).drop("split", "place")
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,7 +54,8 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_numbered_lines(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """Like :func:`read_lines`, plus ``line_number``. That costs a shuffle, but large files are still split."""
-    lines, counter = _or_fail(_scan(spark, folder, split_bytes)), Running(F.sum, F.lit(1))
+    objects, counter = list_objects(spark, folder), Running(F.sum, F.lit(1))
+    lines = _or_fail(_read(objects, folder, task_count(objects), split_bytes))
     numbered = with_running(lines, ["file_path"], "place", F.col("split"), line_number=counter)
     return numbered.select("file_path", "file_modification_time", "line_number", "line")
 
@@ -83,11 +90,23 @@ def with_errors(objects: DataFrame, root: str) -> DataFrame:
     return map_batches(spread, _try_files, f"{schema}, error string", filesystem.qualified(spark, root))
 
 
-def _scan(spark: SparkSession, folder: str, split_bytes: int) -> DataFrame:
-    objects = list_objects(spark, folder)
+def exact_lines(objects: DataFrame, root: str) -> DataFrame:
+    """Add to listed objects the ``line_number`` and ``content`` of each line: its bytes, with its line end."""
+    schema = f"{objects.schema.toDDL()}, line_number bigint, content binary"
+    return map_batches(objects, _read_exactly, schema, filesystem.qualified(objects.sparkSession, root))
+
+
+def with_digests(objects: DataFrame, root: str) -> DataFrame:
+    """Add to listed objects the ``line_count`` and ``content_sha256`` of each, unpacked; null if it cannot be read."""
+    schema = f"{objects.schema.toDDL()}, line_count bigint, content_sha256 string"
+    return map_batches(objects, _digest_files, schema, filesystem.qualified(objects.sparkSession, root))
+
+
+def task_count(objects: DataFrame) -> int:
+    """Among how many tasks to share the reading of these listed objects."""
     cost = objects.agg(F.sum(F.zeroifnull("size_bytes") + _OPEN_COST_BYTES)).first()[0] or 0
-    partitions = max(cost // _BYTES_PER_TASK, min(cost // _BLOCK_BYTES + 1, spark.sparkContext.defaultParallelism))
-    return _read(objects, folder, partitions, split_bytes)
+    cores = objects.sparkSession.sparkContext.defaultParallelism
+    return max(cost // _BYTES_PER_TASK, min(cost // _BLOCK_BYTES + 1, cores))
 
 
 def _read(objects: DataFrame, root: str, partitions: int, split_bytes: int) -> DataFrame:
@@ -147,6 +166,51 @@ def _read_splits(batches: Batches, root: str) -> Batches:
             yield pa.record_batch([*origin.columns, error, place, line], names)
 
 
+def _read_exactly(batches: Batches, root: str) -> Batches:
+    system, base = tasks.locate(root)
+
+    def blocks(objects: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, pa.Array, bytes]]:
+        for row, key in enumerate(objects["key"].to_pylist()):
+            first = 1
+            for block in _byte_blocks(system, joined(base, key)):
+                lines = pa.array(block.splitlines(keepends=True), pa.binary())
+                yield row, first + np.arange(len(lines)), lines, block
+                first += len(lines)
+
+    for objects in batches:
+        for some in _gathered(blocks(objects)):
+            rows, numbers, lines, _ = zip(*some)
+            origin = objects.take(np.repeat(rows, list(map(len, lines))))
+            columns = [*origin.columns, np.concatenate(numbers), pa.concat_arrays(lines)]
+            yield pa.record_batch(columns, [*origin.column_names, "line_number", "content"])
+
+
+def _digest_files(batches: Batches, root: str) -> Batches:
+    system, base = tasks.locate(root)
+
+    def measure(key: str) -> tuple[int, str] | tuple[None, None]:
+        digest, count = hashlib.sha256(), 0
+        try:
+            for block in _byte_blocks(system, joined(base, key)):
+                digest.update(block)
+                count += len(block.splitlines())
+        except OSError:
+            return None, None
+        return count, digest.hexdigest()
+
+    for objects in filter(len, batches):
+        counts, digests = zip(*map(measure, objects["key"].to_pylist()))
+        columns = [*objects.columns, pa.array(counts, pa.int64()), pa.array(digests, pa.string())]
+        yield pa.record_batch(columns, [*objects.column_names, "line_count", "content_sha256"])
+
+
+def _byte_blocks(system: fs.FileSystem, path: str) -> Iterator[bytes]:
+    """The unchanged content of a file, in blocks of whole lines."""
+    with _open(system, path, 0) as source:
+        while block := source.read(_BLOCK_BYTES) + _rest_of_line(source):
+            yield block
+
+
 def _gathered(blocks: Iterable[tuple]) -> Iterator[list[tuple]]:
     """The blocks of many small files together, so that they share the cost of a batch."""
     held, size = [], 0
