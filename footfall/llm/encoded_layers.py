@@ -1,12 +1,9 @@
 """Unwrapping what a text holds under layers of escapes, base64, hex and compression."""
 
 import base64
-import bz2
 import html
-import lzma
 import re
 import unicodedata
-import zlib
 from array import array
 from bisect import bisect_right
 from collections import deque
@@ -15,7 +12,7 @@ from dataclasses import dataclass
 from hashlib import blake2b
 from urllib.parse import unquote_plus
 
-import zstandard
+from footfall.llm.decompression import decompressions
 
 # Characters that show nothing, and compatibility forms of ASCII: odd spaces, full-width and mathematical letters.
 _INVISIBLE = "\\x00\xad\u200b-\u200f\u2060\ufeff"
@@ -35,16 +32,6 @@ _HEX_RUN = re.compile(r"[0-9a-fA-F]{24,}")
 # A quick test, in RE2 syntax, that every text with a layer passes.
 MAY_HAVE_LAYERS = rf"%[0-9a-fA-F]{{2}}|\\|&#?\w+;|[A-Za-z0-9+/_-]{{16}}|[{_INVISIBLE}{_LOOKALIKE}]"
 
-# By name: how a compressed stream starts, and how to get at most so many bytes out of it.
-_COMPRESSIONS: dict[str, tuple[tuple[bytes, ...], Callable[[bytes, int], bytes]]] = {
-    "gzip": ((b"\x1f\x8b",), lambda data, most: zlib.decompressobj(31).decompress(data, most)),
-    "zlib": ((b"x\x01", b"x^", b"x\x9c", b"x\xda"), lambda data, most: zlib.decompressobj().decompress(data, most)),
-    "bzip2": ((b"BZh",), lambda data, most: bz2.BZ2Decompressor().decompress(data, most)),
-    "xz": ((b"\xfd7zXZ\x00",), lambda data, most: lzma.LZMADecompressor().decompress(data, most)),
-    "zstd": ((b"(\xb5/\xfd",), lambda data, most: zstandard.ZstdDecompressor().stream_reader(data).read(most)),
-}
-_NOT_COMPRESSED = (zlib.error, OSError, lzma.LZMAError, zstandard.ZstdError)
-
 
 class _Rewrites:
     """The stretches of a layer that differ from the layer around it, in order, and what each stands for there."""
@@ -164,14 +151,8 @@ def _payloads(layer: Layer, budget: int) -> Iterator[tuple[str, int, int, bytes]
             for aligned in (run[0], run[0][1:]):
                 yield "hex", *run.span(), bytes.fromhex(aligned[: len(aligned) // 2 * 2])
     if layer.outer:
-        data = _to_bytes(text)
-        for encoding, (beginnings, decompress) in _COMPRESSIONS.items():
-            if data.startswith(beginnings):
-                try:
-                    content = decompress(data, budget + 1)
-                except _NOT_COMPRESSED:
-                    continue
-                yield encoding, 0, len(text), content
+        for encoding, content in decompressions(_to_bytes(text), budget + 1):
+            yield encoding, 0, len(text), content
 
 
 def _to_bytes(text: str) -> bytes:

@@ -13,7 +13,7 @@ import pytest
 import zstandard
 from pyspark.sql import functions as F
 
-from footfall.llm import encoded_layers, queries
+from footfall.llm import decompression, encoded_layers, queries
 from footfall.llm.secret_scan import find_secrets, scan_secrets
 from tests.llm import prose
 
@@ -60,6 +60,25 @@ def test_each_wrapping_is_undone_and_mapped_back(spark):
     ]
 
 
+@pytest.mark.parametrize(
+    ("name", "compress"),
+    [("gzip", gzip.compress), ("bzip2", bz2.compress), ("xz", lzma.compress), ("zstd", zstandard.compress)],
+)
+def test_every_member_of_a_compressed_stream_is_read(name, compress):
+    wrapped = in_base64(compress(b"nothing to see " * 9) + compress(f"password, made-up. {PASSWORD} ".encode() * 9))
+    assert find_secrets(wrapped, 1 << 20) == [("assign", 0, len(wrapped), ["base64", name])]
+
+
+def test_deflate_without_a_header_is_unpacked():
+    wrapped = in_base64(zlib.compress(f"{PASSWORD} ".encode() * 3, wbits=-15))
+    assert find_secrets(wrapped, 1 << 20) == [("assign", 0, len(wrapped), ["base64", "deflate"])]
+
+
+def test_a_wrong_checksum_hides_no_secret():
+    wrapped = in_base64(gzip.compress(f"{PASSWORD} ".encode() * 3)[:-8] + bytes(8))
+    assert find_secrets(wrapped, 1 << 20) == [("assign", 0, len(wrapped), ["base64", "gzip"])]
+
+
 def test_layers_may_be_nested_to_any_depth():
     wrapped = ACCESS_KEY
     for _ in range(15):
@@ -68,7 +87,7 @@ def test_layers_may_be_nested_to_any_depth():
 
 
 def test_a_stream_that_unpacks_to_itself_ends(monkeypatch):
-    monkeypatch.setitem(encoded_layers._COMPRESSIONS, "loop", ((b"loop",), lambda data, most: data))
+    monkeypatch.setitem(decompression._COMPRESSIONS, "loop", ((b"loop",), lambda data, most: data))
     layers = [layer.origin(0, 1)[2] for layer, _ in encoded_layers.unwrap(in_base64("loop and loop"), 1 << 30)]
     assert ["base64"] in layers and max(map(len, layers)) <= 2 and ["base64", "loop"] not in layers
 
