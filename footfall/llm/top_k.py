@@ -23,6 +23,7 @@ Metric = Literal["inner_product", "euclidean"]
 
 _MAX_SQUARED_NORM = 1e300
 _MAX_LONG = (1 << 63) - 1
+_EXACT_IN_DOUBLES = 1 << 52
 _REFINEMENT = 4
 _ROUNDING_MARGIN = 1e-9
 _CANDIDATES_AT_ONCE = 256
@@ -172,10 +173,13 @@ def _survivors(queries: _Block, candidates: _Block, to_beat: np.ndarray, metric:
 def _scores(queries: _Block, candidates: _Block, rows: np.ndarray, columns: np.ndarray, metric: Metric) -> np.ndarray:
     """The exact scores of these pairs. Integers so large that a score could overflow are multiplied unbounded."""
     left, right = queries.vectors, candidates.vectors
-    may_overflow = left.dtype.kind == "i" and queries.norms.max(initial=0) + candidates.norms.max() > _MAX_LONG / 4
-    if may_overflow:
+    whole, largest = left.dtype.kind == "i", queries.norms.max(initial=0) + candidates.norms.max()
+    if may_overflow := whole and largest > _MAX_LONG / 4:
         left, right = left.astype(object), right.astype(object)
-    scores = _paired_products(left, right, rows, columns)
+    if whole and largest < _EXACT_IN_DOUBLES and len(rows) > _DENSE_SHARE * len(left) * len(right):
+        scores = (left.astype(np.float64) @ right.astype(np.float64).T)[rows, columns].astype(np.int64)
+    else:
+        scores = _paired_products(left, right, rows, columns)
     if metric == "euclidean":
         scores = 2 * scores - (left * left).sum(axis=1)[rows] - (right * right).sum(axis=1)[columns]
     return scores.clip(-_MAX_LONG, _MAX_LONG).astype(np.int64) if may_overflow else scores
