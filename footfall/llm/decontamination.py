@@ -24,7 +24,7 @@ from footfall.tasks import Batches, map_batches
 from footfall.workspace import materialize
 
 _EVIDENCE = ("item_id", "subsequence", "answer_share", "cosine")
-_LEAK_COLUMNS = "doc_id long, text_key int, item_id long, subsequence double, answer_share double, cosine double"
+_LEAK_COLUMNS = "row_key long, text_key int, item_id long, subsequence double, answer_share double, cosine double"
 _CELLS_AT_ONCE = 1 << 19
 
 
@@ -70,9 +70,9 @@ def flag_leaks(
         index.destroy()
     leaks = materialize(
         stack(found)
-        .groupBy("doc_id", "text_key", "item_id")
+        .groupBy("row_key", "text_key", "item_id")
         .agg(F.max(F.struct(*_EVIDENCE)).alias("leak"))
-        .groupBy("doc_id", "text_key")
+        .groupBy("row_key", "text_key")
         .agg(F.sort_array(F.collect_list("leak")).alias("leaks"))
     )
     flagged = with_findings(documents, leaks, 64 + 48 * F.size("leaks"))
@@ -166,5 +166,5 @@ def _search(batches: Batches, index: Broadcast) -> Batches:
     for batch in text_slices(batches):
         if leaks := list(index.value.leaks(batch["text"])):
             rows, items, *evidence = map(np.array, zip(*leaks))
-            columns = [batch["doc_id"].take(rows), batch["text_key"].take(rows), index.value.item_ids.take(items)]
-            yield pa.record_batch([*columns, *evidence], ["doc_id", "text_key", *_EVIDENCE])
+            columns = [batch["row_key"].take(rows), batch["text_key"].take(rows), index.value.item_ids.take(items)]
+            yield pa.record_batch([*columns, *evidence], ["row_key", "text_key", *_EVIDENCE])

@@ -19,12 +19,15 @@ def whole_text(column: str = "text") -> Column:
 
 
 def keyed_texts(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``text_key`` and ``text``; the first two lead back to a row even if its id is null or repeated."""
+    """``row_key``, ``text_key`` and ``text``; the first two lead back to a row even if its id is null or repeated.
+
+    Together they are 96 bits that all depend on the text, so they also tell apart billions of texts under one id.
+    """
     return documents.select(*_row_key(), whole_text())
 
 
 def _row_key() -> list[Column]:
-    return [F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("doc_id"), F.hash(whole_text()).alias("text_key")]
+    return [F.xxhash64("doc_id", whole_text()).alias("row_key"), F.hash(whole_text()).alias("text_key")]
 
 
 def with_findings(documents: DataFrame, findings: DataFrame, row_bytes: Column) -> DataFrame:
@@ -32,10 +35,10 @@ def with_findings(documents: DataFrame, findings: DataFrame, row_bytes: Column)
 
     They replace columns of the same names.
     """
-    added = [name for name in findings.columns if name not in ("doc_id", "text_key")]
+    added = [name for name in findings.columns if name not in ("row_key", "text_key")]
     others = documents.drop(*added)
     keyed = others.select(F.struct("*").alias("document"), *_row_key())
-    joined = keyed.join(broadcast_if_small(findings, row_bytes), ["doc_id", "text_key"], "left")
+    joined = keyed.join(broadcast_if_small(findings, row_bytes), ["row_key", "text_key"], "left")
     return joined.select("document.*", *added)
 
 

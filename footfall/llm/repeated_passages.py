@@ -39,13 +39,13 @@ def remove_repeated_passages(documents: DataFrame, window_words: int = 35, bucke
         return super_kmers.repeated_spans(parcels, window_words)
 
     # Which repeats a task settles itself depends on the order of its rows, so a repeated task must get the same order.
-    in_order = texts.sortWithinPartitions("doc_id", "text_key")
+    in_order = texts.sortWithinPartitions("row_key", "text_key")
     covered = materialize(
         map_batches(in_order, super_kmers.pack_parcels, super_kmers.PARCEL_COLUMNS, window_words, routing)
         .groupBy("bucket")
         .applyInArrow(count_bucket, super_kmers.SPAN_COLUMNS)
-        .repartition("doc_id", "text_key")
-        .groupBy("doc_id", "text_key")
+        .repartition("row_key", "text_key")
+        .groupBy("row_key", "text_key")
         .agg(F.collect_set(F.shiftleft("start", 32) + F.col("end")).alias("removed"))
     )
     marked = with_findings(documents, covered, 64 + 8 * F.size("removed"))

@@ -20,11 +20,11 @@ from footfall.llm.words import Words, window_hashes, word_lists
 from footfall.tasks import Batches
 
 # Where a super-k-mer comes from: its document, its first word there, and its number of windows.
-_ORIGIN = ("doc_id", "text_key", "first", "windows")
+_ORIGIN = ("row_key", "text_key", "first", "windows")
 PARCEL_COLUMNS = (
-    "bucket long, strings binary, doc_id array<long>, text_key array<int>, first array<int>, windows array<int>"
+    "bucket long, strings binary, row_key array<long>, text_key array<int>, first array<int>, windows array<int>"
 )
-SPAN_COLUMNS = "doc_id long, text_key int, start long, end long"
+SPAN_COLUMNS = "row_key long, text_key int, start long, end long"
 LOAD_COLUMNS = "bin long, bytes long, loose_bytes long"
 
 _PHRASE_WORDS = 4
@@ -128,7 +128,7 @@ def _cut(batch: pa.RecordBatch, width: int, routing: Routing) -> Batches:
     edges, buckets = windows.routed(routing)
     rows, (begins, ends) = windows.rows[edges[:-1]], windows.byte_ranges(edges)
     first = windows.starts[edges[:-1]] - windows.words.bounds[rows]
-    origin = [batch["doc_id"].take(rows), batch["text_key"].take(rows), first.astype("i4"), np.diff(edges).astype("i4")]
+    origin = [batch["row_key"].take(rows), batch["text_key"].take(rows), first.astype("i4"), np.diff(edges).astype("i4")]
     kmers = pa.record_batch([buckets, *origin], ["bucket", *_ORIGIN])
     for some in portions(ends - begins + _STRING_OVERHEAD_BYTES, _PACKED_AT_ONCE // 4):
         strings = [windows.words.data[begin:end] for begin, end in zip(begins[some].tolist(), ends[some].tolist())]
@@ -155,15 +155,15 @@ def _pack(held: list[pa.RecordBatch]) -> Batches:
 
     settled = _merge_neighbours(kmers.filter(copies[numbers] > 1))
     if len(settled):
-        bucket = ~(mix(settled["doc_id"].to_numpy()[:1] ^ len(data)) >> 1).astype(np.int64)
+        bucket = ~(mix(settled["row_key"].to_numpy()[:1] ^ len(data)) >> 1).astype(np.int64)
         yield _parcels(bucket, [None], settled, np.array([0, len(settled)]))
 
 
 def _merge_neighbours(kmers: pa.Table) -> pa.Table:
     """One origin for each run of super-k-mers that follow each other in their document."""
-    doc_id, text_key, first, counts = (kmers[name].to_numpy() for name in _ORIGIN)
+    row_key, text_key, first, counts = (kmers[name].to_numpy() for name in _ORIGIN)
     passed = bounds(counts)
-    edges = run_bounds(doc_id, text_key, first - passed[:-1])
+    edges = run_bounds(row_key, text_key, first - passed[:-1])
     merged = kmers.take(edges[:-1]).drop_columns("windows")
     return merged.append_column("windows", pa.array(np.diff(passed[edges]), pa.int32()))
 
@@ -175,7 +175,7 @@ def _parcels(buckets: np.ndarray, strings: list, kmers: pa.Table, edges: np.ndar
 
 def repeated_spans(parcels: pa.Table, width: int) -> pa.Table:
     """The spans of words, in their documents, that the repeated windows of one bucket cover."""
-    doc_id, text_key, first, counts = (parcels[name].combine_chunks().flatten().to_numpy() for name in _ORIGIN)
+    row_key, text_key, first, counts = (parcels[name].combine_chunks().flatten().to_numpy() for name in _ORIGIN)
     kmer, place = np.repeat(np.arange(len(counts)), counts), ranges(0, counts)
     if parcels["strings"].null_count == 0:
         decompressor = zstandard.ZstdDecompressor()
@@ -187,7 +187,7 @@ def repeated_spans(parcels: pa.Table, width: int) -> pa.Table:
     owner = kmer[edges[:-1]]
     start = first[owner] + place[edges[:-1]]
     end = start + np.diff(edges) + width - 1
-    return pa.table({"doc_id": doc_id[owner], "text_key": text_key[owner], "start": start, "end": end})
+    return pa.table({"row_key": row_key[owner], "text_key": text_key[owner], "start": start, "end": end})
 
 
 def occur_twice(numbers: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:

@@ -55,7 +55,7 @@ def test_odd_rows(spark, monkeypatch):
     rows += [(7, short), (8, short), (9, f"{own} between {own}"), (10, "x " * 35), (11, "y " * 36), (None, f"{just} c")]
     rows += [(12, prose.text(50, 4))] * 2 + [(12, prose.text(50, 5)), (13, f"{prose.text(200_000, 6)} {just}")]
     rows += [(14, just.replace(" ", "\xa0", 1))]
-    documents = prose.documents(spark, rows, "removed", "n_words", "text_key", "document").repartition(3)
+    documents = prose.documents(spark, rows, "removed", "n_words", "row_key", "text_key", "document").repartition(3)
     assert_equals_brute_force(documents, rows, 35)
     assert remove_repeated_passages(prose.documents(spark, [])).collect() == []
 
@@ -68,7 +68,7 @@ def test_windows_that_share_a_hash_are_told_apart(monkeypatch):
 
 def test_a_phrase_in_every_document_overfills_no_bucket():
     texts = [f"{prose.text(20, n)} {prose.text(30, 'common')} {prose.text(20, -n - 0.5)}" for n in range(3000)]
-    batch = pa.record_batch({"doc_id": range(3000), "text_key": np.zeros(3000, np.int32), "text": texts})
+    batch = pa.record_batch({"row_key": range(3000), "text_key": np.zeros(3000, np.int32), "text": texts})
     (weighed,) = super_kmers.weigh_bins(iter([batch]), 35, 4096)
     loads = np.zeros((2, 4096), np.int64)
     loads[:, weighed["bin"]] = weighed["bytes"], weighed["loose_bytes"]
