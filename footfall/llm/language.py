@@ -1,8 +1,9 @@
 """Language identification by multinomial naive Bayes over hashed character n-grams."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, cached_property
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,8 @@ MAX_MODEL_CELLS = 1 << 26
 # N-grams without a letter hash to this bucket. It has no weight, so training counts the documents in it instead.
 _BLANK = 0
 _LANGUAGES_PER_FLUSH = 32
+# A language's own letters are likelier than this, unlike most of the buckets into which a foreign letter may hash.
+_USUAL_LETTER_CHANCE = 2e-5
 
 
 @dataclass(frozen=True)
@@ -69,19 +72,33 @@ class LanguageModel:
         best, score = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
         readable = _has_letter(texts).to_numpy(zero_copy_only=False)
         if self.languages and readable.any():
-            joint = self._log_joint(texts.filter(readable))
+            matrices = self.ngrams.sparse_rows(texts.filter(readable))
+            letters = next(matrices)
+            joint = self._log_joint(chain([letters], matrices), readable.sum())
             best[readable] = joint.argmax(axis=0)
-            score[readable] = 1 / np.exp(joint - joint.max(axis=0)).sum(axis=0)
+            score[readable] = self._in_learned_script(*letters) / np.exp(joint - joint.max(axis=0)).sum(axis=0)
         names = pa.array([*self.languages, UNDETERMINED]).take(best)
         return pa.StructArray.from_arrays([names, pa.array(score)], ["lang_pred", "score"])
 
-    def _log_joint(self, texts: pa.Array) -> np.ndarray:
-        joint = np.repeat(self.log_priors[:, None], len(texts), axis=1)
-        for columns, starts in self.ngrams.sparse_rows(texts):
+    def _log_joint(self, matrices: Iterable[tuple[np.ndarray, np.ndarray]], count: int) -> np.ndarray:
+        joint = np.repeat(self.log_priors[:, None], count, axis=1)
+        for columns, starts in matrices:
             for sums, weights in zip(joint, self.log_probabilities):
                 sums += np.add.reduceat(weights.take(columns), starts)
         return joint
 
+    def _in_learned_script(self, letters: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Whether at least half of each text's letters are usual in some learned language."""
+        return np.add.reduceat(self._letter_votes.take(letters), starts) >= 0
+
+    @cached_property
+    def _letter_votes(self) -> np.ndarray:
+        likeliest = self.log_probabilities.max(axis=0)
+        seen = likeliest < 0
+        votes = np.where(seen & (likeliest >= np.log(_USUAL_LETTER_CHANCE)), 1, -1)
+        votes[_BLANK] = 0
+        return votes
+
 
 def _has_letter(texts: pa.Array) -> pa.Array:
     return pc.match_substring_regex(texts, r"\pL")
@@ -147,6 +164,10 @@ def _count_ngrams(batches: Batches, ngrams: CharacterNgrams) -> Batches:
 def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, the likeliest language of the whole ``text``, and ``score``, its posterior probability.
 
+    A posterior only compares the learned languages, and is near 1 even for a text in none of them. The score is
+    therefore 0 if most letters of the text are unusual in all of them, as in another script. An unknown language in a
+    learned script is not noticed.
+
     Every row is scored on its own, repeated or not, and no other column is read; columns with the two new names are
     replaced. A text that is null or has no letter is ``und`` with score 0, as is every text if the model has learned
     nothing. Of equally likely languages the first in alphabetical order wins. However long a text is, all of it

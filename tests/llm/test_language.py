@@ -16,6 +16,14 @@ LABELLED = [
     ("ru", "Погода хорошая, и дети играют со своими друзьями."),
 ]
 
+# Made-up sentences in scripts that the sample documents do not use.
+IN_OTHER_SCRIPTS = [
+    "Ο καιρός είναι καλός και τα παιδιά παίζουν με τους φίλους τους. ",
+    "今天天气很好，孩子们和朋友一起玩。",
+    "الطقس جميل والأطفال يلعبون مع أصدقائهم. ",
+    "날씨가 좋아서 아이들이 친구들과 놀고 있습니다. ",
+]
+
 
 def train(spark, rows, **options):
     return train_language_model(spark.createDataFrame(rows, "lang string, text string"), **options)
@@ -66,6 +74,21 @@ def test_odd_rows(spark):
     }
 
 
+def test_a_script_that_was_not_learned_scores_zero(spark, sample_dir, sample_texts):
+    model = train_language_model(queries.read_corpus_table(spark, sample_dir, "documents"))
+    own = max(sample_texts.values(), key=len)
+    texts = [*(text * 20 for text in IN_OTHER_SCRIPTS), own, f"{own} {IN_OTHER_SCRIPTS[0]}"]
+    found = identify_language(prose.documents(spark, enumerate(texts)), model).orderBy("doc_id").collect()
+    assert [round(row.score, 3) for row in found] == [0] * len(IN_OTHER_SCRIPTS) + [1, 1]
+    assert {row.lang_pred for row in found} <= set(model.languages)
+
+
+def test_half_of_the_letters_in_any_learned_scripts_are_enough(spark):
+    texts = ["the 12 αβγ", "the αβγδ", "the дети αβγδεζη"]
+    found = identify_language(prose.documents(spark, enumerate(texts)), train(spark, LABELLED)).orderBy("doc_id")
+    assert [row.score > 0 for row in found.collect()] == [True, False, True]
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     found = identify_language(prose.documents(spark, [(1, "same")]), train(spark, [("b", "same"), ("a", "same")]))
     assert found.first()[2:] == ("a", 0.5)

@@ -52,6 +52,14 @@ def test_a_stage_changes_only_what_it_decides_on(spark, corpus_dir, name, droppe
     assert sorted(row.doc_id for row in (before - after).elements()) == dropped + [4] * len(redacted)
 
 
+def test_an_unlabelled_text_in_another_script_goes(spark, corpus_dir):
+    # Made-up sentences.
+    rows = [(1, "the children play", "en"), (2, "they lead the line", None), (3, "τα παιδιά παίζουν", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, corpus_dir)
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 2]
+
+
 def test_no_documents_pass_all_stages(spark, corpus_dir):
     docs = spark.createDataFrame([], COLUMNS)
     for _, stage in corpus_pipeline.STAGES:
