@@ -2,6 +2,7 @@
 
 import base64
 import html
+import json
 import re
 import unicodedata
 from array import array
@@ -20,7 +21,8 @@ _LOOKALIKE = "\xa0\u2000-\u200a\u3000\uff01-\uff5e\U0001d400-\U0001d7ff"
 
 _URL_ESCAPE = re.compile(r"%[c-f][0-9a-f](?:%[89ab][0-9a-f]){1,3}|%[0-7][0-9a-f]|\+(?:(?=%3[ad])|(?<=%3[ad].))", re.I)
 _UNICODE_ESCAPE = re.compile(
-    r"\\(?:u([0-9a-fA-F]{4})|U([0-9a-fA-F]{8})|x([0-9a-fA-F]{2})|u\{([0-9a-fA-F]{1,6})\}|[\\/\"'nrt])"
+    r"\\(?P<surrogate_pair>u[dD][89abAB][0-9a-fA-F]{2}\\u[dD][c-fC-F][0-9a-fA-F]{2})"
+    r"|\\(?:u([0-9a-fA-F]{4})|U([0-9a-fA-F]{8})|x([0-9a-fA-F]{2})|u\{([0-9a-fA-F]{1,6})\}|[\\/\"'nrt])"
     r"|&(?:#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z]{2,8});"
     f"|[{_INVISIBLE}]+|[{_LOOKALIKE}]"
 )
@@ -127,6 +129,8 @@ def _unescaped(layer: Layer, encoding: str, escape: re.Pattern, value_of: Callab
 
 def _unicode_value(found: re.Match) -> str:
     escape = found[0]
+    if found["surrogate_pair"]:
+        return json.loads(f'"{escape}"')
     if found.lastindex:
         code = int(found[found.lastindex], 16)
         return chr(code) if code < 0xD800 or 0xDFFF < code <= 0x10FFFF else "\N{REPLACEMENT CHARACTER}"

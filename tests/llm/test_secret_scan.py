@@ -2,6 +2,7 @@ import base64
 import bz2
 import gzip
 import hashlib
+import json
 import lzma
 import random
 import re
@@ -69,6 +70,12 @@ def test_every_member_of_a_compressed_stream_is_read(name, compress):
     assert find_secrets(wrapped, 1 << 20) == [("assign", 0, len(wrapped), ["base64", name])]
 
 
+def test_an_escaped_surrogate_pair_is_one_character():
+    quoted = json.dumps(PASSWORD.replace("p", "\N{MATHEMATICAL BOLD SMALL P}"))
+    assert find_secrets(quoted, 1 << 20) == [("assign", 1, len(quoted) - 1, ["unicode", "unicode"])]
+    assert find_secrets(rf"\udc29\ud835 {PASSWORD}", 1 << 20) == [("assign", 13, 13 + len(PASSWORD), [])]
+
+
 def test_deflate_without_a_header_is_unpacked():
     wrapped = in_base64(zlib.compress(f"{PASSWORD} ".encode() * 3, wbits=-15))
     assert find_secrets(wrapped, 1 << 20) == [("assign", 0, len(wrapped), ["base64", "deflate"])]
