@@ -21,8 +21,8 @@ MIN_LANGUAGE_SCORE = 0.65
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop those that are not clearly in one of them.
 
-    Texts that are null or have no letter go. A document without a label is judged like any other; if none has a label,
-    nothing can be learned and all with a letter stay.
+    Texts that are null, have no letter or are mostly in another script go. A document without a label is judged like
+    any other; if none has a label, nothing can be learned and all with a letter stay.
     """
     model = train_language_model(docs)
     if not model.languages:
