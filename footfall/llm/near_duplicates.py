@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.llm.alignment import are_similar
-from footfall.llm.arrays import binaries, raw_bytes, text_slices
+from footfall.llm.arrays import binaries, lists, mix, raw_bytes, text_slices
 from footfall.llm.frames import broadcast_if_small, whole_text
-from footfall.llm.order_minhash import OrderMinHash
+from footfall.llm.order_minhash import OrderMinHash, earlier_occurrences
 from footfall.llm.private_shingles import count_private_shingles
 from footfall.llm.words import Words
 from footfall.primitives.frames import empty_frame
@@ -29,6 +29,7 @@ _TILE_SIDE = 256
 _PAIRS_PER_MEMBER = 4
 _LINKS_PER_TASK = 1 << 20
 _ID_ROW_BYTES = 32
+_BITMAP_LONGS = 32
 
 
 def near_duplicate_classes(
@@ -71,20 +72,17 @@ def _duplicates(documents: DataFrame, similarity: float, sketcher: OrderMinHash,
     """``node`` and ``root`` for each document that is not the first of its class."""
     if not 0 < similarity <= 1:
         raise ValueError("similarity must be above 0 and at most 1.")
-    agreements = sketcher.sure_agreements(similarity)
     rows = documents.select(F.col("doc_id").cast("long").alias("node"), whole_text()).dropna(subset="node")
     with scratch_tables(documents.sparkSession) as store:
-        schema = "node long, fingerprint binary, n_words long, sketch array<long>"
+        schema = "node long, fingerprint binary, sketch array<long>"
         sketched = store(map_batches(rows, _sketch, schema, sketcher))
-        texts = store(
-            sketched.groupBy("fingerprint").agg(
-                F.min("node").alias("node"), F.first("n_words").alias("n_words"), F.first("sketch").alias("sketch")
-            )
-        )
-        members = store(_bucket_members(texts, crowd, agreements))
+        firsts = sketched.groupBy("fingerprint").agg(F.min("node").alias("node"), F.first("sketch").alias("sketch"))
+        texts = store(firsts)
+        members = store(_bucket_members(texts, crowd))
         involved = broadcast_if_small(store(members.select("node").distinct()), _ID_ROW_BYTES)
-        hashed = map_batches(rows.join(involved, "node", "left_semi"), _hash_words, "node long, words binary")
-        words = store(hashed.distinct())
+        schema = "node long, words binary, n_words long, bitmap array<long>"
+        hashed = store(map_batches(rows.join(involved, "node", "left_semi"), _hash_words, schema).distinct())
+        words, outlines = hashed.select("node", "words"), hashed.drop("words")
 
         classes = empty_frame(documents.sparkSession, "node long, root long")
         members = store(_in_mixed_buckets(members, classes))
@@ -97,7 +95,7 @@ def _duplicates(documents: DataFrame, similarity: float, sketcher: OrderMinHash,
                 (crowded, classes), earlier_pairs = _follow_leaders(crowded, classes, words, similarity, store), pairs
             members = members.where("NOT crowded").unionByName(crowded)
 
-        links = _verified(_remaining_pairs(members, texts, similarity, agreements), words, similarity)
+        links = _verified(_remaining_pairs(members, outlines, similarity), words, similarity)
         copies = sketched.join(texts.select("fingerprint", F.col("node").alias("root")), "fingerprint")
         return _components(classes.union(links).union(copies.select("node", "root")), store)
 
@@ -111,7 +109,6 @@ def _sketch(batches: Batches, sketcher: OrderMinHash) -> Batches:
             {
                 "node": batch["node"],
                 "fingerprint": [blake2b(content, digest_size=16).digest() for content in contents],
-                "n_words": np.diff(words.bounds),
                 "sketch": pa.array([sketcher.sketch(own) if len(own) else [] for own in hashes], pa.list_(pa.int64())),
             }
         )
@@ -120,25 +117,30 @@ def _sketch(batches: Batches, sketcher: OrderMinHash) -> Batches:
 def _hash_words(batches: Batches) -> Batches:
     for batch in text_slices(batches):
         words = Words.normalised(batch["text"])
-        packed = binaries(words.hashes().astype(np.uint32), 4 * words.bounds)
-        yield pa.record_batch({"node": batch["node"], "words": packed})
+        hashes, lengths = words.hashes().astype(np.uint32), np.diff(words.bounds)
+        columns = [batch["node"], binaries(hashes, 4 * words.bounds), lengths, _bitmaps(hashes, lengths)]
+        yield pa.record_batch(columns, ["node", "words", "n_words", "bitmap"])
+
+
+def _bitmaps(hashes: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
+    """For each text, a bit set by each occurrence of a word. Adding or removing a word flips one bit at most."""
+    owners, hashes = np.repeat(np.arange(len(lengths)), lengths), mix(hashes)
+    bits = np.zeros((len(lengths), 64 * _BITMAP_LONGS), bool)
+    bits[owners, mix(hashes + earlier_occurrences(hashes + owners.astype(np.uint64))) % bits.shape[1]] = True
+    return lists(np.packbits(bits).view(np.int64), _BITMAP_LONGS * np.arange(len(lengths) + 1))
 
 
-def _bucket_members(texts: DataFrame, crowd: int, agreements: int) -> DataFrame:
-    """``bucket``, ``node`` and ``crowded`` for the buckets in which a text must look for partners.
+def _bucket_members(texts: DataFrame, crowd: int) -> DataFrame:
+    """``bucket``, ``node`` and ``crowded`` for every sketch that a text shares with another.
 
-    A text can stay away from its ``agreements - 1`` most crowded buckets: whichever text shares ``agreements``
-    buckets with it will still meet it in the rarest of those. That empties the buckets that boilerplate fills.
+    One edit spoils every shingle over it, so the edit threshold promises no number of equal sketches, and any one
+    bucket may be the only place where two near duplicates meet.
     """
     entries = texts.select("node", F.explode("sketch").alias("bucket"))
     sizes = entries.groupBy("bucket").count().where("count > 1")
-    place = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "bucket"))
-    return (
-        lookup(entries, sizes, "bucket")
-        .select("bucket", "node", (F.col("count") > crowd).alias("crowded"), place.alias("place"))
-        .where(~F.col("crowded") | (F.col("place") >= agreements))
-        .select("bucket", "node", "crowded", F.lit(None).cast("struct<all long, shared long>").alias("shingles"))
-    )
+    unmeasured = F.lit(None).cast("struct<all long, shared long>").alias("shingles")
+    crowded = (F.col("count") > crowd).alias("crowded")
+    return lookup(entries, sizes, "bucket").select("bucket", "node", crowded, unmeasured)
 
 
 def _excess_pairs(members: DataFrame) -> float:
@@ -201,7 +203,7 @@ def _without_loners(
     return members.drop("shingles").join(hopeful, "node")
 
 
-def _remaining_pairs(members: DataFrame, texts: DataFrame, similarity: float, agreements: int) -> DataFrame:
+def _remaining_pairs(members: DataFrame, outlines: DataFrame, similarity: float) -> DataFrame:
     """Every candidate pair of different classes. Buckets are cut into tiles, so no task gets a large one whole."""
 
     def own(count: str) -> Column:
@@ -213,11 +215,12 @@ def _remaining_pairs(members: DataFrame, texts: DataFrame, similarity: float, ag
     def may_reach(part: str, whole: str) -> Column:
         return F.least(f"a.{part}", f"b.{part}") >= F.floor(F.greatest(f"a.{whole}", f"b.{whole}") * similarity)
 
-    agree = F.size(F.array_intersect("a.sketch", "b.sketch")) >= agreements
-    described = members.join(texts, "node")
+    # Each bit in which the bitmaps differ stands for a word that no alignment can match.
+    unmatched = sum(F.bit_count(F.col("a.bitmap")[n].bitwiseXOR(F.col("b.bitmap")[n])) for n in range(_BITMAP_LONGS))
+    needed_matches = F.floor(F.greatest("a.n_words", "b.n_words") * similarity)
+    described = members.join(outlines, "node")
     outside = F.col("root") != F.col("main_root")
-    sketch = F.when(F.col("crowded"), F.col("sketch")).alias("sketch")
-    member = F.struct("node", "root", "n_words", "shingles", outside.alias("outside"), sketch)
+    member = F.struct("node", "root", "n_words", "bitmap", "shingles", outside.alias("outside"))
     outsiders = described.where(outside).select(
         "bucket", own("outsiders").alias("row"), each("size").alias("column"), member.alias("a")
     )
@@ -228,7 +231,8 @@ def _remaining_pairs(members: DataFrame, texts: DataFrame, similarity: float, ag
         outsiders.join(everyone, ["bucket", "row", "column"])
         .where("NOT b.outside OR a.root < b.root")
         .where(may_reach("n_words", "n_words"))
-        .where(F.isnull("a.sketch") | (may_reach("shingles.shared", "shingles.all") & agree))
+        .where(F.isnull("a.shingles") | may_reach("shingles.shared", "shingles.all"))
+        .where(F.col("a.n_words") + F.col("b.n_words") - unmatched >= 2 * needed_matches)
         .select(F.greatest("a.node", "b.node").alias("node"), F.least("a.node", "b.node").alias("other"))
         .distinct()
     )

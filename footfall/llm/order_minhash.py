@@ -2,8 +2,6 @@
 
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import accumulate
-from math import comb
 
 import numpy as np
 
@@ -32,7 +30,7 @@ class OrderMinHash:
     def sketch(self, words: np.ndarray) -> np.ndarray:
         """The sketches of one or more hashed words; a text shorter than a shingle is one shingle."""
         shingles = window_hashes(words, min(self.shingle_words, len(words)))
-        labelled = (mix(shingles + _earlier_occurrences(shingles)) >> 32).astype(np.uint32)
+        labelled = (mix(shingles + earlier_occurrences(shingles)) >> 32).astype(np.uint32)
         multipliers, step = self._seeds.astype(np.uint32), max(1, _RANKS_AT_ONCE // len(labelled))
         places = np.empty((self.sketches, self.picks), np.intp)
         for first in range(0, self.sketches, step):
@@ -46,14 +44,9 @@ class OrderMinHash:
             sketches = mix(sketches + picked)
         return sketches.view(np.int64)
 
-    def sure_agreements(self, shingle_similarity: float, miss_rate: float = 1e-4) -> int:
-        """How many sketches two texts share, but for ``miss_rate``, if that share of their shingles is common."""
-        chance, total = shingle_similarity**self.picks, self.sketches
-        exactly = (comb(total, count) * chance**count * (1 - chance) ** (total - count) for count in range(total))
-        return max(1, sum(at_most <= miss_rate for at_most in accumulate(exactly)))
 
-
-def _earlier_occurrences(values: np.ndarray) -> np.ndarray:
+def earlier_occurrences(values: np.ndarray) -> np.ndarray:
+    """How often each value came before."""
     earlier, ordered = np.zeros(len(values), np.uint64), np.sort(values)
     if (ordered[1:] == ordered[:-1]).any():
         earlier[np.argsort(values, kind="stable")] = ranges(0, np.diff(run_bounds(ordered)))

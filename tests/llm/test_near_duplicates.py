@@ -114,6 +114,27 @@ def test_large_groups_and_boilerplate_cost_few_alignments(spark, monkeypatch):
     assert sum(aligned) < 2 * len(rows)
 
 
+def test_scattered_edits_give_one_class_however_many_copies(spark):
+    # The forms and their edits are made up for the test.
+    draw, rows, expected = random.Random(0), [], {}
+    for first, copies in ((0, 16), (10_000, 2000)):
+        form, page = prose.text(40, f"form {first}"), prose.text(100, f"page {first}")
+        for n in range(first, first + copies):
+            rows.append((n, prose.reworded(form, [8, 20, 32], n)))
+            rows.append((5000 + n, prose.reworded(page, draw.sample(range(100), draw.randint(5, 10)), n)))
+            expected |= {n: first, 5000 + n: 5000 + first}
+    found = dict(near_duplicate_classes(prose.documents(spark, rows)).collect())
+    assert len(set(found.values())) == 4
+    assert found == expected
+
+
+@given(SEQUENCE, SEQUENCE)
+def test_bitmaps_differ_by_no_more_than_the_unmatched_words(first, second):
+    bitmaps = near_duplicates._bitmaps(np.array(first + second, np.uint32), np.array([len(first), len(second)]))
+    differing = np.bitwise_count(np.bitwise_xor(*bitmaps.to_pylist()).view(np.uint64)).sum()
+    assert differing <= len(first) + len(second) - 2 * (Counter(first) & Counter(second)).total()
+
+
 def test_tiles_find_the_links_that_no_leader_has(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "_TILE_SIDE", 7)
     monkeypatch.setattr(near_duplicates, "_PAIRS_PER_MEMBER", 10**6)
