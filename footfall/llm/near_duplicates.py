@@ -39,9 +39,9 @@ def near_duplicate_classes(
 
     Two texts are near duplicates if ``1 - edit distance / longer length``, in words and regardless of case and
     punctuation, reaches ``similarity``. Every link is verified on the whole texts. A pair is a candidate if it shares
-    a sketch that at most ``crowd`` different texts have. Commoner sketches may come from boilerplate, so a pair that
-    shares only those is a candidate if it can also have ``similarity`` of its shingles in common. No candidate is left
-    out, however large its bucket.
+    a sketch, and a candidate goes unaligned only if it is already linked or its words rule that similarity out.
+    Sketches that over ``crowd`` different texts have may come from boilerplate and get further such bounds, so
+    ``crowd`` changes the cost but never the classes.
 
     A null text is empty, and a text without words equals only its exact copies. Rows without an id take no part.
     Rows with the same id are one document, which is linked through each of its texts. Other columns are ignored.
@@ -86,10 +86,10 @@ def _duplicates(documents: DataFrame, similarity: float, sketcher: OrderMinHash,
 
         classes = empty_frame(documents.sparkSession, "node long, root long")
         members = store(_in_mixed_buckets(members, classes))
-        if _excess_pairs(members):
+        if not members.where("crowded").isEmpty() or _excess_pairs(members):
             members, classes = _follow_leaders(members, classes, words, similarity, store)
         if not members.where("crowded").isEmpty():
-            crowded = _without_loners(members.where("crowded"), words, similarity, sketcher.shingle_words, crowd, store)
+            crowded = _without_loners(members.where("crowded"), words, similarity, crowd, store)
             crowded, earlier_pairs = store(_in_mixed_buckets(crowded, classes)), float("inf")
             while 0 < (pairs := _excess_pairs(crowded)) <= earlier_pairs / 2:
                 (crowded, classes), earlier_pairs = _follow_leaders(crowded, classes, words, similarity, store), pairs
@@ -138,7 +138,7 @@ def _bucket_members(texts: DataFrame, crowd: int) -> DataFrame:
     """
     entries = texts.select("node", F.explode("sketch").alias("bucket"))
     sizes = entries.groupBy("bucket").count().where("count > 1")
-    unmeasured = F.lit(None).cast("struct<all long, shared long>").alias("shingles")
+    unmeasured = F.lit(None).cast("struct<all long, shared long>").alias("tally")
     crowded = (F.col("count") > crowd).alias("crowded")
     return lookup(entries, sizes, "bucket").select("bucket", "node", crowded, unmeasured)
 
@@ -165,14 +165,14 @@ def _in_mixed_buckets(members: DataFrame, classes: DataFrame) -> DataFrame:
     The leader is that member of the largest class which is known to share most with other classes, or else the first.
     """
     labelled = (
-        members.select("bucket", "node", "crowded", "shingles")
+        members.select("bucket", "node", "crowded", "tally")
         .join(classes, "node", "left")
         .withColumn("root", F.coalesce("root", "node"))
     )
     largest = F.min(F.struct((-F.col("size")).alias("order"), "root", "first"))
     buckets = (
         labelled.groupBy("bucket", "root")
-        .agg(F.count("*").alias("size"), F.min(F.struct(-F.col("shingles.shared"), "node"))["node"].alias("first"))
+        .agg(F.count("*").alias("size"), F.min(F.struct(-F.col("tally.shared"), "node"))["node"].alias("first"))
         .groupBy("bucket")
         .agg(
             F.sum("size").alias("size"),
@@ -184,23 +184,22 @@ def _in_mixed_buckets(members: DataFrame, classes: DataFrame) -> DataFrame:
     return lookup(labelled, buckets.where("outsiders > 0"), "bucket")
 
 
-def _without_loners(
-    members: DataFrame, words: DataFrame, similarity: float, width: int, crowd: int, store: Store
-) -> DataFrame:
-    """Note how many ``shingles`` each member may share with other classes, and drop it if they are too few.
+def _without_loners(members: DataFrame, words: DataFrame, similarity: float, crowd: int, store: Store) -> DataFrame:
+    """Note in ``tally`` how many words each member may share with other classes, and drop it if they are too few.
 
-    Pages that are mostly one template are such loners. Their sketches agree often, yet they need not be aligned.
+    A word that no other class has costs an edit in every alignment, so no near duplicate is lost. Pages that fill one
+    template with much text of their own are such loners. Their sketches agree often, yet they need not be aligned.
     """
     texts = words.join(store(members.select("node", "root").distinct()), "node")
-    count = F.greatest(F.floor(F.length("words") / 4) - width + 1, F.lit(1))
+    count = F.floor(F.length("words") / 4)
     measured = store(
         texts.groupBy("node")
         .agg(F.min(count).alias("all"), F.sum(count).alias("most"))
-        .join(count_private_shingles(texts, width, crowd), "node", "left")
-        .select("node", F.struct("all", (F.col("most") - F.zeroifnull("private")).alias("shared")).alias("shingles"))
+        .join(count_private_shingles(texts, width=1, crowd=crowd), "node", "left")
+        .select("node", F.struct("all", (F.col("most") - F.zeroifnull("private")).alias("shared")).alias("tally"))
     )
-    hopeful = measured.where(F.col("shingles.shared") >= F.floor(F.col("shingles.all") * similarity))
-    return members.drop("shingles").join(hopeful, "node")
+    hopeful = measured.where(F.col("tally.shared") >= F.floor(F.col("tally.all") * similarity))
+    return members.drop("tally").join(hopeful, "node")
 
 
 def _remaining_pairs(members: DataFrame, outlines: DataFrame, similarity: float) -> DataFrame:
@@ -220,7 +219,7 @@ def _remaining_pairs(members: DataFrame, outlines: DataFrame, similarity: float)
     needed_matches = F.floor(F.greatest("a.n_words", "b.n_words") * similarity)
     described = members.join(outlines, "node")
     outside = F.col("root") != F.col("main_root")
-    member = F.struct("node", "root", "n_words", "bitmap", "shingles", outside.alias("outside"))
+    member = F.struct("node", "root", "n_words", "bitmap", "tally", outside.alias("outside"))
     outsiders = described.where(outside).select(
         "bucket", own("outsiders").alias("row"), each("size").alias("column"), member.alias("a")
     )
@@ -231,7 +230,7 @@ def _remaining_pairs(members: DataFrame, outlines: DataFrame, similarity: float)
         outsiders.join(everyone, ["bucket", "row", "column"])
         .where("NOT b.outside OR a.root < b.root")
         .where(may_reach("n_words", "n_words"))
-        .where(F.isnull("a.shingles") | may_reach("shingles.shared", "shingles.all"))
+        .where(F.isnull("a.tally") | may_reach("tally.shared", "tally.all"))
         .where(F.col("a.n_words") + F.col("b.n_words") - unmatched >= 2 * needed_matches)
         .select(F.greatest("a.node", "b.node").alias("node"), F.least("a.node", "b.node").alias("other"))
         .distinct()

@@ -128,6 +128,25 @@ def test_scattered_edits_give_one_class_however_many_copies(spark):
     assert found == expected
 
 
+def test_unrelated_rows_do_not_split_a_class(spark):
+    # The form and the pairs around it are made up for the test.
+    rows = [(n, prose.reworded(prose.text(40, "form"), [10, 25], n)) for n in range(200)]
+    for n in range(1000, 7000, 2):
+        rows += [(n, prose.text(40, n)), (n + 1, prose.text(41, n))]
+    found = dict(near_duplicate_classes(prose.documents(spark, rows)).collect())
+    assert len({found[n] for n in range(200)}) == 1
+    assert found == {n: 0 if n < 200 else n - n % 2 for n, _ in rows}
+
+
+def test_scattered_edits_are_linked_in_buckets_whose_leader_is_unlike_them(spark):
+    # Made-up pages: each pair is exactly at the threshold, and shares only the shingles that all pages have.
+    texts = [f"{prose.text(60, 'form')} {prose.text(40, n)}" for n in range(60)]
+    rows = [*enumerate(texts), *((60 + n, prose.reworded(text, range(60, 100, 2), n)) for n, text in enumerate(texts))]
+    found = dict(near_duplicate_classes(prose.documents(spark, rows)).collect())
+    assert len(set(found.values())) == 60
+    assert found == {n: n % 60 for n in range(120)}
+
+
 @given(SEQUENCE, SEQUENCE)
 def test_bitmaps_differ_by_no_more_than_the_unmatched_words(first, second):
     bitmaps = near_duplicates._bitmaps(np.array(first + second, np.uint32), np.array([len(first), len(second)]))
