@@ -1,7 +1,8 @@
 """Finding the documents that hold a benchmark item, word for word or reworded.
 
 Passages of the corpus are compared by cosine with passages of the benchmark in a latent semantic space. Around each
-close passage, the longest common subsequence with the item and the presence of its answer then decide.
+passage that is close to an item or shares a phrase with it, their longest common subsequence and the presence of the
+item's answer then decide.
 """
 
 from collections.abc import Iterator
@@ -15,10 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.alignment import common_subsequence_weight
-from footfall.llm.arrays import portions, ranges, run_bounds, text_slices
+from footfall.llm.arrays import mix, portions, ranges, run_bounds, text_slices
 from footfall.llm.frames import keyed_texts, whole_text, with_findings
 from footfall.llm.latent_space import PASSAGE_WORDS, Passages, fit_latent_space
-from footfall.llm.words import Words
+from footfall.llm.words import Words, window_hashes
 from footfall.primitives.frames import empty_frame, stack
 from footfall.tasks import Batches, map_batches
 from footfall.workspace import materialize
@@ -37,7 +38,8 @@ class LeakRules:
         subsequence: The share that the stretch must hold in the item's order.
         subsequence_with_answer: The smaller share that is enough if the stretch also gives the answer away.
         answer_share: The share of the answer that does so, in any order.
-        min_words: Shorter items are ignored, since clean texts hold them by chance.
+        min_words: Shorter items are ignored, since clean texts hold them by chance. A stretch with so many consecutive
+            words of an item is looked at whatever its cosine, so no word-for-word copy is missed.
         rank: The dimensions of the latent space.
     """
 
@@ -108,6 +110,11 @@ class ItemIndex:
         self._weights = np.add.reduceat(self.space.idf[self._items.terms], self._items.bounds[:-1])
         owners = np.repeat(np.arange(len(items)), self._lengths)
         self._holdings, self._held_counts = np.unique(self._holding(owners, self._items.terms), return_counts=True)
+        phrases, holders = _phrases(self._items, rules.min_words)
+        order = np.lexsort([holders, phrases])
+        once = order[run_bounds(phrases[order], self._items.texts[holders[order]])[:-1]]
+        self._phrase_holders, self._phrase_bounds = holders[once], run_bounds(phrases[once])
+        self._phrases = pa.array(phrases[once][self._phrase_bounds[:-1]])
 
     def leaks(self, texts: pa.Array) -> Iterator[tuple[int, int, float, float, float]]:
         """The numbers of text and item, and the evidence, for each stretch that counts as an item."""
@@ -130,8 +137,10 @@ class ItemIndex:
         return round(float(subsequence), 6), round(float(answered), 6)
 
     def _stretches(self, passages: Passages) -> tuple[np.ndarray, ...]:
-        """Around the passages that are close to an item, stretches of words that hold any copy which they touch."""
-        passage, item, cosine = self._close_pairs(self.space.directions(passages))
+        """Around the passages that resemble or quote an item, stretches that hold any copy which they touch."""
+        directions = self.space.directions(passages)
+        pairs = [self._close_pairs(directions), *self._quoting_pairs(passages, directions)]
+        passage, item, cosine = map(np.concatenate, zip(*pairs))
         row, length = passages.texts[passage], self._lengths[item]
         cell = passages.starts[passage] // length
         order = np.lexsort([-cosine, cell, item, row])
@@ -149,6 +158,18 @@ class ItemIndex:
             found.append((at + rows, self._items.texts[columns], cosines[rows, columns]))
         return tuple(map(np.concatenate, zip(*found)))
 
+    def _quoting_pairs(self, passages: Passages, directions: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Passage, item and cosine wherever a phrase of an item begins, however the words around it drown it."""
+        phrases, quoting = _phrases(passages, self.rules.min_words)
+        known = pc.index_in(phrases, self._phrases).fill_null(-1).to_numpy()
+        quoting, known = quoting[known >= 0], known[known >= 0]
+        counts = np.diff(self._phrase_bounds)[known]
+        for some in portions(counts, _CELLS_AT_ONCE // directions.shape[1]):
+            holder = self._phrase_holders[ranges(self._phrase_bounds[known[some]], counts[some])]
+            pairs = np.unique(np.repeat(quoting[some], counts[some]) * len(self._items) + holder)
+            passage, holder = np.divmod(pairs, len(self._items))
+            yield passage, self._items.texts[holder], np.vecdot(directions[passage], self._directions[holder])
+
     def _shared_weights(self, terms: np.ndarray, item: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """The weight that each stretch shares with its item in any order, which bounds their common subsequence."""
         stretch, terms = np.repeat(np.arange(len(item)), end - start), terms[ranges(start, end - start)]
@@ -162,6 +183,17 @@ class ItemIndex:
         return items * self._items.columns + terms
 
 
+def _phrases(passages: Passages, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every ``width`` consecutive known words of a text, and the passage in which they begin."""
+    width = max(width, 1)
+    unknown = np.append(0, np.cumsum(passages.terms == 0))
+    places = np.flatnonzero(unknown[width:] == unknown[:-width])
+    text = passages.bounds.searchsorted(places, "right") - 1
+    places = places[places + width <= passages.bounds[text + 1]]
+    passage = (passages.bounds[passages.texts] + passages.starts).searchsorted(places, "right") - 1
+    return window_hashes(mix(passages.terms), width)[places], passage
+
+
 def _search(batches: Batches, index: Broadcast) -> Batches:
     for batch in text_slices(batches):
         if leaks := list(index.value.leaks(batch["text"])):

@@ -89,6 +89,15 @@ def test_the_answer_decides_a_loose_paraphrase(spark):
     assert leak_pairs(found) == {(1, 9), (5, 9)}
 
 
+def test_a_copy_amid_one_repeated_word_is_found(spark):
+    # The junk is made up for the test. It repeats a word of another item, which outweighs the copy in each passage.
+    items = [(n, prose.text(8 + n, n), None) for n in range(18)]
+    junk = [prose.words(1, (n + 1) % 18) for n in range(18)]
+    rows = [(n, " ".join([*junk[n] * (40 + n), text, *junk[n] * 40])) for n, text, _ in items]
+    found = flag_leaks(prose.documents(spark, rows), benchmark(spark, items))
+    assert leak_pairs(found) == {(n, n) for n in range(18)}
+
+
 def test_odd_rows_in_several_blocks(spark, monkeypatch):
     monkeypatch.setattr(frames, "BROADCAST_BYTES", 0)
     first, second, long = prose.text(20, 1), prose.text(30, 2), prose.text(600, 3)
