@@ -2,7 +2,7 @@
 
 Passages of the corpus are compared by cosine with passages of the benchmark in a latent semantic space. Around each
 passage that is close to an item or shares a phrase with it, their longest common subsequence and the presence of the
-item's answer then decide.
+item's answer then decide. A long unbroken run of the item's words is enough by itself.
 """
 
 from collections.abc import Iterator
@@ -41,6 +41,8 @@ class LeakRules:
         min_words: Shorter items are ignored, since clean texts hold them by chance. A stretch with so many consecutive
             words of an item is looked at whatever its cosine, so no word-for-word copy is missed.
         rank: The dimensions of the latent space.
+        run_words: So many consecutive words of an item count as the item, whatever share of it they are.
+        half_run_words: The shorter run that is enough if it has at least half of the item's words.
     """
 
     cosine: float = 0.5
@@ -49,6 +51,8 @@ class LeakRules:
     answer_share: float = 0.8
     min_words: int = 8
     rank: int = 128
+    run_words: int = 64
+    half_run_words: int = 32
 
 
 def flag_leaks(
@@ -110,6 +114,8 @@ class ItemIndex:
         self._weights = np.add.reduceat(self.space.idf[self._items.terms], self._items.bounds[:-1])
         owners = np.repeat(np.arange(len(items)), self._lengths)
         self._holdings, self._held_counts = np.unique(self._holding(owners, self._items.terms), return_counts=True)
+        self._run_words = np.clip(-(-self._lengths // 2), rules.half_run_words, rules.run_words)
+        self._run_weights = np.array([self._lightest_run(item) for item in range(len(items))])
         phrases, holders = _phrases(self._items, rules.min_words)
         order = np.lexsort([holders, phrases])
         once = order[run_bounds(phrases[order], self._items.texts[holders[order]])[:-1]]
@@ -121,21 +127,36 @@ class ItemIndex:
         passages, rules = Passages(texts, self.space.vocabulary), self.rules
         row, item, start, end, cosine = self._stretches(passages)
         least = min(rules.subsequence, rules.subsequence_with_answer)
+        needed = np.minimum(least * self._weights, self._run_weights) - 1e-6 * self._weights
         for some in portions(end - start, _CELLS_AT_ONCE):
             unordered = self._shared_weights(passages.terms, item[some], start[some], end[some])
-            for at in some.start + np.flatnonzero(unordered >= (least - 1e-6) * self._weights[item[some]]):
-                subsequence, answer = self.evidence(item[at], passages.terms[start[at] : end[at]])
-                if subsequence >= (least if answer >= rules.answer_share else rules.subsequence):
+            for at in some.start + np.flatnonzero(unordered >= needed[item[some]]):
+                stretch = passages.terms[start[at] : end[at]]
+                subsequence, answer = self.evidence(item[at], stretch)
+                enough = least if answer >= rules.answer_share else rules.subsequence
+                if subsequence >= enough or self._holds_run(item[at], stretch):
                     yield row[at], item[at], subsequence, answer, round(float(cosine[at]), 3)
 
     def evidence(self, item: int, stretch: np.ndarray) -> tuple[float, float]:
         """The share of an item that a stretch of words holds in order, and the share of its answer in any order."""
-        terms = self._items.terms[self._items.bounds[item] : self._items.bounds[item + 1]]
+        terms = self._terms(item)
         weights, answer = self.space.idf[terms], slice(-self._answer_words[item], None)
         subsequence = common_subsequence_weight(terms, weights, stretch[np.isin(stretch, terms)]) / weights.sum()
         answered = weights[answer] @ np.isin(terms[answer], stretch) / weights[answer].sum()
         return round(float(subsequence), 6), round(float(answered), 6)
 
+    def _terms(self, item: int) -> np.ndarray:
+        return self._items.terms[self._items.bounds[item] : self._items.bounds[item + 1]]
+
+    def _lightest_run(self, item: int) -> float:
+        """The least weight of a run that counts as the item; infinite if the item is too short to have one."""
+        sums, width = np.append(0, np.cumsum(self.space.idf[self._terms(item)])), self._run_words[item]
+        return (sums[width:] - sums[:-width]).min(initial=np.inf)
+
+    def _holds_run(self, item: int, stretch: np.ndarray) -> bool:
+        runs = (window_hashes(mix(terms), int(self._run_words[item])) for terms in (self._terms(item), stretch))
+        return np.isin(*runs).any()
+
     def _stretches(self, passages: Passages) -> tuple[np.ndarray, ...]:
         """Around the passages that resemble or quote an item, stretches that hold any copy which they touch."""
         directions = self.space.directions(passages)

@@ -98,6 +98,14 @@ def test_a_copy_amid_one_repeated_word_is_found(spark):
     assert leak_pairs(found) == {(n, n) for n in range(18)}
 
 
+def test_a_long_unbroken_part_of_an_item_is_a_leak(spark):
+    short, long = prose.words(59, "short"), prose.words(600, "long")
+    parts = [short[:35], long[:300], long[201:265], short[:31], long[201:264], long[:40] + long[41:80]]
+    rows = [(n, " ".join([*prose.words(70 + n, n), *part, *prose.words(50, "end")])) for n, part in enumerate(parts)]
+    items = benchmark(spark, [(1, " ".join(short), None), (2, " ".join(long), None)])
+    assert leak_pairs(flag_leaks(prose.documents(spark, rows), items)) == {(0, 1), (1, 2), (2, 2)}
+
+
 def test_odd_rows_in_several_blocks(spark, monkeypatch):
     monkeypatch.setattr(frames, "BROADCAST_BYTES", 0)
     first, second, long = prose.text(20, 1), prose.text(30, 2), prose.text(600, 3)
