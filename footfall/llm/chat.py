@@ -50,7 +50,8 @@ def rotate_perspectives(
     ``turn_mask`` that is true for the assistant's messages, and ``loss_spans``: where those messages and their closing
     markers stand in the text, in code points with the end exclusive.
 
-    A conversation of over ``max_turns`` turns continues in further parts, each rendered for those who speak in it. The
+    A conversation of over ``max_turns`` turns continues in further parts. Each is rendered for every participant, also
+    one who is silent in it, and repeats the system messages of the parts before it, once each, ahead of its turns. The
     speaker ``system`` keeps that role and is no participant. Nor is a null speaker, who appears as ``anonymous``. So a
     conversation with only these two gives no row. A null text is empty. Turns without a conversation are left out, and
     repeated rows count once. Turns without a number come last, and ties go by speaker, then by the MD5 of the text.
@@ -64,13 +65,7 @@ def rotate_perspectives(
         F.unhex(F.md5(whole_text())).alias("digest"),
         whole_text(),
     )
-    dialogues = (
-        _with_parts(turns, max_turns)
-        .groupBy("conv_id", "part")
-        .agg(F.sort_array(F.collect_set(F.struct(*turns.columns[1:]))).alias("turns"))
-    )
-    participants = F.array_distinct(F.filter("turns.speaker", lambda name: name != SYSTEM))
-    views = dialogues.withColumn("perspective", F.explode(participants))
+    views = _views(turns, max_turns)
     messages = F.transform("turns", lambda turn: _message(turn, F.col("perspective"), template))
     return computed_once(views.select("conv_id", "part", "perspective", messages.alias("messages")), "messages").select(
         "*",
@@ -80,19 +75,44 @@ def rotate_perspectives(
     )
 
 
-def _with_parts(turns: DataFrame, max_turns: int) -> DataFrame:
-    """Add ``part``. Only long conversations need numbering, and each may spread over any number of tasks for it."""
+def _views(turns: DataFrame, max_turns: int) -> DataFrame:
+    """``conv_id``, ``part`` and its ``turns`` in order, once for each ``perspective`` of the conversation."""
     sizes = turns.groupBy("conv_id").count()
     long = broadcast_if_small(materialize(sizes.where(F.col("count") > max_turns).select("conv_id")), 64)
-    whole = turns.join(long, "conv_id", "left_anti").withColumn("part", F.lit(0).cast("long"))
+    whole = _dialogues(turns.join(long, "conv_id", "left_anti").withColumn("part", F.lit(0).cast("long")))
+    participants = F.array_distinct(F.filter("turns.speaker", lambda name: name != SYSTEM))
+    views = whole.withColumn("perspective", F.explode(participants))
     if long.isEmpty():
-        return whole
-    distinct = turns.join(long, "conv_id", "left_semi").repartition(*turns.columns).distinct()
+        return views
+    split = materialize(_with_parts(turns.join(long, "conv_id", "left_semi"), max_turns))
+    speakers = split.where(F.col("speaker") != SYSTEM).select("conv_id", F.col("speaker").alias("perspective"))
+    parts = _dialogues(split.unionByName(_earlier_system_turns(split)))
+    return views.unionByName(lookup(parts, speakers.distinct(), "conv_id"))
+
+
+def _dialogues(turns: DataFrame) -> DataFrame:
+    turn = F.struct(*turns.drop("conv_id", "part").columns)
+    return turns.groupBy("conv_id", "part").agg(F.sort_array(F.collect_set(turn)).alias("turns"))
+
+
+def _with_parts(turns: DataFrame, max_turns: int) -> DataFrame:
+    """Add ``part``. Only long conversations need numbering, and each may spread over any number of tasks for it."""
+    distinct = turns.repartition(*turns.columns).distinct()
     order = [F.col(name) for name in turns.columns if name != "text"]
     numbered = with_positions(distinct.withColumn("one", F.lit(1)), order, "one")
     firsts = numbered.groupBy("conv_id").agg(F.min("position").alias("first"))
     part = F.floor((F.col("position") - F.col("first")) / max_turns)
-    return whole.unionByName(lookup(numbered, firsts, "conv_id").select(*turns.columns, part.alias("part")))
+    return lookup(numbered, firsts, "conv_id").select(*turns.columns, part.alias("part"))
+
+
+def _earlier_system_turns(turns: DataFrame) -> DataFrame:
+    """For each part, the system turns of the parts before it; of those with the same text, the latest."""
+    turn = F.struct(*turns.drop("conv_id", "part").columns)
+    system = turns.where(F.col("speaker") == SYSTEM)
+    given = system.groupBy("conv_id", F.col("part").alias("since"), "digest").agg(F.max(turn).alias("latest"))
+    later = lookup(turns.select("conv_id", "part").distinct(), given, "conv_id").where("since < part")
+    once = later.groupBy("conv_id", "part", "digest").agg(F.max("latest").alias("latest"))
+    return once.select("conv_id", "part", "latest.*")
 
 
 def _message(turn: Column, perspective: Column, template: ChatTemplate) -> Column:

@@ -65,5 +65,16 @@ def test_long_conversations_continue_in_parts_even_if_all_turns_tie(spark):
     assert [int(message.content) for row in found[:3] for message in row.messages] == list(range(250))
 
 
+def test_every_participant_sees_every_part_with_the_system_turns_so_far(spark):
+    # The turns are made up for the test.
+    spoken = zip(["system", "al", "bo", "system", None, "system", "al"], "SabTnSz")
+    rows = [(1, n, *turn) for n, turn in enumerate(spoken)]
+    found = sorted(rotate_perspectives(turns(spark, rows), max_turns=2).collect())
+    for name, own in (("al", [["a"], [], [], ["z"]]), ("bo", [[], ["b"], [], []])):
+        parts = [row for row in found if row.perspective == name]
+        assert ["".join(message.content for message in row.messages) for row in parts] == ["Sa", "SbT", "STnS", "TSz"]
+        assert [learned(row) for row in parts] == own
+
+
 def test_no_turns_give_no_examples(spark):
     assert rotate_perspectives(turns(spark, [])).collect() == []
