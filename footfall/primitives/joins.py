@@ -1,11 +1,14 @@
-"""Joins whose hot keys Spark can split."""
+"""Joins in which one key may hold a large part of the rows."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from footfall.primitives.frames import computed_once, shared
 
+_MOST_SALTED_KEYS = 10_000
+
 
 def lookup(rows: DataFrame, per_key: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, in which one key may dominate, to a table that was aggregated by that key.
@@ -17,3 +20,25 @@ def lookup(rows: DataFrame, per_key: DataFrame, on: str | Sequence[str], how: st
     keys = [on] if isinstance(on, str) else list(on)
     joined = rows.join(shared(per_key), keys, how)
     return computed_once(joined, *keys).select(*joined.columns)
+
+
+def salted_lookup(
+    rows: DataFrame, per_key: DataFrame, on: str | Sequence[str], loads: DataFrame, tasks: Column, how: str = "inner"
+) -> DataFrame:
+    """Like :func:`lookup` where the hot keys are known, so that nothing depends on adaptive execution.
+
+    The rows of such a key are dealt out by their hash, and its row of ``per_key`` is repeated for each share. This is
+    done for the 10,000 heaviest keys, which bounds what is broadcast; any other has under a 10,000th of the load.
+
+    Args:
+        loads: A stored table with at most one row per key.
+        tasks: Over ``loads``, how many tasks the rows of a key would fill.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    hot = loads.select(*keys, F.ceil(tasks).alias("_salts")).where(F.col("_salts") > 1)
+    if hot.isEmpty():
+        return rows.join(per_key, keys, how)
+    hot, salts = F.broadcast(hot.orderBy(F.desc("_salts"), *keys).limit(_MOST_SALTED_KEYS)), F.nvl("_salts", F.lit(1))
+    dealt = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))
+    repeated = per_key.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.drop("_salts").join(repeated.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
