@@ -60,6 +60,18 @@ def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) ->
             yield batch[portion]
 
 
+def text_chunks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The same rows, with small batches joined and large ones cut so that each has about ``size`` bytes."""
+    held, held_bytes = [], 0
+    for batch in text_slices(batches, min(size, SLICE_BYTES)):
+        held.append(batch)
+        if (held_bytes := held_bytes + batch.nbytes) >= size:
+            yield pa.concat_batches(held)
+            held, held_bytes = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
 def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all strings or binaries, one after the other, and their bounds."""
     values = values.cast(pa.large_binary())

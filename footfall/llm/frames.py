@@ -1,6 +1,6 @@
 """How the operators take texts from a table of documents and add their findings to it."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footfall.llm.arrays import text_portions
+from footfall.primitives.joins import salted_lookup
 from footfall.tasks import ship_library
 
 BROADCAST_BYTES = 32 << 20
@@ -44,8 +45,20 @@ def with_findings(documents: DataFrame, findings: DataFrame, row_bytes: Column)
 
 def broadcast_if_small(stored: DataFrame, row_bytes: Column | int) -> DataFrame:
     """Mark a stored table for broadcast if its rows measure ``BROADCAST_BYTES`` at most; a larger one is shuffled."""
-    size = stored.agg(F.sum(F.lit(row_bytes))).first()[0] or 0
-    return F.broadcast(stored) if size <= BROADCAST_BYTES else stored
+    return F.broadcast(stored) if _is_small(stored, row_bytes) else stored
+
+
+def broadcast_or_salt(
+    rows: DataFrame, stored: DataFrame, on: Sequence[str], row_bytes: Column | int, tasks: Column, how: str = "inner"
+) -> DataFrame:
+    """Join a stored table with one row per key: by broadcast if it is small, else with each key dealt to ``tasks``."""
+    if _is_small(stored, row_bytes):
+        return rows.join(F.broadcast(stored), list(on), how)
+    return salted_lookup(rows, stored, on, stored, tasks, how)
+
+
+def _is_small(stored: DataFrame, row_bytes: Column | int) -> bool:
+    return (stored.agg(F.sum(F.lit(row_bytes))).first()[0] or 0) <= BROADCAST_BYTES
 
 
 def with_computed(documents: DataFrame, compute: Callable[..., pa.Array], schema: str, *inputs: str) -> DataFrame:
