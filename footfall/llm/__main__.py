@@ -18,6 +18,9 @@ _QUERIES = (
     queries.repeated_passages,
     queries.benchmark_leaks,
     queries.secret_spans,
+    queries.source_divergence,
+    queries.byte_pair_round_trip,
+    queries.repaired_conversations,
 )
 
 

@@ -6,7 +6,10 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.llm.byte_pair_codec import encode_byte_pairs
+from footfall.llm.byte_pair_model import BytePairModel
 from footfall.llm.chat import rotate_perspectives
+from footfall.llm.conversation_repair import repair_conversations
 from footfall.llm.decontamination import flag_leaks
 from footfall.llm.frames import whole_text
 from footfall.llm.language import identify_language, train_language_model
@@ -15,6 +18,7 @@ from footfall.llm.piece_codec import encode_pieces
 from footfall.llm.piece_model import PieceModel
 from footfall.llm.repeated_passages import remove_repeated_passages
 from footfall.llm.secret_scan import scan_secrets
+from footfall.llm.source_divergence import audit_sources
 from footfall.llm.token_store import write_token_store
 from footfall.llm.top_k import top_k
 from footfall.llm.warc import read_warc, with_originals, write_warc
@@ -178,3 +182,53 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(plain), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
     )
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Within each language, how far every source is from every other, and the 200 terms that set it apart most."""
+    return audit_sources(read_corpus_table(spark, data_dir, "documents"), min_documents=3, top_terms=200)
+
+
+SOURCE_DIVERGENCE_SQL = r"""
+WITH docs AS (
+  SELECT row_number() OVER () AS doc, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+  FROM documents),
+uses AS (SELECT doc, lang, source, unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term FROM docs),
+kept AS (SELECT lang, term, count(*) AS n FROM uses GROUP BY ALL HAVING count(DISTINCT doc) >= 3),
+overall AS (SELECT lang, term, 1 + 1000000000 * (n + 1) // sum(n + 1) OVER (PARTITION BY lang) AS q FROM kept),
+sources AS (SELECT DISTINCT lang, source FROM docs),
+shares AS (
+  SELECT lang, source, term, n, q,
+         1 + 1000000000 * (coalesce(n, 0) + 1) // sum(coalesce(n, 0) + 1) OVER (PARTITION BY lang, source) AS p
+  FROM sources JOIN overall USING (lang)
+  LEFT JOIN (SELECT lang, source, term, count(*) AS n FROM uses GROUP BY ALL) USING (lang, source, term)),
+sums AS (
+  SELECT lang, a.source, b.source AS item, sum((a.p - b.p) * (a.p - b.p) // b.p) AS value
+  FROM shares a JOIN shares b USING (lang, term) GROUP BY ALL),
+items AS (
+  SELECT lang, source, 'pair' AS part, item, coalesce(value, 0) AS value
+  FROM (SELECT lang, a.source, b.source AS item FROM sources a JOIN sources b USING (lang) WHERE a.source <> b.source)
+  LEFT JOIN sums USING (lang, source, item)
+  UNION ALL SELECT lang, source, 'term', term, (p - q) * (p - q) // q FROM shares WHERE n > 0 AND p > q)
+SELECT lang, source, part, item, value::BIGINT AS value,
+       (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INT AS rank
+FROM items QUALIFY part = 'pair' OR rank <= 200
+"""
+
+
+def byte_pair_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The number and digest of every document's byte-level BPE ids, and the digest of what they decode to."""
+    model = BytePairModel.load(spark, tokenizer_file("byte_bpe_multi_50k.tiktoken", tokenizer_dir))
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return encode_byte_pairs(documents, model, packed=True, with_decoded=True).select(
+        "doc_id",
+        F.floor(F.length("ids") / 4).alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation's faults, the cheapest edits that make its roles alternate, and its messages after them."""
+    return repair_conversations(read_corpus_table(spark, data_dir, "conversations"))

@@ -11,8 +11,9 @@ from tests.comparing import rows_of
         ("pages", queries.warc_round_trip, queries.WARC_ROUND_TRIP_SQL),
         ("embeddings", queries.nearest_embeddings, queries.NEAREST_EMBEDDINGS_SQL),
         ("documents", queries.repeated_passages, queries.REPEATED_PASSAGES_SQL),
+        ("documents", queries.source_divergence, queries.SOURCE_DIVERGENCE_SQL),
     ],
-    ids=["warc_round_trip", "nearest_embeddings", "repeated_passages"],
+    ids=["warc_round_trip", "nearest_embeddings", "repeated_passages", "source_divergence"],
 )
 def test_query_matches_its_sql(spark, sample_dir, table, query, sql):
     with duckdb.connect() as connection:
