@@ -2,7 +2,7 @@
 
 import unicodedata
 from collections.abc import Callable, Iterable
-from functools import cache
+from functools import lru_cache
 from itertools import batched, pairwise
 
 import numpy as np
@@ -22,6 +22,8 @@ from footfall.tasks import ship_library
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 _ITEMS_AT_ONCE = 1 << 16
+_REMEMBERED_PIECES = 1 << 19
+_LONGEST_REMEMBERED_PIECE = 24
 
 
 def encode_byte_pairs(
@@ -43,7 +45,7 @@ def encode_byte_pairs(
     """
 
     def encode(texts: pa.Array) -> pa.Array:
-        split, encode_piece = _splitter(pattern), cache(lambda piece: model.encode_piece(piece.encode()))
+        split, encode_piece = _splitter(pattern), _pieces_of_this_process(model).__getitem__
         encoded = [
             b"".join(b"".join(map(encode_piece, some)) for some in batched(split(text), _ITEMS_AT_ONCE))
             for text in texts.to_pylist()
@@ -71,8 +73,30 @@ def decode_byte_pairs(rows: DataFrame, model: BytePairModel) -> DataFrame:
     return rows.withColumn("decoded", F.arrow_udf(decode, "string")("ids"))
 
 
+class _KnownPieces(dict):
+    """What the transducer wrote for the pieces that a worker has met, as most text is made of the same few."""
+
+    def __init__(self, model: BytePairModel):
+        self._model = model
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self._model.encode_piece(piece.encode())
+        if len(self) >= _REMEMBERED_PIECES:
+            # Frequent pieces are met first, so it is the newest that make room.
+            for _ in range(len(self) // 4):
+                self.popitem()
+        if len(piece) <= _LONGEST_REMEMBERED_PIECE:
+            self[piece] = ids
+        return ids
+
+
+@lru_cache(maxsize=1)
+def _pieces_of_this_process(model: BytePairModel) -> _KnownPieces:
+    return _KnownPieces(model)
+
+
 def _splitter(pattern: str) -> Callable[[str], Iterable[str]]:
-    """The quick ``regex`` module knows letters that tokenizers do not know yet, so new characters go to their engine."""
+    """``regex`` is quick, but knows letters that tokenizers do not yet, so new characters go to their engine."""
     quick, conservative = regex.compile(pattern), Split(Regex(pattern), "removed", invert=True)
 
     def split(text: str) -> Iterable[str]:
