@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall.primitives.frames import shared, stack
 from footfall.primitives.joins import lookup
-from footfall.workspace import materialize
+from footfall.workspace import Store, materialize
 
 # Around a cycle, shortcuts could double forever; these lengths keep every depth within 32 bits.
 _SHORTCUT_LENGTHS = [2**power for power in range(1, 25)]
@@ -78,7 +78,7 @@ def _ever_longer_steps(edges: DataFrame) -> Iterator[DataFrame]:
         yield steps
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, store: Store = materialize) -> DataFrame:
     """Give ``node`` and ``root``, the smallest node of its component, for every node that is not itself a root.
 
     This is the alternating large-star and small-star method of Kiveris et al., "Connected Components in MapReduce
@@ -86,14 +86,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Args:
         edges: ``source`` and ``target``; their direction does not matter.
+        store: Keeps the table of each pass, the last of which is the result.
     """
-    links = materialize(
+    links = store(
         edges.where(F.col("source") != F.col("target"))
         .select(F.greatest("source", "target").alias("node"), F.least("source", "target").alias("root"))
         .distinct()
     )
     while not _only_stars(links):
-        links = materialize(_small_star(shared(_large_star(links))))
+        links = store(_small_star(shared(_large_star(links))))
     return links
 
 
