@@ -1,4 +1,4 @@
-"""Unpacking bytes that may or may not be compressed, as far as they can be read and to a bounded size."""
+"""Unpacking bytes that may or may not be compressed, piece by piece and as far as they can be read."""
 
 import bz2
 import lzma
@@ -10,54 +10,62 @@ from functools import partial
 import zstandard
 
 _FED_AT_ONCE = 256
+_UNPACKED_AT_ONCE = 1 << 20
 _DAMAGE = (zlib.error, OSError, lzma.LZMAError, zstandard.ZstdError)
 
 
-def decompressions(data: bytes, most: int) -> Iterator[tuple[str, bytes]]:
-    """Each compression that gets anything out of ``data``, by name, with at most ``most`` bytes of that."""
+def decompressions(data: bytes) -> Iterator[tuple[str, Iterator[bytes]]]:
+    """Each compression that ``data`` may have, by name, with what comes out of it in pieces of bounded size."""
     for name, (beginnings, decompress) in _COMPRESSIONS.items():
-        if data.startswith(beginnings) and (content := decompress(data, most)):
-            yield name, content
+        if data.startswith(beginnings):
+            yield name, decompress(data)
 
 
-def _all_members(new_decompressor: Callable, data: bytes, most: int) -> bytes:
+def starts_compressed(data: bytes | bytearray) -> bool:
+    """Whether ``data`` begin with the mark of a compression."""
+    return any(data.startswith(beginnings) for beginnings, _ in _COMPRESSIONS.values() if all(beginnings))
+
+
+def _all_members(new_decompressor: Callable, data: bytes) -> Iterator[bytes]:
     """The content of all members of a stream, up to the first damage."""
-    content, decompressor, place = bytearray(), new_decompressor(), 0
+    decompressor, place = new_decompressor(), 0
     with suppress(*_DAMAGE):
-        while place < len(data) and len(content) < most:
+        while place < len(data):
             # A piece that fails gives nothing. Pieces shrink towards the end, so that a wrong checksum fails alone.
             piece = data[place : place + min(_FED_AT_ONCE, (len(data) - place) // 2 or 1)]
-            content += decompressor.decompress(piece, most - len(content))
+            yield decompressor.decompress(piece, _UNPACKED_AT_ONCE)
+            while not decompressor.eof and not getattr(decompressor, "needs_input", True):
+                yield decompressor.decompress(b"", _UNPACKED_AT_ONCE)
             place += len(piece)
             if decompressor.eof:
                 place, decompressor = place - len(decompressor.unused_data), new_decompressor()
-    return bytes(content)
 
 
-def _bare_deflate(data: bytes, most: int) -> bytes:
+def _bare_deflate(data: bytes) -> Iterator[bytes]:
     """Nothing marks the start of such a stream, so it counts only if it ends exactly where the data do."""
-    decompressor = zlib.decompressobj(-zlib.MAX_WBITS)
-    try:
-        content = decompressor.decompress(data, most)
-    except zlib.error:
-        return b""
-    return content if len(content) == most or (decompressor.eof and not decompressor.unused_data) else b""
+    new_decompressor = partial(zlib.decompressobj, -zlib.MAX_WBITS)
+    trial = new_decompressor()
+    with suppress(zlib.error):
+        for place in range(0, len(data), _FED_AT_ONCE):
+            if not trial.unused_data:
+                trial.decompress(data[place : place + _FED_AT_ONCE])
+    return _all_members(new_decompressor, data) if trial.eof and not trial.unused_data else iter(())
 
 
 class _ZstdDecompressor:
-    """One zstd frame, with the interface of the standard library's decompressors."""
+    """One zstd frame, with the interface of the standard library's decompressors. A piece gives 8 MB at most."""
 
     def __init__(self):
         self._frame, self.eof, self.unused_data = zstandard.ZstdDecompressor().decompressobj(), False, b""
 
-    def decompress(self, data: bytes, most: int) -> bytes:
+    def decompress(self, data: bytes, _: int) -> bytes:
         content = self._frame.decompress(data)
         self.eof, self.unused_data = self._frame.eof, self._frame.unused_data
-        return content[:most]
+        return content
 
 
-# By name: how a compressed stream starts, and how to get at most so many bytes out of it.
-_COMPRESSIONS: dict[str, tuple[tuple[bytes, ...], Callable[[bytes, int], bytes]]] = {
+# By name: how a compressed stream starts, and how to unpack it.
+_COMPRESSIONS: dict[str, tuple[tuple[bytes, ...], Callable[[bytes], Iterator[bytes]]]] = {
     "gzip": ((b"\x1f\x8b",), partial(_all_members, partial(zlib.decompressobj, 31))),
     "zlib": ((b"x\x01", b"x^", b"x\x9c", b"x\xda"), partial(_all_members, zlib.decompressobj)),
     "bzip2": ((b"BZh",), partial(_all_members, bz2.BZ2Decompressor)),

@@ -4,6 +4,7 @@ import base64
 import html
 import json
 import re
+import string
 import unicodedata
 from array import array
 from bisect import bisect_right
@@ -11,9 +12,10 @@ from collections import deque
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from hashlib import blake2b
+from itertools import islice
 from urllib.parse import unquote_plus
 
-from footfall.llm.decompression import decompressions
+from footfall.llm.decompression import decompressions, starts_compressed
 
 # Characters that show nothing, and compatibility forms of ASCII: odd spaces, full-width and mathematical letters.
 _INVISIBLE = "\\x00\xad\u200b-\u200f\u2060\ufeff"
@@ -26,10 +28,18 @@ _UNICODE_ESCAPE = re.compile(
     r"|&(?:#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z]{2,8});"
     f"|[{_INVISIBLE}]+|[{_LOOKALIKE}]"
 )
-# Sixteen characters are twelve bytes, the shortest secret. Lines of 64 or 76 characters continue on the next line.
-_BASE64_RUN = re.compile(r"(?:(?:[A-Za-z0-9+/]{76}|[A-Za-z0-9+/]{64})\r?\n)*[A-Za-z0-9+/_-]*={0,2}")
+_BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]*={0,2}")
+_NEXT_BASE64_LINE = re.compile(rf"(?<!=)\r?\n[ \t]*({_BASE64_LINE.pattern})")
+# Sixteen characters are twelve bytes, the shortest secret.
 _BASE64_START = re.compile(r"[A-Za-z0-9+/_-]{16}")
 _HEX_RUN = re.compile(r"[0-9a-fA-F]{24,}")
+_BASE64_BYTES = f"{string.ascii_letters}{string.digits}+/_-=\r\n".encode()
+_USUAL_WIDTH = 60
+
+# Unpacked content is scanned in chunks that overlap. One grows beyond its size to hold an encoded payload whole.
+_CHUNK_BYTES = 8 << 20
+_OVERLAP_BYTES = 1 << 20
+_LONGEST_CHUNK_BYTES = 64 << 20
 
 # A quick test, in RE2 syntax, that every text with a layer passes.
 MAY_HAVE_LAYERS = rf"%[0-9a-fA-F]{{2}}|\\|&#?\w+;|[A-Za-z0-9+/_-]{{16}}|[{_INVISIBLE}{_LOOKALIKE}]"
@@ -70,6 +80,7 @@ class Layer:
     encoding: str | None = None
     outer: "Layer | None" = None
     rewrites: _Rewrites | None = None
+    ends_within_payload: bool = False
 
     def origin(self, start: int, end: int) -> tuple[int, int, list[str]]:
         """Where ``start:end`` of this layer lies in the original text, and under which encodings, outermost first."""
@@ -84,36 +95,69 @@ class Layer:
 def unwrap(text: str, budget: int) -> Iterator[tuple[Layer, bool]]:
     """Every layer of ``text``, from the text itself inwards, until no decoding gives anything new.
 
-    A layer that was already met at the same place is skipped, which ends cycles. Once the decoded layers add up to
-    ``budget`` bytes, as under a decompression bomb, further ones are not opened; they come with False.
+    A layer that was already met at the same place is skipped, which ends cycles. A compressed one is unpacked a chunk
+    at a time, whenever no other layer is waiting, so memory does not grow with its content.
+
+    A layer comes with False if it may hide something: because the decoded layers already add up to ``budget`` bytes,
+    as under a decompression bomb, or because it is a chunk that had to end in the middle of a further payload.
     """
-    waiting, seen = deque([Layer(text)]), set()
-    while waiting:
-        layer = waiting.popleft()
-        yield layer, True
-        for inner in _decodings(layer, budget):
-            content = _to_bytes(inner.text)
-            identity = inner.origin(0, len(inner.text))[:2], blake2b(content, digest_size=16).digest()
-            if not content or identity in seen:
+    waiting, unopened, unpackings, seen = deque([Layer(text)]), deque(), [], set()
+    while waiting or unopened or unpackings:
+        if waiting:
+            layer, chunks = waiting.popleft(), None
+            yield layer, True
+            if layer.ends_within_payload:
+                yield layer, False
+            inners = _decodings(layer)
+            if layer.outer:
+                unopened += [_chunks(layer, *stream) for stream in decompressions(_to_bytes(layer.text))]
+        else:
+            inners = islice(chunks := unopened.popleft() if unopened else unpackings.pop(), 1)
+        for inner in inners:
+            if not (content := _to_bytes(inner.text)):
                 continue
-            seen.add(identity)
             if len(content) > budget:
                 yield inner, False
-            else:
-                budget -= len(content)
+                continue
+            budget -= len(content)
+            if chunks:
+                unpackings.append(chunks)
+            identity = inner.origin(0, len(inner.text))[:2], blake2b(content, digest_size=16).digest()
+            if identity not in seen:
+                seen.add(identity)
                 waiting.append(inner)
 
 
-def _decodings(layer: Layer, budget: int) -> Iterator[Layer]:
+def _decodings(layer: Layer) -> Iterator[Layer]:
     # One kind of escape at a time makes a chain of layers; trying both on each would make a grid.
     unescaped = _unescaped(layer, "url", _URL_ESCAPE, lambda found: unquote_plus(found[0]))
     if unescaped := unescaped or _unescaped(layer, "unicode", _UNICODE_ESCAPE, _unicode_value):
         yield unescaped
-    for encoding, start, end, content in _payloads(layer, budget):
+    for encoding, start, end, content in _payloads(layer.text):
         text = content.decode(errors="surrogateescape")
         yield Layer(text, encoding, layer, _Rewrites(0, len(text), start, end))
 
 
+def _chunks(layer: Layer, compression: str, pieces: Iterator[bytes]) -> Iterator[Layer]:
+    def chunk(end: int, ends_within_payload: bool = False) -> Layer:
+        text = held[:end].decode(errors="surrogateescape")
+        del held[: max(end - _OVERLAP_BYTES, 0)]
+        return Layer(text, compression, layer, _Rewrites(0, len(text), 0, len(layer.text)), ends_within_payload)
+
+    held, due = bytearray(), _CHUNK_BYTES
+    for piece in pieces:
+        if len(held) >= due:
+            payload_start = 0 if starts_compressed(held) else len(held.rstrip(_BASE64_BYTES))
+            if payload_start > _OVERLAP_BYTES:
+                yield chunk(payload_start)
+            elif len(held) >= _LONGEST_CHUNK_BYTES:
+                yield chunk(len(held), ends_within_payload=True)
+            due = len(held) + _CHUNK_BYTES
+        held += piece
+    if held:
+        yield chunk(len(held))
+
+
 def _unescaped(layer: Layer, encoding: str, escape: re.Pattern, value_of: Callable[[re.Match], str]) -> Layer | None:
     """The whole layer with its escapes resolved, since a secret may be escaped only in part; None if it has none."""
     rewrites = _Rewrites()
@@ -141,11 +185,11 @@ def _unicode_value(found: re.Match) -> str:
     return "" if unicodedata.category(escape[0]) in ("Cc", "Cf") else unicodedata.normalize("NFKC", escape)
 
 
-def _payloads(layer: Layer, budget: int) -> Iterator[tuple[str, int, int, bytes]]:
+def _payloads(text: str) -> Iterator[tuple[str, int, int, bytes]]:
     """The encoding, start, end and content of each stretch that stands for bytes."""
-    text, end = layer.text, 0
+    end = 0
     while found := _BASE64_START.search(text, end):
-        start, end = _BASE64_RUN.match(text, found.start()).span()
+        start, end = found.start(), _base64_end(text, found.start())
         digits = "".join(text[start:end].rstrip("=").split())
         # Letters or a path may stand right before the encoded part, so each alignment is tried.
         for aligned in (digits[skip:] for skip in range(4) if len(digits) - skip >= 16):
@@ -154,9 +198,19 @@ def _payloads(layer: Layer, budget: int) -> Iterator[tuple[str, int, int, bytes]
         for run in _HEX_RUN.finditer(text, start, end):
             for aligned in (run[0], run[0][1:]):
                 yield "hex", *run.span(), bytes.fromhex(aligned[: len(aligned) // 2 * 2])
-    if layer.outer:
-        for encoding, content in decompressions(_to_bytes(text), budget + 1):
-            yield encoding, 0, len(text), content
+
+
+def _base64_end(text: str, start: int) -> int:
+    """Where a run ends that may be wrapped at any width, with or without what stands before it in its first line."""
+    end = _BASE64_LINE.match(text, start).end()
+    widths, digits, wrapped = {end - start}, end - start, False
+    if _NEXT_BASE64_LINE.match(text, end):
+        widths.add(end - text.rfind("\n", 0, start) - 1)
+    while (line := _NEXT_BASE64_LINE.match(text, end)) and len(line[1]) in widths:
+        end, widths, digits, wrapped = line.end(), {len(line[1])}, digits + len(line[1]), True
+    # What follows a single narrow line may be just a word, unless it completes the last group of four.
+    belongs = line and (wrapped or digits >= _USUAL_WIDTH or (digits + len(line[1])) % 4 == 0)
+    return line.end() if belongs and 0 < len(line[1]) < max(widths) else end
 
 
 def _to_bytes(text: str) -> bytes:

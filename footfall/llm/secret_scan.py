@@ -26,7 +26,7 @@ _RESULT = "secrets array<struct<kind string, start long, end long, layers array<
 
 
 def scan_secrets(
-    documents: DataFrame, placeholder: str = "[SECRET]", spare_bytes: int = 16 << 20, growth: int = 64
+    documents: DataFrame, placeholder: str = "[SECRET]", spare_bytes: int = 256 << 20, growth: int = 4096
 ) -> DataFrame:
     """Add or replace ``secrets`` (``kind``, ``start``, ``end`` and ``layers`` of each in ``text``) and ``redacted``.
 
@@ -37,8 +37,10 @@ def scan_secrets(
     in the original text: for escapes exactly, and for base64 or hex over the whole encoded run. ``layers`` names the
     encodings around a secret, outermost first, and is empty for one that stands in plain text.
 
-    A document's layers may add up to ``spare_bytes`` plus ``growth`` times its length. What lies beyond, as in a
-    decompression bomb, is not passed over in silence but reported with the kind ``unscanned``.
+    Compressed layers are scanned in overlapping chunks. A document's layers may add up to ``spare_bytes`` plus
+    ``growth`` times its length, which is about four times what gzip can reach. What lies beyond, as in a nested
+    decompression bomb, is not passed over in silence but reported with the kind ``unscanned``. So is a compressed layer
+    that holds a further payload of over 64 MB.
 
     Every row is scanned on its own, repeated or not, and no other column is read. A null or empty text has no secrets,
     a long one is scanned whole, and an empty table gives no rows.
@@ -62,7 +64,8 @@ def find_secrets(text: str, budget: int) -> list[tuple[str, int, int, list[str]]
     for layer, opened in unwrap(text, budget):
         for kind, start, end in _matches(layer.text) if opened else [(UNSCANNED, 0, len(layer.text))]:
             start, end, encodings = layer.origin(start, end)
-            found.setdefault((kind, start, end), encodings or ([layer.encoding] if layer.outer else []))
+            encodings = encodings or ([layer.encoding] if layer.outer else [])
+            found[kind, start, end] = min(found.get((kind, start, end), encodings), encodings, key=len)
     ordered = sorted(found, key=lambda span: (span[1], _ORDER[span[0]], span[2]))
     return [(*span, found[span]) for span in ordered]
 

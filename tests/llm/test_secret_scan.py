@@ -6,6 +6,7 @@ import json
 import lzma
 import random
 import re
+import textwrap
 import zlib
 from collections import Counter
 from urllib.parse import quote, quote_plus
@@ -94,7 +95,7 @@ def test_layers_may_be_nested_to_any_depth():
 
 
 def test_a_stream_that_unpacks_to_itself_ends(monkeypatch):
-    monkeypatch.setitem(decompression._COMPRESSIONS, "loop", ((b"loop",), lambda data, most: data))
+    monkeypatch.setitem(decompression._COMPRESSIONS, "loop", ((b"loop",), lambda data: iter([data])))
     layers = [layer.origin(0, 1)[2] for layer, _ in encoded_layers.unwrap(in_base64("loop and loop"), 1 << 30)]
     assert ["base64"] in layers and max(map(len, layers)) <= 2 and ["base64", "loop"] not in layers
 
@@ -107,6 +108,31 @@ def test_a_bomb_is_reported_and_hides_nothing_beside_it():
     ]
 
 
+def test_a_secret_behind_much_packed_padding_is_found(spark):
+    wrapped = in_base64(gzip.compress(b" " * 40_000_000 + PASSWORD.encode(), mtime=0))
+    (found,) = scan_secrets(prose.documents(spark, [(1, wrapped)])).collect()
+    assert found.secrets == [("assign", 0, len(wrapped), ["base64", "gzip"])]
+
+
+@pytest.mark.parametrize("compress", [gzip.compress, bz2.compress, lzma.compress, zstandard.compress])
+def test_no_border_between_chunks_hides_a_secret_or_cuts_a_payload(monkeypatch, compress):
+    monkeypatch.setattr(encoded_layers, "_CHUNK_BYTES", 500)
+    monkeypatch.setattr(encoded_layers, "_OVERLAP_BYTES", 50)
+    packed = gzip.compress(f"{prose.text(300, 0)} {PASSWORD}".encode())
+    for length in range(40, 160, 7):
+        around = prose.text(length, length)
+        for content in (f"{around} {PASSWORD} {around}".encode(), f"{around} {in_base64(packed)} .".encode(), packed):
+            assert [found[0] for found in find_secrets(in_base64(compress(content)), 1 << 20)] == ["assign"]
+
+
+@pytest.mark.parametrize("width", [20, 33, 60, 64, 72, 76, 100])
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\n  "])
+def test_base64_may_be_wrapped_at_any_width(width, line_end):
+    for lead in range(0, 160, 3):
+        wrapped = line_end.join(textwrap.wrap(in_base64(f"{'.' * lead} {PASSWORD} ."), width))
+        assert find_secrets(wrapped, 1 << 20) == [("assign", 0, len(wrapped), ["base64"])]
+
+
 def test_large_binary_payloads_stay_within_the_budget():
     for payload in (random.Random(0).randbytes(500_000), bytes(3_000_000)):
         assert find_secrets(in_base64(payload), 64 * len(payload)) == []
