@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.frames import broadcast_if_small, whole_text
+from footfall.llm.frames import broadcast_or_salt, whole_text
 from footfall.primitives.frames import computed_once
 from footfall.primitives.joins import lookup
 from footfall.primitives.ranking import with_positions
@@ -17,6 +17,12 @@ from footfall.workspace import materialize
 SYSTEM = "system"
 ANONYMOUS = "anonymous"
 
+# A conversation of more bytes than this does not fit one row. Unless windows were asked for, it gets these.
+_LARGEST_WHOLE_BYTES = 64 << 20
+_FALLBACK_TURNS, _FALLBACK_CONTEXT = 512, 32
+_TURN_BYTES = 128
+_LENGTHS_PER_BLOCK = 256
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -41,7 +47,11 @@ class ChatTemplate:
 
 
 def rotate_perspectives(
-    conversations: DataFrame, speaker: str = "role", template: ChatTemplate = ChatTemplate(), max_turns: int = 512
+    conversations: DataFrame,
+    speaker: str = "role",
+    template: ChatTemplate = ChatTemplate(),
+    max_turns: int | None = None,
+    context_turns: int = 0,
 ) -> DataFrame:
     """Render each conversation once per participant, who is the assistant there while the others are named users.
 
@@ -50,13 +60,17 @@ def rotate_perspectives(
     ``turn_mask`` that is true for the assistant's messages, and ``loss_spans``: where those messages and their closing
     markers stand in the text, in code points with the end exclusive.
 
-    A conversation of over ``max_turns`` turns continues in further parts. Each is rendered for every participant, also
-    one who is silent in it, and repeats the system messages of the parts before it, once each, ahead of its turns. The
-    speaker ``system`` keeps that role and is no participant. Nor is a null speaker, who appears as ``anonymous``. So a
+    A conversation is rendered whole, as part 0. With ``max_turns`` it continues in further parts of that many turns,
+    as it must beyond 64 MB. Each is rendered for every participant, also one who is silent in it. Ahead of its turns
+    stand the earlier system messages, once each, and the last ``context_turns`` turns, masked out.
+
+    The speaker ``system`` keeps that role and is no participant. Nor is a null speaker, shown as ``anonymous``. So a
     conversation with only these two gives no row. A null text is empty. Turns without a conversation are left out, and
     repeated rows count once. Turns without a number come last, and ties go by speaker, then by the MD5 of the text.
     No text is truncated, however long, and an empty table gives no rows.
     """
+    if max_turns is not None and not 0 <= context_turns < max_turns:
+        raise ValueError("context_turns must be below max_turns and not negative.")
     turns = conversations.where(F.col("conv_id").isNotNull()).select(
         "conv_id",
         F.col("turn").isNull().alias("unnumbered"),
@@ -65,29 +79,36 @@ def rotate_perspectives(
         F.unhex(F.md5(whole_text())).alias("digest"),
         whole_text(),
     )
-    views = _views(turns, max_turns)
-    messages = F.transform("turns", lambda turn: _message(turn, F.col("perspective"), template))
-    return computed_once(views.select("conv_id", "part", "perspective", messages.alias("messages")), "messages").select(
-        "*",
-        F.array_join(F.transform("messages", lambda message: template.render(message)), "").alias("text"),
-        F.transform("messages", lambda message: message["role"] == "assistant").alias("turn_mask"),
-        _loss_spans(F.col("messages"), template).alias("loss_spans"),
+    perspective = F.col("perspective")
+    messages = F.transform("turns", lambda turn: _message(turn, perspective, template))
+    mask = F.transform("turns", lambda turn: turn["speaker"].eqNullSafe(perspective) & ~turn["context"])
+    views = _views(turns.withColumn("context", F.lit(False)), max_turns, context_turns)
+    views = views.select("conv_id", "part", perspective, messages.alias("messages"), mask.alias("turn_mask"))
+    text = F.array_join(F.transform("messages", lambda message: template.render(message)), "")
+    return _with_loss_spans(computed_once(views, "messages", "turn_mask"), template).select(
+        "conv_id", "part", perspective, "messages", text.alias("text"), "turn_mask", "loss_spans"
     )
 
 
-def _views(turns: DataFrame, max_turns: int) -> DataFrame:
+def _views(turns: DataFrame, max_turns: int | None, context_turns: int) -> DataFrame:
     """``conv_id``, ``part`` and its ``turns`` in order, once for each ``perspective`` of the conversation."""
-    sizes = turns.groupBy("conv_id").count()
-    long = broadcast_if_small(materialize(sizes.where(F.col("count") > max_turns).select("conv_id")), 64)
-    whole = _dialogues(turns.join(long, "conv_id", "left_anti").withColumn("part", F.lit(0).cast("long")))
-    participants = F.array_distinct(F.filter("turns.speaker", lambda name: name != SYSTEM))
-    views = whole.withColumn("perspective", F.explode(participants))
+    size = F.sum(F.octet_length("text") + _TURN_BYTES).alias("size")
+    too_long = F.col("size") > _LARGEST_WHOLE_BYTES if max_turns is None else F.col("count") > max_turns
+    long = materialize(turns.groupBy("conv_id").agg(F.count("*").alias("count"), size).where(too_long))
+    participants = F.explode(F.array_distinct(F.filter("turns.speaker", lambda name: name != SYSTEM)))
+
+    def wholes(rows: DataFrame) -> DataFrame:
+        return _dialogues(rows.withColumn("part", F.lit(0).cast("long"))).withColumn("perspective", participants)
+
     if long.isEmpty():
-        return views
-    split = materialize(_with_parts(turns.join(long, "conv_id", "left_semi"), max_turns))
+        return wholes(turns)
+    tasks = F.col("size") / _LARGEST_WHOLE_BYTES
+    usual, oversized = (broadcast_or_salt(turns, long, ["conv_id"], 64, tasks, how) for how in ("anti", "semi"))
+    window = (_FALLBACK_TURNS, _FALLBACK_CONTEXT) if max_turns is None else (max_turns, context_turns)
+    split = materialize(_with_parts(oversized, *window))
     speakers = split.where(F.col("speaker") != SYSTEM).select("conv_id", F.col("speaker").alias("perspective"))
     parts = _dialogues(split.unionByName(_earlier_system_turns(split)))
-    return views.unionByName(lookup(parts, speakers.distinct(), "conv_id"))
+    return wholes(usual).unionByName(lookup(parts, speakers.distinct(), "conv_id"))
 
 
 def _dialogues(turns: DataFrame) -> DataFrame:
@@ -95,14 +116,18 @@ def _dialogues(turns: DataFrame) -> DataFrame:
     return turns.groupBy("conv_id", "part").agg(F.sort_array(F.collect_set(turn)).alias("turns"))
 
 
-def _with_parts(turns: DataFrame, max_turns: int) -> DataFrame:
+def _with_parts(turns: DataFrame, max_turns: int, context_turns: int) -> DataFrame:
     """Add ``part``. Only long conversations need numbering, and each may spread over any number of tasks for it."""
     distinct = turns.repartition(*turns.columns).distinct()
     order = [F.col(name) for name in turns.columns if name != "text"]
     numbered = with_positions(distinct.withColumn("one", F.lit(1)), order, "one")
-    firsts = numbered.groupBy("conv_id").agg(F.min("position").alias("first"))
-    part = F.floor((F.col("position") - F.col("first")) / max_turns)
-    return lookup(numbered, firsts, "conv_id").select(*turns.columns, part.alias("part"))
+    firsts = numbered.groupBy("conv_id").agg(F.min("position").alias("first"), F.count("*").alias("count"))
+    place = F.col("position") - F.col("first")
+    leads_on = (place % max_turns >= max_turns - context_turns) & ~F.col("speaker").eqNullSafe(SYSTEM)
+    uses = F.explode(F.when(leads_on, F.lit([False, True])).otherwise(F.lit([False])))
+    part = F.floor(place / max_turns) + F.col("context").cast("long")
+    placed = lookup(numbered, firsts, "conv_id").withColumn("context", uses).where(part * max_turns < F.col("count"))
+    return placed.select(*turns.columns, part.alias("part"))
 
 
 def _earlier_system_turns(turns: DataFrame) -> DataFrame:
@@ -124,13 +149,20 @@ def _message(turn: Column, perspective: Column, template: ChatTemplate) -> Colum
     )
 
 
-def _loss_spans(messages: Column, template: ChatTemplate) -> Column:
-    def advance(so_far: Column, message: Column) -> Column:
-        start = so_far["length"] + F.length(template.header(message))
-        end = start + F.length(message["content"]) + len(template.closing)
-        with_this = F.array_append(so_far["spans"], F.struct(start.alias("start"), end.alias("end")))
-        spans = F.when(message["role"] == "assistant", with_this).otherwise(so_far["spans"])
-        return F.struct((end + 1).alias("length"), spans.alias("spans"))
+def _with_loss_spans(views: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Lengths are summed in blocks, because a fold that appends to an array costs the square of the turns."""
+
+    def total(name: str, first: Column | int, count: Column | int) -> Column:
+        return F.aggregate(F.slice(name, first + 1, count), F.lit(0).cast("long"), lambda some, more: some + more)
+
+    def span(message: Column, place: Column) -> Column:
+        within, block = place % _LENGTHS_PER_BLOCK, F.floor(place / _LENGTHS_PER_BLOCK).cast("int")
+        before = total("blocks", 0, block) + total("lengths", place - within, within)
+        start, end = before + F.length(template.header(message)), before + F.get("lengths", place) - 1
+        return F.when(F.get("turn_mask", place), F.struct(start.alias("start"), end.alias("end")))
 
-    nothing = F.struct(F.lit(0), F.array()).cast("struct<length long, spans array<struct<start long, end long>>>")
-    return F.aggregate(messages, nothing, advance, lambda so_far: so_far["spans"])
+    lengths = F.transform("messages", lambda message: F.length(template.render(message)))
+    firsts = F.sequence(F.lit(0), F.size("lengths") - 1, F.lit(_LENGTHS_PER_BLOCK))
+    blocks = F.transform(firsts, lambda first: total("lengths", first, _LENGTHS_PER_BLOCK))
+    measured = computed_once(views.withColumn("lengths", lengths), "lengths").withColumn("blocks", blocks)
+    return computed_once(measured, "blocks").withColumn("loss_spans", F.array_compact(F.transform("messages", span)))

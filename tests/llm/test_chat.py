@@ -1,6 +1,7 @@
+import random
 from collections import defaultdict
 
-from footfall.llm import queries
+from footfall.llm import chat, queries
 from footfall.llm.chat import rotate_perspectives
 from tests.llm import prose
 
@@ -30,6 +31,39 @@ def test_each_party_is_the_assistant_once(spark):
     assert found["bo"].loss_spans == [(100, 114), (175, 188)]
 
 
+def plainly_rendered(dialogue, perspective):
+    text, spans = "", []
+    for speaker, content in dialogue:
+        role = {"system": "system", perspective: "assistant"}.get(speaker, f"user name={speaker}")
+        text += f"<|im_start|>{role}\n"
+        start, text = len(text), f"{text}{content}<|im_end|>\n"
+        spans += [(start, len(text) - 1)] * (speaker == perspective)
+    return text, [speaker == perspective for speaker, _ in dialogue], spans
+
+
+def test_dialogues_of_many_parties_and_any_length_equal_a_plain_renderer(spark):
+    draw, speakers = random.Random(0), ["system", "al", "bo", "cy", "dé"]
+    lengths = [*range(1, 30), 256, 257, 513, 2000]
+    dialogues = [[(draw.choice(speakers), "😀 x" * draw.randint(0, 4)) for _ in range(count)] for count in lengths]
+    rows = [(n, place, *turn) for n, dialogue in enumerate(dialogues) for place, turn in enumerate(dialogue)]
+    found = rotate_perspectives(turns(spark, draw.sample(rows, len(rows)))).drop("messages").collect()
+    assert sorted(map(tuple, found)) == [
+        (n, 0, name, *plainly_rendered(dialogue, name))
+        for n, dialogue in enumerate(dialogues)
+        for name in sorted({speaker for speaker, _ in dialogue} - {"system"})
+    ]
+
+
+def test_a_later_window_starts_with_masked_context(spark, monkeypatch):
+    rows = [(1, n, "ab"[n % 2], str(n)) for n in range(513)]
+    asked = sorted(rotate_perspectives(turns(spark, rows[:8]), max_turns=4, context_turns=2).collect())
+    assert [learned(row) for row in asked] == [["0", "2"], ["1", "3"], ["4", "6"], ["5", "7"]]
+    assert [message.content for message in asked[2].messages] == list("234567")
+    monkeypatch.setattr(chat, "_LARGEST_WHOLE_BYTES", 10_000)
+    (forced,) = rotate_perspectives(turns(spark, rows)).where("part = 1 AND perspective = 'a'").collect()
+    assert (len(forced.messages), learned(forced)) == (33, ["512"])
+
+
 def test_every_sample_turn_is_learned_exactly_once(spark, sample_dir, sample_rows):
     expected = defaultdict(list)
     for turn in sorted(sample_rows("conversations"), key=lambda turn: turn["turn"]):
