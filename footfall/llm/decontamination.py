@@ -2,9 +2,11 @@
 
 Passages of the corpus are compared by cosine with passages of the benchmark in a latent semantic space. Around each
 passage that is close to an item or shares a phrase with it, their longest common subsequence and the presence of the
-item's answer then decide. A long unbroken run of the item's words is enough by itself.
+item's answer then decide. A long unbroken run of the item's words is enough by itself. An item that is too short to be
+reworded recognisably is matched as a whole phrase.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -12,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.alignment import common_subsequence_weight
@@ -24,22 +26,29 @@ from footfall.primitives.frames import empty_frame, stack
 from footfall.tasks import Batches, map_batches
 from footfall.workspace import materialize
 
-_EVIDENCE = ("item_id", "subsequence", "answer_share", "cosine")
-_LEAK_COLUMNS = "row_key long, text_key int, item_id long, subsequence double, answer_share double, cosine double"
+LATENT, PHRASE, SHORT = "latent", "phrase", "short"
+
+_EVIDENCE = ("item_id", "conclusive", "subsequence", "answer_share", "cosine", "route")
+_LEAK_COLUMNS = (
+    "row_key long, text_key int, item_id long, conclusive boolean, subsequence double, answer_share double, "
+    "cosine double, route string"
+)
 _CELLS_AT_ONCE = 1 << 19
 
 
 @dataclass(frozen=True)
 class LeakRules:
-    """When a stretch of a document counts as an item. Shares are of the item's words, weighted by their IDF.
+    """When a stretch of a document counts as an item. Shares are of words, weighted by their IDF.
 
     Attributes:
         cosine: How close to a passage of the item a passage must be for the stretch around it to be looked at.
-        subsequence: The share that the stretch must hold in the item's order.
+        subsequence: The share of the item's text, without its answer, that the stretch must hold in order.
         subsequence_with_answer: The smaller share that is enough if the stretch also gives the answer away.
         answer_share: The share of the answer that does so, in any order.
-        min_words: Shorter items are ignored, since clean texts hold them by chance. A stretch with so many consecutive
-            words of an item is looked at whatever its cosine, so no word-for-word copy is missed.
+        min_words: Shorter items count only word for word. A stretch with so many consecutive words of a longer item is
+            looked at whatever its cosine, so no word-for-word copy is missed.
+        chance_words: Clean texts hold items of up to so many words by chance. Such a match is listed, but is conclusive
+            only if it is at least half of its document.
         rank: The dimensions of the latent space.
         run_words: So many consecutive words of an item count as the item, whatever share of it they are.
         half_run_words: The shorter run that is enough if it has at least half of the item's words.
@@ -53,12 +62,16 @@ class LeakRules:
     rank: int = 128
     run_words: int = 64
     half_run_words: int = 32
+    chance_words: int = 4
 
 
 def flag_leaks(
     documents: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules(), block_bytes: int = 1 << 20
 ) -> DataFrame:
-    """Add or replace ``leaks``: ``item_id``, ``subsequence``, ``answer_share`` and ``cosine`` of each item in ``text``.
+    """Add or replace ``leaks``: the ``item_id`` of each item in ``text``, whether that is ``conclusive``, and why.
+
+    The evidence is ``subsequence``, ``answer_share``, ``cosine`` and the ``route`` by which the item was found:
+    ``latent`` if the cosine was enough, else ``phrase``, or ``short`` for a short item that stands there whole.
 
     ``benchmark`` has ``item_id`` and ``text``, and may have ``answer``; where there is none, the last quarter of the
     text is taken for it. It is searched for in blocks of about ``block_bytes``, which bounds what is collected and
@@ -70,7 +83,7 @@ def flag_leaks(
     """
     spark, texts = documents.sparkSession, keyed_texts(documents)
     found = [empty_frame(spark, _LEAK_COLUMNS)]
-    for items in _blocks(benchmark, rules.min_words, block_bytes):
+    for items in _blocks(benchmark, block_bytes):
         index = spark.sparkContext.broadcast(ItemIndex(items, texts, rules))
         found.append(materialize(map_batches(texts, _search, _LEAK_COLUMNS, index)))
         index.destroy()
@@ -85,8 +98,13 @@ def flag_leaks(
     return flagged.withColumn("leaks", F.coalesce("leaks", F.array()))
 
 
-def _blocks(benchmark: DataFrame, min_words: int, block_bytes: int) -> Iterator[pa.Table]:
-    """The items that are long enough, with the answer at the end of their ``text`` and its length in words."""
+def conclusive_leaks() -> Column:
+    """Those ``leaks`` of a flagged document that are no matter of chance."""
+    return F.filter("leaks", lambda leak: leak["conclusive"])
+
+
+def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
+    """The items that have any word, with the answer at the end of their ``text``, and both lengths in words."""
     answer = whole_text("answer") if "answer" in benchmark.columns else F.lit("").alias("answer")
     items = benchmark.select(F.col("item_id").cast("long"), whole_text(), answer).distinct()
     size = items.agg(F.sum(F.octet_length("text") + F.octet_length("answer") + 16)).first()[0] or 0
@@ -96,8 +114,8 @@ def _blocks(benchmark: DataFrame, min_words: int, block_bytes: int) -> Iterator[
         ids, texts, answers = (column.combine_chunks() for column in block.sort_by("text"))
         whole = pc.binary_join_element_wise(texts.cast(pa.string()), answers.cast(pa.string()), " ")
         words, given = (np.diff(Words.normalised(part).bounds) for part in (whole, answers))
-        block = pa.table({"item_id": ids, "text": whole, "answer_words": np.where(given > 0, given, -(-words // 4))})
-        if len(block := block.filter(words >= max(min_words, 1))):
+        lengths = {"question_words": words - given, "answer_words": np.where(given > 0, given, -(-words // 4))}
+        if len(block := pa.table({"item_id": ids, "text": whole, **lengths}).filter(words > 0)):
             yield block
 
 
@@ -111,7 +129,13 @@ class ItemIndex:
         self._items = Passages(texts, self.space.vocabulary)
         self._directions = self.space.directions(self._items)
         self._lengths, self._answer_words = np.diff(self._items.bounds), items["answer_words"].to_numpy()
-        self._weights = np.add.reduceat(self.space.idf[self._items.terms], self._items.bounds[:-1])
+        asked = items["question_words"].to_numpy()
+        self._scored_words = np.where(asked >= rules.min_words, asked, self._lengths)
+        self._weights = np.array([self.space.idf[self._scored(item)].sum() for item in range(len(items))])
+        self._short = defaultdict(dict)
+        for item, width in enumerate(np.where(asked > 0, asked, self._lengths).tolist()):
+            if width < rules.min_words:
+                self._short[width].setdefault(window_hashes(mix(self._terms(item)), width)[0], []).append(item)
         owners = np.repeat(np.arange(len(items)), self._lengths)
         self._holdings, self._held_counts = np.unique(self._holding(owners, self._items.terms), return_counts=True)
         self._run_words = np.clip(-(-self._lengths // 2), rules.half_run_words, rules.run_words)
@@ -122,10 +146,11 @@ class ItemIndex:
         self._phrase_holders, self._phrase_bounds = holders[once], run_bounds(phrases[once])
         self._phrases = pa.array(phrases[once][self._phrase_bounds[:-1]])
 
-    def leaks(self, texts: pa.Array) -> Iterator[tuple[int, int, float, float, float]]:
+    def leaks(self, texts: pa.Array) -> Iterator[tuple[int, int, bool, float, float, float, str]]:
         """The numbers of text and item, and the evidence, for each stretch that counts as an item."""
         passages, rules = Passages(texts, self.space.vocabulary), self.rules
-        row, item, start, end, cosine = self._stretches(passages)
+        directions = self.space.directions(passages)
+        row, item, start, end, cosine = self._stretches(passages, directions)
         least = min(rules.subsequence, rules.subsequence_with_answer)
         needed = np.minimum(least * self._weights, self._run_weights) - 1e-6 * self._weights
         for some in portions(end - start, _CELLS_AT_ONCE):
@@ -135,19 +160,36 @@ class ItemIndex:
                 subsequence, answer = self.evidence(item[at], stretch)
                 enough = least if answer >= rules.answer_share else rules.subsequence
                 if subsequence >= enough or self._holds_run(item[at], stretch):
-                    yield row[at], item[at], subsequence, answer, round(float(cosine[at]), 3)
+                    route = LATENT if cosine[at] >= rules.cosine else PHRASE
+                    yield row[at], item[at], True, subsequence, answer, round(float(cosine[at]), 3), route
+        yield from self._short_leaks(passages, directions)
 
     def evidence(self, item: int, stretch: np.ndarray) -> tuple[float, float]:
         """The share of an item that a stretch of words holds in order, and the share of its answer in any order."""
-        terms = self._terms(item)
-        weights, answer = self.space.idf[terms], slice(-self._answer_words[item], None)
-        subsequence = common_subsequence_weight(terms, weights, stretch[np.isin(stretch, terms)]) / weights.sum()
-        answered = weights[answer] @ np.isin(terms[answer], stretch) / weights[answer].sum()
+        asked, answer, idf = self._scored(item), self._terms(item)[-self._answer_words[item] :], self.space.idf
+        subsequence = common_subsequence_weight(asked, idf[asked], stretch[np.isin(stretch, asked)]) / idf[asked].sum()
+        answered = idf[answer] @ np.isin(answer, stretch) / idf[answer].sum()
         return round(float(subsequence), 6), round(float(answered), 6)
 
     def _terms(self, item: int) -> np.ndarray:
         return self._items.terms[self._items.bounds[item] : self._items.bounds[item + 1]]
 
+    def _scored(self, item: int) -> np.ndarray:
+        """The item's question, with its answer only if it is too short to be scored alone."""
+        return self._terms(item)[: self._scored_words[item]]
+
+    def _short_leaks(self, passages: Passages, directions: np.ndarray) -> Iterator[tuple]:
+        for width, items in self._short.items():
+            phrases, quoting = _phrases(passages, width)
+            hits = np.flatnonzero(np.isin(phrases, np.array(list(items), np.uint64)))
+            once_per_text = {(passages.texts[quoting[hit]], phrases[hit]): quoting[hit] for hit in hits}
+            for (row, phrase), passage in once_per_text.items():
+                words = passages.terms[passages.bounds[row] : passages.bounds[row + 1]]
+                conclusive = width > self.rules.chance_words or 2 * width >= len(words)
+                for item in items[phrase]:
+                    cosine = directions[passage] @ self._directions[self._items.texts.searchsorted(item)]
+                    yield row, item, conclusive, *self.evidence(item, words), round(float(cosine), 3), SHORT
+
     def _lightest_run(self, item: int) -> float:
         """The least weight of a run that counts as the item; infinite if the item is too short to have one."""
         sums, width = np.append(0, np.cumsum(self.space.idf[self._terms(item)])), self._run_words[item]
@@ -157,15 +199,15 @@ class ItemIndex:
         runs = (window_hashes(mix(terms), int(self._run_words[item])) for terms in (self._terms(item), stretch))
         return np.isin(*runs).any()
 
-    def _stretches(self, passages: Passages) -> tuple[np.ndarray, ...]:
+    def _stretches(self, passages: Passages, directions: np.ndarray) -> tuple[np.ndarray, ...]:
         """Around the passages that resemble or quote an item, stretches that hold any copy which they touch."""
-        directions = self.space.directions(passages)
         pairs = [self._close_pairs(directions), *self._quoting_pairs(passages, directions)]
         passage, item, cosine = map(np.concatenate, zip(*pairs))
         row, length = passages.texts[passage], self._lengths[item]
         cell = passages.starts[passage] // length
         order = np.lexsort([-cosine, cell, item, row])
         best = order[run_bounds(row[order], item[order], cell[order])[:-1]]
+        best = best[length[best] >= self.rules.min_words]
         first, last = passages.bounds[row], passages.bounds[row + 1]
         start = np.maximum(first + (cell - 1) * length, first)
         end = np.minimum(first + (cell + 2) * length + PASSAGE_WORDS, last)

@@ -10,7 +10,7 @@ from footfall.llm.byte_pair_codec import encode_byte_pairs
 from footfall.llm.byte_pair_model import BytePairModel
 from footfall.llm.chat import rotate_perspectives
 from footfall.llm.conversation_repair import repair_conversations
-from footfall.llm.decontamination import flag_leaks
+from footfall.llm.decontamination import SHORT, conclusive_leaks, flag_leaks
 from footfall.llm.frames import whole_text
 from footfall.llm.language import identify_language, train_language_model
 from footfall.llm.near_duplicates import near_duplicate_classes
@@ -85,17 +85,17 @@ def token_store_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: st
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth vector, the five others with the highest inner product, on components in whole 256ths.
 
-    A vector takes no part if a component is null, not finite, or in 256ths too large for a long.
+    A vector takes no part if a component is null or not finite.
     """
 
     def in_256ths(component: Column) -> Column:
         scaled = 256 * component.cast("double")
-        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled))
+        return F.when(F.abs(scaled) < 2.0**52, F.floor(scaled)).otherwise(scaled)
 
     embeddings = read_corpus_table(spark, data_dir, "embeddings")
     vectors = embeddings.select("vec_id", F.transform("embedding", in_256ths).alias("embedding"))
     vectors = computed_once(vectors, "embedding")
-    return top_k(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
+    return top_k(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5, whole_numbers=True)
 
 
 NEAREST_EMBEDDINGS_SQL = """
@@ -160,9 +160,11 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     return flag_leaks(documents, read_corpus_table(spark, data_dir, "benchmark")).select(
         "doc_id",
-        (F.size("leaks") > 0).alias("contaminated"),
-        F.col("leaks.item_id").alias("item_ids"),
-        F.coalesce(F.array_max("leaks.subsequence"), F.lit(0.0)).alias("overlap"),
+        (F.size(conclusive_leaks()) > 0).alias("contaminated"),
+        conclusive_leaks()["item_id"].alias("item_ids"),
+        F.coalesce(F.array_max(conclusive_leaks()["subsequence"]), F.lit(0.0)).alias("overlap"),
+        conclusive_leaks()["route"].alias("routes"),
+        F.filter("leaks", lambda leak: leak["route"] == SHORT)["item_id"].alias("short_item_ids"),
     )
 
 

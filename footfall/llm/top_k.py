@@ -40,12 +40,14 @@ def top_k(
     exclude_same_id: bool = True,
     queries_per_block: int = 2048,
     candidates_per_block: int = 8192,
+    whole_numbers: bool = False,
 ) -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of the ``k`` best candidates of each query.
 
     Both tables have ``vec_id`` and ``embedding``; other columns are ignored. The score is the inner product or the
-    negated squared distance, as an exact long if both tables hold integers. Ties go to the smaller id. Every block of
-    queries meets every block of candidates in a task of its own, so neither table is broadcast.
+    negated squared distance, as an exact long if both tables hold integers, or ``whole_numbers`` of any size as
+    doubles. Ties go to the smaller id. Every block of queries meets every block of candidates in a task of its own, so
+    neither table is broadcast.
 
     A row takes no part if its id, its vector or a component is null, or if its squared norm is not finite. A score
     beyond the range of a long becomes ±(2^63 - 1). Shorter vectors are padded with zeros. Of rows that share an id,
@@ -67,14 +69,14 @@ def top_k(
         return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
 
     def search(asked: pa.Table, offered: pa.Table) -> pa.Table:
-        return _search_block(asked, offered, k, metric, exclude_same_id)
+        return _search_block(asked, offered, k, metric, exclude_same_id, whole_numbers)
 
     asked = queries.select("*", own(rows).alias("row"), each(columns).alias("column")).groupBy("row", "column")
     offered = candidates.select("*", each(rows).alias("row"), own(columns).alias("column")).groupBy("row", "column")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return (
         asked.cogroup(offered)
-        .applyInArrow(search, f"query_id long, vec_id long, score {number}")
+        .applyInArrow(search, f"query_id long, vec_id long, score {'long' if whole_numbers else number}")
         .select("query_id", rank.alias("rank"), "vec_id", "score")
         .where(F.col("rank") <= k)
     )
@@ -114,25 +116,30 @@ class _Block:
     summaries: list[np.ndarray]
 
     @classmethod
-    def of(cls, table: pa.Table, width: int) -> "_Block":
+    def of(cls, table: pa.Table, width: int, whole_numbers: bool) -> "_Block":
         table = table.sort_by("vec_id")
         embeddings = table["embedding"].combine_chunks()
         components = embeddings.flatten().to_numpy()
         vectors = np.zeros((len(table), width), components.dtype)
         vectors[np.arange(width) < np.diff(list_bounds(embeddings))[:, None]] = components
         norms = np.square(vectors, dtype=np.float64).sum(axis=1)
+        if whole_numbers:
+            fit_longs = norms.max(initial=0) < _MAX_LONG**2 / 4
+            vectors = vectors.astype(np.int64) if fit_longs else np.frompyfunc(int, 1, 1)(vectors)
         return cls(table["vec_id"].to_numpy(), vectors, norms, segment_summaries(vectors))
 
     def __getitem__(self, some: slice) -> "_Block":
         return _Block(self.ids[some], self.vectors[some], self.norms[some], [level[some] for level in self.summaries])
 
 
-def _search_block(asked: pa.Table, offered: pa.Table, k: int, metric: Metric, exclude_same_id: bool) -> pa.Table:
+def _search_block(
+    asked: pa.Table, offered: pa.Table, k: int, metric: Metric, exclude_same_id: bool, whole_numbers: bool = False
+) -> pa.Table:
     """The best candidates of one block. They come by ascending id, so one that only ties the k-th best has lost."""
     lengths = (np.diff(list_bounds(side["embedding"].combine_chunks())) for side in (asked, offered))
     width = max(side.max(initial=1) for side in lengths)
-    queries, candidates = _Block.of(asked, width), _Block.of(offered, width)
-    number = queries.vectors.dtype
+    queries, candidates = (_Block.of(side, width, whole_numbers) for side in (asked, offered))
+    number = np.dtype(np.int64) if whole_numbers else queries.vectors.dtype
     to_beat = np.full(len(asked), np.iinfo(number).min if number.kind == "i" else -np.inf, number)
     query, vec_id, score = np.empty(0, np.intp), np.empty(0, np.int64), np.empty(0, number)
 
@@ -173,7 +180,7 @@ def _survivors(queries: _Block, candidates: _Block, to_beat: np.ndarray, metric:
 def _scores(queries: _Block, candidates: _Block, rows: np.ndarray, columns: np.ndarray, metric: Metric) -> np.ndarray:
     """The exact scores of these pairs. Integers so large that a score could overflow are multiplied unbounded."""
     left, right = queries.vectors, candidates.vectors
-    whole, largest = left.dtype.kind == "i", queries.norms.max(initial=0) + candidates.norms.max()
+    whole, largest = left.dtype.kind != "f", queries.norms.max(initial=0) + candidates.norms.max()
     if may_overflow := whole and largest > _MAX_LONG / 4:
         left, right = left.astype(object), right.astype(object)
     if whole and largest < _EXACT_IN_DOUBLES and len(rows) > _DENSE_SHARE * len(left) * len(right):

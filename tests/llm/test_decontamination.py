@@ -89,6 +89,47 @@ def test_the_answer_decides_a_loose_paraphrase(spark):
     assert leak_pairs(found) == {(1, 9), (5, 9)}
 
 
+def test_reworded_items_are_those_that_a_plain_subsequence_search_finds(spark):
+    def common_share(item, text):
+        row = [0] * (len(text) + 1)
+        for word in item:
+            above = row[:]
+            for at, other in enumerate(text):
+                row[at + 1] = above[at] + 1 if word == other else max(row[at], above[at + 1])
+        return row[-1] / len(item)
+
+    draw, vocabulary = random.Random(0), prose.words(3000, "shared")
+    items, texts = [draw.choices(vocabulary, k=30) for _ in range(30)], []
+    for n in range(90):
+        changed = set(range(2, 30, 6) if n < 30 else draw.sample(range(30), 5 if n < 60 else 20))
+        reworded = [draw.choice(vocabulary) if at in changed else word for at, word in enumerate(items[n % 30])]
+        texts.append([*draw.choices(vocabulary, k=n % 20), *reworded, *draw.choices(vocabulary, k=10)])
+    pairs = ((doc_id, item_id) for doc_id in range(90) for item_id in range(30))
+    expected = {(doc_id, item_id) for doc_id, item_id in pairs if common_share(items[item_id], texts[doc_id]) >= 0.7}
+    table = benchmark(spark, [(n, " ".join(item), None) for n, item in enumerate(items)])
+    flagged = flag_leaks(prose.documents(spark, enumerate(map(" ".join, texts))), table)
+    assert len(expected) == 60 and leak_pairs(flagged) == expected
+    assert {leak.route for row in flagged.collect() for leak in row.leaks} == {"latent"}
+
+
+def test_a_question_is_a_leak_without_its_long_answer(spark):
+    question, answer = prose.text(25, "question"), prose.text(30, "answer")
+    documents = prose.documents(spark, [(1, f"{prose.text(70, 1)} {question} {prose.text(70, 2)}"), (2, prose.text(70, 1))])
+    assert leak_pairs(flag_leaks(documents, benchmark(spark, [(9, question, answer)]))) == {(1, 9)}
+
+
+def test_short_items_count_as_whole_phrases(spark):
+    seven, around = prose.text(7, "seven"), prose.text(50, "around")
+    rows = [(1, seven), (2, f"{around} {seven}, yes, yes"), (3, prose.reworded(seven, [3], 1)), (4, "Yes!")]
+    found = flag_leaks(prose.documents(spark, rows), benchmark(spark, [(7, seven, None), (1, "yes", None)])).collect()
+    assert {row.doc_id: [(leak.item_id, leak.route, leak.conclusive) for leak in row.leaks] for row in found} == {
+        1: [(7, "short", True)],
+        2: [(1, "short", False), (7, "short", True)],
+        3: [],
+        4: [(1, "short", True)],
+    }
+
+
 def test_a_copy_amid_one_repeated_word_is_found(spark):
     # The junk is made up for the test. It repeats a word of another item, which outweighs the copy in each passage.
     items = [(n, prose.text(8 + n, n), None) for n in range(18)]
@@ -116,7 +157,7 @@ def test_odd_rows_in_several_blocks(spark, monkeypatch):
     table = prose.with_extras(benchmark(spark, [(*item, None) for item in items]), "doc_id")
     found = flag_leaks(documents, table, block_bytes=2000)
     assert found.columns == ["doc_id", "text", "item_id", "text_key", "leaks"]
-    expected = [(1, []), (2, []), (3, []), (4, [1, 2]), (4, [1, 2]), (4, []), (None, [None]), (5, [6]), (6, [])]
+    expected = [(1, []), (2, []), (3, [5]), (4, [1, 2]), (4, [1, 2]), (4, []), (None, [None]), (5, [6]), (6, [])]
     assert sorted(map(tuple, found.select("doc_id", "leaks.item_id").collect()), key=str) == sorted(expected, key=str)
 
 

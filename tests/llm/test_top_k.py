@@ -61,7 +61,14 @@ def test_odd_vectors(spark, tmp_path):
     rows += [(50, None), (100, [1.0, None]), (150, [math.nan, 1.0]), (4, [math.inf, 1.0]), (5, [3e38, 1.0])]
     prose.with_extras(table(spark, rows, "float"), "row", "score").write.parquet(f"{tmp_path}/embeddings.parquet")
     found = queries.nearest_embeddings(spark, str(tmp_path)).collect()
-    assert sorted(map(tuple, found)) == [(0, 1, 1, 65536), (0, 2, 2, 0), (0, 3, 3, -256)]
+    assert sorted(map(tuple, found)) == [(0, 1, 5, 2**63 - 1), (0, 2, 1, 65536), (0, 3, 2, 0), (0, 4, 3, -256)]
+
+
+def test_a_component_beyond_any_long_is_scored_exactly(spark, tmp_path):
+    rows = [(0, [0.0, 1.0, 1.0, -1.0]), (1, [1e17, 1.0]), (2, [0.0, 0.5, 3e38, 3e38]), (3, [1.0, 0.25])]
+    table(spark, rows, "float").write.parquet(f"{tmp_path}/embeddings.parquet")
+    found = queries.nearest_embeddings(spark, str(tmp_path)).collect()
+    assert sorted(map(tuple, found)) == [(0, 1, 1, 65536), (0, 2, 2, 32768), (0, 3, 3, 16384)]
 
 
 def test_scores_beyond_the_precision_of_doubles_stay_exact(spark):
