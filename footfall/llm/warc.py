@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from footfall import filesystem, tasks
-from footfall.llm.frames import broadcast_if_small
+from footfall.llm.frames import broadcast_or_salt
 from footfall.llm.warc_format import Gap, Record, gzip_member, salvage
 from footfall.primitives.joins import lookup
 from footfall.sources.object_store import list_objects
@@ -58,7 +58,7 @@ def write_warc(
 
     A null ``html`` is an empty payload, a null ``url`` is written as ``about:blank``, and a null id is left out and
     never referred to. Repeated rows give repeated records, an empty table an empty folder. Other columns are ignored.
-    Pages of any length are written whole; the reader quarantines a record of over 1 GiB.
+    Pages are written whole. One of over 1 GiB, or with a URL of over 16 MB, could not be read back and is refused.
     """
     spark = pages.sparkSession
     if filesystem.exists(spark, location):
@@ -71,15 +71,16 @@ def write_warc(
     url = F.make_valid_utf8(F.col("url").cast("string")).alias("url")
     rows = pages.select(F.col("page_id").cast("long"), url, payload.alias("payload"))
     rows = rows.withColumn("digest", F.sha2("payload", 256))
+    size = F.sum(F.length("payload")).alias("size")
     with scratch_tables(spark) as store:
         repeated = store(
             rows.where(F.length("payload") >= min_revisit_bytes)
             .groupBy("digest")
-            .agg(F.min("page_id").alias("original"), F.count("*").alias("pages"))
+            .agg(F.min("page_id").alias("original"), F.count("*").alias("pages"), size)
             .where("pages > 1")
-            .drop("pages")
         )
-        planned = rows.join(broadcast_if_small(repeated, 128), "digest", "left")
+        shares = F.col("size") / _BYTES_PER_TASK
+        planned = broadcast_or_salt(rows, repeated, ["digest"], 128, shares, "left").drop("pages", "size")
         stamp = f"{(date or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
         return materialize(map_batches(planned, _write_archive, "file string, records long", folder, stamp, level))
 

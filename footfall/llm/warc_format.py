@@ -56,9 +56,15 @@ class _Damage(Exception):
 
 
 def gzip_member(fields: Mapping[str, str], block: bytes, level: int) -> bytes:
-    """A record as a gzip member of its own; its length and block digest are added to ``fields``."""
+    """A record as a gzip member of its own; its length and block digest are added to ``fields``.
+
+    Raises:
+        ValueError: If the block or the header is so large that the reader would take it for damage.
+    """
     measured = {"WARC-Block-Digest": f"sha256:{hashlib.sha256(block).hexdigest()}", "Content-Length": len(block)}
     header = "".join(f"{name}: {value}\r\n" for name, value in {**fields, **measured}.items())
+    if len(block) > MAX_RECORD_BYTES or len(f"{header}\r\n".encode()) > _MAX_HEADER_BYTES:
+        raise ValueError(f"The record for {fields.get('WARC-Target-URI', '')[:200]} is too large to be read back.")
     return zlib.compress(f"WARC/1.1\r\n{header}\r\n".encode() + block + _RECORD_END, level, _GZIP_WINDOW)
 
 

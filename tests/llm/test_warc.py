@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from footfall.llm import frames, queries
+from footfall.llm import frames, queries, warc_format
 from footfall.llm.warc import read_warc, write_warc
 from footfall.llm.warc_format import Gap, Record, gzip_member, salvage
 from tests.llm import prose
@@ -154,3 +154,12 @@ def test_no_pages_give_an_empty_folder_that_is_not_written_twice(spark, tmp_path
     assert write_warc(pages, f"{tmp_path}/out").collect() == read_warc(spark, f"{tmp_path}/out").collect() == []
     with pytest.raises(FileExistsError):
         write_warc(pages, f"{tmp_path}/out")
+
+
+def test_a_record_is_refused_exactly_if_it_could_not_be_read_back(monkeypatch):
+    monkeypatch.setattr(warc_format, "MAX_RECORD_BYTES", 1000)
+    assert warc_format._read_record(io.BytesIO(gzip.decompress(member(1, b"x" * 1000))), 0).block == b"x" * 1000
+    with pytest.raises(ValueError, match="too large"):
+        member(1, b"x" * 1001)
+    with pytest.raises(ValueError, match="too large"):
+        gzip_member({"WARC-Target-URI": "u" * (1 << 24)}, b"", 1)
