@@ -23,6 +23,8 @@ _BLANK = 0
 _LANGUAGES_PER_FLUSH = 32
 # A language's own letters are likelier than this, unlike most of the buckets into which a foreign letter may hash.
 _USUAL_LETTER_CHANCE = 2e-5
+# The usual n-grams of a language are its most frequent ones, as many as make up this share of its text.
+_USUAL_SHARE = 0.98
 
 
 @dataclass(frozen=True)
@@ -60,12 +62,17 @@ def _letter_codes() -> np.ndarray:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The log-probability of each language, and of each n-gram bucket given the language."""
+    """The log-probability of each language, and of each n-gram bucket given the language.
+
+    ``usual`` marks each language's usual n-grams, and ``coverage`` is the share of a new text that they should make up.
+    """
 
     ngrams: CharacterNgrams
     languages: list[str]
     log_priors: np.ndarray
     log_probabilities: np.ndarray
+    usual: np.ndarray
+    coverage: np.ndarray
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
         """``lang_pred`` and ``score`` for each text."""
@@ -80,6 +87,19 @@ class LanguageModel:
         names = pa.array([*self.languages, UNDETERMINED]).take(best)
         return pa.StructArray.from_arrays([names, pa.array(score)], ["lang_pred", "score"])
 
+    def fit(self, texts: pa.Array, languages: pa.Array) -> np.ndarray:
+        """How much of each text is usual in its language, as a share of how much should be; 0 if that is unknown."""
+        language = pc.index_in(languages, pa.array(self.languages, pa.string()))
+        known, fit = language.is_valid().to_numpy(zero_copy_only=False), np.zeros(len(texts))
+        if known.any():
+            language, usual, expected = language.drop_null().to_numpy(), 1, 1
+            for columns, starts in self.ngrams.sparse_rows(texts.filter(known)):
+                rows = np.repeat(language, np.diff(starts, append=len(columns)))
+                usual += np.add.reduceat(self.usual[rows, columns], starts, dtype=np.int64)
+                expected += self.coverage[language] * np.add.reduceat(columns != _BLANK, starts, dtype=np.int64)
+            fit[known] = np.minimum(usual / expected, 1)
+        return fit
+
     def _log_joint(self, matrices: Iterable[tuple[np.ndarray, np.ndarray]], count: int) -> np.ndarray:
         joint = np.repeat(self.log_priors[:, None], count, axis=1)
         for columns, starts in matrices:
@@ -135,7 +155,17 @@ def train_language_model(
     smoothed = counts[:, seen] + smoothing
     log_probabilities = np.zeros(counts.shape, np.float32)
     log_probabilities[:, seen] = np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
-    return LanguageModel(ngrams, languages, log_priors, log_probabilities)
+    return LanguageModel(ngrams, languages, log_priors, log_probabilities, *_usual_ngrams(counts))
+
+
+def _usual_ngrams(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first occurrence of an n-gram could not have been foreseen, so little is expected after little text."""
+    usual, coverage = np.zeros(counts.shape, bool), np.zeros(len(counts))
+    for language, own in enumerate(counts):
+        falling = np.sort(own)[::-1]
+        usual[language] = own >= falling[np.searchsorted(falling.cumsum(), _USUAL_SHARE * own.sum())]
+        coverage[language] = (own[usual[language]] - 1).sum() / own.sum()
+    return usual, coverage
 
 
 def _count_ngrams(batches: Batches, ngrams: CharacterNgrams) -> Batches:
@@ -161,17 +191,23 @@ def _count_ngrams(batches: Batches, ngrams: CharacterNgrams) -> Batches:
     yield from flush()
 
 
-def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
+def identify_language(documents: DataFrame, model: LanguageModel, with_fit: bool = False) -> DataFrame:
     """Add ``lang_pred``, the likeliest language of the whole ``text``, and ``score``, its posterior probability.
 
     A posterior only compares the learned languages, and is near 1 even for a text in none of them. The score is
-    therefore 0 if most letters of the text are unusual in all of them, as in another script. An unknown language in a
-    learned script is not noticed.
+    therefore 0 if most letters of the text are unusual in all of them, as in another script. Gibberish in a learned
+    script shows in ``fit``, which ``with_fit`` adds: it is near 1 if the text's n-grams are usual in its language.
 
-    Every row is scored on its own, repeated or not, and no other column is read; columns with the two new names are
+    Every row is scored on its own, repeated or not, and no other column is read; columns with the new names are
     replaced. A text that is null or has no letter is ``und`` with score 0, as is every text if the model has learned
     nothing. Of equally likely languages the first in alphabetical order wins. However long a text is, all of it
     counts. An empty table gives no rows.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
-    return with_computed(documents, lambda texts: shared.value.predict(texts), "lang_pred string, score double")
+
+    def identify(texts: pa.Array) -> pa.StructArray:
+        language, score = shared.value.predict(texts).flatten()
+        fit = [pa.array(shared.value.fit(texts, language))] if with_fit else []
+        return pa.StructArray.from_arrays([language, score, *fit], ["lang_pred", "score", "fit"][: 2 + with_fit])
+
+    return with_computed(documents, identify, "lang_pred string, score double" + ", fit double" * with_fit)

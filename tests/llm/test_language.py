@@ -104,3 +104,11 @@ def test_a_model_too_large_to_broadcast_is_refused(spark, monkeypatch):
     monkeypatch.setattr(language, "MAX_MODEL_CELLS", 2 * CharacterNgrams().buckets)
     with pytest.raises(ValueError, match="2 languages"):
         train(spark, LABELLED)
+
+
+def test_gibberish_fits_no_language_although_its_posterior_is_high(spark, sample_dir, sample_texts):
+    model = train_language_model(queries.read_corpus_table(spark, sample_dir, "documents").where("doc_id % 2 = 0"))
+    rows = [(-1, prose.text(80, "gibberish")), (-2, None), *sample_texts.items()]
+    found = {row.doc_id: row for row in identify_language(prose.documents(spark, rows), model, with_fit=True).collect()}
+    assert found[-1].score > 0.9 and found[-1].fit < 0.35 and found[-2].fit == 0
+    assert min(found[doc_id].fit for doc_id in sample_texts) > 0.5
