@@ -2,13 +2,13 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the tables, and works on all that the one
 before it kept. All but the last return the columns that they were given, whatever else is among them, and all give no
-rows for no rows.
+rows for no rows. Every stage reads its texts whole, however long they are.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm.decontamination import flag_leaks
+from footfall.llm.decontamination import conclusive_leaks, flag_leaks
 from footfall.llm.language import UNDETERMINED, identify_language, train_language_model
 from footfall.llm.near_duplicates import drop_near_duplicates
 from footfall.llm.queries import checked_piece_ids, read_corpus_table
@@ -16,34 +16,48 @@ from footfall.llm.secret_scan import scan_secrets
 from footfall.workspace import materialize, scratch_tables
 
 MIN_LANGUAGE_SCORE = 0.65
+MIN_LANGUAGE_FIT = 0.4
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop those that are not clearly in one of them.
 
-    Texts that are null, have no letter or are mostly in another script go. A document without a label is judged like
-    any other; if none has a label, nothing can be learned and all with a letter stay.
+    Texts that are null, empty, without a letter, mostly in another script or gibberish go, and so does one that two
+    languages tie for. A very long text is judged on all of it, and repeated rows share their fate. A document without
+    a label is judged like any other; if none has a label, nothing can be learned and all with a letter stay.
     """
     model = train_language_model(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     recognised = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
-    return identify_language(_wrapped(docs), model).where(recognised).select("row.*")
+    identified = identify_language(_wrapped(docs), model, with_fit=True)
+    return identified.where(recognised & (F.col("fit") >= MIN_LANGUAGE_FIT)).select("row.*")
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact or near copies, keep the document with the smallest id, and of repeated rows one."""
+    """Of each group of exact or near copies, keep the document with the smallest id, and of repeated rows one.
+
+    Null and empty texts are copies of each other, and very long ones are aligned whole. Rows that tie for an id leave
+    the one with the least text, and rows without an id all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the ``benchmark`` table; null and empty texts hold none."""
+    """Drop the documents that hold an item of the ``benchmark`` table, anywhere in a text of any length.
+
+    Null and empty texts hold none. Rows that repeat or share an id are each judged by their own text.
+    """
     flagged = flag_leaks(_wrapped(docs), read_corpus_table(spark, sf_dir, "benchmark"))
-    return flagged.where(F.size("leaks") == 0).select("row.*")
+    return flagged.where(F.size(conclusive_leaks()) == 0).select("row.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each secret by a placeholder and correct ``n_chars``; rows without secrets stay exactly as they are."""
+    """Replace each secret by a placeholder and correct ``n_chars``; rows without secrets stay exactly as they are.
+
+    No row goes, repeated or not. Null and empty texts have no secrets, very long ones are scanned to their end, and
+    secrets that overlap or tie share one placeholder.
+    """
     cleaned = F.col("row").withField("text", F.col("redacted"))
     if "n_chars" in docs.columns:
         cleaned = cleaned.withField("n_chars", F.length("redacted").cast(docs.schema["n_chars"].dataType))
@@ -52,7 +66,11 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The SentencePiece ``ids`` of each row (none for a null text), and whether they decode to its text again."""
+    """The SentencePiece ``ids`` of each row and whether they decode to its text again.
+
+    Every row gives one, repeated or not. Null and empty texts have no ids, very long ones are never truncated, and ties
+    between segmentations go as in the model's own library.
+    """
     return checked_piece_ids(docs)
 
 
