@@ -60,6 +60,29 @@ def test_an_unlabelled_text_in_another_script_goes(spark, corpus_dir):
     assert sorted(row.doc_id for row in kept.collect()) == [1, 2]
 
 
+def test_gibberish_goes_and_the_sample_stays(spark, sample_dir, sample_texts):
+    junk = spark.createDataFrame([(-1, prose.text(80, "gibberish"), "en", "made-up", 0)], COLUMNS)
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet").unionByName(junk)
+    kept = corpus_pipeline.keep_known_languages(spark, docs, sample_dir)
+    assert {row.doc_id for row in kept.select("doc_id").collect()} == sample_texts.keys()
+
+
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("language_id", [3, 3, 4]),
+        ("near_dedup", [1, 3]),
+        ("decontamination", [1, 2, 3, 3, 4]),
+        ("secret_scan", [1, 2, 3, 3, 4]),
+        ("sentencepiece", [1, 2, 3, 3, 4]),
+    ],
+)
+def test_empty_texts_and_ties_in_a_table_without_labels(spark, corpus_dir, name, kept):
+    rows = [(1, ""), (2, None), (3, "same words"), (3, "a tie for this id"), (4, "Same words!")]
+    docs = spark.createDataFrame([(*row, None, None, None) for row in rows], COLUMNS)
+    assert sorted(row.doc_id for row in dict(corpus_pipeline.STAGES)[name](spark, docs, corpus_dir).collect()) == kept
+
+
 def test_no_documents_pass_all_stages(spark, corpus_dir):
     docs = spark.createDataFrame([], COLUMNS)
     for _, stage in corpus_pipeline.STAGES:
