@@ -3,7 +3,7 @@
 import inspect
 import json
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, fields
 from datetime import date, timedelta
@@ -21,7 +21,7 @@ from footfall.primitives.frames import empty_frame
 from footfall.session import command_line_session
 from footfall.settings import DEFAULTS, Settings
 from footfall.sinks.files import write_table
-from footfall.sources import object_store, text_files
+from footfall.sources import json_history, object_store, text_files
 from footfall.sources.tables import SCHEMAS, table_location
 from footfall.streaming.arrivals import LogFolder, file_stream
 from footfall.streaming.base import StreamJob
@@ -83,7 +83,8 @@ def _parser() -> ArgumentParser:
     command = _add(commands, "report", _report, *_LOGS, *_INVENTORY, "output")
     command.add_argument("--list-store", action="store_true", help="--inventory is the asset store itself; list it")
     command.add_argument("--allow-missing", action="store_true", help="take missing logs or inventory as empty")
-    command.add_argument("--document", action="store_true", help="also write the total as one JSON document")
+    documents = "also publish history, failures and total as single JSON files (default: if any is there)"
+    command.add_argument("--documents", action=BooleanOptionalAction, help=documents)
     command.add_argument("--archive", help="also read this log archive, in place of the files that it holds")
 
     command = _add(commands, "scan-sources", _scan_sources, "sources", "output", "repository-owner", "search-strings")
@@ -175,14 +176,13 @@ def _call[Result](function: Callable[..., Result], spark: SparkSession, argument
 def _report(spark: SparkSession, arguments: Namespace) -> None:
     """Merge the logs into the history, and write the failed requests and the usage total."""
     counts = _call(report.run_report, spark, arguments)
-    if arguments.document and counts.stored_requests:
-        report.ReportJob(spark, arguments.output).publish_document()
     print(json.dumps(asdict(counts)))
 
 
 def _scan_sources(spark: SparkSession, arguments: Namespace) -> None:
     """Find the source lines that reference scripts."""
-    read = partial(object_store.read_source_tree, spark) if arguments.checkouts else spark.read.parquet
+    read_checkouts = partial(object_store.read_source_tree, spark, owner=arguments.repository_owner)
+    read = read_checkouts if arguments.checkouts else spark.read.parquet
     source_scan.scan_sources(
         read(arguments.sources),
         arguments.output,
@@ -214,7 +214,7 @@ def _archive_logs(spark: SparkSession, arguments: Namespace) -> None:
 
 def _import_history(spark: SparkSession, arguments: Namespace) -> None:
     """Merge histories that were saved as JSON arrays into the stored history."""
-    history.import_history(text_files.read_whole_files(spark, arguments.files), arguments.output)
+    history.import_history(json_history.read_arrays(spark, arguments.files), arguments.output)
 
 
 def _export_history(spark: SparkSession, arguments: Namespace) -> None:
@@ -223,8 +223,10 @@ def _export_history(spark: SparkSession, arguments: Namespace) -> None:
 
 
 def _retire_history(spark: SparkSession, arguments: Namespace) -> None:
-    """Fold old requests into daily counts, without changing any total."""
-    _existing_history(spark, arguments).retire(arguments.before)
+    """Fold old requests into daily counts, without changing any total, and list the folders that may expire."""
+    stored = _existing_history(spark, arguments)
+    stored.retire(arguments.before)
+    print(json.dumps({"expirable_folders": stored.expirable()}))
 
 
 def _existing_history(spark: SparkSession, arguments: Namespace) -> history.RequestHistory:

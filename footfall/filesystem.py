@@ -1,7 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any file system that Hadoop supports."""
 
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -55,8 +55,26 @@ def read(spark: SparkSession, location: str) -> bytes:
         return bytes(source.readAllBytes())
 
 
-def make_temporary(spark: SparkSession, folder: str) -> Callable[[], object]:
-    """Create a folder that is removed when the application ends, and return a function that removes it sooner.
+def file_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The size of each file directly in ``folder``, by name."""
+    system, path = _resolve(spark, folder)
+    return {status.getPath().getName(): status.getLen() for status in system.listStatus(path) if status.isFile()}
+
+
+def is_folder(spark: SparkSession, location: str) -> bool:
+    """Whether what is at ``location`` is a folder."""
+    system, path = _resolve(spark, location)
+    return system.getFileStatus(path).isDirectory()
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder and those above it, unless it exists."""
+    system, path = _resolve(spark, folder)
+    system.mkdirs(path)
+
+
+def make_temporary(spark: SparkSession, folder: str, until_exit: bool = True) -> Callable[[], object]:
+    """Create a folder, and return a function that removes it. With ``until_exit``, the application's end does so too.
 
     A folder that already exists is refused, so nothing can be removed that was not made here.
     """
@@ -64,29 +82,54 @@ def make_temporary(spark: SparkSession, folder: str) -> Callable[[], object]:
     if system.exists(path):
         raise FileExistsError(folder)
     system.mkdirs(path)
-    system.deleteOnExit(path)
-    return lambda: system.delete(path, True)
+    if until_exit:
+        system.deleteOnExit(path)
+    return lambda: (system.delete(path, True), system.cancelDeleteOnExit(path))
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file. An earlier ``target`` is replaced in the same step, so it is whole until the new one is there."""
+    (system, old), (_, new) = _resolve(spark, source), _resolve(spark, target)
+    if not system.rename(old, new):
+        # Some file systems replace a file only when they are told to.
+        option = _java_class(spark, "org.apache.hadoop.fs.Options$Rename")
+        contexts = _java_class(spark, "org.apache.hadoop.fs.FileContext")
+        context = contexts.getFileContext(system.getUri(), spark._jsc.hadoopConfiguration())
+        context.rename(old, new, _java_array(spark, option, [option.OVERWRITE]))
+
+
+def can_concat(spark: SparkSession, location: str) -> bool:
+    """Whether the file system joins files by itself, as HDFS does without copying a byte."""
+    system, path = _resolve(spark, location)
+    return system.hasPathCapability(path, "fs.capability.paths.concat")
+
+
+def concat(spark: SparkSession, target: str, parts: Iterable[str]) -> None:
+    """Have the file system turn ``parts`` into the new file ``target``. They must lie beside it and not be empty."""
+    create(spark, target)
+    system, path = _resolve(spark, target)
+    paths = [_resolve(spark, part)[1] for part in parts]
+    system.concat(path, _java_array(spark, _java_class(spark, "org.apache.hadoop.fs.Path"), paths))
 
 
-def concatenate(spark: SparkSession, target: str, head: str, parts: Iterable[str], tail: str) -> None:
-    """Write ``head``, the bytes of the files ``parts`` and ``tail`` to ``target``, through a buffer of fixed size.
+def concatenate(spark: SparkSession, target: str, parts: Iterable[str]) -> None:
+    """Copy the bytes of the files ``parts`` to ``target``, on this machine and through a buffer of fixed size.
 
     They are written beside it and then renamed, so a stop leaves an earlier ``target`` whole.
     """
-    system, path = _resolve(spark, target)
-    draft = path.suffix(f".{uuid.uuid4().hex}{UNFINISHED}")
+    draft = f"{target}.{uuid.uuid4().hex}{UNFINISHED}"
+    system, path = _resolve(spark, draft)
     copy = _java_class(spark, "org.apache.hadoop.io.IOUtils").copyBytes
-    with closing(system.create(draft, False)) as sink:
-        sink.write(head.encode())
+    with closing(system.create(path, False)) as sink:
         for part in parts:
             part_system, part_path = _resolve(spark, part)
             with closing(part_system.open(part_path)) as source:
                 copy(source, sink, _COPY_BUFFER_BYTES)
-        sink.write(tail.encode())
-    if not system.rename(draft, path):
-        # Some file systems replace a file only when they are told to.
-        option = _java_class(spark, "org.apache.hadoop.fs.Options$Rename")
-        overwrite = spark.sparkContext._gateway.new_array(option, 1)
-        overwrite[0] = option.OVERWRITE
-        contexts = _java_class(spark, "org.apache.hadoop.fs.FileContext")
-        contexts.getFileContext(system.getUri(), spark._jsc.hadoopConfiguration()).rename(draft, path, overwrite)
+    move(spark, draft, target)
+
+
+def _java_array(spark: SparkSession, kind, items: Sequence):
+    array = spark.sparkContext._gateway.new_array(kind, len(items))
+    for place, item in enumerate(items):
+        array[place] = item
+    return array

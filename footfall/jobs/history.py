@@ -1,13 +1,13 @@
 """The stored history of requests, and the jobs that keep it in shape.
 
 Logs expire, so the history is the one data set that cannot be computed again. No job here edits or deletes any of its
-files. A merge appends the requests that are new, and anything else writes the next generation::
+files. A merge appends the requests that are new, and a retirement adds a folder that says which days no longer count::
 
     <location>/generation-000001/requests/date=2025-03-04/   distinct, complete requests
-                                 counts/                     their daily counts, so that reports need not scan them
-                                 archive/                    daily counts of retired requests
-                                 late/date=2024-12-30/       requests that came after their day was retired
+                                 file-counts/                the daily counts of each of their files, for the reports
                                  incomplete/                 rows with a null, found on adoption
+                                 retirements/generation-000001/archive/   daily counts of the requests that it retired
+                                                               late/      requests that came after their day was retired
                retired/date=2024-12-30/                      a fingerprint of each retired request
 """
 
@@ -20,18 +20,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall import filesystem
-from footfall.functions.paths import file_name
+from footfall.functions.statuses import failed
 from footfall.functions.times import day_of
 from footfall.operators.audits import history_verdicts
 from footfall.operators.parsing import REQUEST_COLUMNS
 from footfall.operators.requests import REQUEST_SCHEMA, complete_rows, distinct_requests, first_missing_column
-from footfall.primitives.frames import empty_frame
+from footfall.primitives.frames import empty_frame, stack
 from footfall.primitives.hours import Hours
+from footfall.primitives.joins import lookup
 from footfall.sinks import request_json
-from footfall.sinks.files import write_sorted_out, write_table
-from footfall.sinks.tables import GENERATION_PREFIX, DailyTable, FileSums, Generations, SnapshotTable
+from footfall.sinks.files import appending, read_if_there, write_sorted_out, write_table
+from footfall.sinks.tables import GENERATION_PREFIX, DailyTable, Generations
 from footfall.sources import json_history
-from footfall.sources.object_store import fetch_texts, list_objects
 from footfall.workspace import materialize
 
 logger = logging.getLogger(__name__)
@@ -41,12 +41,15 @@ HISTORY = "raw-asset-access-data"
 EXPORT = "request-history-export"
 IMPORT_REJECTS = "history-import-rejects"
 CHECKED_HISTORY = "checked-history"
-ADOPTED_HISTORIES = "adopted-histories"
+
+# What the import of a JSON history can come to.
+IMPORTED, INVALID_JSON, READ_FAILED = "imported", "invalid_json", "read_failed"
 
 _ARCHIVE_SCHEMA = "day date, asset string, status_code int, request_count bigint"
 _ARCHIVE_KEY = ["day", "asset", "status_code"]
 _RETIRED = "retired"
 _FIRST_KEPT_DAY = "_FIRST_KEPT_DAY"
+_FILE_COUNTS = "file-counts"
 
 
 @dataclass(frozen=True)
@@ -60,31 +63,44 @@ class RequestHistory:
     spark: SparkSession
     location: str
 
+    def exists(self) -> bool:
+        """Whether anything has been merged or retired yet."""
+        return self._generations.current() is not None
+
     def read(self) -> DataFrame:
-        """The distinct requests that are not retired."""
+        """The distinct requests that are not retired. A filter for the failed ones skips the others' pages."""
         folder = self._generations.current()
-        return self._requests(folder).read() if folder else distinct_requests(self._loose_rows())
+        return self._requests(folder).read(self._kept_days(folder)) if folder else distinct_requests(self._loose_rows())
 
     def archive(self) -> DataFrame:
         """``request_count`` per ``day``, ``asset`` and ``status_code`` of the retired days, late requests included."""
-        folder = self._generations.current()
-        if self._first_kept_day(folder) is None:
+        if not (retirements := self._retirements(self._generations.current())):
             return empty_frame(self.spark, _ARCHIVE_SCHEMA)
-        folded = self.spark.read.schema(_ARCHIVE_SCHEMA).parquet(f"{folder}/archive")
-        return _summed(folded.unionByName(_as_counts(self._late(folder).read())))
+        folded = self.spark.read.schema(_ARCHIVE_SCHEMA).parquet(*(f"{folder}/archive" for folder in retirements))
+        return _summed(folded.unionByName(_as_counts(self._late(retirements[0]).read())))
 
     def kept_counts(self) -> DataFrame:
         """The requests that are not retired, in the columns of the archive; rows with the same key add up."""
-        folder = self._generations.current()
-        return self._daily_counts(folder).read(self.read()) if folder else _as_counts(self.read())
+        if not (folder := self._generations.current()):
+            return _as_counts(self.read())
+        days = self._kept_days(folder)
+        uncounted = self._uncounted(folder, self._days_to_count(folder, days))
+        return self._file_counts(folder, days).drop("file").unionByName(_as_counts(uncounted))
 
     def store_counts(self, days: Collection[int] | None = None) -> DataFrame:
         """Store the counts of the new files of these days, or of all, so that nobody need read those files for them.
 
-        Without ``days``, what is returned equals :meth:`kept_counts`.
+        Each row names the file that it counts, and all rows of a file are written by one task. So whatever part of
+        a stopped write is there covers exactly the files it names. Without ``days``, :meth:`kept_counts` is returned.
         """
-        folder = self._generations.current()
-        return self._daily_counts(folder).update(self._requests(folder).read(days)) if folder else self.kept_counts()
+        if not (folder := self._generations.current()):
+            return self.kept_counts()
+        days = self._kept_days(folder, days)
+        if (due := self._days_to_count(folder, days)) is None or due:
+            counts = self._uncounted(folder, due).groupBy(_day(), "asset", "status_code", "file")
+            by_file = counts.agg(F.count("*").alias("request_count")).repartition("file").sortWithinPartitions("day")
+            appending(by_file.write).option("maxRecordsPerFile", 0).parquet(f"{folder}/{_FILE_COUNTS}")
+        return self._file_counts(folder, days).drop("file")
 
     def counts(self) -> DataFrame:
         """Everything ever merged, in the columns of the archive; rows with the same key add up."""
@@ -107,11 +123,11 @@ class RequestHistory:
             return hours.days()
         requests, recent = distinct_requests(requests), hours
         if first_kept := self._first_kept_day(folder):
-            retired, recent = hours.split_at((first_kept - date(1970, 1, 1)).days)
+            retired, recent = hours.split_at(_day_number(first_kept))
             if retired.numbers:
                 old = _with_fingerprint(requests.where(_before(first_kept)))
                 late = old.join(self._fingerprints.read_hours(retired), ["ts", "fingerprint"], "left_anti")
-                self._late(folder).add_missing(late.select(*REQUEST_COLUMNS), retired)
+                self._late(self._retirements(folder)[0]).add_missing(late.select(*REQUEST_COLUMNS), retired)
                 requests = requests.where(~_before(first_kept))
         self._requests(folder).add_missing(requests, recent)
         return hours.days()
@@ -119,38 +135,78 @@ class RequestHistory:
     def retire(self, before: date) -> None:
         """Fold the requests of the days before ``before`` into the archive, which changes no total.
 
-        Their fingerprints are stored first, which is harmless while the requests are still there. The archive and the
-        remaining requests then go into one generation and take effect together, so after a stop the old one counts.
+        Only those days are read, and no kept request is written again. Their fingerprints are stored first, which is
+        harmless while the requests still count. Their counts and the new first day then take effect together.
         """
-        requests, folder = self.read(), self._generations.current()
-        leaving = requests.where(_before(before))
-        if leaving.isEmpty():
+        if not (folder := self._generations.current()):
+            if not (leaving := self.read().where(_before(before))).isEmpty():
+                self._remember(leaving)
+                self._write_generation(self.read().where(~_before(before)), leaving, before)
+            return
+        stored = self._requests(folder)
+        if not (days := [day for day in self._kept_days(folder, stored.folders()) if day < _day_number(before)]):
             return
-        folded = leaving.unionByName(self._late(folder).read()) if folder else leaving
-        self._fingerprints.add_missing(_with_fingerprint(folded).select("ts", "fingerprint"), Hours.of(folded))
-        archive = _summed(self.archive().unionByName(_as_counts(leaving)))
-        self._write_generation(requests.where(~_before(before)), archive, before)
+        leaving = stack([stored.read(days), *(self._late(last).read() for last in self._retirements(folder)[:1])])
+        self._remember(leaving)
+        with Generations(self.spark, f"{folder}/retirements").next() as retirement:
+            self._write_archive(retirement, leaving, before)
+
+    def expirable(self) -> list[str]:
+        """The folders of the retired days. Nothing reads them any more, so the storage's own rules may remove them."""
+        if not (first_kept := self._first_kept_day(folder := self._generations.current())):
+            return []
+        return [place for day, place in self._requests(folder).folders().items() if day < _day_number(first_kept)]
 
     @property
     def _generations(self) -> Generations:
         return Generations(self.spark, self.location)
 
     def _requests(self, generation: str) -> DailyTable:
-        return DailyTable(self.spark, f"{generation}/requests", REQUEST_SCHEMA)
-
-    def _daily_counts(self, generation: str) -> FileSums:
-        return FileSums(self.spark, f"{generation}/counts", _ARCHIVE_SCHEMA, "request_count", _as_counts)
-
-    def _late(self, generation: str) -> DailyTable:
-        return DailyTable(self.spark, f"{generation}/late", REQUEST_SCHEMA)
+        return DailyTable(self.spark, f"{generation}/requests", REQUEST_SCHEMA, apart=failed())
+
+    def _kept_days(self, generation: str, among: Collection[int] | None = None) -> Collection[int] | None:
+        """Those of these days that are not retired; None stands for all days."""
+        if not (first_kept := self._first_kept_day(generation)):
+            return among
+        days = self._requests(generation).folders() if among is None else among
+        return [day for day in days if day >= _day_number(first_kept)]
+
+    def _file_counts(self, generation: str, days: Collection[int] | None) -> DataFrame:
+        counts = read_if_there(self.spark, f"{generation}/{_FILE_COUNTS}", f"{_ARCHIVE_SCHEMA}, file string")
+        wanted = ", ".join(f"date_from_unix_date({day})" for day in days or ())
+        return counts if days is None else counts.where(f"day in ({wanted or 'null'})")
+
+    def _days_to_count(self, generation: str, among: Collection[int] | None) -> Collection[int] | None:
+        """Those of these days that have a file without counts. The calendar bounds what is collected."""
+        if not filesystem.exists(self.spark, f"{generation}/{_FILE_COUNTS}"):
+            return among
+        files = self._uncounted(generation, among).where("opens")
+        return [day for (day,) in files.select(F.unix_date(_day())).distinct().collect()]
+
+    def _uncounted(self, generation: str, days: Collection[int] | None) -> DataFrame:
+        covered = self._file_counts(generation, days).select("file").distinct()
+        return self._requests(generation).read_with_files(days).join(covered, "file", "left_anti")
+
+    def _retirements(self, generation: str | None) -> list[str]:
+        """The folders with an archive, newest first. A generation has its own if it began by retiring plain files."""
+        if not generation:
+            return []
+        later = Generations(self.spark, f"{generation}/retirements").finished()
+        return [*later, *[generation] * filesystem.exists(self.spark, f"{generation}/archive")]
+
+    def _late(self, retirement: str) -> DailyTable:
+        return DailyTable(self.spark, f"{retirement}/late", REQUEST_SCHEMA)
+
+    def _remember(self, requests: DataFrame) -> None:
+        self._fingerprints.add_missing(_with_fingerprint(requests).select("ts", "fingerprint"), Hours.of(requests))
 
     @property
     def _fingerprints(self) -> DailyTable:
         return DailyTable(self.spark, f"{self.location}/{_RETIRED}", "ts timestamp_ntz, fingerprint bigint")
 
     def _first_kept_day(self, generation: str | None) -> date | None:
-        if generation and filesystem.exists(self.spark, f"{generation}/archive"):
-            return date.fromisoformat(filesystem.read(self.spark, f"{generation}/{_FIRST_KEPT_DAY}").decode())
+        if retirements := self._retirements(generation):
+            return date.fromisoformat(filesystem.read(self.spark, f"{retirements[0]}/{_FIRST_KEPT_DAY}").decode())
         return None
 
     def _loose_files(self) -> list[str]:
@@ -163,22 +219,32 @@ class RequestHistory:
         return empty_frame(self.spark, REQUEST_SCHEMA)
 
     def _write_generation(
-        self, requests: DataFrame, archive: DataFrame | None = None, first_kept_day: date | None = None
+        self, requests: DataFrame, retired: DataFrame | None = None, first_kept_day: date | None = None
     ) -> None:
         adopting = self._generations.current() is None and self._loose_files()
         with self._generations.next() as folder:
             if adopting:
                 flagged = self._loose_rows().withColumn("verdict", first_missing_column())
                 flagged.where(F.col("verdict").isNotNull()).write.parquet(f"{folder}/incomplete")
-            if archive is not None:
-                archive.sortWithinPartitions("day").write.parquet(f"{folder}/archive")
-                filesystem.create(self.spark, f"{folder}/{_FIRST_KEPT_DAY}", first_kept_day.isoformat().encode())
+            if retired is not None:
+                self._write_archive(folder, retired, first_kept_day)
             self._requests(folder).append(requests)
 
+    def _write_archive(self, folder: str, retired: DataFrame, first_kept_day: date) -> None:
+        _summed(_as_counts(retired)).sortWithinPartitions("day").write.parquet(f"{folder}/archive")
+        filesystem.create(self.spark, f"{folder}/{_FIRST_KEPT_DAY}", first_kept_day.isoformat().encode())
+
+
+def _day() -> Column:
+    return day_of(F.col("ts")).alias("day")
+
+
+def _day_number(day: date) -> int:
+    return (day - date(1970, 1, 1)).days
+
 
 def _as_counts(requests: DataFrame) -> DataFrame:
-    one = F.lit(1).cast("bigint").alias("request_count")
-    return requests.select(day_of(F.col("ts")).alias("day"), "asset", "status_code", one)
+    return requests.select(_day(), "asset", "status_code", F.lit(1).cast("bigint").alias("request_count"))
 
 
 def _summed(counts: DataFrame) -> DataFrame:
@@ -219,33 +285,36 @@ def import_history(files: DataFrame, output: str) -> RequestHistory:
 
     Unreadable files and invalid elements are written to ``history-import-rejects`` and stop nothing.
     """
-    valid = F.col("verdict") == json_history.VALID
-    elements = materialize(json_history.history_elements(files).withColumn("element", F.when(~valid, F.col("element"))))
-    location = f"{output}/{IMPORT_REJECTS}"
-    rejects = write_table(elements.where(~valid).select("file_path", "verdict", "element"), location)
-    for verdict, count in rejects.groupBy("verdict").count().collect():
-        logger.warning("%s: %d, listed in %s", verdict, count, location)
-    history = history_in(files.sparkSession, output)
-    if not elements.where(valid).isEmpty():
-        history.merge(elements.where(valid))
-    return history
+    import_files(files, output)
+    return history_in(files.sparkSession, output)
 
 
-def adopt_json_histories(spark: SparkSession, output: str, own_folders: Collection[str] = ()) -> None:
-    """Import each ``raw-asset-access-data.json`` at any depth of ``output`` that is new or has changed.
+def import_files(files: DataFrame, output: str) -> DataFrame:
+    """Do the same, and return each file's ``outcome``, ``valid_elements``, ``invalid_elements`` and ``error``.
 
-    The files stay as they are, and are recorded as adopted only once their requests are stored. ``own_folders`` are
-    not searched.
+    A file may come in several pieces, of which one that is no valid array or has an ``error`` voids all. One that is
+    an empty array has no row.
     """
-    own_folders = {*own_folders, HISTORY, EXPORT, IMPORT_REJECTS, CHECKED_HISTORY, ADOPTED_HISTORIES}
-    if own_folders.issuperset(filesystem.children(spark, output, hidden=True)):
-        return
-    found = list_objects(spark, output, own_folders).where(file_name(F.col("key")) == f"{HISTORY}.json")
-    adopted = SnapshotTable(spark, f"{output}/{ADOPTED_HISTORIES}", found.schema.toDDL())
-    new = found.subtract(adopted.read()) if filesystem.exists(spark, f"{output}/{HISTORY}") else found
-    if not new.isEmpty():
-        import_history(fetch_texts(new, output, lenient=True).withColumnRenamed("key", "file_path"), output)
-        adopted.replace(found)
+    valid, unreadable = (F.col("verdict") == verdict for verdict in (json_history.VALID, json_history.UNREADABLE_FILE))
+    files = stack([files, empty_frame(files.sparkSession, "error string")]).select("file_path", "error", "content")
+    elements = materialize(json_history.history_elements(files).withColumn("element", F.when(~valid, F.col("element"))))
+    outcome = F.when(F.count("error") > 0, READ_FAILED).when(F.bool_or(unreadable), INVALID_JSON).otherwise(IMPORTED)
+    counts = (
+        F.when(F.bool_or(unreadable), 0).otherwise(F.count_if(kind)).alias(name)
+        for name, kind in (("valid_elements", valid), ("invalid_elements", ~valid))
+    )
+    by_file = elements.groupBy("file_path")
+    outcomes = materialize(by_file.agg(outcome.alias("outcome"), *counts, F.min("error").alias("error")))
+
+    void = outcomes.where(F.col("outcome") != IMPORTED).select("file_path")
+    elements, location = lookup(elements, void, "file_path", "left_anti"), f"{output}/{IMPORT_REJECTS}"
+    rejects = [void.withColumn("verdict", F.lit(json_history.UNREADABLE_FILE)), elements.where(~valid)]
+    rejects = write_table(stack(rejects).select("file_path", "verdict", "element"), location)
+    for verdict, count in rejects.groupBy("verdict").count().collect():
+        logger.warning("%s: %d, listed in %s", verdict, count, location)
+    if not elements.where(valid).isEmpty():
+        history_in(files.sparkSession, output).merge(elements.where(valid))
+    return outcomes
 
 
 def export_history(rows: DataFrame, output: str) -> str:

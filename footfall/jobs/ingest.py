@@ -32,16 +32,15 @@ def ingest_logs(spark: SparkSession, logs: str, output: str, asset_filter: str)
     """
     reason = F.col("reason")
     accepted, damaged, unreadable = reason.isNull(), ~reason.isin(*_OTHER_TRAFFIC), F.isnotnull("error")
-    findings = materialize(
-        parsing.classify_lines(scan_lines(spark, logs).fillna("", "line"), asset_filter)
-        .groupBy(
-            reason,
-            "error",
-            *(F.when(accepted, F.col(name)).alias(name) for name in REQUEST_COLUMNS),
-            *(F.when(damaged | unreadable, F.col(name)).alias(name) for name in ("file_path", "line")),
-        )
-        .agg(F.count("*").alias("line_count"))
-    )
+
+    def store_findings(lines: DataFrame) -> DataFrame:
+        requests = (F.when(accepted, F.col(name)).alias(name) for name in REQUEST_COLUMNS)
+        evidence = (F.when(damaged | unreadable, F.col(name)).alias(name) for name in ("file_path", "line"))
+        classified = parsing.classify_lines(lines.fillna("", "line"), asset_filter)
+        alike = classified.groupBy(reason, "error", *requests, *evidence)
+        return materialize(alike.agg(F.count("*").alias("line_count")))
+
+    findings = scan_lines(spark, logs, store=store_findings)
     report_unreadable_files(findings, output)
     write_table(findings.where(damaged).drop("error", *REQUEST_COLUMNS), f"{output}/{INVALID_LINES}")
     _log_reasons(findings.where(~accepted & ~unreadable).groupBy(reason).sum("line_count"))

@@ -1,17 +1,34 @@
-"""Outputs that a job can always compute again, and therefore simply writes in place of its earlier ones."""
+"""Writing tables and single documents, in place of earlier ones or in addition to them."""
 
 import logging
+import os
 import random
-
-from pyspark.sql import DataFrame, DataFrameWriter
+import shutil
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from itertools import accumulate
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from footfall import filesystem
-from footfall.workspace import temporary_folder
+from footfall import filesystem, tasks
+from footfall.primitives.frames import empty_frame
 
 logger = logging.getLogger(__name__)
 
 UNREADABLE_FILES = "unreadable-files"
+FINISHED = "_FINISHED"
+
+_STAGED = "_staged"
+
+
+def read_if_there(spark: SparkSession, location: str, schema: str) -> DataFrame:
+    """A Parquet table; no rows if it has not been written yet."""
+    if filesystem.exists(spark, location):
+        return spark.read.schema(schema).parquet(location)
+    return empty_frame(spark, schema)
 
 
 def write_table(rows: DataFrame, location: str) -> DataFrame:
@@ -29,14 +46,78 @@ def write_sorted_out(rows: DataFrame, location: str, by: str) -> DataFrame:
 def write_document(lines: DataFrame, location: str, head: str, tail: str) -> None:
     """Write one file: ``head``, the single text column of the sorted ``lines``, and ``tail``.
 
-    Tasks sort and render the lines in parallel. Only the joining of their finished parts is serial, as one file
-    demands, and that copies bytes without holding them.
+    Tasks sort and render the lines as parts beside ``location``. On a mounted disk they also put those together, each
+    at its offset. Otherwise the file system joins them if it can, and only else are they copied through the driver.
+    The finished file is renamed, so a stop leaves an earlier one whole.
     """
     spark = lines.sparkSession
-    parts = f"{temporary_folder(spark)}/parts"
-    lines.write.text(parts, compression="none")
-    in_order = sorted(filesystem.children(spark, parts), key=lambda name: (int(name.split("-")[1]), name))
-    filesystem.concatenate(spark, location, head, (f"{parts}/{name}" for name in in_order), tail)
+    folder = f"{filesystem.qualified(spark, location)}.{uuid.uuid4().hex}{filesystem.UNFINISHED}"
+    remove = filesystem.make_temporary(spark, folder)
+    try:
+        lines.write.mode("append").text(folder, compression="none")
+        for name, text in (("head", head), ("tail", tail)):
+            filesystem.create(spark, f"{folder}/{name}", text.encode())
+        sizes = filesystem.file_sizes(spark, folder)
+        names = sorted((name for name in sizes if name.startswith("part-")), key=lambda it: (int(it.split("-")[1]), it))
+        parts = {f"{folder}/{name}": sizes[name] for name in ("head", *names, "tail") if sizes[name]}
+        _join(spark, parts, f"{folder}/whole")
+        filesystem.move(spark, f"{folder}/whole", location)
+    finally:
+        remove()
+
+
+def _join(spark: SparkSession, parts: dict[str, int], whole: str) -> None:
+    """Make ``whole`` of the files that have these sizes."""
+    if parts and _is_mounted(whole):
+        places = pa.table({"part": list(parts), "offset": list(accumulate(parts.values(), initial=0))[:-1]})
+        tasks.map_batches(spark.createDataFrame(places), _copy_to_offsets, "part string", whole).collect()
+    elif parts and filesystem.can_concat(spark, whole):
+        filesystem.concat(spark, whole, parts)
+    else:
+        filesystem.concatenate(spark, whole, parts)
+
+
+def _is_mounted(location: str) -> bool:
+    return location.startswith("file:")
+
+
+def _copy_to_offsets(batches: tasks.Batches, whole: str) -> tasks.Batches:
+    """A repeated task writes the same bytes to the same places."""
+    with open(os.open(tasks.locate(whole)[1], os.O_WRONLY | os.O_CREAT, 0o666), "wb") as sink:
+        for batch in batches:
+            for row in batch.to_pylist():
+                with tasks.open_file(row["part"]) as part:
+                    sink.seek(row["offset"])
+                    shutil.copyfileobj(part, sink, 1 << 20)
+            yield batch.select(["part"])
+
+
+@contextmanager
+def added_together(spark: SparkSession, location: str) -> Iterator[str]:
+    """Give a folder for tables whose files then join the tables of the same names under ``location``, all or none.
+
+    If the program stops while they are moved, :func:`finish_adding` moves the rest.
+    """
+    folder = f"{location}/{_STAGED}/{uuid.uuid4().hex}"
+    remove = filesystem.make_temporary(spark, folder, until_exit=False)
+    try:
+        yield folder
+    except BaseException:
+        remove()
+        raise
+    filesystem.create(spark, f"{folder}/{FINISHED}")
+    finish_adding(spark, location)
+    remove()
+
+
+def finish_adding(spark: SparkSession, location: str) -> None:
+    """Move into place whatever :func:`added_together` has written completely but not moved yet."""
+    staged = (f"{location}/{_STAGED}/{name}" for name in filesystem.children(spark, f"{location}/{_STAGED}"))
+    for folder in (folder for folder in staged if filesystem.exists(spark, f"{folder}/{FINISHED}")):
+        for table in filesystem.children(spark, folder):
+            filesystem.make_folder(spark, f"{location}/{table}")
+            for name in filesystem.children(spark, f"{folder}/{table}"):
+                filesystem.move(spark, f"{folder}/{table}/{name}", f"{location}/{table}/{name}")
 
 
 def report_unreadable_files(rows: DataFrame, output: str) -> int:

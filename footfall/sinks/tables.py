@@ -4,12 +4,10 @@ None of them edits a file or deletes rows that could not be computed again: rows
 written beside the old one. Each expects one writer at a time.
 """
 
-import json
 import logging
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -19,16 +17,12 @@ from footfall import filesystem
 from footfall.functions.times import day_of
 from footfall.primitives.frames import empty_frame, shared
 from footfall.primitives.hours import Hours, hour_number
-from footfall.sinks.files import appending
+from footfall.sinks.files import FINISHED, appending
 
 logger = logging.getLogger(__name__)
 
 GENERATION_PREFIX = "generation-"
 
-_FINISHED = "_FINISHED"
-_CONTENTS = "_CONTENTS"
-_KEY_BUCKETS = 4096
-
 
 @dataclass(frozen=True)
 class Generations:
@@ -47,14 +41,14 @@ class Generations:
     def finished(self) -> Iterator[str]:
         """The folders of all finished copies, newest first."""
         folders = map(self._folder, reversed(self._numbers()))
-        return (folder for folder in folders if filesystem.exists(self.spark, f"{folder}/{_FINISHED}"))
+        return (folder for folder in folders if filesystem.exists(self.spark, f"{folder}/{FINISHED}"))
 
     @contextmanager
     def next(self) -> Iterator[str]:
         """A new folder to fill, which becomes the current copy once the block ends without an error."""
         folder = self._folder(max(self._numbers(), default=0) + 1)
         yield folder
-        filesystem.create(self.spark, f"{folder}/{_FINISHED}")
+        filesystem.create(self.spark, f"{folder}/{FINISHED}")
         logger.info("%s is now current", folder)
 
     def _numbers(self) -> list[int]:
@@ -94,17 +88,30 @@ class DailyTable:
 
     The files also hold each row's ``hour`` as a number, since Spark skips row groups by numbers but not by times
     without a zone. A small update therefore reads little more than its own hours.
+
+    Attributes:
+        apart: Each file holds the rows that meet this condition together, so that a scan for them skips the others.
     """
 
     spark: SparkSession
     location: str
     schema: str
     time_column: str = "ts"
+    apart: Column | None = None
+
+    def folders(self) -> dict[int, str]:
+        """The folder of each day that has one, by the day's number."""
+        names = (name for name in filesystem.children(self.spark, self.location) if name.startswith("date="))
+        return {int(np.datetime64(name.lstrip("date=+")).view(int)): f"{self.location}/{name}" for name in names}
 
     def read(self, days: Collection[int] | None = None) -> DataFrame:
         """The rows of these days, numbered from 1970, or of all. The folders of other days are not even listed."""
         return self._scan(days).drop("hour")
 
+    def read_with_files(self, days: Collection[int] | None = None) -> DataFrame:
+        """The same with the ``file`` that each row lies in, and whether it ``opens`` that file."""
+        return self._scan(days, with_files=True).drop("hour")
+
     def read_hours(self, hours: Hours) -> DataFrame:
         """The rows of these hours."""
         return self._scan(hours.days()).where(hours.contain("hour")).drop("hour")
@@ -120,7 +127,7 @@ class DailyTable:
         """
         self.append(rows.join(self.read_hours(hours), rows.columns, "left_anti"))
 
-    def _scan(self, days: Collection[int] | None) -> DataFrame:
+    def _scan(self, days: Collection[int] | None, with_files: bool = False) -> DataFrame:
         if days is None:
             folders = [self.location] if filesystem.exists(self.spark, self.location) else []
         else:
@@ -128,13 +135,16 @@ class DailyTable:
             folders = [folder for folder in wanted if filesystem.exists(self.spark, folder)]
         schema = f"{self.schema}, hour bigint"
         if not folders:
-            return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
+            return empty_frame(self.spark, schema + ", file string, opens boolean" * with_files)
+        rows = self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
+        origin = {"file": F.substring_index("_metadata.file_path", "/", -2), "opens": F.col("_metadata.row_index") == 0}
+        return rows.withColumns(origin) if with_files else rows
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         dated = rows.withColumns({"hour": hour_number(self.time_column), "date": day_of(F.col(self.time_column))})
+        order = ["date", *([] if self.apart is None else [self.apart]), "hour"]
         # Rebalancing gathers a small day into one file and spreads a large one over many tasks.
-        return dated.hint("rebalance", "date").sortWithinPartitions("date", "hour").write.partitionBy("date")
+        return dated.hint("rebalance", "date").sortWithinPartitions(*order).write.partitionBy("date")
 
 
 def _iso_day(number: int) -> str:
@@ -149,8 +159,7 @@ class UpsertTable:
 
     A batch appends the new state of those keys under its number, and reading takes each key's latest state. A batch
     that is replayed appends the same states again, which changes nothing. Every ``compact_every`` batches the
-    overtaken states are left behind in an old generation. Files are sorted by a hash bucket of the key, so that a
-    small batch reads only the pages that can hold its keys.
+    overtaken states are left behind in an old generation.
     """
 
     spark: SparkSession
@@ -176,9 +185,7 @@ class UpsertTable:
     def accumulate(self, additions: DataFrame, batch_id: int, **merges: Callable[[str], Column]) -> None:
         """Merge ``additions`` into the rows of their keys, with an aggregate such as ``F.sum`` for each column."""
         additions = shared(additions)
-        buckets = ", ".join(str(bucket) for (bucket,) in additions.select(self._bucket()).distinct().collect())
-        nearby = self._states(batch_id, F.expr(f"bucket in ({buckets or 'null'})"))
-        earlier = self._latest(nearby.join(additions, list(self.keys), "left_semi")).drop("batch_id")
+        earlier = self._latest(self._states(batch_id).join(additions, list(self.keys), "left_semi")).drop("batch_id")
         merged = (merge(name).alias(name) for name, merge in merges.items())
         self.upsert(earlier.unionByName(additions).groupBy(*self.keys).agg(*merged), batch_id)
 
@@ -188,78 +195,15 @@ class UpsertTable:
         changes = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         folder = generations.current()
         if folder and (batch_id + 1) % self.compact_every:
-            appending(self._writer(changes)).parquet(folder)
+            appending(changes.write).parquet(folder)
         else:
             with generations.next() as folder:
-                self._writer(self._latest(self._states(batch_id)).unionByName(changes)).parquet(folder)
-
-    def _bucket(self) -> Column:
-        return F.pmod(F.hash(*self.keys), F.lit(_KEY_BUCKETS))
+                self._latest(self._states(batch_id)).unionByName(changes).write.parquet(folder)
 
-    def _writer(self, states: DataFrame) -> DataFrameWriter:
-        return states.withColumn("bucket", self._bucket()).sortWithinPartitions("bucket").write
-
-    def _states(self, before_batch: int | None, in_buckets: Column | None = None) -> DataFrame:
-        states = SnapshotTable(self.spark, self.location, f"{self.schema}, batch_id bigint, bucket int").read()
-        if in_buckets is not None:
-            states = states.where(in_buckets | F.isnull("bucket"))
-        return (states if before_batch is None else states.where(F.col("batch_id") < before_batch)).drop("bucket")
+    def _states(self, before_batch: int | None) -> DataFrame:
+        states = SnapshotTable(self.spark, self.location, f"{self.schema}, batch_id bigint").read()
+        return states if before_batch is None else states.where(F.col("batch_id") < before_batch)
 
     def _latest(self, states: DataFrame) -> DataFrame:
         values = [F.max_by(name, "batch_id").alias(name) for name in states.columns if name not in self.keys]
         return states.groupBy(*self.keys).agg(*values).select(*states.columns)
-
-
-@dataclass(frozen=True)
-class FileSums:
-    """Sums over the files of a table that only grows, for which each of those files is read once.
-
-    An update writes the sums of the new files as a generation, with a list of the generations that add up to the
-    whole and of the files that they cover. Once there are ``compact_every``, it adds them up into its own. A key
-    may therefore have several rows, which add up.
-    """
-
-    spark: SparkSession
-    location: str
-    schema: str
-    summed: str
-    amounts: Callable[[DataFrame], DataFrame]
-    compact_every: int = 64
-
-    def read(self, rows: DataFrame) -> DataFrame:
-        """The stored sums, plus the ``amounts`` of the Parquet files of ``rows`` that those do not cover."""
-        contents = self._contents()
-        return self._read(contents["parts"]).unionByName(self._uncovered(rows, contents["files"])[1])
-
-    def update(self, rows: DataFrame) -> DataFrame:
-        """Store what :meth:`read` would have to compute, and return the stored sums."""
-        contents = self._contents()
-        parts, (new, added) = contents["parts"], self._uncovered(rows, contents["files"])
-        if not new:
-            return self._read(parts)
-        if len(parts) >= self.compact_every:
-            added, parts = added.unionByName(self._read(parts)), []
-        with Generations(self.spark, self.location).next() as folder:
-            keys, parts = added.drop(self.summed).columns, [*parts, folder.rpartition("/")[2]]
-            added.groupBy(*keys).agg(F.sum(self.summed).alias(self.summed)).write.parquet(folder)
-            contents = {"parts": parts, "files": contents["files"] + new}
-            filesystem.create(self.spark, f"{folder}/{_CONTENTS}", json.dumps(contents).encode())
-        return self._read(parts)
-
-    def _uncovered(self, rows: DataFrame, covered: list[str]) -> tuple[list[str], DataFrame]:
-        files = {"/".join(uri.split("/")[-2:]): unquote(uri) for uri in rows.inputFiles()}
-        if not (new := sorted(files.keys() - set(covered))):
-            return new, empty_frame(self.spark, self.schema)
-        if len(new) < len(files):
-            rows = self.spark.read.schema(rows.schema).parquet(*(files[name] for name in new))
-        return new, self.amounts(rows)
-
-    def _contents(self) -> dict[str, list[str]]:
-        if folder := Generations(self.spark, self.location).current():
-            return json.loads(filesystem.read(self.spark, f"{folder}/{_CONTENTS}"))
-        return {"parts": [], "files": []}
-
-    def _read(self, parts: list[str]) -> DataFrame:
-        if not parts:
-            return empty_frame(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*(f"{self.location}/{part}" for part in parts))

@@ -5,7 +5,8 @@ of which are ordinary logs, assets and source files. These readers do neither.
 """
 
 import os
-from collections.abc import Collection, Iterator
+import re
+from collections.abc import Callable, Collection, Iterable, Iterator
 from itertools import batched
 
 import pyarrow as pa
@@ -14,10 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall import filesystem, tasks
-from footfall.primitives.frames import stack
+from footfall.primitives.frames import empty_frame, stack
+from footfall.sources import paged_listing
+from footfall.sources.tables import SCHEMAS
 from footfall.tasks import Batches, map_batches
 from footfall.workspace import Store, materialize
 
+# An object that is written anew under the same key is another version.
+VERSION = ["key", "size_bytes", "last_modified"]
+VERSION_SCHEMA = "key string, size_bytes bigint, last_modified timestamp_ntz"
+
 # A task lists this many folders beyond those it was given, and looks up this many files of a folder. It hands the rest
 # back, to be spread over all tasks.
 _FURTHER_FOLDERS = 256
@@ -29,6 +36,11 @@ _ENTRY_SCHEMA = pa.schema(
     {"key": pa.string(), "kind": pa.string(), "size_bytes": pa.int64(), "last_modified": pa.timestamp("us")}
 )
 _ROWS_PER_BATCH = 10_000
+_BLOCK_BYTES = 1 << 20
+_BYTES_PER_TASK = 256 << 20
+_OPEN_COST_BYTES = 64 << 10
+# Arrow reports every failure of an object store as the same type of error, in these words if it is a passing one.
+_PASSING = re.compile("NETWORK_CONNECTION|SLOW_DOWN|THROTTLING|UNAVAILABLE|INTERNAL_FAILURE|REQUEST_TIMEOUT|timed out")
 
 
 def list_objects(
@@ -36,7 +48,8 @@ def list_objects(
 ) -> DataFrame:
     """``key``, ``size_bytes`` and ``last_modified`` of all objects under ``root``, whatever their names.
 
-    A ``root`` that is a file has the empty key. The listing is kept by ``store``.
+    A ``root`` that is a file has the empty key. The listing is kept by ``store``. Folders are listed in
+    parallel, and a flat one piece by piece: on a mounted disk, and through :mod:`footfall.sources.paged_listing` on S3.
 
     Raises:
         FileNotFoundError: If there is nothing at ``root``.
@@ -44,6 +57,8 @@ def list_objects(
     if not filesystem.exists(spark, root):
         raise FileNotFoundError(f"There is nothing at {root}")
     root, rounds = filesystem.qualified(spark, root), []
+    if not skip_folders and (pages := paged_listing.pages_of(root)) and filesystem.is_folder(spark, root):
+        return paged_listing.list_in_pages(spark, pages, store)
     waiting = spark.range(1, numPartitions=1).select(F.lit("").alias("key"), F.lit(_NAME).alias("kind"))
     while True:
         rounds.append(store(map_batches(waiting, _explore, _ENTRY_COLUMNS, root, frozenset(skip_folders))))
@@ -58,24 +73,63 @@ def read_listing(spark: SparkSession, root: str) -> DataFrame:
     return list_objects(spark, root).withColumnRenamed("key", "asset")
 
 
-def fetch_texts(objects: DataFrame, root: str, lenient: bool = False) -> DataFrame:
-    """``key`` and the whole ``content`` of each of these objects.
+def fetch_texts(objects: DataFrame, root: str) -> DataFrame:
+    """``key`` and the whole ``content`` of each of these listed objects."""
+    keys = objects.select("key").repartition(task_count(objects))
+    return map_batches(keys, _read_texts, "key string, content string", filesystem.qualified(keys.sparkSession, root))
 
-    With ``lenient``, compressed ones are unpacked, and one that cannot be read is null instead of an error.
-    """
-    root = filesystem.qualified(objects.sparkSession, root)
-    return map_batches(_spread(objects.select("key")), _read_texts, "key string, content string", root, lenient)
 
+def read_source_tree(spark: SparkSession, root: str, owner: str | None = None) -> DataFrame:
+    """Checkouts laid out as ``<root>/<owner>/<repository>/...``, in the columns of the ``source_files`` table.
 
-def read_source_tree(spark: SparkSession, root: str) -> DataFrame:
-    """Checkouts laid out as ``<root>/<owner>/<repository>/...``, in the columns of the ``source_files`` table."""
-    parts = F.split("key", "/", 3)
-    files = fetch_texts(list_objects(spark, root, skip_folders=[".git"]).where(F.size(parts) == 3), root)
-    return files.select(
+    With an ``owner``, the folders of all others are neither listed nor read.
+    """
+    if owner and filesystem.exists(spark, root) and not filesystem.exists(spark, joined(root, owner)):
+        return empty_frame(spark, SCHEMAS["source_files"])
+    objects = list_objects(spark, joined(root, owner), skip_folders=[".git"])
+    objects, parts = objects.withColumn("key", F.concat_ws("/", F.lit(owner), "key")), F.split("key", "/", 3)
+    return fetch_texts(objects.where(F.size(parts) == 3), root).select(
         parts[0].alias("repo_owner"), parts[1].alias("repository"), parts[2].alias("filepath"), "content"
     )
 
 
+def task_count(objects: DataFrame) -> int:
+    """Among how many tasks to share the reading of these listed objects."""
+    cost = objects.agg(F.sum(F.zeroifnull("size_bytes") + _OPEN_COST_BYTES)).first()[0] or 0
+    cores = objects.sparkSession.sparkContext.defaultParallelism
+    return max(cost // _BYTES_PER_TASK, min(cost // _BLOCK_BYTES + 1, cores))
+
+
+def read_blocks(system: fs.FileSystem, path: str) -> Iterator[bytes]:
+    """The content of a file in blocks, unpacked if its first bytes say that it is compressed."""
+    with system.open_input_file(path) as source:
+        block = source.read(_BLOCK_BYTES)
+        if compression := compression_of(block[:16]):
+            source.seek(0)
+            source = pa.CompressedInputStream(source, compression)
+            block = source.read(_BLOCK_BYTES)
+        while block:
+            yield block
+            block = source.read(_BLOCK_BYTES)
+
+
+def is_passing(error: OSError) -> bool:
+    """Whether an error comes from the network or a busy store, and so says nothing about the file."""
+    return isinstance(error, TimeoutError | ConnectionError) or bool(_PASSING.search(str(error)))
+
+
+def gathered[Item](items: Iterable[Item], size_of: Callable[[Item], int]) -> Iterator[list[Item]]:
+    """The content of many small files together, so that they share the cost of a batch."""
+    held, size = [], 0
+    for item in items:
+        held.append(item)
+        if (size := size + size_of(item) + 64) >= _BLOCK_BYTES:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
 def joined(folder: str, key: str) -> str:
     """The path of ``key`` within ``folder``; either may be empty."""
     return f"{folder}/{key}" if folder and key else folder or key
@@ -149,17 +203,12 @@ def _describe(key: str, found: fs.FileInfo) -> dict:
     }
 
 
-def _read_texts(batches: Batches, root: str, lenient: bool) -> Batches:
+def _read_texts(batches: Batches, root: str) -> Batches:
     system, base = tasks.locate(root)
-    for key in (key for batch in batches for key in batch["key"].to_pylist()):
-        try:
-            with system.open_input_file(joined(base, key)) as source:
-                data = source.read()
-            if lenient:
-                data = pa.input_stream(pa.py_buffer(data), compression_of(data[:16])).read()
-            content = data.decode(errors="replace")
-        except OSError:
-            if not lenient:
-                raise
-            content = None
-        yield pa.record_batch({"key": [key], "content": pa.array([content], pa.string())})
+
+    def fetch(key: str) -> dict[str, str]:
+        with system.open_input_file(joined(base, key)) as source:
+            return {"key": key, "content": source.read().decode(errors="replace")}
+
+    files = (fetch(key) for batch in batches for key in batch["key"].to_pylist())
+    return map(pa.RecordBatch.from_pylist, gathered(files, lambda file: len(file["content"])))

@@ -1,72 +1,136 @@
 """Folders of text files, such as access logs, as rows of lines.
 
 Every file at any depth is read as UTF-8, whatever its own or its folder's name, and LF, CRLF and CR all end a line.
-A file is unpacked if its first bytes say that it is compressed. Tasks list and read the files and Arrow splits the
-lines, so no machine has to know all names, and many small files cost little more than a few large ones.
+Large plain files go to Spark's text source. That source would skip hidden names and tell compression by a name's
+ending, so each other file is read by one task, and is unpacked if its first bytes say that it is compressed.
+
+A file gives all of its lines or none. An error that passes, such as a timeout, is never blamed on the file: the read is
+tried again, and then the task.
 """
 
+import codecs
 import hashlib
-import io
+import logging
 import re
-from collections.abc import Iterable, Iterator
+import time
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from py4j.protocol import Py4JJavaError
 from pyarrow import fs
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall import filesystem, tasks
+from footfall.functions.times import from_instant
+from footfall.primitives.frames import shared, stack
 from footfall.primitives.running import Running, with_running
-from footfall.sources.object_store import compression_of, fetch_texts, joined, list_objects
+from footfall.sources import object_store
+from footfall.sources.object_store import gathered, is_passing, joined, list_objects, task_count
 from footfall.tasks import Batches, map_batches
+from footfall.workspace import Store, materialize
+
+logger = logging.getLogger(__name__)
+
+SPLIT_BYTES = 64 << 20
+LINE_SCHEMA = "file_path string, file_modification_time timestamp_ntz, line string"
+
+_READ_COLUMNS = f"{LINE_SCHEMA}, line_number bigint, error string, read_bytes bigint, read_sha256 binary"
+_HELD_BYTES = 64 << 20
+_PAUSES_BEFORE_RETRIES = (0.2, 2)
+# The keys that Spark's text source reports unescaped, and the file names that it skips or takes for compressed.
+_SIMPLE_KEY = re.compile(r"[\w./=-]*", re.ASCII)
+_SPECIAL_NAME = re.compile(r"^[_.]|:|\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd|_COPYING_)$", re.IGNORECASE)
+
+
+class _Block(NamedTuple):
+    """Lines of the file in row ``row`` of a batch or, without ``text``, how the reading of that file ended."""
+
+    row: int
+    text: str | None = None
+    first_number: int = 0
+    error: str | None = None
+    read_bytes: int | None = None
+    read_sha256: bytes | None = None
 
-SPLIT_BYTES = 32 << 20
 
-_SCAN_COLUMNS = (
-    "file_path string, file_modification_time timestamp_ntz, split bigint, error string, place bigint, line string"
-)
-_LINE_END = re.compile(rb"[\r\n]")
-_BLOCK_BYTES = 1 << 20
-_BYTES_PER_TASK = 256 << 20
-_OPEN_COST_BYTES = 64 << 10
+def scan_lines(
+    spark: SparkSession, folder: str, containing: Sequence[str] = (), store: Store = materialize
+) -> DataFrame:
+    """``file_path`` (within the folder), ``file_modification_time``, ``error`` and ``line``, as kept by ``store``.
 
+    A file that cannot be read to its end gives no line, but one row with its ``error``.
 
-def scan_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_path`` (within the folder), ``file_modification_time``, ``error`` and ``line``.
+    Args:
+        containing: Only the lines that contain all these texts leave the reader.
+        store: Reads the files, so that all later steps see the same outcome. It may condense the rows first.
 
-    A file that cannot be read to its end gives no line, but one row with its ``error``. A missing folder raises
-    ``FileNotFoundError``.
+    Raises:
+        FileNotFoundError: If the folder is missing.
     """
-    return scan_objects(list_objects(spark, folder), folder)
+    return scan_objects(list_objects(spark, folder), folder, containing, store)
 
 
-def scan_objects(objects: DataFrame, root: str) -> DataFrame:
+def scan_objects(
+    objects: DataFrame, root: str, containing: Sequence[str] = (), store: Store = materialize
+) -> DataFrame:
     """Like :func:`scan_lines`, for just these listed objects under ``root``."""
-    return _read(objects, root, task_count(objects), SPLIT_BYTES).drop("split", "place")
 
+    def store_lines(read: DataFrame) -> DataFrame:
+        rows = read.dropna("all", subset=["error", "line"])
+        return store(rows.select("file_path", "file_modification_time", "error", "line"))
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Like :func:`scan_lines` without ``error``, for work that must not go on past an unreadable file."""
-    return _or_fail(scan_lines(spark, folder))
+    return scan_with_receipts(objects, root, containing, store_lines)
 
 
-def read_numbered_lines(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
-    """Like :func:`read_lines`, plus ``line_number``. That costs a shuffle, but large files are still split."""
-    objects, counter = list_objects(spark, folder), Running(F.sum, F.lit(1))
-    lines = _or_fail(_read(objects, folder, task_count(objects), split_bytes))
-    numbered = with_running(lines, ["file_path"], "place", F.col("split"), line_number=counter)
-    return numbered.select("file_path", "file_modification_time", "line_number", "line")
+def scan_with_receipts(
+    objects: DataFrame, root: str, containing: Sequence[str], store: Store, split: bool = True
+) -> DataFrame:
+    """Like :func:`scan_objects`, with a row without a line for each file that is not split.
 
+    That row has its ``read_bytes`` and ``read_sha256``. If ``objects`` has these two of an earlier read, and a file
+    still begins with what was read then, only the lines that have been added come out.
+    """
 
-def read_whole_files(spark: SparkSession, location: str) -> DataFrame:
-    """``file_path`` and ``content`` of one file or of all in a folder, for formats that cannot be split.
+    def by_tasks(some: DataFrame) -> DataFrame:
+        return _read_by_tasks(some, root, containing).drop("line_number")
 
-    Empty files, such as Spark's own markers, are left out. One that cannot be read has null content.
-    """
-    files = list_objects(spark, location).where(~F.col("size_bytes").eqNullSafe(0))
-    return fetch_texts(files, location, lenient=True).withColumnRenamed("key", "file_path")
+    if not (split and (large := _large_plain_keys(objects, root, SPLIT_BYTES))):
+        return store(by_tasks(objects))
+    try:
+        lines = _read_by_spark(objects.sparkSession, root, large).drop("split")
+        for text in containing:
+            lines = lines.where(F.col("line").contains(text))
+        return store(stack([by_tasks(_without(objects, large)), lines]))
+    except (PySparkException, Py4JJavaError) as failure:
+        if not re.search("FAILED_READ_FILE|PATH_NOT_FOUND", str(failure)):
+            raise
+        logger.warning("A large file under %s cannot be read; reading each file by one task to single it out", root)
+        return store(by_tasks(objects))
+
+
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Like :func:`scan_lines` without ``error`` and not stored, for work that must stop at an unreadable file."""
+    objects = list_objects(spark, folder)
+    large = _large_plain_keys(objects, folder, SPLIT_BYTES)
+    lines = _or_fail(_read_by_tasks(_without(objects, large), folder)).drop("line_number")
+    return lines.unionByName(_read_by_spark(spark, folder, large).drop("split")) if large else lines
+
+
+def read_numbered_lines(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """Like :func:`read_lines`, plus ``line_number``. For plain files of over ``split_bytes`` that costs a shuffle."""
+    objects = list_objects(spark, folder)
+    large = _large_plain_keys(objects, folder, split_bytes)
+    lines = _or_fail(_read_by_tasks(_without(objects, large), folder))
+    if not large:
+        return lines
+    placed = _read_by_spark(spark, folder, large).withColumn("place", F.monotonically_increasing_id())
+    numbered = with_running(placed, ["file_path"], "place", F.col("split"), line_number=Running(F.sum, F.lit(1)))
+    return lines.union(numbered.select(*lines.columns))
 
 
 def fetch_lines(files: DataFrame, root: str) -> DataFrame:
@@ -74,20 +138,7 @@ def fetch_lines(files: DataFrame, root: str) -> DataFrame:
     within = files.where(~F.array_contains(F.split("file_path", "/"), ".."))
     unknown = {"size_bytes": F.lit(None).cast("bigint"), "last_modified": F.lit(None).cast("timestamp_ntz")}
     objects = within.select(F.col("file_path").alias("key")).withColumns(unknown)
-    return lines_of(objects, root).select("file_path", "line")
-
-
-def lines_of(objects: DataFrame, root: str) -> DataFrame:
-    """The lines of a table or stream of listed objects, as far as they can be read."""
-    scanned = _read(objects, root, objects.sparkSession.sparkContext.defaultParallelism, SPLIT_BYTES)
-    return scanned.where(F.isnull("error")).select("file_path", "file_modification_time", "line")
-
-
-def with_errors(objects: DataFrame, root: str) -> DataFrame:
-    """Add to listed objects the ``error`` that reading each would meet, or null."""
-    spark = objects.sparkSession
-    spread, schema = objects.repartition(spark.sparkContext.defaultParallelism, "key"), objects.schema.toDDL()
-    return map_batches(spread, _try_files, f"{schema}, error string", filesystem.qualified(spark, root))
+    return _read_by_tasks(objects, root).select("file_path", "line").dropna()
 
 
 def exact_lines(objects: DataFrame, root: str) -> DataFrame:
@@ -102,84 +153,174 @@ def with_digests(objects: DataFrame, root: str) -> DataFrame:
     return map_batches(objects, _digest_files, schema, filesystem.qualified(objects.sparkSession, root))
 
 
-def task_count(objects: DataFrame) -> int:
-    """Among how many tasks to share the reading of these listed objects."""
-    cost = objects.agg(F.sum(F.zeroifnull("size_bytes") + _OPEN_COST_BYTES)).first()[0] or 0
-    cores = objects.sparkSession.sparkContext.defaultParallelism
-    return max(cost // _BYTES_PER_TASK, min(cost // _BLOCK_BYTES + 1, cores))
+def _large_plain_keys(objects: DataFrame, root: str, split_bytes: int) -> list[str]:
+    """The files for Spark's text source, which needs their names on the driver: one for every 64 MB at most."""
+    large = objects.where(F.col("size_bytes") > split_bytes).select("key")
+    if large.isEmpty():
+        return []
+    spread = large.repartition(objects.sparkSession.sparkContext.defaultParallelism)
+    plain = map_batches(spread, _keep_plain, "key string", filesystem.qualified(objects.sparkSession, root))
+    return [key for (key,) in plain.collect()]
 
 
-def _read(objects: DataFrame, root: str, partitions: int, split_bytes: int) -> DataFrame:
-    """Cut the files into splits and deal those out. The last split of a file has no end, in case the file has grown."""
-    last = F.greatest(F.col("size_bytes") - 1, F.lit(0))
-    splits = objects.select("*", F.explode(F.sequence(F.lit(0), last, F.lit(split_bytes))).alias("start"))
-    end = F.col("start") + split_bytes
-    splits = splits.select("key", "last_modified", "start", F.when(end <= last, end).alias("end"))
+def _keep_plain(batches: Batches, root: str) -> Batches:
+    system, base = tasks.locate(root)
+
+    def is_plain(key: str) -> bool:
+        if not _SIMPLE_KEY.fullmatch(key) or _SPECIAL_NAME.search(joined(base, key).rpartition("/")[2]):
+            return False
+        try:
+            with system.open_input_file(joined(base, key)) as source:
+                return object_store.compression_of(source.read(16)) is None
+        except OSError:
+            return False
+
+    for batch in batches:
+        yield batch.filter(pa.array(map(is_plain, batch["key"].to_pylist()), pa.bool_()))
+
+
+def _without(objects: DataFrame, keys: list[str]) -> DataFrame:
+    if not keys:
+        return objects
+    return objects.join(objects.sparkSession.createDataFrame(pa.table({"key": keys})), "key", "left_anti")
+
+
+def _read_by_spark(spark: SparkSession, root: str, keys: list[str]) -> DataFrame:
+    root, before_path = filesystem.qualified(spark, root), r"\A[^/]*(?://[^/]*)?"
+    paths = [re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", joined(root, key)) for key in keys]
+    depth = re.sub(before_path, "", root).rstrip("/").count("/")
+    return spark.read.text(paths, recursiveFileLookup=True).select(
+        F.regexp_replace("_metadata.file_path", f"{before_path}(?:/[^/]+){{{depth}}}/?", "").alias("file_path"),
+        from_instant(F.col("_metadata.file_modification_time")).alias("file_modification_time"),
+        F.make_valid_utf8("value").alias("line"),
+        F.col("_metadata.file_block_start").alias("split"),
+    )
+
+
+def _read_by_tasks(objects: DataFrame, root: str, containing: Sequence[str] = ()) -> DataFrame:
     root = filesystem.qualified(objects.sparkSession, root)
-    return map_batches(splits.repartition(partitions), _read_splits, _SCAN_COLUMNS, root)
+    return map_batches(objects.repartition(task_count(objects)), _read_files, _READ_COLUMNS, root, containing)
 
 
-def _or_fail(scanned: DataFrame) -> DataFrame:
+def _or_fail(read: DataFrame) -> DataFrame:
     complaint = F.format_string("Cannot read %s: %s", "file_path", "error")
-    return scanned.where(F.isnull(F.assert_true(F.isnull("error"), complaint))).drop("error")
+    lines = shared(read.where(F.isnull(F.assert_true(F.isnull("error"), complaint)))).dropna(subset="line")
+    return lines.select("file_path", "file_modification_time", "line_number", "line")
 
 
-def _try_files(batches: Batches, root: str) -> Batches:
+def _read_files(batches: Batches, root: str, containing: Sequence[str]) -> Batches:
     system, base = tasks.locate(root)
 
-    def error_of(key: str) -> str | None:
+    def blocks(row: int, key: str, read_bytes: int | None = None, read_sha256: bytes | None = None) -> Iterator[_Block]:
         try:
-            _open(system, joined(base, key), 0).close()
+            content = _sound_content(system, joined(base, key))
         except OSError as error:
-            return str(error)
+            if is_passing(error):
+                raise
+            yield _Block(row, error=str(error))
+            return
+        known = read_bytes if read_bytes and _digest_of_first(read_bytes, content()) == read_sha256 else 0
+        digest, size, number = hashlib.sha256(), 0, 1
+        for block in content():
+            if new := _lines_beyond(known - size, block):
+                new = new if size else new.removeprefix(codecs.BOM_UTF8)
+                text = new.replace(b"\r\n", b"\n").replace(b"\r", b"\n").removesuffix(b"\n").decode(errors="replace")
+                yield _Block(row, text, number)
+                number += text.count("\n") + 1
+            digest.update(block)
+            size += len(block)
+        yield _Block(row, read_bytes=size, read_sha256=digest.digest())
 
-    for batch in batches:
-        yield batch.append_column("error", pa.array(map(error_of, batch["key"].to_pylist()), pa.string()))
+    for objects in batches:
+        files = objects.drop_columns(["size_bytes", "last_modified"]).to_pylist()
+        read = (block for row, file in enumerate(files) for block in blocks(row, **file))
+        for some in gathered(read, lambda block: len(block.text or "")):
+            yield _as_rows(objects, _Block(*zip(*some)), containing)
+
+
+def _as_rows(objects: pa.RecordBatch, blocks: _Block, containing: Sequence[str]) -> pa.RecordBatch:
+    texts = pa.array(blocks.text, pa.string())
+    split = pc.split_pattern(texts.fill_null(""), "\n")
+    lines, block = split.flatten(), split.value_parent_indices().to_numpy()
+    wanted, is_end = np.ones(len(lines), bool), np.asarray(texts.is_null())[block]
+    for text in containing:
+        wanted &= np.asarray(pc.match_substring(lines, text))
+    kept = np.flatnonzero(wanted | is_end)
+    block = block[kept]
+    row = np.array(blocks.row)[block]
+    return pa.record_batch(
+        {
+            "file_path": objects["key"].take(row),
+            "file_modification_time": objects["last_modified"].take(row),
+            "line": lines.take(pa.array(kept, mask=is_end[kept])),
+            "line_number": (blocks.first_number - split.offsets.to_numpy()[:-1])[block] + kept,
+            "error": pa.array(blocks.error, pa.string()).take(block),
+            "read_bytes": pa.array(blocks.read_bytes, pa.int64()).take(block),
+            "read_sha256": pa.array(blocks.read_sha256, pa.binary()).take(block),
+        }
+    )
+
+
+def _sound_content(system: fs.FileSystem, path: str) -> Callable[[], Iterable[bytes]]:
+    """Read a file to its end, and give a way to its blocks of lines. Only one too large to hold is read again."""
+    for pause in (*_PAUSES_BEFORE_RETRIES, None):
+        try:
+            held, size = [], 0
+            for block in _line_blocks(system, path):
+                if (size := size + len(block)) <= _HELD_BYTES:
+                    held.append(block)
+            return (lambda: held) if size <= _HELD_BYTES else (lambda: _line_blocks(system, path))
+        except OSError as error:
+            if pause is None:
+                raise
+            time.sleep(pause if is_passing(error) else 0)
 
 
-def _read_splits(batches: Batches, root: str) -> Batches:
-    system, base = tasks.locate(root)
+def _line_blocks(system: fs.FileSystem, path: str) -> Iterator[bytes]:
+    """The unpacked content of a file, in blocks of whole lines."""
+    begun = []
+    for block in object_store.read_blocks(system, path):
+        if end := max(block.rfind(b"\n"), block.rfind(b"\r", 0, -1)) + 1:
+            yield b"".join([*begun, block[:end]])
+            begun = []
+        begun.append(block[end:])
+    if last := b"".join(begun):
+        yield last
+
+
+def _digest_of_first(size: int, blocks: Iterable[bytes]) -> bytes | None:
+    digest = hashlib.sha256()
+    for block in blocks:
+        digest.update(block[:size])
+        if (size := size - len(block)) <= 0:
+            return digest.digest()
+    return None
 
-    def blocks(splits: pa.RecordBatch) -> Iterator[tuple[int, str | None, int, str]]:
-        for row, (key, start, end) in enumerate(zip(*(splits[name].to_pylist() for name in ("key", "start", "end")))):
-            try:
-                source = _open(system, joined(base, key), start)
-            except OSError as error:
-                yield row, str(error), 0, ""
-                continue
-            with source:
-                place = 0
-                for text in _whole_lines(source, start, end):
-                    yield row, None, place, text
-                    place += len(text) + 1
-
-    for splits in batches:
-        for some in _gathered(blocks(splits)):
-            rows, errors, places, texts = zip(*some)
-            lines = pc.split_pattern(pa.array(texts), "\n")
-            block = lines.value_parent_indices().to_numpy()
-            error = pa.array(errors, pa.string()).take(block)
-            origin = splits.select(["key", "last_modified", "start"]).take(np.array(rows)[block])
-            place = (places - lines.offsets.to_numpy()[:-1])[block] + np.arange(len(block))
-            line = pc.if_else(error.is_null(), lines.flatten(), None)
-            names = ["file_path", "file_modification_time", "split", "error", "place", "line"]
-            yield pa.record_batch([*origin.columns, error, place, line], names)
+
+def _lines_beyond(known: int, block: bytes) -> bytes:
+    """A block without the lines that lay whole within its first ``known`` bytes, with their line end or without."""
+    start = 0
+    for line in block.splitlines(keepends=True) if known > 0 else ():
+        if start >= known or start + len(line.rstrip(b"\r\n")) > known:
+            break
+        start += len(line)
+    return block[start:]
 
 
 def _read_exactly(batches: Batches, root: str) -> Batches:
     system, base = tasks.locate(root)
 
-    def blocks(objects: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, pa.Array, bytes]]:
+    def blocks(objects: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, pa.Array]]:
         for row, key in enumerate(objects["key"].to_pylist()):
             first = 1
-            for block in _byte_blocks(system, joined(base, key)):
+            for block in _line_blocks(system, joined(base, key)):
                 lines = pa.array(block.splitlines(keepends=True), pa.binary())
-                yield row, first + np.arange(len(lines)), lines, block
+                yield row, first + np.arange(len(lines)), lines
                 first += len(lines)
 
     for objects in batches:
-        for some in _gathered(blocks(objects)):
-            rows, numbers, lines, _ = zip(*some)
+        for some in gathered(blocks(objects), lambda block: block[-1].nbytes):
+            rows, numbers, lines = zip(*some)
             origin = objects.take(np.repeat(rows, list(map(len, lines))))
             columns = [*origin.columns, np.concatenate(numbers), pa.concat_arrays(lines)]
             yield pa.record_batch(columns, [*origin.column_names, "line_number", "content"])
@@ -191,7 +332,7 @@ def _digest_files(batches: Batches, root: str) -> Batches:
     def measure(key: str) -> tuple[int, str] | tuple[None, None]:
         digest, count = hashlib.sha256(), 0
         try:
-            for block in _byte_blocks(system, joined(base, key)):
+            for block in _line_blocks(system, joined(base, key)):
                 digest.update(block)
                 count += len(block.splitlines())
         except OSError:
@@ -202,62 +343,3 @@ def _digest_files(batches: Batches, root: str) -> Batches:
         counts, digests = zip(*map(measure, objects["key"].to_pylist()))
         columns = [*objects.columns, pa.array(counts, pa.int64()), pa.array(digests, pa.string())]
         yield pa.record_batch(columns, [*objects.column_names, "line_count", "content_sha256"])
-
-
-def _byte_blocks(system: fs.FileSystem, path: str) -> Iterator[bytes]:
-    """The unchanged content of a file, in blocks of whole lines."""
-    with _open(system, path, 0) as source:
-        while block := source.read(_BLOCK_BYTES) + _rest_of_line(source):
-            yield block
-
-
-def _gathered(blocks: Iterable[tuple]) -> Iterator[list[tuple]]:
-    """The blocks of many small files together, so that they share the cost of a batch."""
-    held, size = [], 0
-    for block in blocks:
-        held.append(block)
-        size += len(block[-1])
-        if size >= _BLOCK_BYTES:
-            yield held
-            held, size = [], 0
-    if held:
-        yield held
-
-
-def _open(system: fs.FileSystem, path: str, start: int) -> io.BufferedReader:
-    """The content of a file, for the split at ``start``; a compressed file belongs to its first split alone.
-
-    Such a file is first read through, so that one which is cut short gives no line rather than some.
-    """
-    source = system.open_input_file(path)
-    if (compression := compression_of(source.read_at(16, 0))) is None:
-        source.seek(0)
-        return io.BufferedReader(source)
-    source.close()
-    if start:
-        return io.BufferedReader(io.BytesIO())
-    with system.open_input_stream(path, compression) as trial:
-        while trial.read(_BLOCK_BYTES):
-            pass
-    return io.BufferedReader(system.open_input_stream(path, compression))
-
-
-def _whole_lines(source: io.BufferedReader, start: int, end: int | None) -> Iterator[str]:
-    """Blocks of the lines that begin within a split, parted by line feeds and without a final one."""
-    if start:
-        source.seek(start - 1)
-        _rest_of_line(source)
-    left = end - source.tell() if end is not None and source.seekable() else float("inf")
-    while left > 0 and (block := source.read(min(left, _BLOCK_BYTES) - 1) + _rest_of_line(source)):
-        left -= len(block)
-        yield block.replace(b"\r\n", b"\n").replace(b"\r", b"\n").removesuffix(b"\n").decode(errors="replace")
-
-
-def _rest_of_line(source: io.BufferedReader) -> bytes:
-    parts, end = [], None
-    while not end and (ahead := source.peek()):
-        end = _LINE_END.search(ahead)
-        parts.append(source.read(end.end() if end else len(ahead)))
-    if end and end[0] == b"\r" and source.peek().startswith(b"\n"):
-        parts.append(source.read(1))
-    return b"".join(parts)

@@ -2,6 +2,7 @@
 
 import threading
 from collections import defaultdict
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,13 +10,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from footfall import filesystem
-from footfall.sinks.files import appending, report_unreadable_files
-from footfall.sources.object_store import list_objects
-from footfall.sources.text_files import lines_of, with_errors
-from footfall.workspace import scratch_tables
+from footfall.functions.log_lines import DOWNLOAD
+from footfall.primitives.frames import empty_frame
+from footfall.primitives.ranking import with_positions
+from footfall.sinks.files import added_together, finish_adding, read_if_there, report_unreadable_files
+from footfall.sources.object_store import VERSION, VERSION_SCHEMA, list_objects
+from footfall.sources.text_files import LINE_SCHEMA, scan_with_receipts
+from footfall.workspace import Store, scratch_tables
 
-_ARRIVED_FILES = "arrived-files"
-_ARRIVAL_SCHEMA = "key string, size_bytes bigint, last_modified timestamp_ntz"
+# Names under a stream's own folder.
+ARRIVED_ROWS = "arrived-rows"
+TAKEN_FILES = "taken-files"
+
+_TAKEN_SCHEMA = f"{VERSION_SCHEMA}, reading int, read_bytes bigint, read_sha256 binary"
 
 # A stream that was just stopped may still be looking when it is started again.
 _looking: defaultdict[str, threading.Lock] = defaultdict(threading.Lock)
@@ -23,37 +30,93 @@ _looking: defaultdict[str, threading.Lock] = defaultdict(threading.Lock)
 
 @dataclass(frozen=True)
 class LogFolder:
-    """A folder of log files as the source of a stream, which takes each file once, however old or oddly named.
+    """A folder of log files as the source of a stream, which takes each line once, however its file is named.
 
-    Tasks list the folder and append what is new to a table, and it is that table which Spark follows. So no machine
-    has to remember the names of the files. An unreadable file is reported, and tried again at each later look.
+    A file is known by its key, size and time, and counts as taken only once it was read to its end. So one that grows
+    or is overwritten is read again, one that cannot be read is reported and tried at each later look, and no other is
+    opened. With ``max_files_per_batch``, a backlog is worked off in batches of that many files, oldest first.
     """
 
     spark: SparkSession
     folder: str
     max_files_per_batch: int | None = None
 
-    def look(self, state: str) -> None:
-        """Record the files that have arrived since the last look, for the stream that keeps its tables in ``state``."""
-        arrived = f"{state}/{_ARRIVED_FILES}"
-        with _looking[state], scratch_tables(self.spark) as store:
-            new = list_objects(self.spark, self.folder, store=store)
-            if known := filesystem.exists(self.spark, arrived):
-                new = new.join(self.spark.read.schema(_ARRIVAL_SCHEMA).parquet(arrived), "key", "left_anti")
-            tried = store(with_errors(new, self.folder))
-            report_unreadable_files(tried.withColumnRenamed("key", "file_path"), state)
-            readable = tried.where(F.isnull("error")).drop("error")
-            if known and readable.isEmpty():
-                return
-            if self.max_files_per_batch:
-                # Spark takes the parts in the order in which they were written, so one task writes them, oldest first.
-                readable = readable.orderBy("last_modified", "key").coalesce(1)
-            appending(readable.write).option("maxRecordsPerFile", self.max_files_per_batch or 0).parquet(arrived)
-
-    def lines(self, state: str) -> DataFrame:
-        """The stream of ``file_path``, ``file_modification_time`` and ``line`` of the recorded files."""
-        reader = file_stream(self.spark, 1 if self.max_files_per_batch else None).schema(_ARRIVAL_SCHEMA)
-        return lines_of(reader.parquet(f"{state}/{_ARRIVED_FILES}"), self.folder)
+
+@dataclass(frozen=True)
+class Intake:
+    """Takes the files of a folder for the stream that keeps its tables in ``state``.
+
+    What ``extract`` makes of their lines is appended to a table, together with a receipt for each file, and it is that
+    table which Spark follows. A replayed batch therefore sees the same rows whatever has become of the files, and no
+    machine has to remember their names.
+
+    Attributes:
+        every_line: The stream counts lines, not distinct downloads. It gets those of all operations, and no file is
+            split, so that also of a large one that grows only the added lines come again.
+    """
+
+    source: LogFolder
+    state: str
+    extract: Callable[[DataFrame], DataFrame]
+    every_line: bool = False
+
+    def look(self) -> None:
+        """Take the files that are new, have changed or could not be read so far."""
+        spark = self.source.spark
+        with _looking[self.state], scratch_tables(spark) as store:
+            finish_adding(spark, self.state)
+            unreadable = empty_frame(spark, "file_path string, error string")
+            for files in self._portions(store(self._due(store)), store):
+                with scratch_tables(spark) as store_briefly:
+                    if not (failed := self._take(files, store_briefly)).isEmpty():
+                        unreadable = store(unreadable.union(failed))
+            report_unreadable_files(unreadable, self.state)
+
+    def rows(self) -> DataFrame:
+        """The stream of the rows that were extracted from the taken files."""
+        spark, location = self.source.spark, f"{self.state}/{ARRIVED_ROWS}"
+        filesystem.make_folder(spark, location)
+        reader = file_stream(spark, 1 if self.source.max_files_per_batch else None)
+        return reader.schema(self.extract(empty_frame(spark, LINE_SCHEMA)).schema).parquet(location)
+
+    def receipts(self) -> DataFrame:
+        """A row for each successful ``reading`` of a ``key``, numbered from 1, with the size and time listed then."""
+        return read_if_there(self.source.spark, f"{self.state}/{TAKEN_FILES}", _TAKEN_SCHEMA)
+
+    def _due(self, store: Store) -> DataFrame:
+        """The listed files that differ from their latest receipt, with what that says was read."""
+        latest = self.receipts().groupBy("key").agg(F.max_by(F.struct("*"), "reading").alias("taken"))
+        listed = list_objects(self.source.spark, self.source.folder, store=store).join(latest, "key", "left")
+        unchanged = F.expr("taken.size_bytes = size_bytes AND taken.last_modified <=> last_modified")
+        reading = (F.zeroifnull("taken.reading") + 1).alias("reading")
+        due = listed.where(~unchanged.eqNullSafe(True))
+        return due.select(*VERSION, reading, "taken.read_bytes", "taken.read_sha256")
+
+    def _portions(self, due: DataFrame, store: Store) -> Iterator[DataFrame]:
+        count, most = due.count(), self.source.max_files_per_batch
+        if most and count > most:
+            placed = store(with_positions(due, [F.col("last_modified"), F.col("key")], weight="reading"))
+            for first in range(1, count + 1, most):
+                yield placed.where(F.col("position").between(first, first + most - 1)).select(*due.columns)
+        elif count:
+            yield due
+
+    def _take(self, files: DataFrame, store: Store) -> DataFrame:
+        """Add the rows and receipts of those files that can be read, and return the errors of the others."""
+        containing = () if self.every_line else (DOWNLOAD,)
+        read = scan_with_receipts(files.drop("reading"), self.source.folder, containing, store, not self.every_line)
+        ends = read.where(F.isnull("line"))
+        tried = files.select(*VERSION, "reading").join(ends, F.col("key") == F.col("file_path"), "left")
+        receipts = tried.where(F.isnull("error")).select(*files.columns)
+        if not receipts.isEmpty():
+            rows = self.extract(read.select("file_path", "file_modification_time", "line").dropna(subset="line"))
+            if self.source.max_files_per_batch:
+                # Spark cuts its batches by the files of this table, so a portion is written as one.
+                rows = rows.repartition(1)
+            with added_together(self.source.spark, self.state) as folder:
+                rows.write.parquet(f"{folder}/{ARRIVED_ROWS}")
+                receipts.hint("rebalance").write.parquet(f"{folder}/{TAKEN_FILES}")
+        return ends.select("file_path", "error").dropna()
 
 
 def file_stream(spark: SparkSession, max_files_per_batch: int | None = None) -> DataStreamReader:

@@ -19,7 +19,7 @@ from footfall.operators.requests import REQUEST_SCHEMA
 from footfall.primitives.hours import Hours, hour_number
 from footfall.settings import DEFAULTS, Settings
 from footfall.sinks.tables import DailyTable, UpsertTable
-from footfall.streaming.arrivals import LogFolder
+from footfall.streaming.arrivals import Intake, LogFolder
 from footfall.workspace import cached
 
 logger = logging.getLogger(__name__)
@@ -31,6 +31,7 @@ class StreamJob(ABC):
 
     name: ClassVar[str]
     output_mode: ClassVar[str] = "append"
+    counts_lines: ClassVar[bool] = False
 
     spark: SparkSession
     output: str
@@ -39,7 +40,11 @@ class StreamJob(ABC):
 
     @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """Reduce the arriving rows to what :meth:`update` needs."""
+        """Reduce the arriving rows to what the job needs, each by itself."""
+
+    def aggregate(self, stream: DataFrame) -> DataFrame:
+        """Apply the steps that keep streaming state, if there are any, to the prepared rows."""
+        return stream
 
     @abstractmethod
     def update(self, batch: DataFrame, batch_id: int) -> None:
@@ -56,16 +61,16 @@ class StreamJob(ABC):
         """Process what has arrived and stop or, with an ``interval``, keep looking for more."""
         self.set_up()
         if not isinstance(source, LogFolder):
-            return self._start(source, interval)
-        state = f"{self.output}/{self.name}"
-        source.look(state)
-        query = self._start(source.lines(state), interval)
+            return self._start(self.prepare(source), interval)
+        intake = self.intake(source)
+        intake.look()
+        query = self._start(intake.rows(), interval)
 
         def keep_looking() -> None:
             time.sleep(interval / SECOND)
             while query.isActive:
                 try:
-                    source.look(state)
+                    intake.look()
                 except Exception:
                     logger.exception("Could not look for new files in %s; trying again", source.folder)
                 time.sleep(interval / SECOND)
@@ -74,6 +79,10 @@ class StreamJob(ABC):
             threading.Thread(target=keep_looking, name=f"{self.name}-arrivals", daemon=True).start()
         return query
 
+    def intake(self, source: LogFolder) -> Intake:
+        """What takes the files of a folder for this job, and knows which it has taken."""
+        return Intake(source, f"{self.output}/{self.name}", self.prepare, self.counts_lines)
+
     def _start(self, stream: DataFrame, interval: timedelta | None) -> StreamingQuery:
         def process(batch: DataFrame, batch_id: int) -> None:
             with cached(batch):
@@ -81,7 +90,7 @@ class StreamJob(ABC):
 
         trigger = {"availableNow": True} if interval is None else {"processingTime": f"{interval // SECOND} seconds"}
         return (
-            self.prepare(stream)
+            self.aggregate(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", self.location("checkpoint"))
             .trigger(**trigger)

@@ -103,6 +103,7 @@ class RejectSummary(StreamJob):
     """
 
     name = "reject-summary"
+    counts_lines = True
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         classified = classify_lines(stream, self.settings.asset_filter).drop(*REQUEST_COLUMNS)

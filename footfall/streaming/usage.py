@@ -103,7 +103,10 @@ class AssetStatus(StreamJob):
     output_mode = "update"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return asset_status(accepted_lines(stream, self.settings.asset_filter))
+        return accepted_lines(stream, self.settings.asset_filter).select(*REQUEST_COLUMNS)
+
+    def aggregate(self, stream: DataFrame) -> DataFrame:
+        return asset_status(stream)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         self._status.upsert(batch, batch_id)
@@ -134,9 +137,11 @@ class HourlyTraffic(StreamJob):
     lateness: timedelta = DAY
 
     def prepare(self, stream: DataFrame) -> DataFrame:
+        return accepted_lines(stream, self.settings.asset_filter).select(*REQUEST_COLUMNS)
+
+    def aggregate(self, stream: DataFrame) -> DataFrame:
         return (
-            accepted_lines(stream, self.settings.asset_filter)
-            .select("request_type", "asset", "status_code", to_instant(F.col("ts")).alias("instant"))
+            stream.select("request_type", "asset", "status_code", to_instant(F.col("ts")).alias("instant"))
             .withWatermark("instant", f"{self.lateness // SECOND} seconds")
             .dropDuplicates()
             .groupBy(F.window("instant", "1 hour"))

@@ -6,7 +6,9 @@ import hypothesis
 import pytest
 
 from footfall.session import local_session
+from footfall.sources import json_history, text_files
 from tests import made_up
+from tests.faults import Reads
 
 hypothesis.settings.register_profile("repeatable", deadline=None, derandomize=True, suppress_health_check=["too_slow"])
 hypothesis.settings.load_profile("repeatable")
@@ -66,6 +68,15 @@ def on_every_folder(sample_dir, awkward_dir, empty_dir):
     return run
 
 
+@pytest.fixture
+def reads(monkeypatch, tmp_path_factory):
+    """Watch which logs and histories the tasks open, and let some fail."""
+    watched = Reads(made_up.write_file(tmp_path_factory.mktemp("reads") / "opened"))
+    for reader in (text_files, json_history):
+        monkeypatch.setattr(reader, "map_batches", watched.map_batches)
+    return watched
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""

@@ -30,7 +30,7 @@ def test_moving_in_with_a_json_history_and_out_again(footfall, tmp_path):
     write_file(tmp_path / "old.json", json.dumps([old], indent=2))
     footfall("import-history --files ~/old.json --output ~/out")
     footfall("retire-history --output ~/out --before 2025-01-01")
-    printed = footfall("report --logs ~/logs --inventory ~/asset_listing.parquet --output ~/out --document")
+    printed = footfall("report --logs ~/logs --inventory ~/asset_listing.parquet --output ~/out --documents")
     assert json.loads(printed)["stored_requests"] == 3
     document = json.loads((tmp_path / "out/successful-asset-requests.json").read_text())
     assert document == {"id": "total", "assetAccessCount": {"a.js": 2, "b.css": 0}}

@@ -3,7 +3,8 @@ from datetime import date
 import pytest
 
 from footfall.jobs import history
-from footfall.sources.text_files import read_whole_files
+from footfall.operators.requests import failed_requests
+from footfall.sources.json_history import read_arrays
 from tests.comparing import rows_of
 from tests.made_up import START, at, frame, requests_frame
 
@@ -83,10 +84,48 @@ def test_a_late_request_for_an_archived_day_counts_once_and_a_repeat_never(spark
     assert stored.size() == 9
 
 
+def test_each_file_is_counted_once_even_if_a_stop_let_only_some_counts_in(spark, stored, tmp_path):
+    for portion in (OLD, NEW[:1], NEW[1:]):
+        stored.merge(requests_frame(spark, portion))
+        earlier = set(tmp_path.rglob("file-counts/*.parquet"))
+        stored.store_counts()
+    for part in set(tmp_path.rglob("file-counts/*.parquet")) - earlier:
+        part.rename(part.with_name(f"_uncommitted-{part.name}"))
+    assert stored.size() == 6
+    assert stored.store_counts().groupBy().sum("request_count").first()[0] == 6
+    settled = files_in(tmp_path)
+    assert stored.store_counts().count() == 5 and files_in(tmp_path) == settled
+
+
+def many_requests(spark, count, days):
+    columns = "'GET' request_type", "sha2(string(id), 256) asset", "if(id % 100 = 0, 404, 200) status_code"
+    return spark.range(count).selectExpr(*columns, f"timestampadd(day, id % {days}, timestamp_ntz'{START}') ts")
+
+
+def test_retiring_writes_in_proportion_to_the_days_retired(spark, stored, tmp_path):
+    stored.merge(many_requests(spark, 40_000, days=20))
+    before = files_in(tmp_path)
+    stored.retire(before=at(days=1).date())
+    after = files_in(tmp_path)
+    assert before.items() <= after.items()
+    assert sum(map(len, after.values())) < 1.1 * sum(map(len, before.values()))
+    assert (stored.size(), stored.read().count()) == (40_000, 38_000)
+    assert [folder.rpartition("=")[2] for folder in stored.expirable()] == ["2025-03-30"]
+    assert not any("2025-03-30" in file for file in stored.read().inputFiles())
+
+
+def test_a_scan_for_failures_skips_the_pages_of_successes(spark, stored):
+    stored.merge(many_requests(spark, 300_000, days=1))
+    failures = failed_requests(stored.read())
+    assert len(failures.collect()) == 3000
+    scan = failures._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 20_000 * len(failures.inputFiles()) < 100_000
+
+
 def test_an_export_can_be_imported_again(spark, tmp_path):
     rows = [*NEW, ("", ' "\\\t🙂 ', START, -1)]
     folder = history.export_history(requests_frame(spark, [*rows, *rows, INCOMPLETE]), str(tmp_path / "one"))
-    imported = history.import_history(read_whole_files(spark, folder), str(tmp_path / "two"))
+    imported = history.import_history(read_arrays(spark, folder), str(tmp_path / "two"))
     assert rows_of(imported.read()) == sorted(rows)
 
 

@@ -61,10 +61,20 @@ def test_every_byte_survives_and_every_line_is_read_once(spark, archive, logs, d
         for name, (content, count) in (contents | {"packed": (b"inside\n", 1)}).items()
     ]
     recent = ("recent", APRIL, "log_folder", 1, hashlib.sha256(b"new\n").hexdigest())
-    assert rows_of(archive.audit(logs)) == sorted([*archived, recent, ("cut", MARCH, "log_folder", None, None)])
+    expected = sorted([*archived, recent, ("cut", MARCH, "log_folder", None, None)])
+    assert rows_of(archive.audit(logs)) == [(*file, True) for file in expected]
     assert rows_of(archive.scan_with(logs)) == rows_of(text_files.scan_lines(spark, logs))
 
 
+def test_the_audit_tells_whether_an_archived_file_is_still_in_the_log_folder(archive, logs, deliver):
+    for name in ("kept", "expired"):
+        deliver(name, b"line\n", MARCH)
+    archive.add(logs, before=APRIL)
+    os.remove(f"{logs}/expired")
+    found = archive.audit(logs).select("file_path", "location", "in_log_folder")
+    assert rows_of(found) == [("expired", "archive", False), ("kept", "archive", True)]
+
+
 def test_later_runs_add_only_new_files_and_new_versions(archive, logs, deliver):
     deliver("kept", b"same\n", MARCH)
     deliver("replaced", b"first\n", MARCH)

@@ -9,7 +9,7 @@ from footfall.operators.requests import REQUEST_SCHEMA
 from footfall.operators.usage import highest_first
 from footfall.primitives.hours import Hours
 from footfall.sinks import request_json, usage_json
-from footfall.sinks.tables import DailyTable, FileSums, SnapshotTable, UpsertTable
+from footfall.sinks.tables import DailyTable, SnapshotTable, UpsertTable
 from tests.comparing import rows_of
 from tests.made_up import START, at, frame, requests_frame, write_parquet
 
@@ -44,17 +44,6 @@ def test_the_files_of_a_day_are_sorted_by_hour(spark, tmp_path):
     assert hours == sorted(hours)
 
 
-def test_sums_read_each_file_once_and_survive_compaction(spark, tmp_path):
-    seen, table = [], f"{tmp_path}/the rows"
-    sums = FileSums(spark, f"{tmp_path}/sums", COUNTS, "n", lambda rows: seen.extend(rows_of(rows)) or rows, 2)
-    for number in range(1, 6):
-        frame(spark, COUNTS, [("all", number)]).coalesce(1).write.mode("append").parquet(table)
-        for _ in range(2 if number < 5 else 0):
-            sums.update(spark.read.parquet(table))
-    assert rows_of(sums.read(spark.read.parquet(table))) == [("all", 4), ("all", 5), ("all", 6)]
-    assert seen == [("all", number) for number in range(1, 6)]
-
-
 def test_task_output_of_a_killed_append_is_not_committed_by_the_next(spark, tmp_path):
     row = ("GET", "a", START, 200)
     leftover = tmp_path / "_temporary/0/task_202501010000_0001_m_000000/date=2025-03-30/part-00000-old.parquet"
@@ -119,7 +108,7 @@ def test_a_stop_leaves_the_earlier_document_whole(spark, tmp_path):
     path = tmp_path / "total.json"
     path.write_text('{"id": "earlier", "assetAccessCount": {\n  "a":1\n}}\n')
     with pytest.raises(Exception, match="lost-part"):
-        filesystem.concatenate(spark, str(path), "{", [f"{tmp_path}/lost-part"], "}")
+        filesystem.concatenate(spark, str(path), [str(path), f"{tmp_path}/lost-part"])
     assert rows_of(usage_json.read_usage_document(spark, str(path))) == [("earlier", "a", 1, 1)]
 
 

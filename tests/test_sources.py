@@ -2,10 +2,10 @@
 
 import bz2
 import gzip
-import io
 import json
 import os
 from datetime import UTC, datetime
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -71,22 +71,22 @@ def test_a_missing_log_folder_is_an_error(spark, tmp_path):
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
-def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, line_end):
+def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, configure, line_end):
+    configure({"spark.sql.files.maxPartitionBytes": "997"})
     delivered = START.replace(tzinfo=UTC).timestamp()
     os.utime(write_file(tmp_path / "log", *map(str, range(1, 3001)), line_end=line_end), (delivered, delivered))
     expected = [("log", START, number, str(number)) for number in range(1, 3001)]
     assert rows_of(text_files.read_numbered_lines(spark, str(tmp_path), split_bytes=997)) == expected
+    assert rows_of(text_files.read_numbered_lines(spark, str(tmp_path))) == expected
 
 
 @given(st.text("aé\r\n", max_size=40), st.integers(1, 9))
-def test_each_line_belongs_to_exactly_one_split(content, size):
+def test_each_line_belongs_to_exactly_one_block(content, size):
     data = content.encode()
-    blocks = [
-        block
-        for start in range(0, len(data), size)
-        for block in text_files._whole_lines(io.BufferedReader(io.BytesIO(data), 2), start, start + size)
-    ]
-    assert [line for block in blocks for line in block.split("\n")] == content.splitlines()
+    read = [data[at : at + size] for at in range(0, len(data), size)]
+    with patch.object(object_store, "read_blocks", return_value=read):
+        blocks = list(text_files._line_blocks(None, ""))
+    assert [line for block in blocks for line in block.splitlines(keepends=True)] == data.splitlines(keepends=True)
 
 
 def test_a_listing_has_every_object(spark, tmp_path):
@@ -106,6 +106,15 @@ def test_a_source_tree_is_read_without_its_git_folders(spark, tmp_path):
     ]
 
 
+def test_the_files_of_other_owners_are_never_opened(spark, tmp_path):
+    write_file(tmp_path / "us/web/page", "ours")
+    write_file(tmp_path / "them/web/page").with_name("trap").symlink_to("nowhere")
+    with pytest.raises(Exception, match="trap"):
+        object_store.read_source_tree(spark, str(tmp_path)).collect()
+    assert rows_of(object_store.read_source_tree(spark, str(tmp_path), "us")) == [("us", "web", "page", "ours\n")]
+    assert object_store.read_source_tree(spark, str(tmp_path), "nobody").isEmpty()
+
+
 def test_only_named_files_within_the_store_are_fetched(spark, tmp_path):
     for key in ("store/a/wanted", "store/a/other", "outside"):
         write_file(tmp_path / key, "1", "2\u2028", line_end="\r\n")
