@@ -127,11 +127,12 @@ FROM counted WHERE etag IS NOT NULL AND size_bytes > 0 QUALIFY copy_count > 1
 
 
 def other_environment_usage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The assets that the report calls unused although the logs show uses of them in another deployment's folder."""
+    """The assets that the report calls unused although logs or history show uses in another deployment's folder."""
     data = Inputs(spark, data_dir, settings)
     filters = {text for (text,) in data.table("deployments").select("asset_filter").distinct().collect()}
     environments = [text for text in filters - {settings.asset_filter} if text.endswith("/")]
-    everywhere = distinct_requests(accepted_lines(data.table("access_logs"), asset_filter=""))
+    logged = accepted_lines(data.table("access_logs"), asset_filter="")
+    everywhere = distinct_requests(logged, data.table("request_history"))
     return cleanup.other_environment_usage(everywhere, unused_assets(data.all_uses(), data.inventory()), environments)
 
 
@@ -140,7 +141,7 @@ elsewhere AS (
   SELECT ts, (SELECT max(asset_filter) FROM deployments
               WHERE starts_with(asset, asset_filter) AND ends_with(asset_filter, '/') AND asset_filter <> 'cidev/')
            AS environment, asset
-  FROM served_anywhere)
+  FROM (FROM served_anywhere UNION FROM stored_requests WHERE status_code < 400))
 SELECT * FROM (
   SELECT {DECODED_PATH_SQL} AS asset, environment, count(*) AS use_count, max(ts) AS last_use
   FROM (SELECT ts, environment, split_part(asset[length(environment) + 1:], '?', 1) AS path FROM elsewhere)

@@ -347,3 +347,13 @@ def test_frequent_asset_bundles(answer):
     lines = baskets(*["abc"] * 6, "ab", *["de"] * 5, *["z"] * 1188)
     expected = [(["a", "b"], 7), (["a", "b", "c"], 6), (["a", "c"], 6), (["b", "c"], 6)]
     assert answer(access_logs=logged(*lines)) == expected
+
+
+def test_other_environment_usage(answer):
+    history = [("GET", "cidev/used", START, 200), ("GET", "live/old", START, 200), ("GET", "live/both", START, 200)]
+    assert answer(
+        access_logs=[("log", START, 1, log_line("live/both"))],
+        request_history=[*history, ("GET", "live/dead", START, 404)],
+        asset_listing=[(asset, 1, START, None) for asset in ("used", "old", "both", "dead")],
+        deployments=[("live", "live/", "")],
+    ) == [("both", "live/", 1, START), ("old", "live/", 1, START)]
