@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.jobs.source_scan import scan_sources
 from footfall.operators import references
+from footfall.operators.page_expansion import page_scripts
 from footfall.operators.resolution import resolve_script_addresses
 from footfall.plans.inputs import WITH_INPUTS, Inputs
 from footfall.settings import DEFAULTS, Settings
@@ -80,13 +81,17 @@ FROM script_lines GROUP BY name
 
 
 def dynamic_reference_resolution(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Every script address with its variables filled in from templates and settings, matched to the inventory."""
+    """Each page's script addresses as it is rendered, filled in from templates and settings, and whether they exist."""
     data = Inputs(spark, data_dir, settings)
-    return resolve_script_addresses(data.source_files(), data.inventory(), settings)
+    return page_scripts(_current_files(data), data.inventory(), settings.asset_host)
 
 
 def template_reference_resolution(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Every page's script addresses, resolved and matched, once the later fetch of templates is laid over the first."""
+    """The same by source line, for engines that scope variables by file, with the closest asset to each missing one."""
     data = Inputs(spark, data_dir, settings)
-    later = references.owned_files(data.table("template_files"), settings.repository_owner)
-    return resolve_script_addresses(references.updated_files(data.source_files(), later), data.inventory(), settings)
+    return resolve_script_addresses(_current_files(data), data.inventory(), settings)
+
+
+def _current_files(data: Inputs) -> DataFrame:
+    later = references.owned_files(data.table("template_files"), data.settings.repository_owner)
+    return references.updated_files(data.source_files(), later)

@@ -3,6 +3,7 @@
 from footfall import Settings
 from footfall.operators.resolution import resolve_script_addresses
 from footfall.plans import references
+from footfall.plans.inputs import Inputs
 from tests.comparing import rows_of
 from tests.made_up import assets_frame, frame, write_tables
 
@@ -111,7 +112,11 @@ def test_it_agrees_with_the_plain_scan_and_finds_more(spark, sample_dir):
     def assets(query):
         return set(rows_of(query(spark, sample_dir).select("repository", "filepath", "occurrence", "asset").dropna()))
 
-    assert assets(references.dynamic_reference_resolution) > assets(references.script_tag_scan)
+    def resolved(spark, folder):
+        data = Inputs(spark, folder)
+        return resolve_script_addresses(data.source_files(), data.inventory(), data.settings)
+
+    assert assets(resolved) > assets(references.script_tag_scan)
 
 
 def test_a_later_fetch_replaces_and_adds_files(spark, tmp_path):
