@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.operators import trends
+from footfall.operators import caching, trends
 from footfall.plans.inputs import WITH_INPUTS, Inputs
 from footfall.settings import DEFAULTS, Settings
 
@@ -124,3 +124,23 @@ JOIN (SELECT site, median(use_count) AS median_count, mad(use_count::DOUBLE) AS
       FROM daily GROUP BY site HAVING count(*) >= 14) USING (site)
 WHERE use_count - median_count > 6 * greatest(median_deviation, 1)
 """
+
+
+def cache_size_replay(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """How many of each day's uses, logged or stored, a cache of 1, 2, 4, ... assets would have kept off the store."""
+    return caching.cache_hits(Inputs(spark, data_dir, settings).all_uses())
+
+
+CACHE_SIZE_REPLAY_SQL = f"""{WITH_INPUTS},
+placed AS MATERIALIZED (
+  SELECT *, coalesce(lag(place) OVER (PARTITION BY asset ORDER BY place), 0) AS previous
+  FROM (SELECT ts::DATE AS day, asset, row_number() OVER (ORDER BY ts, asset) AS place FROM all_uses)),
+repeats AS (
+  SELECT a.place, count(*) AS repeated FROM placed a JOIN placed b ON b.place < a.place AND b.previous > a.previous
+  WHERE a.previous > 0 GROUP BY ALL),
+capacities AS (
+  SELECT 1::BIGINT << range AS capacity FROM range(62) WHERE capacity < 2 * (SELECT count(DISTINCT asset) FROM placed))
+SELECT capacity, day, count(*) AS use_count,
+       count(*) FILTER (previous > 0 AND place - previous - 1 - coalesce(repeated, 0) < capacity) AS hit_count
+FROM placed LEFT JOIN repeats USING (place), capacities GROUP BY ALL
+"""
