@@ -51,7 +51,8 @@ def repair_conversations(turns: DataFrame, costs: Costs = Costs(), part_bytes: i
         Keep, Rerole, Delete and Insert; and the repaired ``messages``, in which an inserted one has no turn.
     """
     ship_library(turns.sparkSession)
-    rows = turns.dropna(subset="conv_id").select("conv_id", F.col("turn").cast("long"), whole_text("role"), whole_text())
+    rows = turns.select("conv_id", F.col("turn").cast("long"), whole_text("role"), whole_text())
+    rows = rows.dropna(subset="conv_id")
     sizes = rows.groupBy("conv_id").agg(F.sum(_row_bytes()).alias("size"))
     large = materialize(sizes.where(F.col("size") > part_bytes))
     if large.isEmpty():
@@ -108,7 +109,8 @@ def _in_parts(rows: DataFrame, costs: Costs, part_bytes: int) -> DataFrame:
     placed = with_positions(rows.withColumn("size", _row_bytes()), order, weight="size")
     part = F.floor((F.col("running_weight") - 1) / part_bytes)
     placed = materialize(placed.select(*order, "position", part.alias("part")))
-    firsts = placed.groupBy("conv_id", "role", F.sha2("text", 256)).agg(F.min("position").alias("first")).select("first")
+    alike = placed.groupBy("conv_id", "role", F.sha2("text", 256))
+    firsts = alike.agg(F.min("position").alias("first")).select("first")
     marked = placed.join(firsts, F.col("position") == F.col("first"), "left").withColumn("seen", F.isnull("first"))
     parts = materialize(_gathered(marked))
 

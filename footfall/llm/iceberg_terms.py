@@ -65,7 +65,7 @@ def _width(level: int) -> int:
 
 
 def _sifted(tallies: DataFrame, prefix: Column, survivors: DataFrame) -> DataFrame:
-    """The tallies whose prefix has survived, by a bitmap of hashes whose size is fixed, so that no prefix is a join key.
+    """The tallies whose prefix has survived, by a fixed-size bitmap of hashes, so that no prefix is a join key.
 
     A discarded prefix may slip through on another's bit. What extends it is then counted whole and falls short again.
     """

@@ -1,10 +1,10 @@
 """The cheapest edits that make the roles of a conversation alternate, by a dynamic programme over runs.
 
 A row is one symbol: ``s``, ``u``, ``a`` or ``o`` for a system, user, assistant or other role, in upper case if its text
-is cut short, and ``-`` if it must go. ``$`` ends the conversation. Each symbol is a min-plus matrix over the four states
-of ``(s?(ua)+)?``, so a run of n equal symbols is crossed with the log n cached powers that add up to n.
+is cut short, and ``-`` if it must go. ``$`` ends the conversation. Each symbol is a min-plus matrix over the four
+states of ``(s?(ua)+)?``, so a run of n equal symbols is crossed with the log n cached powers that add up to n.
 
-Edits are spelt ``K`` (keep), ``D`` (delete), ``u`` and ``a`` (give that role), and ``U`` and ``A`` (insert such a turn).
+Edits are spelt ``K`` (keep), ``D`` (delete), ``u`` and ``a`` (give that role), ``U`` and ``A`` (insert such a turn).
 """
 
 import re
@@ -64,7 +64,7 @@ def cheapest_edits(costs: Costs, symbols: str, entry: int = START, leave: int =
 
 
 def crossings(costs: Costs, symbols: str) -> Crossings:
-    """For each state in which a part may be entered, the states it can be left in and their costs, least audit first."""
+    """For each state in which a part may be entered, those it can be left in and their costs, least audit first."""
 
     def ways(entry: int) -> list[tuple[int, int]]:
         found = ((leave, *cheapest_edits(costs, symbols, entry, leave)) for leave in STATES)

@@ -48,7 +48,8 @@ def brute_force(turns, costs=Costs()):
     numbers, rows, faults = {turn for known, turn, *_ in turns if known}, [row[2:] for row in turns], []
     for at, (_, text) in enumerate(rows):
         visible = re.findall(r"[^\x20\x09-\x0D]", text)
-        found = {"blank": not visible, "duplicate": rows[at] in rows[:at], "truncated": visible and visible[-1] not in ".!?"}
+        cut_short = visible and visible[-1] not in ".!?"
+        found = {"blank": not visible, "duplicate": rows[at] in rows[:at], "truncated": cut_short}
         faults.append(next((name for name, holds in found.items() if holds), None))
     gaps, counts = max(numbers) - min(numbers) + 1 - len(numbers) if numbers else 0, Counter(faults)
     illegal = sum(first[:1] + second[:1] not in ("su", "ua", "au") for (first, _), (second, _) in pairwise(rows))
@@ -65,7 +66,8 @@ def made_up_turns(conversations):
     for conv_id in range(conversations):
         for turn in range(draw.randint(1, 9)):
             text = draw.choice(odd_texts) if draw.random() < 0.4 else f"Sentence {draw.random()}."
-            rows += [(conv_id, draw.choice([turn, turn, 2 * turn, None]), draw.choice(roles), text)] * draw.choice([1] * 9 + [2])
+            row = conv_id, draw.choice([turn, turn, 2 * turn, None]), draw.choice(roles), text
+            rows += [row] * draw.choice([1] * 9 + [2])
     return rows
 
 
@@ -83,7 +85,7 @@ def summaries(repaired):
 SYMBOLS = st.lists(st.tuples(st.sampled_from("suaoSUAO-"), st.integers(1, 4)), max_size=4).map(
     lambda runs: "".join(symbol * length for symbol, length in runs)
 )
-COSTS = st.one_of(st.just(Costs()), st.builds(Costs, st.integers(0, 4), st.integers(0, 4), st.integers(1, 3), st.integers(0, 3)))
+COSTS = st.just(Costs()) | st.builds(Costs, st.integers(0, 4), st.integers(0, 4), st.integers(1, 3), st.integers(0, 3))
 
 
 @settings(max_examples=300)
@@ -150,7 +152,8 @@ def test_sample_conversations_match_brute_force(spark, sample_dir, sample_rows):
 def test_without_turns_only_expected_conversations_have_a_row(spark):
     repaired = repair_conversations(spark.createDataFrame([], COLUMNS))
     assert repaired.collect() == []
-    assert repair_summary(repaired, spark.createDataFrame([(4,), (4,)], "conv_id long")).collect() == [(4, *brute_force([]))]
+    expected = spark.createDataFrame([(4,), (4,)], "conv_id long")
+    assert repair_summary(repaired, expected).collect() == [(4, *brute_force([]))]
 
 
 def test_free_insertions_are_refused():

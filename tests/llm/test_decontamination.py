@@ -114,7 +114,8 @@ def test_reworded_items_are_those_that_a_plain_subsequence_search_finds(spark):
 
 def test_a_question_is_a_leak_without_its_long_answer(spark):
     question, answer = prose.text(25, "question"), prose.text(30, "answer")
-    documents = prose.documents(spark, [(1, f"{prose.text(70, 1)} {question} {prose.text(70, 2)}"), (2, prose.text(70, 1))])
+    around = prose.text(70, "around")
+    documents = prose.documents(spark, [(1, f"{around} {question} {around}"), (2, around)])
     assert leak_pairs(flag_leaks(documents, benchmark(spark, [(9, question, answer)]))) == {(1, 9)}
 
 

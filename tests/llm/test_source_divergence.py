@@ -38,7 +38,8 @@ def brute_force(rows, min_documents=3, top_terms=200):
         for source, p in by_source.items():
             others = ((name, q) for name, q in by_source.items() if name != source)
             pairs = [(name, sum((p[term] - q[term]) ** 2 // q[term] for term in kept)) for name, q in others]
-            marks = [(term, (p[term] - q) ** 2 // q) for term, q in overall.items() if sources[source][term] and p[term] > q]
+            used = ((term, q) for term, q in overall.items() if sources[source][term])
+            marks = [(term, (p[term] - q) ** 2 // q) for term, q in used if p[term] > q]
             yield from ((lang, source, "pair", *item) for item in ranked(pairs))
             yield from ((lang, source, "term", *item) for item in ranked(marks)[:top_terms])
 
@@ -47,12 +48,13 @@ def made_up_rows():
     draw, long_term = random.Random(0), "長" * 40_000
     vocabulary = ["".join(draw.choices("abÉé😀ｚ", k=draw.choice([1, 3, 4, 5, 8, 9, 16, 33]))) for _ in range(150)]
     rows = [
-        (draw.choice(" ,7\n").join(draw.choices(vocabulary, k=draw.randint(0, 12))), lang, f"source {draw.randrange(9)}")
+        (draw.choice(" ,7\n").join(draw.choices(vocabulary, k=draw.randint(0, 12))), lang, f"s{draw.randrange(9)}")
         for lang in draw.choices(["en", "en", "fr", None, ""], k=300)
     ]
     rows += [(None, "en", "silent"), ("", "en", None), ("Same SAME", "de", "a"), ("Same SAME", "de", "a")]
     rows += [("same", "de", "b"), ("rare rare rare", "xx", "a"), ("12", "xx", "b"), (None, "alone", "a")]
-    return [*rows, *[(long_term, "zh", "a")] * 2, (f"{long_term} {long_term}a", "zh", "b"), ("a b " * 200_000, "en", "")]
+    rows += [(long_term, "zh", "a"), (long_term, "zh", "a"), (f"{long_term} {long_term}a", "zh", "b")]
+    return [*rows, ("a b " * 200_000, "en", "")]
 
 
 def test_odd_rows_match_brute_force(spark):
