@@ -14,27 +14,42 @@ _CELLS_AT_ONCE = 1 << 16
 _FAR = 1 << 29
 
 
+def allowed_edits(longer_lengths: np.ndarray, similarity: float) -> np.ndarray:
+    """The most edits at which pairs of these lengths still reach ``similarity``."""
+    return np.floor(longer_lengths * (1 - similarity) + 1e-9).astype(np.int64)
+
+
 def are_similar(pairs: Sequence[Pair], similarity: float) -> np.ndarray:
     """For each pair, whether ``1 - edit distance / longer length`` reaches ``similarity``.
 
-    Alignments start in a narrow band around the diagonal, which settles most true pairs. The band is widened for the
-    others until it holds every alignment that is cheap enough, so the answer is exact.
+    What both begin or end with is left out. Alignments start in a narrow band around the diagonal, which settles most
+    true pairs. The band is widened for the others until it holds every alignment that is cheap enough, so the answer
+    is exact.
     """
-    pairs = [sorted(pair, key=len) for pair in pairs]
+    allowed = allowed_edits(np.array([max(map(len, pair)) for pair in pairs]), similarity)
+    pairs = [_without_common_ends(*sorted(pair, key=len)) for pair in pairs]
     shorter, longer = (np.array([len(pair[side]) for pair in pairs], np.int64) for side in (0, 1))
-    allowed = np.floor(longer * (1 - similarity) + 1e-9).astype(np.int64)
     # An alignment that strays a diagonal further needs one more insertion and one more deletion.
     needed_slack = (allowed - (longer - shorter)) // 2
     similar = np.zeros(len(pairs), bool)
     unsettled, slack = np.flatnonzero(needed_slack >= 0), _FIRST_SLACK
     while len(unsettled):
         similar[unsettled] = banded_distances([pairs[index] for index in unsettled], slack) <= allowed[unsettled]
-        failed = unsettled[~similar[unsettled] & (needed_slack[unsettled] > slack)]
-        common = np.array([_common_words(*pairs[index]) for index in failed], np.int64)
-        unsettled, slack = failed[longer[failed] - common <= allowed[failed]], slack * 4
+        unsettled = unsettled[~similar[unsettled] & (needed_slack[unsettled] > slack)]
+        if slack == _FIRST_SLACK:
+            common = np.array([_common_words(*pairs[index]) for index in unsettled], np.int64)
+            unsettled = unsettled[longer[unsettled] - common <= allowed[unsettled]]
+        slack = min(slack * 4, needed_slack[unsettled].max(initial=0))
     return similar
 
 
+def _without_common_ends(shorter: np.ndarray, longer: np.ndarray) -> Pair:
+    for _ in range(2):
+        same = (shorter != longer[: len(shorter)]).tobytes().find(1) % (len(shorter) + 1)
+        shorter, longer = shorter[same:][::-1], longer[same:][::-1]
+    return shorter, longer
+
+
 def _common_words(first: np.ndarray, second: np.ndarray) -> int:
     """The size of the multiset intersection, which no alignment can exceed in matches."""
     words, counts = np.unique(first, return_counts=True)

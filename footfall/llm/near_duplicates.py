@@ -1,8 +1,9 @@
 """Classes of near-duplicate documents, found by Order MinHash and verified by banded alignment.
 
 Texts with the same sketch form a bucket. Listing a bucket's pairs would be quadratic in the size of a group of copies,
-so its members are first aligned with one leader only. What that leaves unconnected is then compared in bounded tiles,
-where members of the bucket's largest class need not meet each other.
+so its members are first aligned with one leader only. A crowded bucket may also be unlike texts with the same
+boilerplate. Its texts are taken once each and put into the far smaller buckets of an exact prefix filter. What is then
+still unconnected is compared in bounded tiles (see :mod:`footfall.llm.bucket_pairs`).
 """
 
 from hashlib import blake2b
@@ -10,38 +11,39 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.llm import bucket_pairs
 from footfall.llm.alignment import are_similar
 from footfall.llm.arrays import binaries, lists, mix, raw_bytes, text_slices
 from footfall.llm.frames import broadcast_if_small, whole_text
 from footfall.llm.order_minhash import OrderMinHash, earlier_occurrences
-from footfall.llm.private_shingles import count_private_shingles
+from footfall.llm.prefix_filter import rare_prefixes, token_commonness
 from footfall.llm.words import Words
-from footfall.primitives.frames import empty_frame
 from footfall.primitives.graphs import connected_components
-from footfall.primitives.joins import lookup
+from footfall.primitives.joins import salted_lookup
 from footfall.tasks import Batches, map_batches
-from footfall.workspace import Store, scratch_tables
+from footfall.workspace import Store, materialize, scratch_tables
 
-_TILE_SIDE = 256
-_PAIRS_PER_MEMBER = 4
+_TILE_SIDE = 8192
+_PAIRS_PER_MEMBER = 512
 _LINKS_PER_TASK = 1 << 20
+_ALIGNMENTS_PER_TASK = 1 << 11
 _ID_ROW_BYTES = 32
 _BITMAP_LONGS = 32
 
 
 def near_duplicate_classes(
-    documents: DataFrame, similarity: float = 0.8, sketcher: OrderMinHash = OrderMinHash(), crowd: int = 16
+    documents: DataFrame, similarity: float = 0.8, sketcher: OrderMinHash | None = None, crowd: int = 16
 ) -> DataFrame:
     """``doc_id`` and ``class_id``, the smallest id to which a chain of near duplicates leads, once per document.
 
     Two texts are near duplicates if ``1 - edit distance / longer length``, in words and regardless of case and
     punctuation, reaches ``similarity``. Every link is verified on the whole texts. A pair is a candidate if it shares
     a sketch, and a candidate goes unaligned only if it is already linked or its words rule that similarity out.
-    Sketches that over ``crowd`` different texts have may come from boilerplate and get further such bounds, so
-    ``crowd`` changes the cost but never the classes.
+    By default there are so many sketches that over nine in ten lone pairs right at the threshold are candidates.
+    Among the texts with a sketch that over ``crowd`` of them have, every pair of near duplicates is found.
 
     A null text is empty, and a text without words equals only its exact copies. Rows without an id take no part.
     Rows with the same id are one document, which is linked through each of its texts. Other columns are ignored.
@@ -53,7 +55,7 @@ def near_duplicate_classes(
 
 
 def drop_near_duplicates(
-    documents: DataFrame, similarity: float = 0.8, sketcher: OrderMinHash = OrderMinHash(), crowd: int = 16
+    documents: DataFrame, similarity: float = 0.8, sketcher: OrderMinHash | None = None, crowd: int = 16
 ) -> DataFrame:
     """Keep one row, with all its columns, of each class of :func:`near_duplicate_classes`: that with the smallest id.
 
@@ -68,36 +70,39 @@ def drop_near_duplicates(
     return firsts.select("row.*").union(kept.where(~has_id))
 
 
-def _duplicates(documents: DataFrame, similarity: float, sketcher: OrderMinHash, crowd: int) -> DataFrame:
+def _duplicates(documents: DataFrame, similarity: float, sketcher: OrderMinHash | None, crowd: int) -> DataFrame:
     """``node`` and ``root`` for each document that is not the first of its class."""
     if not 0 < similarity <= 1:
         raise ValueError("similarity must be above 0 and at most 1.")
+    sketcher = sketcher or OrderMinHash.for_similarity(similarity)
     rows = documents.select(F.col("doc_id").cast("long").alias("node"), whole_text()).dropna(subset="node")
     with scratch_tables(documents.sparkSession) as store:
-        schema = "node long, fingerprint binary, sketch array<long>"
+        schema = "node long, fingerprint binary, n_words long, sketch array<long>"
         sketched = store(map_batches(rows, _sketch, schema, sketcher))
-        firsts = sketched.groupBy("fingerprint").agg(F.min("node").alias("node"), F.first("sketch").alias("sketch"))
-        texts = store(firsts)
-        members = store(_bucket_members(texts, crowd))
-        involved = broadcast_if_small(store(members.select("node").distinct()), _ID_ROW_BYTES)
+        first = F.min("node").alias("node"), F.first("sketch").alias("sketch"), F.count("*").alias("copies")
+        texts = store(sketched.groupBy("fingerprint", "n_words").agg(*first))
+        candidates = store(_candidates(texts, crowd, store))
+        involved = rows.join(broadcast_if_small(candidates.select("node"), _ID_ROW_BYTES), "node", "left_semi")
         schema = "node long, words binary, n_words long, bitmap array<long>"
-        hashed = store(map_batches(rows.join(involved, "node", "left_semi"), _hash_words, schema).distinct())
-        words, outlines = hashed.select("node", "words"), hashed.drop("words")
-
-        classes = empty_frame(documents.sparkSession, "node long, root long")
-        members = store(_in_mixed_buckets(members, classes))
-        if not members.where("crowded").isEmpty() or _excess_pairs(members):
-            members, classes = _follow_leaders(members, classes, words, similarity, store)
-        if not members.where("crowded").isEmpty():
-            crowded = _without_loners(members.where("crowded"), words, similarity, crowd, store)
-            crowded, earlier_pairs = store(_in_mixed_buckets(crowded, classes)), float("inf")
-            while 0 < (pairs := _excess_pairs(crowded)) <= earlier_pairs / 2:
-                (crowded, classes), earlier_pairs = _follow_leaders(crowded, classes, words, similarity, store), pairs
-            members = members.where("NOT crowded").unionByName(crowded)
-
-        links = _verified(_remaining_pairs(members, outlines, similarity), words, similarity)
-        copies = sketched.join(texts.select("fingerprint", F.col("node").alias("root")), "fingerprint")
-        return _components(classes.union(links).union(copies.select("node", "root")), store)
+        hashed = store(map_batches(involved, _hash_words, schema).distinct())
+
+        classes = _components(_verified(candidates.select("node", "other").dropna(), hashed, similarity), store)
+        parts, earlier_pairs = bucket_pairs.part_count(hashed), float("inf")
+        while True:
+            members = _memberships(candidates, classes, hashed, similarity, store)
+            buckets = store(bucket_pairs.mixed_buckets(members))
+            overfull = buckets.where(F.col("probes") > _PAIRS_PER_MEMBER)
+            pairs = overfull.agg(F.sum(F.col("probes").cast("double") * F.col("size"))).first()[0]
+            if not pairs or pairs > earlier_pairs / 2:
+                break
+            links = _verified(store(_with_leaders(members, overfull)), hashed, similarity)
+            classes, earlier_pairs = _components(classes.union(links), store), pairs
+        asking = bucket_pairs.partners(store(bucket_pairs.in_blocks(members, buckets)), parts)
+        links = bucket_pairs.similar_partners(asking, hashed, parts, similarity)
+
+        originals, tasks = texts.select("fingerprint", F.col("node").alias("root")), F.col("copies") / _LINKS_PER_TASK
+        copies = salted_lookup(sketched.drop("sketch"), originals, "fingerprint", texts, tasks).select("node", "root")
+        return materialize(_components(classes.union(links).union(copies), store))
 
 
 def _sketch(batches: Batches, sketcher: OrderMinHash) -> Batches:
@@ -109,6 +114,7 @@ def _sketch(batches: Batches, sketcher: OrderMinHash) -> Batches:
             {
                 "node": batch["node"],
                 "fingerprint": [blake2b(content, digest_size=16).digest() for content in contents],
+                "n_words": np.diff(words.bounds),
                 "sketch": pa.array([sketcher.sketch(own) if len(own) else [] for own in hashes], pa.list_(pa.int64())),
             }
         )
@@ -130,117 +136,58 @@ def _bitmaps(hashes: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
     return lists(np.packbits(bits).view(np.int64), _BITMAP_LONGS * np.arange(len(lengths) + 1))
 
 
-def _bucket_members(texts: DataFrame, crowd: int) -> DataFrame:
-    """``bucket``, ``node`` and ``crowded`` for every sketch that a text shares with another.
-
-    One edit spoils every shingle over it, so the edit threshold promises no number of equal sketches, and any one
-    bucket may be the only place where two near duplicates meet.
-    """
-    entries = texts.select("node", F.explode("sketch").alias("bucket"))
-    sizes = entries.groupBy("bucket").count().where("count > 1")
-    unmeasured = F.lit(None).cast("struct<all long, shared long>").alias("tally")
-    crowded = (F.col("count") > crowd).alias("crowded")
-    return lookup(entries, sizes, "bucket").select("bucket", "node", crowded, unmeasured)
-
-
-def _excess_pairs(members: DataFrame) -> float:
-    """About how many pairs of different classes the buckets hold, or 0 if those are only a few per member."""
-    count, pairs = members.agg(F.count("*"), F.zeroifnull(F.sum(F.col("outsiders").cast("double")))).first()
-    return pairs if pairs > _PAIRS_PER_MEMBER * count else 0
+def _candidates(texts: DataFrame, crowd: int, store: Store) -> DataFrame:
+    """Each ``node`` that shares a sketch, with its small ``buckets`` and whether it is in a ``crowded`` one.
 
-
-def _follow_leaders(
-    members: DataFrame, classes: DataFrame, words: DataFrame, similarity: float, store: Store
-) -> tuple[DataFrame, DataFrame]:
-    """Align each outsider with the one leader that it meets in most buckets; give the members left and the classes."""
-    meetings = members.where("root != main_root").groupBy("node", "leader").count()
-    pairs = meetings.groupBy("node").agg(F.min_by("leader", F.struct(-F.col("count"), "leader")).alias("other"))
-    classes = _components(classes.union(_verified(pairs, words, similarity)), store)
-    return store(_in_mixed_buckets(members, classes)), classes
-
-
-def _in_mixed_buckets(members: DataFrame, classes: DataFrame) -> DataFrame:
-    """The members of buckets that still hold several classes, with the largest class and how many are outside it.
-
-    The leader is that member of the largest class which is known to share most with other classes, or else the first.
+    ``other`` is the text that leads most of its buckets, unless it leads them all itself. A bucket's shortest text
+    leads it, because that has the least of its own beside what they all share.
     """
-    labelled = (
-        members.select("bucket", "node", "crowded", "tally")
-        .join(classes, "node", "left")
-        .withColumn("root", F.coalesce("root", "node"))
-    )
-    largest = F.min(F.struct((-F.col("size")).alias("order"), "root", "first"))
-    buckets = (
-        labelled.groupBy("bucket", "root")
-        .agg(F.count("*").alias("size"), F.min(F.struct(-F.col("tally.shared"), "node"))["node"].alias("first"))
-        .groupBy("bucket")
-        .agg(
-            F.sum("size").alias("size"),
-            (F.sum("size") - F.max("size")).alias("outsiders"),
-            largest["root"].alias("main_root"),
-            largest["first"].alias("leader"),
-        )
+    rank = F.shiftleft("n_words", 32) + F.hash("node")
+    entries = texts.select("node", rank.alias("rank"), F.explode("sketch").alias("bucket"))
+    size, leader = F.count("*").alias("size"), F.min_by("node", "rank").alias("leader")
+    buckets = store(entries.groupBy("bucket").agg(size, leader).where("size > 1"))
+    members = salted_lookup(entries.drop("rank"), buckets, "bucket", buckets, F.col("size") / _LINKS_PER_TASK)
+    return members.groupBy("node").agg(
+        F.collect_set(F.when(F.col("size") <= crowd, F.col("bucket"))).alias("buckets"),
+        (F.max("size") > crowd).alias("crowded"),
+        F.mode(F.nullif("leader", "node"), deterministic=True).alias("other"),
     )
-    return lookup(labelled, buckets.where("outsiders > 0"), "bucket")
-
 
-def _without_loners(members: DataFrame, words: DataFrame, similarity: float, crowd: int, store: Store) -> DataFrame:
-    """Note in ``tally`` how many words each member may share with other classes, and drop it if they are too few.
 
-    A word that no other class has costs an edit in every alignment, so no near duplicate is lost. Pages that fill one
-    template with much text of their own are such loners. Their sketches agree often, yet they need not be aligned.
-    """
-    texts = words.join(store(members.select("node", "root").distinct()), "node")
-    count = F.floor(F.length("words") / 4)
-    measured = store(
-        texts.groupBy("node")
-        .agg(F.min(count).alias("all"), F.sum(count).alias("most"))
-        .join(count_private_shingles(texts, width=1, crowd=crowd), "node", "left")
-        .select("node", F.struct("all", (F.col("most") - F.zeroifnull("private")).alias("shared")).alias("tally"))
+def _memberships(
+    candidates: DataFrame, classes: DataFrame, hashed: DataFrame, similarity: float, store: Store
+) -> DataFrame:
+    """Each text in its small buckets and, in place of all its crowded ones, in those of the tokens of its prefix."""
+    texts = store(
+        hashed.join(candidates, "node")
+        .join(classes, "node", "left")
+        .withColumns({"root": F.coalesce("root", "node"), "words": F.when(F.col("crowded"), F.col("words"))})
+        .select("node", "root", "n_words", "words", "buckets")
     )
-    hopeful = measured.where(F.col("tally.shared") >= F.floor(F.col("tally.all") * similarity))
-    return members.drop("tally").join(hopeful, "node")
-
+    longest = F.floor(F.col("n_words") / similarity + 1e-6).alias("longest")
+    small = texts.select(F.explode("buckets").alias("bucket"), "node", "root", "n_words", longest)
+    small = small.withColumns({"seeks": F.lit(True), "blocks": F.lit(1)})
+    crowded = texts.select("node", "root", "words").dropna()
+    if crowded.isEmpty():
+        return small
+    with token_commonness(crowded) as commonness:
+        prefixes = rare_prefixes(crowded, commonness, similarity).withColumnRenamed("token", "bucket")
+        blocks = F.ceil(F.col("holders") / _TILE_SIDE).cast("int")
+        return store(small.unionByName(prefixes.withColumn("blocks", blocks).drop("holders")))
 
-def _remaining_pairs(members: DataFrame, outlines: DataFrame, similarity: float) -> DataFrame:
-    """Every candidate pair of different classes. Buckets are cut into tiles, so no task gets a large one whole."""
 
-    def own(count: str) -> Column:
-        return F.pmod(F.xxhash64("node"), F.ceil(F.col(count) / _TILE_SIDE))
-
-    def each(count: str) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col(count) / _TILE_SIDE) - 1))
-
-    def may_reach(part: str, whole: str) -> Column:
-        return F.least(f"a.{part}", f"b.{part}") >= F.floor(F.greatest(f"a.{whole}", f"b.{whole}") * similarity)
-
-    # Each bit in which the bitmaps differ stands for a word that no alignment can match.
-    unmatched = sum(F.bit_count(F.col("a.bitmap")[n].bitwiseXOR(F.col("b.bitmap")[n])) for n in range(_BITMAP_LONGS))
-    needed_matches = F.floor(F.greatest("a.n_words", "b.n_words") * similarity)
-    described = members.join(outlines, "node")
-    outside = F.col("root") != F.col("main_root")
-    member = F.struct("node", "root", "n_words", "bitmap", "tally", outside.alias("outside"))
-    outsiders = described.where(outside).select(
-        "bucket", own("outsiders").alias("row"), each("size").alias("column"), member.alias("a")
-    )
-    everyone = described.select(
-        "bucket", each("outsiders").alias("row"), own("size").alias("column"), member.alias("b")
-    )
-    return (
-        outsiders.join(everyone, ["bucket", "row", "column"])
-        .where("NOT b.outside OR a.root < b.root")
-        .where(may_reach("n_words", "n_words"))
-        .where(F.isnull("a.tally") | may_reach("tally.shared", "tally.all"))
-        .where(F.col("a.n_words") + F.col("b.n_words") - unmatched >= 2 * needed_matches)
-        .select(F.greatest("a.node", "b.node").alias("node"), F.least("a.node", "b.node").alias("other"))
-        .distinct()
-    )
+def _with_leaders(members: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Each ``node`` outside the largest class of any of these buckets, and as ``other`` the leader it meets most."""
+    within = salted_lookup(members, buckets, ["bucket", "blocks"], buckets, F.col("size") / _LINKS_PER_TASK)
+    return within.where("root != main_root").groupBy("node").agg(F.mode("leader", deterministic=True).alias("other"))
 
 
-def _verified(pairs: DataFrame, words: DataFrame, similarity: float) -> DataFrame:
-    # A leader may be in a third of all pairs. Joined last, its rows are heavy by then, so Spark sees and splits them.
-    with_words = pairs.join(words, "node").join(words.toDF("other", "other_words"), "other")
-    return map_batches(with_words, _keep_similar, "node long, other long", similarity)
+def _verified(pairs: DataFrame, hashed: DataFrame, similarity: float) -> DataFrame:
+    """As ``node`` and ``root``, those stored pairs of ``node`` and ``other`` that are near duplicates."""
+    words, loads = hashed.select("node", "words"), pairs.groupBy("other").count()
+    leaders, tasks = words.toDF("other", "other_words"), F.col("count") / _ALIGNMENTS_PER_TASK
+    with_words = salted_lookup(pairs.join(words, "node"), leaders, "other", loads, tasks)
+    return map_batches(with_words, _keep_similar, "node long, root long", similarity)
 
 
 def _keep_similar(batches: Batches, similarity: float) -> Batches:
@@ -258,7 +205,7 @@ def _components(links: DataFrame, store: Store) -> DataFrame:
     """Connected components; each task first turns its share of the links into stars, which saves most passes."""
     links = store(links.where("node != root"))
     shares = links.repartition(links.count() // _LINKS_PER_TASK + 1)
-    return connected_components(map_batches(shares, _contract, "source long, target long"))
+    return connected_components(map_batches(shares, _contract, "source long, target long"), store)
 
 
 def _contract(batches: Batches) -> Batches:

@@ -1,5 +1,6 @@
 """Order MinHash, after Marçais et al., "Locality-sensitive hashing for the edit distance" (2019)."""
 
+import math
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -9,6 +10,7 @@ from footfall.llm.arrays import mix, ranges, run_bounds
 from footfall.llm.words import window_hashes
 
 _RANKS_AT_ONCE = 1 << 18
+_FEWEST_SKETCHES, _MANY_SKETCHES = 16, 512
 
 
 @dataclass(frozen=True)
@@ -23,6 +25,18 @@ class OrderMinHash:
     picks: int = 2
     sketches: int = 48
 
+    @classmethod
+    def for_similarity(cls, similarity: float, miss: float = 0.03) -> "OrderMinHash":
+        """Enough sketches that a pair at just this edit similarity, its edits scattered, rarely has none in common.
+
+        ``miss`` is that chance. At 0.8 it takes 90 sketches; low thresholds get by with a single pick for each.
+        """
+        unspoilt = similarity**cls.shingle_words
+        shared = min(unspoilt / (2 - unspoilt), 0.5)
+        single, double = (math.ceil(math.log(miss) / math.log1p(-(shared**picks))) for picks in (1, 2))
+        picks, sketches = (2, double) if double <= _MANY_SKETCHES else (1, single)
+        return cls(picks=picks, sketches=max(sketches, _FEWEST_SKETCHES))
+
     @cached_property
     def _seeds(self) -> np.ndarray:
         return mix(np.arange(1, self.sketches + 1)) | np.uint64(1)

@@ -2,18 +2,19 @@ import random
 import re
 from collections import Counter, defaultdict
 from itertools import combinations
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from footfall.llm import frames, near_duplicates, queries
+from footfall.llm import bucket_pairs, frames, near_duplicates, prefix_filter, queries
 from footfall.llm.alignment import are_similar
 from footfall.llm.arrays import mix
 from footfall.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from footfall.llm.order_minhash import OrderMinHash
-from footfall.llm.private_shingles import count_private_shingles
 from tests.llm import prose
 
 
@@ -38,6 +39,7 @@ def classes_of(ids, links):
 
 
 SEQUENCE = st.lists(st.integers(0, 2), min_size=1, max_size=70)
+ANY_ORDER = np.random.default_rng(0).integers(0, 4, prefix_filter._CELLS, np.uint8)
 
 
 @given(st.lists(st.tuples(SEQUENCE, SEQUENCE), min_size=1, max_size=8), st.integers(1, 10))
@@ -97,13 +99,18 @@ def test_odd_rows_and_the_threshold(spark, monkeypatch):
 
 
 def test_large_groups_and_boilerplate_cost_few_alignments(spark, monkeypatch):
-    aligned, verified = [], near_duplicates._verified
+    aligned, verified, compared = [], near_duplicates._verified, bucket_pairs.similar_partners
 
     def counting(pairs, *rest):
         aligned.append(pairs.count())
         return verified(pairs, *rest)
 
+    def counting_partners(asking, *rest):
+        aligned.append(asking.selectExpr("explode(others)").count())
+        return compared(asking, *rest)
+
     monkeypatch.setattr(near_duplicates, "_verified", counting)
+    monkeypatch.setattr(bucket_pairs, "similar_partners", counting_partners)
     draw, footer = random.Random(0), prose.text(60, "footer")
     base = f"{prose.text(120, 0.5)} {footer}"
     rows = [(n, f"{prose.text(80, n)} {footer}") for n in range(1000)]
@@ -163,12 +170,55 @@ def test_tiles_find_the_links_that_no_leader_has(spark, monkeypatch):
     assert dict(found) == {n: n % 30 for n in range(60)}
 
 
-def test_private_shingles_are_those_of_one_class_and_few_texts(spark):
-    texts = [(1, 1, [1, 2, 3, 4]), (2, 1, [1, 2, 9]), (3, 3, [3, 4, 5]), (4, 4, [7, 7, 7, 7, 7]), (5, 5, [8])]
-    rows = [(node, root, np.array(words, np.uint32).tobytes()) for node, root, words in texts]
-    table = spark.createDataFrame(rows, "node long, root long, words binary")
-    for partitions in (1, 5):
-        assert dict(count_private_shingles(table.repartition(partitions), 2, 3).collect()) == {1: 2, 2: 2, 3: 1}
+@settings(max_examples=400)
+@given(st.lists(st.integers(0, 9), min_size=1, max_size=40), st.integers(3, 10), st.randoms(use_true_random=False))
+def test_the_prefixes_of_near_duplicates_always_meet(first, tenths, draw):
+    second = list(first)
+    for _ in range(draw.randint(0, len(first) * (10 - tenths) // tenths)):
+        at = draw.randint(0, len(second))
+        changed = [*second[:at], *[draw.randint(0, 30)] * draw.randint(0, 1), *second[at + draw.randint(0, 1) :]]
+        second = changed if changed and is_similar(first, changed, tenths) else second
+    words = [np.array(own, np.uint32).tobytes() for own in (first, second)]
+    texts = pa.record_batch({"node": [0, 1], "root": [0, 1], "words": words})
+    commonness = SimpleNamespace(value=ANY_ORDER)
+    rows = [row for batch in prefix_filter._prefixes([texts], commonness, tenths / 10) for row in batch.to_pylist()]
+    mine, theirs = (
+        {row["token"]: row["seeks"] for row in rows if row["node"] == node and row["longest"] >= len(other)}
+        for node, other in enumerate((second, first))
+    )
+    assert any(mine[token] or theirs[token] for token in mine.keys() & theirs.keys())
+
+
+def test_boilerplate_pages_from_one_vocabulary_meet_few_others(spark, monkeypatch):
+    compared, partners = [], bucket_pairs.partners
+
+    def counting(blocks, parts):
+        compared.append(blocks.selectExpr("sum(probes * size(members))").first()[0])
+        return partners(blocks, parts)
+
+    monkeypatch.setattr(bucket_pairs, "partners", counting)
+    draw, vocabulary = random.Random(0), prose.words(2000, "shared")
+    footer = draw.choices(vocabulary, k=60)
+    texts = [" ".join(draw.choices(vocabulary, k=80) + footer) for _ in range(2000)]
+    rows = [*enumerate(texts), *((2000 + n, prose.reworded(texts[n], range(0, 56, 2), n)) for n in range(50))]
+    assert dict(near_duplicate_classes(prose.documents(spark, rows)).collect()) == {n: n % 2000 for n, _ in rows}
+    assert sum(compared) < 5 * len(rows)
+
+
+def test_copies_whose_shortest_neighbour_is_unlike_them_follow_another_leader(spark, monkeypatch):
+    left, partners = [], bucket_pairs.partners
+    monkeypatch.setattr(bucket_pairs, "partners", lambda *given: left.extend(given[0].collect()) or partners(*given))
+    page = prose.text(200, "page")
+    rows = [(0, prose.text(155, "page")), *((n, prose.reworded(page, [n % 200], n)) for n in range(1, 1000))]
+    assert dict(near_duplicate_classes(prose.documents(spark, rows)).collect()) == {n: min(n, 1) for n, _ in rows}
+    assert all(block.probes == 1 for block in left)
+
+
+def test_nine_in_ten_lone_pairs_right_at_the_threshold_are_found(spark):
+    draw, texts = random.Random(0), [prose.text(200, n) for n in range(400)]
+    edited = (prose.reworded(text, draw.sample(range(200), 40), n) for n, text in enumerate(texts))
+    found = dict(near_duplicate_classes(prose.documents(spark, enumerate([*texts, *edited]))).collect())
+    assert sum(found[400 + n] == n for n in range(400)) >= 0.92 * 400
 
 
 def test_dropping_keeps_one_whole_row_of_each_class(spark):
