@@ -6,25 +6,29 @@ item's answer then decide. A long unbroken run of the item's words is enough by
 reworded recognisably is matched as a whole phrase.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator
+import pickle
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from heapq import nlargest
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall import filesystem, tasks
 from footfall.llm.alignment import common_subsequence_weight
 from footfall.llm.arrays import mix, portions, ranges, run_bounds, text_slices
+from footfall.llm.cosine_index import CosineIndex
 from footfall.llm.frames import keyed_texts, whole_text, with_findings
-from footfall.llm.latent_space import PASSAGE_WORDS, Passages, fit_latent_space
+from footfall.llm.latent_space import PASSAGE_WORDS, LatentSpace, Passages, fit_latent_space
 from footfall.llm.words import Words, window_hashes
-from footfall.primitives.frames import empty_frame, stack
+from footfall.primitives.frames import empty_frame
 from footfall.tasks import Batches, map_batches
-from footfall.workspace import materialize
+from footfall.workspace import materialize, temporary_folder
 
 LATENT, PHRASE, SHORT = "latent", "phrase", "short"
 
@@ -34,6 +38,8 @@ _LEAK_COLUMNS = (
     "cosine double, route string"
 )
 _CELLS_AT_ONCE = 1 << 19
+_LATENT_WORDS = 1 << 16
+_SLICES_PER_TURN = 8
 
 
 @dataclass(frozen=True)
@@ -50,6 +56,7 @@ class LeakRules:
         chance_words: Clean texts hold items of up to so many words by chance. Such a match is listed, but is conclusive
             only if it is at least half of its document.
         rank: The dimensions of the latent space.
+        probes: In how many cells of some 256 item passages each passage is searched for, per block of the benchmark.
         run_words: So many consecutive words of an item count as the item, whatever share of it they are.
         half_run_words: The shorter run that is enough if it has at least half of the item's words.
     """
@@ -63,10 +70,11 @@ class LeakRules:
     run_words: int = 64
     half_run_words: int = 32
     chance_words: int = 4
+    probes: int = 24
 
 
 def flag_leaks(
-    documents: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules(), block_bytes: int = 1 << 20
+    documents: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules(), block_bytes: int = 4 << 20
 ) -> DataFrame:
     """Add or replace ``leaks``: the ``item_id`` of each item in ``text``, whether that is ``conclusive``, and why.
 
@@ -74,22 +82,23 @@ def flag_leaks(
     ``latent`` if the cosine was enough, else ``phrase``, or ``short`` for a short item that stands there whole.
 
     ``benchmark`` has ``item_id`` and ``text``, and may have ``answer``; where there is none, the last quarter of the
-    text is taken for it. It is searched for in blocks of about ``block_bytes``, which bounds what is collected and
-    broadcast, and each block takes three passes over the documents. Case and punctuation are ignored.
+    text is taken for it. It is indexed in blocks of about ``block_bytes``, of which no machine holds more than one.
+    All share one latent space over its 65,536 commonest words, so the documents are read three times however large it
+    is. Rarer words still count as evidence. Case and punctuation are ignored.
 
     Null texts are empty, on either side, and without items all documents are clean. Ids may be null or repeated. The
     leaks of a row come by item id, each id once with its best evidence. Other columns of the benchmark are ignored.
     Texts of any length are searched whole, and no documents give no rows.
     """
     spark, texts = documents.sparkSession, keyed_texts(documents)
-    found = [empty_frame(spark, _LEAK_COLUMNS)]
-    for items in _blocks(benchmark, block_bytes):
-        index = spark.sparkContext.broadcast(ItemIndex(items, texts, rules))
-        found.append(materialize(map_batches(texts, _search, _LEAK_COLUMNS, index)))
-        index.destroy()
+    found, blocks = empty_frame(spark, _LEAK_COLUMNS), _Shelf(spark, _blocks(benchmark, block_bytes))
+    if blocks:
+        asked = _Shelf(spark, (items["text"].combine_chunks() for items in blocks))
+        space = fit_latent_space(texts, asked, _commonest_words(asked), rules.rank)
+        indexes = _Shelf(spark, (ItemIndex(items, space, rules) for items in blocks))
+        found = map_batches(texts, _search, _LEAK_COLUMNS, space, indexes)
     leaks = materialize(
-        stack(found)
-        .groupBy("row_key", "text_key", "item_id")
+        found.groupBy("row_key", "text_key", "item_id")
         .agg(F.max(F.struct(*_EVIDENCE)).alias("leak"))
         .groupBy("row_key", "text_key")
         .agg(F.sort_array(F.collect_list("leak")).alias("leaks"))
@@ -103,6 +112,34 @@ def conclusive_leaks() -> Column:
     return F.filter("leaks", lambda leak: leak["conclusive"])
 
 
+class _Shelf[Item]:
+    """Objects in the shared folder, which the driver and tasks can go through again and again, one at a time."""
+
+    def __init__(self, spark: SparkSession, items: Iterable[Item]):
+        folder, self._files = filesystem.qualified(spark, temporary_folder(spark)), []
+        for number, item in enumerate(items):
+            self._files.append(f"{folder}/{number}")
+            with tasks.whole_file(self._files[-1]) as sink:
+                pickle.dump(item, sink)
+
+    def __len__(self) -> int:
+        return len(self._files)
+
+    def __iter__(self) -> Iterator[Item]:
+        for file in self._files:
+            with tasks.open_file(file) as source:
+                yield pickle.loads(source.read_buffer())
+
+
+def _commonest_words(blocks: Iterable[pa.Array]) -> np.ndarray:
+    """Ties go by hash, so that the items of late blocks keep as many of their rare words as the others."""
+    counts = Counter()
+    for texts in blocks:
+        counts.update(Words.normalised(texts).hashes().tolist())
+        counts = Counter(dict(nlargest(_LATENT_WORDS, counts.items(), key=lambda word: word[::-1])))
+    return np.array(sorted(counts), np.uint64)
+
+
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
     """The items that have any word, with the answer at the end of their ``text``, and both lengths in words."""
     answer = whole_text("answer") if "answer" in benchmark.columns else F.lit("").alias("answer")
@@ -120,18 +157,19 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
 
 
 class ItemIndex:
-    """A block of benchmark items, placed in a latent space that is fitted to them and the corpus."""
+    """A block of benchmark items, placed in a latent space that is fitted to all items and the corpus."""
 
-    def __init__(self, items: pa.Table, corpus: DataFrame, rules: LeakRules):
+    def __init__(self, items: pa.Table, space: LatentSpace, rules: LeakRules):
         texts = items["text"].combine_chunks()
         self.rules, self.item_ids = rules, items["item_id"].combine_chunks()
-        self.space = fit_latent_space(corpus, texts, np.unique(Words.normalised(texts).hashes()), rules.rank)
-        self._items = Passages(texts, self.space.vocabulary)
-        self._directions = self.space.directions(self._items)
+        self._vocabulary = np.unique(Words.normalised(texts).hashes())
+        self._items, self._idf = Passages(texts, self._vocabulary), space.weights(self._vocabulary)
+        self._directions = space.directions(self._items.over(space.vocabulary))
+        self._cells = CosineIndex(self._directions)
         self._lengths, self._answer_words = np.diff(self._items.bounds), items["answer_words"].to_numpy()
         asked = items["question_words"].to_numpy()
         self._scored_words = np.where(asked >= rules.min_words, asked, self._lengths)
-        self._weights = np.array([self.space.idf[self._scored(item)].sum() for item in range(len(items))])
+        self._weights = np.array([self._idf[self._scored(item)].sum() for item in range(len(items))])
         self._short = defaultdict(dict)
         for item, width in enumerate(np.where(asked > 0, asked, self._lengths).tolist()):
             if width < rules.min_words:
@@ -146,10 +184,9 @@ class ItemIndex:
         self._phrase_holders, self._phrase_bounds = holders[once], run_bounds(phrases[once])
         self._phrases = pa.array(phrases[once][self._phrase_bounds[:-1]])
 
-    def leaks(self, texts: pa.Array) -> Iterator[tuple[int, int, bool, float, float, float, str]]:
+    def leaks(self, passages: Passages, directions: np.ndarray) -> Iterator[tuple]:
         """The numbers of text and item, and the evidence, for each stretch that counts as an item."""
-        passages, rules = Passages(texts, self.space.vocabulary), self.rules
-        directions = self.space.directions(passages)
+        passages, rules = passages.over(self._vocabulary), self.rules
         row, item, start, end, cosine = self._stretches(passages, directions)
         least = min(rules.subsequence, rules.subsequence_with_answer)
         needed = np.minimum(least * self._weights, self._run_weights) - 1e-6 * self._weights
@@ -166,7 +203,7 @@ class ItemIndex:
 
     def evidence(self, item: int, stretch: np.ndarray) -> tuple[float, float]:
         """The share of an item that a stretch of words holds in order, and the share of its answer in any order."""
-        asked, answer, idf = self._scored(item), self._terms(item)[-self._answer_words[item] :], self.space.idf
+        asked, answer, idf = self._scored(item), self._terms(item)[-self._answer_words[item] :], self._idf
         subsequence = common_subsequence_weight(asked, idf[asked], stretch[np.isin(stretch, asked)]) / idf[asked].sum()
         answered = idf[answer] @ np.isin(answer, stretch) / idf[answer].sum()
         return round(float(subsequence), 6), round(float(answered), 6)
@@ -192,7 +229,7 @@ class ItemIndex:
 
     def _lightest_run(self, item: int) -> float:
         """The least weight of a run that counts as the item; infinite if the item is too short to have one."""
-        sums, width = np.append(0, np.cumsum(self.space.idf[self._terms(item)])), self._run_words[item]
+        sums, width = np.append(0, np.cumsum(self._idf[self._terms(item)])), self._run_words[item]
         return (sums[width:] - sums[:-width]).min(initial=np.inf)
 
     def _holds_run(self, item: int, stretch: np.ndarray) -> bool:
@@ -201,7 +238,7 @@ class ItemIndex:
 
     def _stretches(self, passages: Passages, directions: np.ndarray) -> tuple[np.ndarray, ...]:
         """Around the passages that resemble or quote an item, stretches that hold any copy which they touch."""
-        pairs = [self._close_pairs(directions), *self._quoting_pairs(passages, directions)]
+        pairs = [*self._close_pairs(directions), *self._quoting_pairs(passages, directions)]
         passage, item, cosine = map(np.concatenate, zip(*pairs))
         row, length = passages.texts[passage], self._lengths[item]
         cell = passages.starts[passage] // length
@@ -213,13 +250,9 @@ class ItemIndex:
         end = np.minimum(first + (cell + 2) * length + PASSAGE_WORDS, last)
         return row[best], item[best], start[best], end[best], cosine[best]
 
-    def _close_pairs(self, directions: np.ndarray) -> tuple[np.ndarray, ...]:
-        found, step = [], _CELLS_AT_ONCE // len(self._directions) + 1
-        for at in range(0, max(len(directions), 1), step):
-            cosines = directions[at : at + step] @ self._directions.T
-            rows, columns = np.divmod(np.flatnonzero(cosines >= self.rules.cosine), cosines.shape[1])
-            found.append((at + rows, self._items.texts[columns], cosines[rows, columns]))
-        return tuple(map(np.concatenate, zip(*found)))
+    def _close_pairs(self, directions: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        for passage, close, cosine in self._cells.close_pairs(directions, self.rules.cosine, self.rules.probes):
+            yield passage, self._items.texts[close], cosine
 
     def _quoting_pairs(self, passages: Passages, directions: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Passage, item and cosine wherever a phrase of an item begins, however the words around it drown it."""
@@ -239,7 +272,7 @@ class ItemIndex:
         held = pc.index_in(self._holding(item[stretch], terms), pa.array(self._holdings)).fill_null(-1).to_numpy()
         pairs, counts = np.unique((stretch * len(self._holdings) + held)[held >= 0], return_counts=True)
         stretch, held = np.divmod(pairs, len(self._holdings))
-        weights = self.space.idf[self._holdings[held] % self._items.columns]
+        weights = self._idf[self._holdings[held] % self._items.columns]
         return np.bincount(stretch, weights * np.minimum(counts, self._held_counts[held]), len(item))
 
     def _holding(self, items: np.ndarray, terms: np.ndarray) -> np.ndarray:
@@ -257,9 +290,14 @@ def _phrases(passages: Passages, width: int) -> tuple[np.ndarray, np.ndarray]:
     return window_hashes(mix(passages.terms), width)[places], passage
 
 
-def _search(batches: Batches, index: Broadcast) -> Batches:
-    for batch in text_slices(batches):
-        if leaks := list(index.value.leaks(batch["text"])):
-            rows, items, *evidence = map(np.array, zip(*leaks))
-            columns = [batch["row_key"].take(rows), batch["text_key"].take(rows), index.value.item_ids.take(items)]
-            yield pa.record_batch([*columns, *evidence], ["row_key", "text_key", *_EVIDENCE])
+def _search(batches: Batches, space: LatentSpace, indexes: Iterable[ItemIndex]) -> Batches:
+    """A few megabytes of text are split and placed in the space once, and then meet each block's index in turn."""
+    for some in batched(text_slices(batches), _SLICES_PER_TURN):
+        passages = [Passages(batch["text"], space.vocabulary) for batch in some]
+        placed = list(zip(some, passages, map(space.directions, passages)))
+        for index in indexes:
+            for batch, *searched in placed:
+                if leaks := list(index.leaks(*searched)):
+                    rows, items, *evidence = map(np.array, zip(*leaks))
+                    columns = [batch["row_key"].take(rows), batch["text_key"].take(rows), index.item_ids.take(items)]
+                    yield pa.record_batch([*columns, *evidence], ["row_key", "text_key", *_EVIDENCE])

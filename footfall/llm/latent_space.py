@@ -5,7 +5,8 @@ slice of its rows from the texts, multiplies and forgets it. What is collected h
 vocabulary, whatever the size of the corpus.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from copy import copy
 from dataclasses import dataclass
 
 import numpy as np
@@ -37,11 +38,9 @@ class Passages:
 
     def __init__(self, texts: pa.Array, vocabulary: np.ndarray):
         words = Words.normalised(texts)
-        self.terms = pc.index_in(pa.array(words.hashes()), pa.array(vocabulary)).fill_null(-1).to_numpy() + 1
-        self.bounds, self.columns = words.bounds, len(vocabulary) + 1
-        lengths = np.diff(words.bounds)
-        strides = np.where(lengths > 0, np.maximum(-(-lengths // STRIDE), 2), 0)
-        self._strides = _in_rows(self.terms, lengths, strides, 0)
+        self._hashes, self.bounds, lengths = pa.array(words.hashes()), words.bounds, np.diff(words.bounds)
+        self._stride_counts = strides = np.where(lengths > 0, np.maximum(-(-lengths // STRIDE), 2), 0)
+        self._look_up(vocabulary)
         counts = np.maximum(strides - 1, 0)
         self._first_stride = ranges(bounds(strides)[:-1], counts)
         self.texts, self.starts = np.repeat(np.arange(len(texts)), counts), STRIDE * ranges(0, counts)
@@ -49,6 +48,18 @@ class Passages:
     def __len__(self) -> int:
         return len(self.texts)
 
+    def over(self, vocabulary: np.ndarray) -> "Passages":
+        """The same passages with the columns of another vocabulary."""
+        other = copy(self)
+        if not np.array_equal(vocabulary, self._vocabulary):
+            other._look_up(vocabulary)
+        return other
+
+    def _look_up(self, vocabulary: np.ndarray) -> None:
+        self._vocabulary, self.columns = vocabulary, len(vocabulary) + 1
+        self.terms = pc.index_in(self._hashes, pa.array(vocabulary)).fill_null(-1).to_numpy() + 1
+        self._strides = _in_rows(self.terms, np.diff(self.bounds), self._stride_counts, 0)
+
     def frequencies(self) -> np.ndarray:
         """In how many passages each word stands; place 0 holds the number of passages."""
         terms = np.sort(np.hstack([self._strides[self._first_stride + half] for half in (0, 1)]), axis=1)
@@ -99,6 +110,11 @@ class LatentSpace:
     idf: np.ndarray
     projection: np.ndarray
 
+    def weights(self, vocabulary: np.ndarray) -> np.ndarray:
+        """The IDF for the columns of another vocabulary. A word that this space lacks counts as the rarest."""
+        places = pc.index_in(vocabulary, pa.array(self.vocabulary)).fill_null(int(self.idf.argmax()) - 1)
+        return np.append(0, self.idf[places.to_numpy() + 1])
+
     def directions(self, passages: Passages) -> np.ndarray:
         """The unit vector of each passage; zero for one without a known word."""
         vectors = passages.times(self.projection)
@@ -106,19 +122,23 @@ class LatentSpace:
 
 
 def fit_latent_space(
-    corpus: DataFrame, queries: pa.Array, vocabulary: np.ndarray, rank: int, power_iterations: int = 0
+    corpus: DataFrame, queries: Iterable[pa.Array], vocabulary: np.ndarray, rank: int, power_iterations: int = 0
 ) -> LatentSpace:
-    """Factorise the TF-IDF matrix of all passages of ``corpus.text`` and of ``queries``.
+    """Factorise the TF-IDF matrix of all passages of ``corpus.text`` and of ``queries``, which come in blocks.
 
     The queries' rows are scaled up to weigh as much as the corpus. Otherwise their rare words, which are what tells a
     copy of them, would have no part in the leading vectors. This takes ``power_iterations + 2`` passes over the corpus.
     """
-    asked = Passages(queries, vocabulary)
-    counted = _sum_over(corpus, vocabulary, Passages.frequencies, (asked.columns,))
-    frequencies = counted + asked.frequencies()
+
+    def over_queries(measure: Callable[[Passages], np.ndarray]) -> np.ndarray:
+        return sum(measure(Passages(block, vocabulary)) for block in queries)
+
+    asked = over_queries(Passages.frequencies)
+    counted = _sum_over(corpus, vocabulary, Passages.frequencies, asked.shape)
+    frequencies = counted + asked
     idf = 1 + np.log((1 + frequencies[0]) / (1 + frequencies))
     idf[0] = 0
-    emphasis = max(counted[0] / max(len(asked), 1), 1)
+    emphasis = max(counted[0] / max(asked[0], 1), 1)
 
     def gram_times(basis: np.ndarray) -> np.ndarray:
         weighted = (idf[:, None] * basis).astype(np.float32)
@@ -126,9 +146,9 @@ def fit_latent_space(
         def product(passages: Passages) -> np.ndarray:
             return passages.transposed_times(passages.times(weighted))
 
-        return idf[:, None] * (_sum_over(corpus, vocabulary, product, basis.shape) + emphasis * product(asked))
+        return idf[:, None] * (_sum_over(corpus, vocabulary, product, basis.shape) + emphasis * over_queries(product))
 
-    image = np.random.default_rng(0).standard_normal((asked.columns, min(rank + _OVERSAMPLING, asked.columns)))
+    image = np.random.default_rng(0).standard_normal((len(asked), min(rank + _OVERSAMPLING, len(asked))))
     for _ in range(power_iterations + 1):
         basis = np.linalg.qr(image).Q
         image = gram_times(basis)

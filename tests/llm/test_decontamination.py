@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from footfall.llm import frames, queries
+from footfall.llm import decontamination, frames, latent_space, queries
 from footfall.llm.alignment import common_subsequence_weight
 from footfall.llm.decontamination import LeakRules, flag_leaks
 from footfall.llm.latent_space import PASSAGE_WORDS, Passages, fit_latent_space
@@ -46,7 +46,7 @@ def test_the_randomised_svd_finds_the_leading_singular_values(spark):
     texts = [" ".join(draw.choices(draw.choice(topics), k=draw.randint(0, 90))) for _ in range(200)]
     vocabulary = np.unique(Words.normalised(pa.array(texts)).hashes())
     corpus = prose.documents(spark, enumerate(texts)).repartition(3)
-    space = fit_latent_space(corpus, pa.array(texts), vocabulary, rank=6, power_iterations=1)
+    space = fit_latent_space(corpus, [pa.array(texts)], vocabulary, rank=6, power_iterations=1)
     counts = dense(Passages(pa.array(texts * 2), vocabulary))
     assert space.idf[1:] == pytest.approx(1 + np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0)))[1:])
     exact = np.linalg.svd(counts * space.idf, compute_uv=False)[:6]
@@ -162,6 +162,30 @@ def test_odd_rows_in_several_blocks(spark, monkeypatch):
     assert sorted(map(tuple, found.select("doc_id", "leaks.item_id").collect()), key=str) == sorted(expected, key=str)
 
 
+def test_many_blocks_and_more_words_than_the_space_holds_take_three_passes(spark, monkeypatch):
+    passes, map_batches = [], latent_space.map_batches
+    for module in (latent_space, decontamination):
+        monkeypatch.setattr(module, "map_batches", lambda *given: passes.append(given) or map_batches(*given))
+    monkeypatch.setattr(decontamination, "_LATENT_WORDS", 900)
+    items = [(n, prose.text(30, n), None) for n in range(40)]
+    documents = prose.documents(spark, [(n, prose.reworded(text, range(2, 30, 6), n)) for n, text, _ in items])
+    assert leak_pairs(flag_leaks(documents, benchmark(spark, items), block_bytes=1000)) == {(n, n) for n in range(40)}
+    assert len(passes) == 3
+
+
+def test_recall_of_the_index_on_a_large_benchmark_against_probing_every_cell(spark):
+    draw, vocabulary = np.random.default_rng(0), np.array(prose.words(20_000, "shared"))
+    chances = 1 / np.arange(10, 20_010)
+    words = vocabulary[draw.choice(20_000, (13_000, 40), p=chances / chances.sum())]
+    reworded = np.where(draw.random((400, 40)) < 0.2, words[-400:], words[:400])
+    hosted = ([*words[-401 - n, : n % 16], *text, *words[-401 - n, 16:]] for n, text in enumerate(reworded))
+    documents = prose.documents(spark, enumerate(map(" ".join, hosted)))
+    items = benchmark(spark, [(n, " ".join(words[n]), None) for n in range(12_000)])
+    exhaustive = leak_pairs(flag_leaks(documents, items, LeakRules(probes=10**6)))
+    found = leak_pairs(flag_leaks(documents, items))
+    assert len(exhaustive) > 300 and found <= exhaustive and len(found) >= 0.97 * len(exhaustive)
+
+
 def test_empty_tables(spark):
     item = prose.text(20, 1)
     assert flag_leaks(prose.documents(spark, []), benchmark(spark, [(1, item, None)])).collect() == []
