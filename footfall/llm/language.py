@@ -25,6 +25,8 @@ _LANGUAGES_PER_FLUSH = 32
 _USUAL_LETTER_CHANCE = 2e-5
 # The usual n-grams of a language are its most frequent ones, as many as make up this share of its text.
 _USUAL_SHARE = 0.98
+# For that, no n-gram counts for more than so many times the one of this rank.
+_LEVEL_FACTOR, _LEVEL_RANK = 32, 256
 
 
 @dataclass(frozen=True)
@@ -159,9 +161,13 @@ def train_language_model(
 
 
 def _usual_ngrams(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The first occurrence of an n-gram could not have been foreseen, so little is expected after little text."""
+    """The first occurrence of an n-gram could not have been foreseen, so little is expected after little text.
+
+    The highest counts are levelled, or one long and repetitive text could make all others look unusual.
+    """
     usual, coverage = np.zeros(counts.shape, bool), np.zeros(len(counts))
     for language, own in enumerate(counts):
+        own = np.minimum(own, max(_LEVEL_FACTOR * np.sort(own)[-_LEVEL_RANK:][0], 1))
         falling = np.sort(own)[::-1]
         usual[language] = own >= falling[np.searchsorted(falling.cumsum(), _USUAL_SHARE * own.sum())]
         coverage[language] = (own[usual[language]] - 1).sum() / own.sum()
