@@ -80,7 +80,9 @@ def encode_pieces(
     overlong = uses.where(F.length("word") > LONGEST_LATTICE_WORD).select("block", "slot", by_library("word"))
     schema = StructType([*rows.schema["kept"].dataType.toNullable(), *added])
     narrow = F.col("ids").cast("array<short>" if model.size <= 1 << 15 else "array<int>")
-    return by_lattice.union(overlong).withColumn("ids", narrow).groupBy("block").applyInArrow(assemble, schema)
+    # A block's words are small beside the text that they unfold to, so Spark must not merge these tasks by their input.
+    encoded = by_lattice.union(overlong).withColumn("ids", narrow).repartition(2 * blocks + 1, "block")
+    return encoded.groupBy("block").applyInArrow(assemble, schema)
 
 
 def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
