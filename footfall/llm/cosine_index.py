@@ -31,6 +31,7 @@ class CosineIndex:
         for members, asking in zip(self._members, map(np.flatnonzero, probed)):
             vectors, step = self._vectors[members].T, _COSINES_AT_ONCE // len(members) + 1
             for some in np.split(asking, range(step, len(asking), step)):
-                cosines = queries[some] @ vectors
+                unbroken = len(some) and some[-1] - some[0] < len(some)
+                cosines = queries[slice(some[0], some[-1] + 1) if unbroken else some] @ vectors
                 rows, columns = np.divmod(np.flatnonzero(cosines >= least), len(members))
                 yield some[rows], members[columns], cosines[rows, columns]

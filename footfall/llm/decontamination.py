@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from footfall import filesystem, tasks
 from footfall.llm.alignment import common_subsequence_weight
-from footfall.llm.arrays import mix, portions, ranges, run_bounds, text_slices
+from footfall.llm.arrays import bounds, mix, portions, ranges, run_bounds, text_slices
 from footfall.llm.cosine_index import CosineIndex
 from footfall.llm.frames import keyed_texts, whole_text, with_findings
 from footfall.llm.latent_space import PASSAGE_WORDS, LatentSpace, Passages, fit_latent_space
@@ -40,6 +40,7 @@ _LEAK_COLUMNS = (
 _CELLS_AT_ONCE = 1 << 19
 _LATENT_WORDS = 1 << 16
 _SLICES_PER_TURN = 8
+_WEIGHT_SLOTS, _STEPS_PER_WEIGHT = 1 << 23, 6
 
 
 @dataclass(frozen=True)
@@ -176,6 +177,9 @@ class ItemIndex:
                 self._short[width].setdefault(window_hashes(mix(self._terms(item)), width)[0], []).append(item)
         owners = np.repeat(np.arange(len(items)), self._lengths)
         self._holdings, self._held_counts = np.unique(self._holding(owners, self._items.terms), return_counts=True)
+        self._weight_steps = np.zeros(min(len(items) * self._items.columns, _WEIGHT_SLOTS) + len(self._idf), np.uint8)
+        steps = np.ceil(self._idf[self._items.terms] * _STEPS_PER_WEIGHT).astype(np.uint8)
+        np.maximum.at(self._weight_steps, self._first_slot(owners) + self._items.terms, steps)
         self._run_words = np.clip(-(-self._lengths // 2), rules.half_run_words, rules.run_words)
         self._run_weights = np.array([self._lightest_run(item) for item in range(len(items))])
         phrases, holders = _phrases(self._items, rules.min_words)
@@ -191,8 +195,10 @@ class ItemIndex:
         least = min(rules.subsequence, rules.subsequence_with_answer)
         needed = np.minimum(least * self._weights, self._run_weights) - 1e-6 * self._weights
         for some in portions(end - start, _CELLS_AT_ONCE):
-            unordered = self._shared_weights(passages.terms, item[some], start[some], end[some])
-            for at in some.start + np.flatnonzero(unordered >= needed[item[some]]):
+            rough = self._weight_bounds(item[some], *passages.strides_over(row[some], start[some], end[some]))
+            likely = some.start + np.flatnonzero(rough >= needed[item[some]])
+            unordered = self._shared_weights(passages.terms, item[likely], start[likely], end[likely])
+            for at in likely[unordered >= needed[item[likely]]]:
                 stretch = passages.terms[start[at] : end[at]]
                 subsequence, answer = self.evidence(item[at], stretch)
                 enough = least if answer >= rules.answer_share else rules.subsequence
@@ -266,6 +272,15 @@ class ItemIndex:
             passage, holder = np.divmod(pairs, len(self._items))
             yield passage, self._items.texts[holder], np.vecdot(directions[passage], self._directions[holder])
 
+    def _weight_bounds(self, item: np.ndarray, strides: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """A quick upper bound of :meth:`_shared_weights`, from a table of each item's weights, rounded up."""
+        steps = self._weight_steps.take(strides + np.repeat(self._first_slot(item), counts)[:, None])
+        starts = bounds(counts)[:-1] * steps.shape[1]
+        return np.add.reduceat(steps.ravel(), starts, dtype=np.uint32) / _STEPS_PER_WEIGHT
+
+    def _first_slot(self, items: np.ndarray) -> np.ndarray:
+        return items * self._items.columns % _WEIGHT_SLOTS
+
     def _shared_weights(self, terms: np.ndarray, item: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """The weight that each stretch shares with its item in any order, which bounds their common subsequence."""
         stretch, terms = np.repeat(np.arange(len(item)), end - start), terms[ranges(start, end - start)]

@@ -38,7 +38,7 @@ class Passages:
 
     def __init__(self, texts: pa.Array, vocabulary: np.ndarray):
         words = Words.normalised(texts)
-        self._hashes, self.bounds, lengths = pa.array(words.hashes()), words.bounds, np.diff(words.bounds)
+        self._hashes, self.bounds, lengths = words.hashes(), words.bounds, np.diff(words.bounds)
         self._stride_counts = strides = np.where(lengths > 0, np.maximum(-(-lengths // STRIDE), 2), 0)
         self._look_up(vocabulary)
         counts = np.maximum(strides - 1, 0)
@@ -57,9 +57,15 @@ class Passages:
 
     def _look_up(self, vocabulary: np.ndarray) -> None:
         self._vocabulary, self.columns = vocabulary, len(vocabulary) + 1
-        self.terms = pc.index_in(self._hashes, pa.array(vocabulary)).fill_null(-1).to_numpy() + 1
+        self.terms = _columns_of(self._hashes, vocabulary)
         self._strides = _in_rows(self.terms, np.diff(self.bounds), self._stride_counts, 0)
 
+    def strides_over(self, texts: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rows of ``STRIDE`` terms that cover these stretches of ``terms``, and how many each stretch has."""
+        first, last = ((places - self.bounds[texts]) // STRIDE for places in (starts, ends - 1))
+        rows = ranges(bounds(self._stride_counts)[texts] + first, last - first + 1)
+        return self._strides.take(rows, axis=0), last - first + 1
+
     def frequencies(self) -> np.ndarray:
         """In how many passages each word stands; place 0 holds the number of passages."""
         terms = np.sort(np.hstack([self._strides[self._first_stride + half] for half in (0, 1)]), axis=1)
@@ -87,6 +93,18 @@ class Passages:
         return product
 
 
+def _columns_of(hashes: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
+    """Look words up by their leading bits; only where several words of the vocabulary share those is it searched."""
+    shift = 64 - min(len(vocabulary).bit_length() + 6, 22)
+    slots, table = (vocabulary >> shift).view(np.int64), np.zeros(1 << 64 - shift, np.int32)
+    table[slots] = numbers = np.arange(1, len(vocabulary) + 1)
+    table[slots[table[slots] != numbers]] = -1
+    columns = table.take((hashes >> shift).view(np.int64))
+    unsure = np.flatnonzero(columns < 0)
+    columns[unsure] = pc.index_in(hashes[unsure], pa.array(vocabulary)).fill_null(-1).to_numpy() + 1
+    return columns * (np.insert(vocabulary, 0, 0).take(columns) == hashes)
+
+
 def _in_rows(values: np.ndarray, lengths: np.ndarray, rows: np.ndarray, filler: int) -> np.ndarray:
     """Lay groups of values out ``STRIDE`` to a row, each group from the start of its own ``rows`` rows."""
     edges = STRIDE * bounds(rows)
