@@ -1,31 +1,40 @@
 """Exact nearest neighbours, pruned by the means and deviations of ever finer segments of the vectors.
 
-Over a segment of n components, the squared distance of two vectors is at least n((μ₁ - μ₂)² + (σ₁ - σ₂)²) (Hwang et
-al., "A fast nearest neighbor search algorithm by nonlinear embedding", 2012). A summary that holds √n·μ and √n·σ for
-each segment keeps the vector's norm, so a lower bound of the distance is an upper bound of the inner product, and one
-search serves both metrics.
+Vectors with similar statistics form blocks. Each query first searches its most promising block, whose k-th best score
+is a floor for the others. It then goes only to the blocks whose box reaches that floor, where ever finer summaries
+rule out single candidates, and only the survivors are scored exactly.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from typing import Literal
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
-
-from footfall.llm.arrays import list_bounds, ranges, run_bounds
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import IntegralType, StructType
+
+from footfall.llm.arrays import bounds, list_bounds, lists, ranges, run_bounds
+from footfall.llm.frames import broadcast_or_salt
+from footfall.llm.segment_boxes import (
+    ROUNDING_MARGIN,
+    Cells,
+    Metric,
+    boxes_around,
+    highest_scores,
+    likely_scores,
+    outlines,
+    segment_summaries,
+)
 from footfall.tasks import ship_library
-from footfall.workspace import materialize
-
-Metric = Literal["inner_product", "euclidean"]
+from footfall.workspace import Store, materialize, scratch_tables
 
 _MAX_SQUARED_NORM = 1e300
 _MAX_LONG = (1 << 63) - 1
 _EXACT_IN_DOUBLES = 1 << 52
-_REFINEMENT = 4
-_ROUNDING_MARGIN = 1e-9
+_TILE_ROWS = 2048
+_TILE_COLUMNS = 1024
 _CANDIDATES_AT_ONCE = 256
 # One matrix product beats gathering the pairs one by one while more than this share of them is left.
 _DENSE_SHARE = 1 / 32
@@ -46,8 +55,8 @@ def top_k(
 
     Both tables have ``vec_id`` and ``embedding``; other columns are ignored. The score is the inner product or the
     negated squared distance, as an exact long if both tables hold integers, or ``whole_numbers`` of any size as
-    doubles. Ties go to the smaller id. Every block of queries meets every block of candidates in a task of its own, so
-    neither table is broadcast.
+    doubles. Ties go to the smaller id. A block of queries meets a block of candidates in a task of its own, and only if
+    the bounds leave one of its queries a chance there. Neither table is broadcast.
 
     A row takes no part if its id, its vector or a component is null, or if its squared norm is not finite. A score
     beyond the range of a long becomes ±(2^63 - 1). Shorter vectors are padded with zeros. Of rows that share an id,
@@ -59,27 +68,32 @@ def top_k(
     ship_library(queries.sparkSession)
     elements = [side.schema["embedding"].dataType.elementType for side in (queries, candidates)]
     number = "long" if all(isinstance(element, IntegralType) for element in elements) else "double"
-    queries, candidates = (materialize(_usable(side, number)) for side in (queries, candidates))
-    rows, columns = queries.count() // queries_per_block + 1, candidates.count() // candidates_per_block + 1
-
-    def own(blocks: int) -> Column:
-        return F.pmod(F.hash("vec_id"), F.lit(blocks))
-
-    def each(blocks: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    schema = f"query_id long, vec_id long, score {'long' if whole_numbers else number}"
 
     def search(asked: pa.Table, offered: pa.Table) -> pa.Table:
         return _search_block(asked, offered, k, metric, exclude_same_id, whole_numbers)
 
-    asked = queries.select("*", own(rows).alias("row"), each(columns).alias("column")).groupBy("row", "column")
-    offered = candidates.select("*", each(rows).alias("row"), own(columns).alias("column")).groupBy("row", "column")
+    with scratch_tables(queries.sparkSession) as store:
+        queries, candidates = (store(_usable(side, number)) for side in (queries, candidates))
+        if candidates.count() < candidates_per_block:
+            # A single block leaves nothing to pass over.
+            return materialize(_best(_in_tiles(queries, candidates, "vec_id", search, schema), k))
+        cells = Cells.fit(candidates, candidates_per_block)
+        queries = cells.in_blocks(queries, queries_per_block, store).withColumnRenamed("block", "party")
+        candidates = cells.in_blocks(candidates, candidates_per_block, store)
+        boxes = store(boxes_around(candidates, cells.width))
+
+        visits = store(_first_visits(queries, boxes, cells.width, metric))
+        found = store(_meetings(visits, candidates, store).applyInArrow(search, schema))
+        floor = F.when(F.count("*") == k, F.min("score")).alias("floor")
+        floors = found.groupBy(F.col("query_id").alias("vec_id")).agg(floor)
+        visits = store(_later_visits(visits.join(floors, "vec_id", "left"), boxes, cells.width, metric))
+        return materialize(_best(found.union(_meetings(visits, candidates, store).applyInArrow(search, schema)), k))
+
+
+def _best(found: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return (
-        asked.cogroup(offered)
-        .applyInArrow(search, f"query_id long, vec_id long, score {'long' if whole_numbers else number}")
-        .select("query_id", rank.alias("rank"), "vec_id", "score")
-        .where(F.col("rank") <= k)
-    )
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 def _usable(vectors: DataFrame, number: str) -> DataFrame:
@@ -92,18 +106,72 @@ def _usable(vectors: DataFrame, number: str) -> DataFrame:
     )
 
 
-def segment_summaries(vectors: np.ndarray) -> list[np.ndarray]:
-    """For 1, 4, 16, ... segments of at least two components: √n·μ and √n·σ of each segment of each vector."""
-    vectors, width = vectors.astype(np.float64), vectors.shape[1]
-    summaries, segments = [], 1
-    while segments == 1 or 2 * segments <= width:
-        edges = np.arange(segments + 1) * width // segments
-        sizes = np.diff(edges)
-        means = np.add.reduceat(vectors, edges[:-1], axis=1) / sizes
-        spreads = np.add.reduceat((vectors - np.repeat(means, sizes, axis=1)) ** 2, edges[:-1], axis=1)
-        summaries.append(np.hstack([means * np.sqrt(sizes), np.sqrt(spreads)]))
-        segments *= _REFINEMENT
-    return summaries
+def _first_visits(queries: DataFrame, boxes: DataFrame, width: int, metric: Metric) -> DataFrame:
+    """Add ``blocks``, which holds just the most promising one."""
+
+    def choose(asked: pa.Table, some: pa.Table) -> pa.Table:
+        likely = likely_scores(outlines(asked["embedding"].combine_chunks(), width), some, metric)
+        chosen = lists(some["block"].to_numpy()[likely.argmax(axis=1)], np.arange(len(asked) + 1))
+        return asked.append_column("blocks", chosen).append_column("promise", pa.array(likely.max(axis=1)))
+
+    offers = _in_tiles(queries, boxes, "block", choose, f"{queries.schema.toDDL()}, blocks array<long>, promise double")
+    best = F.max_by(F.struct(*queries.columns, "blocks"), F.struct("promise", "blocks"))
+    return offers.groupBy("vec_id").agg(best.alias("best")).select("best.*")
+
+
+def _later_visits(queries: DataFrame, boxes: DataFrame, width: int, metric: Metric) -> DataFrame:
+    """Replace the visited ``blocks`` by those others in which a candidate may reach the query's ``floor``."""
+
+    def choose(asked: pa.Table, some: pa.Table) -> pa.Table:
+        highest = highest_scores(outlines(asked["embedding"].combine_chunks(), width), some, metric)
+        blocks, visited = some["block"].to_numpy(), asked["blocks"].combine_chunks().flatten().to_numpy()
+        due = (highest >= _unsaturated(_just_below(asked["floor"]))[:, None]) & (blocks != visited[:, None])
+        chosen = lists(blocks[np.nonzero(due)[1]], bounds(due.sum(axis=1)))
+        return asked.set_column(asked.column_names.index("blocks"), "blocks", chosen).filter(due.any(axis=1))
+
+    return _in_tiles(queries, boxes, "block", choose, queries.schema.toDDL())
+
+
+def _in_tiles(
+    queries: DataFrame, others: DataFrame, key: str, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Let every query see all ``others``, which ``key`` tells apart, in tasks that hold a bounded number of each."""
+    rows, columns = queries.count() // _TILE_ROWS + 1, others.count() // _TILE_COLUMNS + 1
+    nothing = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
+
+    def own(column: str, count: int) -> Column:
+        return F.pmod(F.hash(column), F.lit(count))
+
+    def each(count: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+    def apply(asked: pa.Table, some: pa.Table) -> pa.Table:
+        return work(asked.drop_columns(["row", "column"]), some) if len(asked) and len(some) else nothing
+
+    asked = queries.select("*", own("vec_id", rows).alias("row"), each(columns).alias("column"))
+    offered = others.select("*", each(rows).alias("row"), own(key, columns).alias("column"))
+    return asked.groupBy("row", "column").cogroup(offered.groupBy("row", "column")).applyInArrow(apply, schema)
+
+
+def _meetings(visits: DataFrame, candidates: DataFrame, store: Store) -> PandasCogroupedOps:
+    """Each block of candidates with the queries of one party that visit it. A block without visitors goes nowhere."""
+    asked = visits.withColumn("block", F.explode("blocks")).drop("blocks")
+    visitors = store(asked.groupBy("block").agg(F.collect_set("party").alias("parties")))
+    offered = broadcast_or_salt(candidates, visitors, ["block"], 8 * F.size("parties") + 32, F.size("parties") / 16)
+    offered = offered.withColumn("party", F.explode("parties")).drop("parties")
+    return asked.groupBy("party", "block").cogroup(offered.groupBy("party", "block"))
+
+
+def _just_below(floors: pa.ChunkedArray) -> np.ndarray:
+    """The scores to beat for these floors, since a candidate that ties one may still win by its id; null is none."""
+    if pa.types.is_integer(floors.type):
+        return floors.fill_null(-_MAX_LONG).to_numpy() - 1
+    return np.nextafter(floors.fill_null(-np.inf).to_numpy(), -np.inf)
+
+
+def _unsaturated(to_beat: np.ndarray) -> np.ndarray:
+    """As doubles. Whole scores saturate above the least long, so every candidate beats that, whatever its bound."""
+    return to_beat if to_beat.dtype.kind == "f" else np.where(to_beat < -_MAX_LONG, -np.inf, to_beat)
 
 
 @dataclass(frozen=True)
@@ -135,19 +203,24 @@ class _Block:
 def _search_block(
     asked: pa.Table, offered: pa.Table, k: int, metric: Metric, exclude_same_id: bool, whole_numbers: bool = False
 ) -> pa.Table:
-    """The best candidates of one block. They come by ascending id, so one that only ties the k-th best has lost."""
+    """The best candidates of one block, of those that reach a query's ``floor`` if it has one.
+
+    They come by ascending id, so one that only ties the k-th best has lost.
+    """
     lengths = (np.diff(list_bounds(side["embedding"].combine_chunks())) for side in (asked, offered))
     width = max(side.max(initial=1) for side in lengths)
     queries, candidates = (_Block.of(side, width, whole_numbers) for side in (asked, offered))
     number = np.dtype(np.int64) if whole_numbers else queries.vectors.dtype
     to_beat = np.full(len(asked), np.iinfo(number).min if number.kind == "i" else -np.inf, number)
+    if "floor" in asked.column_names:
+        to_beat = _just_below(asked.select(["vec_id", "floor"]).sort_by("vec_id")["floor"])
     query, vec_id, score = np.empty(0, np.intp), np.empty(0, np.int64), np.empty(0, number)
 
     start, step = 0, k + 1
     while start < len(offered):
         some = candidates[start : start + step]
         start, step = start + step, min(2 * step, _CANDIDATES_AT_ONCE)
-        rows, columns = _survivors(queries, some, to_beat, metric)
+        rows, columns = _survivors(queries, some, _unsaturated(to_beat), metric)
         exact = _scores(queries, some, rows, columns, metric)
         better = exact > to_beat[rows]
         if exclude_same_id:
@@ -166,7 +239,7 @@ def _survivors(queries: _Block, candidates: _Block, to_beat: np.ndarray, metric:
     """The pairs of query and candidate whose bound leaves them a chance at every resolution."""
     norms = queries.norms[:, None] + candidates.norms
     needed = (to_beat[:, None] + norms) / 2 if metric == "euclidean" else to_beat[:, None]
-    needed = needed - _ROUNDING_MARGIN * norms
+    needed = needed - ROUNDING_MARGIN * norms
     alive = np.ones(needed.shape, bool)
     for asked, offered in zip(queries.summaries, candidates.summaries):
         if np.count_nonzero(alive) > _DENSE_SHARE * alive.size:

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from footfall.llm import queries, top_k
+from footfall.llm import frames, queries, segment_boxes, top_k
 from tests.llm import prose
 
 
@@ -43,7 +43,7 @@ def test_ties_and_a_hot_vector_across_blocks(spark, metric, kind):
 
 def test_finer_segments_give_tighter_bounds():
     vectors = np.random.default_rng(1).normal(size=(30, 67))
-    bounds = [level @ level.T for level in top_k.segment_summaries(vectors)] + [vectors @ vectors.T]
+    bounds = [level @ level.T for level in segment_boxes.segment_summaries(vectors)] + [vectors @ vectors.T]
     assert len(bounds) == 4 and all((coarse >= fine - 1e-9).all() for coarse, fine in zip(bounds, bounds[1:]))
 
 
@@ -56,6 +56,46 @@ def test_smooth_vectors_need_few_exact_scores(monkeypatch):
     assert sum(len(rows) for rows, _ in survivors) < 0.05 * 50 * 4000
 
 
+@pytest.mark.parametrize("metric", ["inner_product", "euclidean"])
+def test_smooth_vectors_pass_over_most_blocks_and_stay_exact(spark, monkeypatch, metric):
+    meetings, meet = [], top_k._meetings
+
+    def watched(visits, candidates, store):
+        pairs = {(row.party, block) for row in visits.collect() for block in row.blocks}
+        meetings.append((pairs, candidates.select("block").distinct().count()))
+        return meet(visits, candidates, store)
+
+    monkeypatch.setattr(top_k, "_meetings", watched)
+    random = np.random.default_rng(3)
+    walks = random.integers(-9, 10, (6000, 32)).cumsum(axis=1) + random.integers(-300, 300, (6000, 1))
+    vectors = dict(enumerate(walks.tolist()))
+    asked = {vec_id: vectors[vec_id] for vec_id in range(0, 6000, 20)}
+    sides = table(spark, asked.items()), table(spark, vectors.items())
+    found = top_k.top_k(*sides, 5, metric, queries_per_block=24, candidates_per_block=128)
+    assert sorted(map(tuple, found.collect())) == list(brute_force(asked, vectors, 5, metric))
+    (first, blocks), (later, _) = meetings
+    assert len(first | later) < 0.25 * blocks * len({party for party, _ in first})
+
+
+@pytest.mark.parametrize("metric", ["inner_product", "euclidean"])
+def test_uneven_lengths_in_blocks_smaller_than_k_without_a_broadcast(spark, monkeypatch, metric):
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(top_k, "_TILE_COLUMNS", 16)
+    monkeypatch.setattr(top_k, "_TILE_ROWS", 1)
+    random = np.random.default_rng(4)
+    rows = [(vec_id, random.integers(-3, 4, random.integers(0, 13)).tolist()) for vec_id in range(160)]
+    padded = {vec_id: vector + [0] * (12 - len(vector)) for vec_id, vector in rows}
+    found = top_k.top_k(table(spark, rows[:9]), table(spark, rows), 4, metric, candidates_per_block=6)
+    expected = brute_force({vec_id: padded[vec_id] for vec_id in range(9)}, padded, 4, metric)
+    assert sorted(map(tuple, found.collect())) == list(expected)
+
+
+def test_a_candidate_whose_bound_is_below_every_long_still_takes_part(spark):
+    huge = 1 << 61
+    found = top_k.top_k(table(spark, [(0, [huge, huge])]), table(spark, [(1, [-huge, -huge])]), 1)
+    assert found.collect() == [(0, 1, 1, 1 - 2**63)]
+
+
 def test_odd_vectors(spark, tmp_path):
     rows = [(0, [1.0, 2.0]), (0, [1.0, 2.0]), (1, [1.0]), (2, []), (3, [-0.001, 0.0, 9.0]), (None, [9.0, 9.0])]
     rows += [(50, None), (100, [1.0, None]), (150, [math.nan, 1.0]), (4, [math.inf, 1.0]), (5, [3e38, 1.0])]
@@ -77,13 +117,15 @@ def test_scores_beyond_the_precision_of_doubles_stay_exact(spark):
     assert top_k.top_k(table(spark, [(0, [big, 1])]), candidates, 1).collect() == [(0, 1, 29, big * big + 29)]
 
 
-def test_huge_vectors_take_part_and_only_a_score_that_overflows_saturates(spark):
+@pytest.mark.parametrize("per_block", [1, 8192])
+def test_huge_vectors_take_part_and_only_a_score_that_overflows_saturates(spark, per_block):
     huge, most = 1 << 61, (1 << 63) - 1
     candidates = table(spark, [(1, [huge, -huge, 7]), (2, [huge, huge]), (3, [-huge]), (4, [1, 1])])
-    found = top_k.top_k(table(spark, [(0, [huge, huge, 1])]), candidates, 9).orderBy("rank")
-    assert [row[2:] for row in found.collect()] == [(2, most), (4, 2 * huge), (1, 7), (3, -most)]
+    found = top_k.top_k(table(spark, [(0, [huge, huge, 1])]), candidates, 9, candidates_per_block=per_block)
+    assert [row[2:] for row in sorted(found.collect())] == [(2, most), (4, 2 * huge), (1, 7), (3, -most)]
 
 
 def test_empty_tables(spark):
     none, one = table(spark, []), table(spark, [(1, [1])])
     assert top_k.top_k(none, one, 3).collect() == top_k.top_k(one, none, 3).collect() == []
+    assert top_k.top_k(none, one, 3, candidates_per_block=1).collect() == []
