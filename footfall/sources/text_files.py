@@ -42,6 +42,7 @@ LINE_SCHEMA = "file_path string, file_modification_time timestamp_ntz, line stri
 _READ_COLUMNS = f"{LINE_SCHEMA}, line_number bigint, error string, read_bytes bigint, read_sha256 binary"
 _HELD_BYTES = 64 << 20
 _PAUSES_BEFORE_RETRIES = (0.2, 2)
+_SPLIT_SCANS = 3
 # The keys that Spark's text source reports unescaped, and the file names that it skips or takes for compressed.
 _SIMPLE_KEY = re.compile(r"[\w./=-]*", re.ASCII)
 _SPECIAL_NAME = re.compile(r"^[_.]|:|\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd|_COPYING_)$", re.IGNORECASE)
@@ -94,23 +95,30 @@ def scan_with_receipts(
 
     That row has its ``read_bytes`` and ``read_sha256``. If ``objects`` has these two of an earlier read, and a file
     still begins with what was read then, only the lines that have been added come out.
+
+    If a split fails for good, the scan starts again with that file in one task, which can void all its lines; the other
+    large files stay split. After three such scans, or a failure that names no file, none is split.
     """
 
     def by_tasks(some: DataFrame) -> DataFrame:
         return _read_by_tasks(some, root, containing).drop("line_number")
 
-    if not (split and (large := _large_plain_keys(objects, root, SPLIT_BYTES))):
-        return store(by_tasks(objects))
-    try:
-        lines = _read_by_spark(objects.sparkSession, root, large).drop("split")
-        for text in containing:
-            lines = lines.where(F.col("line").contains(text))
-        return store(stack([by_tasks(_without(objects, large)), lines]))
-    except (PySparkException, Py4JJavaError) as failure:
-        if not re.search("FAILED_READ_FILE|PATH_NOT_FOUND", str(failure)):
-            raise
-        logger.warning("A large file under %s cannot be read; reading each file by one task to single it out", root)
-        return store(by_tasks(objects))
+    large = _large_plain_keys(objects, root, SPLIT_BYTES) if split else []
+    for _ in range(_SPLIT_SCANS):
+        if not large:
+            break
+        try:
+            lines = _read_by_spark(objects.sparkSession, root, large).drop("split")
+            for text in containing:
+                lines = lines.where(F.col("line").contains(text))
+            return store(stack([by_tasks(_without(objects, large)), lines]))
+        except (PySparkException, Py4JJavaError) as failure:
+            if not re.search("FAILED_READ_FILE|PATH_NOT_FOUND", str(failure)):
+                raise
+            suspects = _named_in(str(failure), large) or set(large)
+            logger.warning("A large file under %s cannot be read; giving %d a task each", root, len(suspects))
+            large = [key for key in large if key not in suspects]
+    return store(by_tasks(objects))
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -179,6 +187,12 @@ def _keep_plain(batches: Batches, root: str) -> Batches:
         yield batch.filter(pa.array(map(is_plain, batch["key"].to_pylist()), pa.bool_()))
 
 
+def _named_in(message: str, keys: list[str]) -> set[str]:
+    """Those of these simple keys with which a path in ``message`` ends."""
+    paths = (path.removesuffix(".") for path in _SIMPLE_KEY.findall(message))
+    return {path[slash.end() :] for path in paths for slash in re.finditer("/", path)}.intersection(keys)
+
+
 def _without(objects: DataFrame, keys: list[str]) -> DataFrame:
     if not keys:
         return objects
@@ -189,7 +203,9 @@ def _read_by_spark(spark: SparkSession, root: str, keys: list[str]) -> DataFrame
     root, before_path = filesystem.qualified(spark, root), r"\A[^/]*(?://[^/]*)?"
     paths = [re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", joined(root, key)) for key in keys]
     depth = re.sub(before_path, "", root).rstrip("/").count("/")
-    return spark.read.text(paths, recursiveFileLookup=True).select(
+    # A session that ignores damaged or missing files would give the readable start of one and call that a success.
+    strict = spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
+    return strict.text(paths, recursiveFileLookup=True).select(
         F.regexp_replace("_metadata.file_path", f"{before_path}(?:/[^/]+){{{depth}}}/?", "").alias("file_path"),
         from_instant(F.col("_metadata.file_modification_time")).alias("file_modification_time"),
         F.make_valid_utf8("value").alias("line"),

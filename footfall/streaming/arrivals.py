@@ -4,6 +4,7 @@ import threading
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from footfall import filesystem
 from footfall.functions.log_lines import DOWNLOAD
-from footfall.primitives.frames import empty_frame
+from footfall.primitives.frames import empty_frame, stack
 from footfall.primitives.ranking import with_positions
 from footfall.sinks.files import added_together, finish_adding, read_if_there, report_unreadable_files
 from footfall.sources.object_store import VERSION, VERSION_SCHEMA, list_objects
@@ -23,6 +24,7 @@ ARRIVED_ROWS = "arrived-rows"
 TAKEN_FILES = "taken-files"
 
 _TAKEN_SCHEMA = f"{VERSION_SCHEMA}, reading int, read_bytes bigint, read_sha256 binary"
+_PLACEHOLDER = "placeholder_of_part"
 
 # A stream that was just stopped may still be looking when it is started again.
 _looking: defaultdict[str, threading.Lock] = defaultdict(threading.Lock)
@@ -34,12 +36,14 @@ class LogFolder:
 
     A file is known by its key, size and time, and counts as taken only once it was read to its end. So one that grows
     or is overwritten is read again, one that cannot be read is reported and tried at each later look, and no other is
-    opened. With ``max_files_per_batch``, a backlog is worked off in batches of that many files, oldest first.
+    opened. With ``max_files_per_batch``, a backlog is worked off in batches of that many files, oldest first. The rows
+    of such a batch are shared evenly among as many tasks, up to ``max_tasks_per_batch`` or else one for each core.
     """
 
     spark: SparkSession
     folder: str
     max_files_per_batch: int | None = None
+    max_tasks_per_batch: int | None = None
 
 
 @dataclass(frozen=True)
@@ -76,13 +80,20 @@ class Intake:
         """The stream of the rows that were extracted from the taken files."""
         spark, location = self.source.spark, f"{self.state}/{ARRIVED_ROWS}"
         filesystem.make_folder(spark, location)
-        reader = file_stream(spark, 1 if self.source.max_files_per_batch else None)
-        return reader.schema(self.extract(empty_frame(spark, LINE_SCHEMA)).schema).parquet(location)
+        reader = file_stream(spark, self._parts_per_portion)
+        schema = f"{self.extract(empty_frame(spark, LINE_SCHEMA)).schema.toDDL()}, {_PLACEHOLDER} int"
+        return reader.schema(schema).parquet(location).where(F.isnull(_PLACEHOLDER)).drop(_PLACEHOLDER)
 
     def receipts(self) -> DataFrame:
         """A row for each successful ``reading`` of a ``key``, numbered from 1, with the size and time listed then."""
         return read_if_there(self.source.spark, f"{self.state}/{TAKEN_FILES}", _TAKEN_SCHEMA)
 
+    @cached_property
+    def _parts_per_portion(self) -> int | None:
+        """Spark cuts its batches by counting the files of the table, so every portion is written as just so many."""
+        most = self.source.max_tasks_per_batch or self.source.spark.sparkContext.defaultParallelism
+        return min(self.source.max_files_per_batch, most) if self.source.max_files_per_batch else None
+
     def _due(self, store: Store) -> DataFrame:
         """The listed files that differ from their latest receipt, with what that says was read."""
         latest = self.receipts().groupBy("key").agg(F.max_by(F.struct("*"), "reading").alias("taken"))
@@ -110,15 +121,21 @@ class Intake:
         receipts = tried.where(F.isnull("error")).select(*files.columns)
         if not receipts.isEmpty():
             rows = self.extract(read.select("file_path", "file_modification_time", "line").dropna(subset="line"))
-            if self.source.max_files_per_batch:
-                # Spark cuts its batches by the files of this table, so a portion is written as one.
-                rows = rows.repartition(1)
+            if parts := self._parts_per_portion:
+                rows = _dealt_to(parts, rows)
             with added_together(self.source.spark, self.state) as folder:
-                rows.write.parquet(f"{folder}/{ARRIVED_ROWS}")
+                rows.write.option("maxRecordsPerFile", 0).parquet(f"{folder}/{ARRIVED_ROWS}")
                 receipts.hint("rebalance").write.parquet(f"{folder}/{TAKEN_FILES}")
         return ends.select("file_path", "error").dropna()
 
 
+def _dealt_to(parts: int, rows: DataFrame) -> DataFrame:
+    """``rows`` in this many partitions. Each gets a placeholder row, since an empty one would write no file."""
+    placeholders = rows.sparkSession.range(parts, numPartitions=1).select(F.col("id").cast("int").alias(_PLACEHOLDER))
+    part = F.coalesce(_PLACEHOLDER, F.pmod(F.hash(*rows.columns), F.lit(parts)))
+    return stack([rows, placeholders]).repartitionById(parts, part)
+
+
 def file_stream(spark: SparkSession, max_files_per_batch: int | None = None) -> DataStreamReader:
     """A reader for the table files that appear at any depth of a folder."""
     reader = spark.readStream.option("recursiveFileLookup", True)

@@ -65,7 +65,8 @@ def test_large_plain_files_are_split_by_spark_to_the_same_lines(spark, tmp_path,
     assert reads.opened() == ["_hidden", "odd name", "packed", "plain.gz"]
 
 
-def test_an_error_in_a_later_split_voids_just_that_file(spark, tmp_path, reads, monkeypatch, configure):
+@pytest.mark.parametrize("lenient", ["false", "true"])
+def test_an_error_in_a_later_split_voids_just_that_file(spark, tmp_path, reads, monkeypatch, configure, lenient):
     # Hadoop notices the changed byte by the checksum that it keeps beside the file.
     filesystem.create(spark, str(tmp_path / "bad"), b"line\n" * 100_000)
     with (tmp_path / "bad").open("r+b") as damaged:
@@ -74,8 +75,9 @@ def test_an_error_in_a_later_split_voids_just_that_file(spark, tmp_path, reads,
     write_file(tmp_path / "good", "x" * 200)
     reads.fail("bad", BAD_SECTOR)
     monkeypatch.setattr(text_files, "SPLIT_BYTES", 100)
-    configure({"spark.sql.files.maxPartitionBytes": "200000"})
+    configure({"spark.sql.files.maxPartitionBytes": "200000", "spark.sql.files.ignoreCorruptFiles": lenient})
     assert outcomes(text_files.scan_lines(spark, str(tmp_path))) == [("bad", True, None), ("good", False, "x" * 200)]
+    assert set(reads.opened()) == {"bad"}
 
 
 def test_a_stream_reads_again_just_what_has_changed_or_failed(spark, tmp_path, reads):
@@ -129,6 +131,20 @@ def test_streams_with_state_or_parsed_fields_work_a_folder_off_oldest_first(spar
     assert retries.result().dropna().count() == 3
 
 
+def test_a_portion_is_shared_among_tasks_and_still_makes_one_batch(spark, tmp_path):
+    for number, lines in enumerate([300, 200, 100, 1, 0, 0, 2]):
+        log = write_file(tmp_path / f"logs/{number}", *(log_line(ts=at(n, days=number)) for n in range(lines)))
+        os.utime(log, (0, 10**9 + number))
+    job, batches = IncrementalUsage(spark, str(tmp_path / "out"), assets_frame(spark, "shop/app.js")), []
+    intake = job.intake(LogFolder(spark, str(tmp_path / "logs"), max_files_per_batch=3))
+    intake.look()
+    counting = intake.rows().writeStream.foreachBatch(lambda batch, _: batches.append(batch.count()))
+    counting.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
+    assert batches == [600, 1, 2]
+    parts = spark.read.parquet(job.location("arrived-rows")).groupBy("_metadata.file_name").count()
+    assert max(count for _, count in parts.collect()) < 250
+
+
 def element(asset, second=0):
     return {"requestType": "GET", "asset": asset, "timestamp": f"{at(second):%Y-%m-%dT%H:%M:%SZ}", "statusCode": 200}
 
