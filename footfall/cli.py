@@ -23,7 +23,7 @@ from footfall.settings import DEFAULTS, Settings
 from footfall.sinks.files import write_table
 from footfall.sources import json_history, object_store, text_files
 from footfall.sources.tables import SCHEMAS, table_location
-from footfall.streaming.arrivals import LogFolder, file_stream
+from footfall.streaming.arrivals import INTAKE_AUDIT, Intake, LogFolder, file_stream
 from footfall.streaming.base import StreamJob
 from footfall.streaming.failures import FailureAlerts, FailureReport, ProbeBursts, RetryOutcomes
 from footfall.streaming.ingest import NotifiedIngest, RejectSummary
@@ -87,6 +87,8 @@ def _parser() -> ArgumentParser:
     command.add_argument("--documents", action=BooleanOptionalAction, help=documents)
     command.add_argument("--archive", help="also read this log archive, in place of the files that it holds")
 
+    _add(commands, "compare-reports", _compare_reports, "output")
+
     command = _add(commands, "scan-sources", _scan_sources, "sources", "output", "repository-owner", "search-strings")
     command.add_argument("--checkouts", action="store_true", help="--sources is a folder of OWNER/REPOSITORY checkouts")
     command.add_argument("--all-matches", action="store_true", help="report every script of a line, not just the first")
@@ -106,6 +108,9 @@ def _parser() -> ArgumentParser:
     command = _add(commands, "update-listing", _update_listing, *_LOGS, "output")
     command.add_argument("--start-from", help="Parquet listing to store first; needed on the first run")
 
+    command = _add(commands, "audit-intake", _audit_intake, "logs", "output")
+    command.add_argument("--stream", default=IncrementalUsage.name, help="the stream's name (default: %(default)s)")
+
     _add_streams(commands.add_parser("stream", help="Keep a table current as logs arrive."))
     _add_queries(commands.add_parser("query", help="Answer a ready-made query over a folder of tables."))
     return parser
@@ -179,6 +184,28 @@ def _report(spark: SparkSession, arguments: Namespace) -> None:
     print(json.dumps(asdict(counts)))
 
 
+def _compare_reports(spark: SparkSession, arguments: Namespace) -> None:
+    """Write how the latest usage total differs from the one before, and tell whether it rests on all input."""
+    job = report.ReportJob(spark, arguments.output)
+    if not job.latest_reports():
+        raise FileNotFoundError(f"There is no report at {arguments.output}")
+    changes, counts = write_table(job.usage_changes(), f"{job.output}/{report.USAGE_CHANGES}"), job.latest_counts()
+    print(json.dumps({"complete": counts and counts.complete, "changes": _tally(changes, "change")}))
+
+
+def _audit_intake(spark: SparkSession, arguments: Namespace) -> None:
+    """Write which log files a stream has taken, which wait, and which vanished unread."""
+    state = f"{arguments.output}/{arguments.stream}"
+    if not filesystem.exists(spark, state):
+        raise FileNotFoundError(f"There is no stream at {state}")
+    files = Intake(LogFolder(spark, arguments.logs), state).audit()
+    print(json.dumps(_tally(write_table(files, f"{state}/{INTAKE_AUDIT}"), "status")))
+
+
+def _tally(rows: DataFrame, kind: str) -> dict[str, int]:
+    return dict(sorted(rows.groupBy(kind).count().collect()))
+
+
 def _scan_sources(spark: SparkSession, arguments: Namespace) -> None:
     """Find the source lines that reference scripts."""
     read_checkouts = partial(object_store.read_source_tree, spark, owner=arguments.repository_owner)

@@ -97,3 +97,19 @@ def highest_first(total: DataFrame) -> DataFrame:
     """Add ``entry_number``, from 1 by falling ``request_count``; equal counts go by ``asset``."""
     ranked = with_positions(total, [F.desc("request_count"), F.asc("asset")], weight="request_count")
     return ranked.select(*total.columns, F.col("position").alias("entry_number"))
+
+
+def usage_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """``asset``, ``previous_count``, ``request_count`` and ``change`` wherever two usage totals differ.
+
+    An asset was ``added`` to the total or ``removed`` from it, was ``revived`` from 0, or its count ``rose`` or
+    ``fell``. The history only grows, so a count that fell means lost requests or a changed filter.
+    """
+    before, now = F.col("previous_count"), F.col("request_count")
+    change = F.when(F.isnull(before), "added").when(F.isnull(now), "removed").when(before == 0, "revived")
+    return (
+        earlier.select("asset", now.alias("previous_count"))
+        .join(later.select("asset", now), "asset", "full")
+        .where(~before.eqNullSafe(now))
+        .withColumn("change", change.when(now > before, "rose").otherwise("fell"))
+    )

@@ -50,6 +50,7 @@ def list_objects(
 
     A ``root`` that is a file has the empty key. The listing is kept by ``store``. Folders are listed in
     parallel, and a flat one piece by piece: on a mounted disk, and through :mod:`footfall.sources.paged_listing` on S3.
+    A folder that expires while the listing runs is left out.
 
     Raises:
         FileNotFoundError: If there is nothing at ``root``.
@@ -172,6 +173,15 @@ def _explore(batches: Batches, root: str, skip_folders: frozenset[str]) -> Batch
 
 
 def _children(system: fs.FileSystem, base: str, folder: str) -> Iterator[dict]:
+    """What lies directly in a folder; nothing if it has expired since its name was seen. The root must not."""
+    try:
+        yield from _list_folder(system, base, folder)
+    except FileNotFoundError:
+        if not folder or system.get_file_info(joined(base, folder)).type != fs.FileType.NotFound:
+            raise
+
+
+def _list_folder(system: fs.FileSystem, base: str, folder: str) -> Iterator[dict]:
     """Object stores list sizes and times along with the names. Mounted disks need a call per file for them."""
     if not isinstance(system, fs.LocalFileSystem):
         for found in system.get_file_info(fs.FileSelector(joined(base, folder))):

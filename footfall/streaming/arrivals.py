@@ -1,5 +1,6 @@
 """How streams learn of new files."""
 
+import logging
 import threading
 from collections import defaultdict
 from collections.abc import Callable, Iterator
@@ -14,16 +15,33 @@ from footfall import filesystem
 from footfall.functions.log_lines import DOWNLOAD
 from footfall.primitives.frames import empty_frame, stack
 from footfall.primitives.ranking import with_positions
-from footfall.sinks.files import added_together, finish_adding, read_if_there, report_unreadable_files
+from footfall.sinks.files import (
+    UNREADABLE_FILES,
+    added_together,
+    appending,
+    finish_adding,
+    read_if_there,
+    report_unreadable_files,
+)
 from footfall.sources.object_store import VERSION, VERSION_SCHEMA, list_objects
 from footfall.sources.text_files import LINE_SCHEMA, scan_with_receipts
-from footfall.workspace import Store, scratch_tables
+from footfall.workspace import Store, materialize, scratch_tables
+
+logger = logging.getLogger(__name__)
 
 # Names under a stream's own folder.
 ARRIVED_ROWS = "arrived-rows"
 TAKEN_FILES = "taken-files"
+LOST_FILES = "lost-files"
+INTAKE_AUDIT = "intake-audit"
+
+# What can have become of a file that is in the folder, and of one that is gone.
+TAKEN, NEW, CHANGED, UNREADABLE = "taken", "new", "changed", "unreadable"
+EXPIRED, LOST = "expired", "lost"
 
 _TAKEN_SCHEMA = f"{VERSION_SCHEMA}, reading int, read_bytes bigint, read_sha256 binary"
+_ERROR_SCHEMA = "file_path string, error string"
+_LOST_SCHEMA = "key string, error string, readings int"
 _PLACEHOLDER = "placeholder_of_part"
 
 # A stream that was just stopped may still be looking when it is started again.
@@ -61,7 +79,7 @@ class Intake:
 
     source: LogFolder
     state: str
-    extract: Callable[[DataFrame], DataFrame]
+    extract: Callable[[DataFrame], DataFrame] = lambda lines: lines
     every_line: bool = False
 
     def look(self) -> None:
@@ -69,8 +87,10 @@ class Intake:
         spark = self.source.spark
         with _looking[self.state], scratch_tables(spark) as store:
             finish_adding(spark, self.state)
-            unreadable = empty_frame(spark, "file_path string, error string")
-            for files in self._portions(store(self._due(store)), store):
+            unsettled = store(self._files(store).where(~F.col("status").isin(TAKEN, EXPIRED)))
+            self._remember_losses(unsettled)
+            unreadable = empty_frame(spark, _ERROR_SCHEMA)
+            for files in self._portions(_due(unsettled), store):
                 with scratch_tables(spark) as store_briefly:
                     if not (failed := self._take(files, store_briefly)).isEmpty():
                         unreadable = store(unreadable.union(failed))
@@ -88,20 +108,53 @@ class Intake:
         """A row for each successful ``reading`` of a ``key``, numbered from 1, with the size and time listed then."""
         return read_if_there(self.source.spark, f"{self.state}/{TAKEN_FILES}", _TAKEN_SCHEMA)
 
+    def audit(self) -> DataFrame:
+        """``file_path``, ``status``, successful ``readings`` and ``error`` of each file that is or was in the folder.
+
+        One that is there was ``taken`` as it is now, or waits for the next look as ``new``, ``changed`` or
+        ``unreadable``. One that is gone has ``expired`` if its last read succeeded, and else is ``lost``: its lines are
+        missing from the stream for good. No log file is opened, and nothing of the stream's is changed.
+        """
+        error = F.when(F.col("status").isin(UNREADABLE, LOST), F.coalesce("error", "loss.error")).alias("error")
+        return self._files(materialize).select(F.col("key").alias("file_path"), "status", "readings", error)
+
     @cached_property
     def _parts_per_portion(self) -> int | None:
         """Spark cuts its batches by counting the files of the table, so every portion is written as just so many."""
         most = self.source.max_tasks_per_batch or self.source.spark.sparkContext.defaultParallelism
         return min(self.source.max_files_per_batch, most) if self.source.max_files_per_batch else None
 
-    def _due(self, store: Store) -> DataFrame:
-        """The listed files that differ from their latest receipt, with what that says was read."""
-        latest = self.receipts().groupBy("key").agg(F.max_by(F.struct("*"), "reading").alias("taken"))
-        listed = list_objects(self.source.spark, self.source.folder, store=store).join(latest, "key", "left")
-        unchanged = F.expr("taken.size_bytes = size_bytes AND taken.last_modified <=> last_modified")
-        reading = (F.zeroifnull("taken.reading") + 1).alias("reading")
-        due = listed.where(~unchanged.eqNullSafe(True))
-        return due.select(*VERSION, reading, "taken.read_bytes", "taken.read_sha256")
+    def _files(self, store: Store) -> DataFrame:
+        """The ``status`` of each key, from the listing, its latest receipt, the last look's error and any loss."""
+        spark = self.source.spark
+
+        def latest(rows: DataFrame, by: str, name: str) -> DataFrame:
+            return rows.groupBy("key").agg(F.max_by(F.struct("*"), by).alias(name))
+
+        errors = read_if_there(spark, f"{self.state}/{UNREADABLE_FILES}", _ERROR_SCHEMA).toDF("key", "error")
+        losses = read_if_there(spark, f"{self.state}/{LOST_FILES}", _LOST_SCHEMA)
+        failing, readings = F.isnotnull("error"), F.zeroifnull("taken.reading")
+        status = (
+            F.when(F.isnull("listed"), F.when(failing | (F.col("loss.readings") == readings), LOST).otherwise(EXPIRED))
+            .when(F.expr("taken.size_bytes = size_bytes AND taken.last_modified <=> last_modified"), TAKEN)
+            .when(failing, UNREADABLE)
+            .when(F.isnull("taken"), NEW)
+            .otherwise(CHANGED)
+        )
+        return (
+            list_objects(spark, self.source.folder, store=store)
+            .withColumn("listed", F.lit(True))
+            .join(latest(self.receipts(), "reading", "taken"), "key", "full")
+            .join(errors.join(latest(losses, "readings", "loss"), "key", "full"), "key", "full")
+            .withColumns({"readings": readings, "status": status})
+        )
+
+    def _remember_losses(self, files: DataFrame) -> None:
+        """A file that vanishes unread leaves the list of unreadable ones, and must not pass for mended."""
+        lost = files.where((F.col("status") == LOST) & F.isnotnull("error")).select("key", "error", "readings")
+        if filesystem.exists(self.source.spark, f"{self.state}/{UNREADABLE_FILES}") and (count := lost.count()):
+            appending(lost.write).parquet(f"{self.state}/{LOST_FILES}")
+            logger.warning("%d files vanished before they could be read, listed in %s", count, LOST_FILES)
 
     def _portions(self, due: DataFrame, store: Store) -> Iterator[DataFrame]:
         count, most = due.count(), self.source.max_files_per_batch
@@ -129,6 +182,12 @@ class Intake:
         return ends.select("file_path", "error").dropna()
 
 
+def _due(files: DataFrame) -> DataFrame:
+    """The files to read, with what their latest receipt says was read."""
+    waiting, reading = files.where(F.col("status").isin(NEW, CHANGED, UNREADABLE)), F.col("readings") + 1
+    return waiting.select(*VERSION, reading.alias("reading"), "taken.read_bytes", "taken.read_sha256")
+
+
 def _dealt_to(parts: int, rows: DataFrame) -> DataFrame:
     """``rows`` in this many partitions. Each gets a placeholder row, since an empty one would write no file."""
     placeholders = rows.sparkSession.range(parts, numPartitions=1).select(F.col("id").cast("int").alias(_PLACEHOLDER))
