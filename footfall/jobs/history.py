@@ -50,6 +50,7 @@ _ARCHIVE_KEY = ["day", "asset", "status_code"]
 _RETIRED = "retired"
 _FIRST_KEPT_DAY = "_FIRST_KEPT_DAY"
 _FILE_COUNTS = "file-counts"
+_MOST_NAMED_FILES = 10_000
 
 
 @dataclass(frozen=True)
@@ -84,8 +85,8 @@ class RequestHistory:
         if not (folder := self._generations.current()):
             return _as_counts(self.read())
         days = self._kept_days(folder)
-        uncounted = self._uncounted(folder, self._days_to_count(folder, days))
-        return self._file_counts(folder, days).drop("file").unionByName(_as_counts(uncounted))
+        stored, uncounted = self._file_counts(folder, days).drop("file"), self._uncounted(folder, days)
+        return stored if uncounted is None else stored.unionByName(_as_counts(uncounted))
 
     def store_counts(self, days: Collection[int] | None = None) -> DataFrame:
         """Store the counts of the new files of these days, or of all, so that nobody need read those files for them.
@@ -96,8 +97,8 @@ class RequestHistory:
         if not (folder := self._generations.current()):
             return self.kept_counts()
         days = self._kept_days(folder, days)
-        if (due := self._days_to_count(folder, days)) is None or due:
-            counts = self._uncounted(folder, due).groupBy(_day(), "asset", "status_code", "file")
+        if (uncounted := self._uncounted(folder, days)) is not None:
+            counts = uncounted.groupBy(_day(), "asset", "status_code", "file")
             by_file = counts.agg(F.count("*").alias("request_count")).repartition("file").sortWithinPartitions("day")
             appending(by_file.write).option("maxRecordsPerFile", 0).parquet(f"{folder}/{_FILE_COUNTS}")
         return self._file_counts(folder, days).drop("file")
@@ -176,16 +177,22 @@ class RequestHistory:
         wanted = ", ".join(f"date_from_unix_date({day})" for day in days or ())
         return counts if days is None else counts.where(f"day in ({wanted or 'null'})")
 
-    def _days_to_count(self, generation: str, among: Collection[int] | None) -> Collection[int] | None:
-        """Those of these days that have a file without counts. The calendar bounds what is collected."""
-        if not filesystem.exists(self.spark, f"{generation}/{_FILE_COUNTS}"):
-            return among
-        files = self._uncounted(generation, among).where("opens")
-        return [day for (day,) in files.select(F.unix_date(_day())).distinct().collect()]
+    def _uncounted(self, generation: str, days: Collection[int] | None) -> DataFrame | None:
+        """The rows of those files of these days that have no counts yet; None if all have.
 
-    def _uncounted(self, generation: str, days: Collection[int] | None) -> DataFrame:
+        The listing is held against the counts, and no counted file is opened. Only if too many are due to collect their
+        names are their days read whole.
+        """
+        requests = self._requests(generation)
+        if not filesystem.exists(self.spark, f"{generation}/{_FILE_COUNTS}"):
+            return requests.read_with_files(days)
         covered = self._file_counts(generation, days).select("file").distinct()
-        return self._requests(generation).read_with_files(days).join(covered, "file", "left_anti")
+        due = requests.files(days).join(covered, "file", "left_anti")
+        files = [file for (file,) in due.orderBy("file").take(_MOST_NAMED_FILES + 1)]
+        if len(files) <= _MOST_NAMED_FILES:
+            return requests.read_paths(files) if files else None
+        folders = [folder for (folder,) in due.select(F.substring_index("file", "/", 1)).distinct().collect()]
+        return requests.read_paths(folders).join(covered, "file", "left_anti")
 
     def _retirements(self, generation: str | None) -> list[str]:
         """The folders with an archive, newest first. A generation has its own if it began by retiring plain files."""

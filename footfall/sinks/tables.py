@@ -106,15 +106,25 @@ class DailyTable:
 
     def read(self, days: Collection[int] | None = None) -> DataFrame:
         """The rows of these days, numbered from 1970, or of all. The folders of other days are not even listed."""
-        return self._scan(days).drop("hour")
+        return self._scan(self._places(days)).drop("hour")
 
     def read_with_files(self, days: Collection[int] | None = None) -> DataFrame:
-        """The same with the ``file`` that each row lies in, and whether it ``opens`` that file."""
-        return self._scan(days, with_files=True).drop("hour")
+        """The same with the ``file`` that each row lies in, as a path within the table."""
+        return self._scan(self._places(days), with_files=True).drop("hour")
+
+    def read_paths(self, paths: Collection[str]) -> DataFrame:
+        """The same for just these files or day folders."""
+        return self._scan([f"{self.location}/{path}" for path in paths], with_files=True).drop("hour")
+
+    def files(self, days: Collection[int] | None = None) -> DataFrame:
+        """Each ``file`` of these days, or of all, from the listing alone."""
+        if not (places := self._places(days)):
+            return empty_frame(self.spark, "file string")
+        return self.spark.read.load(places, "binaryFile", recursiveFileLookup=True).select(_file())
 
     def read_hours(self, hours: Hours) -> DataFrame:
         """The rows of these hours."""
-        return self._scan(hours.days()).where(hours.contain("hour")).drop("hour")
+        return self._scan(self._places(hours.days())).where(hours.contain("hour")).drop("hour")
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` as they are."""
@@ -127,18 +137,16 @@ class DailyTable:
         """
         self.append(rows.join(self.read_hours(hours), rows.columns, "left_anti"))
 
-    def _scan(self, days: Collection[int] | None, with_files: bool = False) -> DataFrame:
-        if days is None:
-            folders = [self.location] if filesystem.exists(self.spark, self.location) else []
-        else:
-            wanted = (f"{self.location}/date={_iso_day(day)}" for day in sorted(days))
-            folders = [folder for folder in wanted if filesystem.exists(self.spark, folder)]
+    def _places(self, days: Collection[int] | None) -> list[str]:
+        wanted = [self.location] if days is None else (f"{self.location}/date={_iso_day(day)}" for day in sorted(days))
+        return [folder for folder in wanted if filesystem.exists(self.spark, folder)]
+
+    def _scan(self, places: list[str], with_files: bool = False) -> DataFrame:
         schema = f"{self.schema}, hour bigint"
-        if not folders:
-            return empty_frame(self.spark, schema + ", file string, opens boolean" * with_files)
-        rows = self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
-        origin = {"file": F.substring_index("_metadata.file_path", "/", -2), "opens": F.col("_metadata.row_index") == 0}
-        return rows.withColumns(origin) if with_files else rows
+        if not places:
+            return empty_frame(self.spark, schema + ", file string" * with_files)
+        rows = self.spark.read.schema(schema).parquet(*places, recursiveFileLookup=True)
+        return rows.select("*", _file()) if with_files else rows
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         dated = rows.withColumns({"hour": hour_number(self.time_column), "date": day_of(F.col(self.time_column))})
@@ -147,6 +155,10 @@ class DailyTable:
         return dated.hint("rebalance", "date").sortWithinPartitions(*order).write.partitionBy("date")
 
 
+def _file() -> Column:
+    return F.substring_index("_metadata.file_path", "/", -2).alias("file")
+
+
 def _iso_day(number: int) -> str:
     """A day as Spark writes it, also before the year 1 and after 9999."""
     year, month, day = map(int, str(np.datetime64(number, "D")).rsplit("-", 2))

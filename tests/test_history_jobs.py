@@ -42,6 +42,29 @@ def test_a_merge_changes_no_stored_file(spark, stored, tmp_path):
     assert {path.parent.name for path in after.keys() - before.keys()} == {"date=2025-03-30"}
 
 
+def test_counting_new_requests_opens_no_counted_file_even_of_their_own_day(spark, stored, tmp_path):
+    stored.merge(requests_frame(spark, OLD + NEW[:1]))
+    stored.store_counts()
+    counted = list(tmp_path.rglob("date=*/*.parquet"))
+    stored.merge(requests_frame(spark, NEW))
+    for path in counted:
+        path.write_bytes(b"made-up damage, which any read would trip over")
+
+    assert len(counted) == 3 and stored.size() == 6
+    for _ in range(2):
+        totals = stored.store_counts().groupBy("asset", "status_code").sum("request_count")
+        assert rows_of(totals) == [("a", 200, 4), ("a", 404, 1), ("b", 200, 1)]
+
+
+def test_more_new_files_than_can_be_named_are_counted_once_too(spark, stored, monkeypatch):
+    monkeypatch.setattr(history, "_MOST_NAMED_FILES", 1)
+    stored.merge(requests_frame(spark, OLD[:1] + NEW[:1]))
+    stored.store_counts()
+    stored.merge(requests_frame(spark, OLD + NEW))
+    assert stored.size() == 6
+    assert sum(row.request_count for row in stored.store_counts().collect()) == stored.size() == 6
+
+
 def test_plain_files_are_adopted_and_their_incomplete_rows_set_aside(spark, stored):
     requests_frame(spark, [*OLD, *OLD, INCOMPLETE]).write.parquet(stored.location)
     assert rows_of(stored.read()) == OLD
