@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from footfall.functions.times import SECOND
 from footfall.operators.parsing import REQUEST_COLUMNS
 from footfall.operators.requests import REQUEST_SCHEMA
+from footfall.primitives.frames import shared
 from footfall.primitives.hours import Hours, hour_number
 from footfall.settings import DEFAULTS, Settings
 from footfall.sinks.tables import DailyTable, UpsertTable
@@ -85,8 +86,9 @@ class StreamJob(ABC):
 
     def _start(self, stream: DataFrame, interval: timedelta | None) -> StreamingQuery:
         def process(batch: DataFrame, batch_id: int) -> None:
-            with cached(batch):
-                self.update(batch, batch_id)
+            # A batch from a sorting aggregation can claim an order by a column that it lacks, which breaks a cache.
+            with cached(shared(batch)) as rows:
+                self.update(rows, batch_id)
 
         trigger = {"availableNow": True} if interval is None else {"processingTime": f"{interval // SECOND} seconds"}
         return (

@@ -64,6 +64,11 @@ def test_the_other_jobs(spark, footfall, tmp_path):
         ("notified-ingest --notices ~/notices", "cidev/a.js"),
         ("live-failure-report", "cidev/x.js"),
         ("reject-summary --max-files-per-batch 1", "wrong_operation"),
+        ("asset-status", "cidev/x.js"),
+        ("hourly-traffic", "2025-03-30"),
+        ("failure-alerts", "site"),
+        ("retry-outcomes", "client_ip"),
+        ("probe-bursts", "client_ip"),
     ],
 )
 def test_streams(footfall, tmp_path, stream, shown):
