@@ -136,7 +136,10 @@ def _add_streams(parser: ArgumentParser) -> None:
     def add(job: type[StreamJob], action: Callable, *options: str) -> ArgumentParser:
         command = _add(commands, job.name, action, *options, "output", described_by=job)
         command.add_argument("--interval", type=int, help="keep running, and look for new files every so many seconds")
-        command.add_argument("--max-files-per-batch", type=int, help="work a backlog off in batches of this size")
+        limit = command.add_mutually_exclusive_group()
+        limit.add_argument("--max-files-per-batch", type=int, help="work a backlog off in batches of this size")
+        if job is not NotifiedIngest:
+            limit.add_argument("--max-bytes-per-batch", type=int, help="the same by the sizes of the log files")
         return command
 
     add(IncrementalUsage, _stream_usage, *_LOGS, *_INVENTORY)
@@ -294,7 +297,8 @@ def _stream_notices(spark: SparkSession, arguments: Namespace) -> None:
 
 def _stream_logs(job_type: type[StreamJob], spark: SparkSession, arguments: Namespace, *inputs: DataFrame) -> None:
     job = job_type(spark, arguments.output, *inputs, settings=_settings(arguments))
-    _await(job, LogFolder(spark, arguments.logs, arguments.max_files_per_batch), arguments)
+    files, size = arguments.max_files_per_batch, arguments.max_bytes_per_batch
+    _await(job, LogFolder(spark, arguments.logs, max_files_per_batch=files, max_bytes_per_batch=size), arguments)
 
 
 def _await(job: StreamJob, stream: DataFrame, arguments: Namespace) -> None:

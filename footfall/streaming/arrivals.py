@@ -25,7 +25,7 @@ from footfall.sinks.files import (
 )
 from footfall.sources.object_store import VERSION, VERSION_SCHEMA, list_objects
 from footfall.sources.text_files import LINE_SCHEMA, scan_with_receipts
-from footfall.workspace import Store, materialize, scratch_tables
+from footfall.workspace import Store, materialize, scratch_tables, side_by_side
 
 logger = logging.getLogger(__name__)
 
@@ -43,6 +43,8 @@ _TAKEN_SCHEMA = f"{VERSION_SCHEMA}, reading int, read_bytes bigint, read_sha256
 _ERROR_SCHEMA = "file_path string, error string"
 _LOST_SCHEMA = "key string, error string, readings int"
 _PLACEHOLDER = "placeholder_of_part"
+# A backlog without a limit is still taken in steps, which bounds the scratch space and what a stop can undo.
+_BYTES_PER_STEP = 1 << 40
 
 # A stream that was just stopped may still be looking when it is started again.
 _looking: defaultdict[str, threading.Lock] = defaultdict(threading.Lock)
@@ -54,14 +56,30 @@ class LogFolder:
 
     A file is known by its key, size and time, and counts as taken only once it was read to its end. So one that grows
     or is overwritten is read again, one that cannot be read is reported and tried at each later look, and no other is
-    opened. With ``max_files_per_batch``, a backlog is worked off in batches of that many files, oldest first. The rows
-    of such a batch are shared evenly among as many tasks, up to ``max_tasks_per_batch`` or else one for each core.
+    opened.
+
+    Attributes:
+        max_files_per_batch: Work a backlog off in batches of this many files, oldest first.
+        max_tasks_per_batch: Among how many tasks the rows of such a batch are shared; by default one for each core.
+        max_bytes_per_batch: Cut the batches by the listed sizes instead. No file is divided, so a batch may go beyond
+            this size with its last file.
+
+    Raises:
+        ValueError: If a limit is not positive, or if batches are limited both by files and by bytes.
     """
 
     spark: SparkSession
     folder: str
     max_files_per_batch: int | None = None
     max_tasks_per_batch: int | None = None
+    max_bytes_per_batch: int | None = None
+
+    def __post_init__(self) -> None:
+        limits = self.max_files_per_batch, self.max_tasks_per_batch, self.max_bytes_per_batch
+        if any(limit is not None and limit < 1 for limit in limits):
+            raise ValueError("The limits of a batch must be positive.")
+        if self.max_files_per_batch and self.max_bytes_per_batch:
+            raise ValueError("Limit batches by files or by bytes, not by both.")
 
 
 @dataclass(frozen=True)
@@ -92,7 +110,7 @@ class Intake:
             unreadable = empty_frame(spark, _ERROR_SCHEMA)
             for files in self._portions(_due(unsettled), store):
                 with scratch_tables(spark) as store_briefly:
-                    if not (failed := self._take(files, store_briefly)).isEmpty():
+                    if (failed := self._take(files, store_briefly)) is not None:
                         unreadable = store(unreadable.union(failed))
             report_unreadable_files(unreadable, self.state)
 
@@ -122,7 +140,9 @@ class Intake:
     def _parts_per_portion(self) -> int | None:
         """Spark cuts its batches by counting the files of the table, so every portion is written as just so many."""
         most = self.source.max_tasks_per_batch or self.source.spark.sparkContext.defaultParallelism
-        return min(self.source.max_files_per_batch, most) if self.source.max_files_per_batch else None
+        if files := self.source.max_files_per_batch:
+            return min(files, most)
+        return most if self.source.max_bytes_per_batch else None
 
     def _files(self, store: Store) -> DataFrame:
         """The ``status`` of each key, from the listing, its latest receipt, the last look's error and any loss."""
@@ -157,29 +177,39 @@ class Intake:
             logger.warning("%d files vanished before they could be read, listed in %s", count, LOST_FILES)
 
     def _portions(self, due: DataFrame, store: Store) -> Iterator[DataFrame]:
-        count, most = due.count(), self.source.max_files_per_batch
-        if most and count > most:
-            placed = store(with_positions(due, [F.col("last_modified"), F.col("key")], weight="reading"))
-            for first in range(1, count + 1, most):
-                yield placed.where(F.col("position").between(first, first + most - 1)).select(*due.columns)
-        elif count:
+        """Line the files up by age, and cut that line at even distances. A file belongs where it begins."""
+        weight, most = F.lit(1), self.source.max_files_per_batch
+        if not most:
+            weight, most = F.zeroifnull("size_bytes"), self.source.max_bytes_per_batch or _BYTES_PER_STEP
+        if (total := due.agg(F.sum(weight)).first()[0]) is None:
+            return
+        if total <= most:
             yield due
-
-    def _take(self, files: DataFrame, store: Store) -> DataFrame:
-        """Add the rows and receipts of those files that can be read, and return the errors of the others."""
-        containing = () if self.every_line else (DOWNLOAD,)
+            return
+        placed = with_positions(due.withColumn("weight", weight), [F.col("last_modified"), F.col("key")], "weight")
+        placed = store(placed.select(*due.columns, F.expr(f"(running_weight - weight) div {most}").alias("portion")))
+        for (number,) in sorted(placed.select("portion").distinct().collect()):
+            yield placed.where(F.col("portion") == number).drop("portion")
+
+    def _take(self, files: DataFrame, store: Store) -> DataFrame | None:
+        """Add the rows and receipts of those files that can be read, and return the errors of the others, if any."""
+        spark, containing = self.source.spark, () if self.every_line else (DOWNLOAD,)
         read = scan_with_receipts(files.drop("reading"), self.source.folder, containing, store, not self.every_line)
-        ends = read.where(F.isnull("line"))
+        ends = read.where(F.isnotnull("read_bytes") | F.isnotnull("error"))
+        failed = ends.select("file_path", "error").dropna()
         tried = files.select(*VERSION, "reading").join(ends, F.col("key") == F.col("file_path"), "left")
         receipts = tried.where(F.isnull("error")).select(*files.columns)
-        if not receipts.isEmpty():
+        if (all_read := failed.isEmpty()) or not receipts.isEmpty():
             rows = self.extract(read.select("file_path", "file_modification_time", "line").dropna(subset="line"))
             if parts := self._parts_per_portion:
                 rows = _dealt_to(parts, rows)
-            with added_together(self.source.spark, self.state) as folder:
-                rows.write.option("maxRecordsPerFile", 0).parquet(f"{folder}/{ARRIVED_ROWS}")
-                receipts.hint("rebalance").write.parquet(f"{folder}/{TAKEN_FILES}")
-        return ends.select("file_path", "error").dropna()
+            with added_together(spark, self.state) as folder:
+                side_by_side(
+                    spark,
+                    lambda: rows.write.option("maxRecordsPerFile", 0).parquet(f"{folder}/{ARRIVED_ROWS}"),
+                    lambda: receipts.hint("rebalance").write.parquet(f"{folder}/{TAKEN_FILES}"),
+                )
+        return None if all_read else failed
 
 
 def _due(files: DataFrame) -> DataFrame:
