@@ -104,14 +104,19 @@ def task_count(objects: DataFrame) -> int:
 def read_blocks(system: fs.FileSystem, path: str) -> Iterator[bytes]:
     """The content of a file in blocks, unpacked if its first bytes say that it is compressed."""
     with system.open_input_file(path) as source:
-        block = source.read(_BLOCK_BYTES)
+        block = _next_block(source)
         if compression := compression_of(block[:16]):
             source.seek(0)
             source = pa.CompressedInputStream(source, compression)
-            block = source.read(_BLOCK_BYTES)
+            block = _next_block(source)
         while block:
             yield block
-            block = source.read(_BLOCK_BYTES)
+            block = _next_block(source)
+
+
+def _next_block(source: pa.NativeFile) -> bytes:
+    """Arrow's plain ``read`` never frees its block if it fails, so a worker would grow with every damaged file."""
+    return source.read_buffer(_BLOCK_BYTES).to_pybytes()
 
 
 def is_passing(error: OSError) -> bool:

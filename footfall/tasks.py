@@ -13,10 +13,13 @@ import uuid
 import zipfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from itertools import groupby
+from operator import itemgetter
 from pathlib import Path
 from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
@@ -67,6 +70,23 @@ def _release_memory() -> None:
         trim(0)
 
 
+def joined_content(batches: Batches) -> Iterator[tuple[dict, Iterator[bytes]]]:
+    """For each run of rows that agree in all but ``content``: those values, and that content in blocks.
+
+    A run may go on over any number of batches, of which one is held at a time. Take its blocks before the next run.
+    """
+
+    def blocks(batch: pa.RecordBatch) -> Iterator[tuple[dict, pa.BinaryScalar]]:
+        others = batch.drop_columns("content")
+        ends = {end for column in others.columns for end in pc.run_end_encode(column).run_ends.to_pylist()}
+        bounds = [0, *sorted(ends)]
+        runs = pa.ListArray.from_arrays(bounds, batch["content"].cast(pa.binary()))
+        return zip(others.take(bounds[:-1]).to_pylist(), pc.binary_join(runs, b""))
+
+    for values, own in groupby((block for batch in filter(len, batches) for block in blocks(batch)), itemgetter(0)):
+        yield values, (content.as_py() for _, content in own)
+
+
 def locate(location: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system and path of a location as :func:`footfall.filesystem.qualified` gives it."""
     uri = f"file:{location}" if location.startswith("/") else re.sub("^s3[an]:", "s3:", location)

@@ -6,15 +6,16 @@ import os
 import tracemalloc
 from itertools import chain, repeat
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from footfall import filesystem
+from footfall import filesystem, tasks
 from footfall.jobs.history import history_in, import_files
 from footfall.jobs.report import ReportJob
 from footfall.sources import json_history, text_files
-from footfall.sources.object_store import list_objects
+from footfall.sources.object_store import list_objects, read_blocks
 from footfall.streaming.arrivals import LogFolder
 from footfall.streaming.failures import RetryOutcomes
 from footfall.streaming.ingest import RejectSummary
@@ -202,3 +203,16 @@ def test_a_history_of_many_pieces_imports_whole_or_not_at_all(spark, tmp_path):
     found = import_files(pieces, str(tmp_path / "out"))
     assert rows_of(found) == [("cut", "invalid_json", 0, 0, None), ("whole", "imported", 40_000, 0, None)]
     assert history_in(spark, str(tmp_path / "out")).size() == 40_000
+
+
+def test_failed_reads_leave_no_memory_behind(tmp_path):
+    (tmp_path / "cut").write_bytes(gzip.compress(b"a line\n" * 1000)[:-9])
+    system, path = tasks.locate(str(tmp_path / "cut"))
+    before = pa.total_allocated_bytes()
+    tracemalloc.start()
+    for _ in range(50):
+        with pytest.raises(OSError, match="Truncated"):
+            list(read_blocks(system, path))
+    held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before
+    tracemalloc.stop()
+    assert held < 1_000_000
