@@ -7,6 +7,7 @@ from footfall.operators.requests import failed_requests
 from footfall.sources.json_history import read_arrays
 from tests.comparing import rows_of
 from tests.made_up import START, at, frame, requests_frame
+from tests.work import counting_work
 
 OLD = [("GET", "a", at(days=-2), 200), ("GET", "a", at(1, days=-2), 200), ("GET", "a", at(days=-1), 404)]
 NEW = [("GET", "a", START, 200), ("GET", "a", at(0.25), 200), ("GET", "b", START, 200)]
@@ -137,6 +138,44 @@ def test_retiring_writes_in_proportion_to_the_days_retired(spark, stored, tmp_pa
     assert not any("2025-03-30" in file for file in stored.read().inputFiles())
 
 
+def test_retiring_plain_files_drops_their_repeats_in_one_shuffle(spark, stored):
+    many_requests(spark, 100_000, days=4).write.parquet(stored.location)
+    with counting_work(spark) as work:
+        stored.retire(before=at(days=2).date())
+    assert work["rows_read"] < 4 * 100_000 and work["rows_shuffled"] < 2.6 * 100_000
+    assert (stored.size(), stored.read().count()) == (100_000, 50_000)
+
+
+def test_a_total_does_not_shuffle_the_archive(spark, stored):
+    stored.merge(many_requests(spark, 10_000, days=2))
+    stored.retire(before=at(days=2).date())
+    with counting_work(spark) as work:
+        assert stored.size() == 10_000
+    assert work["rows_shuffled"] < 100
+
+
+@pytest.mark.parametrize("kept", [NEW, []])
+def test_retiring_plain_files_with_nulls_and_repeats_survives_a_stop(spark, stored, monkeypatch, kept):
+    def stop(*_):
+        raise InterruptedError
+
+    incomplete = [("GET", None, at(days=-2), 200), ("GET", "a", None, 200)]
+    requests_frame(spark, (OLD + kept + incomplete) * 2).write.parquet(stored.location)
+    stored.retire(before=date(2020, 1, 1))
+    assert not stored.exists()
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr("footfall.filesystem.create", stop)
+        stored.retire(before=START.date())
+    stored.retire(before=START.date())
+    stored.merge(requests_frame(spark, OLD))
+
+    assert rows_of(stored.read()) == kept
+    assert rows_of(stored.archive()) == [(date(2025, 3, 28), "a", 200, 2), (date(2025, 3, 29), "a", 404, 1)]
+    assert spark.read.parquet(f"{stored.location}/retired").count() == len(OLD)
+    set_aside = spark.read.parquet(f"{stored.location}/generation-000002/incomplete")
+    assert rows_of(set_aside) == [(*incomplete[0], "missing_asset")] * 2 + [(*incomplete[1], "missing_ts")] * 2
+
+
 def test_a_scan_for_failures_skips_the_pages_of_successes(spark, stored):
     stored.merge(many_requests(spark, 300_000, days=1))
     failures = failed_requests(stored.read())
