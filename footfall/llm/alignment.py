Find near duplicates in fewer, larger numpy steps

Symptom: The near_duplicates query (op1) spent half of its CPU in Python, 240 of 480 seconds per GB on the large input.
Evidence: A profile showed many tiny numpy calls: aligning 2,000 pairs took 79,452 row steps, and every text was shingled, labelled and had its bitmap converted on its own.
Fix: Pairs with too few common words leave before the first band, long pairs are first aligned as short pieces side by side, and sketches and bitmaps are handled per slice; sketches and links are unchanged.
Effect: at 0.6 GB of input CPU 1017 -> 977 s, shuffle 3.10 -> 3.10 GB, spill 0.00 -> 0.00 GB, read 2.93 -> 2.93 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 12731 -> 7903 s, shuffle 65.30 -> 65.31 GB, spill 11.49 -> 11.75 GB, read 41.51 -> 41.51 GB, longest task 43 -> 40 s, peak JVM execution memory of a task 1309 -> 1309 MB; with hot keys, at 0.6 GB of input CPU 3469 -> 2734 s, shuffle 4.98 -> 4.98 GB, spill 0.00 -> 0.00 GB, read 3.21 -> 3.22 GB, longest task 139 -> 124 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -1,15 +1,17 @@
 """Exact comparisons of word sequences."""
 
-from collections.abc import Sequence
-from itertools import pairwise
+from collections.abc import Iterator, Sequence
+from itertools import chain, pairwise
 
 import numpy as np
 
-from footfall.llm.arrays import portions, run_bounds
+from footfall.llm.arrays import bounds, portions, run_bounds
+from footfall.llm.words import window_hashes
 
 Pair = tuple[np.ndarray, np.ndarray]
 
 _FIRST_SLACK = 4
+_PIECE_WORDS, _ANCHOR_WORDS = 128, 3
 _CELLS_AT_ONCE = 1 << 16
 _FAR = 1 << 29
 
@@ -22,9 +24,9 @@ def allowed_edits(longer_lengths: np.ndarray, similarity: float) -> np.ndarray:
 def are_similar(pairs: Sequence[Pair], similarity: float) -> np.ndarray:
     """For each pair, whether ``1 - edit distance / longer length`` reaches ``similarity``.
 
-    What both begin or end with is left out. Alignments start in a narrow band around the diagonal, which settles most
-    true pairs. The band is widened for the others until it holds every alignment that is cheap enough, so the answer
-    is exact.
+    What both begin or end with is left out, and so are pairs with too few words in common. Alignments start piece by
+    piece in a narrow band, which settles most true pairs. The others are aligned whole, in a band that is widened
+    until it holds every alignment that is cheap enough, so the answer is exact.
     """
     allowed = allowed_edits(np.array([max(map(len, pair)) for pair in pairs]), similarity)
     pairs = [_without_common_ends(*sorted(pair, key=len)) for pair in pairs]
@@ -33,16 +35,41 @@ def are_similar(pairs: Sequence[Pair], similarity: float) -> np.ndarray:
     needed_slack = (allowed - (longer - shorter)) // 2
     similar = np.zeros(len(pairs), bool)
     unsettled, slack = np.flatnonzero(needed_slack >= 0), _FIRST_SLACK
+    common = np.array([_common_words(*pairs[index]) for index in unsettled], np.int64)
+    unsettled = unsettled[longer[unsettled] - common <= allowed[unsettled]]
+    if len(unsettled):
+        similar[unsettled] = _piecewise_distances([pairs[index] for index in unsettled], slack) <= allowed[unsettled]
+        unsettled = unsettled[~similar[unsettled]]
     while len(unsettled):
+        slack = min(slack * 4, needed_slack[unsettled].max())
         similar[unsettled] = banded_distances([pairs[index] for index in unsettled], slack) <= allowed[unsettled]
         unsettled = unsettled[~similar[unsettled] & (needed_slack[unsettled] > slack)]
-        if slack == _FIRST_SLACK:
-            common = np.array([_common_words(*pairs[index]) for index in unsettled], np.int64)
-            unsettled = unsettled[longer[unsettled] - common <= allowed[unsettled]]
-        slack = min(slack * 4, needed_slack[unsettled].max(initial=0))
     return similar
 
 
+def _piecewise_distances(pairs: Sequence[Pair], slack: int) -> np.ndarray:
+    """An upper bound of each edit distance. A long pair's pieces are aligned side by side, in far fewer steps."""
+    pieces = [[sorted(piece, key=len) for piece in _pieces(*pair)] for pair in pairs]
+    distances = banded_distances(list(chain.from_iterable(pieces)), slack)
+    return np.add.reduceat(distances, bounds([len(own) for own in pieces])[:-1])
+
+
+def _pieces(shorter: np.ndarray, longer: np.ndarray) -> Iterator[Pair]:
+    """Cut both texts where they go on with the same few words, as near to the last cut's diagonal as can be."""
+    start = other_start = 0
+    if cuts := range(_PIECE_WORDS, len(shorter) - _PIECE_WORDS, _PIECE_WORDS):
+        anchors, other_anchors = (window_hashes(text.astype(np.uint64), _ANCHOR_WORDS) for text in (shorter, longer))
+        reach = len(longer) - len(shorter) + _PIECE_WORDS
+        for cut in cuts:
+            expected = other_start + cut - start
+            places = other_start + np.flatnonzero(other_anchors[other_start : expected + reach] == anchors[cut])
+            if len(places):
+                other_cut = places[np.abs(places - expected).argmin()]
+                yield shorter[start:cut], longer[other_start:other_cut]
+                start, other_start = cut, other_cut
+    yield shorter[start:], longer[other_start:]
+
+
 def _without_common_ends(shorter: np.ndarray, longer: np.ndarray) -> Pair:
     for _ in range(2):
         same = (shorter != longer[: len(shorter)]).tobytes().find(1) % (len(shorter) + 1)

@@ -135,11 +135,10 @@ def _compare(batches: Batches, similarity: float) -> Batches:
 
 def _plausible_pairs(batches: Batches, similarity: float) -> Iterator[tuple[int, int, tuple]]:
     """Each bit in which two bitmaps differ stands for a word that no alignment can match."""
-    rows = (row for batch in batches for at in range(0, len(batch), 256) for row in batch.slice(at, 256).to_pylist())
-    for _, own in groupby(rows, itemgetter("part")):
+    for _, own in groupby(_text_rows(batches), itemgetter("part")):
         residents = {}
         for row in own:
-            words, bitmap = np.frombuffer(row["words"], np.uint32), int.from_bytes(np.array(row["bitmap"]).tobytes())
+            words, bitmap = np.frombuffer(row["words"], np.uint32), row["bitmap"]
             text = words, bitmap, len(words) - int(allowed_edits(np.int64(len(words)), similarity))
             if row["others"] is None:
                 residents.setdefault(row["node"], []).append(text)
@@ -148,3 +147,11 @@ def _plausible_pairs(batches: Batches, similarity: float) -> Iterator[tuple[int,
                 for theirs, their_bitmap, needed in residents[other]:
                     if len(words) + len(theirs) - (bitmap ^ their_bitmap).bit_count() >= 2 * max(needed, text[2]):
                         yield row["node"], other, (words, theirs)
+
+
+def _text_rows(batches: Batches) -> Iterator[dict]:
+    """The rows with their ``bitmap`` as one number, without a Python object for each of its elements."""
+    for some in (batch.slice(at, 256) for batch in batches for at in range(0, len(batch), 256)):
+        bitmaps = some["bitmap"].flatten().to_numpy().reshape(len(some), -1)
+        for row, bitmap in zip(some.drop_columns("bitmap").to_pylist(), bitmaps):
+            yield row | {"bitmap": int.from_bytes(bitmap.tobytes())}

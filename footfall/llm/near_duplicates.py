@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from footfall.llm import bucket_pairs
 from footfall.llm.alignment import are_similar
-from footfall.llm.arrays import binaries, lists, mix, raw_bytes, text_slices
+from footfall.llm.arrays import SLICE_BYTES, binaries, bounds, lists, mix, raw_bytes, text_slices
 from footfall.llm.frames import broadcast_if_small, whole_text
 from footfall.llm.order_minhash import OrderMinHash, earlier_occurrences
 from footfall.llm.prefix_filter import rare_prefixes, token_commonness
@@ -106,16 +106,18 @@ def _duplicates(documents: DataFrame, similarity: float, sketcher: OrderMinHash
 
 
 def _sketch(batches: Batches, sketcher: OrderMinHash) -> Batches:
-    for batch in text_slices(batches):
+    # A slice's shingles take about as much memory again as its words.
+    for batch in text_slices(batches, SLICE_BYTES // 2):
         words = Words.normalised(batch["text"])
-        hashes = np.split(words.hashes(), words.bounds[1:-1])
-        contents = (own if len(own) else text.as_py().encode() for own, text in zip(hashes, batch["text"]))
+        hashes, lengths = words.hashes(), np.diff(words.bounds)
+        by_text = zip(np.split(hashes, words.bounds[1:-1]), batch["text"])
+        contents = (own if len(own) else text.as_py().encode() for own, text in by_text)
         yield pa.record_batch(
             {
                 "node": batch["node"],
                 "fingerprint": [blake2b(content, digest_size=16).digest() for content in contents],
-                "n_words": np.diff(words.bounds),
-                "sketch": pa.array([sketcher.sketch(own) if len(own) else [] for own in hashes], pa.list_(pa.int64())),
+                "n_words": lengths,
+                "sketch": lists(sketcher.sketch(hashes, lengths), sketcher.sketches * bounds(lengths > 0)),
             }
         )
 

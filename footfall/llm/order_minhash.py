@@ -3,10 +3,11 @@
 import math
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 
-from footfall.llm.arrays import mix, ranges, run_bounds
+from footfall.llm.arrays import bounds, mix, ranges, run_bounds
 from footfall.llm.words import window_hashes
 
 _RANKS_AT_ONCE = 1 << 18
@@ -41,27 +42,49 @@ class OrderMinHash:
     def _seeds(self) -> np.ndarray:
         return mix(np.arange(1, self.sketches + 1)) | np.uint64(1)
 
-    def sketch(self, words: np.ndarray) -> np.ndarray:
-        """The sketches of one or more hashed words; a text shorter than a shingle is one shingle."""
-        shingles = window_hashes(words, min(self.shingle_words, len(words)))
-        labelled = (mix(shingles + earlier_occurrences(shingles)) >> 32).astype(np.uint32)
-        multipliers, step = self._seeds.astype(np.uint32), max(1, _RANKS_AT_ONCE // len(labelled))
-        places = np.empty((self.sketches, self.picks), np.intp)
-        for first in range(0, self.sketches, step):
-            ranks = multipliers[first : first + step, None] * labelled
-            for pick in range(self.picks):
-                places[first : first + step, pick] = least = ranks.argmin(axis=1)
-                ranks[np.arange(len(ranks)), least] = 0xFFFFFFFF
-        places.sort(axis=1)
+    def sketch(self, words: np.ndarray, lengths: np.ndarray | None = None) -> np.ndarray:
+        """The sketches of one or more hashed words; a text shorter than a shingle is one shingle.
+
+        With ``lengths``, the words are those of several texts. Their sketches follow each other; an empty one has none.
+        """
+        shingles, counts = self._shingles(words, np.array([len(words)]) if lengths is None else lengths[lengths > 0])
+        owners = np.repeat(np.arange(len(counts), dtype=np.uint64), counts)
+        labelled = (mix(shingles + earlier_occurrences(shingles + owners)) >> 32).astype(np.uint32)
         sketches = self._seeds
-        for picked in shingles[places.T]:
+        for picked in shingles[self._least_places(labelled, bounds(counts))]:
             sketches = mix(sketches + picked)
-        return sketches.view(np.int64)
+        return sketches.view(np.int64).ravel()
+
+    def _shingles(self, words: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The shingles of all texts, and how many each has."""
+        starts, counts = bounds(lengths)[:-1], np.maximum(lengths - self.shingle_words + 1, 1)
+        windows = np.pad(window_hashes(words, self.shingle_words), (0, self.shingle_words))
+        for text in np.flatnonzero(lengths < self.shingle_words):
+            own = words[starts[text] : starts[text] + lengths[text]]
+            windows[starts[text]] = window_hashes(own, len(own))[0]
+        return windows[ranges(starts, counts)], counts
+
+    def _least_places(self, labelled: np.ndarray, edges: np.ndarray) -> np.ndarray:
+        """By pick, text and hash function, where the least shingles lie; the picks are in the order of the text."""
+        multipliers, rows = self._seeds.astype(np.uint32)[:, None], np.arange(self.sketches)
+        places = np.empty((self.picks, len(edges) - 1, self.sketches), np.intp)
+        for text, (start, stop) in enumerate(pairwise(edges.tolist())):
+            step = max(1, _RANKS_AT_ONCE // (stop - start))
+            for first in range(0, self.sketches, step):
+                ranks = multipliers[first : first + step] * labelled[start:stop]
+                for pick in range(self.picks):
+                    places[pick, text, first : first + step] = least = ranks.argmin(axis=1)
+                    ranks[rows[: len(ranks)], least] = 0xFFFFFFFF
+        return np.sort(places, axis=0) + edges[:-1, None]
 
 
 def earlier_occurrences(values: np.ndarray) -> np.ndarray:
     """How often each value came before."""
-    earlier, ordered = np.zeros(len(values), np.uint64), np.sort(values)
-    if (ordered[1:] == ordered[:-1]).any():
-        earlier[np.argsort(values, kind="stable")] = ranges(0, np.diff(run_bounds(ordered)))
+    earlier, order = np.zeros(len(values), np.uint64), np.argsort(values)
+    edges = run_bounds(values[order])
+    repeated = np.flatnonzero(np.diff(edges) > 1)
+    sizes = edges[repeated + 1] - edges[repeated]
+    # Sorting the places of each repeated value afterwards is several times faster than a stable sort of all values.
+    offsets = np.repeat(repeated * len(values), sizes)
+    earlier[np.sort(offsets + order[ranges(edges[repeated], sizes)]) - offsets] = ranges(0, sizes)
     return earlier

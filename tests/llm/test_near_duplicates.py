@@ -10,11 +10,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from footfall.llm import bucket_pairs, frames, near_duplicates, prefix_filter, queries
+from footfall.llm import alignment, bucket_pairs, frames, near_duplicates, prefix_filter, queries
 from footfall.llm.alignment import are_similar
 from footfall.llm.arrays import mix
 from footfall.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
-from footfall.llm.order_minhash import OrderMinHash
+from footfall.llm.order_minhash import OrderMinHash, earlier_occurrences
 from tests.llm import prose
 
 
@@ -53,6 +53,36 @@ def test_the_band_widens_as_far_as_the_threshold_allows():
     assert are_similar([(words, words + 100), (words, words + 101)], 0.8).tolist() == [True, False]
 
 
+@given(st.lists(st.tuples(SEQUENCE, SEQUENCE), min_size=1, max_size=8), st.integers(1, 10))
+def test_no_cut_into_pieces_changes_the_answer(pairs, tenths):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(alignment, "_PIECE_WORDS", 4)
+        found = are_similar([(np.array(first), np.array(second)) for first, second in pairs], tenths / 10)
+    assert found.tolist() == [is_similar(*pair, tenths) for pair in pairs]
+
+
+def test_long_texts_are_settled_in_few_steps(monkeypatch):
+    steps, align = [], alignment._align
+    monkeypatch.setattr(alignment, "_align", lambda pairs, slack: steps.append(len(pairs[0][0])) or align(pairs, slack))
+    words = np.arange(20_000)
+    edited = np.insert(np.delete(words, slice(0, None, 70)), slice(0, None, 110), -1)
+    assert are_similar([(words, edited), (words, -words)], 0.8).tolist() == [True, False]
+    assert sum(steps) < 2000
+
+
+@given(st.lists(st.integers(0, 5), max_size=200))
+def test_occurrences_are_numbered_in_the_order_of_the_text(values):
+    expected = [values[:at].count(value) for at, value in enumerate(values)]
+    assert earlier_occurrences(mix(np.array(values))).tolist() == expected
+
+
+@given(st.lists(st.lists(st.integers(1, 2), max_size=30), min_size=1, max_size=6), st.integers(1, 3))
+def test_empty_short_and_repetitive_texts_have_the_same_sketches_together_as_alone(texts, picks):
+    sketcher = OrderMinHash(picks=picks)
+    together = sketcher.sketch(mix(np.array(sum(texts, []))), np.array([len(text) for text in texts]))
+    assert together.tolist() == [sketch for text in texts if text for sketch in sketcher.sketch(mix(np.array(text)))]
+
+
 def test_sketches_notice_order_and_repetition():
     sketcher, words = OrderMinHash(sketches=1000), mix(np.arange(1, 2001))
 
