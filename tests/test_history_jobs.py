@@ -184,6 +184,13 @@ def test_a_scan_for_failures_skips_the_pages_of_successes(spark, stored):
     assert scan.metrics().apply("numOutputRows").value() <= 20_000 * len(failures.inputFiles()) < 100_000
 
 
+def test_a_scan_for_failures_skips_successes_on_quiet_days_too(spark, stored):
+    stored.merge(many_requests(spark, 45_000, days=3))
+    with counting_work(spark) as work:
+        assert len(failed_requests(stored.read()).collect()) == 450
+    assert work["rows_read"] < 9000
+
+
 def test_an_export_can_be_imported_again(spark, tmp_path):
     rows = [*NEW, ("", ' "\\\t🙂 ', START, -1)]
     folder = history.export_history(requests_frame(spark, [*rows, *rows, INCOMPLETE]), str(tmp_path / "one"))
